@@ -1,0 +1,47 @@
+"""Matrix arithmetic on a task's client baskets, which are lists of ``item`` and ``weight``.
+
+This module is shipped with the tasks, so it imports nothing from the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def gram_cells(items: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This task's share of the item-by-item Gram matrix, as its non-zero cells in row-major order."""
+    gram = np.zeros((items, items))
+    for batch in batches:
+        weights = _dense(batch["basket"], items)
+        gram += weights.T @ weights
+    cells = np.flatnonzero(gram)
+    yield pa.record_batch({"cell": cells, "product": gram.ravel()[cells]})
+
+
+def best_new_items(
+    model: np.ndarray, on_offer: np.ndarray, places: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per client, the best-scoring items that are ``on_offer`` and not in their basket yet."""
+    for batch in batches:
+        weights = _dense(batch["basket"], len(model))
+        allowed = on_offer & (weights == 0)
+        scores = np.where(allowed, (weights @ model).round(9), -np.inf)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+        client, place = np.nonzero(np.take_along_axis(allowed, best, axis=1))
+        yield pa.record_batch(
+            {
+                "cli_code": batch["cli_code"].take(client),
+                "place": pa.array(place + 1, pa.int32()),
+                "item": pa.array(best[client, place], pa.int32()),
+            }
+        )
+
+
+def _dense(baskets: pa.ListArray, items: int) -> np.ndarray:
+    item, weight = (field.to_numpy() for field in baskets.flatten().flatten())
+    weights = np.zeros((len(baskets), items))
+    weights[baskets.value_parent_indices().to_numpy(), item] = weight
+    return weights
