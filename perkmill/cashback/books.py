@@ -45,7 +45,7 @@ class CashbackBooks:
 
     def start_with(self, ledger: DataFrame) -> None:
         """Copy the ledger that was kept so far into the books, unless that has been done."""
-        self.ledger.append(ledger, "opening")
+        self.ledger.start_with(ledger)
 
     def process(self, requests: DataFrame) -> None:
         """Carry out and answer all new calls: quotes, postings, retries and refunds."""

@@ -7,12 +7,13 @@ from decimal import Decimal
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.config import CASHBACK, CashbackCodes
 from perkmill.functions.money import TOTAL
 from perkmill.operators.keyed import require_one_value_per_key
+from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
 
 
@@ -37,6 +38,11 @@ class Programme:
     codes: CashbackCodes = CASHBACK
     bonus: Column | None = None
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Programme:
+        """The dictionaries and customer snapshots of a data folder."""
+        return cls(Lookups.read(spark, data_dir), read_input(spark, data_dir, "loyalty_indicators"))
+
     @cached_property
     def capped_limits(self) -> CappedLimits:
         """The limits of the capped partner, whose ``month_limit`` never resets."""

@@ -25,12 +25,6 @@ from perkmill.sources.lookups import Lookups
 LEDGER_DATE = date(2025, 9, 24)
 
 
-def read_programme(spark: SparkSession, data_dir: str) -> Programme:
-    """The dictionaries and customer snapshots of a data folder."""
-    indicators = read_input(spark, data_dir, "loyalty_indicators")
-    return Programme(Lookups.read(spark, data_dir), indicators)
-
-
 def cashback_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and route every call: malformed parameters, bans and unknown partners."""
     requests = read_input(spark, data_dir, "cashback_requests")
@@ -41,7 +35,7 @@ def cashback_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the rates, caps and channel of every quote and posting."""
-    programme = read_programme(spark, data_dir)
+    programme = Programme.read(spark, data_dir)
     calls = screen(read_input(spark, data_dir, "cashback_requests"), programme)
     purchases = calls.where("mode IN ('quote', 'post')")
     return with_terms(purchases, programme).select("request_id", *TERM_COLUMNS)
@@ -71,12 +65,12 @@ def cashback_quote_responses(
 def cashback_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each client's monthly cashback on ordinary purchases, after the tier's budgets."""
     requests = read_input(spark, data_dir, "cashback_requests")
-    return month_totals(requests, read_programme(spark, data_dir))
+    return month_totals(requests, Programme.read(spark, data_dir))
 
 
 def cashback_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the purchases in order, once each, and return the new accruals."""
-    books = _open_books(spark, data_dir, read_programme(spark, data_dir))
+    books = _open_books(spark, data_dir, Programme.read(spark, data_dir))
     books.post(read_input(spark, data_dir, "cashback_requests"))
     return booked_rows(books.journal.read())
 
@@ -90,7 +84,7 @@ def cashback_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashback_process_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole log of calls against the ledger and return what happened to each."""
-    books = _open_books(spark, data_dir, read_programme(spark, data_dir))
+    books = _open_books(spark, data_dir, Programme.read(spark, data_dir))
     books.process(read_input(spark, data_dir, "cashback_requests"))
     return outcomes(books.journal.read())
 
@@ -99,7 +93,7 @@ def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every posting, retry and refund with its rows and the balances just after the call."""
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
     bookings = requests.where("refer IS NOT NULL")
-    journal = process_log(bookings, ledger, read_programme(spark, data_dir))
+    journal = process_log(bookings, ledger, Programme.read(spark, data_dir))
     return journal_responses(journal.where("kind IN ('post', 'reverse')"))
 
 
@@ -107,7 +101,7 @@ def cashback_partner_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the purchases with the partner's advertised share paid as a bonus on top of the caps."""
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
     bonus = percent_of("coalesce(amount, 0)", "coalesce(shown_rate, 0)")
-    programme = replace(read_programme(spark, data_dir), bonus=bonus)
+    programme = replace(Programme.read(spark, data_dir), bonus=bonus)
     journal = post_purchases(requests, ledger, programme)
     return booked_rows(journal, "bonus")
 
@@ -130,7 +124,7 @@ def ledger_running_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clients whose booked cashback exceeds a cap."""
     ledger = read_input(spark, data_dir, "cashback_ledger")
-    return cap_breaches(ledger, read_programme(spark, data_dir))
+    return cap_breaches(ledger, Programme.read(spark, data_dir))
 
 
 def _rules(spark: SparkSession, data_dir: str) -> Programme:
@@ -138,7 +132,7 @@ def _rules(spark: SparkSession, data_dir: str) -> Programme:
 
 
 def _quotes(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    programme = read_programme(spark, data_dir)
+    programme = Programme.read(spark, data_dir)
     programme.validate()
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
     return quote_purchases(requests, ledger, programme, today)

@@ -28,3 +28,7 @@ class LedgerTable(AppendTable):
         """Add ledger rows as one load. Rows without a ``row_status`` column are stored as live."""
         month = F.coalesce(month_key("tran_datetime"), F.lit(UNDATED))
         return super().append(conform(rows, _LEDGER_SCHEMA).withColumn("month_key", month), name)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the ledger as it was kept so far, unless that has been done."""
+        self.append(rows, "opening")

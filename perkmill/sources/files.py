@@ -1,4 +1,4 @@
-"""CSV exports and partitioned Parquet folders."""
+"""CSV exports, raw feed pages and partitioned Parquet folders."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perkmill.functions.times import utc_clock
 from perkmill.plans.skew import shuffle_partitions
 from perkmill.sources.folders import Folder
 
@@ -45,6 +46,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_FORMAT).csv(path)
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder that holds one feed response per ``.json`` file as rows of ``mark_pages``.
+
+    A page is identified by its file's path and was fetched when the file was last written.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        utc_clock("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def write_partitioned(
     rows: DataFrame, path: str, column: str, save_mode: str = "errorifexists"
 ) -> None:

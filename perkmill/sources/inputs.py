@@ -12,9 +12,14 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files with an input table's declared schema, sparing a pass over their footers."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares Spark a pass over file footers."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    """Read one input table of a data folder."""
+    return read_as(spark, input_path(data_dir, table), table)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -8,6 +8,8 @@ from perkmill.cashback.booking import booked_rows
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.usage import monthly_usage
+from perkmill.sources.inputs import read_input
+from perkmill.sources.lookups import Lookups
 from perkmill.sources.tables import KeyedTable
 from perkmill.streaming.job import StreamJob
 
@@ -32,6 +34,10 @@ class LedgerStream(StreamJob):
         self.books = CashbackBooks(spark, folder, programme)
         self.books.start_with(ledger)
 
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
+        return [Programme.read(spark, data_dir), read_input(spark, data_dir, "cashback_ledger")]
+
     def store(self, batch: DataFrame, name: str) -> None:
         self.books.process(batch)
 
@@ -53,6 +59,10 @@ class UsageStream(StreamJob):
         self.programme = programme
         self.totals = KeyedTable(spark, f"{folder}/usage", _USAGE_SCHEMA, ["cli_code", "month_start"])
 
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
+        return [Programme(Lookups.read(spark, data_dir))]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return monthly_usage(rows, self.programme)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,18 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.folder = folder
 
+    @classmethod
+    def from_data(
+        cls, spark: SparkSession, inbox: str, folder: str, data_dir: str, **options: Any
+    ) -> StreamJob:
+        """The job with whatever static tables it needs taken from a data folder."""
+        return cls(spark, inbox, folder, *cls.static_inputs(spark, data_dir), **options)
+
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
+        """The arguments that the constructor takes after ``folder``, read from a data folder."""
+        return []
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps. By default there is none."""
         return rows

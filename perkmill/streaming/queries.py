@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.programme import Programme
-from perkmill.cashback.queries import read_programme
 from perkmill.referrals.queries import SYNC_RUN_TIME
 from perkmill.sources.folders import scratch_folder
-from perkmill.sources.inputs import read_input, read_inputs
-from perkmill.sources.lookups import Lookups
+from perkmill.sources.inputs import read_input
 from perkmill.streaming.cashback import LedgerStream, UsageStream
 from perkmill.streaming.job import StreamJob
 from perkmill.streaming.marks import PayoutStream, UniqueEventStream
@@ -23,61 +21,55 @@ from perkmill.streaming.weather import VenueWeatherStream
 
 def stream_cashback_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ledger current from the stream of calls, and return the rows added."""
-    ledger = read_input(spark, data_dir, "cashback_ledger")
-    job = LedgerStream(spark, *_folders(spark), read_programme(spark, data_dir), ledger)
-    return _replayed(job, data_dir, "request_ts")
+    return _replayed(spark, data_dir, LedgerStream, "request_ts")
 
 
 def stream_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's monthly budget usage current from the stream of ledger rows."""
-    job = UsageStream(spark, *_folders(spark), Programme(Lookups.read(spark, data_dir)))
-    return _replayed(job, data_dir)
+    return _replayed(spark, data_dir, UsageStream)
 
 
 def stream_partner_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor call traffic and purchase volume per partner and hour."""
-    return _replayed(PartnerHoursStream(spark, *_folders(spark)), data_dir, "request_ts")
+    return _replayed(spark, data_dir, PartnerHoursStream, "request_ts")
 
 
 def stream_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each person's calls into shopping sessions."""
-    return _replayed(SessionStream(spark, *_folders(spark)), data_dir, "request_ts")
+    return _replayed(spark, data_dir, SessionStream, "request_ts")
 
 
 def stream_marks_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay grade rewards as feed pages land."""
-    return _replayed(PayoutStream(spark, *_folders(spark)), data_dir, "fetched_at")
+    return _replayed(spark, data_dir, PayoutStream, "fetched_at")
 
 
 def stream_marks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each feed event once, absorbing repeats and deliveries up to two days late."""
-    return _replayed(UniqueEventStream(spark, *_folders(spark)), data_dir, "fetched_at")
+    return _replayed(spark, data_dir, UniqueEventStream, "fetched_at")
 
 
 def stream_referral_sync(
     spark: SparkSession, data_dir: str, run_time: datetime = SYNC_RUN_TIME
 ) -> DataFrame:
     """Keep the reward table current as staged referrals arrive."""
-    static = read_inputs(spark, data_dir, "app_customers", "client_records", "partner_rewards")
-    return _replayed(RewardSyncStream(spark, *_folders(spark), *static, run_time), data_dir)
+    return _replayed(spark, data_dir, RewardSyncStream, run_time=run_time)
 
 
 def stream_settlement_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match paid referral rewards with their payouts, and report those not settled within a week."""
-    job = SettlementStream(spark, *_folders(spark))
-    return _replayed(job, data_dir, "IF(kind = 'txn', invitation_date, trn_date)")
+    return _replayed(spark, data_dir, SettlementStream, "IF(kind = 'txn', invitation_date, trn_date)")
 
 
 def stream_venue_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the weather of every venue as readings land."""
-    job = VenueWeatherStream(spark, *_folders(spark), read_input(spark, data_dir, "restaurants"))
-    return _replayed(job, data_dir)
+    return _replayed(spark, data_dir, VenueWeatherStream)
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-
-
-def _replayed(job: StreamJob, data_dir: str, time: str | None = None) -> DataFrame:
-    replay(job, read_input(job.spark, data_dir, job.source_table), time)
+def _replayed(
+    spark: SparkSession, data_dir: str, kind: type[StreamJob], time: str | None = None, **options: Any
+) -> DataFrame:
+    inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
+    job = kind.from_data(spark, inbox, folder, data_dir, **options)
+    replay(job, read_input(spark, data_dir, job.source_table), time)
     return job.result()

@@ -13,6 +13,7 @@ from perkmill.operators.keyed import lacking_key, union_all
 from perkmill.plans.lineage import materialize
 from perkmill.referrals.records import IS_PAID, reward_txns, settled_payouts
 from perkmill.referrals.sync import RewardTable, earned_rewards, people_on
+from perkmill.sources.inputs import read_inputs
 from perkmill.sources.schemas import INPUT_SCHEMAS
 from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
@@ -49,6 +50,10 @@ class RewardSyncStream(StreamJob):
         self.rewards.start_with(rewards)
         self._people_by_day: dict[date, DataFrame] = {}
 
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
+        return read_inputs(spark, data_dir, "app_customers", "client_records", "partner_rewards")
+
     def store(self, batch: DataFrame, name: str) -> None:
         now = self.run_time or datetime.now(timezone.utc)
         people = self._people_on(now.date())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.config import GEO, GeoSettings
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import skew_join
+from perkmill.sources.inputs import read_inputs
 from perkmill.sources.schemas import conform
 from perkmill.sources.tables import KeyedTable
 from perkmill.streaming.job import StreamJob
@@ -41,6 +42,10 @@ class VenueWeatherStream(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/venue_weather", _SITE_WEATHER_SCHEMA, SITE)
         self.table.start_with(conform(self.sites, _SITE_WEATHER_SCHEMA))
 
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
+        return read_inputs(spark, data_dir, "restaurants")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return latest_by_cell(rows, self.settings)
 

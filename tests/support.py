@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import zip_longest
@@ -20,6 +21,14 @@ from perkmill.sources.inputs import input_path
 from perkmill.sources.schemas import INPUT_SCHEMAS
 
 
+class Crash(Exception):
+    """Stands for a process that dies in the middle of a job."""
+
+
+def crash(*_arguments) -> None:
+    raise Crash
+
+
 def data_dir(name: str | None = None) -> str:
     """A data set under ``TEST_DATA_DIR``: the one named, else ``TEST_DATA_SET``, else sf0.01."""
     chosen = name or os.environ.get("TEST_DATA_SET", "sf0.01")
@@ -90,6 +99,12 @@ def assert_same(actual, expected) -> None:
     assert differences(table, expected) == []
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
