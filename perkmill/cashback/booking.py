@@ -4,10 +4,6 @@ Calls take effect in arrival order, each seeing the stored ledger plus all rows
 Which calls are booked depends only on references and dates, and what they earn only on their
 client's earlier amounts. So the work is done in two parallel stages, first by reference and then by
 client, and a reference that several clients share needs no special treatment.
-
-A journal has one row per added ledger row (``outcome`` is ``accrued`` or ``reversed``) and one row
-for every other call (``quoted``, ``retry``, ``no_original``, ``zero_original``, ``rejected``,
-``banned`` or ``ignored``).
 """
 
 from __future__ import annotations
@@ -18,31 +14,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.programme import Programme, remaining
-from perkmill.cashback.quoting import price_quotes
+from perkmill.cashback.journal import IS_BOOKED, JOURNAL_SCHEMA
+from perkmill.cashback.programme import Programme, cents_left
+from perkmill.cashback.quoting import spell_out_answer, with_quote_answer
 from perkmill.cashback.refunds import decide_refunds, reversal_rows
 from perkmill.cashback.retries import ARRIVAL, BEFORE_ALL_CALLS, with_replayed_call
 from perkmill.cashback.screening import screen
-from perkmill.cashback.settlement import settle
-from perkmill.cashback.terms import with_terms
+from perkmill.cashback.settlement import BALANCE_IS_LIFETIME, settle
+from perkmill.cashback.terms import PRICE_TERMS, with_price_terms
 from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
-from perkmill.ledger.rows import BOOKED_COLUMNS
+from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL
 from perkmill.operators.keyed import having_key, last_per_key, union_all
 from perkmill.plans.lineage import materialize, materialize_observed
 from perkmill.plans.skew import skew_join
 from perkmill.sources.schemas import conform
 
-JOURNAL_SCHEMA = """
-    request_id bigint, request_ts timestamp_ntz, kind string, outcome string, reject_reason string,
-    unknown_partner boolean, apt_trn_id string, tran_datetime timestamp_ntz, refer string,
-    cli_code string, amount decimal(19,2), cashback_amount decimal(19,2),
-    cashback_percent decimal(19,2), channel_type string, is_return smallint, product_name string,
-    user_channel string, bonus decimal(19,2), status string, daily_avl decimal(29,2),
-    avl decimal(29,2)"""
-
-_BOOKED = "outcome IN ('accrued', 'reversed')"
-_CALL_COLUMNS = ("request_id", "request_ts", "arrival", "kind", "unknown_partner")
+_CALL = ("request_id", "request_ts", "kind", "unknown_partner")
+_ASKED = ("refer", "apt_trn_id", "is_return", "amount")
 
 
 class _Batch(NamedTuple):
@@ -54,124 +43,114 @@ class _Batch(NamedTuple):
 
 
 def post_purchases(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
-    """The journal of the postings among ``requests``, without responses."""
+    """The journal of the postings among ``requests``, without answers."""
     postings = screen(requests, programme).where("kind = 'post'")
-    batch = _stage(with_terms(postings, programme), ledger)
-    decided = _decide_postings(batch, programme.codes)
-    accruals = settle(_accrual_rows(decided, programme.codes), ledger, programme, batch.first_day)
-    return _journal(accruals, _unbooked(decided), _refused(batch))
+    batch = _stage(_as_purchases(postings, programme), ledger)
+    retries = _decide_postings(batch, programme.codes).where("outcome = 'retry'")
+    accruals = settle(_to_price(batch, retries), ledger, programme, batch.first_day)
+    return _journal(accruals, _unbooked(retries), _refused(batch))
 
 
 def reverse_purchases(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
-    """The journal of the refunds among ``requests``, without responses. It needs no pricing."""
-    batch = _stage(screen(requests, programme).where("kind = 'reverse'"), ledger)
+    """The journal of the refunds among ``requests``, without answers. It needs no pricing."""
+    batch = _stage(_as_calls(screen(requests, programme).where("kind = 'reverse'")), ledger)
     originals = _stored_originals(batch, programme.codes)
-    decided = _decide_refunds(batch, originals, programme.codes)
-    return _journal(reversal_rows(decided, originals), _unbooked(decided), _refused(batch))
+    refunds = _decide_refunds(batch, originals, programme.codes)
+    return _journal(reversal_rows(refunds, originals), _unbooked(refunds), _refused(batch))
 
 
 def process_log(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
-    """The journal of a mixed log, with the ``status`` and balances that answer each call.
-
-    The row of a retry shows the booking that it repeats.
-    """
+    """The journal of a mixed log, with the ``status`` and balances that answer each call."""
     codes = programme.codes
-    batch = _stage(with_terms(screen(requests, programme), programme), ledger)
+    batch = _stage(_as_purchases(screen(requests, programme), programme), ledger)
     postings = _decide_postings(batch, codes)
-    accruals = _accrual_rows(postings, codes)
+    accruals = postings.where("outcome = 'accrued'")
     originals = union_all([_stored_originals(batch, codes), accruals])
     refunds = _decide_refunds(batch, originals, codes)
     reversals = reversal_rows(refunds, originals)
-    replays = _replayed_rows(
-        union_all([postings, refunds]).where("outcome = 'retry'"),
-        union_all([batch.stored, accruals, reversals]),
-    )
-    quotes = batch.calls.where("mode = 'quote'").withColumn("outcome", F.lit("quoted"))
-
-    rows = union_all([quotes, accruals, reversals, replays])
-    settled = materialize(settle(rows, ledger, programme, batch.first_day), "settled")
-    answered = settled.where(_BOOKED).unionByName(_completed_replays(settled))
-    return _journal(
-        price_quotes(settled.where("outcome = 'quoted'"), programme),
-        _with_booking_balances(answered, programme),
-        _unbooked(refunds).where("outcome != 'retry'"),
-        _refused(batch),
-    )
-
-
-def booked_rows(journal: DataFrame, *further: str) -> DataFrame:
-    """The ledger rows that a journal adds, with the request's id and any ``further`` columns."""
-    return journal.where(_BOOKED).selectExpr("request_id", *BOOKED_COLUMNS, *further)
-
-
-def rejected_calls(journal: DataFrame) -> DataFrame:
-    """The calls that could not be carried out and need a person to look at them, with the reason."""
-    return journal.where("outcome IN ('rejected', 'zero_original')").selectExpr(
-        "request_id", "request_ts", "kind", "refer", "amount", "nvl(reject_reason, outcome) AS reason"
+    retries = union_all([postings, refunds]).where("outcome = 'retry'")
+    replays = _replayed_rows(retries, union_all([batch.stored, accruals, reversals]))
+    follow_ups = union_all([reversals, replays]).selectExpr(
+        *_CALL, *BOOKED_COLUMNS, "outcome", "capped", "origin_id", "factor"
     )
 
-
-def outcomes(journal: DataFrame) -> DataFrame:
-    """What happened to every call, with the values of the rows it booked or the price it was quoted."""
-    values = ("cli_code", "channel_type", "tran_datetime", "cashback_amount", "cashback_percent")
-    shown = {name: "outcome != 'retry'" for name in values}
-    shown["channel_type"] = "outcome NOT IN ('retry', 'quoted')"
-    return journal.selectExpr(
-        "request_id",
-        "outcome",
-        *[f"IF({condition}, {name}, NULL) AS {name}" for name, condition in shown.items()],
+    rows = union_all([_to_price(batch, retries), materialize(follow_ups, "follow-ups")])
+    answered = _with_answers(settle(rows, ledger, programme, batch.first_day), programme)
+    return _journal(answered, _unbooked(refunds.where("outcome != 'retry'")), _refused(batch))
+
+
+def _as_calls(screened: DataFrame, *further: str) -> DataFrame:
+    """What later steps need of a call, under the names that the ledger uses."""
+    asked = ("refer", "refer AS apt_trn_id", "is_reverse AS is_return", "amount")
+    return screened.selectExpr(*_CALL, "mode", "reject_reason", *asked, *further)
+
+
+def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
+    """Calls with their price terms and the accrual they would book, its price still open."""
+    app = F.lit(programme.codes.app_channel)
+    return _as_calls(
+        with_price_terms(screened, programme).withColumn("user_channel", app),
+        *PRICE_TERMS,
+        "cli_code",
+        "channel_type",
+        "user_channel",
+        "tran_date AS tran_datetime",
+        "company_product AS product_name",
+        f"CAST(NULL AS {MONEY}) AS cashback_amount",
+        f"CAST(NULL AS {MONEY}) AS cashback_percent",
     )
 
 
 def _stage(calls: DataFrame, ledger: DataFrame) -> _Batch:
     """Store the calls and their ledger rows, so that later steps never go back to the inputs."""
-    calls, observed = materialize_observed(
-        calls.selectExpr(
-            "*", f"{ARRIVAL} AS arrival", "refer AS apt_trn_id", "is_reverse AS is_return"
-        ),
-        "calls",
-        first_day="to_date(min(request_ts))",
-    )
+    calls, seen = materialize_observed(calls, "calls", first_day="to_date(min(request_ts))")
     referenced = having_key(ledger, calls.where("mode IN ('post', 'reverse')"), ["apt_trn_id"])
     stored = materialize(referenced.selectExpr(*BOOKED_COLUMNS), "referenced")
-    return _Batch(
-        calls,
-        stored.withColumn("arrival", F.expr(BEFORE_ALL_CALLS)),
-        observed["first_day"] or date.max,
-    )
+    arrival = F.expr(BEFORE_ALL_CALLS)
+    return _Batch(calls, stored.withColumn("arrival", arrival), seen["first_day"] or date.max)
 
 
 def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:
-    postings = batch.calls.where("mode = 'post'").withColumn("row_date", F.to_date("tran_date"))
-    checked = with_replayed_call(postings, batch.stored.where("is_return = 0"), codes)
-    outcome = F.expr("IF(replays IS NULL, 'accrued', 'retry')")
-    return materialize(checked.withColumn("outcome", outcome), "postings")
+    """The ``outcome`` of the postings whose reference occurs twice. All others are simply booked."""
+    mentions = union_all([batch.calls.where("mode IN ('post', 'reverse')"), batch.stored])
+    shared = mentions.groupBy("apt_trn_id").count().where("count > 1")
+    postings = skew_join(batch.calls.where("mode = 'post'"), shared, "apt_trn_id", "left_semi")
+    dated = postings.selectExpr("*", f"{ARRIVAL} AS arrival", "to_date(tran_datetime) AS row_date")
+    decided = with_replayed_call(dated, batch.stored.where(ACCRUAL), codes).selectExpr(
+        *_CALL,
+        *BOOKED_COLUMNS,
+        "capped",
+        "arrival",
+        "replays",
+        "IF(replays IS NULL, 'accrued', 'retry') AS outcome",
+        "request_id AS origin_id",
+        "100L AS factor",
+    )
+    return materialize(decided, "postings")
 
 
 def _decide_refunds(batch: _Batch, originals: DataFrame, codes: CashbackCodes) -> DataFrame:
-    refunds = batch.calls.where("mode = 'reverse'").selectExpr(
-        *_CALL_COLUMNS, "refer", "apt_trn_id", "is_return", "amount"
-    )
-    stored_reversals = batch.stored.where("is_return = 1")
-    return materialize(decide_refunds(refunds, originals, stored_reversals, codes), "refunds")
+    refunds = batch.calls.where("mode = 'reverse'")
+    asked = refunds.selectExpr(*_CALL, *_ASKED, f"{ARRIVAL} AS arrival")
+    decided = decide_refunds(asked, originals, batch.stored.where(REVERSAL), codes)
+    return materialize(decided, "refunds")
 
 
 def _stored_originals(batch: _Batch, codes: CashbackCodes) -> DataFrame:
-    return batch.stored.where("is_return = 0").where(F.col("user_channel") == codes.app_channel)
-
-
-def _accrual_rows(postings: DataFrame, codes: CashbackCodes) -> DataFrame:
-    """The ledger rows of the booked postings, with their amount and percent still open."""
-    return postings.where("outcome = 'accrued'").withColumns(
-        {
-            "tran_datetime": F.expr("tran_date"),
-            "product_name": F.expr("company_product"),
-            "user_channel": F.lit(codes.app_channel),
-            "cashback_amount": F.expr(f"CAST(NULL AS {MONEY})"),
-            "cashback_percent": F.expr(f"CAST(NULL AS {MONEY})"),
-            "origin_id": F.expr("request_id"),
-            "factor": F.expr("100L"),
-        }
+    return batch.stored.where(ACCRUAL).where(F.col("user_channel") == codes.app_channel)
+
+
+def _to_price(batch: _Batch, retries: DataFrame) -> DataFrame:
+    """The quotes, and the postings that are no retries."""
+    return (
+        batch.calls.where("mode IN ('quote', 'post')")
+        .join(retries.select("request_id"), "request_id", "left_anti")
+        .selectExpr(
+            "* EXCEPT (mode, reject_reason)",
+            "IF(mode = 'post', 'accrued', 'quoted') AS outcome",
+            "IF(mode = 'post', request_id, NULL) AS origin_id",
+            "100L AS factor",
+        )
     )
 
 
@@ -179,48 +158,30 @@ def _replayed_rows(retries: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each retry with the newest ledger row of the booking that it repeats."""
     key = ["apt_trn_id", "is_return", "replays"]
     rows = bookings.selectExpr(*BOOKED_COLUMNS, "origin_id", "factor", "arrival AS replays")
-    newest = last_per_key(
-        having_key(rows, retries, key), key, ["tran_datetime", "origin_id", *BOOKED_COLUMNS]
-    )
-    return skew_join(retries.selectExpr(*_CALL_COLUMNS, "outcome", "capped", *key), newest, key)
+    newest = last_per_key(rows, key, ["tran_datetime", "origin_id", *BOOKED_COLUMNS])
+    return skew_join(retries.selectExpr(*_CALL, "outcome", "capped", *key), newest, key)
 
 
-def _completed_replays(settled: DataFrame) -> DataFrame:
-    """The retries, with the percent of those postings that have only now been priced."""
-    priced = settled.where("outcome = 'accrued'").selectExpr(
-        "origin_id", "is_return", "cashback_percent AS _percent"
-    )
-    return (
-        skew_join(settled.where("outcome = 'retry'"), priced, ["origin_id", "is_return"])
-        .withColumn("cashback_percent", F.coalesce("cashback_percent", "_percent"))
-        .drop("_percent")
-    )
-
-
-def _with_booking_balances(rows: DataFrame, programme: Programme) -> DataFrame:
-    """Callers expect ``avl`` to be what is left for a capped purchase, but otherwise what is used."""
+def _with_answers(settled: DataFrame, programme: Programme) -> DataFrame:
+    """Callers expect ``avl`` to be what is left after a capped purchase, and else what is used."""
     limits = programme.capped_limits
-    left_for_life = F.when(F.isnull("cli_code"), 0).otherwise(remaining(limits.lifetime, "balance"))
-    return rows.withColumns(
-        {
-            "status": F.expr("IF(is_return = 0, 'accrued', 'reversed')"),
-            "daily_avl": F.when(
-                F.expr("is_return = 0 AND capped"), remaining(limits.daily, "used_today")
-            ),
-            "avl": F.when(F.expr("is_return = 0 AND in_capped"), left_for_life).otherwise(
-                F.expr("balance")
-            ),
-        }
-    )
+    booking_answer = f"""struct(
+        cents,
+        IF({ACCRUAL}, 'accrued', 'reversed') AS status,
+        IF({ACCRUAL} AND capped, {cents_left(limits.daily, "today_cents")}, NULL) AS daily_avl,
+        IF({ACCRUAL} AND {BALANCE_IS_LIFETIME} AND cli_code IS NOT NULL,
+           {cents_left(limits.lifetime, "balance_cents")}, balance_cents) AS avl)"""
+    answer = F.expr(f"IF(outcome = 'quoted', answer, {booking_answer})")
+    return spell_out_answer(with_quote_answer(settled, programme).withColumn("answer", answer))
 
 
 def _unbooked(decided: DataFrame) -> DataFrame:
-    return decided.where(f"NOT {_BOOKED}").selectExpr(*_CALL_COLUMNS, "refer", "amount", "outcome")
+    return decided.where(f"NOT {IS_BOOKED}").selectExpr(*_CALL, "refer", "amount", "outcome")
 
 
 def _refused(batch: _Batch) -> DataFrame:
     return batch.calls.where("mode IN ('rejected', 'banned', 'ignored')").selectExpr(
-        *_CALL_COLUMNS, "refer", "amount", "reject_reason", "mode AS outcome"
+        *_CALL, "refer", "amount", "reject_reason", "mode AS outcome"
     )
 
 

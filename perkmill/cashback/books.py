@@ -6,24 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.booking import (
-    JOURNAL_SCHEMA,
-    booked_rows,
-    post_purchases,
-    process_log,
-    rejected_calls,
-    reverse_purchases,
-)
+from perkmill.cashback.booking import post_purchases, process_log, reverse_purchases
+from perkmill.cashback.journal import JOURNAL_SCHEMA, REJECT_SCHEMA, booked_rows, rejected_calls
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.responses import RESPONSE_SCHEMA, journal_responses
 from perkmill.ledger.store import LedgerTable
 from perkmill.operators.keyed import lacking_key
+from perkmill.plans.concurrent import run_together
 from perkmill.sources.tables import AppendTable, unique_load_name
 
-REJECT_SCHEMA = """
-    request_id bigint, request_ts timestamp_ntz, kind string, refer string, amount decimal(19,2),
-    reason string"""
-
 _ANSWERED = "log"
 
 
@@ -37,6 +28,7 @@ class CashbackBooks:
 
     def __init__(self, spark: SparkSession, folder: str, programme: Programme):
         programme.validate()
+        self.spark = spark
         self.programme = programme
         self.journal = AppendTable(spark, f"{folder}/journal", JOURNAL_SCHEMA)
         self.ledger = LedgerTable(spark, f"{folder}/ledger")
@@ -75,12 +67,17 @@ class CashbackBooks:
     def _publish(self) -> None:
         loads = self.journal.load_names()
         answered = [name for name in loads if name.startswith(_ANSWERED)]
-        for table, derive, wanted in (
-            (self.ledger, booked_rows, loads),
-            (self.rejects, rejected_calls, loads),
-            (self.responses, journal_responses, answered),
-        ):
-            published = set(table.load_names())
-            for name in wanted:
-                if name not in published:
-                    table.append(derive(self.journal.read(name)), name)
+        run_together(
+            self.spark,
+            lambda: self._fill(self.ledger, booked_rows, loads),
+            lambda: self._fill(self.rejects, rejected_calls, loads),
+            lambda: self._fill(self.responses, journal_responses, answered),
+        )
+
+    def _fill(
+        self, table: AppendTable, derive: Callable[[DataFrame], DataFrame], loads: list[str]
+    ) -> None:
+        filled = set(table.load_names())
+        for name in loads:
+            if name not in filled:
+                table.append(derive(self.journal.read(name)), name)

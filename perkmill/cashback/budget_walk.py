@@ -19,12 +19,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from perkmill.cashback import step
-from perkmill.functions.money import to_cents
 from perkmill.operators.keyed import having_key, lacking_key, union_all
 from perkmill.plans.lineage import materialize, materialize_counted
 from perkmill.plans.skew import ordered_slices, skew_join, split_hot
@@ -35,22 +34,12 @@ _ORDER = ("request_ts", "request_id")
 _ONLY_READS = f"coalesce({', '.join(step.WRITE_COUNTERS)}) IS NULL"
 
 
-def term_columns() -> dict[str, Column]:
-    """A purchase's terms in the form that the award rules take."""
-    amounts = ("full_award", "reduced_award", "trn_cap", "full_budget", "reduced_budget")
-    return {
-        "has_card": F.isnotnull("card"),
-        "is_capped": F.expr("capped"),
-        **{name: to_cents(amount) for name, amount in zip(step.TERM_CENTS, amounts)},
-    }
-
-
 def counter_totals(entries: DataFrame, *groups: str) -> DataFrame:
     """What the entries' ``cents`` add to each ``counter``, per value of ``groups``."""
     counters = f"explode(array({', '.join(step.WRITE_COUNTERS)})) AS counter"
     return (
         entries.selectExpr(*groups, "cents", counters)
-        .where("counter IS NOT NULL AND cents != 0")
+        .where("counter IS NOT NULL")
         .groupBy(*groups, "counter")
         .agg(F.expr("sum(cents) AS cents"))
     )
@@ -62,8 +51,8 @@ def walk_budgets(
     """Work out the amount and the counter levels of every entry.
 
     ``opening`` holds the ``cents`` that each ``account`` has on each ``counter`` to begin with.
+    ``entries`` is read more than once, so it should come from stored rows.
     """
-    entries = materialize(entries, "entries")
     if opening is None:
         opening = entries.selectExpr("account", "0 AS counter", "0L AS cents").limit(0)
     else:
@@ -116,23 +105,21 @@ def _walk_in_slices(
         )
     )
     opening = materialize(having_key(opening, spans, ["account"]), "opening")
-    movers = sliced.select(*mover_key).limit(0)
+    bare = sliced.select(*mover_key, "slice", *_ORDER, *step.INPUT_COLUMNS)
+
+    def walk_slices(rows: DataFrame, moved: DataFrame) -> DataFrame:
+        openings = _slice_openings(moved, opening, spans)
+        return _walk(_with_earlier_awards(rows, moved), openings, award, "slice || '/' || account")
+
+    movers = bare.select(*mover_key).limit(0)
     while True:
-        moved = materialize(_walk(having_key(sliced, movers, mover_key), opening, award, "account"))
-        walked = materialize(
-            _walk(
-                _with_earlier_awards(sliced, moved),
-                _slice_openings(moved, opening, spans),
-                award,
-                "concat(slice, '/', account)",
-            )
-        )
-        moving = walked.where(f"NOT cents <=> 0 AND (priced OR NOT {_ONLY_READS})")
+        moved = materialize(_walk(having_key(bare, movers, mover_key), opening, award, "account"))
+        moving = walk_slices(bare, moved).where(f"NOT cents <=> 0 AND (priced OR NOT {_ONLY_READS})")
         new_movers, found = materialize_counted(
             lacking_key(moving.select(*mover_key).distinct(), movers, mover_key), "movers"
         )
         if not found:
-            return walked.drop("slice", "mover_id")
+            return walk_slices(sliced, moved).drop("slice", "mover_id")
         movers = movers.unionByName(new_movers)
 
 

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.cashback import step
-from perkmill.cashback.budget_walk import term_columns, walk_budgets
+from perkmill.cashback.budget_walk import walk_budgets
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.screening import screen
-from perkmill.cashback.terms import TERM_COLUMNS, with_terms
+from perkmill.cashback.terms import TERM_COLUMNS, with_price_terms
 from perkmill.functions.money import total
 from perkmill.operators.keyed import first_per_key
+from perkmill.plans.lineage import materialize
+
+_PURCHASE = (
+    "refer",
+    "request_ts",
+    "request_id",
+    "iin",
+    "tran_date",
+    "amount",
+    "company_name",
+    "company_product",
+    "bank_product",
+    "override_percent",
+)
 
 
 def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
@@ -22,27 +38,31 @@ def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
     cannot price these, because people in different tiers may share one client code and its budget.
     """
     postings = screen(requests, programme).where("mode = 'post'")
+    firsts = first_per_key(postings.selectExpr(*_PURCHASE), ["refer"], ["request_ts", "request_id"])
     purchases = (
-        with_terms(first_per_key(postings, ["refer"], ["request_ts", "request_id"]), programme)
+        with_price_terms(firsts, replace(programme, bonus=None))
         .where("card IS NULL AND NOT capped AND amount > 0")
         .dropna(subset=["tran_date", *TERM_COLUMNS])
-        .withColumns(term_columns())
+        .selectExpr(
+            "request_ts",
+            "request_id",
+            "cli_code",
+            "amount",
+            "trunc(to_date(tran_date), 'month') AS month_start",
+            "card",
+            "capped",
+            *step.TERM_CENTS,
+        )
     )
     counters = dict.fromkeys([*step.READ_COUNTERS, *step.WRITE_COUNTERS], "CAST(NULL AS int)")
     counters.update(budget_counter="1", general_counter="1")
-    entries = purchases.selectExpr(
-        "request_ts",
-        "request_id",
-        "cli_code",
-        "amount",
-        "trunc(to_date(tran_date), 'month') AS month_start",
+    entries = materialize(purchases, "purchases").selectExpr(
+        "*",
         "concat(month_start, ' ', cli_code) AS account",
         "true AS priced",
         "request_id AS origin_id",
         "100L AS factor",
         "0L AS given_cents",
-        *step.TERM_FLAGS,
-        *step.TERM_CENTS,
         *[f"{counter} AS {name}" for name, counter in counters.items()],
     )
     return (

@@ -8,10 +8,8 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perkmill.config import CASHBACK, CashbackCodes
-from perkmill.functions.money import TOTAL
 from perkmill.operators.keyed import require_one_value_per_key
 from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
@@ -58,6 +56,6 @@ class Programme:
             require_one_value_per_key(self.indicators, ["iin", "report_date"], "loyalty_indicators")
 
 
-def remaining(limit: Decimal | None, used: str) -> Column:
-    """What ``used`` leaves of ``limit``: negative after an overrun, and 0 without a limit."""
-    return F.expr(f"CAST({0 if limit is None else f'{limit} - {used}'} AS {TOTAL})")
+def cents_left(limit: Decimal | None, used_cents: str) -> str:
+    """SQL for the cents that are left of ``limit``: negative after an overrun, 0 without a limit."""
+    return "0L" if limit is None else f"({int(limit * 100)}L - {used_cents})"

@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.booking import booked_rows, outcomes, post_purchases, process_log
+from perkmill.cashback.booking import post_purchases, process_log
 from perkmill.cashback.books import CashbackBooks
+from perkmill.cashback.journal import booked_rows, outcomes
 from perkmill.cashback.month_totals import month_totals
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import quote_purchases
@@ -18,6 +19,7 @@ from perkmill.cashback.screening import screen
 from perkmill.cashback.terms import TERM_COLUMNS, with_terms
 from perkmill.cashback.usage import cap_breaches, running_usage, usage_on
 from perkmill.functions.money import percent_of
+from perkmill.plans.lineage import materialize
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input, read_inputs
 from perkmill.sources.lookups import Lookups
@@ -94,7 +96,7 @@ def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
     bookings = requests.where("refer IS NOT NULL")
     journal = process_log(bookings, ledger, Programme.read(spark, data_dir))
-    return journal_responses(journal.where("kind IN ('post', 'reverse')"))
+    return journal_responses(materialize(journal.where("kind IN ('post', 'reverse')"), "journal"))
 
 
 def cashback_partner_bonus(spark: SparkSession, data_dir: str) -> DataFrame:

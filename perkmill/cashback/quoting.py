@@ -4,37 +4,37 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.programme import Programme, remaining
+from perkmill.cashback.programme import Programme, cents_left
 from perkmill.cashback.screening import screen
-from perkmill.cashback.terms import with_terms
-from perkmill.cashback.usage import usage_on
-from perkmill.functions.money import MONEY, TOTAL
+from perkmill.cashback.terms import with_price_terms
+from perkmill.cashback.usage import open_usage, usage_on
+from perkmill.functions.money import MONEY, TOTAL, from_cents, to_cents
 from perkmill.plans.skew import skew_join
 
 # What the purchase earns before any cap. The rate depends on usage before it, so the purchase that
 # crosses the full-rate budget still earns the full rate on its whole amount.
 _EARNED = """
-    CASE WHEN used < full_budget THEN full_award
+    CASE WHEN used_cents < budget_cents THEN full_cents
          WHEN card IS NOT NULL OR budget_left <= 0 THEN 0
-         WHEN budget_left > 0 THEN reduced_award
+         WHEN budget_left > 0 THEN reduced_cents
     END * IF(stopped, 0, 1)"""
 
 # The amount that the binding cap allows; null when no cap can be applied.
 _ALLOWED = """
-    CASE WHEN capped AND remaining_today <= earned AND budget_left >= 0 THEN remaining_today
-         WHEN earned <= trn_cap AND earned <= budget_left AND budget_left > 0 THEN earned
-         WHEN earned > trn_cap AND trn_cap <= budget_left THEN trn_cap
-         WHEN trn_cap > budget_left AND (earned >= trn_cap OR earned > 0) THEN budget_left
+    CASE WHEN capped AND left_today <= earned AND budget_left >= 0 THEN left_today
+         WHEN earned <= cap_cents AND earned <= budget_left AND budget_left > 0 THEN earned
+         WHEN earned > cap_cents AND cap_cents <= budget_left THEN cap_cents
+         WHEN cap_cents > budget_left AND (earned >= cap_cents OR earned > 0) THEN budget_left
     END"""
 
 # An eco card that cannot cover the purchase pays the rest of its budget, even if that is negative.
 _AWARD = """
     CASE WHEN card IS NULL THEN IF(stopped, 0, coalesce(allowed, 0))
-         WHEN earned + used <= full_budget THEN least(earned, trn_cap)
-         ELSE full_budget - used
+         WHEN earned <= budget_cents - used_cents THEN least(earned, cap_cents)
+         ELSE budget_cents - used_cents
     END"""
 
 _STATUS = """
@@ -44,6 +44,15 @@ _STATUS = """
          ELSE 'error'
     END"""
 
+# The rate that the customer is told, whatever the caps did to the amount. A spent eco card is
+# booked at 0 per cent, whereas its quote still names the reduced rate.
+NOMINAL_PERCENT = f"""
+    CAST(CASE WHEN used_cents < budget_cents THEN full_percent
+              WHEN outcome = 'accrued' AND card IS NOT NULL THEN 0
+              WHEN used_cents < budget_cents + extra_cents THEN reduced_rate
+              WHEN used_cents >= budget_cents + extra_cents THEN 0
+         END AS {MONEY})"""
+
 
 def quote_purchases(
     requests: DataFrame, ledger: DataFrame, programme: Programme, today: date
@@ -53,63 +62,59 @@ def quote_purchases(
     There is one row per quote. Its ``outcome`` is ``quoted``, ``banned`` or ``rejected``; the price
     columns mean something only for the first.
     """
-    quotes = with_terms(screen(requests, programme).where("kind = 'quote'"), programme)
-    with_usage = skew_join(quotes, usage_on(ledger, programme, today), "cli_code").selectExpr(
-        *quotes.columns,
+    quotes = with_price_terms(screen(requests, programme).where("kind = 'quote'"), programme)
+    usage = usage_on(open_usage(ledger, programme, today), programme, today)
+    sums = [name for name in usage.columns if name.startswith("used_")]
+    usage_cents = usage.select("cli_code", *[to_cents(name).alias(name) for name in sums])
+    with_usage = skew_join(quotes, usage_cents, "cli_code").selectExpr(
+        "*",
         "IF(mode = 'quote', 'quoted', mode) AS outcome",
         """coalesce(CASE WHEN card = 'eco_a' THEN used_eco_a
                          WHEN card = 'eco_b' THEN used_eco_b
                          WHEN capped THEN used_lifetime
-                         ELSE used_general END, 0) AS used""",
-        "coalesce(used_today, 0) AS used_today",
-        "coalesce(IF(capped, used_lifetime, used_general), 0) AS balance",
+                         ELSE used_general END, 0) AS used_cents""",
+        "coalesce(used_today, 0) AS today_cents",
+        "coalesce(IF(capped, used_lifetime, used_general), 0) AS balance_cents",
     )
-    return price_quotes(with_usage, programme)
+    answered = with_quote_answer(with_usage, programme)
+    return spell_out_answer(answered).withColumn("cashback_percent", F.expr(NOMINAL_PERCENT))
 
 
-def price_quotes(quotes: DataFrame, programme: Programme) -> DataFrame:
-    """Add ``cashback_amount``, ``cashback_percent``, ``status``, ``daily_avl`` and ``avl``.
+def with_quote_answer(quotes: DataFrame, programme: Programme) -> DataFrame:
+    """Add the struct ``answer``, which has ``cents``, ``status``, ``daily_avl`` and ``avl``.
 
-    Besides its terms a quote needs ``used`` (of the budget it draws on), ``used_today`` (at the
-    capped partner) and ``balance`` (lifetime use for the capped partner, else general use).
-    Callers of ordinary partners expect ``daily_avl`` to hold the amount used, despite its name.
+    Besides its price terms a quote needs ``used_cents`` (of the budget it draws on), ``today_cents``
+    (at the capped partner) and ``balance_cents`` (lifetime use for the capped partner, else general
+    use). Callers of ordinary partners expect ``daily_avl`` to be the amount used, despite its name.
     """
     limits = programme.capped_limits
-    state = {
-        "budget_left": F.expr("full_budget + reduced_budget - used"),
-        "stopped": F.expr(f"capped AND used_today = {programme.codes.daily_stop}"),
-        "remaining_today": remaining(limits.daily, "used_today"),
-        "remaining_lifetime": remaining(limits.lifetime, "balance"),
-    }
-    answer = {
-        "cashback_amount": F.expr(f"CAST({_AWARD} + bonus AS {MONEY})"),
-        "cashback_percent": nominal_percent(booking=False),
-        "status": F.expr(_STATUS),
-        "daily_avl": _unless_spent("IF(capped, remaining_today, balance)"),
-        "avl": _unless_spent("IF(capped, remaining_lifetime, NULL)"),
-    }
+    left_for_life = cents_left(limits.lifetime, "balance_cents")
     return (
-        quotes.withColumns(state)
-        .withColumn("earned", F.expr(_EARNED))
-        .withColumn("allowed", F.expr(_ALLOWED))
-        .withColumns(answer)
-        .drop(*state, "earned", "allowed")
+        quotes.selectExpr(
+            "*",
+            "budget_cents + extra_cents - used_cents AS budget_left",
+            f"capped AND today_cents = {int(programme.codes.daily_stop * 100)} AS stopped",
+            f"{cents_left(limits.daily, 'today_cents')} AS left_today",
+        )
+        .selectExpr("*", f"{_EARNED} AS earned")
+        .selectExpr("*", f"{_ALLOWED} AS allowed")
+        .selectExpr(
+            "* EXCEPT (budget_left, stopped, left_today, earned, allowed)",
+            f"""struct({_AWARD} + bonus_cents AS cents,
+                       {_STATUS} AS status,
+                       IF(budget_left <= 0, 0, IF(capped, left_today, balance_cents)) AS daily_avl,
+                       IF(budget_left <= 0, 0, IF(capped, {left_for_life}, NULL)) AS avl
+                ) AS answer""",
+        )
     )
 
 
-def nominal_percent(booking: bool) -> Column:
-    """The rate that the customer is told, whatever the caps did to the amount.
-
-    A spent eco card is booked at 0 per cent, whereas its quote still names the reduced rate.
-    """
-    return F.expr(
-        f"""CAST(CASE WHEN used < full_budget THEN base_rate + partner_rate + shown_rate
-                      WHEN {booking} AND card IS NOT NULL THEN 0
-                      WHEN used < full_budget + reduced_budget THEN reduced_rate
-                      WHEN used >= full_budget + reduced_budget THEN 0
-                 END AS {MONEY})"""
-    )
-
-
-def _unless_spent(balance: str) -> Column:
-    return F.expr(f"CAST(IF(budget_left <= 0, 0, {balance}) AS {TOTAL})")
+def spell_out_answer(rows: DataFrame) -> DataFrame:
+    """Turn ``answer`` into the columns ``cashback_amount``, ``status``, ``daily_avl`` and ``avl``."""
+    columns = {
+        "cashback_amount": from_cents("answer.cents"),
+        "status": F.expr("answer.status"),
+        "daily_avl": from_cents("answer.daily_avl", TOTAL),
+        "avl": from_cents("answer.avl", TOTAL),
+    }
+    return rows.withColumns(columns).drop("answer")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.jsontext import json_of_strings
 from perkmill.operators.keyed import union_all
+from perkmill.plans.skew import skew_join
 
 RESPONSE_SCHEMA = """
     request_id bigint, reason string, status string, refer string, cashback_amount decimal(19,2),
@@ -34,14 +35,23 @@ _REASON = """
 
 
 def journal_responses(journal: DataFrame, comments: Mapping[str, str] | None = None) -> DataFrame:
-    """Zero or more answers per call of a journal.
+    """Zero or more answers per call of a stored journal.
 
     ``reason`` tells why there is an answer: the call was ``priced``, a row was ``booked`` or
     ``replayed``, or it is refused as ``banned``. A call to an ``unknown_partner`` gets one refusal
     on top of its other answers. ``comments`` maps statuses to texts for the JSON's ``comment``.
     """
     warnings = journal.where(_WARNED).selectExpr("request_id", "'unknown_partner' AS reason")
-    answers = journal.withColumn("reason", F.expr(_REASON))
+    postings = journal.where("outcome = 'accrued'").selectExpr(
+        "origin_id", "is_return", "cashback_percent AS posted_percent"
+    )
+    retries = skew_join(journal.where("outcome = 'retry'"), postings, ["origin_id", "is_return"])
+    answers = union_all([journal.where("outcome != 'retry'"), retries]).withColumns(
+        {
+            "reason": F.expr(_REASON),
+            "cashback_percent": F.coalesce("cashback_percent", "posted_percent"),
+        }
+    )
     return _render(union_all([answers, warnings.distinct()]), comments)
 
 

@@ -5,58 +5,52 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.budget_walk import counter_totals, term_columns, walk_budgets
+from perkmill.cashback.budget_walk import counter_totals, walk_budgets
 from perkmill.cashback.programme import Programme
-from perkmill.cashback.quoting import nominal_percent
+from perkmill.cashback.quoting import NOMINAL_PERCENT
 from perkmill.cashback.step import Award, posting_award
-from perkmill.cashback.usage import with_budgets
+from perkmill.cashback.usage import open_usage, with_budgets
 from perkmill.functions.money import from_cents, to_cents
-from perkmill.ledger.rows import LIVE
 
 # A counter is the first day of its period, times eight, plus the number of its budget.
 _GENERAL, _ECO_A, _ECO_B, _CAPPED_DAY, _CAPPED_LIFETIME = range(1, 6)
 
+BALANCE_IS_LIFETIME = f"balance_counter = {_CAPPED_LIFETIME}"
+
 
 def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
     """Fill in the amounts that depend on earlier calls, and the usage that each row saw.
 
     ``rows`` are journal rows of calls that arrive on ``first_day`` or later. A purchase is judged
     on the day and month it arrives in but counts in those of its own date. Calls of unknown clients
-    count nowhere. The added columns are those that ``price_quotes`` asks for; for a ledger row,
-    ``balance`` is the usage of its channel's budget just after its call.
+    count nowhere. The usage columns are those that ``with_quote_answer`` asks for; for a ledger row,
+    ``balance_cents`` is the usage of its channel's budget just after its call.
     """
-    priced = "outcome = 'accrued'"
-    given = f"CASE WHEN {priced} THEN bonus WHEN origin_id IS NULL THEN cashback_amount ELSE 0 END"
-    flagged = with_budgets(rows, programme)
     # A refund may book several rows, so each is entered twice: to count, and then to read balances.
-    reports = F.expr("explode(IF(outcome = 'reversed', array(false, true), array(true)))")
-    entries = flagged.withColumn("reports", reports).withColumns(
-        {
-            "account": F.expr("coalesce('client ' || cli_code, 'call ' || nvl(origin_id, request_id))"),
-            "priced": F.expr(priced),
-            "given_cents": to_cents(given),
-            **term_columns(),
-            **_read_counters(),
-            **_write_counters(f"({priced} OR NOT reports) AND cli_code IS NOT NULL"),
-        }
+    reports = "explode(IF(outcome = 'reversed', array(false, true), array(true))) AS reports"
+    entries = (
+        with_budgets(rows.withColumn("known_cents", to_cents("cashback_amount")), programme)
+        .selectExpr("*", reports)
+        .selectExpr(
+            *rows.drop("cashback_amount").columns,
+            "reports",
+            "coalesce('client ' || cli_code, 'call ' || coalesce(origin_id, request_id)) AS account",
+            "outcome = 'accrued' AS priced",
+            "IF(outcome = 'accrued', bonus_cents, nvl2(origin_id, 0, known_cents)) AS given_cents",
+            *_read_counters(),
+            *_write_counters("(outcome = 'accrued' OR NOT reports) AND cli_code IS NOT NULL"),
+        )
     )
     walked = walk_budgets(entries, _award(programme), _opening(ledger, programme, first_day))
-    usage = {
-        "used": from_cents("used_cents"),
-        "used_today": from_cents("today_cents"),
-        "balance": from_cents("balance_cents"),
-    }
-    percent = F.when(F.expr(priced), nominal_percent(booking=True)).otherwise(
-        F.expr("cashback_percent")
-    )
-    return (
-        walked.where("reports")
-        .withColumns({"cashback_amount": from_cents("cents"), **usage})
-        .withColumn("cashback_percent", percent)
-        .selectExpr(*flagged.columns, *usage)
+    return walked.where("reports").withColumns(
+        {
+            "cashback_amount": from_cents("cents"),
+            "cashback_percent": F.expr(f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"),
+            "bonus": from_cents("bonus_cents"),
+        }
     )
 
 
@@ -70,44 +64,35 @@ def _award(programme: Programme) -> Award:
 
 
 def _opening(ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
-    """Stored usage of the budgets that are still open on ``first_day``."""
-    this_month = F.expr(f"tran_datetime >= timestamp_ntz'{first_day:%Y-%m}-01'")
-    lifelong = F.col("channel_type") == programme.codes.capped_partner
-    counted = ledger.where(f"{LIVE} AND cli_code IS NOT NULL").where(this_month | lifelong)
-    moves = with_budgets(counted, programme).withColumns(
-        {
-            "account": F.expr("'client ' || cli_code"),
-            "cents": to_cents("cashback_amount"),
-            **_write_counters("true"),
-        }
+    moves = (
+        with_budgets(open_usage(ledger, programme, first_day), programme)
+        .withColumn("cents", to_cents("cashback_amount"))
+        .selectExpr("'client ' || cli_code AS account", "cents", *_write_counters("true"))
     )
     return counter_totals(moves, "account")
 
 
-def _write_counters(counts: str) -> dict[str, Column]:
+def _write_counters(counts: str) -> list[str]:
     time = "tran_datetime"
-    counters = {
-        "general_counter": f"IF(in_general, {_monthly(_GENERAL, time)}, NULL)",
-        "channel_counter": _channel_counter(time),
-        "day_counter": f"IF(in_capped, {_daily(time)}, NULL)",
-    }
-    return {name: F.expr(f"IF({counts}, {counter}, NULL)") for name, counter in counters.items()}
+    return [
+        f"IF({counts} AND in_general, {_monthly(_GENERAL, time)}, NULL) AS general_counter",
+        f"IF({counts}, {_channel_counter(time)}, NULL) AS channel_counter",
+        f"IF({counts} AND in_capped, {_daily(time)}, NULL) AS day_counter",
+    ]
 
 
-def _read_counters() -> dict[str, Column]:
+def _read_counters() -> list[str]:
     time = "request_ts"
     general = _monthly(_GENERAL, time)
     by_partner = f"IF(capped, {_CAPPED_LIFETIME}, {general})"
     by_channel = f"coalesce({_channel_counter(time)}, {general})"
-    return {
-        "budget_counter": F.expr(
-            f"""CASE card WHEN 'eco_a' THEN {_monthly(_ECO_A, time)}
-                          WHEN 'eco_b' THEN {_monthly(_ECO_B, time)}
-                          ELSE {by_partner} END"""
-        ),
-        "today_counter": F.expr(_daily(time)),
-        "balance_counter": F.expr(f"IF(outcome = 'quoted', {by_partner}, {by_channel})"),
-    }
+    return [
+        f"""CASE card WHEN 'eco_a' THEN {_monthly(_ECO_A, time)}
+                      WHEN 'eco_b' THEN {_monthly(_ECO_B, time)}
+                      ELSE {by_partner} END AS budget_counter""",
+        f"{_daily(time)} AS today_counter",
+        f"IF(outcome = 'quoted', {by_partner}, {by_channel}) AS balance_counter",
+    ]
 
 
 def _channel_counter(time: str) -> str:

@@ -21,8 +21,16 @@ MISSING = math.nan
 AMOUNT_COLUMNS = ("origin_id", "factor", "given_cents")
 READ_COUNTERS = ("budget_counter", "today_counter", "balance_counter")
 WRITE_COUNTERS = ("general_counter", "channel_counter", "day_counter")
-TERM_FLAGS = ("has_card", "is_capped")
 TERM_CENTS = ("full_cents", "reduced_cents", "cap_cents", "budget_cents", "extra_cents")
+INPUT_COLUMNS = (
+    "priced",
+    "card",
+    "capped",
+    *AMOUNT_COLUMNS,
+    *TERM_CENTS,
+    *READ_COUNTERS,
+    *WRITE_COUNTERS,
+)
 RESULT_COLUMNS = ("cents", "used_cents", "today_cents", "balance_cents")
 
 
@@ -101,8 +109,8 @@ def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _entries(batch: pa.RecordBatch) -> Iterator[tuple]:
-    def flags(name: str) -> list[bool]:
-        return batch[name].fill_null(False).to_numpy(zero_copy_only=False).tolist()
+    def flags(column: pa.BooleanArray) -> list[bool]:
+        return column.fill_null(False).to_numpy(zero_copy_only=False).tolist()
 
     def counters(name: str) -> list[int]:
         return batch[name].fill_null(0).to_numpy().tolist()
@@ -114,9 +122,9 @@ def _entries(batch: pa.RecordBatch) -> Iterator[tuple]:
 
     return zip(
         batch["run"].to_numpy(zero_copy_only=False),
-        flags("priced"),
+        flags(batch["priced"]),
         zip(*map(amounts, AMOUNT_COLUMNS)),
         zip(*map(counters, READ_COUNTERS)),
         zip(*map(counters, WRITE_COUNTERS)),
-        zip(*map(flags, TERM_FLAGS), *map(amounts, TERM_CENTS)),
+        zip(flags(batch["card"].is_valid()), flags(batch["capped"]), *map(amounts, TERM_CENTS)),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkmill.cashback.programme import Programme
 from perkmill.clients.indicators import newest_indicators
-from perkmill.functions.money import MONEY, percent_of
+from perkmill.functions.money import MONEY, percent_of, to_cents
 from perkmill.plans.skew import skew_join
 
 TERM_COLUMNS = (
@@ -22,6 +22,19 @@ TERM_COLUMNS = (
     "reduced_budget",
 )
 
+PRICE_TERMS = (
+    "card",
+    "capped",
+    "full_percent",
+    "reduced_rate",
+    "full_cents",
+    "reduced_cents",
+    "cap_cents",
+    "budget_cents",
+    "extra_cents",
+    "bonus_cents",
+)
+
 _RATES = {
     "base_rate": "IF(card IS NOT NULL OR capped, 0, _personal_rate)",
     "partner_rate": """coalesce(
@@ -46,9 +59,9 @@ def with_terms(calls: DataFrame, programme: Programme) -> DataFrame:
 
     A purchase earns ``base_rate + partner_rate`` until ``full_budget`` is used, then
     ``reduced_rate`` for a further ``reduced_budget``, and never more than ``trn_cap`` at once.
-    ``full_award`` and ``reduced_award`` are those two percentages of its amount. ``shown_rate`` is
-    reported to the customer but paid by the partner. An eco ``card`` (``eco_a`` or ``eco_b``) brings
-    its own terms and channel; next come those of the ``capped`` partner, then the customer's tier.
+    ``shown_rate`` is reported to the customer but paid by the partner. An eco ``card`` (``eco_a`` or
+    ``eco_b``) brings its own terms and channel; next come those of the ``capped`` partner, and then
+    those of the customer's tier.
     """
     codes = programme.codes
     channel = (
@@ -56,7 +69,7 @@ def with_terms(calls: DataFrame, programme: Programme) -> DataFrame:
         .when(F.isnotnull("_eco_b"), codes.eco_b_channel)
         .otherwise(F.expr("company_name"))
     )
-    resolved = (
+    return (
         _with_rules(calls, programme)
         .withColumns(
             {
@@ -68,22 +81,34 @@ def with_terms(calls: DataFrame, programme: Programme) -> DataFrame:
             }
         )
         .selectExpr(
-            *calls.columns,
-            "cli_code",
-            "channel_type",
-            "card",
-            "capped",
+            "* EXCEPT (_personal_rate, _tier, _offer, _limit, _eco_a, _eco_b, _card, _split_rate)",
             *[f"try_cast({rate} AS decimal(9,2)) AS {name}" for name, rate in _RATES.items()],
             *[f"CAST({cap} AS {MONEY}) AS {name}" for name, cap in _CAPS.items()],
         )
     )
-    return resolved.withColumns(
-        {
-            "full_award": percent_of("amount", "base_rate + partner_rate"),
-            "reduced_award": percent_of("amount", "reduced_rate"),
-            "bonus": (F.lit(0) if programme.bonus is None else programme.bonus).cast(MONEY),
-        }
-    )
+
+
+def with_price_terms(calls: DataFrame, programme: Programme) -> DataFrame:
+    """Like :func:`with_terms`, plus the ``PRICE_TERMS``: the same in whole cents, for pricing.
+
+    ``full_cents`` and ``reduced_cents`` are what the purchase earns at either rate before any cap.
+    Whole numbers are exact too, and several times cheaper than wide decimals to shuffle and compare.
+    """
+    amounts = {
+        "_full": percent_of("amount", "base_rate + partner_rate"),
+        "_reduced": percent_of("amount", "reduced_rate"),
+        "_bonus": (F.lit(0) if programme.bonus is None else programme.bonus).cast(MONEY),
+    }
+    compact = {
+        "full_percent": F.expr("base_rate + partner_rate + shown_rate"),
+        "full_cents": to_cents("_full"),
+        "reduced_cents": to_cents("_reduced"),
+        "cap_cents": to_cents("trn_cap"),
+        "budget_cents": to_cents("full_budget"),
+        "extra_cents": to_cents("reduced_budget"),
+        "bonus_cents": to_cents("_bonus"),
+    }
+    return with_terms(calls, programme).withColumns(amounts).withColumns(compact).drop(*amounts)
 
 
 def _with_rules(calls: DataFrame, programme: Programme) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.programme import Programme, remaining
+from perkmill.cashback.programme import Programme
 from perkmill.clients.indicators import code_owners
 from perkmill.functions.money import TOTAL, total
 from perkmill.functions.times import month_key
@@ -37,6 +38,13 @@ def with_budgets(rows: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
+def open_usage(ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
+    """The ledger rows that count in a budget which is still open on ``first_day`` or later."""
+    this_month = F.expr(f"tran_datetime >= timestamp_ntz'{first_day:%Y-%m}-01'")
+    lifelong = F.col("channel_type") == programme.codes.capped_partner
+    return ledger.where(f"{LIVE} AND cli_code IS NOT NULL").where(this_month | lifelong)
+
+
 def usage_on(ledger: DataFrame, programme: Programme, today: date) -> DataFrame:
     """One row per client: what is used of each budget on ``today``, and what the capped one has left.
 
@@ -57,8 +65,8 @@ def usage_on(ledger: DataFrame, programme: Programme, today: date) -> DataFrame:
         .agg(*[total("cashback_amount", where).alias(name) for name, where in counted.items()])
         .withColumns(
             {
-                "remaining_today": remaining(limits.daily, "used_today"),
-                "remaining_lifetime": remaining(limits.lifetime, "used_lifetime"),
+                "remaining_today": _remaining(limits.daily, "used_today"),
+                "remaining_lifetime": _remaining(limits.lifetime, "used_lifetime"),
                 "daily_gate": F.expr(f"IF(used_today = {programme.codes.daily_stop}, 0, 1)"),
             }
         )
@@ -132,3 +140,8 @@ def cap_breaches(ledger: DataFrame, programme: Programme) -> DataFrame:
         .where("used > allowed")
         .selectExpr(*used.columns, "allowed", f"CAST(used - allowed AS {TOTAL}) AS excess")
     )
+
+
+def _remaining(limit: Decimal | None, used: str) -> Column:
+    left = "0" if limit is None else f"{limit} - {used}"
+    return F.expr(f"CAST({left} AS {TOTAL})")

@@ -29,14 +29,10 @@ def share_percent(part: str, whole: str) -> Column:
 
 def to_cents(amount: str) -> Column:
     """``amount`` as a whole number of cents, saturating where 64 bits would overflow."""
-    cents = f"({amount}) * 100"
-    return F.expr(
-        f"""CASE WHEN {cents} > {_MAX_CENTS} THEN {_MAX_CENTS}
-                 WHEN {cents} < -{_MAX_CENTS} THEN -{_MAX_CENTS}
-                 ELSE CAST({cents} AS bigint) END"""
-    )
+    saturated = f"CAST(signum({amount}) AS bigint) * {_MAX_CENTS}"
+    return F.expr(f"coalesce(try_cast(({amount}) * 100 AS bigint), {saturated})")
 
 
-def from_cents(cents: str) -> Column:
+def from_cents(cents: str, dtype: str = MONEY) -> Column:
     """A whole number of cents as money."""
-    return F.expr(f"CAST(({cents}) * 0.01 AS {MONEY})")
+    return F.expr(f"CAST(({cents}) * 0.01 AS {dtype})")

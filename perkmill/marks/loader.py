@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import date, datetime, time, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.config import MARKS, MarkRules
@@ -50,7 +49,7 @@ class PayoutLoader:
 
     def load_all(self, pages: DataFrame, run_time: datetime | None = None) -> LoadReport:
         """Pay every event of ``pages`` that has not been paid yet."""
-        return self._load(pages, lambda events: events, run_time)
+        return self._load(pages, F.lit(True), run_time)
 
     def load_after_cursor(self, pages: DataFrame, run_time: datetime | None = None) -> LoadReport:
         """Take the events above the highest stored uuid, or all of them into an empty table.
@@ -61,7 +60,7 @@ class PayoutLoader:
         cursor = self.payouts.read().agg(F.max("mark_uuid")).first()[0]
         if cursor is None:
             return self.load_all(pages, run_time)
-        return self._load(pages, lambda events: events.where(F.col("mark_uuid") > cursor), run_time)
+        return self._load(pages, F.col("mark_uuid") > cursor, run_time)
 
     def load_range(
         self, pages: DataFrame, run_time: datetime, look_back_days: int = LOOK_BACK_DAYS
@@ -69,30 +68,29 @@ class PayoutLoader:
         """Take the events from UTC midnight ``look_back_days`` ago up to and including ``run_time``."""
         end = as_utc(run_time)
         start = _utc_midnight(end.date() - timedelta(days=look_back_days))
-        in_range = F.col("dateaction").between(start, end)
-        return self._load(pages, lambda events: events.where(in_range), end)
+        return self._load(pages, F.col("dateaction").between(start, end), end)
 
     def load_students(
         self, pages: DataFrame, students: DataFrame, since: date, run_time: datetime | None = None
     ) -> LoadReport:
         """Take the events from ``since`` on of the students in the ``iin`` column of ``students``."""
-
-        def of_students(events: DataFrame) -> DataFrame:
-            recent = events.where(F.col("dateaction") >= _utc_midnight(since))
-            return having_key(recent, students.selectExpr("iin AS studentiin"), ["studentiin"])
-
-        return self._load(pages, of_students, run_time)
+        return self._load(pages, F.col("dateaction") >= _utc_midnight(since), run_time, students)
 
     def _load(
-        self, pages: DataFrame, take: Callable[[DataFrame], DataFrame], run_time: datetime | None
+        self,
+        pages: DataFrame,
+        take: Column,
+        run_time: datetime | None,
+        students: DataFrame | None = None,
     ) -> LoadReport:
         run_no = len(self.payouts.load_names()) + 1
         seen = Observation()
         opened = open_pages(pages).observe(seen, F.expr("count_if(NOT readable) AS unreadable"))
-        taken = take(rewards.price_events(events_of(opened), self.rules))
-        priced = rewards.as_payout_records(
-            materialize(taken, "priced"), run_time or datetime.now(timezone.utc)
-        ).withColumn("run_no", F.lit(run_no))
+        priced = materialize(rewards.price_events(events_of(opened).where(take), self.rules), "priced")
+        if students is not None:
+            priced = having_key(priced, students.selectExpr("iin AS studentiin"), ["studentiin"])
+        priced = rewards.as_payout_records(priced, run_time or datetime.now(timezone.utc))
+        priced = priced.withColumn("run_no", F.lit(run_no))
 
         stored = self.payouts.read()
         new = materialize(rewards.payouts(priced).join(stored, "mark_uuid", "left_anti"), "payouts")
@@ -101,7 +99,7 @@ class PayoutLoader:
         self.errors.append(rewards.dead_letters(priced, handled))
         self.payouts.append(new)
 
-        report = LoadReport(run_no, seen.get.get("unreadable", 0))
+        report = LoadReport(run_no, seen.get["unreadable"])
         logger.info("grade load %d skipped %d unreadable pages", *report)
         return report
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.booking import booked_rows
 from perkmill.cashback.books import CashbackBooks
+from perkmill.cashback.journal import booked_rows
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.usage import monthly_usage
 from perkmill.sources.inputs import read_input

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.cashback import queries
-from perkmill.cashback.booking import booked_rows, post_purchases, process_log, reverse_purchases
+from perkmill.cashback.booking import post_purchases, process_log, reverse_purchases
+from perkmill.cashback.journal import booked_rows
+from perkmill.cashback.responses import journal_responses
 from perkmill.ledger.rows import BOOKED_COLUMNS
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import HOT_KEY_ROWS
@@ -30,7 +32,9 @@ def booked(journal):
 
 def assert_follows_model(journal, expected):
     assert_same(booked_rows(journal), booked(expected))
-    assert_same(journal.select("outcome", *ANSWER), tuples(expected, "outcome", *ANSWER))
+    assert_same(journal.select("request_id", "outcome"), tuples(expected, "request_id", "outcome"))
+    answers = journal_responses(journal).where("status != 'forbidden'").select(*ANSWER)
+    assert_same(answers, tuples([row for row in expected if row["status"]], *ANSWER))
 
 
 @pytest.mark.parametrize("seed", [1, 2])
