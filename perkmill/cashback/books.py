@@ -13,6 +13,7 @@ from perkmill.cashback.responses import RESPONSE_SCHEMA, journal_responses
 from perkmill.ledger.store import LedgerTable
 from perkmill.operators.keyed import lacking_key
 from perkmill.plans.concurrent import run_together
+from perkmill.sources.folders import scratch_scope
 from perkmill.sources.tables import AppendTable, unique_load_name
 
 _ANSWERED = "log"
@@ -59,9 +60,11 @@ class CashbackBooks:
     ) -> None:
         if self.journal.load_names():
             self._publish()
-            requests = lacking_key(requests, self.journal.read(), ["request_id"])
-        journal = journal_of(requests, self.ledger.read(), self.programme)
-        self.journal.append(journal, unique_load_name(label))
+            done = self.journal.read_around(requests, "request_id")
+            requests = lacking_key(requests, done, ["request_id"])
+        with scratch_scope(self.spark):
+            journal = journal_of(requests, self.ledger.read(), self.programme)
+            self.journal.append(journal, unique_load_name(label))
         self._publish()
 
     def _publish(self) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from perkmill.cashback.screening import call_kind
 from perkmill.config import CASHBACK, CashbackCodes
+from perkmill.operators.keyed import having_key
 from perkmill.operators.sequences import Running, with_totals_before
 from perkmill.plans.skew import skew_join
 
@@ -74,8 +75,9 @@ def detect_retries(
     counted = with_totals_before(
         calls, key, ["request_ts", "request_id"], {"earlier_calls": Running("1")}
     )
+    booked = ledger.selectExpr("apt_trn_id AS refer", "is_return AS is_reverse", "tran_datetime")
     stored = (
-        ledger.selectExpr("apt_trn_id AS refer", "is_return AS is_reverse", "tran_datetime")
+        having_key(booked, calls, key)
         .groupBy(*key)
         .agg(F.expr("count(*) AS stored_rows"), F.expr("max(tran_datetime) AS last_stored"))
     )

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.cashback.programme import Programme
-from perkmill.functions.jsontext import parse_strictly
+from perkmill.functions.jsontext import with_strict_json
 from perkmill.functions.text import whole_number
-from perkmill.plans.barriers import with_column_once
 
 
 def call_kind() -> Column:
@@ -48,22 +47,19 @@ def screen(requests: DataFrame, programme: Programme) -> DataFrame:
 
 
 def _read_parameters(requests: DataFrame, override_product: str) -> DataFrame:
-    as_object = parse_strictly("param", "struct<MCC: string, CB_PERCENT: string>")
-    parsed = with_column_once(requests, "_object", as_object)
-    # JSON that is valid but no object simply has no keys. Few calls get as far as this second parse.
-    malformed = F.expr("param IS NOT NULL AND _object IS NULL") & F.isnull(
-        parse_strictly("param", "string")
-    )
+    keys = "struct<MCC: string, CB_PERCENT: string>"
+    parsed = with_strict_json(requests, "_object", F.expr("param"), keys)
+    # JSON that is valid but no object simply has no keys. Few calls need this second look.
+    parsed = with_strict_json(parsed, "_other", F.expr("IF(_object IS NULL, param, NULL)"), "string")
     override = F.when(
         F.col("company_product") == override_product, F.expr("_object.value.CB_PERCENT")
     )
     return (
-        with_column_once(parsed, "_malformed", malformed)
-        .withColumn("_override", override)
+        parsed.withColumn("_override", override)
         .withColumn("override_percent", whole_number("_override"))
         .selectExpr(
-            "* EXCEPT (param, _object, _malformed, _override)",
-            """CASE WHEN _malformed THEN 'malformed_param'
+            "* EXCEPT (param, _object, _other, _override)",
+            """CASE WHEN param IS NOT NULL AND _object IS NULL AND _other IS NULL THEN 'malformed_param'
                     WHEN _override IS NOT NULL AND override_percent IS NULL THEN 'bad_override'
                END AS reject_reason""",
             "IF(reject_reason IS NULL, _object.value.MCC, NULL) AS mcc",

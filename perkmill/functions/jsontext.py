@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.plans.barriers import with_column_once
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,8 +16,8 @@ _STANDARD_JSON = {
 }
 
 
-def parse_strictly(text: Column | str, dtype: str) -> Column:
-    """Parse one complete JSON value of type ``dtype`` into a struct with the field ``value``.
+def with_strict_json(rows: DataFrame, name: str, text: Column, dtype: str) -> DataFrame:
+    """Parse one complete JSON value of type ``dtype`` into the field ``value`` of the struct ``name``.
 
     The struct is null when the text is null, empty, cut off, of another type or followed by
     anything. ``from_json`` alone ignores trailing text and returns what it could read of a broken
@@ -23,14 +25,10 @@ def parse_strictly(text: Column | str, dtype: str) -> Column:
     parser reach the second one.
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{dtype}>, damage string", _STANDARD_JSON)
-
-    def first_item(frame: Column) -> Column:
-        items = frame["items"]
-        whole = F.isnull(frame["damage"]) & (F.size(items) == 2)
-        return F.when(whole, F.named_struct(F.lit("value"), F.get(items, 0)))
-
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+    frame = F.from_json(framed, f"items array<{dtype}>, damage string", _STANDARD_JSON)
+    whole = f"{name}.damage IS NULL AND size({name}.items) = 2"
+    first_item = F.expr(f"IF({whole}, struct({name}.items[0] AS value), NULL)")
+    return with_column_once(rows, name, frame).withColumn(name, first_item)
 
 
 def json_of_strings(fields: Mapping[str, str]) -> Column:

@@ -38,6 +38,11 @@ def ledger_partner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.partner_rollup(read_input(spark, data_dir, "cashback_ledger"))
 
 
+def ledger_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of the advertised cashback the caps withheld, by month and channel."""
+    return reports.cap_savings(read_input(spark, data_dir, "cashback_ledger"))
+
+
 def ledger_tier_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute cashback cost to the tier that each client held when buying."""
     return reports.tier_cost(*read_inputs(spark, data_dir, "cashback_ledger", "loyalty_indicators"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.money import TOTAL, total
+from perkmill.functions.money import TOTAL, percent_of, total
 from perkmill.functions.text import ALL_LABEL, labelled
 from perkmill.functions.times import month_key
 from perkmill.ledger.rows import ACCRUAL, LIVE, REVERSAL, attributable
@@ -91,6 +91,30 @@ def partner_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
+def cap_savings(ledger: DataFrame) -> DataFrame:
+    """Per month and channel, how much less than their advertised rate the caps let purchases earn.
+
+    ``above_rate`` is the opposite, what purchases got beyond their rate: bonuses, or mistakes.
+    """
+    return (
+        ledger.where(f"{LIVE} AND {ACCRUAL} AND tran_datetime IS NOT NULL")
+        .withColumn("advertised", percent_of("amount", "cashback_percent"))
+        .selectExpr("*", "advertised - cashback_amount AS cut")
+        .where("cut IS NOT NULL")
+        .groupBy(
+            month_key("tran_datetime").alias("month_key"),
+            labelled("channel_type").alias("channel_type"),
+        )
+        .agg(
+            F.expr("count(*) AS purchases"),
+            F.expr("count_if(cut > 0) AS capped_purchases"),
+            total("advertised").alias("advertised"),
+            total("cut", "cut > 0").alias("withheld"),
+            total("-cut", "cut < 0").alias("above_rate"),
+        )
+    )
+
+
 def tier_cost(ledger: DataFrame, indicators: DataFrame) -> DataFrame:
     """Cashback cost per month and per the tier that the client held on the day of purchase.
 

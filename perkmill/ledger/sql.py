@@ -43,6 +43,15 @@ FROM (SELECT *, strftime(month_start, '%Y-%m') AS m, coalesce(channel_type, '(no
 GROUP BY ROLLUP (m, c, p) HAVING count(*) > 0
 """
 
+CAP_SAVINGS = f"""
+SELECT strftime(month_start, '%Y-%m') AS month_key, coalesce(channel_type, '(none)') AS channel_type,
+       count(*) AS purchases, count(*) FILTER (cashback_amount < due) AS capped_purchases,
+       sum(due) AS advertised, sum(greatest(due - cashback_amount, 0)) AS withheld,
+       sum(greatest(cashback_amount - due, 0)) AS above_rate
+FROM (SELECT *, round(amount * cashback_percent * 0.01, 2) AS due FROM ({_DATED_ROWS}))
+WHERE is_return = 0 AND due IS NOT NULL AND cashback_amount IS NOT NULL GROUP BY 1, 2
+"""
+
 TIER_COST = f"""
 SELECT month_start, coalesce(loyalty_category, '(none)') AS tier, count(*) AS ledger_rows,
        count(DISTINCT l.cli_code) AS clients,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.jsontext import parse_strictly
+from perkmill.functions.jsontext import with_strict_json
 from perkmill.functions.text import whole_number
 from perkmill.functions.times import parse_date, parse_instant, utc_clock
 from perkmill.operators.keyed import first_per_key
@@ -51,11 +51,14 @@ def open_pages(pages: DataFrame) -> DataFrame:
     for key in ("mark", "year_score"):
         # Quoting a fractional score keeps it as written; the parser would turn 4.50 into 4.5.
         body = F.regexp_replace(body, rf'"{key}"\s*:\s*({_FRACTION})', f'"{key}":"$1"')
-    as_array = parse_strictly(body, "array<string>")["value"]
-    as_object = parse_strictly(body, "struct<data: array<string>>")["value"]["data"]
-    is_array = F.expr(r"startswith(ltrim(' \t\r\n', body), '[')")
-    items = F.when(is_array, as_array).otherwise(as_object)
-    return with_column_once(spread(pages), "items", items).withColumn("readable", F.isnotnull("items"))
+    is_array = F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM body), '[')")
+    parsed = with_strict_json(spread(pages), "bare", F.when(is_array, body), "array<string>")
+    parsed = with_strict_json(parsed, "keyed", F.when(~is_array, body), "struct<data: array<string>>")
+    return parsed.selectExpr(
+        "* EXCEPT (bare, keyed)",
+        "coalesce(bare.value, keyed.value.data) AS items",
+        "items IS NOT NULL AS readable",
+    )
 
 
 def events_of(opened: DataFrame, keep_pages: bool = False) -> DataFrame:

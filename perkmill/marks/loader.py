@@ -15,6 +15,7 @@ from perkmill.marks import rewards
 from perkmill.marks.feed import LOOK_BACK_DAYS, events_of, open_pages
 from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.lineage import materialize
+from perkmill.sources.folders import scratch_scope
 from perkmill.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ class PayoutLoader:
     def __init__(
         self, spark: SparkSession, payout_path: str, error_path: str, rules: MarkRules = MARKS
     ):
+        self.spark = spark
         self.payouts = AppendTable(spark, payout_path, f"{rewards.PAYOUT_SCHEMA}, {_ORIGIN}")
         self.errors = AppendTable(
             spark, error_path, f"error_message string, {rewards.PAYOUT_SCHEMA}, {_ORIGIN}"
@@ -86,23 +88,25 @@ class PayoutLoader:
         run_no = len(self.payouts.load_names()) + 1
         seen = Observation()
         opened = open_pages(pages).observe(seen, F.expr("count_if(NOT readable) AS unreadable"))
-        priced = materialize(rewards.price_events(events_of(opened).where(take), self.rules), "priced")
-        if students is not None:
-            priced = having_key(priced, students.selectExpr("iin AS studentiin"), ["studentiin"])
-        priced = rewards.as_payout_records(priced, run_time or datetime.now(timezone.utc))
-        priced = priced.withColumn("run_no", F.lit(run_no))
-
-        stored = self.payouts.read()
-        new = materialize(rewards.payouts(priced).join(stored, "mark_uuid", "left_anti"), "payouts")
-        delivery = rewards.DELIVERY_KEY
-        handled = union_all(rows.select(*delivery) for rows in (stored, new, self.errors.read()))
-        self.errors.append(rewards.dead_letters(priced, handled))
-        self.payouts.append(new)
-
+        taken = rewards.price_events(events_of(opened).where(take), self.rules)
+        with scratch_scope(self.spark):
+            priced = materialize(taken, "priced")
+            if students is not None:
+                priced = having_key(priced, students.selectExpr("iin AS studentiin"), ["studentiin"])
+            records = rewards.as_payout_records(priced, run_time or datetime.now(timezone.utc))
+            self._store(records.withColumn("run_no", F.lit(run_no)))
         report = LoadReport(run_no, seen.get["unreadable"])
         logger.info("grade load %d skipped %d unreadable pages", *report)
         return report
 
+    def _store(self, records: DataFrame) -> None:
+        paid = self.payouts.read_around(records, "mark_uuid")
+        refused = self.errors.read_around(records, "page_id")
+        new = materialize(rewards.payouts(records).join(paid, "mark_uuid", "left_anti"), "payouts")
+        handled = union_all(rows.select(*rewards.DELIVERY_KEY) for rows in (paid, refused, new))
+        self.errors.append(rewards.dead_letters(records, handled))
+        self.payouts.append(new)
+
 
 def _utc_midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, timezone.utc)

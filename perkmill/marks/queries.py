@@ -114,6 +114,11 @@ def marks_payout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payout_audit(_priced(spark, data_dir))
 
 
+def marks_payout_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the correcting entry for each payout that paid twice or clawed back too much."""
+    return reports.payout_corrections(_priced(spark, data_dir))
+
+
 def marks_cursor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the late events that a daily load by uuid cursor would skip."""
     return reports.cursor_gaps(_priced(spark, data_dir))

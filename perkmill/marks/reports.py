@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.text import whole_number
 from perkmill.marks.feed import IS_EVERYDAY_GRADE, IS_LATE, events_of, first_deliveries, open_pages
-from perkmill.marks.grades import GRADE_KEY
+from perkmill.marks.grades import CHANGE_ORDER, GRADE_KEY
 from perkmill.marks.rewards import payouts
 from perkmill.operators.keyed import top_per_key
+from perkmill.operators.sequences import with_previous
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import skew_join
 
@@ -86,6 +87,28 @@ def payout_audit(priced: DataFrame) -> DataFrame:
     )
 
 
+def payout_corrections(priced: DataFrame) -> DataFrame:
+    """The payouts that differ from the change they made to their grade's worth, and by how much.
+
+    Booking every ``correction`` leaves each grade paid exactly what its last change deserves.
+    """
+    worth = "IF(is_return = 0, cashback_sum, 0) AS worth"
+    paid = payouts(priced, *GRADE_KEY, "dateaction", "studentiin", f"{NET_PAYOUT} AS paid", worth)
+    changes = materialize(paid.dropna(subset=["entityid", "dateaction"]), "changes")
+    return (
+        with_previous(changes, GRADE_KEY, CHANGE_ORDER, ["worth"])
+        .selectExpr(
+            "mark_uuid",
+            *GRADE_KEY,
+            "studentiin",
+            "paid",
+            "worth - coalesce(previous.worth, 0) AS due",
+            "due - paid AS correction",
+        )
+        .where("correction != 0")
+    )
+
+
 def cursor_gaps(priced: DataFrame) -> DataFrame:
     """The payouts that a daily load by uuid cursor would miss, because they were delivered late."""
     columns = ("studentiin", "cashback_sum", "is_return")

@@ -186,6 +186,16 @@ SELECT *, net_paid - deserved AS overpaid FROM (
 ) WHERE net_paid != deserved
 """
 
+PAYOUT_CORRECTIONS = f"""
+SELECT *, due - paid AS correction FROM (
+    SELECT mark_uuid, entitytype, entityid, studentiin, cashback_sum * (1 - 2 * is_return) AS paid,
+           worth - lag(worth, 1, 0) OVER (PARTITION BY entitytype, entityid
+                                          ORDER BY dateaction, mark_uuid) AS due
+    FROM (SELECT *, cashback_sum * (1 - is_return) AS worth FROM ({_PAID}))
+    WHERE entityid IS NOT NULL AND dateaction IS NOT NULL
+) WHERE due != paid
+"""
+
 CURSOR_GAPS = f"""
 SELECT mark_uuid, fetched_at::DATE AS fetch_date,
        max(mark_uuid) OVER (ORDER BY fetch_date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
 
-_WAVES_BETWEEN_PRUNINGS = 8
+_STEPS_PER_PASS = 4
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -29,25 +31,33 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = edges.selectExpr("explode(array(source, target)) AS node", "1D AS amount").distinct()
     wave, node_count = materialize_counted(nodes, "wave")
 
-    waves, masses = [wave], [float(node_count)]
-    while masses[-1] and len(waves) <= iterations:
-        if len(waves) % _WAVES_BETWEEN_PRUNINGS == 3:
+    waves, masses = [wave.withColumn("step", F.lit(0))], [float(node_count)]
+    while masses[-1] and len(masses) <= iterations:
+        if len(waves) > 1:
             routes = materialize(having_key(routes, wave, ["node"]), "routes")
-        pushed = (
+        steps = range(len(masses), min(len(masses) + _STEPS_PER_PASS, iterations + 1))
+        stored, mass = materialize_observed(
+            union_all(_further_waves(wave, routes, steps)),
+            "waves",
+            **{f"step_{step}": f"coalesce(sum(IF(step = {step}, amount, 0)), 0)" for step in steps},
+        )
+        waves.append(stored)
+        masses += [mass[f"step_{step}"] for step in steps]
+        wave = stored.where(f"step = {steps[-1]}")
+
+    weights = F.lit(_equal_shares(masses, iterations)[::-1])
+    score = F.sum(F.col("amount") * F.get(weights, "step"))
+    return union_all(waves).groupBy("node").agg(score.alias("score"))
+
+
+def _further_waves(wave: DataFrame, routes: DataFrame, steps: range) -> Iterator[DataFrame]:
+    for step in steps:
+        wave = (
             skew_join(routes, wave, "node", "inner")
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(amount * share) AS amount"))
         )
-        wave, observed = materialize_observed(pushed, "wave", mass="coalesce(sum(amount), 0)")
-        waves.append(wave)
-        masses.append(observed["mass"])
-
-    weights = reversed(_equal_shares(masses, iterations))
-    weighted = (
-        wave.selectExpr("node", f"amount * {weight!r}D AS score")
-        for wave, weight in zip(waves, weights)
-    )
-    return union_all(weighted).groupBy("node").agg(F.expr("sum(score) AS score"))
+        yield wave.withColumn("step", F.lit(step))
 
 
 def _equal_shares(masses: list[float], iterations: int) -> list[float]:

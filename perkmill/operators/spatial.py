@@ -21,7 +21,7 @@ from perkmill.functions.geo import EARTH_RADIUS_KM
 from perkmill.operators.components import connected_components
 from perkmill.operators.keyed import having_key, lacking_key, union_all
 from perkmill.plans.lineage import materialize, materialize_counted
-from perkmill.plans.skew import skew_join
+from perkmill.plans.skew import fixed_partitions, skew_join
 
 AXES = ("x", "y", "z")
 
@@ -166,7 +166,13 @@ class _Grid:
         a box needs a closer look. Once ``found`` is known, ``reach`` may shorten the query's radius
         and ``stays_open`` may dismiss a ``box`` by the ``note`` taken of it.
         """
-        frontier = queries.selectExpr(
+        partitions = fixed_partitions(queries.sparkSession)
+
+        def shared_out(rows: DataFrame) -> DataFrame:
+            """Queries are few bytes but much work, so their size must not decide the parallelism."""
+            return rows.repartition(partitions, *queries.columns)
+
+        frontier = shared_out(queries).selectExpr(
             "*", f"{self.chord} AS reach", f"explode({self._cubes_around()}) AS parent"
         )
         boxes = f"""collect_list(struct(cube, near, {note} AS note))
@@ -187,7 +193,8 @@ class _Grid:
             if level is not self._levels[-1]:
                 met = materialize(met, "search")
                 frontier = (
-                    met.withColumn("reach", F.expr(reach))
+                    shared_out(met.where("size(boxes) > 0"))
+                    .withColumn("reach", F.expr(reach))
                     .selectExpr("*", "explode(boxes) AS box")
                     .where(f"box.near <= reach AND {stays_open}")
                     .selectExpr(*queries.columns, "reach", "box.cube AS parent")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.plans.lineage import materialize
+from perkmill.session import is_local
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.perkmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
@@ -77,7 +79,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> Dat
     The cuts come from a sample, so the result is stored: every later read sees the same slices.
     """
     spark = rows.sparkSession
-    slices = max(shuffle_partitions(spark), math.ceil(row_count / hot_key_rows(spark)))
+    slices = max(fixed_partitions(spark), math.ceil(row_count / hot_key_rows(spark)))
     ranged = rows.repartitionByRange(slices, *order)
     return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
@@ -97,4 +99,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot merge small ones afterwards."""
+    if is_local(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)

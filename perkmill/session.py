@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and graph passes repeat their plans. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -25,11 +28,17 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on this machine, sized for trying things out."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

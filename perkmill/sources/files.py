@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkmill.functions.times import utc_clock
-from perkmill.plans.skew import shuffle_partitions
+from perkmill.plans.skew import fixed_partitions
 from perkmill.sources.folders import Folder
 
 # RFC 4180: quotes are doubled, and quoted fields may hold line breaks. Padding is data.
@@ -77,7 +77,7 @@ def write_partitioned(
         raise FileExistsError(f"{path} is not a dataset split by {column}: it holds {foreign[0]}")
     (
         rows.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), column, "_row")
+        .repartitionByRange(fixed_partitions(rows.sparkSession), column, "_row")
         .drop("_row")
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode=save_mode, partitionBy=column)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from perkmill.session import is_local
+
 _run_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 class Folder:
@@ -47,11 +53,31 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
+    """An unused path that every executor can reach.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block when it ends, for work whose results are stored."""
+    folder = Folder(spark, scratch_folder(spark, "scope"))
+    folder.create()
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder._files.delete(folder._location, True)
+
+
+def _run_folder(spark: SparkSession) -> str:
     key = (spark.conf.get("spark.app.id"), _shared_root(spark))
     if key not in _run_folders:
         _run_folders[key] = Folder(spark, key[1]).create_temporary_child("perkmill")
-    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return _run_folders[key]
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -59,7 +85,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="perkmill-"))
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. ``TESTDATA.md`` explains every column."""
+"""Declared schemas of the input tables. The README says what their rows are."""
 
 from __future__ import annotations
 

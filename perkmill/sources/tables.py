@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from perkmill.operators.keyed import having_key, last_per_key
@@ -80,6 +81,16 @@ class AppendTable(_Loads):
         folders = self._load_folders()
         return self._scan([folders[name]] if name else list(folders.values())).drop("load")
 
+    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows whose ``column`` lies in the range that it spans in ``rows``.
+
+        Where the column rises over time, Parquet statistics then let Spark skip most old loads.
+        """
+        if not self.load_names():
+            return self.read()
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        return self.read().where(F.col(column).between(low, high))
+
     def register(self, table_name: str) -> None:
         """Make all finished loads readable from SQL, as the external table ``table_name``."""
         catalog = self.spark.catalog

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from perkmill.sources.folders import Folder
+from perkmill.plans.skew import SHUFFLE_PARTITIONS, fixed_partitions
+from perkmill.sources.folders import Folder, scratch_scope
 from perkmill.sources.schemas import INPUT_SCHEMAS
 
 
@@ -59,15 +60,25 @@ class StreamJob(ABC):
             self.inbox, recursiveFileLookup=True
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
+            .foreachBatch(self._store_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its number of state stores from the session at the moment it starts.
+        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(self.spark))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def catch_up(self) -> None:
         """Process the files that have landed since the last run, then stop."""
         self.start().awaitTermination()
+
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, f"batch-{number}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from perkmill.sources.schemas import INPUT_SCHEMAS
 from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
 
+_PEOPLE_SCHEMA = "iin string, name string, cli_code string, has_client_row boolean"
 _MATCH_SCHEMA = "trn_id string, invitation_date timestamp_ntz, trn_date timestamp_ntz, settled boolean"
 
 
@@ -48,7 +49,7 @@ class RewardSyncStream(StreamJob):
         self.codes = codes
         self.rewards = RewardTable(spark, f"{folder}/rewards")
         self.rewards.start_with(rewards)
-        self._people_by_day: dict[date, DataFrame] = {}
+        self.people = AppendTable(spark, f"{folder}/people", _PEOPLE_SCHEMA)
 
     @classmethod
     def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
@@ -56,18 +57,13 @@ class RewardSyncStream(StreamJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         now = self.run_time or datetime.now(timezone.utc)
-        people = self._people_on(now.date())
+        today = people_on(self.customers, self.client_records, now.date())
+        people = self.people.read(self.people.append(today, name=str(now.date())))
         self.rewards.merge(earned_rewards(batch, self.customers, people, self.codes), now)
 
     def result(self) -> DataFrame:
         return self.rewards.read()
 
-    def _people_on(self, day: date) -> DataFrame:
-        if day not in self._people_by_day:
-            people = people_on(self.customers, self.client_records, day)
-            self._people_by_day = {day: materialize(people, "people")}
-        return self._people_by_day[day]
-
 
 class SettlementStream(StreamJob):
     """Matches paid rewards with the payouts that settle them within ``days`` days.

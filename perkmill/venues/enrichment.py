@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perkmill.config import GEO, GeoSettings
-from perkmill.functions.geo import geohash, valid_coordinates
+from perkmill.functions.geo import distance_km, geohash, valid_coordinates
 from perkmill.operators.keyed import first_per_key, last_per_key
 from perkmill.plans.lineage import materialize_counted
 from perkmill.plans.skew import skew_join
@@ -26,10 +25,8 @@ def locate_by_city(venues: DataFrame, lookups: Lookups, settings: GeoSettings =
     A venue that lacks either coordinate takes both from its city's best gazetteer entry, since one
     true and one borrowed coordinate would name a place where nothing is.
     """
-    entries = lookups.of("city", "code AS city", "match_rank", "struct(lat, lng) AS _centre")
-    centres = first_per_key(entries, ["city"], ["match_rank IS NULL", "match_rank"])
     place = "IF(lat IS NULL OR lng IS NULL, _centre, struct(lat, lng))"
-    located = lookups.attach(venues, centres.drop("match_rank"), "city").selectExpr(
+    located = _with_city_centre(venues, lookups).selectExpr(
         *[f"`{name}`" for name in venues.drop("lat", "lng").columns],
         f"{place}.lat AS latitude",
         f"{place}.lng AS longitude",
@@ -112,3 +109,21 @@ def quality_counts(
         "struct(count(*) AS venue_rows, count_if(lat IS NULL OR lng IS NULL) AS missing_before)"
     )
     return after.withColumn("before", before.scalar()).selectExpr("before.*", *after.columns)
+
+
+def misplaced_venues(venues: DataFrame, lookups: Lookups, limit_km: float = 50.0) -> DataFrame:
+    """Venues whose own coordinates are far from their city, and so get another place's weather."""
+    sites = venues.where(valid_coordinates()).select("id", "city", "lat", "lng")
+    return (
+        _with_city_centre(sites, lookups)
+        .withColumn("distance_km", distance_km("lat", "lng", "_centre.lat", "_centre.lng"))
+        .where(f"distance_km > {limit_km}")
+        .select(*sites.columns, "distance_km")
+        .distinct()
+    )
+
+
+def _with_city_centre(venues: DataFrame, lookups: Lookups) -> DataFrame:
+    entries = lookups.of("city", "code AS city", "match_rank", "struct(lat, lng) AS _centre")
+    centres = first_per_key(entries, ["city"], ["match_rank IS NULL", "match_rank"])
+    return lookups.attach(venues, centres.drop("match_rank"), "city")

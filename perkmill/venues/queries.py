@@ -36,6 +36,12 @@ def geo_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.quality_counts(*_both(spark, data_dir), Lookups.read(spark, data_dir))
 
 
+def geo_misplaced_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the venues whose coordinates lie more than 50 km from their city."""
+    venues = read_input(spark, data_dir, "restaurants")
+    return enrichment.misplaced_venues(venues, Lookups.read(spark, data_dir))
+
+
 def geo_cell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map venue density and weather coverage at geohash lengths one to six."""
     return coverage.cell_rollup(*_both(spark, data_dir))

@@ -31,13 +31,17 @@ WHERE abs(lat) <= 90 AND abs(lng) <= 180 AND isfinite(avg_tmpr_c)
 
 _WEATHER_CELLS = f"SELECT *, {_geohash('lat', 'lng', 4)} AS geohash FROM weather"
 
+_CITIES = """
+SELECT * FROM lookup_entries WHERE kind = 'city'
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY match_rank) = 1
+"""
+
 ENRICHED_VENUES = f"""
 WITH repaired AS (
     SELECT id, franchise_name, city, if(r.lat + r.lng IS NULL, g.lat, r.lat) AS latitude,
            if(r.lat + r.lng IS NULL, g.lng, r.lng) AS longitude
     FROM restaurants r
-    LEFT JOIN (SELECT * FROM lookup_entries WHERE kind = 'city'
-               QUALIFY row_number() OVER (PARTITION BY code ORDER BY match_rank) = 1) g ON code = city
+    LEFT JOIN ({_CITIES}) g ON code = city
 ), latest AS (
     SELECT * FROM ({_WEATHER_CELLS})
     QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY wthr_date DESC, lat DESC, lng DESC,
@@ -65,6 +69,12 @@ FROM ({ENRICHED_VENUES})
 LEFT JOIN (SELECT geohash, count(*) AS readings FROM ({_WEATHER_CELLS}) GROUP BY 1) USING (geohash)
 """
 
+MISPLACED_VENUES = f"""
+SELECT DISTINCT id, city, a.lat, a.lng, {_DISTANCE} AS distance_km
+FROM ({PLACED_VENUES}) a JOIN ({_CITIES}) b ON code = city
+WHERE b.lat + b.lng IS NOT NULL AND distance_km > 50
+"""
+
 CELL_ROLLUP = f"""
 WITH places AS (
     SELECT *, {_geohash("lat", "lng", 6)} AS finest

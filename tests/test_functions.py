@@ -80,8 +80,9 @@ def test_strict_parsing_accepts_exactly_valid_json(spark):
             return False
         return True
 
-    accepted = F.isnotnull(jsontext.parse_strictly("t", "string"))
-    assert evaluate(spark, accepted, "t string", documents) == list(map(is_valid, documents))
+    rows = frame(spark, "n int, t string", enumerate(documents))
+    parsed = jsontext.with_strict_json(rows, "parsed", F.col("t"), "string")
+    assert tuples(parsed, "n", "parsed IS NOT NULL") == list(enumerate(map(is_valid, documents)))
 
 
 def test_json_values_are_strings_or_explicit_nulls(spark):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the same rows as that SQL run by DuckDB."""
 
+import re
+
 import pytest
 
 from perkmill.cashback import queries as cashback
@@ -18,7 +20,7 @@ from perkmill.streaming import queries as streams
 from perkmill.streaming import sql as streams_sql
 from perkmill.venues import queries as venues
 from perkmill.venues import sql as venues_sql
-from tests.support import assert_same, connect, data_dir
+from tests.support import assert_same, connect, data_dir, plan_of
 
 STATEMENTS = {
     cashback.cashback_screen: cashback_sql.SCREENED_CALLS,
@@ -34,6 +36,7 @@ STATEMENTS = {
     ledger.ledger_month_store: ledger_sql.MONTH_SUMMARY,
     ledger.ledger_monthly_statements: ledger_sql.MONTHLY_STATEMENTS,
     ledger.ledger_partner_rollup: ledger_sql.PARTNER_ROLLUP,
+    ledger.ledger_cap_savings: ledger_sql.CAP_SAVINGS,
     ledger.ledger_tier_cost: ledger_sql.TIER_COST,
     ledger.ledger_reference_audit: ledger_sql.SUSPECT_PURCHASES,
     clients.indicators_current: clients_sql.NEWEST_INDICATORS,
@@ -55,6 +58,7 @@ STATEMENTS = {
     marks.marks_top_students: marks_sql.TOP_STUDENTS,
     marks.marks_student_balances: marks_sql.STUDENT_BALANCES,
     marks.marks_payout_audit: marks_sql.MISPAID_GRADES,
+    marks.marks_payout_corrections: marks_sql.PAYOUT_CORRECTIONS,
     marks.marks_cursor_gaps: marks_sql.CURSOR_GAPS,
     referrals.referral_sync: referrals_sql.MERGED_REWARDS,
     referrals.referral_sync_changes: referrals_sql.PENDING_CHANGES,
@@ -70,6 +74,7 @@ STATEMENTS = {
     venues.geo_enrich: venues_sql.ENRICHED_VENUES,
     venues.geo_fill_default: venues_sql.FILLED_VENUES,
     venues.geo_quality_counts: venues_sql.QUALITY_COUNTS,
+    venues.geo_misplaced_venues: venues_sql.MISPLACED_VENUES,
     venues.geo_cell_rollup: venues_sql.CELL_ROLLUP,
     venues.weather_cell_days: venues_sql.CELL_DAYS,
     venues.weather_gap_fill: venues_sql.FILLED_SERIES,
@@ -98,3 +103,4 @@ def test_query_matches_its_sql(spark, query):
     if "change_date" not in expected.column_names:
         result = result.drop("change_date")
     assert_same(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from perkmill.ledger.exchange import pull_ledger, push_ledger
 from perkmill.ledger.store import LedgerTable
+from perkmill.plans.lineage import materialize
 from perkmill.sources.database import Database
 from perkmill.sources.files import read_csv, write_csv, write_partitioned
-from perkmill.sources.folders import scratch_folder
+from perkmill.sources.folders import Folder, scratch_folder, scratch_scope
 from perkmill.sources.tables import AppendTable, KeyedTable
 from tests.cashback_world import random_log, stored
 from tests.support import assert_same, frame, plan_of, tuples
@@ -25,6 +26,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert path != scratch_folder(spark, "anything")
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        folder = Folder(spark, scratch_folder(spark, "passing"))
+        kept.write.parquet(folder.path)
+        assert folder.names()
+    assert (folder.names(), kept.count()) == ([], 3)
+
+
 class TestAppendTable:
     def test_a_named_load_is_stored_once(self, spark, tmp_path):
         table = AppendTable(spark, str(tmp_path), PAIRS)
