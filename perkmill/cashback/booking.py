@@ -111,7 +111,7 @@ def _stage(calls: DataFrame, ledger: DataFrame) -> _Batch:
 
 
 def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:
-    """The ``outcome`` of the postings whose reference occurs twice. All others are simply booked."""
+    """The ``outcome`` of the postings whose reference occurs again. All others are booked."""
     mentions = union_all([batch.calls.where("mode IN ('post', 'reverse')"), batch.stored])
     shared = mentions.groupBy("apt_trn_id").count().where("count > 1")
     postings = skew_join(batch.calls.where("mode = 'post'"), shared, "apt_trn_id", "left_semi")

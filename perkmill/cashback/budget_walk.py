@@ -10,8 +10,8 @@ is one of three things:
 A *counter* is a non-zero number that names one budget in one period. An entry adds its amount to
 the counters in ``step.WRITE_COUNTERS``. It gets back its amount as ``cents``, the level of
 ``budget_counter`` before it as ``used_cents``, and the levels of ``today_counter`` and
-``balance_counter`` after it as ``today_cents`` and ``balance_cents``. Of one request's entries, those
-that write to no counter go last.
+``balance_counter`` after it as ``today_cents`` and ``balance_cents``. Of one request's entries,
+those that write to no counter go last.
 """
 
 from __future__ import annotations
@@ -114,7 +114,9 @@ def _walk_in_slices(
     movers = bare.select(*mover_key).limit(0)
     while True:
         moved = materialize(_walk(having_key(bare, movers, mover_key), opening, award, "account"))
-        moving = walk_slices(bare, moved).where(f"NOT cents <=> 0 AND (priced OR NOT {_ONLY_READS})")
+        moving = walk_slices(bare, moved).where(
+            f"NOT cents <=> 0 AND (priced OR NOT {_ONLY_READS})"
+        )
         new_movers, found = materialize_counted(
             lacking_key(moving.select(*mover_key).distinct(), movers, mover_key), "movers"
         )
@@ -138,7 +140,9 @@ def _slice_openings(moved: DataFrame, opening: DataFrame, spans: DataFrame) -> D
             f"coalesce(lead(slice) {in_order}, last_slice) AS holds_to",
         )
         .where("holds_from <= holds_to")
-        .selectExpr("account", "counter", "cents", "explode(sequence(holds_from, holds_to)) AS slice")
+        .selectExpr(
+            "account", "counter", "cents", "explode(sequence(holds_from, holds_to)) AS slice"
+        )
     )
 
 
@@ -147,6 +151,8 @@ def _with_earlier_awards(sliced: DataFrame, moved: DataFrame) -> DataFrame:
     awards = moved.where("priced").selectExpr("origin_id", "struct(cents) AS _origin")
     return (
         skew_join(sliced, awards, "origin_id")
-        .withColumn("given_cents", F.expr("IF(priced OR _origin IS NULL, given_cents, _origin.cents)"))
+        .withColumn(
+            "given_cents", F.expr("IF(priced OR _origin IS NULL, given_cents, _origin.cents)")
+        )
         .drop("_origin")
     )

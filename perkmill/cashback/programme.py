@@ -57,5 +57,5 @@ class Programme:
 
 
 def cents_left(limit: Decimal | None, used_cents: str) -> str:
-    """SQL for the cents that are left of ``limit``: negative after an overrun, 0 without a limit."""
+    """SQL for the cents left of ``limit``: negative after an overrun, 0 without a limit."""
     return "0L" if limit is None else f"({int(limit * 100)}L - {used_cents})"

@@ -83,9 +83,10 @@ def quote_purchases(
 def with_quote_answer(quotes: DataFrame, programme: Programme) -> DataFrame:
     """Add the struct ``answer``, which has ``cents``, ``status``, ``daily_avl`` and ``avl``.
 
-    Besides its price terms a quote needs ``used_cents`` (of the budget it draws on), ``today_cents``
-    (at the capped partner) and ``balance_cents`` (lifetime use for the capped partner, else general
-    use). Callers of ordinary partners expect ``daily_avl`` to be the amount used, despite its name.
+    Besides its price terms a quote needs ``used_cents`` (of the budget it draws on),
+    ``today_cents`` (at the capped partner) and ``balance_cents`` (lifetime use for the capped
+    partner, else general use). Callers of ordinary partners expect ``daily_avl`` to be the amount
+    used, despite its name.
     """
     limits = programme.capped_limits
     left_for_life = cents_left(limits.lifetime, "balance_cents")
@@ -110,7 +111,7 @@ def with_quote_answer(quotes: DataFrame, programme: Programme) -> DataFrame:
 
 
 def spell_out_answer(rows: DataFrame) -> DataFrame:
-    """Turn ``answer`` into the columns ``cashback_amount``, ``status``, ``daily_avl`` and ``avl``."""
+    """Turn ``answer`` into ``cashback_amount``, ``status``, ``daily_avl`` and ``avl``."""
     columns = {
         "cashback_amount": from_cents("answer.cents"),
         "status": F.expr("answer.status"),

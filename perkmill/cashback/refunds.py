@@ -1,6 +1,7 @@
 """Matching refunds to the purchases they undo, and shaping the compensating ledger rows.
 
-``originals`` are the app's accruals, stored or booked earlier in the log, each with its ``arrival``.
+``originals`` are the app's accruals, stored or booked earlier in the log, each with its
+``arrival``.
 """
 
 from __future__ import annotations
@@ -77,6 +78,8 @@ def reversal_rows(decided: DataFrame, originals: DataFrame) -> DataFrame:
         .where("_original.arrival < arrival")
         .withColumn("cashback_percent", share_percent("amount", "_original.amount"))
         .withColumn("factor", F.expr(f"CAST({factor} AS bigint)"))
-        .withColumn("cashback_amount", percent_of("_original.cashback_amount", "factor").cast(MONEY))
+        .withColumn(
+            "cashback_amount", percent_of("_original.cashback_amount", "factor").cast(MONEY)
+        )
         .drop("_original")
     )

@@ -28,7 +28,7 @@ def blocks_call(row_date: str, arrival: str, codes: CashbackCodes) -> str:
 
 
 def with_replayed_call(calls: DataFrame, stored: DataFrame, codes: CashbackCodes) -> DataFrame:
-    """Add ``replays``: the arrival of the booking that makes the call a retry, or null if none does.
+    """Add ``replays``: the arrival of the booking that makes the call a retry, if any does.
 
     ``calls`` and the ledger rows ``stored`` are of one direction. A call's ``row_date`` is the date
     it would book, so whether it is a retry depends on which earlier calls were booked. That chain
@@ -69,7 +69,7 @@ def with_replayed_call(calls: DataFrame, stored: DataFrame, codes: CashbackCodes
 def detect_retries(
     requests: DataFrame, ledger: DataFrame, codes: CashbackCodes = CASHBACK
 ) -> DataFrame:
-    """Check each posting and refund against the stored ledger alone, and count its earlier sends."""
+    """Check each posting and refund against the stored ledger alone, and count earlier sends."""
     key = ["refer", "is_reverse"]
     calls = _booking_calls(requests).select(*key, "request_ts", "request_id")
     counted = with_totals_before(
@@ -96,7 +96,9 @@ def read_back(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     Dates are compared once per reference and day rather than once per call, so a much repeated
     reference costs no more than the rows it returns.
     """
-    calls = _booking_calls(requests).selectExpr("request_id", "refer", "to_date(tran_date) AS since")
+    calls = _booking_calls(requests).selectExpr(
+        "request_id", "refer", "to_date(tran_date) AS since"
+    )
     wanted = calls.select("refer", "since").distinct()
     rows = skew_join(ledger, wanted, "refer", "inner").where("to_date(tran_datetime) >= since")
     return skew_join(calls, rows, ["refer", "since"], "inner").selectExpr(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from perkmill.cashback.programme import Programme
 from perkmill.functions.jsontext import with_strict_json
 from perkmill.functions.text import whole_number
+from perkmill.plans.skew import spread
 
 
 def call_kind() -> Column:
-    """What a request asks for: ``quote``, ``post`` or ``reverse``; ``ignored`` if that is unclear."""
+    """What a request asks for: ``quote``, ``post``, ``reverse``, or else ``ignored``."""
     return F.expr(
         """CASE WHEN iin IS NULL THEN 'ignored'
                 WHEN is_reverse = 0 THEN IF(refer IS NULL, 'quote', 'post')
@@ -29,7 +30,7 @@ def screen(requests: DataFrame, programme: Programme) -> DataFrame:
     ``param`` is replaced by the values read from it, ``mcc`` and ``override_percent``.
     """
     lookups = programme.lookups
-    calls = _read_parameters(requests, programme.codes.override_product)
+    calls = _read_parameters(spread(requests), programme.codes.override_product)
     calls = lookups.flag(calls, "banned_product", "bank_product", "_banned_card")
     calls = lookups.flag(calls, "banned_mcc", "mcc", "_banned_merchant")
     calls = lookups.flag(calls, "partner_rate", "company_name", "_has_rates")
@@ -50,7 +51,9 @@ def _read_parameters(requests: DataFrame, override_product: str) -> DataFrame:
     keys = "struct<MCC: string, CB_PERCENT: string>"
     parsed = with_strict_json(requests, "_object", F.expr("param"), keys)
     # JSON that is valid but no object simply has no keys. Few calls need this second look.
-    parsed = with_strict_json(parsed, "_other", F.expr("IF(_object IS NULL, param, NULL)"), "string")
+    parsed = with_strict_json(
+        parsed, "_other", F.expr("IF(_object IS NULL, param, NULL)"), "string"
+    )
     override = F.when(
         F.col("company_product") == override_product, F.expr("_object.value.CB_PERCENT")
     )
@@ -59,7 +62,8 @@ def _read_parameters(requests: DataFrame, override_product: str) -> DataFrame:
         .withColumn("override_percent", whole_number("_override"))
         .selectExpr(
             "* EXCEPT (param, _object, _other, _override)",
-            """CASE WHEN param IS NOT NULL AND _object IS NULL AND _other IS NULL THEN 'malformed_param'
+            """CASE WHEN param IS NOT NULL AND _object IS NULL AND _other IS NULL
+                    THEN 'malformed_param'
                     WHEN _override IS NOT NULL AND override_percent IS NULL THEN 'bad_override'
                END AS reject_reason""",
             "IF(reject_reason IS NULL, _object.value.MCC, NULL) AS mcc",

@@ -26,8 +26,8 @@ def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day:
 
     ``rows`` are journal rows of calls that arrive on ``first_day`` or later. A purchase is judged
     on the day and month it arrives in but counts in those of its own date. Calls of unknown clients
-    count nowhere. The usage columns are those that ``with_quote_answer`` asks for; for a ledger row,
-    ``balance_cents`` is the usage of its channel's budget just after its call.
+    count nowhere. The usage columns are those that ``with_quote_answer`` asks for; for a ledger
+    row, ``balance_cents`` is the usage of its channel's budget just after its call.
     """
     # A refund may book several rows, so each is entered twice: to count, and then to read balances.
     reports = "explode(IF(outcome = 'reversed', array(false, true), array(true))) AS reports"
@@ -37,7 +37,7 @@ def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day:
         .selectExpr(
             *rows.drop("cashback_amount").columns,
             "reports",
-            "coalesce('client ' || cli_code, 'call ' || coalesce(origin_id, request_id)) AS account",
+            "coalesce('client ' || cli_code, 'call ' || nvl(origin_id, request_id)) AS account",
             "outcome = 'accrued' AS priced",
             "IF(outcome = 'accrued', bonus_cents, nvl2(origin_id, 0, known_cents)) AS given_cents",
             *_read_counters(),
@@ -45,10 +45,11 @@ def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day:
         )
     )
     walked = walk_budgets(entries, _award(programme), _opening(ledger, programme, first_day))
+    percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
     return walked.where("reports").withColumns(
         {
             "cashback_amount": from_cents("cents"),
-            "cashback_percent": F.expr(f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"),
+            "cashback_percent": F.expr(percent),
             "bonus": from_cents("bonus_cents"),
         }
     )

@@ -63,7 +63,8 @@ LEFT JOIN lookup_entries b ON b.kind = 'eco_b' AND b.code = r.bank_product
 LEFT JOIN lookup_entries o
        ON o.kind = 'partner_rate' AND o.code = r.company_name AND o.product_name = r.company_product
 LEFT JOIN lookup_entries l
-       ON l.kind = 'partner_limit' AND l.code = r.company_product AND l.code NOT IN ('TOURS', 'DRIVE')
+       ON l.kind = 'partner_limit' AND l.code = r.company_product
+           AND l.code NOT IN ('TOURS', 'DRIVE')
 """
 
 PURCHASE_TERMS = f"""
@@ -151,20 +152,23 @@ WITH refusals AS (
     WHERE iin IS NOT NULL AND refer IS NULL AND is_reverse = 0 AND mode != 'rejected'
 )
 SELECT request_id, 'priced' AS reason, status, cashback_amount, cashback_percent, daily_avl, avl,
-       json_object('cashbackAmount', cashback_amount::TEXT, 'cashbackPercent', cashback_percent::TEXT,
+       json_object('cashbackAmount', cashback_amount::TEXT,
+                   'cashbackPercent', cashback_percent::TEXT,
                    'comment', status, 'dailyAvlCashback', daily_avl::TEXT,
                    'avlCashback', avl::TEXT)::TEXT AS j
 FROM ({_PRICED_QUOTES})
 UNION ALL
 SELECT request_id, reason, 'forbidden', 0, 0, NULL, NULL,
-       json_object('cashbackAmount', '0.00', 'cashbackPercent', '0.00', 'comment', 'forbidden')::TEXT
+       json_object('cashbackAmount', '0.00', 'cashbackPercent', '0.00',
+                   'comment', 'forbidden')::TEXT
 FROM refusals WHERE reason IS NOT NULL
 """
 
 MONTH_TOTALS = f"""
 WITH RECURSIVE purchases AS MATERIALIZED (
     SELECT *, date_trunc('month', tran_date)::DATE AS month_start,
-           row_number() OVER (PARTITION BY cli_code, month_start ORDER BY request_ts, request_id) AS n
+           row_number() OVER (PARTITION BY cli_code, month_start ORDER BY request_ts, request_id)
+               AS n
     FROM (SELECT * FROM ({_TERMS}) WHERE refer IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY refer ORDER BY request_ts, request_id) = 1)
     WHERE card IS NULL AND NOT capped AND amount > 0 AND tran_date IS NOT NULL
@@ -182,7 +186,8 @@ WITH RECURSIVE purchases AS MATERIALIZED (
                                           ELSE reduced_rate END, 2),
                trn_cap, full_budget + reduced_budget - cashback))
     FROM running s
-    JOIN purchases p ON p.cli_code = s.cli_code AND p.month_start = s.month_start AND n = postings + 1
+    JOIN purchases p ON p.cli_code = s.cli_code AND p.month_start = s.month_start
+        AND n = postings + 1
 )
 SELECT * FROM running
 QUALIFY row_number() OVER (PARTITION BY cli_code, month_start ORDER BY postings DESC) = 1
@@ -229,7 +234,8 @@ WINDOW by_month AS (PARTITION BY cli_code, month_start ORDER BY epoch_us(tran_da
 CAP_BREACHES = f"""
 WITH counted AS (SELECT * FROM ({BUDGET_ROWS}) WHERE live), monthly_caps AS (
     SELECT cli_code, t.month_limit + t.reduced_limit AS allowed
-    FROM loyalty_indicators LEFT JOIN lookup_entries t ON t.kind = 'tier' AND t.code = loyalty_category
+    FROM loyalty_indicators LEFT JOIN lookup_entries t ON t.kind = 'tier'
+        AND t.code = loyalty_category
     QUALIFY row_number() OVER (PARTITION BY cli_code ORDER BY report_date DESC, iin) = 1
 ), totals AS (
     SELECT 'general_month' AS cap, cli_code, strftime(tran_day, '%Y-%m') AS period_key,

@@ -59,9 +59,9 @@ def with_terms(calls: DataFrame, programme: Programme) -> DataFrame:
 
     A purchase earns ``base_rate + partner_rate`` until ``full_budget`` is used, then
     ``reduced_rate`` for a further ``reduced_budget``, and never more than ``trn_cap`` at once.
-    ``shown_rate`` is reported to the customer but paid by the partner. An eco ``card`` (``eco_a`` or
-    ``eco_b``) brings its own terms and channel; next come those of the ``capped`` partner, and then
-    those of the customer's tier.
+    ``shown_rate`` is reported to the customer but paid by the partner. An eco ``card`` (``eco_a``
+    or ``eco_b``) brings its own terms and channel; next come those of the ``capped`` partner, and
+    then those of the customer's tier.
     """
     codes = programme.codes
     channel = (
@@ -92,7 +92,8 @@ def with_price_terms(calls: DataFrame, programme: Programme) -> DataFrame:
     """Like :func:`with_terms`, plus the ``PRICE_TERMS``: the same in whole cents, for pricing.
 
     ``full_cents`` and ``reduced_cents`` are what the purchase earns at either rate before any cap.
-    Whole numbers are exact too, and several times cheaper than wide decimals to shuffle and compare.
+    Whole numbers are exact too, and several times cheaper than wide decimals to shuffle and
+    compare.
     """
     amounts = {
         "_full": percent_of("amount", "base_rate + partner_rate"),

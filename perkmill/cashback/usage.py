@@ -46,7 +46,7 @@ def open_usage(ledger: DataFrame, programme: Programme, first_day: date) -> Data
 
 
 def usage_on(ledger: DataFrame, programme: Programme, today: date) -> DataFrame:
-    """One row per client: what is used of each budget on ``today``, and what the capped one has left.
+    """Per client, what is used of each budget on ``today`` and what the capped one has left.
 
     ``daily_gate`` drops to 0 only when today's capped cashback equals the stop amount exactly.
     """

@@ -9,7 +9,16 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("cashback", "ledger", "clients", "marks", "referrals", "venues", "insights", "streaming")
+PACKAGES = (
+    "cashback",
+    "ledger",
+    "clients",
+    "marks",
+    "referrals",
+    "venues",
+    "insights",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

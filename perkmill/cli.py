@@ -1,4 +1,4 @@
-"""The ``perkmill`` command: one subcommand per job, and ``query`` for everything that only reads."""
+"""The ``perkmill`` command: one subcommand per job, and ``query`` for the named queries."""
 
 from __future__ import annotations
 
@@ -110,7 +110,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pages(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    return read_page_files(spark, path) if file_format == "json" else read_as(spark, path, "mark_pages")
+    if file_format == "json":
+        return read_page_files(spark, path)
+    return read_as(spark, path, "mark_pages")
 
 
 def _parser() -> ArgumentParser:
@@ -138,11 +140,19 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="new folder for the result (default: print a few rows)")
     query.add_argument("--explain", action="store_true", help="print the plan instead")
 
-    book = command("book", _book, data=data, requests="Parquet files of calls", books="output folder")
-    book.add_argument("--only", choices=["postings", "refunds"], help="book these and answer nobody")
+    book = command(
+        "book", _book, data=data, requests="Parquet files of calls", books="output folder"
+    )
+    book.add_argument(
+        "--only", choices=["postings", "refunds"], help="book these and answer nobody"
+    )
 
     marks = command(
-        "load-marks", _load_marks, pages="landed pages", payouts="payout table", errors="error table"
+        "load-marks",
+        _load_marks,
+        pages="landed pages",
+        payouts="payout table",
+        errors="error table",
     )
     marks.add_argument("take", choices=["all", "cursor", "range", "students"])
     marks.add_argument("--format", choices=["parquet", "json"], default="parquet")
@@ -162,17 +172,27 @@ def _parser() -> ArgumentParser:
         lookups="Parquet files of lookup entries",
         output="output folder",
     )
-    enrich.add_argument("--save-mode", choices=["errorifexists", "overwrite"], default="errorifexists")
+    enrich.add_argument(
+        "--save-mode", choices=["errorifexists", "overwrite"], default="errorifexists"
+    )
 
     exchange = command(
-        "exchange-ledger", _exchange_ledger, ledger="ledger table", url="JDBC URL", table="SQL table"
+        "exchange-ledger",
+        _exchange_ledger,
+        ledger="ledger table",
+        url="JDBC URL",
+        table="SQL table",
     )
     exchange.add_argument("direction", choices=["pull", "push"])
     exchange.add_argument("--options", type=Path, help="JSON file of JDBC options and credentials")
     exchange.add_argument("--connections", type=int, default=8)
 
     stream = command(
-        "stream", _stream, data=data, inbox="where files land", folder="checkpoint and output tables"
+        "stream",
+        _stream,
+        data=data,
+        inbox="where files land",
+        folder="checkpoint and output tables",
     )
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--interval", help="time between batches, such as '1 minute'")

@@ -11,7 +11,7 @@ _NAME_PARTS = ("last_name", "first_name", "middle_name")
 
 
 def duplicate_accounts(customers: DataFrame, referrals: DataFrame) -> DataFrame:
-    """People with several accounts, how differently these spell the name, and the referrals at stake."""
+    """People with several accounts, their spellings of the name, and the referrals at stake."""
     spelling = ", ".join(f"lower(trim(coalesce({part}, '')))" for part in _NAME_PARTS)
     people = (
         customers.where("iin IS NOT NULL")

@@ -34,7 +34,7 @@ def newest_indicators(indicators: DataFrame) -> DataFrame:
 
 
 def code_owners(indicators: DataFrame) -> DataFrame:
-    """Per client code, the ``iin`` and tier of its newest snapshot; ties go to the smaller ``iin``."""
+    """Per client code, the ``iin`` and tier of its newest snapshot, ties to the least ``iin``."""
     coded = indicators.where("cli_code IS NOT NULL").select(
         "cli_code", "iin", "report_date", "loyalty_category"
     )
@@ -69,7 +69,7 @@ def validity_intervals(indicators: DataFrame) -> DataFrame:
 
 
 def tier_moves(indicators: DataFrame) -> DataFrame:
-    """How many people went from which tier to which at each snapshot, and their share of the first."""
+    """How many people, and what share of a tier, went to which tier at each snapshot."""
     return (
         indicators.select("iin", "report_date", labelled("loyalty_category").alias("to_tier"))
         .distinct()

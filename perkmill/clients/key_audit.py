@@ -22,12 +22,16 @@ def audit_keys(table: Callable[[str], DataFrame]) -> DataFrame:
         "customer_iin": repeated_keys(table("app_customers"), "iin"),
         "referral_id": repeated_keys(referrals, "id"),
         "client_key": repeated_keys(clients, "id", "dep_id"),
-        "request_person": dangling_keys(table("cashback_requests"), "iin", indicators.select("iin")),
+        "request_person": dangling_keys(
+            table("cashback_requests"), "iin", indicators.select("iin")
+        ),
         "ledger_client": dangling_keys(
             table("cashback_ledger"), "cli_code", indicators.select("cli_code")
         ),
         "indicator_tier": dangling_keys(indicators, "loyalty_category", tiers),
-        "reward_referral": dangling_keys(table("partner_rewards"), "orig_id", referrals.select("id")),
+        "reward_referral": dangling_keys(
+            table("partner_rewards"), "orig_id", referrals.select("id")
+        ),
     }
     return union_all(
         counts.selectExpr(f"'{name}' AS check_name", "*") for name, counts in checks.items()

@@ -19,7 +19,7 @@ def private_versions(records: DataFrame) -> DataFrame:
 
 
 def client_codes(records: DataFrame) -> DataFrame:
-    """Per client, its smallest ``cli_code`` and how many distinct ``codes`` it has, null included."""
+    """Per client, its least ``cli_code`` and its number of distinct ``codes``, null included."""
     return (
         records.where("kind = 'client'")
         .select(*CLIENT_KEY, "code")

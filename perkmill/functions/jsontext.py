@@ -17,7 +17,7 @@ _STANDARD_JSON = {
 
 
 def with_strict_json(rows: DataFrame, name: str, text: Column, dtype: str) -> DataFrame:
-    """Parse one complete JSON value of type ``dtype`` into the field ``value`` of the struct ``name``.
+    """Parse one complete JSON value of type ``dtype`` into the struct field ``<name>.value``.
 
     The struct is null when the text is null, empty, cut off, of another type or followed by
     anything. ``from_json`` alone ignores trailing text and returns what it could read of a broken

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 
 def gram_cells(items: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's share of the item-by-item Gram matrix, as its non-zero cells in row-major order."""
+    """This task's share of the item-by-item Gram matrix: its non-zero cells, row by row."""
     gram = np.zeros((items, items))
     for batch in batches:
         weights = _dense(batch["basket"], items)

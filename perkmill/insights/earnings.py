@@ -31,10 +31,11 @@ def earnings_per_person(table: Callable[[str], DataFrame]) -> DataFrame:
 
     ledger = table("cashback_ledger").where(LIVE)
     txns = reward_txns(table("referral_records")).where(IS_PAID).distinct()
+    own_rewards = txns.withColumnRenamed("cust_id", "customer_id")
     partner_rewards = table("partner_rewards").where(IS_PAID)
     by_account = union_all(
         [
-            summed(txns, "cust_id", "referral_cashback", "referral").toDF("customer_id", "referral"),
+            summed(own_rewards, "customer_id", "referral_cashback", "referral"),
             summed(partner_rewards, "customer_id", "cashback_amount", "partner_referral"),
         ]
     )

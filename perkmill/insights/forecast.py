@@ -23,7 +23,9 @@ def cost_forecast(ledger: DataFrame, first_day: date, cutoff: date, days: int =
     future = [cutoff + timedelta(days=n) for n in range(days)]
     day_weights = np.linalg.pinv([_regressors(day, first_day) for day in history])
     coefficients = ", ".join(f"sum(cost * {_array(weights)}[day_no])" for weights in day_weights)
-    forecast_days = ", ".join(f"date'{day}', {_array(_regressors(day, first_day))}" for day in future)
+    forecast_days = ", ".join(
+        f"date'{day}', {_array(_regressors(day, first_day))}" for day in future
+    )
     fitted = " + ".join(f"coefficients[{n}] * regressors[{n}]" for n in range(len(day_weights)))
     return (
         ledger.where(f"{LIVE} AND channel_type IS NOT NULL")

@@ -48,12 +48,16 @@ def approx_partner_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.partner_overlap(_ledger(spark, data_dir), Lookups.read(spark, data_dir))
 
 
-def refund_risk_scores(spark: SparkSession, data_dir: str, cutoff: date = LEDGER_CUTOFF) -> DataFrame:
+def refund_risk_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = LEDGER_CUTOFF
+) -> DataFrame:
     """Learn which purchases are likely to be refunded."""
     return risk.refund_risk(_ledger(spark, data_dir), cutoff)
 
 
-def client_churn_scores(spark: SparkSession, data_dir: str, cutoff: date = LEDGER_CUTOFF) -> DataFrame:
+def client_churn_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = LEDGER_CUTOFF
+) -> DataFrame:
     """Learn which clients are about to stop buying."""
     return risk.churn_risk(_ledger(spark, data_dir), cutoff)
 

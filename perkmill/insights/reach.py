@@ -36,7 +36,7 @@ def active_clients(ledger: DataFrame) -> DataFrame:
 
 
 def rolling_clients(ledger: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
-    """For every day from the first to the last, the estimated buyers of the ``spans`` days up to it."""
+    """For each day from the first to the last, the buyers of the ``spans`` days up to it."""
     daily = materialize(
         purchases(ledger).groupBy("tran_day").agg(F.expr("count(*) AS purchases"), F.expr(_BUYERS))
     )
@@ -58,13 +58,14 @@ def partner_overlap(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     Only the sketches are paired, and there is one per partner of the rate dictionary.
     """
     accruals = ledger.where(f"{LIVE} AND {ACCRUAL} AND cli_code IS NOT NULL")
-    sketches = materialize(
-        at_partners(accruals, lookups).groupBy("channel_type").agg(F.expr(_BUYERS)), "sketches"
-    )
+    at_partners = lookups.flag(accruals, "partner_rate", "channel_type", "listed").where("listed")
+    sketches = materialize(at_partners.groupBy("channel_type").agg(F.expr(_BUYERS)), "sketches")
     pairs = (
         sketches.selectExpr("sort_array(collect_list(channel_type)) AS partners")
         .selectExpr("partners", "posexplode(partners) AS (position, partner_a)")
-        .selectExpr("partner_a", "explode(slice(partners, position + 2, size(partners))) AS partner_b")
+        .selectExpr(
+            "partner_a", "explode(slice(partners, position + 2, size(partners))) AS partner_b"
+        )
     )
     return (
         pairs.join(sketches.toDF("partner_a", "a"), "partner_a")
@@ -73,7 +74,8 @@ def partner_overlap(ledger: DataFrame, lookups: Lookups) -> DataFrame:
             "partner_a",
             "partner_b",
             f"theta_sketch_estimate(theta_union(a, b, {_LOG_ENTRIES})) AS either_clients",
-            "least(theta_sketch_estimate(theta_intersection(a, b)), either_clients) AS shared_clients",
+            """least(theta_sketch_estimate(theta_intersection(a, b)), either_clients)
+               AS shared_clients""",
         )
     )
 
@@ -90,7 +92,9 @@ def amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.expr("count(*) AS purchases"),
             F.expr(f"percentile_approx(amount, array(0.5, 0.9, 0.99), {accuracy}) AS found"),
         )
-        .selectExpr("product_name", "purchases", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        .selectExpr(
+            "product_name", "purchases", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99"
+        )
     )
 
 
@@ -111,10 +115,5 @@ def heavy_clients(ledger: DataFrame, min_percent: int = 2) -> DataFrame:
     )
 
 
-def at_partners(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """The ledger rows whose channel is a partner with rates."""
-    return lookups.flag(rows, "partner_rate", "channel_type", "_known").where("_known").drop("_known")
-
-
 def _union_size(sketch: str) -> str:
     return f"theta_sketch_estimate(theta_union_agg({sketch}, {_LOG_ENTRIES}))"

@@ -1,8 +1,8 @@
 """Partners that a client has not tried but that similar clients buy from.
 
-The model is a closed-form linear one (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data"):
-each partner's purchases are regressed on those at all other partners. Learning it takes one pass
-over the clients, and its size depends only on the number of partners in the rate dictionary.
+The model is a closed-form linear one (Steck, "Embarrassingly Shallow Autoencoders for Sparse
+Data"): each partner's purchases are regressed on those at all other partners. Learning it takes one
+pass over the clients, and its size depends only on the number of partners in the rate dictionary.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ MAX_PARTNERS = 2_000
 def recommend_partners(
     ledger: DataFrame, lookups: Lookups, cutoff: date, places: int = 3, ridge: float = 100.0
 ) -> DataFrame:
-    """Up to ``places`` new partners per client, best first, from the purchases before ``cutoff``."""
+    """Up to ``places`` new partners per client, best first, from purchases before ``cutoff``."""
     listed = lookups.of("partner_rate", "code").distinct().take(MAX_PARTNERS + 1)
     if len(listed) > MAX_PARTNERS:
         raise ValueError(f"the model holds a square matrix and allows for {MAX_PARTNERS} partners")
@@ -46,7 +46,9 @@ def recommend_partners(
         "baskets",
     )
     gram = _gram_matrix(history, len(partners))
-    ranker = partial(baskets.best_new_items, _item_weights(gram, ridge), gram.diagonal() > 0, places)
+    ranker = partial(
+        baskets.best_new_items, _item_weights(gram, ridge), gram.diagonal() > 0, places
+    )
     ranked = history.mapInArrow(ranker, "cli_code string, place int, item int")
     return ranked.select("cli_code", "place", F.get(names, "item").alias("partner"))
 

@@ -50,7 +50,7 @@ def refund_risk(ledger: DataFrame, cutoff: date) -> DataFrame:
 
 
 def churn_risk(ledger: DataFrame, cutoff: date, days: int = 24) -> DataFrame:
-    """Score each earlier buyer by the chance of buying nothing in the ``days`` days from ``cutoff``.
+    """Score each earlier buyer by the chance of buying nothing for ``days`` days from ``cutoff``.
 
     The same question is put at three earlier dates whose answers were known by the cutoff. The
     telling feature is how many purchases a client's usual pace would have made in their idle time.

@@ -1,4 +1,4 @@
-"""What the exact insight queries return, stated as plain DuckDB SQL for the tests to compare with."""
+"""What the exact insight queries return, as plain DuckDB SQL for the tests to compare with."""
 
 from perkmill.marks.sql import PAYOUTS
 

@@ -156,7 +156,7 @@ def tier_cost(ledger: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def reference_audit(ledger: DataFrame) -> DataFrame:
-    """Purchases that were booked twice, refunded past their amount or reversed without an original."""
+    """Purchases booked twice, refunded past their amount or reversed without an original."""
     flags = {
         "double_accrual": "accruals > 1",
         "orphan_reversal": "reversals > 0 AND accruals = 0",

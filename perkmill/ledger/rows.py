@@ -26,7 +26,8 @@ BOOKED_COLUMNS = (
 
 def attributable(ledger: DataFrame) -> DataFrame:
     """Live rows that have a client and a time, with their ``tran_day`` and ``month_start``."""
-    return ledger.where(f"{LIVE} AND cli_code IS NOT NULL AND tran_datetime IS NOT NULL").selectExpr(
+    rows = ledger.where(f"{LIVE} AND cli_code IS NOT NULL AND tran_datetime IS NOT NULL")
+    return rows.selectExpr(
         "*", "to_date(tran_datetime) AS tran_day", "trunc(tran_day, 'month') AS month_start"
     )
 

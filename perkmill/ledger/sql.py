@@ -25,7 +25,8 @@ WITH used AS (SELECT * FROM ({_DATED_ROWS}) WHERE cli_code IS NOT NULL), months
            coalesce(sum(cashback_amount) FILTER (is_return = 1), 0) AS taken_back
     FROM months LEFT JOIN used USING (cli_code, month_start) GROUP BY ALL
 )
-SELECT *, sum(accrued + taken_back) OVER (PARTITION BY cli_code ORDER BY month_start) AS closing_balance
+SELECT *, sum(accrued + taken_back) OVER (PARTITION BY cli_code ORDER BY month_start)
+       AS closing_balance
 FROM flows
 """
 
@@ -44,7 +45,8 @@ GROUP BY ROLLUP (m, c, p) HAVING count(*) > 0
 """
 
 CAP_SAVINGS = f"""
-SELECT strftime(month_start, '%Y-%m') AS month_key, coalesce(channel_type, '(none)') AS channel_type,
+SELECT strftime(month_start, '%Y-%m') AS month_key, coalesce(channel_type, '(none)')
+       AS channel_type,
        count(*) AS purchases, count(*) FILTER (cashback_amount < due) AS capped_purchases,
        sum(due) AS advertised, sum(greatest(due - cashback_amount, 0)) AS withheld,
        sum(greatest(cashback_amount - due, 0)) AS above_rate

@@ -53,7 +53,9 @@ def open_pages(pages: DataFrame) -> DataFrame:
         body = F.regexp_replace(body, rf'"{key}"\s*:\s*({_FRACTION})', f'"{key}":"$1"')
     is_array = F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM body), '[')")
     parsed = with_strict_json(spread(pages), "bare", F.when(is_array, body), "array<string>")
-    parsed = with_strict_json(parsed, "keyed", F.when(~is_array, body), "struct<data: array<string>>")
+    parsed = with_strict_json(
+        parsed, "keyed", F.when(~is_array, body), "struct<data: array<string>>"
+    )
     return parsed.selectExpr(
         "* EXCEPT (bare, keyed)",
         "coalesce(bare.value, keyed.value.data) AS items",
@@ -97,7 +99,7 @@ def events_of(opened: DataFrame, keep_pages: bool = False) -> DataFrame:
 
 
 def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
-    """``mark_uuid`` and the SQL expressions ``columns`` of each uuid's first event in feed order."""
+    """``mark_uuid`` and the SQL expressions ``columns`` of each uuid's first delivery."""
     narrow = events.where("mark_uuid IS NOT NULL").selectExpr(
         "mark_uuid", f"struct({', '.join(FEED_ORDER)}) AS _position", *columns
     )

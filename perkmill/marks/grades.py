@@ -8,6 +8,7 @@ from perkmill.marks.feed import IS_CHANGE, first_deliveries
 from perkmill.operators.keyed import newer_rows
 from perkmill.operators.sequences import with_previous
 from perkmill.plans.lineage import materialize
+from perkmill.sources.folders import scratch_scope
 from perkmill.sources.tables import AppendTable, KeyedTable
 
 GRADE_KEY = ("entitytype", "entityid")
@@ -34,9 +35,11 @@ class GradeBook:
         changes = grade_changes(
             events, "datatypechanged", "studentiin", "subjectid", "new_score AS score"
         )
-        unseen = materialize(changes.join(self.applied.read(), "mark_uuid", "left_anti"), "changes")
-        self.last_changes.upsert(newer_rows(unseen, self.last_changes.read(), GRADE_KEY, CHANGE_ORDER))
-        self.applied.append(unseen)
+        with scratch_scope(self.applied.spark):
+            unseen = materialize(changes.join(self.applied.read(), "mark_uuid", "left_anti"))
+            held = self.last_changes.read(matching=unseen)
+            self.last_changes.upsert(newer_rows(unseen, held, GRADE_KEY, CHANGE_ORDER))
+            self.applied.append(unseen)
 
     def current(self) -> DataFrame:
         """The grades that have not been deleted."""

@@ -67,7 +67,7 @@ class PayoutLoader:
     def load_range(
         self, pages: DataFrame, run_time: datetime, look_back_days: int = LOOK_BACK_DAYS
     ) -> LoadReport:
-        """Take the events from UTC midnight ``look_back_days`` ago up to and including ``run_time``."""
+        """Take the events from UTC midnight ``look_back_days`` ago through ``run_time``."""
         end = as_utc(run_time)
         start = _utc_midnight(end.date() - timedelta(days=look_back_days))
         return self._load(pages, F.col("dateaction").between(start, end), end)
@@ -75,7 +75,7 @@ class PayoutLoader:
     def load_students(
         self, pages: DataFrame, students: DataFrame, since: date, run_time: datetime | None = None
     ) -> LoadReport:
-        """Take the events from ``since`` on of the students in the ``iin`` column of ``students``."""
+        """Take the events from ``since`` on whose student is an ``iin`` of ``students``."""
         return self._load(pages, F.col("dateaction") >= _utc_midnight(since), run_time, students)
 
     def _load(
@@ -92,7 +92,9 @@ class PayoutLoader:
         with scratch_scope(self.spark):
             priced = materialize(taken, "priced")
             if students is not None:
-                priced = having_key(priced, students.selectExpr("iin AS studentiin"), ["studentiin"])
+                priced = having_key(
+                    priced, students.selectExpr("iin AS studentiin"), ["studentiin"]
+                )
             records = rewards.as_payout_records(priced, run_time or datetime.now(timezone.utc))
             self._store(records.withColumn("run_no", F.lit(run_no)))
         report = LoadReport(run_no, seen.get["unreadable"])

@@ -73,7 +73,9 @@ def marks_load_range(
 def marks_load_students(spark: SparkSession, data_dir: str, since: date = TERM_START) -> DataFrame:
     """Backfill, into a table of its own, the rewards of the students who have an app account."""
     loader = scratch_loader(spark)
-    loader.load_students(_pages(spark, data_dir), read_input(spark, data_dir, "app_customers"), since)
+    loader.load_students(
+        _pages(spark, data_dir), read_input(spark, data_dir, "app_customers"), since
+    )
     return conform(loader.payouts.read(), PAYOUT_SCHEMA)
 
 

@@ -57,7 +57,8 @@ def student_balances(priced: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "sum(paid - clawed_back) OVER (PARTITION BY studentiin ORDER BY month_start) AS balance",
+            """sum(paid - clawed_back) OVER (PARTITION BY studentiin ORDER BY month_start)
+               AS balance""",
         )
     )
 

@@ -7,7 +7,8 @@ _PAGES = """
 SELECT page_id, fetched_at,
        CASE WHEN NOT json_valid(body) THEN NULL
             WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
-            WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END AS items
+            WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END
+                AS items
 FROM mark_pages
 """
 
@@ -45,10 +46,12 @@ WITH eligible AS (
     SELECT *,
            CASE WHEN datatypechanged = 'student_mark_formatted_score' THEN 100
                 WHEN datatypechanged IN ('student_mark_sor', 'student_mark_soch') THEN 200
-                WHEN datatypechanged IN ('attestation_quarter', 'final_score') THEN 300 END AS tariff,
+                WHEN datatypechanged IN ('attestation_quarter', 'final_score') THEN 300 END
+                    AS tariff,
            CASE WHEN new_score NOT IN {_NOT_GRADED} THEN new_score ELSE '0' END AS score_text,
            CASE entitytype WHEN 'student_mark' THEN new_image ->> 'markMax'
-                           WHEN 'final_score' THEN new_image ->> 'recommended_year_score' END AS top,
+                           WHEN 'final_score' THEN new_image ->> 'recommended_year_score' END
+                               AS top,
            CASE WHEN top NOT IN {_NOT_GRADED} THEN top END AS max_text
     FROM ({EVENTS})
     WHERE entitytype IN ('attestation', 'student_mark', 'final_score')
@@ -60,9 +63,11 @@ SELECT *,
        CASE WHEN new_mark IS NULL OR (max_text IS NOT NULL AND markmax IS NULL) THEN 'BadScore'
             WHEN tariff = 200 AND actiontype != 'deleted' AND markmax = 0 THEN 'ZeroMaximum'
        END AS fault,
-       actiontype != 'deleted' AND CASE tariff WHEN 100 THEN new_mark = 10 WHEN 300 THEN new_mark = 5
-                                        ELSE new_mark * 100 >= markmax * 85 END AS earns,
-       CASE WHEN earns THEN tariff WHEN actiontype = 'created' THEN 0 ELSE tariff END AS cashback_sum,
+       actiontype != 'deleted' AND
+           CASE tariff WHEN 100 THEN new_mark = 10 WHEN 300 THEN new_mark = 5
+                ELSE new_mark * 100 >= markmax * 85 END AS earns,
+       CASE WHEN earns THEN tariff WHEN actiontype = 'created' THEN 0 ELSE tariff END
+           AS cashback_sum,
        (CASE WHEN earns OR actiontype = 'created' THEN 0 ELSE 1 END)::SMALLINT AS is_return,
        new_mark AS old_mark, 3::SMALLINT AS loyalty_status, 1::SMALLINT AS is_transaction
 FROM eligible
@@ -98,7 +103,8 @@ WHERE dateaction >= '2025-09-01' AND studentiin IN (SELECT iin FROM app_customer
 """
 
 DEAD_LETTERS = f"""
-SELECT page_id, event_pos, coalesce(fault, 'IntegrityError') AS error_message, mark_uuid, studentiin,
+SELECT page_id, event_pos, coalesce(fault, 'IntegrityError') AS error_message, mark_uuid,
+       studentiin,
        datatypechanged, actiontype
 FROM ({_PRICED})
 QUALIFY fault IS NOT NULL OR mark_uuid IS NULL
@@ -121,7 +127,8 @@ QUALIFY row_number() OVER (PARTITION BY entitytype, entityid
 
 CHAIN_BREAKS = f"""
 WITH chained AS (
-    SELECT *, lag(mark_uuid) OVER grade AS previous_uuid, lag(new_score) OVER grade AS previous_score,
+    SELECT *, lag(mark_uuid) OVER grade AS previous_uuid, lag(new_score) OVER grade
+           AS previous_score,
            lag(actiontype) OVER grade AS previous_action
     FROM ({_CHANGES})
     WINDOW grade AS (PARTITION BY entitytype, entityid ORDER BY dateaction, mark_uuid)
@@ -136,7 +143,8 @@ FROM chained WHERE actiontype != 'created' AND problem IS NOT NULL
 
 FEED_HEALTH = f"""
 WITH events AS (
-    SELECT *, mark_uuid IS NOT NULL AND feed_no > min(feed_no) OVER (PARTITION BY mark_uuid) AS again
+    SELECT *, mark_uuid IS NOT NULL AND feed_no > min(feed_no) OVER (PARTITION BY mark_uuid)
+           AS again
     FROM ({EVENTS})
 )
 SELECT p.fetched_at::DATE AS fetch_date, count(DISTINCT page_id) AS page_count,
@@ -156,7 +164,8 @@ WITH grades AS (
       AND mark_uuid || studentiin || subjectid IS NOT NULL AND new_score SIMILAR TO '[+-]?[0-9]+'
     {FIRST_DELIVERY}
 ), students AS (
-    SELECT subjectid, studentiin, count(*) AS grades, sum(new_score::BIGINT) / count(*) AS mean_mark,
+    SELECT subjectid, studentiin, count(*) AS grades, sum(new_score::BIGINT) / count(*)
+           AS mean_mark,
            count(*) FILTER (new_score::BIGINT = 10) AS tens
     FROM grades GROUP BY ALL HAVING count(*) >= 3
 )
@@ -168,7 +177,8 @@ FROM students QUALIFY place <= 10
 """
 
 STUDENT_BALANCES = f"""
-SELECT *, sum(paid - clawed_back) OVER (PARTITION BY studentiin ORDER BY month_start)::BIGINT AS balance
+SELECT *, sum(paid - clawed_back) OVER (PARTITION BY studentiin ORDER BY month_start)::BIGINT
+       AS balance
 FROM (
     SELECT studentiin, date_trunc('month', dateaction)::DATE AS month_start, count(*) AS changes,
            sum(cashback_sum * (1 - is_return))::BIGINT AS paid,

@@ -95,7 +95,9 @@ def _split_by_reach(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     reach = materialize(upstream.join(downstream, "node"), "reach")
 
     members = reach.where("upstream = downstream")
-    names = members.groupBy("upstream").agg(F.expr("min(node) AS component"), F.expr("count(*) AS n"))
+    names = members.groupBy("upstream").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS n")
+    )
     settled = skew_join(members, names.where("n > 1"), "upstream", "inner")
 
     rest = reach.where("upstream != downstream")
@@ -107,7 +109,7 @@ def _split_by_reach(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _top_ancestors(edges: DataFrame) -> DataFrame:
-    """For each node, the first in a pseudo-random order of all nodes that reach it, itself included.
+    """For each node, the first in a pseudo-random order of itself and all nodes that reach it.
 
     Besides its edges every node listens to one ancestor whose distance doubles with each pass, so a
     long chain or ring does not take a pass per link.
@@ -127,7 +129,9 @@ def _top_ancestors(edges: DataFrame) -> DataFrame:
             )
         leaps = materialize(leaps, "leaps")
         told = labels.selectExpr("node AS source", "top")
-        heard = skew_join(edges.unionByName(leaps), told, "source").selectExpr("target AS node", "top")
+        heard = skew_join(edges.unionByName(leaps), told, "source").selectExpr(
+            "target AS node", "top"
+        )
         labels, changed = materialize_counted(
             union_all([labels.selectExpr("node", "top", "top AS before"), heard])
             .groupBy("node")

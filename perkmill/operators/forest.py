@@ -46,7 +46,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
 
 
 def measure_subtrees(parents: DataFrame) -> DataFrame:
-    """Per node that leads to a root: its ``children``, all its ``descendants``, and its ``height``."""
+    """The ``children``, ``descendants`` and ``height`` of each node that leads to a root."""
 
     def advance(state: DataFrame, distance: int) -> DataFrame:
         """Each node hands what it has counted to its ancestor exactly ``distance`` links up."""

@@ -50,10 +50,18 @@ def flag_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str)
     return skew_join(rows, present, keys).withColumn(flag, F.isnotnull(flag))
 
 
+def with_all_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which ``others`` may hold hot keys too.
+
+    Spark cannot split the right side of an outer join, so matches and misses are found separately.
+    """
+    return union_all([skew_join(rows, others, keys, "inner"), lacking_key(rows, others, keys)])
+
+
 def newer_rows(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The newest incoming row of each key, unless the stored one has the same or a later version."""
+    """The newest incoming row of each key, unless the stored one is at least as new."""
     stamp = _tuple(version)
     held = stored.selectExpr(*keys, f"{stamp} AS _held")
     return (

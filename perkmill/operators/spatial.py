@@ -1,11 +1,11 @@
 """Exact radius searches on the globe that stay cheap where points crowd.
 
 Points are placed in three dimensions, where the poles and the date line are nothing special. Space
-is cut into cubes twice as wide as the radius, so a search starts from eight of them. A cube with few
-points lists them. A crowded cube lists its sub-cubes instead, each with a bounding box and a summary,
-and so on down. A search joins against one level at a time and opens only the boxes that it cannot
-settle from their summary. No join key ever matches more than 64 rows, so a dense city is never
-compared pair by pair.
+is cut into cubes twice as wide as the radius, so a search starts from eight of them. A cube with
+few points lists them. A crowded cube lists its sub-cubes instead, each with a bounding box and a
+summary, and so on down. A search joins against one level at a time and opens only the boxes that it
+cannot settle from their summary. No join key ever matches more than 64 rows, so a dense city is
+never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def with_position(rows: DataFrame) -> DataFrame:
 
 
 def weight_within(spots: DataFrame, radius_km: float, scope: Sequence[str] = ()) -> DataFrame:
-    """Per spot, the total ``weight`` of the spots within the radius, itself included, as ``nearby``.
+    """Per spot, ``nearby``: the total ``weight`` of the spots within the radius, itself included.
 
     ``spots`` has one row per position and value of the columns ``scope``. Spots see only those with
     the same scope, where null equals null.
@@ -68,8 +68,8 @@ def nearest_within(
     """Add to the distinct ``queries`` the struct ``nearest``: the closest point within the radius.
 
     Ties go to the point that is least in its other columns, and at most a few points may share a
-    position. A point is passed over if it equals the query in any column of ``differing_in``; a null
-    equals nothing.
+    position. A point is passed over if it equals the query in any column of ``differing_in``; a
+    null equals nothing.
     """
     fields = ", ".join([*points.drop(*AXES).columns, *AXES])
     tagged = points.selectExpr(
@@ -84,7 +84,8 @@ def nearest_within(
         distance = _distance_to(point)
         tests = [f"({point}.{name} = {name}) IS NOT TRUE" for name in differing_in]
         eligible = " AND ".join([f"{distance} <= {grid.chord}", *tests])
-        return f"IF({eligible}, struct(round({distance}, {_TIE_DIGITS}) AS km, {point} AS point), NULL)"
+        ranked = f"struct(round({distance}, {_TIE_DIGITS}) AS km, {point} AS point)"
+        return f"IF({eligible}, {ranked}, NULL)"
 
     varied = [f"(min_{n}.value = {n} AND max_{n}.value = {n}) IS NOT TRUE" for n in differing_in]
     partial = grid.search(
@@ -132,8 +133,8 @@ class _Grid:
     """The levels of cubes over ``points``, which have a position, a ``weight`` and ``tags``.
 
     A row of a level is a point or a box inside the cube ``parent``. It has its bounds, its total
-    weight, and ``min_<tag>`` and ``max_<tag>`` for each tag. A box also has ``cube``, the key of its
-    contents on the next level.
+    weight, and ``min_<tag>`` and ``max_<tag>`` for each tag. A box also has ``cube``, the key of
+    its contents on the next level.
     """
 
     def __init__(
@@ -161,15 +162,15 @@ class _Grid:
     ) -> DataFrame:
         """One row per query and level on which it met anything, with the aggregate ``found``.
 
-        All arguments but ``queries`` are SQL. ``gather`` and ``opens`` see a query beside a row that
-        it meets, whose least and greatest distance are ``near`` and ``far``; ``opens`` tells whether
-        a box needs a closer look. Once ``found`` is known, ``reach`` may shorten the query's radius
-        and ``stays_open`` may dismiss a ``box`` by the ``note`` taken of it.
+        All arguments but ``queries`` are SQL. ``gather`` and ``opens`` see a query beside a row
+        that it meets, whose least and greatest distance are ``near`` and ``far``; ``opens`` tells
+        whether a box needs a closer look. Once ``found`` is known, ``reach`` may shorten the
+        query's radius and ``stays_open`` may dismiss a ``box`` by the ``note`` taken of it.
         """
         partitions = fixed_partitions(queries.sparkSession)
 
         def shared_out(rows: DataFrame) -> DataFrame:
-            """Queries are few bytes but much work, so their size must not decide the parallelism."""
+            """Queries are few bytes but much work, so size must not decide the parallelism."""
             return rows.repartition(partitions, *queries.columns)
 
         frontier = shared_out(queries).selectExpr(
@@ -215,7 +216,9 @@ class _Grid:
             boxes = points.groupBy("parent", F.expr(f"{self._key(depth + 1)} AS cube")).agg(
                 F.expr("sum(weight) AS weight"), *map(F.expr, self._bounds("{end}({name})"))
             )
-            levels.append(union_all([self._listed(lacking_key(placed, crowded, ["parent"])), boxes]))
+            levels.append(
+                union_all([self._listed(lacking_key(placed, crowded, ["parent"])), boxes])
+            )
         return [*levels, self._listed(placed)]
 
     def _listed(self, points: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def flatten_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def cycles_among(edges: pa.Table) -> pa.Table:
     """The ``node`` and least member (``component``) of every strong component of several nodes.
 
-    This is Kosaraju's method: search the reversed graph in the reverse of a search's finishing order.
+    This is Kosaraju's method: search the reversed graph in the reverse of a search's finishing
+    order.
     """
     successors, predecessors = defaultdict(list), defaultdict(list)
     for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):

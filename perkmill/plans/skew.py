@@ -21,6 +21,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.perkmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+
 
 class HotSplit(NamedTuple):
     """Rows of ordinary keys, rows of hot keys (``None`` if there are none) and their number."""
@@ -85,11 +87,13 @@ def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> Dat
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few files, ahead of costly work per row."""
+    """Give every core a share of a small input, ahead of costly work per row.
+
+    Small files hold too few row groups to keep the cores busy. Larger inputs are not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if int(str(size)) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.config import REFERRALS, ReferralCodes, RewardStatus
-from perkmill.operators.keyed import union_all
-from perkmill.plans.skew import skew_join
+from perkmill.operators.keyed import union_all, with_all_matches
 from perkmill.referrals.records import IS_PAID, good_links, reward_txns, settled_payouts
 from perkmill.sources.lookups import Lookups
 from perkmill.sources.schemas import conform
@@ -27,25 +26,19 @@ def reward_history(
 
     ``customer_id_hi`` is the beneficiary, and ``customer_id`` and ``fio`` are the other party.
     """
-    payouts = settled_payouts(records, codes).distinct()
-    own = union_all(
-        [_paid(records, payouts, codes), pending_rewards(good_links(records), lookups, codes)]
+    own, partner = F.lit(codes.own_origin), F.lit(codes.partner_origin)
+    payable = union_all(
+        [
+            _paid(records, codes).withColumn("ref_type", own),
+            _partner(rewards).withColumn("ref_type", partner),
+        ]
     )
-    partner = skew_join(rewards, payouts, "trn_id").selectExpr(
-        "customer_id AS customer_id_hi",
-        "customer_id",
-        "string(loyalty_status) AS refer_type",
-        "change_date AS created_at",
-        "cashback_amount AS referral_cashback",
-        "loyalty_status",
-        "trn_id",
-        "etn_count",
-        "pan_number",
-        f"left(referal_name, {MAX_NAME_LENGTH}) AS fio",
+    payouts = settled_payouts(records, codes).withColumnRenamed("trn_id", "reward_id").distinct()
+    with_payouts = with_all_matches(payable, payouts, ["reward_id"]).withColumn(
+        "created_at", F.coalesce("change_date", "trn_date", "invitation_date")
     )
-    origins = {codes.own_origin: own, codes.partner_origin: partner}
-    tagged = union_all(rows.withColumn("ref_type", F.lit(tag)) for tag, rows in origins.items())
-    return conform(tagged, HISTORY_SCHEMA).distinct()
+    pending = pending_rewards(good_links(records), lookups, codes).withColumn("ref_type", own)
+    return conform(union_all([with_payouts, pending]), HISTORY_SCHEMA).distinct()
 
 
 def publish_history(history: DataFrame, name: str = "referral_history") -> DataFrame:
@@ -54,7 +47,9 @@ def publish_history(history: DataFrame, name: str = "referral_history") -> DataF
     return history.sparkSession.table(name)
 
 
-def pending_rewards(links: DataFrame, lookups: Lookups, codes: ReferralCodes = REFERRALS) -> DataFrame:
+def pending_rewards(
+    links: DataFrame, lookups: Lookups, codes: ReferralCodes = REFERRALS
+) -> DataFrame:
     """One history row per side of a link that is known not to be rewarded yet.
 
     ``is_activation`` tells the invitee's reward from the inviter's. Type and amount are null when
@@ -68,12 +63,14 @@ def pending_rewards(links: DataFrame, lookups: Lookups, codes: ReferralCodes = R
                     true, invitee_rewarded, invitee, inviter, fio_agent)
            AS (is_activation, rewarded, customer_id_hi, customer_id, fio)""",
     ).where("NOT rewarded")
-    owed_type = F.when(F.expr("is_activation"), codes.activation_type).otherwise(codes.invitation_type)
+    owed_type = F.when(F.expr("is_activation"), codes.activation_type).otherwise(
+        codes.invitation_type
+    )
     amounts = lookups.of("referral_type", "code", "code AS refer_type", "referral_cashback")
     return lookups.attach(sides.withColumn("code", owed_type), amounts, "code").drop("code")
 
 
-def _paid(records: DataFrame, payouts: DataFrame, codes: ReferralCodes) -> DataFrame:
+def _paid(records: DataFrame, codes: ReferralCodes) -> DataFrame:
     """Paid rewards, shown under the id of each link that they reward.
 
     An invitation reward belongs to the links between its two parties, an activation reward to all
@@ -96,15 +93,29 @@ def _paid(records: DataFrame, payouts: DataFrame, codes: ReferralCodes) -> DataF
     )
     txns = reward_txns(records).where(IS_PAID).distinct()
     keyed = txns.withColumns({"link_key": link_key, "is_activation": is_activation})
-    return skew_join(skew_join(keyed, links, "link_key"), payouts, "trn_id").selectExpr(
+    return with_all_matches(keyed, links, ["link_key"]).selectExpr(
         "cust_id AS customer_id_hi",
         "cust_id_2 AS customer_id",
         "refer_type",
-        "coalesce(trn_date, invitation_date) AS created_at",
+        "invitation_date",
         "referral_cashback",
         "loyalty_status",
+        "trn_id AS reward_id",
         "coalesce(link_id, trn_id) AS trn_id",
-        "etn_count",
-        "pan_number",
         "IF(is_activation, fio_agent, fio) AS fio",
     )
+
+
+def _partner(rewards: DataFrame) -> DataFrame:
+    """Partner rewards name their beneficiary twice, and show their status as their type."""
+    return rewards.selectExpr(
+        "customer_id AS customer_id_hi",
+        "customer_id",
+        "string(loyalty_status) AS refer_type",
+        "change_date",
+        "cashback_amount AS referral_cashback",
+        "loyalty_status",
+        "trn_id AS reward_id",
+        "trn_id",
+        f"left(referal_name, {MAX_NAME_LENGTH}) AS fio",
+    )

@@ -35,15 +35,18 @@ def downlines(records: DataFrame) -> DataFrame:
 
 
 def networks(records: DataFrame, referrals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The groups of people that links and delivered partner referrals connect, in either direction."""
+    """The groups of people that links and delivered partner referrals connect, either way."""
     linked = good_links(records).select("inviter", "invitee").distinct()
     linked = skew_join(linked, customers.selectExpr("id AS inviter", "iin AS agent_iin"), "inviter")
-    linked = skew_join(linked, customers.selectExpr("id AS invitee", "iin AS referral_iin"), "invitee")
+    linked = skew_join(
+        linked, customers.selectExpr("id AS invitee", "iin AS referral_iin"), "invitee"
+    )
     ties = materialize(
         union_all([linked, referrals.where("delivery")])
         .where("agent_iin != referral_iin")
         .selectExpr(
-            "least(agent_iin, referral_iin) AS source", "greatest(agent_iin, referral_iin) AS target"
+            "least(agent_iin, referral_iin) AS source",
+            "greatest(agent_iin, referral_iin) AS target",
         )
         .distinct(),
         "ties",

@@ -16,7 +16,10 @@ SYNC_RUN_TIME = datetime(2025, 10, 18)
 
 
 def referral_sync(
-    spark: SparkSession, data_dir: str, run_time: datetime = SYNC_RUN_TIME, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = SYNC_RUN_TIME,
+    target: str | None = None,
 ) -> DataFrame:
     """Merge both sides' rewards into the table at ``target`` and return the whole table.
 
@@ -47,7 +50,9 @@ def referral_unrewarded(
 
 def referral_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish paid, pending and partner rewards as the view ``referral_history``."""
-    return publish_history(reward_history(*_rewards(spark, data_dir), Lookups.read(spark, data_dir)))
+    return publish_history(
+        reward_history(*_rewards(spark, data_dir), Lookups.read(spark, data_dir))
+    )
 
 
 def referral_amounts_due(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,10 @@ def amounts_due(
 ) -> DataFrame:
     """The rewards of both programmes that are still owed to each customer."""
     own = pending_rewards(good_links(records).distinct(), lookups, codes).selectExpr(
-        "customer_id_hi AS customer_id", "is_activation", "referral_cashback AS amount", "created_at"
+        "customer_id_hi AS customer_id",
+        "is_activation",
+        "referral_cashback AS amount",
+        "created_at",
     )
     partner = rewards.where(f"loyalty_status = {RewardStatus.PAYABLE:d}").selectExpr(
         "customer_id", "cashback_amount AS amount", "change_date AS created_at"
@@ -134,12 +137,17 @@ def top_agents(referrals: DataFrame, places: int = 20) -> DataFrame:
 
 
 def invitee_value(
-    records: DataFrame, customers: DataFrame, indicators: DataFrame, ledger: DataFrame, days: int = 30
+    records: DataFrame,
+    customers: DataFrame,
+    indicators: DataFrame,
+    ledger: DataFrame,
+    days: int = 30,
 ) -> DataFrame:
     """What invited customers buy in their first ``days`` days, by month of invitation.
 
     An invitee's purchases are the difference of their client's running totals at the end and at the
-    start of that period. Invitees are thus never paired with purchases, however many share a client.
+    start of that period. Invitees are thus never paired with purchases, however many share a
+    client.
     """
     starts = (
         good_links(records)

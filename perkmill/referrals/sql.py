@@ -41,7 +41,8 @@ SELECT orig_id, customer_id, e.cli_code, e.referal_name, e.status, t.trn_id,
        coalesce(t.event_type_name, e.event_type_name) AS event_type_name,
        coalesce(t.cashback_amount, 2000) AS cashback_amount
 FROM earned e LEFT JOIN partner_rewards t USING (orig_id, customer_id)
-WHERE CASE WHEN t.loyalty_status IN (1, 4) THEN 3 ELSE t.loyalty_status END IS DISTINCT FROM e.status
+WHERE CASE WHEN t.loyalty_status IN (1, 4) THEN 3 ELSE t.loyalty_status END IS DISTINCT
+    FROM e.status
 """
 
 MERGED_REWARDS = f"""
@@ -51,13 +52,15 @@ SELECT orig_id, customer_id, trn_id, change_date, cli_code, referal_name, event_
 FROM partner_rewards ANTI JOIN changes USING (trn_id)
 UNION ALL
 SELECT orig_id, customer_id,
-       coalesce(trn_id, md5(json_object('orig_id', orig_id, 'customer_id', customer_id))::UUID::TEXT),
+       coalesce(trn_id, md5(json_object('orig_id', orig_id, 'customer_id',
+           customer_id))::UUID::TEXT),
        TIMESTAMP '2025-10-18', cli_code, referal_name, event_type_name, cashback_amount, status
 FROM changes
 """
 
 PENDING_CHANGES = f"""
-SELECT orig_id, customer_id, CASE WHEN trn_id IS NULL THEN 'insert' ELSE 'update' END AS change_kind,
+SELECT orig_id, customer_id, CASE WHEN trn_id IS NULL THEN 'insert' ELSE 'update' END
+       AS change_kind,
        old_status, status AS new_status, old_cli_code, cli_code AS new_cli_code, cashback_amount,
        coalesce(old_status IN (1, 4), false) AS undoes_payment
 FROM ({_CHANGES})
@@ -112,23 +115,27 @@ WITH {_RECORDS}, owed AS (
     SELECT invitee, 'friend_etn_activation', NULL, created_at
     FROM links WHERE NOT is_cashback_f_activate_etn
     UNION ALL
-    SELECT customer_id, NULL, cashback_amount, change_date FROM partner_rewards WHERE loyalty_status = 3
+    SELECT customer_id, NULL, cashback_amount, change_date FROM partner_rewards
+           WHERE loyalty_status = 3
 )
 SELECT customer_id, count(*) FILTER (sort = 'friends_invitation') AS invitations_due,
        count(*) FILTER (sort = 'friend_etn_activation') AS activations_due,
        count(*) FILTER (sort IS NULL) AS partner_due,
-       coalesce(sum(coalesce(amount, referral_cashback)), 0) AS amount_due, min(created_at) AS oldest
+       coalesce(sum(coalesce(amount, referral_cashback)), 0) AS amount_due, min(created_at)
+           AS oldest
 FROM owed LEFT JOIN lookup_entries ON kind = 'referral_type' AND code = sort
 WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
 RECONCILIATION = f"""
 WITH {_RECORDS}, booked AS (
-    SELECT trn_id, count(*) AS n, count(*) FILTER (loyalty_status = 1) AS paid, sum(amount) AS amount
+    SELECT trn_id, count(*) AS n, count(*) FILTER (loyalty_status = 1) AS paid, sum(amount)
+           AS amount
     FROM (SELECT trn_id, loyalty_status, referral_cashback AS amount FROM txns
           UNION ALL SELECT trn_id, loyalty_status, cashback_amount FROM partner_rewards)
     GROUP BY trn_id
-), settled AS (SELECT merchant_id AS trn_id, count(*) AS n, sum(etn_count) AS etn FROM payouts GROUP BY 1)
+), settled AS (SELECT merchant_id AS trn_id, count(*) AS n, sum(etn_count) AS etn FROM payouts
+    GROUP BY 1)
 SELECT trn_id, coalesce(booked.n, 0) AS rewards, coalesce(paid, 0) AS paid_rewards,
        coalesce(settled.n, 0) AS payouts, coalesce(amount, 0) AS reward_amount,
        coalesce(etn, 0) AS etn_total,
@@ -142,7 +149,8 @@ FROM booked FULL JOIN settled USING (trn_id) WHERE trn_id IS NOT NULL
 WEEKLY_FUNNEL = f"""
 WITH {_RECORDS}, invitations AS (
     SELECT min(l.created_at) AS invited_at, bool_or(l.is_cashback_f_activate_etn) AS active,
-           count(t.kind) > 0 AS has_reward, count(p.kind) > 0 AS has_payout, min(p.trn_date) AS paid_at
+           count(t.kind) > 0 AS has_reward, count(p.kind) > 0 AS has_payout, min(p.trn_date)
+               AS paid_at
     FROM links l
     LEFT JOIN txns t ON t.refer_type = 'friends_invitation' AND t.loyalty_status = 1
                     AND t.cust_id = inviter AND t.cust_id_2 = invitee
@@ -198,7 +206,8 @@ _DESCENT = f"""
 ), descent AS (
     SELECT person, []::BIGINT[] AS ancestors FROM sponsors WHERE sponsor IS NULL
     UNION ALL
-    SELECT s.person, list_prepend(d.person, ancestors) FROM descent d JOIN sponsors s ON sponsor = d.person
+    SELECT s.person, list_prepend(d.person, ancestors) FROM descent d JOIN sponsors s
+           ON sponsor = d.person
 )
 """
 
@@ -213,6 +222,7 @@ DOWNLINES = f"""
 WITH RECURSIVE {_DESCENT}
 SELECT customer_id, count(*) FILTER (steps = 1) AS direct, count(*) AS downline,
        max(steps) AS generations
-FROM (SELECT unnest(ancestors) AS customer_id, generate_subscripts(ancestors, 1) AS steps FROM descent)
+FROM (SELECT unnest(ancestors) AS customer_id, generate_subscripts(ancestors, 1) AS steps
+    FROM descent)
 GROUP BY customer_id
 """

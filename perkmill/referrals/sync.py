@@ -33,9 +33,13 @@ class RewardTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, INPUT_SCHEMAS["partner_rewards"], ["orig_id", "trn_id"])
 
-    def merge(self, earned: DataFrame, run_time: datetime) -> None:
-        """Apply the result of :func:`earned_rewards` as one load. A second run changes nothing."""
-        self.upsert(reward_changes(earned, self.read(), run_time))
+    def merge(self, earned: DataFrame, run_time: datetime, within: DataFrame | None = None) -> None:
+        """Apply the result of :func:`earned_rewards` as one load. A second run changes nothing.
+
+        A small merge can name its referrals as ``orig_id`` in ``within``, so that only their stored
+        rows are shuffled.
+        """
+        self.upsert(reward_changes(earned, self.read(matching=within), run_time))
 
 
 def people_on(customers: DataFrame, records: DataFrame, day: date) -> DataFrame:
@@ -111,9 +115,11 @@ def describe_changes(changes: DataFrame) -> DataFrame:
 def unrewarded_sides(
     referrals: DataFrame, people: DataFrame, codes: ReferralCodes = REFERRALS
 ) -> DataFrame:
-    """The sides of referrals that earn nothing for lack of customer or client data, with the reason."""
+    """The sides of referrals that earn nothing for lack of data, with the reason."""
     sides = flag_key(
-        _sides(referrals, codes), people.selectExpr("iin AS other_iin"), ["other_iin"], "other_known"
+        _sides(referrals, codes), people.selectExpr("iin AS other_iin"), [
+            "other_iin"
+        ], "other_known"
     )
     return (
         skew_join(sides, people.selectExpr("iin", "has_client_row", "true AS known"), "iin")

@@ -13,7 +13,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet files with an input table's declared schema, sparing a pass over their footers."""
+    """Read Parquet files with an input table's declared schema, sparing a pass to infer it."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
 
 

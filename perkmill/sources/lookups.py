@@ -46,12 +46,11 @@ class Lookups:
         return self.attach(rows, codes, column).withColumn(flag, F.isnotnull(flag))
 
     def validate(self) -> None:
-        """Fail if a dictionary holds a key twice, since joining to it would multiply rows."""
-        keyed = self.entries.selectExpr(
+        """Fail if a rule dictionary holds a key twice, since joining to it would multiply rows."""
+        keyed = self.entries.where("kind != 'city'").selectExpr(
             "kind",
             "code",
             "IF(kind = 'partner_rate', product_name, NULL) AS product_name",
-            "IF(kind = 'city', match_rank, NULL) AS match_rank",
             "monotonically_increasing_id() AS entry_id",
         )
         require_one_value_per_key(keyed, keyed.columns[:-1], "lookup_entries")

@@ -136,7 +136,7 @@ class KeyedTable(_Loads):
             self._commit(self.read(), unique_load_name(_SNAPSHOT))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` on the key columns it has."""
+        """The current rows, or those that agree with ``matching`` on the key columns it has."""
         folders = self._current_folders()
         rows = self._scan(folders)
         if matching is not None:

@@ -57,7 +57,9 @@ class UsageStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, programme: Programme):
         super().__init__(spark, inbox, folder)
         self.programme = programme
-        self.totals = KeyedTable(spark, f"{folder}/usage", _USAGE_SCHEMA, ["cli_code", "month_start"])
+        self.totals = KeyedTable(
+            spark, f"{folder}/usage", _USAGE_SCHEMA, ["cli_code", "month_start"]
+        )
 
     @classmethod
     def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:

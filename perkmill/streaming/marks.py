@@ -60,7 +60,8 @@ class UniqueEventStream(StreamJob):
         per_day = deliveries.where("late").groupBy(F.expr("to_date(fetched_at) AS fetch_date"))
         self.dropped.append(per_day.agg(F.expr("count(*) AS too_late")), name)
         firsts = first_deliveries(deliveries.where("NOT late"), "page_id", *values)
-        self.events.append(firsts.join(self.events.read(), "mark_uuid", "left_anti"), name)
+        passed = self.events.read_around(deliveries, "mark_uuid")
+        self.events.append(firsts.join(passed, "mark_uuid", "left_anti"), name)
 
     def result(self) -> DataFrame:
         return self.events.read()

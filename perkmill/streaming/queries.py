@@ -57,8 +57,10 @@ def stream_referral_sync(
 
 
 def stream_settlement_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match paid referral rewards with their payouts, and report those not settled within a week."""
-    return _replayed(spark, data_dir, SettlementStream, "IF(kind = 'txn', invitation_date, trn_date)")
+    """Match paid referral rewards with their payouts, and report those unsettled after a week."""
+    return _replayed(
+        spark, data_dir, SettlementStream, "IF(kind = 'txn', invitation_date, trn_date)"
+    )
 
 
 def stream_venue_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def stream_venue_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, kind: type[StreamJob], time: str | None = None, **options: Any
+    spark: SparkSession, data_dir: str, kind: type[
+        StreamJob
+    ], time: str | None = None, **options: Any
 ) -> DataFrame:
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
     job = kind.from_data(spark, inbox, folder, data_dir, **options)

@@ -19,7 +19,8 @@ from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
 
 _PEOPLE_SCHEMA = "iin string, name string, cli_code string, has_client_row boolean"
-_MATCH_SCHEMA = "trn_id string, invitation_date timestamp_ntz, trn_date timestamp_ntz, settled boolean"
+_MATCH_SCHEMA = """
+    trn_id string, invitation_date timestamp_ntz, trn_date timestamp_ntz, settled boolean"""
 
 
 class RewardSyncStream(StreamJob):
@@ -59,7 +60,8 @@ class RewardSyncStream(StreamJob):
         now = self.run_time or datetime.now(timezone.utc)
         today = people_on(self.customers, self.client_records, now.date())
         people = self.people.read(self.people.append(today, name=str(now.date())))
-        self.rewards.merge(earned_rewards(batch, self.customers, people, self.codes), now)
+        earned = earned_rewards(batch, self.customers, people, self.codes)
+        self.rewards.merge(earned, now, within=batch.selectExpr("id AS orig_id"))
 
     def result(self) -> DataFrame:
         return self.rewards.read()
@@ -100,7 +102,8 @@ class SettlementStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, name: str) -> None:
-        # The join saves its state only when the batch is computed, so a repeated one is computed too.
+        # The join saves its state only when the batch is computed, so a repeated one is computed
+        # too.
         self.decided.append(materialize(batch, "matches"), name)
 
     def result(self) -> DataFrame:
@@ -109,7 +112,9 @@ class SettlementStream(StreamJob):
         landed = self.spark.read.schema(INPUT_SCHEMAS[self.source_table]).parquet(
             self.inbox, recursiveFileLookup=True
         )
-        waiting = lacking_key(_paid_rewards(landed).distinct(), decided, ["trn_id", "invitation_date"])
+        waiting = lacking_key(
+            _paid_rewards(landed).distinct(), decided, ["trn_id", "invitation_date"]
+        )
         return union_all([decided, waiting.withColumn("settled", F.lit(False))])
 
     def _once(self, rows: DataFrame, clock: str, instant: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The final results of the stream jobs, stated as plain DuckDB SQL for the tests to compare with."""
+"""The final results of the stream jobs, as plain DuckDB SQL for the tests to compare with."""
 
 from perkmill.cashback.sql import BUDGET_ROWS
 from perkmill.marks.sql import EVENTS, FIRST_DELIVERY
@@ -21,9 +21,11 @@ FROM cashback_requests
 """
 
 PARTNER_HOURS = f"""
-SELECT date_trunc('hour', request_ts) AS hour_start, coalesce(company_name, '(none)') AS company_name,
+SELECT date_trunc('hour', request_ts) AS hour_start, coalesce(company_name, '(none)')
+       AS company_name,
        count(*) FILTER (is_quote) AS quotes, count(*) FILTER (is_posting) AS postings,
-       count(*) FILTER (is_refund) AS refunds, count(*) - quotes - postings - refunds AS other_calls,
+       count(*) FILTER (is_refund) AS refunds, count(*) - quotes - postings - refunds
+           AS other_calls,
        coalesce(sum(amount) FILTER (is_posting), 0) AS posted_amount,
        coalesce(sum(amount) FILTER (is_refund), 0) AS refunded_amount
 FROM ({_CALLS}) GROUP BY 1, 2
@@ -53,7 +55,8 @@ FROM ({EVENTS}) WHERE mark_uuid IS NOT NULL AND dateaction >= fetched_at::DATE -
 SETTLEMENT_MATCHES = """
 SELECT trn_id, invitation_date, trn_date, trn_date IS NOT NULL AS settled
 FROM (SELECT DISTINCT trn_id, invitation_date FROM referral_records
-      WHERE kind = 'txn' AND loyalty_status = 1 AND trn_id IS NOT NULL AND invitation_date IS NOT NULL)
+      WHERE kind = 'txn' AND loyalty_status = 1 AND trn_id IS NOT NULL
+          AND invitation_date IS NOT NULL)
 LEFT JOIN (SELECT DISTINCT merchant_id, trn_date FROM referral_records
            WHERE kind = 'settlement' AND rrn = 'REFERRAL' AND status = '11')
        ON merchant_id = trn_id

@@ -36,7 +36,9 @@ class PartnerHoursStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, lateness: str = "1 day"):
         super().__init__(spark, inbox, folder)
         self.lateness = lateness
-        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS_SCHEMA, ["hour_start", "company_name"])
+        self.hours = KeyedTable(
+            spark, f"{folder}/hours", _HOURS_SCHEMA, ["hour_start", "company_name"]
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         calls = rows.withColumns(
@@ -78,7 +80,9 @@ class SessionStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, gap_minutes: int = 30):
         super().__init__(spark, inbox, folder)
         self.gap_minutes = gap_minutes
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, ["iin", "first_ts"])
+        self.sessions = KeyedTable(
+            spark, f"{folder}/sessions", _SESSIONS_SCHEMA, ["iin", "first_ts"]
+        )
 
     def store(self, batch: DataFrame, name: str) -> None:
         slot = F.floor(epoch_micros("request_ts") / (self.gap_minutes * 60_000_000))
@@ -105,7 +109,9 @@ class SessionStream(StreamJob):
         seen = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         sums = ("calls", *_KINDS, "posted_amount")
         return (
-            pieces.selectExpr("*", f"first_ts > {seen} + INTERVAL {self.gap_minutes} MINUTES AS paused")
+            pieces.selectExpr(
+                "*", f"first_ts > {seen} + INTERVAL {self.gap_minutes} MINUTES AS paused"
+            )
             .selectExpr("*", f"count_if(paused) OVER ({in_order}) AS session")
             .groupBy("iin", "session")
             .agg(

@@ -12,7 +12,9 @@ from perkmill.venues.sites import sites_of
 from perkmill.venues.weather import cell_days, usable_readings, with_cell
 
 
-def franchise_weather(venues: DataFrame, weather: DataFrame, settings: GeoSettings = GEO) -> DataFrame:
+def franchise_weather(
+    venues: DataFrame, weather: DataFrame, settings: GeoSettings = GEO
+) -> DataFrame:
     """The daily temperatures across each franchise's sites, every site weighing the same."""
     named = venues.where("franchise_name IS NOT NULL")
     presence = (

@@ -45,7 +45,9 @@ def locate_by_default(venues: DataFrame, settings: GeoSettings = GEO) -> DataFra
     return located.withColumn("geohash", geohash("latitude", "longitude", settings.cell_length))
 
 
-def attach_weather(located: DataFrame, weather: DataFrame, settings: GeoSettings = GEO) -> DataFrame:
+def attach_weather(
+    located: DataFrame, weather: DataFrame, settings: GeoSettings = GEO
+) -> DataFrame:
     """Add all columns of the latest weather row of each venue's cell, or nulls if it has none.
 
     The weather is reduced to one row per cell first, so the join cannot multiply venues. A further
@@ -55,7 +57,9 @@ def attach_weather(located: DataFrame, weather: DataFrame, settings: GeoSettings
         {name: f"weather_{name}" for name in located.columns}
     )
     cells = with_cell(readings.where(valid_coordinates()), settings)
-    latest = last_per_key(cells, ["geohash"], ["wthr_date", "lat", "lng", "avg_tmpr_c", "avg_tmpr_f"])
+    latest = last_per_key(
+        cells, ["geohash"], ["wthr_date", "lat", "lng", "avg_tmpr_c", "avg_tmpr_f"]
+    )
     columns = [f"`{name}`" for name in (*located.columns, *readings.columns)]
     return skew_join(located, latest, "geohash").selectExpr(*columns)
 

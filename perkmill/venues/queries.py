@@ -1,4 +1,4 @@
-"""The venue and weather jobs as queries over a data folder. Those that write use a scratch folder."""
+"""The venue jobs as queries over a data folder. Those that write use a scratch folder."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Venue sites and what lies around them. A site is a distinct ``id`` at distinct valid coordinates."""
+"""Venue sites and their surroundings. A site is a distinct ``id`` with valid coordinates."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def sites_of(venues: DataFrame, *further: str) -> DataFrame:
 
 
 def nearest_weather(venues: DataFrame, weather: DataFrame, radius_km: float = 50.0) -> DataFrame:
-    """Each site with the latest reading of the nearest weather point in reach, whatever its cell."""
+    """Each site with the latest reading of the nearest weather point in reach, in any cell."""
     readings = usable_readings(weather).select("lat", "lng", "weather_date", "avg_tmpr_c")
     points = last_per_key(readings, ["lat", "lng"], ["weather_date", "avg_tmpr_c"])
     return (
@@ -51,7 +51,9 @@ def competitors(venues: DataFrame, radius_km: float = 0.5) -> DataFrame:
     franchise is everybody's rival.
     """
     named = venues.where(valid_coordinates()).groupBy(*SITE)
-    sites = materialize(with_position(named.agg(F.expr("min(franchise_name) AS franchise"))), "sites")
+    sites = materialize(
+        with_position(named.agg(F.expr("min(franchise_name) AS franchise"))), "sites"
+    )
     closest = nearest_within(sites, _stand_ins(sites), radius_km, differing_in=["franchise", "id"])
     rival_km = distance_km("lat", "lng", "nearest.spot.lat", "nearest.spot.lng")
     return _neighbour_counts(sites, radius_km).join(
@@ -85,7 +87,7 @@ def _neighbour_counts(sites: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("scope", F.struct(*scope))
     )
     spots = scoped.groupBy("scope", *AXES).agg(F.expr("count(*) AS weight"))
-    others = "CASE WHEN NOT has_twin THEN nearby - 1 WHEN of_id IS NULL THEN nearby ELSE -nearby END"
+    others = "IF(has_twin, IF(of_id IS NULL, nearby, -nearby), nearby - 1)"
     return (
         skew_join(scoped, weight_within(spots, radius_km, ["scope"]), ["scope", *AXES])
         .groupBy(*SITE)
@@ -103,7 +105,9 @@ def _stand_ins(sites: DataFrame) -> DataFrame:
     two rows of a position share an id or a franchise, so a site can rule out at most two of them.
     """
     per_franchise = sites.groupBy(*AXES, "franchise").agg(
-        F.expr("IF(min(id) = max(id), min(id), NULL) AS id"), F.expr("min(struct(lat, lng)) AS spot")
+        F.expr("IF(min(id) = max(id), min(id), NULL) AS id"), F.expr(
+            "min(struct(lat, lng)) AS spot"
+        )
     )
     per_id = per_franchise.groupBy(*AXES, "id").agg(
         F.expr("IF(count(*) = 1, min(franchise), NULL) AS franchise"), F.expr("min(spot) AS spot")

@@ -23,7 +23,8 @@ WHERE abs(lat) <= 90 AND abs(lng) <= 180
 """
 
 USABLE_READINGS = f"""
-SELECT DISTINCT *, try_cast(wthr_date AS DATE) AS weather_date, {_geohash("lat", "lng", 4)} AS geohash
+SELECT DISTINCT *, try_cast(wthr_date AS DATE) AS weather_date, {_geohash("lat", "lng", 4)}
+       AS geohash
 FROM weather
 WHERE abs(lat) <= 90 AND abs(lng) <= 180 AND isfinite(avg_tmpr_c)
   AND try_cast(wthr_date AS DATE)::TEXT = wthr_date
@@ -61,7 +62,8 @@ QUALITY_COUNTS = f"""
 SELECT (SELECT count(*) FROM restaurants) AS venue_rows,
        (SELECT count(*) FROM restaurants WHERE lat + lng IS NULL) AS missing_before,
        count(*) AS enriched_rows, count(*) - count(latitude + longitude) AS missing_after,
-       count(latitude + longitude) FILTER (abs(latitude) > 90 OR abs(longitude) > 180) AS out_of_range,
+       count(latitude + longitude) FILTER (abs(latitude) > 90 OR abs(longitude) > 180)
+           AS out_of_range,
        count(*) FILTER (len(geohash) != 4) AS bad_cells, count(readings) AS with_weather,
        count(DISTINCT geohash) AS cells,
        coalesce(sum(coalesce(readings, 1)), 0)::BIGINT AS unreduced_rows
@@ -101,7 +103,8 @@ WITH observed AS (
     SELECT lat, lng, weather_date AS seen, avg(DISTINCT avg_tmpr_c) AS degrees
     FROM ({USABLE_READINGS}) GROUP BY ALL
 ), days AS (
-    SELECT lat, lng, unnest(generate_series(min(seen), max(seen), INTERVAL 1 DAY))::DATE AS weather_date
+    SELECT lat, lng, unnest(generate_series(min(seen), max(seen), INTERVAL 1 DAY))::DATE
+           AS weather_date
     FROM observed GROUP BY lat, lng
 )
 SELECT d.*,
@@ -122,12 +125,15 @@ JOIN ({CELL_DAYS}) d USING (geohash)
 WHERE franchise_name IS NOT NULL GROUP BY ALL
 """
 
-_SITES = f"SELECT id, lat, lng, min(franchise_name) AS franchise FROM ({PLACED_VENUES}) GROUP BY ALL"
+_SITES = f"""
+SELECT id, lat, lng, min(franchise_name) AS franchise FROM ({PLACED_VENUES}) GROUP BY ALL
+"""
 
 NEAREST_WEATHER = f"""
 WITH points AS (
     SELECT * FROM ({USABLE_READINGS})
-    QUALIFY row_number() OVER (PARTITION BY lat, lng ORDER BY weather_date DESC, avg_tmpr_c DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY lat, lng ORDER BY weather_date DESC,
+        avg_tmpr_c DESC) = 1
 )
 SELECT a.id, a.lat, a.lng, b.lat AS point_lat, b.lng AS point_lng,
        if(b.lat IS NULL, NULL, {_DISTANCE}) AS distance_km, weather_date, avg_tmpr_c

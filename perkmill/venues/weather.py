@@ -12,7 +12,7 @@ from perkmill.plans.barriers import with_column_once
 
 
 def usable_readings(weather: DataFrame) -> DataFrame:
-    """Readings with valid coordinates, a finite temperature and a real date, as ``weather_date``."""
+    """Readings with valid coordinates, a finite temperature and a real ``weather_date``."""
     plausible = weather.where(valid_coordinates()).where("abs(avg_tmpr_c) < double('inf')")
     dated = with_column_once(plausible, "weather_date", parse_date("wthr_date"))
     return dated.where("weather_date IS NOT NULL").drop("wthr_date")
@@ -41,7 +41,9 @@ def with_prior_week(days: DataFrame) -> DataFrame:
     """Add to :func:`cell_days` how many of the seven days before have readings, and their mean."""
     week = """OVER (PARTITION BY geohash ORDER BY unix_date(weather_date)
                     RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
-    return days.selectExpr("*", f"count(*) {week} AS prior_days", f"avg(mean_c) {week} AS prior_mean_c")
+    return days.selectExpr(
+        "*", f"count(*) {week} AS prior_days", f"avg(mean_c) {week} AS prior_mean_c"
+    )
 
 
 def latest_by_cell(weather: DataFrame, settings: GeoSettings = GEO) -> DataFrame:

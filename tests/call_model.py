@@ -46,7 +46,9 @@ class CallModel:
         self.by_client, self.by_purchase = defaultdict(list), defaultdict(list)
         for row in ledger:
             self.store(row)
-        self.people = {row["iin"]: row for row in sorted(indicators, key=lambda r: r["report_date"])}
+        self.people = {
+            row["iin"]: row for row in sorted(indicators, key=lambda r: r["report_date"])
+        }
         self.entries = {
             (e["kind"], e["code"], e["product_name"] if e["kind"] == "partner_rate" else ""): e
             for e in entries
@@ -62,7 +64,9 @@ class CallModel:
             if self.kind(call) in kinds:
                 mode = self.mode(call)
                 rows = handlers[mode](call) if mode in handlers else [{"outcome": mode}]
-                journal += [defaultdict(lambda: None, r, request_id=call["request_id"]) for r in rows]
+                journal += [
+                    defaultdict(lambda: None, r, request_id=call["request_id"]) for r in rows
+                ]
         return journal
 
     def store(self, row):
@@ -119,7 +123,9 @@ class CallModel:
         card_a = self.entry("eco_a", call["bank_product"])
         card = card_a or self.entry("eco_b", call["bank_product"])
         personal = plus(person.get("guaranteed_percent"), person.get("transaction_percent"))
-        offered = 0 if product == "TOURS" else first_set(self.parameters(call)[1], offer.get("rate"))
+        offered = 0 if product == "TOURS" else first_set(
+            self.parameters(call)[1], offer.get("rate")
+        )
         partner = card["rate"] if card else plus(offered, offer.get("app_rate"))
         return {
             "client": person.get("cli_code"),
@@ -129,13 +135,17 @@ class CallModel:
             "rate": plus(0 if card or capped else personal, partner or 0),
             "shown": offer.get("rate") if product == "TOURS" else 0,
             "reduced": 0 if capped else tier.get("rate"),
-            "T": card["trn_limit"] if card else first_set(limit.get("trn_limit"), tier.get("trn_limit")),
+            "T": card["trn_limit"] if card else first_set(
+                limit.get("trn_limit"), tier.get("trn_limit")
+            ),
             "M": (card or (limit if capped else tier)).get("month_limit"),
             "G": 0 if capped else tier.get("reduced_limit"),
         }
 
     def price(self, call, terms, posting):
-        today, client, card, capped = call["request_ts"], *map(terms.get, ("client", "card", "capped"))
+        today, client, card, capped = call["request_ts"], *map(
+            terms.get, ("client", "card", "capped")
+        )
         cap, budget = terms["T"], terms["M"]
         used = self.used(client, today, terms["channels"], "" if capped and not card else "%Y-%m")
         left = plus(budget, terms["G"], -used)
@@ -144,7 +154,9 @@ class CallModel:
         stopped = capped and self.used(client, today, CAPPED, "%F") == 1000
 
         if below(used, budget):
-            pre, percent = percent_of(call["amount"], terms["rate"]), plus(terms["rate"], terms["shown"])
+            pre, percent = percent_of(call["amount"], terms["rate"]), plus(
+                terms["rate"], terms["shown"]
+            )
         elif below(0, left):
             pre, percent = percent_of(call["amount"], terms["reduced"]), terms["reduced"]
         else:
@@ -184,7 +196,9 @@ class CallModel:
             overall = self.remaining(*who, "month_limit", "")
         else:
             daily, overall = self.used(*who), None
-        return [{**priced, "outcome": "quoted", "status": status, "daily_avl": daily, "avl": overall}]
+        return [
+            {**priced, "outcome": "quoted", "status": status, "daily_avl": daily, "avl": overall}
+        ]
 
     def post(self, call):
         if replayed := self.replayed(call):
@@ -207,7 +221,9 @@ class CallModel:
     def reverse(self, call):
         if replayed := self.replayed(call):
             return [self.answer(call, replayed, "retry")]
-        originals = [r for r in self.by_purchase[call["refer"], 0] if r["user_channel"] == "SUPER_APP"]
+        originals = [
+            r for r in self.by_purchase[call["refer"], 0] if r["user_channel"] == "SUPER_APP"
+        ]
         if not originals or any(row["amount"] == 0 for row in originals):
             return [{"outcome": "zero_original" if originals else "no_original"}]
         rows = [self.reversal(call["amount"], original) for original in originals]
@@ -228,7 +244,14 @@ class CallModel:
         since = call["request_ts"].date() - timedelta(days=7)
         rows = self.by_purchase[call["refer"], call["is_reverse"]]
         recent = [r for r in rows if r["tran_datetime"] and r["tran_datetime"].date() >= since]
-        order = ("tran_datetime", "refer", "cli_code", "amount", "cashback_amount", "cashback_percent")
+        order = (
+            "tran_datetime",
+            "refer",
+            "cli_code",
+            "amount",
+            "cashback_amount",
+            "cashback_percent",
+        )
         return max(recent, key=lambda r: [(r[k] is not None, r[k]) for k in order], default=None)
 
     def answer(self, call, row, outcome):

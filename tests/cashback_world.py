@@ -64,7 +64,14 @@ def call(request_id: int, when: str = "2025-09-24 12:00", **values) -> dict:
     """A posting of 1000 at an ordinary partner, which earns 5%, unless ``values`` say otherwise."""
     usual = {"iin": "ann", "amount": 1000, "company_name": "SHOP", "company_product": "GOODS"}
     times = {"request_ts": when, "tran_date": when}
-    return {"request_id": request_id, "refer": f"R{request_id}", "is_reverse": 0, **times, **usual, **values}
+    return {
+        "request_id": request_id,
+        "refer": f"R{request_id}",
+        "is_reverse": 0,
+        **times,
+        **usual,
+        **values,
+    }
 
 
 def stored(reference: str, cashback, when: str = "2025-09-24 08:00", **values) -> dict:
@@ -80,7 +87,11 @@ def programme(spark: SparkSession, **options) -> Programme:
 
 
 def modelled(requests, ledger, kinds=("quote", "post", "reverse", "ignored"), **options) -> list:
-    tables = {"cashback_ledger": ledger, "loyalty_indicators": INDICATORS, "lookup_entries": ENTRIES}
+    tables = {
+        "cashback_ledger": ledger,
+        "loyalty_indicators": INDICATORS,
+        "lookup_entries": ENTRIES,
+    }
     model = CallModel(*(arrow_table(*table).to_pylist() for table in tables.items()), **options)
     return model.run(arrow_table("cashback_requests", requests).to_pylist(), kinds)
 
@@ -108,7 +119,9 @@ def random_log(seed: int, calls: int = 1500) -> tuple[list[dict], list[dict]]:
             dated(start - timedelta(hours=pick.randrange(300))),
             cli_code=pick.choice(["001", "002", "003", "004", None]),
             amount=amount(),
-            channel_type=pick.choice(["SHOP", "KAZH", "ECO_CARD", "TIGER_CARD", "PROMO", "kazh", None]),
+            channel_type=pick.choice(
+                ["SHOP", "KAZH", "ECO_CARD", "TIGER_CARD", "PROMO", "kazh", None]
+            ),
             is_return=pick.choice([0, 0, 0, 1]),
             user_channel=pick.choice(["SUPER_APP"] * 4 + ["WEB", None]),
             row_status=pick.choice([None, "A", "d", "D"]),
@@ -118,7 +131,13 @@ def random_log(seed: int, calls: int = 1500) -> tuple[list[dict], list[dict]]:
     offers = [("SHOP", "GOODS")] * 4 + [("KAZH", "KAZH")] * 3
     offers += [("SHOP", product) for product in ("TICKETS", "TOURS", "OGPO", None)]
     offers += [("KAZH", "PARKING"), ("PROMO", "GOODS"), ("ECO_CARD", "GOODS"), (None, "TOURS")]
-    parameters = [None] * 12 + ['{"MCC": 7995}', '{"CB_PERCENT":"7"}', '{"CB_PERCENT":1.5}', "{", "[1]"]
+    parameters = [None] * 12 + [
+        '{"MCC": 7995}',
+        '{"CB_PERCENT":"7"}',
+        '{"CB_PERCENT":1.5}',
+        "{",
+        "[1]",
+    ]
     requests = []
     for request_id in pick.sample(range(calls), calls):
         arrival = start + timedelta(hours=pick.randrange(24 * 25))
@@ -129,7 +148,9 @@ def random_log(seed: int, calls: int = 1500) -> tuple[list[dict], list[dict]]:
                 arrival,
                 tran_date=dated(arrival),
                 refer=None if pick.random() < 0.25 else reference(),
-                iin=pick.choice(["ann"] * 5 + ["bo", "bo", "cy", "di", "ed", "flo", "nobody", None]),
+                iin=pick.choice(
+                    ["ann"] * 5 + ["bo", "bo", "cy", "di", "ed", "flo", "nobody", None]
+                ),
                 amount=amount(),
                 company_name=company,
                 company_product=product,

@@ -1,8 +1,8 @@
 import pytest
 
 from perkmill.session import local_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.dirty_folder import write_dirty_copy
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -16,3 +16,14 @@ def spark(tmp_path_factory):
     )
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def dirty_folder(tmp_path_factory):
+    return write_dirty_copy(data_dir("sf0.01"), tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture(params=["given", "dirty"])
+def folder(request):
+    """The data folder as it is given, and a badly damaged copy."""
+    return data_dir() if request.param == "given" else request.getfixturevalue("dirty_folder")

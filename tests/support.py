@@ -63,7 +63,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
 
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(
-        [{field.name: typed(row.get(field.name), field) for field in fields} for row in named], fields
+        [{field.name: typed(row.get(field.name), field) for field in fields} for row in named],
+        fields,
     )
 
 
@@ -96,7 +97,8 @@ def differences(actual, expected) -> list:
 
 def assert_same(actual, expected) -> None:
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert differences(table, expected) == []
+    found = differences(table, expected)
+    assert not found, f"actual and expected rows differ: {found}"
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -122,7 +124,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _same_row(actual: tuple, expected: tuple) -> bool:

@@ -27,7 +27,9 @@ def journal_of(spark, book, requests, ledger=(), **options):
 
 
 def booked(journal):
-    return tuples([row for row in journal if row["outcome"] in ("accrued", "reversed")], *LEDGER_ROW)
+    return tuples(
+        [row for row in journal if row["outcome"] in ("accrued", "reversed")], *LEDGER_ROW
+    )
 
 
 def assert_follows_model(journal, expected):
@@ -52,10 +54,14 @@ def test_slicing_busy_clients_changes_nothing(spark):
     assert_follows_model(journal, modelled(requests, ledger))
 
 
-@pytest.mark.parametrize(("book", "kind"), [(post_purchases, "post"), (reverse_purchases, "reverse")])
+@pytest.mark.parametrize(
+    ("book", "kind"), [(post_purchases, "post"), (reverse_purchases, "reverse")]
+)
 def test_one_kind_of_call_follows_the_model(spark, book, kind):
     requests, ledger = random_log(4)
-    journal, expected = journal_of(spark, book, requests, ledger), modelled(requests, ledger, [kind])
+    journal, expected = journal_of(spark, book, requests, ledger), modelled(
+        requests, ledger, [kind]
+    )
     assert_same(booked_rows(journal), booked(expected))
     assert_same(journal.select("request_id", "outcome"), tuples(expected, "request_id", "outcome"))
 
@@ -77,7 +83,12 @@ def test_a_bonus_escapes_its_own_caps_but_uses_up_later_ones(spark):
     requests = [call(1, amount=20000), call(2), call(3), call(4)]
     bonus = F.expr("CASE request_id WHEN 1 THEN 1600 WHEN 3 THEN NULL ELSE 0 END")
     journal = journal_of(spark, post_purchases, requests, bonus=bonus)
-    assert tuples(journal, "request_id", "cashback_amount") == [(1, 2100), (2, 10), (3, None), (4, 10)]
+    assert tuples(journal, "request_id", "cashback_amount") == [
+        (1, 2100),
+        (2, 10),
+        (3, None),
+        (4, 10),
+    ]
 
 
 class TestOnTheDataFolder:
@@ -94,7 +105,9 @@ class TestOnTheDataFolder:
         assert_same(queries.cashback_post(spark, folder), booked(self.expected(folder, "post")))
 
     def test_reverse(self, spark, folder):
-        assert_same(queries.cashback_reverse(spark, folder), booked(self.expected(folder, "reverse")))
+        assert_same(
+            queries.cashback_reverse(spark, folder), booked(self.expected(folder, "reverse"))
+        )
 
     def test_process_log(self, spark, folder):
         journal = self.expected(folder, "quote", "post", "reverse", "ignored")

@@ -29,11 +29,19 @@ def test_a_run_that_crashed_after_its_journal_is_completed_and_not_repeated(spar
     def having(*outcomes):
         return [row for row in expected if row["outcome"] in outcomes]
 
-    whole_ledger = arrow_table("cashback_ledger", ledger).to_pylist() + having("accrued", "reversed")
+    whole_ledger = arrow_table("cashback_ledger", ledger).to_pylist() + having(
+        "accrued", "reversed"
+    )
     assert_same(books.ledger.read().select(*BOOKED_COLUMNS), tuples(whole_ledger, *BOOKED_COLUMNS))
     rejects = books.rejects.read()
-    assert_same(rejects.select("request_id"), tuples(having("rejected", "zero_original"), "request_id"))
-    assert set(tuples(rejects, "reason")) == {("malformed_param",), ("bad_override",), ("zero_original",)}
+    assert_same(
+        rejects.select("request_id"), tuples(having("rejected", "zero_original"), "request_id")
+    )
+    assert set(tuples(rejects, "reason")) == {
+        ("malformed_param",),
+        ("bad_override",),
+        ("zero_original",),
+    }
     answer = ("request_id", "status", "cashback_amount", "avl")
     answers = books.responses.read().where("status != 'forbidden'").select(*answer)
     assert_same(answers, tuples(having("quoted", "accrued", "reversed", "retry"), *answer))

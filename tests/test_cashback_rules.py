@@ -57,7 +57,8 @@ def test_worked_examples(spark, booking):
         people.append((name, "2025-08-31", name, "BASIC", 1, 0))
         expected[name] = booked if booking else quoted
     rules = Programme(programme(spark).lookups, frame(spark, "loyalty_indicators", people))
-    inputs = frame(spark, "cashback_requests", requests), frame(spark, "cashback_ledger", ledger), rules
+    calls = frame(spark, "cashback_requests", requests)
+    inputs = calls, frame(spark, "cashback_ledger", ledger), rules
     priced = post_purchases(*inputs) if booking else quote_purchases(*inputs, date(2025, 9, 24))
     found = tuples(priced, "request_id", "cashback_amount", "cashback_percent")
     assert {name: row[1:] for name, row in zip(EXAMPLES, found)} == expected
@@ -69,7 +70,10 @@ def test_screening(spark):
     cases = [
         ({"param": '{"MCC": 5411, "CB_PERCENT": "x"}'}, ("post", False, "5411", None)),
         ({"param": '{"CB_PERCENT": "7"}', "refer": None, **override}, ("quote", False, None, 7)),
-        ({"param": '{"CB_PERCENT": null}', "is_reverse": 1, **override}, ("reverse", False, None, None)),
+        (
+            {"param": '{"CB_PERCENT": null}', "is_reverse": 1, **override},
+            ("reverse", False, None, None),
+        ),
         ({"param": '{"MCC":"7995","CB_PERCENT":7.0}', **override}, ("rejected", False, None, None)),
         ({"param": ""}, ("rejected", False, None, None)),
         ({"param": '{"MCC":"1"} trailing'}, ("rejected", False, None, None)),
@@ -99,7 +103,8 @@ def test_each_kind_of_answer_has_its_own_json_keys(spark):
     accrued |= {"dailyAvlCashback": "800.00", "avlCashback": "4800.00"}
     quoted = {**price("50.00", "5.00", "quoted"), "dailyAvlCashback": "65.00", "avlCashback": None}
     undone = {"refer": "twice", **price("-30.00", "100.00", "reversed"), "avlCashback": "5.00"}
-    assert [(n, why, json.loads(j)) for n, why, j in tuples(answers, "request_id", "reason", "j")] == [
+    found = tuples(answers, "request_id", "reason", "j")
+    assert [(n, reason, json.loads(body)) for n, reason, body in found] == [
         (1, "booked", accrued),
         (2, "replayed", accrued),
         (3, "priced", quoted),
@@ -124,7 +129,10 @@ def test_conflicting_keys_fail_early(spark, entries, snapshots):
 CENTS = st.integers(0, 3000)
 
 
-@given(used=st.integers(-500, 7000), amounts=st.tuples(CENTS, CENTS, st.integers(1, 3000), CENTS, CENTS))
+@given(
+    used=st.integers(-500, 7000),
+    amounts=st.tuples(CENTS, CENTS, st.integers(1, 3000), CENTS, CENTS),
+)
 def test_for_an_ordinary_purchase_all_caps_come_down_to_the_smallest(used, amounts):
     terms = (False, False, *amounts)
     assert step.posting_award(1000, 1000, used, 0, terms) == step.ordinary_award(used, 0, terms)

@@ -36,35 +36,70 @@ def test_booking_the_same_refunds_again_adds_nothing(spark, tmp_path):
     small = data_dir("sf0.001")
     sizes = [spark.read.parquet(input_path(small, "cashback_ledger")).count()]
     for _ in range(2):
-        run("book", only="refunds", data=small, requests=input_path(small, "cashback_requests"), books=tmp_path)
+        run(
+            "book",
+            only="refunds",
+            data=small,
+            requests=input_path(small, "cashback_requests"),
+            books=tmp_path,
+        )
         sizes.append(spark.read.parquet(str(tmp_path / "ledger")).count())
     assert sizes[0] < sizes[1] == sizes[2]
 
 
 def test_marks_load_from_raw_json_files(spark, tmp_path, capsys):
-    (tmp_path / "1.json").write_text(json.dumps({"data": [event("a", subjectTitle="Тарих")]}, indent=2))
+    (tmp_path / "1.json").write_text(
+        json.dumps({"data": [event("a", subjectTitle="Тарих")]}, indent=2)
+    )
     (tmp_path / "2.json").write_text("<html>an error page</html>")
-    run("load-marks", "cursor", format="json", pages=tmp_path, payouts=tmp_path / "p", errors=tmp_path / "e")
+    run(
+        "load-marks",
+        "cursor",
+        format="json",
+        pages=tmp_path,
+        payouts=tmp_path / "p",
+        errors=tmp_path / "e",
+    )
     assert capsys.readouterr().out == "run 1 skipped 1 unreadable pages\n"
-    assert tuples(spark.read.parquet(str(tmp_path / "p")), "subjecttitle", "cashback_sum") == [("Тарих", 100)]
+    assert tuples(spark.read.parquet(str(tmp_path / "p")), "subjecttitle", "cashback_sum") == [
+        ("Тарих", 100)
+    ]
 
 
 def test_sync_referrals(spark, tmp_path):
     small = data_dir("sf0.001")
     run("sync-referrals", data=small, target=tmp_path, run_time="2025-10-18T00:00")
-    assert_same(RewardTable(spark, str(tmp_path)).read(), connect(small).sql(MERGED_REWARDS).to_arrow_table())
+    assert_same(
+        RewardTable(spark, str(tmp_path)).read(),
+        connect(small).sql(MERGED_REWARDS).to_arrow_table(),
+    )
 
 
 def test_enriching_again_leaves_no_stale_cells_and_passes_columns_through(spark, tmp_path):
-    cities = [{"kind": "city", "code": "Ash", "match_rank": rank, "lat": rank, "lng": 7.0} for rank in (9, 2)]
+    cities = [
+        {"kind": "city", "code": "Ash", "match_rank": rank, "lat": rank, "lng": 7.0}
+        for rank in (9, 2)
+    ]
     frame(spark, "lookup_entries", cities).write.parquet(str(tmp_path / "lookups"))
-    readings = frame(spark, "weather", [(2.0, 7.0, 50.0, 10.0, day) for day in ("2025-09-02", None)])
-    readings.selectExpr("*", "'mast 4' AS station", "4 AS id").write.parquet(str(tmp_path / "weather"))
+    readings = frame(
+        spark, "weather", [(2.0, 7.0, 50.0, 10.0, day) for day in ("2025-09-02", None)]
+    )
+    readings.selectExpr("*", "'mast 4' AS station", "4 AS id").write.parquet(
+        str(tmp_path / "weather")
+    )
     folders = {name: tmp_path / name for name in ("weather", "lookups", "output")}
     for rows in ("1,Old,Elm,-40.0,-40.0,KZ\n", '2,"Two\nLines",Ash,55.5,,KZ\n3,Lost,Oak,,,UZ\n'):
         (tmp_path / "venues.csv").write_text("id,franchise_name,city,lat,lng,country\n" + rows)
         run("enrich-venues", venues=tmp_path / "venues.csv", save_mode="overwrite", **folders)
-    columns = ("franchise_name", "country", "latitude", "geohash", "wthr_date", "station", "weather_id")
+    columns = (
+        "franchise_name",
+        "country",
+        "latitude",
+        "geohash",
+        "wthr_date",
+        "station",
+        "weather_id",
+    )
     assert tuples(spark.read.parquet(str(tmp_path / "output")), *columns) == [
         ("Lost", "UZ", None, None, None, None, None),
         ("Two\nLines", "KZ", 2.0, "s0kg", "2025-09-02", "mast 4", 4),

@@ -65,12 +65,26 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
 
 def test_dates_must_be_real_and_complete(spark):
     rows = ["2024-02-29", "2025-02-29", "2025-9-1", "2025-09-01 ", "0000-00-00", "", None]
-    assert evaluate(spark, times.parse_date("t"), "t string", rows) == [date(2024, 2, 29), *[None] * 6]
+    assert evaluate(spark, times.parse_date("t"), "t string", rows) == [
+        date(2024, 2, 29),
+        *[None] * 6,
+    ]
 
 
 def test_strict_parsing_accepts_exactly_valid_json(spark):
     # Most of these are broken on purpose.
-    documents = ['{"a":1}', " [1] ", "5", '"x"', "null", "", " ", "{'a':1}", '{"a":1} x', '{"a":1}}']
+    documents = [
+        '{"a":1}',
+        " [1] ",
+        "5",
+        '"x"',
+        "null",
+        "",
+        " ",
+        "{'a':1}",
+        '{"a":1} x',
+        '{"a":1}}',
+    ]
     documents += ['{"a":1,}', '{"a":', '{"a":01}', "1,2", '{"a":{"b":1,},"c":2}', "[1]]", "nul"]
 
     def is_valid(document):
@@ -104,7 +118,10 @@ def geohash_by_bisection(lat, lng, length):
 @pytest.mark.parametrize("length", [1, 4, 11])
 def test_geohash_agrees_with_bisection_on_and_beside_cell_edges(spark, length):
     pick = random.Random(length)
-    edges = [(pick.randint(-511, 511) * 90 / 512, pick.randint(-511, 511) * 180 / 512) for _ in range(200)]
+    edges = [
+        (pick.randint(-511, 511) * 90 / 512, pick.randint(-511, 511) * 180 / 512)
+        for _ in range(200)
+    ]
     edges += [(0.0, 0.0), (90.0, 180.0)]
     below = [(math.nextafter(lat, -99), math.nextafter(lng, -999)) for lat, lng in edges]
     places = [(57.64911, 10.40744), (-90.0, -180.0), *edges, *below]
@@ -115,4 +132,6 @@ def test_geohash_agrees_with_bisection_on_and_beside_cell_edges(spark, length):
 
 def test_places_off_the_globe_have_no_geohash(spark):
     places = [(None, 1.0), (90.1, 0.0), (0.0, -999.0), (math.nan, 0.0), (math.inf, 0.0)]
-    assert evaluate(spark, geo.geohash("lat", "lng", 4), "lat double, lng double", places) == [None] * 5
+    assert evaluate(
+        spark, geo.geohash("lat", "lng", 4), "lat double, lng double", places
+    ) == [None] * 5

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from perkmill.insights import queries, reach, risk
 from perkmill.insights.queries import LEDGER_CUTOFF, LEDGER_START
+from perkmill.insights.recommendations import recommend_partners
 from perkmill.insights.segments import segment_clients
 from perkmill.marks.feed import read_events
 from perkmill.sources.inputs import read_input
+from perkmill.sources.lookups import Lookups
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from tests.cashback_world import stored
 from tests.support import assert_same, data_dir, frame, records, tuples
@@ -21,24 +23,21 @@ from tests.support import assert_same, data_dir, frame, records, tuples
 LIVE = "FROM cashback_ledger WHERE row_status IS DISTINCT FROM 'D'"
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.1")
-
-
-@pytest.fixture(scope="module")
+@pytest.fixture
 def accruals(folder):
     return records(folder, f"SELECT *, tran_datetime::DATE AS day {LIVE} AND is_return = 0")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def purchases(accruals):
     return [row for row in accruals if row["cli_code"] and row["day"]]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def partners(folder):
-    return {row["code"] for row in records(folder, "FROM lookup_entries WHERE kind = 'partner_rate'")}
+    return {
+        row["code"] for row in records(folder, "FROM lookup_entries WHERE kind = 'partner_rate'")
+    }
 
 
 def area_under_curve(scored, outcome):
@@ -51,7 +50,9 @@ def area_under_curve(scored, outcome):
 def test_active_clients(spark, folder, purchases):
     groups = defaultdict(list)
     for row in purchases:
-        for key in product([row["channel_type"] or "(none)", "(all)"], [f"{row['day']:%Y-%m}", "(all)"]):
+        for key in product(
+            [row["channel_type"] or "(none)", "(all)"], [f"{row['day']:%Y-%m}", "(all)"]
+        ):
             groups[key].append(row["cli_code"])
     expected = [(*key, len(clients), len(set(clients))) for key, clients in groups.items()]
     assert_same(queries.approx_active_clients(spark, folder), expected)
@@ -65,7 +66,9 @@ def test_large_estimates_are_close_and_ignore_repeats(spark):
     )
     ledger = conform(generated, INPUT_SCHEMAS["cashback_ledger"])
     once = tuples(reach.active_clients(ledger), "purchases", "clients")
-    twice = tuples(reach.active_clients(ledger.union(ledger).repartition(5)), "purchases / 2", "clients")
+    twice = tuples(
+        reach.active_clients(ledger.union(ledger).repartition(5)), "purchases / 2", "clients"
+    )
     assert once == twice
     assert all(clients == pytest.approx(true, rel=0.03) for true, clients in once)
     days = [row[2:] for row in tuples(reach.rolling_clients(ledger))]
@@ -80,10 +83,14 @@ def test_rolling_clients(spark, folder, purchases):
         by_day[row["day"]].append(row["cli_code"])
 
     def active(day, span):
-        return len({client for back in range(span) for client in by_day[day - timedelta(days=back)]})
+        return len(
+            {client for back in range(span) for client in by_day[day - timedelta(days=back)]}
+        )
 
     days = pd.date_range(min(by_day), max(by_day)).date
-    expected = [(day, len(by_day[day]), *(active(day, span) for span in (1, 7, 30))) for day in days]
+    expected = [
+        (day, len(by_day[day]), *(active(day, span) for span in (1, 7, 30))) for day in days
+    ]
     assert_same(queries.approx_rolling_clients(spark, folder), expected)
 
 
@@ -105,19 +112,23 @@ def test_amount_quantiles(spark, folder, accruals):
         if (row["amount"] or 0) > 0:
             amounts[row["product_name"] or "(none)"].append(row["amount"])
     result = tuples(queries.approx_amount_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in result} == {name: len(found) for name, found in amounts.items()}
+    assert {row[0]: row[1] for row in result} == {
+        name: len(found) for name, found in amounts.items()
+    }
     for name, count, *estimates in result:
         ranked = list(enumerate(sorted(amounts[name]), 1))
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in {v for rank, v in ranked if abs(rank - quantile * count) <= 0.002 * count + 1}
+            assert estimate in {
+                v for rank, v in ranked if abs(rank - quantile * count) <= 0.002 * count + 1
+            }
 
 
 def test_cost_forecast_is_the_least_squares_fit(spark, folder):
     days = [LEDGER_START + timedelta(days=n) for n in range(122)]
     design = np.array([[*np.eye(7)[day.weekday()], n, day.day] for n, day in enumerate(days)])
     costs = defaultdict(lambda: np.zeros(92))
-    summer = "tran_datetime::DATE BETWEEN '2025-06-01' AND '2025-08-31' AND channel_type IS NOT NULL"
-    for row in records(folder, f"SELECT * {LIVE} AND {summer}"):
+    summer = "tran_datetime::DATE BETWEEN '2025-06-01' AND '2025-08-31'"
+    for row in records(folder, f"SELECT * {LIVE} AND {summer} AND channel_type IS NOT NULL"):
         day_no = (row["tran_datetime"].date() - LEDGER_START).days
         costs[row["channel_type"]][day_no] += float(row["cashback_amount"] or 0)
     expected = {
@@ -129,73 +140,120 @@ def test_cost_forecast_is_the_least_squares_fit(spark, folder):
     assert found == pytest.approx(expected, abs=1e-6)
 
 
-def test_refund_risk_ranks_and_is_calibrated(spark, folder):
-    scored = queries.refund_risk_scores(spark, folder)
-    assert area_under_curve(scored, "refunded") >= 0.72
-    [(predicted, observed)] = tuples(scored, "avg(score)", "avg(int(refunded))")
-    assert predicted == pytest.approx(observed, rel=0.25)
-
-
-def test_churn_risk_ranks(spark, folder):
-    assert area_under_curve(queries.client_churn_scores(spark, folder), "lapsed") >= 0.78
-
-
-def test_top_grade_forecast_ranks(spark, folder):
-    assert area_under_curve(queries.marks_top_grade_forecast(spark, folder), "rewarded") >= 0.75
-
-
 def test_later_ledger_rows_do_not_leak_into_scores(spark):
     ledger = read_input(spark, data_dir(), "cashback_ledger")
     later = f"(to_date(tran_datetime) >= date'{LEDGER_CUTOFF}') IS TRUE"
-    for model, hidden in ((risk.refund_risk, f"{later} AND is_return = 1"), (risk.churn_risk, later)):
-        with_them, without = (model(rows, LEDGER_CUTOFF) for rows in (ledger, ledger.where(f"NOT ({hidden})")))
+    for model, hidden in (
+        (risk.refund_risk, f"{later} AND is_return = 1"),
+        (risk.churn_risk, later),
+    ):
+        with_them, without = (
+            model(rows, LEDGER_CUTOFF) for rows in (ledger, ledger.where(f"NOT ({hidden})"))
+        )
         key = with_them.columns[0]
-        assert dict(tuples(with_them, key, "score")) == pytest.approx(dict(tuples(without, key, "score")))
+        assert dict(tuples(with_them, key, "score")) == pytest.approx(
+            dict(tuples(without, key, "score"))
+        )
 
 
 def test_later_grades_do_not_leak_into_scores(spark):
     events = read_events(read_input(spark, data_dir(), "mark_pages"))
     cutoff = queries.GRADE_CUTOFF
-    altered = events.withColumn("new_score", F.expr(f"IF(action_day >= date'{cutoff}', '10', new_score)"))
-    scores = [dict(tuples(risk.top_grade_chance(e, cutoff), "mark_uuid", "score")) for e in (events, altered)]
+    altered = events.withColumn(
+        "new_score", F.expr(f"IF(action_day >= date'{cutoff}', '10', new_score)")
+    )
+    scores = [
+        dict(tuples(risk.top_grade_chance(e, cutoff), "mark_uuid", "score"))
+        for e in (events, altered)
+    ]
     assert scores[0] == pytest.approx(scores[1])
 
 
 def test_without_any_refund_to_learn_from_all_get_the_base_rate(spark):
     rows = [stored("a", 1, "2025-08-01"), stored("b", 1, "2025-08-02"), stored("c", 1, amount=None)]
-    assert tuples(risk.refund_risk(frame(spark, "cashback_ledger", rows), LEDGER_CUTOFF)) == [("c", False, 0.25)]
-
-
-def test_segments_explain_most_of_the_variance(spark, folder):
-    clients = queries.client_segments(spark, folder).toPandas()
-    axes = np.log(clients[["purchases", "spend"]].astype(float)).assign(idle=clients["idle_days"])
-    standard = (axes - axes.mean()) / axes.std(ddof=0)
-    residual = standard - standard.groupby(clients["segment"]).transform("mean")
-    assert set(clients["segment"]) == set(range(5))
-    assert (residual**2).sum().sum() <= 0.22 * (standard**2).sum().sum()
+    assert tuples(risk.refund_risk(frame(spark, "cashback_ledger", rows), LEDGER_CUTOFF)) == [
+        ("c", False, 0.25)
+    ]
 
 
 @pytest.mark.parametrize(("amounts", "segments"), [([5, 5, 5], 1), ([5, 5, 900], 2)])
 def test_equal_clients_share_a_segment(spark, amounts, segments):
     rows = [stored("r", 1, cli_code=str(n), amount=amount) for n, amount in enumerate(amounts)]
     result = segment_clients(frame(spark, "cashback_ledger", rows), queries.SEGMENT_DATE)
-    assert len(set(tuples(result, "segment"))) == len(set(tuples(result, "spend", "segment"))) == segments
-
-
-def test_recommendations_beat_the_most_popular_partners(spark, folder, purchases, partners):
-    before, after = defaultdict(set), defaultdict(set)
-    for row in purchases:
-        if row["channel_type"] in partners:
-            (before if row["day"] < LEDGER_CUTOFF else after)[row["cli_code"]].add(row["channel_type"])
-    popular = [name for name, _ in Counter(p for known in before.values() for p in known).most_common()]
-    recommended = defaultdict(list)
-    for client, _, partner in tuples(queries.partner_recommendations(spark, folder)):
-        recommended[client].append(partner)
-
-    hits = baseline = 0
-    for client, known in before.items():
-        untried = [partner for partner in popular if partner not in known]
-        assert len(set(recommended[client]) & set(untried)) == len(recommended[client]) == len(untried[:3])
-        hits += bool(after[client] & set(recommended[client]))
-        baseline += bool(after[client] & set(untried[:3]))
-    assert hits >= 1.15 * baseline
+    assert len(set(tuples(result, "segment"))) == len(
+        set(tuples(result, "spend", "segment"))
+    ) == segments
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.refund_risk_scores, queries.client_churn_scores, queries.marks_top_grade_forecast],
+)
+def test_every_odd_row_gets_exactly_one_probability(spark, dirty_folder, query):
+    scored = query(spark, dirty_folder).toPandas()
+    assert len(scored) > 100 and scored.iloc[:, 0].is_unique
+    assert scored["score"].between(0, 1).all()
+
+
+def test_a_client_gets_only_as_many_partners_as_are_left(spark):
+    listed = frame(spark, "lookup_entries", [("partner_rate", code, "GOODS") for code in "ABCDE"])
+    bought = [("1", "A"), ("1", "A"), ("2", "A"), ("2", "B"), ("2", "C"), ("3", "a"), (None, "D")]
+    rows = [stored("r", 1, "2025-08-31", cli_code=c, channel_type=p) for c, p in bought]
+    ledger = frame(spark, "cashback_ledger", [*rows, stored("r", 1, channel_type="E")])
+    result = recommend_partners(ledger, Lookups(listed), LEDGER_CUTOFF)
+    assert tuples(result) == [("1", 1, "B"), ("1", 2, "C")]
+
+
+class TestAccuracy:
+    @pytest.fixture
+    def folder(self):
+        """Only the largest data folder has enough outcomes to measure a model by."""
+        return data_dir("sf0.1")
+
+    def test_refund_risk_ranks_and_is_calibrated(self, spark, folder):
+        scored = queries.refund_risk_scores(spark, folder)
+        assert area_under_curve(scored, "refunded") >= 0.72
+        [(predicted, observed)] = tuples(scored, "avg(score)", "avg(int(refunded))")
+        assert predicted == pytest.approx(observed, rel=0.25)
+
+    def test_churn_risk_ranks(self, spark, folder):
+        assert area_under_curve(queries.client_churn_scores(spark, folder), "lapsed") >= 0.78
+
+    def test_top_grade_forecast_ranks(self, spark, folder):
+        assert area_under_curve(queries.marks_top_grade_forecast(spark, folder), "rewarded") >= 0.75
+
+    def test_segments_explain_most_of_the_variance(self, spark, folder):
+        clients = queries.client_segments(spark, folder).toPandas()
+        axes = np.log(clients[["purchases", "spend"]].astype(float)).assign(
+            idle=clients["idle_days"]
+        )
+        standard = (axes - axes.mean()) / axes.std(ddof=0)
+        residual = standard - standard.groupby(clients["segment"]).transform("mean")
+        assert set(clients["segment"]) == set(range(5))
+        assert (residual**2).sum().sum() <= 0.22 * (standard**2).sum().sum()
+
+    def test_recommendations_beat_the_most_popular_partners(
+        self, spark, folder, purchases, partners
+    ):
+        before, after = defaultdict(set), defaultdict(set)
+        for row in purchases:
+            if row["channel_type"] in partners:
+                (before if row["day"] < LEDGER_CUTOFF else after)[row["cli_code"]].add(
+                    row["channel_type"]
+                )
+        popular = [
+            name for name, _ in Counter(p for known in before.values() for p in known).most_common()
+        ]
+        recommended = defaultdict(list)
+        for client, _, partner in tuples(queries.partner_recommendations(spark, folder)):
+            recommended[client].append(partner)
+
+        hits = baseline = 0
+        for client, known in before.items():
+            untried = [partner for partner in popular if partner not in known]
+            assert len(set(recommended[client]) & set(untried)) == len(recommended[client]) == len(
+                untried[:3]
+            )
+            hits += bool(after[client] & set(recommended[client]))
+            baseline += bool(after[client] & set(untried[:3]))
+        assert hits >= 1.15 * baseline

@@ -43,7 +43,9 @@ def test_unreadable_pages_are_set_aside_whole(spark, tmp_path, odd_pages):
     archive = EventArchive(spark, str(tmp_path))
     for _ in range(2):
         archive.add(odd_pages, "landed")
-    events = tuples(archive.events.read(), "page_id", "event_pos", "mark_uuid", "new_mark", "has_new_mark")
+    events = tuples(
+        archive.events.read(), "page_id", "event_pos", "mark_uuid", "new_mark", "has_new_mark"
+    )
     assert events == [(0, 2, "a", "4.50", True), (0, 4, None, None, True), (1, 0, "b", None, False)]
     assert tuples(archive.unreadable.read(), "page_id") == [(n,) for n in range(3, len(BODIES))]
 
@@ -70,8 +72,12 @@ def test_worked_examples(spark):
         (everyday, "created", {"mark": 10.0}, "BadScore"),
         (everyday, "deleted", {"mark": 10, "markMax": "n/a"}, "BadScore"),
     ]
-    events = [event("u", new, dataTypeChanged=kind, actionType=action) for kind, action, new, _ in cases]
-    events += [event("u", **{field: "other"}) for field in ("dataTypeChanged", "entityType", "actionType")]
+    events = [
+        event("u", new, dataTypeChanged=kind, actionType=action) for kind, action, new, _ in cases
+    ]
+    events += [
+        event("u", **{field: "other"}) for field in ("dataTypeChanged", "entityType", "actionType")
+    ]
     priced = price_events(read_events(pages(spark, page(1, *events))))
     found = tuples(priced, "event_pos", "fault", "new_mark", "cashback_sum", "is_return")
     assert [row[1] or row[2:] for row in found] == [case[-1] for case in cases]
@@ -85,7 +91,10 @@ def test_a_crashed_load_is_repeated_without_loss_or_doubles(spark, loader, monke
         loader.load_after_cursor(landed)
     assert loader.load_after_cursor(landed) == (1, 1)
     loader.load_all(landed)
-    assert tuples(loader.payouts.read(), "mark_uuid", "page_id", "event_pos") == [("a", 1, 1), ("b", 1, 2)]
+    assert tuples(loader.payouts.read(), "mark_uuid", "page_id", "event_pos") == [
+        ("a", 1, 1),
+        ("b", 1, 2),
+    ]
     assert tuples(loader.errors.read(), "page_id", "event_pos", "error_message") == [
         (1, 0, "BadScore"),
         (1, 3, "IntegrityError"),
@@ -94,13 +103,25 @@ def test_a_crashed_load_is_repeated_without_loss_or_doubles(spark, loader, monke
 
 
 def test_a_range_load_picks_up_what_the_cursor_skipped(spark, loader):
-    times = {"a": "07T23:59:59.999999", "b": "08T00:00:00.0", "c": "10T05:00:00.0", "d": "10T05:00:00.000001"}
-    late = page(2, *[event(uuid, when=f"2025-09-{time}Z") for uuid, time in times.items()], event("z"))
+    times = {
+        "a": "07T23:59:59.999999",
+        "b": "08T00:00:00.0",
+        "c": "10T05:00:00.0",
+        "d": "10T05:00:00.000001",
+    }
+    late = page(
+        2, *[event(uuid, when=f"2025-09-{time}Z") for uuid, time in times.items()], event("z")
+    )
     loader.load_after_cursor(pages(spark, page(1, event("m"))))
     loader.load_after_cursor(pages(spark, page(1, event("m")), late))
     for _ in range(2):
         loader.load_range(pages(spark, late), datetime(2025, 9, 10, 5))
-    assert tuples(loader.payouts.read(), "mark_uuid", "run_no") == [("b", 3), ("c", 3), ("m", 1), ("z", 2)]
+    assert tuples(loader.payouts.read(), "mark_uuid", "run_no") == [
+        ("b", 3),
+        ("c", 3),
+        ("m", 1),
+        ("z", 2),
+    ]
     assert loader.errors.read().count() == 0
 
 
@@ -113,10 +134,14 @@ def test_a_backfill_takes_only_the_named_students(spark, loader):
 
 def test_late_or_repeated_changes_neither_overwrite_nor_revive_a_grade(spark, tmp_path):
     def change(uuid, grade, day, mark, action="updated"):
-        return event(uuid, {"mark": mark}, f"2025-09-0{day}T00:00:00Z", entityId=grade, actionType=action)
+        return event(
+            uuid, {"mark": mark}, f"2025-09-0{day}T00:00:00Z", entityId=grade, actionType=action
+        )
 
     first = page(1, change("a", "kept", 5, 7), change("b", "gone", 5, 7, "deleted"))
-    second = page(2, change("c", "kept", 4, 1), change("A", "kept", 9, 2), change("d", "gone", 4, 3))
+    second = page(
+        2, change("c", "kept", 4, 1), change("A", "kept", 9, 2), change("d", "gone", 4, 3)
+    )
     book = GradeBook(spark, str(tmp_path))
     for load in (first, second, first):
         book.merge(read_events(pages(spark, load)))

@@ -96,8 +96,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    folder = data_dir()
+def test_query_matches_its_sql(spark, folder, query):
     expected = connect(folder).sql(STATEMENTS[query]).to_arrow_table()
     result = query(spark, folder)
     if "change_date" not in expected.column_names:

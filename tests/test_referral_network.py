@@ -8,7 +8,7 @@ import pytest
 from perkmill.operators.components import connected_components, strong_components
 from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.referrals import network, queries
-from tests.support import assert_same, data_dir, frame, records, settings
+from tests.support import assert_same, frame, records, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 GOOD_LINKS = """SELECT DISTINCT customer_id_hi AS a, customer_id AS b FROM referral_records
@@ -29,7 +29,12 @@ def edges():
 def as_links(spark, edges):
     """Links that come in the order of ``edges``, beside some that must be ignored."""
     rows = [
-        {"customer_id_hi": a, "customer_id": b, "created_at": f"{2000 + n}-01-01", "is_error": False}
+        {
+            "customer_id_hi": a,
+            "customer_id": b,
+            "created_at": f"{2000 + n}-01-01",
+            "is_error": False,
+        }
         for n, (a, b) in enumerate([*edges, (None, edges[0][0]), (edges[0][0], None)])
     ]
     rows += [{"customer_id_hi": -1, "customer_id": -2, "is_error": flag} for flag in (True, None)]
@@ -132,23 +137,28 @@ def test_downlines(spark, edges):
 
 
 class TestOnTheDataFolder:
-    def pairs(self, sql):
-        return [tuple(row.values()) for row in records(data_dir(), sql)]
+    def pairs(self, folder, sql):
+        return [tuple(row.values()) for row in records(folder, sql)]
 
-    def test_rings(self, spark):
-        assert_same(queries.referral_rings(spark, data_dir()), rings_of(self.pairs(GOOD_LINKS)))
+    def test_rings(self, spark, folder):
+        assert_same(queries.referral_rings(spark, folder), rings_of(self.pairs(folder, GOOD_LINKS)))
 
-    def test_influence(self, spark):
-        assert_same(queries.referral_influence(spark, data_dir()), influence_of(self.pairs(GOOD_LINKS)))
+    def test_influence(self, spark, folder):
+        assert_same(
+            queries.referral_influence(spark, folder), influence_of(self.pairs(folder, GOOD_LINKS))
+        )
 
-    def test_networks(self, spark):
+    def test_networks(self, spark, folder):
         ties = self.pairs(
+            folder,
             f"""SELECT DISTINCT least(a, b), greatest(a, b) FROM (
                     SELECT x.iin AS a, y.iin AS b FROM ({GOOD_LINKS}) l
                     JOIN app_customers x ON x.id = l.a JOIN app_customers y ON y.id = l.b
                     UNION SELECT agent_iin, referral_iin FROM partner_referrals WHERE delivery
-                ) WHERE a != b"""
+                ) WHERE a != b""",
         )
         contacts = Counter(person for tie in ties for person in tie)
-        expected = [(iin, min(net), len(net), contacts[iin]) for iin, net in islands_of(ties).items()]
-        assert_same(queries.referral_networks(spark, data_dir()), expected)
+        expected = [
+            (iin, min(net), len(net), contacts[iin]) for iin, net in islands_of(ties).items()
+        ]
+        assert_same(queries.referral_networks(spark, folder), expected)

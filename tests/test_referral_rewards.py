@@ -18,7 +18,9 @@ AGENT, REFERRED = REFERRALS.agent_event, REFERRALS.referred_event
 @pytest.fixture
 def customers(spark):
     rows = [(1, "ann", "A", "Ann", "X"), (2, "bo", "B", "Bo", None), (3, "bo", "Bb", "Bo", "Y")]
-    return frame(spark, "app_customers", [*rows, (4, "cy", "C", "Cy", "Z"), (5, "di", "D", "Di", "Z")])
+    return frame(
+        spark, "app_customers", [*rows, (4, "cy", "C", "Cy", "Z"), (5, "di", "D", "Di", "Z")]
+    )
 
 
 @pytest.fixture
@@ -33,13 +35,19 @@ def people(spark, customers):
 
 
 def referrals(spark, *rows):
-    staged = [(n, agent, other, REFERRALS.partner_programme, done, True) for n, agent, other, done in rows]
+    staged = [
+        (n, agent, other, REFERRALS.partner_programme, done, True) for n, agent, other, done in rows
+    ]
     return frame(spark, "partner_referrals", staged * 2)
 
 
 def test_every_account_of_both_sides_is_rewarded_once(spark, customers, people):
     staged = referrals(
-        spark, (1, "ann", "bo", True), (2, "ann", "ann", None), (3, "cy", "di", True), (4, "ann", None, True)
+        spark,
+        (1, "ann", "bo", True),
+        (2, "ann", "ann", None),
+        (3, "cy", "di", True),
+        (4, "ann", None, True),
     )
     earned = earned_rewards(staged, customers, people)
     assert tuples(earned.drop("cashback_amount")) == [
@@ -65,7 +73,9 @@ def test_a_merge_is_atomic_and_follows_only_changes_of_status(spark, tmp_path, c
         (1, False, 0, RUN_TIME),
         (None, None, 2, RUN_TIME),
     ]
-    stored = [(n, 1, f"id-{n}", BEFORE, "old", "Old", "other", 5, case[0]) for n, case in enumerate(cases)]
+    stored = [
+        (n, 1, f"id-{n}", BEFORE, "old", "Old", "other", 5, case[0]) for n, case in enumerate(cases)
+    ]
     staged = [(n, "ann", "cy", case[1]) for n, case in enumerate(cases)]
     earned = earned_rewards(referrals(spark, *staged, (9, "ann", "cy", None)), customers, people)
     table = RewardTable(spark, str(tmp_path))
@@ -88,7 +98,13 @@ def test_a_merge_is_atomic_and_follows_only_changes_of_status(spark, tmp_path, c
 def test_the_history_is_a_view_that_publishing_replaces(spark):
     link = {"kind": "link", "customer_id": 2, "is_error": False}
     records = [
-        {**link, "trn_id": "first", "customer_id_hi": 1, "fio_agent": "Ann", "is_cashback_f_invite": False},
+        {
+            **link,
+            "trn_id": "first",
+            "customer_id_hi": 1,
+            "fio_agent": "Ann",
+            "is_cashback_f_invite": False,
+        },
         {**link, "trn_id": "second"},
         {"kind": "txn", "trn_id": "t", "cust_id": 2, "loyalty_status": 1, "fio": "Own"}
         | {"refer_type": REFERRALS.activation_type},
@@ -100,7 +116,8 @@ def test_the_history_is_a_view_that_publishing_replaces(spark):
     for published in ([], records * 2):
         history = reward_history(frame(spark, "referral_records", published), partner, lookups)
         publish_history(history, "some_history")
-    assert tuples(spark.sql("SELECT trn_id, loyalty_status, refer_type, fio FROM some_history")) == [
+    shown = spark.sql("SELECT trn_id, loyalty_status, refer_type, fio FROM some_history")
+    assert tuples(shown) == [
         ("first", 1, REFERRALS.activation_type, "Ann"),
         ("first", 3, None, None),
         ("p", 2, "2", "😀" * 200),

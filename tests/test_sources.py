@@ -63,7 +63,9 @@ class TestAppendTable:
             table.append(frame(spark, "cashback_ledger", [stored("R", 5, when)]))
             table.register(name)
         assert tuples(spark.table(name), "month_key") == [("2025-06",), ("2025-06",), ("undated",)]
-        assert "PartitionFilters: [isnotnull(month_key" in plan_of(table.read().where("month_key = ''"))
+        assert "PartitionFilters: [isnotnull(month_key" in plan_of(
+            table.read().where("month_key = ''")
+        )
 
 
 def test_a_keyed_table_keeps_the_latest_rows_across_compaction(spark, tmp_path):
@@ -81,7 +83,19 @@ def test_a_keyed_table_keeps_the_latest_rows_across_compaction(spark, tmp_path):
 
 class TestFiles:
     def test_csv_keeps_any_text(self, spark, tmp_path):
-        texts = ["", None, " padded ", 'a "b", c', "back\\", '\\"', "\\N", "null", "#", "é😀", "x" * 50_000]
+        texts = [
+            "",
+            None,
+            " padded ",
+            'a "b", c',
+            "back\\",
+            '\\"',
+            "\\N",
+            "null",
+            "#",
+            "é😀",
+            "x" * 50_000,
+        ]
         texts += ["one\ntwo", "one\r\ntwo", "one\rtwo", "\n", '"', '""', "\t"]
         rows = frame(spark, PAIRS, enumerate(texts))
         write_csv(rows.repartition(2), str(tmp_path / "csv"))
@@ -111,7 +125,9 @@ class TestDatabase:
 
     @pytest.fixture
     def database(self, spark):
-        return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=4)
+        return Database(
+            spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=4
+        )
 
     @pytest.fixture
     def ledger(self, spark):

@@ -27,7 +27,9 @@ def run(spark, tmp_path):
 
         for rows in deliveries:
             number = next(numbers)
-            frame(spark, kind.source_table, rows).write.parquet(str(tmp_path / "inbox" / str(number)))
+            frame(spark, kind.source_table, rows).write.parquet(
+                str(tmp_path / "inbox" / str(number))
+            )
             if number == 0:
                 doomed = job()
                 doomed.store = lambda *batch: crash(kind.store(doomed, *batch))
@@ -55,7 +57,10 @@ def test_a_late_reversal_reopens_its_month(spark, run):
 
 
 def test_an_hour_continues_across_batches(run):
-    second = [call(2, at("10:59:59"), is_reverse=1), call(3, at("11:00"), iin=None, company_name=None)]
+    second = [
+        call(2, at("10:59:59"), is_reverse=1),
+        call(3, at("11:00"), iin=None, company_name=None),
+    ]
     assert tuples(run(PartnerHoursStream, [call(1, at("10:00"))], second).result()) == [
         (at("10:00"), "SHOP", 0, 1, 1, 0, 1000, 1000),
         (at("11:00"), "(none)", 0, 0, 0, 1, 0, 0),
@@ -64,7 +69,11 @@ def test_an_hour_continues_across_batches(run):
 
 def test_sessions_grow_and_a_late_call_joins_two(run):
     first = [call(1, at("10:00")), call(2, at("10:30")), call(3, at("11:20"))]
-    second = [call(4, at("11:50:00.000001")), call(5, at("10:55"), refer=None), call(6, at("09:45"))]
+    second = [
+        call(4, at("11:50:00.000001")),
+        call(5, at("10:55"), refer=None),
+        call(6, at("09:45")),
+    ]
     assert tuples(run(SessionStream, first, second).result()) == [
         ("ann", at("09:45"), at("11:20"), 5, 1, 4, 0, 4000),
         ("ann", at("11:50:00.000001"), at("11:50:00.000001"), 1, 0, 1, 0, 1000),
@@ -88,7 +97,12 @@ def test_late_deliveries_are_counted_and_not_passed_on(run):
 
 def test_a_reward_is_stored_as_unsettled_once_its_week_is_over(run):
     def reward(trn_id, day):
-        return {"kind": "txn", "trn_id": trn_id, "invitation_date": f"2025-09-{day}", "loyalty_status": 1}
+        return {
+            "kind": "txn",
+            "trn_id": trn_id,
+            "invitation_date": f"2025-09-{day}",
+            "loyalty_status": 1,
+        }
 
     def payout(trn_id, day):
         settled = {"kind": "settlement", "rrn": "REFERRAL", "status": "11"}
@@ -97,14 +111,19 @@ def test_a_reward_is_stored_as_unsettled_once_its_week_is_over(run):
     first = [reward("in time", "01"), reward("in time", "01"), reward("too late", "01")]
     second = [payout("in time", "08"), payout("in time", "08"), payout("too late", "08 00:00:01")]
     job = run(SettlementStream, first, [*second, reward("waiting", "20"), payout("stray", "20")])
-    assert tuples(job.decided.read(), "trn_id", "settled") == [("in time", True), ("too late", False)]
+    assert tuples(job.decided.read(), "trn_id", "settled") == [
+        ("in time", True),
+        ("too late", False),
+    ]
     assert tuples(job.result(), "trn_id") == [("in time",), ("too late",), ("waiting",)]
 
 
 def test_an_older_reading_does_not_replace_a_newer_one(spark, run):
     venues = frame(spark, "restaurants", [(1, "A", "X", 10.0, 10.0), (2, "A", "X", 50.0, 50.0)] * 2)
     first = [(10.01, 10.0, None, 20.0, "2025-09-02")]
-    second = [(10.0, 10.0, None, degrees, f"2025-09-0{day}") for degrees, day in ((18.0, 2), (40.0, 1))]
+    second = [
+        (10.0, 10.0, None, degrees, f"2025-09-0{day}") for degrees, day in ((18.0, 2), (40.0, 1))
+    ]
     job = run(VenueWeatherStream, first, second, static=[venues])
     assert tuples(job.result(), "id", "weather_date", "min_c", "max_c") == [
         (1, date(2025, 9, 2), 18.0, 20.0),
