@@ -29,8 +29,9 @@ def with_group_mean(
     null keys. A row's own value is left out, so rows to learn from look like rows to score.
     """
     groups = rows.groupBy(key).agg(F.expr(f"sum({value}) AS _sum"), F.expr(f"count({value}) AS _n"))
-    mean = f"""(coalesce(_sum, 0) - coalesce({value}, 0) + {prior * prior_rows!r}D)
-               / (coalesce(_n, 0) - int({value} IS NOT NULL) + {prior_rows})"""
+    others = f"""(_sum - coalesce({value}, 0) + {prior * prior_rows!r}D)
+                 / (_n - int({value} IS NOT NULL) + {prior_rows})"""
+    mean = f"coalesce({others}, {prior!r}D)"
     return skew_join(rows, groups, key).withColumn(name, F.expr(mean)).drop("_sum", "_n")
 
 

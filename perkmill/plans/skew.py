@@ -19,7 +19,7 @@ from perkmill.session import is_local
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.perkmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 200_000
 
 _SMALL_BYTES_PER_CORE = 16 * 2**20
 
@@ -92,8 +92,13 @@ def spread(rows: DataFrame) -> DataFrame:
     Small files hold too few row groups to keep the cores busy. Larger inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if int(str(size)) < cores * _SMALL_BYTES_PER_CORE else rows
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for a scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -36,13 +36,20 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def create_temporary_child(self, prefix: str) -> str:
-        """Make a new subfolder with a unique name, to be removed when the application ends."""
-        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
-        child = self._hadoop_path(path)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
+        """Make a subfolder with a new, unique name, to be removed when the application ends."""
+        path = self._create_child(prefix)
+        self._files.deleteOnExit(self._hadoop_path(path))
         return path
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new, unique name, and remove it again when the block ends."""
+        path = self._create_child(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+
     def move_to(self, path: str) -> None:
         """Rename the folder to ``path``, which must not exist yet."""
         target = self._hadoop_path(path)
@@ -51,6 +58,11 @@ class Folder:
         if not self._files.rename(self._location, target):
             raise OSError(f"could not move {self.path} to {path}")
 
+    def _create_child(self, prefix: str) -> str:
+        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(path))
+        return path
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach.
@@ -63,14 +75,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders of a block when it ends, for work whose results are stored."""
-    folder = Folder(spark, scratch_folder(spark, "scope"))
-    folder.create()
-    token = _scope_folder.set(folder.path)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        folder._files.delete(folder._location, True)
+    with Folder(spark, _run_folder(spark)).temporary_child("scope") as path:
+        token = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def _run_folder(spark: SparkSession) -> str:

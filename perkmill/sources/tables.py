@@ -54,10 +54,11 @@ class _Loads:
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {name!r}")
         finished = self.load_names()
         if name not in finished:
-            staging = Folder(self.spark, f"{self.folder.path}/_staging-{uuid.uuid4().hex}")
             shaped = rows.selectExpr(*self.schema.names).to(self.schema)
-            shaped.write.parquet(staging.path, partitionBy=self.partition_by or None)
-            staging.move_to(f"{self.folder.path}/load={len(finished):09d}.{name}")
+            target = f"{self.folder.path}/load={len(finished):09d}.{name}"
+            with self.folder.temporary_child("_staging") as staging:
+                shaped.write.parquet(f"{staging}/rows", partitionBy=self.partition_by or None)
+                Folder(self.spark, f"{staging}/rows").move_to(target)
         return name
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

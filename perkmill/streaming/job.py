@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from perkmill.plans.skew import SHUFFLE_PARTITIONS, fixed_partitions
+from perkmill.plans.skew import SHUFFLE_PARTITIONS
+from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder, scratch_scope
 from perkmill.sources.schemas import INPUT_SCHEMAS
 
@@ -53,8 +54,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has worked out so far."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for files every ``interval``, such as ``"1 minute"``, or just once without it."""
+    def start(
+        self, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for files every ``interval``, such as ``"1 minute"``, or just once without it.
+
+        The first start fixes the number of ``state_partitions`` for good. It defaults to the
+        session's shuffle partitions, which is also the only place that Spark takes it from.
+        """
         Folder(self.spark, self.inbox).create()
         rows = self.spark.readStream.schema(INPUT_SCHEMAS[self.source_table]).parquet(
             self.inbox, recursiveFileLookup=True
@@ -67,17 +74,13 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        # A query takes its number of state stores from the session at the moment it starts.
-        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(self.spark))
-        try:
+        sized = {SHUFFLE_PARTITIONS: state_partitions} if state_partitions else {}
+        with changed_settings(self.spark, sized):
             return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.times import epoch_micros
+from perkmill.plans.skew import estimated_bytes, fixed_partitions
 from perkmill.sources.folders import Folder
 from perkmill.streaming.job import StreamJob
 
 _PART = "replay_delivery"
+_BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
 def replay(job: StreamJob, rows: DataFrame, time: str | None = None, deliveries: int = 3) -> None:
@@ -19,16 +23,22 @@ def replay(job: StreamJob, rows: DataFrame, time: str | None = None, deliveries:
     first; without it rows are dealt out evenly. The job stops after every delivery and resumes from
     its checkpoint for the next.
     """
-    staging = Folder(job.spark, job.folder).create_temporary_child("_replay")
     numbered = rows.withColumn(_PART, _delivery_number(rows, time, deliveries))
-    numbered.write.parquet(staging, mode="append", partitionBy=_PART)
-    staged = Folder(job.spark, staging).names()
-    landing = Folder(job.spark, f"{job.inbox}/{staging.rpartition('/_')[2]}")
+    landing = Folder(job.spark, f"{job.inbox}/replay-{uuid.uuid4().hex}")
     landing.create()
-    for number in range(deliveries):
-        if f"{_PART}={number}" in staged:
-            Folder(job.spark, f"{staging}/{_PART}={number}").move_to(f"{landing.path}/{number}")
-            job.catch_up()
+    with Folder(job.spark, job.folder).temporary_child("_replay") as staging:
+        numbered.write.parquet(staging, mode="append", partitionBy=_PART)
+        for number in range(deliveries):
+            delivery = Folder(job.spark, f"{staging}/{_PART}={number}")
+            if delivery.names():
+                delivery.move_to(f"{landing.path}/{number}")
+                job.catch_up(_state_partitions(rows))
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """Fewer than usual for a small table, since each writes files of its own in every batch."""
+    wanted = 2 + estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION
+    return min(wanted, fixed_partitions(rows.sparkSession))
 
 
 def _delivery_number(rows: DataFrame, time: str | None, deliveries: int) -> Column:

@@ -12,10 +12,11 @@ from perkmill.cashback.responses import journal_responses
 from perkmill.ledger.rows import BOOKED_COLUMNS
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import HOT_KEY_ROWS
+from perkmill.session import changed_settings
 from perkmill.streaming.queries import stream_cashback_ledger
 from tests.call_model import CallModel, percent_of
 from tests.cashback_world import call, modelled, programme, random_log, stored
-from tests.support import assert_same, data_dir, frame, records, settings, tuples
+from tests.support import assert_same, data_dir, frame, records, tuples
 
 LEDGER_ROW = ("request_id", *BOOKED_COLUMNS)
 ANSWER = ("request_id", "status", "cashback_amount", "cashback_percent", "daily_avl", "avl")
@@ -49,7 +50,7 @@ def test_a_dirty_log_follows_the_model(spark, seed):
 
 def test_slicing_busy_clients_changes_nothing(spark):
     requests, ledger = random_log(3)
-    with settings(spark, {HOT_KEY_ROWS: 200}):
+    with changed_settings(spark, {HOT_KEY_ROWS: 200}):
         journal = journal_of(spark, process_log, requests, ledger)
     assert_follows_model(journal, modelled(requests, ledger))
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.functions import geo, jsontext, money, text, times
-from tests.support import frame, settings, tuples
+from perkmill.session import changed_settings
+from tests.support import frame, tuples
 
 
 def evaluate(spark, column, schema, rows):
@@ -54,7 +55,7 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
     skipped_by_summer_time = datetime(2025, 3, 9, 2, 30, 0, 123456)
     written = ["2025-03-09T02:30:00.123456Z", "2025-03-09 02:30:00.123456"]
     written += ["2025-03-09T07:30:00.123456+05:00", "0000-00-00 00:00:00", "2025", None]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         parsed = evaluate(spark, times.parse_instant("t"), "t string", written)
         clocks = frame(spark, "clock timestamp_ntz", [(skipped_by_summer_time,)])
         there = clocks.withColumn("instant", times.utc_instant("clock"))

@@ -5,12 +5,13 @@ import re
 from perkmill.cashback import queries as cashback
 from perkmill.ledger import queries as ledger
 from perkmill.marks import queries as marks
+from perkmill.session import changed_settings
 from perkmill.venues import queries as venues
-from tests.support import data_dir, plan_of, settings
+from tests.support import data_dir, plan_of
 
 
 def full_plan(spark, query):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         return plan_of(query(spark, data_dir("sf0.001")))
 
 

@@ -20,7 +20,7 @@ from perkmill.streaming import queries as streams
 from perkmill.streaming import sql as streams_sql
 from perkmill.venues import queries as venues
 from perkmill.venues import sql as venues_sql
-from tests.support import assert_same, connect, data_dir, plan_of
+from tests.support import assert_same, connect, plan_of
 
 STATEMENTS = {
     cashback.cashback_screen: cashback_sql.SCREENED_CALLS,

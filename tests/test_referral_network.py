@@ -8,7 +8,8 @@ import pytest
 from perkmill.operators.components import connected_components, strong_components
 from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.referrals import network, queries
-from tests.support import assert_same, frame, records, settings
+from perkmill.session import changed_settings
+from tests.support import assert_same, frame, records
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 GOOD_LINKS = """SELECT DISTINCT customer_id_hi AS a, customer_id AS b FROM referral_records
@@ -94,13 +95,13 @@ def ancestry_of(edges):
 
 
 def test_components_when_edges_are_spread_over_tasks(spark, edges):
-    with settings(spark, MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         result = connected_components(frame(spark, "source bigint, target bigint", edges))
     assert_same(result, [(node, min(island)) for node, island in islands_of(edges).items()])
 
 
 def test_cycles_in_islands_too_large_for_a_task(spark, edges):
-    with settings(spark, {HOT_KEY_ROWS: 60}):
+    with changed_settings(spark, {HOT_KEY_ROWS: 60}):
         result = strong_components(frame(spark, "source bigint, target bigint", edges))
     assert_same(result, [(node, ring) for node, ring, size, _ in rings_of(edges) if size > 1])
 

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from perkmill.session import changed_settings
 from perkmill.streaming.cashback import UsageStream
 from perkmill.streaming.marks import PayoutStream, UniqueEventStream
 from perkmill.streaming.referrals import SettlementStream
@@ -13,7 +14,7 @@ from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
 from perkmill.streaming.weather import VenueWeatherStream
 from tests.cashback_world import call, programme, stored
 from tests.feed_world import event, page
-from tests.support import crash, frame, settings, tuples
+from tests.support import crash, frame, tuples
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def run(spark, tmp_path):
             job().catch_up()
         return job()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield feed
 
 
