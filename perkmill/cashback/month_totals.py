@@ -34,8 +34,9 @@ def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
     """One row per client and month of purchase, starting every month from an empty budget.
 
     A purchase is the first posting of a reference. It is ordinary if it has a positive amount, a
-    date and complete terms, and involves neither an eco card nor the capped partner. Running sums
-    cannot price these, because people in different tiers may share one client code and its budget.
+    date and complete terms, and involves neither an eco card nor the capped partner. Bonuses play
+    no part. Running sums cannot price these purchases, because people in different tiers may share
+    one client code and its budget.
     """
     postings = screen(requests, programme).where("mode = 'post'")
     firsts = first_per_key(postings.selectExpr(*_PURCHASE), ["refer"], ["request_ts", "request_id"])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.programme import Programme
 from perkmill.catalog import named_queries
+from perkmill.config import GeoSettings
 from perkmill.ledger.exchange import pull_ledger, push_ledger
 from perkmill.ledger.store import LedgerTable
 from perkmill.marks.feed import LOOK_BACK_DAYS
@@ -89,7 +90,10 @@ def _sync_referrals(spark: SparkSession, args: Namespace) -> None:
 def _enrich_venues(spark: SparkSession, args: Namespace) -> None:
     """Enrich venues from CSV files with weather, and store them by geohash."""
     lookups = Lookups(read_as(spark, args.lookups, "lookup_entries"))
-    enrich_venue_files(spark, args.venues, args.weather, lookups, args.output, args.save_mode)
+    settings = GeoSettings(folder_length=args.folder_length)
+    enrich_venue_files(
+        spark, args.venues, args.weather, lookups, args.output, args.save_mode, settings
+    )
 
 
 def _exchange_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +179,7 @@ def _parser() -> ArgumentParser:
     enrich.add_argument(
         "--save-mode", choices=["errorifexists", "overwrite"], default="errorifexists"
     )
+    enrich.add_argument("--folder-length", type=int, help="split by this much of the geohash only")
 
     exchange = command(
         "exchange-ledger",

@@ -80,9 +80,14 @@ class ReferralCodes:
 
 @dataclass(frozen=True)
 class GeoSettings:
-    """Geohash length of a weather cell, and the location used when nothing better is known."""
+    """Geohash length of a weather cell, and the location used when nothing better is known.
+
+    With ``folder_length``, enriched venues are stored by that many leading characters of their
+    cell, which makes fewer and larger files than a folder per cell.
+    """
 
     cell_length: int = 4
+    folder_length: int | None = None
     default_latitude: float = 40.7306
     default_longitude: float = -73.9352
 

@@ -57,7 +57,9 @@ def monthly_statements(ledger: DataFrame) -> DataFrame:
 def partner_rollup(ledger: DataFrame) -> DataFrame:
     """Cost and reach by month, partner and product (``detail`` 3), with subtotals down to 0.
 
-    Rows are first added up per client, so that the rollup multiplies those sums and not the ledger.
+    Exact client counts usually make a rollup repeat its input for every level. Here each client's
+    groups are sorted instead, which shows the coarsest level at which a group is new to the client.
+    The client counts in that group from that level down, and such counts simply add up.
     """
     levels = {
         "month_key": month_key("tran_datetime"),
@@ -76,18 +78,22 @@ def partner_rollup(ledger: DataFrame) -> DataFrame:
             total("cashback_amount").alias("net_cashback"),
         )
     )
-    sums = ("spend", "refunded", "net_cashback")
+    in_order = f"OVER (PARTITION BY cli_code ORDER BY {', '.join(levels)})"
+    new_from = f"""CASE WHEN cli_code IS NULL THEN NULL
+                        WHEN lag(month_key) {in_order} IS NULL THEN 0
+                        WHEN lag(month_key) {in_order} != month_key THEN 1
+                        WHEN lag(channel_type) {in_order} != channel_type THEN 2
+                        ELSE 3 END"""
+    counts = [F.expr(f"sum({name}) AS {name}") for name in ("purchases", "refunds")]
+    sums = [total(name).alias(name) for name in ("spend", "refunded", "net_cashback")]
+    shown = [f"IF(detail > {n}, {name}, '{ALL_LABEL}') AS {name}" for n, name in enumerate(levels)]
     return (
-        per_client.rollup(*levels)
-        .agg(
-            F.expr(f"{len(levels)} - bit_count(grouping_id()) AS detail"),
-            F.expr("sum(purchases) AS purchases"),
-            F.expr("sum(refunds) AS refunds"),
-            F.expr("count(DISTINCT cli_code) AS clients"),
-            *[total(name).alias(name) for name in sums],
-        )
-        .fillna(ALL_LABEL, subset=list(levels))
-        .selectExpr("detail", *levels, "purchases", "refunds", "clients", *sums)
+        per_client.withColumn("new_from", F.expr(new_from))
+        .groupBy(*levels, "new_from")
+        .agg(F.expr("count(*) AS clients"), *counts, *sums)
+        .selectExpr("*", f"explode(sequence(0, {len(levels)})) AS detail")
+        .groupBy("detail", *map(F.expr, shown))
+        .agg(*counts, F.expr("sum(IF(new_from <= detail, clients, 0)) AS clients"), *sums)
     )
 
 

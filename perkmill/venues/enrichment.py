@@ -87,7 +87,13 @@ def enrich_venue_files(
     )
     if enriched_rows != venue_rows:
         raise RowCountChanged(f"{venue_rows} venue rows became {enriched_rows}")
-    write_partitioned(enriched, output_folder, "geohash", save_mode)
+    if settings.folder_length is None:
+        write_partitioned(enriched, output_folder, "geohash", save_mode)
+    else:
+        by_region = enriched.selectExpr(
+            "*", f"left(geohash, {settings.folder_length}) AS geoprefix"
+        )
+        write_partitioned(by_region, output_folder, "geoprefix", save_mode)
     return enriched
 
 

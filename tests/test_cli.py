@@ -104,6 +104,9 @@ def test_enriching_again_leaves_no_stale_cells_and_passes_columns_through(spark,
         ("Lost", "UZ", None, None, None, None, None),
         ("Two\nLines", "KZ", 2.0, "s0kg", "2025-09-02", "mast 4", 4),
     ]
+    folders["output"] = tmp_path / "coarse"
+    run("enrich-venues", venues=tmp_path / "venues.csv", folder_length=2, **folders)
+    assert (tmp_path / "coarse" / "geoprefix=s0").is_dir()
 
 
 def test_stream_catches_up_and_stops(spark, tmp_path):

@@ -38,9 +38,9 @@ def test_running_usage_shuffles_the_ledger_once_for_all_its_windows(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(cli_code", plan)) == 1
 
 
-def test_the_rollup_expands_sums_and_not_ledger_rows(spark):
-    above_scan = full_plan(spark, ledger.ledger_partner_rollup).partition("Expand")[2]
-    assert "Exchange" in above_scan
+def test_the_rollup_scans_the_ledger_once_and_never_expands_it(spark):
+    plan = full_plan(spark, ledger.ledger_partner_rollup)
+    assert len(scans_of(plan, "cashback_ledger")) == 1 and "Expand" not in plan
 
 
 def test_geohashes_need_neither_python_nor_a_shuffle(spark):

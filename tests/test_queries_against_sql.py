@@ -14,8 +14,10 @@ from perkmill.ledger import queries as ledger
 from perkmill.ledger import sql as ledger_sql
 from perkmill.marks import queries as marks
 from perkmill.marks import sql as marks_sql
+from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.referrals import queries as referrals
 from perkmill.referrals import sql as referrals_sql
+from perkmill.session import changed_settings
 from perkmill.streaming import queries as streams
 from perkmill.streaming import sql as streams_sql
 from perkmill.venues import queries as venues
@@ -103,3 +105,22 @@ def test_query_matches_its_sql(spark, folder, query):
         result = result.drop("change_date")
     assert_same(result, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+# For each query that goes through a key's rows in order, a size that its busiest keys exceed.
+HOT_ABOVE = {
+    cashback.cashback_month_totals: 30,
+    cashback.cashback_retry_detect: 30,
+    cashback.ledger_running_usage: 30,
+    marks.marks_chain_breaks: 3,
+    marks.marks_payout_corrections: 3,
+    referrals.referral_invitee_value: 30,
+}
+
+
+@pytest.mark.parametrize("query", HOT_ABOVE, ids=lambda query: query.__name__)
+def test_slicing_hot_keys_changes_no_result(spark, dirty_folder, query):
+    with changed_settings(spark, {HOT_KEY_ROWS: HOT_ABOVE[query]}):
+        result = query(spark, dirty_folder)
+    assert any("/slices-" in path for path in result.inputFiles())
+    assert_same(result, connect(dirty_folder).sql(STATEMENTS[query]).to_arrow_table())
