@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perkmill.cashback.programme import Programme
 from perkmill.functions.jsontext import with_strict_json
 from perkmill.functions.text import whole_number
-from perkmill.plans.skew import spread
+from perkmill.plans.sizing import spread
 
 
 def call_kind() -> Column:

@@ -34,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line ``argv``, or that of this process."""
     args = _parser().parse_args(argv)
     if args.run is None:
-        for name, query in named_queries().items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(f).splitlines()[0] for name, f in named_queries().items()}
+        print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))
     else:
         args.run(SparkSession.getActiveSession() or build_session(f"perkmill {args.command}"), args)
 

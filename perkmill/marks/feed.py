@@ -10,7 +10,7 @@ from perkmill.functions.text import whole_number
 from perkmill.functions.times import parse_date, parse_instant, utc_clock
 from perkmill.operators.keyed import first_per_key
 from perkmill.plans.barriers import with_column_once
-from perkmill.plans.skew import spread
+from perkmill.plans.sizing import spread
 
 # The fields of a feed event. All are read as text, because the feed may quote its numbers.
 EVENT_SCHEMA = """

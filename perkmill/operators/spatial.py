@@ -21,15 +21,16 @@ from perkmill.functions.geo import EARTH_RADIUS_KM
 from perkmill.operators.components import connected_components
 from perkmill.operators.keyed import having_key, lacking_key, union_all
 from perkmill.plans.lineage import materialize, materialize_counted
-from perkmill.plans.skew import fixed_partitions, skew_join
+from perkmill.plans.sizing import broadcast_if_small, fixed_partitions
+from perkmill.plans.skew import skew_join
 
 AXES = ("x", "y", "z")
 
 _CUTS_PER_AXIS = 4
 _CROWDED_ABOVE = _CUTS_PER_AXIS ** len(AXES)
 _DEEPEST_LEVEL = 20
-# Distances are compared to a micrometre, so that rounding noise does not decide a tie.
-_TIE_DIGITS = 9
+# Distances are compared in whole micrometres, so that rounding noise does not decide a tie.
+_TICKS_PER_KM = 10**9
 
 
 def with_position(rows: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def nearest_within(
         distance = _distance_to(point)
         tests = [f"({point}.{name} = {name}) IS NOT TRUE" for name in differing_in]
         eligible = " AND ".join([f"{distance} <= {grid.chord}", *tests])
-        ranked = f"struct(round({distance}, {_TIE_DIGITS}) AS km, {point} AS point)"
+        ranked = f"struct(rint({distance} * {_TICKS_PER_KM}) AS ticks, {point} AS point)"
         return f"IF({eligible}, {ranked}, NULL)"
 
     varied = [f"(min_{n}.value = {n} AND max_{n}.value = {n}) IS NOT TRUE" for n in differing_in]
@@ -92,7 +93,7 @@ def nearest_within(
         queries,
         gather=f"min(least({offer('min_point')}, {offer('max_point')}))",
         opens=" AND ".join(["true", *varied]),
-        reach=f"least(reach, found.km + 1e-{_TIE_DIGITS})",
+        reach=f"least(reach, (found.ticks + 1) / {_TICKS_PER_KM})",
     )
     return (
         union_all([queries, partial])
@@ -181,7 +182,7 @@ class _Grid:
         partial = []
         for level in self._levels:
             met = (
-                skew_join(frontier, level, "parent", "inner")
+                skew_join(frontier, broadcast_if_small(level), "parent", "inner")
                 .selectExpr(
                     "*",
                     f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} AS near",
@@ -216,9 +217,8 @@ class _Grid:
             boxes = points.groupBy("parent", F.expr(f"{self._key(depth + 1)} AS cube")).agg(
                 F.expr("sum(weight) AS weight"), *map(F.expr, self._bounds("{end}({name})"))
             )
-            levels.append(
-                union_all([self._listed(lacking_key(placed, crowded, ["parent"])), boxes])
-            )
+            listed = self._listed(lacking_key(placed, crowded, ["parent"]))
+            levels.append(materialize(union_all([listed, boxes]), "level"))
         return [*levels, self._listed(placed)]
 
     def _listed(self, points: DataFrame) -> DataFrame:

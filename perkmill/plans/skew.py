@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.plans.lineage import materialize
-from perkmill.session import is_local
+from perkmill.plans.sizing import fixed_partitions, shuffle_partitions
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.perkmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-_SMALL_BYTES_PER_CORE = 16 * 2**20
-
 
 class HotSplit(NamedTuple):
     """Rows of ordinary keys, rows of hot keys (``None`` if there are none) and their number."""
@@ -86,33 +83,6 @@ def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> Dat
     return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input, ahead of costly work per row.
-
-    Small files hold too few row groups to keep the cores busy. Larger inputs are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a table's size, which for a scan is that of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be asked to go through in order."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
-
-
-def fixed_partitions(spark: SparkSession) -> int:
-    """How many partitions to use where adaptive execution cannot merge small ones afterwards."""
-    if is_local(spark):
-        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return shuffle_partitions(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkmill.functions.times import utc_clock
-from perkmill.plans.skew import fixed_partitions
+from perkmill.plans.sizing import fixed_partitions
 from perkmill.sources.folders import Folder
 
 # RFC 4180: quotes are doubled, and quoted fields may hold line breaks. Padding is data.

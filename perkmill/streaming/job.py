@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from perkmill.plans.skew import SHUFFLE_PARTITIONS
+from perkmill.plans.sizing import SHUFFLE_PARTITIONS
 from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder, scratch_scope
 from perkmill.sources.schemas import INPUT_SCHEMAS

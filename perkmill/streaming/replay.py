@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.times import epoch_micros
-from perkmill.plans.skew import estimated_bytes, fixed_partitions
+from perkmill.plans.sizing import estimated_bytes, fixed_partitions
 from perkmill.sources.folders import Folder
 from perkmill.streaming.job import StreamJob
 
