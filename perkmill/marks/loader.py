@@ -104,10 +104,10 @@ class PayoutLoader:
     def _store(self, records: DataFrame) -> None:
         paid = self.payouts.read_around(records, "mark_uuid")
         refused = self.errors.read_around(records, "page_id")
-        new = materialize(rewards.payouts(records).join(paid, "mark_uuid", "left_anti"), "payouts")
-        handled = union_all(rows.select(*rewards.DELIVERY_KEY) for rows in (paid, refused, new))
-        self.errors.append(rewards.dead_letters(records, handled))
-        self.payouts.append(new)
+        unpaid = rewards.payouts(records).join(paid, "mark_uuid", "left_anti")
+        with self.payouts.appending(unpaid) as new:
+            handled = union_all(rows.select(*rewards.DELIVERY_KEY) for rows in (paid, refused, new))
+            self.errors.append(rewards.dead_letters(records, handled))
 
 
 def _utc_midnight(day: date) -> datetime:

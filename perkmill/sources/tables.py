@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,21 @@ class _Loads:
         name = name or unique_load_name("load")
         if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {name!r}")
-        finished = self.load_names()
-        if name not in finished:
-            shaped = rows.selectExpr(*self.schema.names).to(self.schema)
-            target = f"{self.folder.path}/load={len(finished):09d}.{name}"
-            with self.folder.temporary_child("_staging") as staging:
-                shaped.write.parquet(f"{staging}/rows", partitionBy=self.partition_by or None)
-                Folder(self.spark, f"{staging}/rows").move_to(target)
+        if name not in self.load_names():
+            with self._staged(rows, name):
+                pass
         return name
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, name: str) -> Iterator[str]:
+        """Write a load to a hidden path, and publish it when the block ends without an error."""
+        shaped = rows.selectExpr(*self.schema.names).to(self.schema)
+        with self.folder.temporary_child("_staging") as staging:
+            hidden = Folder(self.spark, f"{staging}/rows")
+            shaped.write.parquet(hidden.path, partitionBy=self.partition_by or None)
+            yield hidden.path
+            hidden.move_to(f"{self.folder.path}/load={len(self.load_names()):09d}.{name}")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         fields = [*self.schema, StructField("load", StringType())]
         if not folders:
@@ -77,6 +84,12 @@ class AppendTable(_Loads):
         """Add ``rows`` as one load and return its name. A name used before adds nothing."""
         return self._commit(rows, name)
 
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write ``rows`` and hand them to a block. They join the table only if that succeeds."""
+        with self._staged(rows, unique_load_name("load")) as path:
+            yield self.spark.read.schema(self.schema).parquet(path)
+
     def read(self, name: str | None = None) -> DataFrame:
         """The rows stored at the time of this call, or only those of the load ``name``."""
         folders = self._load_folders()

@@ -10,11 +10,13 @@ import re
 from collections import defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from operator import attrgetter
 
 ZERO = Decimal(0)
 ECO_A = ("ECO_CARD", "ARAL_SAQTA")
 ECO_B = ("TIGER_CARD",)
 CAPPED = ("KAZH",)
+DAY, MONTH, EVER = attrgetter("year", "month", "day"), attrgetter("year", "month"), None
 
 
 def rounded(value):
@@ -98,11 +100,11 @@ class CallModel:
             return "banned"
         return self.kind(call)
 
-    def used(self, client, today, channels=None, period="%Y-%m"):
+    def used(self, client, today, channels=None, period=MONTH):
         def counts(row):
             channel, time = row["channel_type"], row["tran_datetime"]
             general = channel is not None and not self.entry("excluded_channel", channel)
-            current = not period or (time and time.strftime(period) == today.strftime(period))
+            current = not period or (time and period(time) == period(today))
             return current and row.get("row_status") != "D" and (
                 channel in channels if channels else general
             )
@@ -147,11 +149,11 @@ class CallModel:
             terms.get, ("client", "card", "capped")
         )
         cap, budget = terms["T"], terms["M"]
-        used = self.used(client, today, terms["channels"], "" if capped and not card else "%Y-%m")
+        used = self.used(client, today, terms["channels"], EVER if capped and not card else MONTH)
         left = plus(budget, terms["G"], -used)
         spent = at_most(left, 0)
-        left_today = 0 if posting and spent else self.remaining(client, today, "trn_limit", "%F")
-        stopped = capped and self.used(client, today, CAPPED, "%F") == 1000
+        left_today = 0 if posting and spent else self.remaining(client, today, "trn_limit", DAY)
+        stopped = capped and self.used(client, today, CAPPED, DAY) == 1000
 
         if below(used, budget):
             pre, percent = percent_of(call["amount"], terms["rate"]), plus(
@@ -192,8 +194,8 @@ class CallModel:
         if spent:
             daily, overall = 0, 0
         elif terms["capped"]:
-            daily = self.remaining(*who, "trn_limit", "%F")
-            overall = self.remaining(*who, "month_limit", "")
+            daily = self.remaining(*who, "trn_limit", DAY)
+            overall = self.remaining(*who, "month_limit", EVER)
         else:
             daily, overall = self.used(*who), None
         return [
@@ -257,14 +259,14 @@ class CallModel:
     def answer(self, call, row, outcome):
         who, posting = (row["cli_code"], call["request_ts"]), row["is_return"] == 0
         channels = next((c for c in (ECO_A, ECO_B, CAPPED) if row["channel_type"] in c), None)
-        overall = self.used(*who, channels, "" if channels == CAPPED else "%Y-%m")
+        overall = self.used(*who, channels, EVER if channels == CAPPED else MONTH)
         if posting and channels == CAPPED and row["cli_code"] is not None:
-            overall = self.remaining(*who, "month_limit", "")
+            overall = self.remaining(*who, "month_limit", EVER)
         capped = posting and call["company_name"] == "KAZH"
         return {
             **row,
             "outcome": outcome,
             "status": "accrued" if posting else "reversed",
-            "daily_avl": self.remaining(*who, "trn_limit", "%F") if capped else None,
+            "daily_avl": self.remaining(*who, "trn_limit", DAY) if capped else None,
             "avl": overall,
         }

@@ -1,9 +1,12 @@
 """The jobs from the command line, on files. All venues and students are made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from perkmill.catalog import named_queries
 from perkmill.cli import main
 from perkmill.referrals.sql import MERGED_REWARDS
 from perkmill.referrals.sync import RewardTable
@@ -24,6 +27,11 @@ def test_list_describes_every_query(capsys):
     assert "cashback_quote              Price every quote" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE)) == set(named_queries())
+
+
 def test_query_takes_dates_and_writes_its_result(spark, tmp_path):
     small = data_dir("sf0.001")
     run("query", "cashback_usage", data=small, set="today=2030-01-01", output=tmp_path / "usage")

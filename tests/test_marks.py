@@ -86,9 +86,11 @@ def test_worked_examples(spark):
 def test_a_crashed_load_is_repeated_without_loss_or_doubles(spark, loader, monkeypatch):
     first = page(1, event("a", {"mark": "absent"}), event("A"), event("b"), event(None))
     landed = pages(spark, first, page(2, event("B")), (3, "2025-09-10", "cut off"))
+    store_errors = loader.errors.append
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(loader.payouts, "append", crash)
+        patch.setattr(loader.errors, "append", lambda rows: crash(store_errors(rows)))
         loader.load_after_cursor(landed)
+    assert (loader.errors.read().count(), loader.payouts.read().count()) == (3, 0)
     assert loader.load_after_cursor(landed) == (1, 1)
     loader.load_all(landed)
     assert tuples(loader.payouts.read(), "mark_uuid", "page_id", "event_pos") == [
