@@ -21,7 +21,7 @@ from perkmill.ledger.store import LedgerTable
 from perkmill.marks.feed import LOOK_BACK_DAYS
 from perkmill.marks.loader import PayoutLoader
 from perkmill.referrals.queries import referral_sync
-from perkmill.session import build_session
+from perkmill.session import STREAM_SETTINGS, build_session, changed_settings
 from perkmill.sources.database import Database
 from perkmill.sources.files import read_page_files
 from perkmill.sources.inputs import read_as, read_input
@@ -110,7 +110,9 @@ def _exchange_ledger(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job: continuously with --interval, or else until it has caught up."""
     job = STREAM_JOBS[args.name].from_data(spark, args.inbox, args.folder, args.data)
-    job.start(args.interval).awaitTermination()
+    unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
+    with changed_settings(spark, unset):
+        job.start(args.interval).awaitTermination()
 
 
 def _pages(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -175,8 +175,9 @@ def invitee_value(
         "spend": Running("amount"),
         "cashback": Running("cashback_amount"),
     }
+    timeline = materialize(union_all([bought, readings]), "timeline")
     per_invitee = (
-        with_totals_before(union_all([bought, readings]), ["cli_code"], ["tran_datetime"], totals)
+        with_totals_before(timeline, ["cli_code"], ["tran_datetime"], totals)
         .where("invitee IS NOT NULL")
         .groupBy("invitee")
         .agg(*[F.expr(f"sum(IF(sign > 0, {name}, -{name})) AS {name}") for name in totals])

@@ -20,6 +20,14 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# State that grows for months belongs on disk, not on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str = "perkmill", settings: Mapping[str, str] | None = None

@@ -8,10 +8,12 @@ import pytest
 
 from perkmill.catalog import named_queries
 from perkmill.cli import main
+from perkmill.ledger.exchange import pull_ledger
 from perkmill.referrals.sql import MERGED_REWARDS
 from perkmill.referrals.sync import RewardTable
-from perkmill.sources.inputs import input_path
-from perkmill.streaming.traffic import SessionStream
+from perkmill.sources.database import Database
+from perkmill.sources.inputs import input_path, read_input
+from perkmill.streaming.traffic import PartnerHoursStream
 from tests.cashback_world import call
 from tests.feed_world import event
 from tests.support import assert_same, connect, data_dir, frame, tuples
@@ -117,8 +119,19 @@ def test_enriching_again_leaves_no_stale_cells_and_passes_columns_through(spark,
     assert (tmp_path / "coarse" / "geoprefix=s0").is_dir()
 
 
+def test_the_ledger_is_pulled_from_one_database_table_and_pushed_to_another(spark, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    database = Database(spark, url)
+    ledger = read_input(spark, data_dir("sf0.001"), "cashback_ledger")
+    database.create(ledger, "source")
+    database.create(ledger.limit(0), "target")
+    run("exchange-ledger", "pull", ledger=tmp_path, url=url, table="source")
+    run("exchange-ledger", "push", ledger=tmp_path, url=url, table="target")
+    assert_same(pull_ledger(database, "target"), ledger.toArrow())
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
     frame(spark, "cashback_requests", [call(1), call(2)]).write.parquet(inbox)
-    run("stream", "request-sessions", data=data_dir(), inbox=inbox, folder=folder)
-    assert tuples(SessionStream(spark, inbox, folder).result(), "iin", "calls") == [("ann", 2)]
+    run("stream", "partner-hours", data=data_dir(), inbox=inbox, folder=folder)
+    assert tuples(PartnerHoursStream(spark, inbox, folder).result(), "postings") == [(2,)]
