@@ -31,10 +31,23 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
+    def create_file(self, name: str, content: bytes) -> str:
+        """Write a small file that must not exist yet, and return its address."""
+        stream = self._files.create(self._hadoop_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri()}/{name}"
+
     def create_temporary_child(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name, to be removed when the application ends."""
         path = self._create_child(prefix)
