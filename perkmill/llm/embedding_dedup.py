@@ -102,10 +102,10 @@ def embedding_groups(
 
 
 def _with_cells(distinct: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    centres = _fit_centres(distinct, settings)
+    link_distance = math.sqrt(2 - 2 * threshold)
+    centres = _thinned(_fit_centres(distinct, settings), 2 * link_distance)
     # One vector of a pair that a border separates lies within half their distance of it.
-    steepest = min(1.0, settings.deviations / math.sqrt(centres.shape[1]))
-    margin = math.sqrt(2 - 2 * threshold) / 2 * steepest
+    margin = link_distance / 2 * min(1.0, settings.deviations / math.sqrt(centres.shape[1]))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
     rows = spread(distinct.select("node", "copies", "label", "dimension", "embedding"))
     assigned = rows.mapInArrow(
@@ -133,6 +133,15 @@ def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
     return np.array(means.fit(spread(store(sample, "sample"))).clusterCenters())
 
 
+def _thinned(centres: np.ndarray, distance: float) -> np.ndarray:
+    """Keep one of centres within ``distance``. Their borders would cut through near copies."""
+    kept = np.ones(len(centres), bool)
+    for index, centre in enumerate(centres):
+        if kept[index]:
+            kept[index + 1 :] &= 2 - 2 * (centres[index + 1 :] @ centre) > distance**2
+    return centres[kept]
+
+
 def _link_within_cells(assigned: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
     members = assigned.withColumn("cell", F.explode("cells"))
     sizes = (
