@@ -19,7 +19,7 @@ from perkmill.operators.keyed import lacking_key
 
 _TURN_KEY = ["conv_id", "turn", "digest"]
 
-# Two independent 64-bit hashes of a turn in its place. They are added as decimals, without overflow.
+# Two independent 64-bit hashes of a turn in its place. As decimals they add up without overflow.
 _HASH_TERMS = {
     f"hash_{lane}": f"CAST(xxhash64({lane}, position, digest) AS decimal(20, 0))" for lane in (0, 1)
 }
@@ -64,12 +64,12 @@ def format_chats(
     placed = store(placed, "turns")
     kept = attach(placed, store(_maximal(placed), "maximal"), ["conv_id"], "inner")
 
-    ordered = "sort_array(collect_set(struct(position, at, chars, head, body, is_trained))) AS turns"
+    ordered = "sort_array(collect_set(struct(position, at, chars, head, body, is_trained)))"
     span = "struct(t.at - start + length(t.head) AS start, t.at - start + t.chars AS end)"
     return (
         attach(rendered, store(kept, "kept"), _TURN_KEY, "inner")
         .groupBy("conv_id", "n_copies", F.expr(f"at DIV {part_chars}"))
-        .agg(F.min("at").alias("start"), F.expr(ordered))
+        .agg(F.min("at").alias("start"), F.expr(ordered).alias("turns"))
         .selectExpr(
             "conv_id",
             "start",

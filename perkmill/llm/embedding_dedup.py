@@ -116,7 +116,7 @@ def _with_cells(distinct: DataFrame, threshold: float, settings: CellSettings) -
 
 
 def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
-    """Unit centres for the commonest dimension. A single one stands for one cell with everything."""
+    """Unit centres for the commonest dimension. A single one makes one cell for everything."""
     commonest = distinct.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
     dimension, count = commonest or (1, 0)
     cells = min(count // settings.cell_rows, math.isqrt(count), settings.fit_rows // 8)
@@ -129,7 +129,9 @@ def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
         .withColumn("peak", F.expr("double(greatest(array_max(embedding), -array_min(embedding)))"))
         .select(array_to_vector(F.expr("transform(embedding, x -> x / peak)")).alias("features"))
     )
-    means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=settings.seed)
+    means = KMeans(
+        k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=settings.seed
+    )
     return np.array(means.fit(spread(store(sample, "sample"))).clusterCenters())
 
 

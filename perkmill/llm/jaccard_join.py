@@ -65,7 +65,9 @@ class JaccardSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with too few words is
@@ -78,7 +80,9 @@ def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSe
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """One unchanged row, that with the least id, of each of :func:`near_duplicate_groups`."""
     disputed = store(
         _grouped_rows(docs, settings)
@@ -147,7 +151,8 @@ def _signed_sets(docs: DataFrame, survey: DataFrame, settings: JaccardSettings)
     hot = spark.sparkContext.broadcast(
         shingles.HotShingles(*(column.to_numpy() for column in heavy.columns))
     )
-    width, threshold, limits = settings.shingle_words, settings.exact_threshold, settings.class_limits
+    width, limits = settings.shingle_words, settings.class_limits
+    threshold = settings.exact_threshold
     postings = docs.select("text").mapInArrow(
         lambda batches: shingles.post_by_shingle(batches, width, hot.value, buckets),
         shingles.POSTINGS_SCHEMA,

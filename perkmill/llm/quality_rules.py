@@ -14,7 +14,7 @@ from perkmill.plans.barriers import with_column_once
 
 
 class Threshold(NamedTuple):
-    """A statistic's allowed range, ends included. Texts of under ``from_words`` words are exempt."""
+    """A statistic's allowed range, ends included, for texts of at least ``from_words`` words."""
 
     statistic: str
     least: float | None = None

@@ -70,7 +70,8 @@ def chat_snapshot_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict. The list labels the URLs it covers, and mined rules judge the others."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    rules = mine_rules(apply_list(pages, URL_LIST).selectExpr("url", "verdict = 'block' AS blocked"))
+    examples = apply_list(pages, URL_LIST).selectExpr("url", "verdict = 'block' AS blocked")
+    rules = mine_rules(examples)
     return judge_urls(pages, URL_LIST, rules).drop("url")
 
 

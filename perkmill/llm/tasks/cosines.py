@@ -24,7 +24,7 @@ def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
 def assign_cells(
     batches: Iterable[pa.RecordBatch], centres: np.ndarray, margin: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``cells``: that of the nearest centre, and those whose border with it is within ``margin``.
+    """Add ``cells``: that of the nearest centre, and those whose border is within ``margin``.
 
     Vectors of another dimension than the centres all go to cell 0.
     """
@@ -36,14 +36,15 @@ def assign_cells(
             visits = np.zeros((len(rows), len(centres)), bool)
             visits[~fits, 0] = True
             if fits.any():
-                visits[fits] = _visits(unit_vectors(rows["embedding"].filter(fits)), centres, margin)
+                vectors = unit_vectors(rows["embedding"].filter(fits))
+                visits[fits] = _visits(vectors, centres, margin)
             offsets = offsets_of(visits.sum(axis=1)).astype(np.int32)
             cells = pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
             yield rows.append_column("cells", cells)
 
 
 def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked ``node`` of a tile, its ``n_links`` there and one node for all it has ``reached``.
+    """Each linked ``node`` of a tile, its ``n_links`` there, and the root that it has ``reached``.
 
     A pair that shares several cells counts only in the first of them.
     """

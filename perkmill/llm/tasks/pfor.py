@@ -87,7 +87,8 @@ def _patches(headers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _by_width(headers: np.ndarray) -> list[tuple[int, np.ndarray]]:
     widths = headers["width"]
-    return [(width, np.flatnonzero(widths == width)) for width in np.unique(widths).tolist() if width]
+    used = np.unique(widths[widths > 0]).tolist()
+    return [(width, np.flatnonzero(widths == width)) for width in used]
 
 
 def _pack_bits(blocks: np.ndarray, width: int) -> np.ndarray:

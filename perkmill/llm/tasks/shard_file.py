@@ -48,7 +48,8 @@ class ShardWriter:
     def finish(self) -> None:
         """Write the last block and the indexes."""
         if len(self._waiting):
-            self._write_blocks(np.pad(self._waiting, (0, BLOCK_IDS - len(self._waiting)), "minimum"))
+            missing = BLOCK_IDS - len(self._waiting)
+            self._write_blocks(np.pad(self._waiting, (0, missing), "minimum"))
         offsets, documents = np.concatenate(self._block_offsets), np.concatenate(self._documents)
         self._file.write(offsets.astype("<i8").tobytes() + documents.tobytes())
         self._file.write(_TRAILER.pack(len(offsets) - 1, len(documents), _MARK))

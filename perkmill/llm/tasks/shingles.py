@@ -88,7 +88,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 
 def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row per document with its node and size, and one per shingle that is frequent in a batch."""
+    """A row per document with its node and size, and one per shingle frequent in its batch."""
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
         nodes = pa.array(sets.nodes, mask=sets.sizes == 0)
@@ -132,10 +132,12 @@ def shared_by_node(postings: pa.Table, hot: HotShingles, buckets: int) -> pa.Tab
 
 def unpack_nodes(rows: pa.Table) -> np.ndarray:
     """The node of every shingle in packed rows."""
-    return np.repeat(from_binaries(rows["nodes"], np.int64), from_binaries(rows["counts"], np.int32))
+    return from_binaries(rows["nodes"], np.int64).repeat(from_binaries(rows["counts"], np.int32))
 
 
-def _pack(keys: np.ndarray, buckets: int, nodes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def _pack(
+    keys: np.ndarray, buckets: int, nodes: np.ndarray, **columns: np.ndarray
+) -> pa.RecordBatch:
     # numpy sorts narrow integers by radix.
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")

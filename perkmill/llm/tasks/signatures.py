@@ -23,7 +23,8 @@ from perkmill.llm.tasks.arrays import from_binaries, offsets_of, run_bounds
 from perkmill.llm.tasks.shingles import unpack_nodes
 from perkmill.operators.subgraphs import flatten_to_stars
 
-SETS_SCHEMA = "node long, size long, shingles array<long>, signatures array<long>, reaches array<long>"
+SETS_SCHEMA = """
+    node long, size long, shingles array<long>, signatures array<long>, reaches array<long>"""
 
 _COLUMNS_AT_ONCE = 2048
 
@@ -38,7 +39,8 @@ def signed_sets(
     nodes = nodes[by_node[bounds[:-1]]]
     sizes = sizes.sort_by("node")
     size_of = sizes["size"].to_numpy()[np.searchsorted(sizes["node"].to_numpy(), nodes)]
-    hopeful = np.flatnonzero(np.diff(bounds) * threshold.denominator >= size_of * threshold.numerator)
+    part, whole = threshold.as_integer_ratio()
+    hopeful = np.flatnonzero(np.diff(bounds) * whole >= size_of * part)
 
     shingles = from_binaries(shared["shingles"], np.int64)
     frequencies = from_binaries(shared["frequencies"], np.int32)
@@ -89,7 +91,7 @@ def signatures(
 
 
 def link_blocks(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare the sets of two blocks exactly; return few edges that join their linked components."""
+    """Compare the sets of two blocks exactly, and join linked components by few edges."""
     block, size, component = (tile[name].to_numpy() for name in ("block", "size", "component"))
     left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
     overlaps = _overlaps(tile["shingles"].combine_chunks(), left, right)

@@ -27,7 +27,9 @@ _GZIP_LEVEL = 1
 _GZIP_FRAME = 16 + zlib.MAX_WBITS
 
 
-def write_package(file: pa.NativeFile, pages: Iterator[dict], captured: datetime, limit: int) -> None:
+def write_package(
+    file: pa.NativeFile, pages: Iterator[dict], captured: datetime, limit: int
+) -> None:
     """Write pages until records and index hold ``limit`` bytes. The other pages stay in ``pages``.
 
     Each record is a gzip member of its own, and the ZIP file stores them as they are. So any record
@@ -67,7 +69,8 @@ def index_entries(file: pa.NativeFile) -> Iterator[dict]:
     }
     for name, member in members.items():
         if name.startswith("indexes/") and name.removesuffix(".gz").endswith((".cdx", ".cdxj")):
-            index = gzip.decompress(member.read(file)) if name.endswith(".gz") else member.read(file)
+            content = member.read(file)
+            index = gzip.decompress(content) if name.endswith(".gz") else content
             for line in filter(None, index.splitlines()):
                 entry = json.loads(line.split(b" ", 2)[2])
                 if entry["filename"] not in starts:
@@ -141,7 +144,8 @@ def _index_line(uri: str, stamp: str, offset: int, length: int) -> str:
 
 
 def _resource(path: str, size: int, sha256: str) -> dict:
-    return {"name": posixpath.basename(path), "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+    name = posixpath.basename(path)
+    return {"name": name, "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
 
 
 def _base32(digest: bytes) -> str:

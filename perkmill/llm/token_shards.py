@@ -55,16 +55,18 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([listed])
 
     # The input partition breaks ties between repeated rows, so that they can fill several ranges.
-    rows = docs.selectExpr(
-        "bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "spark_partition_id() AS origin", "text"
+    ordered = (
+        docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        .selectExpr("*", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
+        .repartitionByRange("doc_id", "tie", "origin")
+        .sortWithinPartitions("doc_id", "tie")
     )
-    ordered = rows.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
     manifest = ordered.select("doc_id", "text").mapInArrow(write, _MANIFEST_SCHEMA)
     manifest.write.parquet(f"{path}/manifest")
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a folder: ``doc_id``, ``start`` (all ids before it), ``n_tokens``, ``ids``."""
+    """Each document's ``doc_id``, ``start`` (all ids before it), ``n_tokens`` and ``ids``."""
     ship_package(spark)
     folder = Folder(spark, path).uri()
 

@@ -92,7 +92,7 @@ def mine_rules(examples: DataFrame, settings: MiningSettings = MiningSettings())
         baskets.where("blocked").select(F.slice(telling, 1, settings.mined_tokens).alias("items"))
     ).freqItemsets.where(F.size("items") <= settings.max_items)
 
-    rarest_first = [row.token for row in sorted(known, key=lambda row: row.support / row.confidence)]
+    rarest_first = [row.token for row in sorted(known, key=lambda r: r.support / r.confidence)]
     candidates = found.select(
         F.sort_array("items").alias("items"),
         F.array_intersect(_text_array(rarest_first), "items")[0].alias("anchor"),
@@ -100,7 +100,8 @@ def mine_rules(examples: DataFrame, settings: MiningSettings = MiningSettings())
     counted = _measured(_matches(baskets, store(candidates, "candidates")), "items", "anchor")
     confident = store(counted.where(F.col("confidence") >= settings.min_confidence), "confident")
     implied = _matches(confident.selectExpr("items AS tokens"), confident).where("tokens != items")
-    return store(confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti"), "rules")
+    minimal = confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti")
+    return store(minimal, "rules")
 
 
 def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) -> DataFrame:
@@ -141,7 +142,8 @@ def _measured(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
-    host, path = (F.regexp_extract(F.expr("nvl(url, '')"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return pages.withColumns({"host": lower_host, "path": path})
 

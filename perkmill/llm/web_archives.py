@@ -91,7 +91,8 @@ def write_archives(
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The address of every ``archive`` that :func:`write_archives` committed to a folder."""
     manifest = spark.read.schema("file string").parquet(f"{path}/manifest")
-    return manifest.select(F.concat(F.lit(f"{Folder(spark, path).uri()}/"), "file").alias("archive"))
+    folder = F.lit(Folder(spark, path).uri())
+    return manifest.select(F.concat_ws("/", folder, "file").alias("archive"))
 
 
 def read_index(archives: DataFrame) -> DataFrame:
@@ -146,7 +147,8 @@ def resolve_revisits(records: DataFrame, inherited: str = "payload") -> DataFram
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), inherited
     ).dropDuplicates(["original_id"])
     revisits = stored.where("record_type = 'revisit'").drop(inherited)
-    return whole.unionByName(skew_join(revisits, originals, "original_id"), allowMissingColumns=True)
+    resolved = skew_join(revisits, originals, "original_id")
+    return whole.unionByName(resolved, allowMissingColumns=True)
 
 
 def _read_stretch(archive: str, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:

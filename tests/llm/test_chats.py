@@ -32,7 +32,7 @@ def test_branching_snapshots_equal_brute_force(spark):
         for conv_id in range(150)
         for turn in range(pick.randint(1, 7))
     ]
-    rows += [(900 + extra, turn, "user", f"{turn}") for extra in (0, 1) for turn in range(400 + extra)]
+    rows += [(length, turn, "user", f"{turn}") for length in (400, 401) for turn in range(length)]
     found = format_chats(cluttered(spark, TURNS, rows + rows[:50]))
     expected = list(maximal_conversations(rows))
     assert_same(found.select("conv_id", "n_copies", "n_turns", "text"), expected)
@@ -52,7 +52,8 @@ def test_odd_turns_have_their_stated_rendering(spark):
         (4, 0, "user", "b"),
         (4, 1, "user", "a"),
     ]
-    found = {row.conv_id: row for row in format_chats(cluttered(spark, TURNS, rows), SHORT).collect()}
+    rendered = format_chats(cluttered(spark, TURNS, rows), SHORT)
+    found = {row.conv_id: row for row in rendered.collect()}
     assert found[1].text == "<unknown>first;<user>🙂;<assistant>;"
     assert [tuple(span) for span in found[1].trained_spans] == [(34, 35)]
     assert found[2].text in ("<user>same;<user>number;", "<user>number;<user>same;")

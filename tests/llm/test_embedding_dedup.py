@@ -38,7 +38,8 @@ def crowded_vectors(dimension):
 def test_with_the_full_margin_cells_and_blocks_lose_and_double_no_link(spark):
     rows = crowded_vectors(8)
     settings = CellSettings(cell_rows=30, block_rows=40, deviations=math.inf)
-    assert_same(embedding_groups(cluttered(spark, VECTORS, rows), 0.98, settings), brute_force(rows))
+    found = embedding_groups(cluttered(spark, VECTORS, rows), 0.98, settings)
+    assert_same(found, brute_force(rows))
 
 
 def test_the_default_margin_keeps_recall_high(spark):

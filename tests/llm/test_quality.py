@@ -20,7 +20,8 @@ LABELS = "doc_id long, quality int"
 def test_counts_equal_brute_force(spark):
     pick = random.Random(0)
     parts = ["a ", "a ", "a ", "b ", "A\n", "\n", "#|\t", "🙂 ", "\r\n"]
-    docs = [(at, "".join(pick.choices(parts, k=pick.randrange(80)))) for at in range(300)] + ODD_DOCS
+    texts = ["".join(pick.choices(parts, k=pick.randrange(80))) for _ in range(300)]
+    docs = [*enumerate(texts), *ODD_DOCS]
     judged = apply_thresholds(documents(spark, docs), report=COUNTS)
     expected = [(doc_id, *plain.base_counts(text)) for doc_id, text in docs]
     assert_same(judged.select("doc_id", *COUNTS), expected)
@@ -72,8 +73,9 @@ def test_the_rules_query_equals_brute_force_and_keeps_good_documents(spark):
     assert_same(tuples(judged, "doc_id", *COUNTS, "base_failed"), expected)
     assert not any(row["kept"] and row["base_failed"] for row in judged)
     quality = {row["doc_id"]: row["quality"] for row in plain.table("labels")}
-    open_cases = [r for r in judged if not r["base_failed"] and quality.get(r["doc_id"]) is not None]
-    assert sum(row["kept"] == quality[row["doc_id"]] for row in open_cases) >= 0.98 * len(open_cases)
+    labelled = [row for row in judged if quality.get(row["doc_id"]) is not None]
+    agree = [row["kept"] == quality[row["doc_id"]] for row in labelled if not row["base_failed"]]
+    assert sum(agree) >= 0.98 * len(agree)
 
 
 def test_every_path_of_a_tree_is_a_rule():

@@ -85,7 +85,7 @@ def test_without_examples_only_the_list_blocks(spark):
 
 def test_the_query_judges_every_page_and_carries_the_list_over_to_other_hosts(spark):
     judged = queries.url_verdicts(spark, data_dir("sf0.1")).collect()
-    assert_same([(row.page_id,) for row in judged], tuples(plain.table("pages", "sf0.1"), "page_id"))
+    assert tuples(judged, "page_id") == tuples(plain.table("pages", "sf0.1"), "page_id")
     unlisted = [row for row in judged if row.rule is None]
     assert {row.verdict for row in unlisted if row.path.startswith("/es/")} == {"block"}
     assert {row.verdict for row in unlisted if row.path.startswith("/fr/")} == {"allow"}

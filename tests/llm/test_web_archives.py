@@ -103,7 +103,8 @@ def test_the_directory_is_read_with_and_without_zip64(monkeypatch, zip64_from, c
 
 
 def test_a_foreign_package_with_plain_records_and_a_gzipped_index_is_read():
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 2\r\n\r\nhi"
+    fields = b"warc-type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 2"
+    record = b"WARC/1.0\r\n" + fields + b"\r\n\r\nhi"
     entry = {"url": "u", "filename": "x.warc", "offset": "3", "length": str(len(record))}
     index = gzip.compress(f"u 2025 {json.dumps(entry)}\n".encode())
     content = zipped({"archive/x.warc": (b"..." + record, 0), "indexes/index.cdx.gz": (index, 0)})
