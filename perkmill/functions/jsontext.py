@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from perkmill.plans.barriers import with_column_once
 
@@ -15,19 +18,24 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_SECRET = f"k{secrets.token_hex(12)}"
+
 
 def with_strict_json(rows: DataFrame, name: str, text: Column, dtype: str) -> DataFrame:
     """Parse one complete JSON value of type ``dtype`` into the struct field ``<name>.value``.
 
     The struct is null when the text is null, empty, cut off, of another type or followed by
     anything. ``from_json`` alone ignores trailing text and returns what it could read of a broken
-    document, so the text is parsed as the first of two list items: only a whole value lets the
-    parser reach the second one.
+    document. So the text is parsed as the first of two list items, and only a whole value lets the
+    parser reach the second. The list's key and the second item are secrets, which keeps a text from
+    closing the list itself or opening another. The first leaf of ``dtype`` must be a string.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    frame = F.from_json(framed, f"items array<{dtype}>, damage string", _STANDARD_JSON)
-    whole = f"{name}.damage IS NULL AND size({name}.items) = 2"
-    first_item = F.expr(f"IF({whole}, struct({name}.items[0] AS value), NULL)")
+    items = f"{name}.{_SECRET}"
+    marker, leaf = _holding_secret(DataType.fromDDL(dtype), f"get({items}, 1)")
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{json.dumps(marker)}]}}"))
+    frame = F.from_json(framed, f"{_SECRET} array<{dtype}>, damage string", _STANDARD_JSON)
+    whole = f"{name}.damage IS NULL AND {leaf} = '{_SECRET}'"
+    first_item = F.expr(f"IF({whole}, struct({items}[0] AS value), NULL)")
     return with_column_once(rows, name, frame).withColumn(name, first_item)
 
 
@@ -35,3 +43,14 @@ def json_of_strings(fields: Mapping[str, str]) -> Column:
     """A JSON object from key to SQL expression, with every value a string or an explicit null."""
     pairs = ", ".join(f"'{key}', CAST({value} AS string)" for key, value in fields.items())
     return F.expr(f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))")
+
+
+def _holding_secret(dtype: DataType, value: str) -> tuple[object, str]:
+    """A value of the type with the secret in its first leaf, and SQL for that leaf of ``value``."""
+    if isinstance(dtype, StructType):
+        inner, leaf = _holding_secret(dtype[0].dataType, f"{value}.{dtype[0].name}")
+        return {dtype[0].name: inner}, leaf
+    if isinstance(dtype, ArrayType):
+        inner, leaf = _holding_secret(dtype.elementType, f"get({value}, 0)")
+        return [inner], leaf
+    return _SECRET, value
