@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perkmill.operators import subgraphs
 from perkmill.operators.keyed import having_key, union_all
-from perkmill.plans.lineage import materialize, materialize_counted
+from perkmill.plans.lineage import LoopState, materialize
 from perkmill.plans.skew import skew_join, split_hot
 
 cloudpickle.register_pickle_by_value(subgraphs)
@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS parent"
     )
+    link_state, label_state = LoopState("links"), LoopState("labels")
     while True:
         by_parent = links.hint("rebalance", "parent")
-        links = materialize(by_parent.mapInArrow(subgraphs.flatten_to_stars, links.schema), "links")
-        labels, unsettled = materialize_counted(
+        links = link_state.store(by_parent.mapInArrow(subgraphs.flatten_to_stars, links.schema))
+        labels, unsettled = label_state.store_counted(
             links.selectExpr("explode(array(node, parent)) AS node", "parent")
             .groupBy("node")
             .agg(F.expr("min(parent) AS component"), F.expr("max(parent) AS other")),
-            "labels",
             where="component != other",
         )
         if not unsettled:
@@ -115,8 +115,9 @@ def _top_ancestors(edges: DataFrame) -> DataFrame:
     long chain or ring does not take a pass per link.
     """
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    labels, node_count = materialize_counted(
-        nodes.selectExpr("node", "struct(xxhash64(node) AS rank, node) AS top"), "labels"
+    leap_state, label_state = LoopState("leaps"), LoopState("labels")
+    labels, node_count = label_state.store_counted(
+        nodes.selectExpr("node", "struct(xxhash64(node) AS rank, node) AS top")
     )
     for number in itertools.count():
         if number % node_count.bit_length() == 0:
@@ -127,16 +128,15 @@ def _top_ancestors(edges: DataFrame) -> DataFrame:
             leaps = skew_join(leaps, onward, "source", "inner").selectExpr(
                 "target", "further AS source"
             )
-        leaps = materialize(leaps, "leaps")
+        leaps = leap_state.store(leaps)
         told = labels.selectExpr("node AS source", "top")
         heard = skew_join(edges.unionByName(leaps), told, "source").selectExpr(
             "target AS node", "top"
         )
-        labels, changed = materialize_counted(
+        labels, changed = label_state.store_counted(
             union_all([labels.selectExpr("node", "top", "top AS before"), heard])
             .groupBy("node")
             .agg(F.expr("min(top) AS top"), F.expr("min(before) AS before")),
-            "labels",
             where="top != before",
         )
         if not changed:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.plans.lineage import materialize_counted
+from perkmill.plans.lineage import LoopState
 from perkmill.plans.skew import skew_join
 
 
@@ -75,10 +75,11 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
 
 
 def _double(start: DataFrame, advance: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    state, climbing = materialize_counted(start, "forest", where="climbing")
+    passes = LoopState("forest")
+    state, climbing = passes.store_counted(start, where="climbing")
     distance, before = 1, None
     while climbing and climbing != before:
         before = climbing
-        state, climbing = materialize_counted(advance(state, distance), "forest", where="climbing")
+        state, climbing = passes.store_counted(advance(state, distance), where="climbing")
         distance *= 2
     return state

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.plans.skew import skew_join
+from perkmill.plans.skew import find_hot, skew_join
 
 
 class ConflictingKeys(ValueError):
@@ -53,9 +53,16 @@ def flag_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str)
 def with_all_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which ``others`` may hold hot keys too.
 
-    Spark cannot split the right side of an outer join, so matches and misses are found separately.
+    Spark cannot split the right side of an outer join. But a key that is hot there is sure to
+    match, so its rows can go through an inner join. The keys must have the same types in both.
     """
-    return union_all([skew_join(rows, others, keys, "inner"), lacking_key(rows, others, keys)])
+    others = others.dropna(subset=list(keys))
+    is_hot, hot_rows = find_hot(others, keys)
+    if not hot_rows:
+        return skew_join(rows, others, keys)
+    hot = others.where(is_hot)
+    ordinary = skew_join(lacking_key(rows, hot, keys), others.where(~is_hot), keys)
+    return ordinary.unionByName(skew_join(rows.where(is_hot), hot, keys, "inner"))
 
 
 def newer_rows(

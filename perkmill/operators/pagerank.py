@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.keyed import having_key, union_all
-from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
+from perkmill.plans.lineage import LoopState, materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
 
 _STEPS_PER_PASS = 4
@@ -27,14 +27,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     edges = materialize(edges.select("source", "target"), "edges")
     fan_out = edges.groupBy("source").agg(F.expr(f"{damping}D / count(*) AS share"))
-    routes = materialize(skew_join(edges, fan_out, "source").withColumnRenamed("source", "node"))
+    usable = LoopState("routes")
+    routes = usable.store(skew_join(edges, fan_out, "source").withColumnRenamed("source", "node"))
     nodes = edges.selectExpr("explode(array(source, target)) AS node", "1D AS amount").distinct()
     wave, node_count = materialize_counted(nodes, "wave")
 
     waves, masses = [wave.withColumn("step", F.lit(0))], [float(node_count)]
     while masses[-1] and len(masses) <= iterations:
         if len(waves) > 1:
-            routes = materialize(having_key(routes, wave, ["node"]), "routes")
+            routes = usable.store(having_key(routes, wave, ["node"]))
         steps = range(len(masses), min(len(masses) + _STEPS_PER_PASS, iterations + 1))
         stored, mass = materialize_observed(
             union_all(_further_waves(wave, routes, steps)),

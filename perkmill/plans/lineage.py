@@ -11,15 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from perkmill.sources.folders import scratch_folder
+from perkmill.sources.folders import ScratchFolder, scratch_folder
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``rows`` once, now, and return a DataFrame that reads the stored result."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_observed(
@@ -35,3 +32,31 @@ def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tup
     """Like :func:`materialize`, and count the rows that pass ``where`` in the same pass."""
     stored, metrics = materialize_observed(rows, label, matches=f"count_if({where})")
     return stored, metrics["matches"]
+
+
+class LoopState:
+    """What a loop hands from one pass to the next. Storing a state removes the one before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``rows`` may be the last to read the previous state."""
+        folder = ScratchFolder(rows.sparkSession, self._label)
+        stored = _written(rows, folder.path)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+    def store_counted(self, rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        """Like :meth:`store`, and count the rows that pass ``where`` in the same pass."""
+        seen = Observation()
+        stored = self.store(rows.observe(seen, F.expr(f"count_if({where}) AS matches")))
+        return stored, seen.get["matches"]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.plans.lineage import materialize
@@ -52,24 +52,25 @@ def skew_join(
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
-    """Separate the rows of keys that have more than ``spark.perkmill.hotKeyRows`` rows.
+    """Separate the rows of the keys that :func:`find_hot` finds."""
+    is_hot, hot_rows = find_hot(rows, keys)
+    if not hot_rows:
+        return HotSplit(rows, None, 0)
+    return HotSplit(rows.where(~is_hot), rows.where(is_hot), hot_rows)
+
+
+def find_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A condition on ``keys`` that holds for the hot ones, and the number of their rows.
 
-    At most four keys per shuffle partition are singled out, the heaviest ones. Any other key then
-    holds under a quarter of an average partition, so it is harmless whatever its row count.
+    A hot key has more than ``spark.perkmill.hotKeyRows`` rows, and more than a quarter of what such
+    keys put in an average shuffle partition. So there are fewer than four per partition.
     """
     spark = rows.sparkSession
     key_hash = F.xxhash64(*keys)
-    heaviest = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(f"count > {hot_key_rows(spark)}")
-        .orderBy(F.desc("count"))
-        .take(4 * shuffle_partitions(spark))
-    )
-    if not heaviest:
-        return HotSplit(rows, None, 0)
-    is_hot = key_hash.isin([row["key_hash"] for row in heaviest])
-    return HotSplit(rows.where(~is_hot), rows.where(is_hot), sum(row["count"] for row in heaviest))
+    heavy = rows.groupBy(key_hash.alias("key_hash")).count().where(f"count > {hot_key_rows(spark)}")
+    with_share = heavy.selectExpr("*", "count / sum(count) OVER () AS share")
+    hot = with_share.where(f"share * {4 * shuffle_partitions(spark)} > 1").collect()
+    return key_hash.isin([row["key_hash"] for row in hot]), sum(row["count"] for row in hot)
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:

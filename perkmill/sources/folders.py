@@ -85,6 +85,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(Folder):
+    """A new scratch folder that its maker may remove early."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_folder(spark, label))
+
+    def remove(self) -> None:
+        """Delete the folder and what was written to it."""
+        self._files.delete(self._location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders of a block when it ends, for work whose results are stored."""
@@ -97,18 +108,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    key = (spark.conf.get("spark.app.id"), _shared_root(spark))
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    key = (spark.conf.get("spark.app.id"), root or f"file://{tempfile.gettempdir()}")
     if key not in _run_folders:
         _run_folders[key] = Folder(spark, key[1]).create_temporary_child("perkmill")
     return _run_folders[key]
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="perkmill-"))
-    return context.getCheckpointDir()
