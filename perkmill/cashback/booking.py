@@ -8,27 +8,30 @@ client, and a reference that several clients share needs no special treatment.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from perkmill.cashback.counters import BALANCE_IS_LIFETIME
 from perkmill.cashback.journal import IS_BOOKED, JOURNAL_SCHEMA
 from perkmill.cashback.programme import Programme, cents_left
 from perkmill.cashback.quoting import spell_out_answer, with_quote_answer
 from perkmill.cashback.refunds import decide_refunds, reversal_rows
-from perkmill.cashback.retries import ARRIVAL, BEFORE_ALL_CALLS, with_replayed_call
+from perkmill.cashback.retries import ARRIVAL, BEFORE_ALL_CALLS, blocks_call, with_replayed_call
 from perkmill.cashback.screening import screen
-from perkmill.cashback.settlement import BALANCE_IS_LIFETIME, settle
+from perkmill.cashback.settlement import settle
 from perkmill.cashback.terms import PRICE_TERMS, with_price_terms
+from perkmill.cashback.usage import open_usage
 from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
-from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL
-from perkmill.operators.keyed import having_key, last_per_key, union_all
+from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL, split_at_month
+from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.lineage import materialize, materialize_observed
 from perkmill.plans.skew import skew_join
-from perkmill.sources.schemas import conform
+from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 
 _CALL = ("request_id", "request_ts", "kind", "unknown_partner")
 _ASKED = ("refer", "apt_trn_id", "is_return", "amount")
@@ -42,47 +45,66 @@ class _Batch(NamedTuple):
     first_day: date
 
 
-def post_purchases(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
+def post_purchases(
+    requests: DataFrame,
+    ledger: DataFrame,
+    programme: Programme,
+    capped_months: DataFrame | None = None,
+) -> DataFrame:
     """The journal of the postings among ``requests``, without answers."""
     postings = screen(requests, programme).where("kind = 'post'")
-    batch = _stage(_as_purchases(postings, programme), ledger)
+    batch = _stage(_as_purchases(postings, programme), ledger, programme.codes)
     retries = _decide_postings(batch, programme.codes).where("outcome = 'retry'")
-    accruals = settle(_to_price(batch, retries), ledger, programme, batch.first_day)
+    usage = open_usage(ledger, programme, batch.first_day, capped_months)
+    accruals = settle(_to_price(batch, retries), usage, programme)
     return _journal(accruals, _unbooked(retries), _refused(batch))
 
 
 def reverse_purchases(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
     """The journal of the refunds among ``requests``, without answers. It needs no pricing."""
-    batch = _stage(_as_calls(screen(requests, programme).where("kind = 'reverse'")), ledger)
+    asked = screen(requests, programme).where("kind = 'reverse'")
+    batch = _stage(_as_calls(asked), ledger, programme.codes)
     originals = _stored_originals(batch, programme.codes)
     refunds = _decide_refunds(batch, originals, programme.codes)
-    return _journal(reversal_rows(refunds, originals), _unbooked(refunds), _refused(batch))
+    return _journal(reversal_rows(refunds, originals), _unbooked(refunds, "sent"), _refused(batch))
 
 
-def process_log(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
-    """The journal of a mixed log, with the ``status`` and balances that answer each call."""
+def process_log(
+    requests: DataFrame,
+    ledger: DataFrame,
+    programme: Programme,
+    capped_months: DataFrame | None = None,
+) -> DataFrame:
+    """The journal of a mixed log, with the ``status`` and balances that answer each call.
+
+    ``capped_months`` are the ledger's ``capped_month_totals``, where the caller keeps them.
+    """
     codes = programme.codes
-    batch = _stage(_as_purchases(screen(requests, programme), programme), ledger)
+    batch = _stage(_as_purchases(screen(requests, programme), programme), ledger, codes)
     postings = _decide_postings(batch, codes)
     accruals = postings.where("outcome = 'accrued'")
     originals = union_all([_stored_originals(batch, codes), accruals])
     refunds = _decide_refunds(batch, originals, codes)
     reversals = reversal_rows(refunds, originals)
     retries = union_all([postings, refunds]).where("outcome = 'retry'")
-    replays = _replayed_rows(retries, union_all([batch.stored, accruals, reversals]))
+    replays = _replayed_rows(retries, union_all([batch.stored, accruals, reversals]), codes)
     follow_ups = union_all([reversals, replays]).selectExpr(
-        *_CALL, *BOOKED_COLUMNS, "outcome", "capped", "origin_id", "factor"
+        *_CALL, *BOOKED_COLUMNS, "outcome", "capped", "origin_id", "factor", "booked_through"
     )
 
     rows = union_all([_to_price(batch, retries), materialize(follow_ups, "follow-ups")])
-    answered = _with_answers(settle(rows, ledger, programme, batch.first_day), programme)
-    return _journal(answered, _unbooked(refunds.where("outcome != 'retry'")), _refused(batch))
+    usage = open_usage(ledger, programme, batch.first_day, capped_months)
+    answered = _with_answers(settle(rows, usage, programme), programme)
+    failed = _unbooked(refunds.where("outcome != 'retry'"), "sent")
+    return _journal(answered, failed, _refused(batch))
 
 
 def _as_calls(screened: DataFrame, *further: str) -> DataFrame:
     """What later steps need of a call, under the names that the ledger uses."""
     asked = ("refer", "refer AS apt_trn_id", "is_reverse AS is_return", "amount")
-    return screened.selectExpr(*_CALL, "mode", "reject_reason", *asked, *further)
+    whole = ", ".join(StructType.fromDDL(INPUT_SCHEMAS["cashback_requests"]).names)
+    sent = f"IF(mode IN ('rejected', 'reverse'), struct({whole}), NULL) AS sent"
+    return screened.selectExpr(*_CALL, "mode", "reject_reason", sent, *asked, *further)
 
 
 def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
@@ -101,13 +123,25 @@ def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def _stage(calls: DataFrame, ledger: DataFrame) -> _Batch:
-    """Store the calls and their ledger rows, so that later steps never go back to the inputs."""
-    calls, seen = materialize_observed(calls, "calls", first_day="to_date(min(request_ts))")
-    referenced = having_key(ledger, calls.where("mode IN ('post', 'reverse')"), ["apt_trn_id"])
-    stored = materialize(referenced.selectExpr(*BOOKED_COLUMNS), "referenced")
-    arrival = F.expr(BEFORE_ALL_CALLS)
-    return _Batch(calls, stored.withColumn("arrival", arrival), seen["first_day"] or date.max)
+def _stage(calls: DataFrame, ledger: DataFrame, codes: CashbackCodes) -> _Batch:
+    """Store the calls and their ledger rows, so that later steps never go back to the inputs.
+
+    Postings only need the months of the look-back. Older ones are read just for refunds.
+    """
+    calls, seen = materialize_observed(
+        calls, "calls", first_day="to_date(min(request_ts))", refunds="count_if(mode = 'reverse')"
+    )
+    first_day = seen["first_day"] or date.max
+    earlier, recent = split_at_month(ledger, first_day - timedelta(days=codes.retry_days))
+    referenced = having_key(recent, calls.where("mode IN ('post', 'reverse')"), ["apt_trn_id"])
+    if seen["refunds"]:
+        refunded = having_key(earlier, calls.where("mode = 'reverse'"), ["apt_trn_id"])
+        referenced = referenced.unionByName(refunded)
+    through = "booked_through" if "booked_through" in ledger.columns else "date(NULL)"
+    stored = materialize(
+        referenced.selectExpr(*BOOKED_COLUMNS, f"{through} AS booked_through"), "referenced"
+    )
+    return _Batch(calls, stored.withColumn("arrival", F.expr(BEFORE_ALL_CALLS)), first_day)
 
 
 def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:
@@ -131,7 +165,7 @@ def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:
 
 def _decide_refunds(batch: _Batch, originals: DataFrame, codes: CashbackCodes) -> DataFrame:
     refunds = batch.calls.where("mode = 'reverse'")
-    asked = refunds.selectExpr(*_CALL, *_ASKED, f"{ARRIVAL} AS arrival")
+    asked = refunds.selectExpr(*_CALL, *_ASKED, "sent", f"{ARRIVAL} AS arrival")
     decided = decide_refunds(asked, originals, batch.stored.where(REVERSAL), codes)
     return materialize(decided, "refunds")
 
@@ -146,7 +180,7 @@ def _to_price(batch: _Batch, retries: DataFrame) -> DataFrame:
         batch.calls.where("mode IN ('quote', 'post')")
         .join(retries.select("request_id"), "request_id", "left_anti")
         .selectExpr(
-            "* EXCEPT (mode, reject_reason)",
+            "* EXCEPT (mode, reject_reason, sent)",
             "IF(mode = 'post', 'accrued', 'quoted') AS outcome",
             "IF(mode = 'post', request_id, NULL) AS origin_id",
             "100L AS factor",
@@ -154,12 +188,18 @@ def _to_price(batch: _Batch, retries: DataFrame) -> DataFrame:
     )
 
 
-def _replayed_rows(retries: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each retry with the newest ledger row of the booking that it repeats."""
+def _replayed_rows(retries: DataFrame, bookings: DataFrame, codes: CashbackCodes) -> DataFrame:
+    """Each retry with every ledger row of the booking that it repeats.
+
+    Of rows that were booked elsewhere, and name no call, those within the look-back are repeated.
+    """
     key = ["apt_trn_id", "is_return", "replays"]
-    rows = bookings.selectExpr(*BOOKED_COLUMNS, "origin_id", "factor", "arrival AS replays")
-    newest = last_per_key(rows, key, ["tran_datetime", "origin_id", *BOOKED_COLUMNS])
-    return skew_join(retries.selectExpr(*_CALL, "outcome", "capped", *key), newest, key)
+    rows = bookings.selectExpr(
+        *BOOKED_COLUMNS, "origin_id", "factor", "booked_through", "arrival AS replays"
+    )
+    paired = skew_join(retries.selectExpr(*_CALL, "outcome", "capped", *key), rows, key, "inner")
+    booking_date = "coalesce(booked_through, to_date(tran_datetime))"
+    return paired.where(blocks_call(booking_date, ARRIVAL, codes))
 
 
 def _with_answers(settled: DataFrame, programme: Programme) -> DataFrame:
@@ -175,13 +215,14 @@ def _with_answers(settled: DataFrame, programme: Programme) -> DataFrame:
     return spell_out_answer(with_quote_answer(settled, programme).withColumn("answer", answer))
 
 
-def _unbooked(decided: DataFrame) -> DataFrame:
-    return decided.where(f"NOT {IS_BOOKED}").selectExpr(*_CALL, "refer", "amount", "outcome")
+def _unbooked(decided: DataFrame, *further: str) -> DataFrame:
+    unbooked = decided.where(f"NOT {IS_BOOKED}")
+    return unbooked.selectExpr(*_CALL, "refer", "amount", "outcome", *further)
 
 
 def _refused(batch: _Batch) -> DataFrame:
     return batch.calls.where("mode IN ('rejected', 'banned', 'ignored')").selectExpr(
-        *_CALL, "refer", "amount", "reject_reason", "mode AS outcome"
+        *_CALL, "refer", "amount", "reject_reason", "sent", "mode AS outcome"
     )
 
 

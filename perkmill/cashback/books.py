@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,12 @@ from perkmill.cashback.booking import post_purchases, process_log, reverse_purch
 from perkmill.cashback.journal import JOURNAL_SCHEMA, REJECT_SCHEMA, booked_rows, rejected_calls
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.responses import RESPONSE_SCHEMA, journal_responses
+from perkmill.cashback.usage import CAPPED_MONTHS_SCHEMA, capped_month_totals
 from perkmill.ledger.store import LedgerTable
-from perkmill.operators.keyed import lacking_key
+from perkmill.operators.keyed import lacking_key, union_all
 from perkmill.plans.concurrent import run_together
 from perkmill.sources.folders import scratch_scope
-from perkmill.sources.tables import AppendTable, unique_load_name
+from perkmill.sources.tables import AppendTable, KeyedTable, unique_load_name
 
 _ANSWERED = "log"
 
@@ -25,16 +27,30 @@ class CashbackBooks:
     A run takes effect at one moment: when its journal is appended. The other three tables are
     filled from the journal load by load, and whatever a crashed run left unfilled is completed
     before the next one reads the ledger. Requests that the journal already has are skipped.
+    ``comments`` maps statuses to the texts that callers are shown.
+
+    From the second run on, the capped partner's cashback is also kept added up by client and month,
+    so that lifetime caps do not make every run read the whole ledger.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, programme: Programme):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        programme: Programme,
+        comments: Mapping[str, str] | None = None,
+    ):
         programme.validate()
         self.spark = spark
         self.programme = programme
+        self.comments = comments
         self.journal = AppendTable(spark, f"{folder}/journal", JOURNAL_SCHEMA)
         self.ledger = LedgerTable(spark, f"{folder}/ledger")
         self.rejects = AppendTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
         self.responses = AppendTable(spark, f"{folder}/responses", RESPONSE_SCHEMA)
+        self._capped_months = KeyedTable(
+            spark, f"{folder}/capped_months", CAPPED_MONTHS_SCHEMA, ["cli_code", "month_key"]
+        )
 
     def start_with(self, ledger: DataFrame) -> None:
         """Copy the ledger that was kept so far into the books, unless that has been done."""
@@ -42,11 +58,11 @@ class CashbackBooks:
 
     def process(self, requests: DataFrame) -> None:
         """Carry out and answer all new calls: quotes, postings, retries and refunds."""
-        self._book(requests, process_log, _ANSWERED)
+        self._book(requests, lambda *inputs: process_log(*inputs, self._totals()), _ANSWERED)
 
     def post(self, requests: DataFrame) -> None:
         """Book only the new postings, as a back-office run that answers nobody."""
-        self._book(requests, post_purchases, "postings")
+        self._book(requests, lambda *inputs: post_purchases(*inputs, self._totals()), "postings")
 
     def reverse(self, requests: DataFrame) -> None:
         """Book only the new refunds, as a back-office run that answers nobody."""
@@ -67,14 +83,28 @@ class CashbackBooks:
             self.journal.append(journal, unique_load_name(label))
         self._publish()
 
+    def _totals(self) -> DataFrame | None:
+        """The capped partner's totals, brought up to date with the ledger's new loads."""
+        if not self.journal.load_names():
+            return None
+        added = set(self._capped_months.load_names())
+        for name in self.ledger.load_names():
+            if name not in added:
+                rows = self.ledger.read(name)
+                so_far = self._capped_months.read(matching=rows)
+                totals = capped_month_totals(union_all([so_far, rows]), self.programme)
+                self._capped_months.upsert(totals, name)
+        return self._capped_months.read()
+
     def _publish(self) -> None:
+        answer = partial(journal_responses, comments=self.comments)
         loads = self.journal.load_names()
         answered = [name for name in loads if name.startswith(_ANSWERED)]
         run_together(
             self.spark,
-            lambda: self._fill(self.ledger, booked_rows, loads),
+            lambda: self._fill(self.ledger, _ledger_rows, loads),
             lambda: self._fill(self.rejects, rejected_calls, loads),
-            lambda: self._fill(self.responses, journal_responses, answered),
+            lambda: self._fill(self.responses, answer, answered),
         )
 
     def _fill(
@@ -84,3 +114,7 @@ class CashbackBooks:
         for name in loads:
             if name not in filled:
                 table.append(derive(self.journal.read(name)), name)
+
+
+def _ledger_rows(journal: DataFrame) -> DataFrame:
+    return booked_rows(journal, "booked_through")

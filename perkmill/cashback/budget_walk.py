@@ -4,14 +4,15 @@ An *entry* belongs to an ``account`` and is ordered by ``request_ts`` and ``requ
 is one of three things:
 
 * ``priced``: what the award rule allows for its terms, plus ``given_cents``;
-* derived, if it has an ``origin_id``: ``factor`` per cent of that earlier priced entry's amount;
+* derived, if it has an ``origin_id``: ``factor`` per cent of that earlier priced entry's amount,
+  which is marked as ``referred``;
 * otherwise just ``given_cents``.
 
 A *counter* is a non-zero number that names one budget in one period. An entry adds its amount to
 the counters in ``step.WRITE_COUNTERS``. It gets back its amount as ``cents``, the level of
 ``budget_counter`` before it as ``used_cents``, and the levels of ``today_counter`` and
 ``balance_counter`` after it as ``today_cents`` and ``balance_cents``. Of one request's entries,
-those that write to no counter go last.
+those that write to no counter go last. An entry without a request only opens a counter.
 """
 
 from __future__ import annotations
@@ -21,138 +22,137 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from perkmill.cashback import step
-from perkmill.operators.keyed import having_key, lacking_key, union_all
-from perkmill.plans.lineage import materialize, materialize_counted
-from perkmill.plans.skew import ordered_slices, skew_join, split_hot
+from perkmill.functions.money import CENTS
+from perkmill.operators.keyed import flag_key, having_key, union_all
+from perkmill.plans.lineage import LoopState, materialize
+from perkmill.plans.skew import ordered_slices, skew_join
 
 cloudpickle.register_pickle_by_value(step)
 
-_ORDER = ("request_ts", "request_id")
-_ONLY_READS = f"coalesce({', '.join(step.WRITE_COUNTERS)}) IS NULL"
+ENTRY_ORDER = ("request_ts", "request_id", f"coalesce({', '.join(step.WRITE_COUNTERS)}) IS NULL")
 
 
-def counter_totals(entries: DataFrame, *groups: str) -> DataFrame:
-    """What the entries' ``cents`` add to each ``counter``, per value of ``groups``."""
-    counters = f"explode(array({', '.join(step.WRITE_COUNTERS)})) AS counter"
-    return (
-        entries.selectExpr(*groups, "cents", counters)
-        .where("counter IS NOT NULL")
-        .groupBy(*groups, "counter")
-        .agg(F.expr("sum(cents) AS cents"))
-    )
-
+def by_counter(entries: DataFrame) -> DataFrame:
+    """Each entry once per ``counter`` that it writes to."""
+    counters = F.expr(f"explode(array({', '.join(step.WRITE_COUNTERS)}))")
+    return entries.withColumn("counter", counters).where("counter IS NOT NULL")
 
-def walk_budgets(
-    entries: DataFrame, award: step.Award, opening: DataFrame | None = None
-) -> DataFrame:
-    """Work out the amount and the counter levels of every entry.
 
-    ``opening`` holds the ``cents`` that each ``account`` has on each ``counter`` to begin with.
-    ``entries`` is read more than once, so it should come from stored rows.
-    """
-    if opening is None:
-        opening = entries.selectExpr("account", "0 AS counter", "0L AS cents").limit(0)
-    else:
-        opening = having_key(opening, entries, ["account"])
-    cold, hot, hot_rows = split_hot(entries, ["account"])
-    if hot is None:
-        return _walk(cold, opening, award, "account")
-    opening = materialize(opening, "opening")
-    return _walk(cold, opening, award, "account").unionByName(
-        _walk_in_slices(hot, hot_rows, opening, award)
+def opening_entries(levels: DataFrame) -> DataFrame:
+    """Entries that raise each ``counter`` to its ``cents``."""
+    return levels.selectExpr(
+        "* EXCEPT (counter, cents)",
+        f"counter AS {step.WRITE_COUNTERS[0]}",
+        f"CAST(cents AS {CENTS}) AS given_cents",
     )
 
 
-def _walk(entries: DataFrame, opening: DataFrame, award: step.Award, run: str) -> DataFrame:
-    """Walk the entries that share a value of the expression ``run``, one such run after another."""
-    seeds = opening.withColumnsRenamed({"counter": step.WRITE_COUNTERS[0], "cents": "given_cents"})
+def walk_accounts(entries: DataFrame, award: step.Award, run: str = "account") -> DataFrame:
+    """Work out every entry's amount and levels. One task walks all with the same ``run``."""
     ordered = (
-        union_all([entries, seeds])
-        .withColumn("run", F.expr(run))
+        entries.withColumn("run", F.expr(run))
         .repartition("run")
-        .sortWithinPartitions("run", *_ORDER, F.expr(_ONLY_READS))
-    )
-    results = [StructField(name, LongType()) for name in step.RESULT_COLUMNS]
-    schema = StructType([*ordered.schema, *results])
-    return (
-        ordered.mapInArrow(partial(step.walk, award), schema)
-        .where("request_id IS NOT NULL")
-        .drop("run")
+        .sortWithinPartitions("run", *map(F.expr, ENTRY_ORDER))
     )
+    cents = ordered.schema["given_cents"].dataType
+    results = [StructField(name, cents) for name in step.RESULT_COLUMNS]
+    schema = StructType([*ordered.schema, *results]).add("filled", "integer")
+    return ordered.mapInArrow(partial(step.walk, award), schema).drop("run")
 
 
-def _walk_in_slices(
-    entries: DataFrame, row_count: int, opening: DataFrame, award: step.Award
+def walk_in_slices(
+    entries: DataFrame, row_count: int, award: step.Award, opening: DataFrame | None = None
 ) -> DataFrame:
-    """Walk accounts that are too busy for one task, with the same result.
+    """Walk accounts that are too busy for one task. No run is ever longer than one time slice.
 
-    Budgets are finite, so nearly all entries of such an account find them spent and move nothing.
-    Each pass walks only the known *movers* in one piece, which gives every time slice its opening
-    levels, and then walks all slices in parallel. If the slices reveal no further mover, then by
-    induction their opening levels were the true ones. Otherwise the new movers join the next pass.
-    Every pass makes at least one more slice exact; a handful of passes is typical.
+    ``opening`` holds the ``cents`` that each ``account`` has on each ``counter`` to begin with.
+
+    Every pass walks all slices in parallel, each from a guess of its opening levels and of the
+    amounts it derives from, and the outcome gives the next guesses. Once they no longer change they
+    are right, by induction over the slices. Each pass settles at least one more slice. Mostly it
+    takes two to four, and more where refunds keep passing budget on to postings refunded in turn.
     """
-    mover_key = ["account", "mover_id"]
-    sliced = ordered_slices(entries, ["account", *_ORDER], row_count).withColumn(
-        "mover_id", F.coalesce("origin_id", "request_id")
-    )
+    derived = entries.where("NOT priced")
+    flagged = flag_key(entries.drop("referred"), derived, ["origin_id"], "referred")
+    sliced = ordered_slices(flagged, ["account", "request_ts", "request_id"], row_count)
     spans = materialize(
         sliced.groupBy("account").agg(
             F.expr("min(slice) AS first_slice"), F.expr("max(slice) AS last_slice")
         )
     )
-    opening = materialize(having_key(opening, spans, ["account"]), "opening")
-    bare = sliced.select(*mover_key, "slice", *_ORDER, *step.INPUT_COLUMNS)
+    if opening is None:
+        opening = spans.selectExpr("account", "0 AS counter", "0 AS cents").limit(0)
+    start = materialize(having_key(opening, spans, ["account"]), "opening").selectExpr(
+        "account", "counter", "-1 AS slice", "cents AS added", "cents AS level", "false AS filled"
+    )
 
-    def walk_slices(rows: DataFrame, moved: DataFrame) -> DataFrame:
-        openings = _slice_openings(moved, opening, spans)
-        return _walk(_with_earlier_awards(rows, moved), openings, award, "slice || '/' || account")
+    def walk_from(guesses: DataFrame, rows: DataFrame) -> DataFrame:
+        levels = guesses.where("counter IS NOT NULL").drop("origin_id")
+        seeded = union_all([_with_earlier_amounts(rows, guesses), opening_entries(levels)])
+        return walk_accounts(seeded, award, "slice || '/' || account")
 
-    movers = bare.select(*mover_key).limit(0)
+    bare = sliced.select("account", "slice", "request_ts", "request_id", *step.INPUT_COLUMNS)
+    outcome = ["account", "slice", "request_id", "cents", "filled", *step.WRITE_COUNTERS]
+    walks, states = LoopState("walked"), [LoopState("guesses"), LoopState("guesses")]
+    guesses = _slice_openings(start, spans).withColumn("origin_id", F.lit(None).cast("long"))
     while True:
-        moved = materialize(_walk(having_key(bare, movers, mover_key), opening, award, "account"))
-        moving = walk_slices(bare, moved).where(
-            f"NOT cents <=> 0 AND (priced OR NOT {_ONLY_READS})"
+        walked = walks.store(
+            walk_from(guesses, bare)
+            .selectExpr(*outcome, "IF(priced AND referred, origin_id, NULL) AS origin_id")
+            .where("NOT cents <=> 0")
         )
-        new_movers, found = materialize_counted(
-            lacking_key(moving.select(*mover_key).distinct(), movers, mover_key), "movers"
+        levels = _slice_openings(start.unionByName(_slice_totals(walked)), spans)
+        amounts = walked.where("origin_id IS NOT NULL").select("origin_id", "cents")
+        # Two states take turns, because the new guesses are compared with the old ones.
+        states.reverse()
+        tried, guesses = guesses, states[0].store(union_all([levels, amounts]))
+        if guesses.exceptAll(tried).union(tried.exceptAll(guesses)).isEmpty():
+            return walk_from(guesses, sliced).where("request_id IS NOT NULL").drop("slice")
+
+
+def _slice_totals(walked: DataFrame) -> DataFrame:
+    """What each slice ``added`` to each counter, its last ``level``, and if it was ``filled``."""
+    return (
+        by_counter(walked)
+        .groupBy("account", "counter", "slice")
+        .agg(
+            F.expr("sum(IF(request_id IS NULL, 0, cents)) AS added"),
+            F.expr("sum(cents) AS level"),
+            F.expr("bool_or(filled <=> counter) AS filled"),
         )
-        if not found:
-            return walk_slices(sliced, moved).drop("slice", "mover_id")
-        movers = movers.unionByName(new_movers)
+    )
 
 
-def _slice_openings(moved: DataFrame, opening: DataFrame, spans: DataFrame) -> DataFrame:
-    """The level of each counter at the start of each of its account's slices."""
+def _slice_openings(totals: DataFrame, spans: DataFrame) -> DataFrame:
+    """The level of each counter at the start of each of its account's slices, unless it is 0.
+
+    A slice that filled a budget would have done so from another level too, so its closing level is
+    taken as it is. Any other slice is taken to add the same, wherever it starts.
+    """
     in_order = "OVER (PARTITION BY account, counter ORDER BY slice)"
+    correction = f"last(IF(filled, level - running, NULL), true) {in_order}"
     return (
-        counter_totals(moved, "account", "slice")
-        .unionByName(opening.withColumn("slice", F.lit(-1)))
-        .join(spans, "account")
+        totals.join(spans, "account")
+        .selectExpr("*", f"sum(added) {in_order} AS running")
         .selectExpr(
             "account",
             "counter",
-            f"sum(cents) {in_order} AS cents",
+            f"running + coalesce({correction}, 0) AS cents",
             "greatest(slice + 1, first_slice) AS holds_from",
             f"coalesce(lead(slice) {in_order}, last_slice) AS holds_to",
         )
-        .where("holds_from <= holds_to")
+        .where("holds_from <= holds_to AND cents != 0")
         .selectExpr(
             "account", "counter", "cents", "explode(sequence(holds_from, holds_to)) AS slice"
         )
     )
 
 
-def _with_earlier_awards(sliced: DataFrame, moved: DataFrame) -> DataFrame:
+def _with_earlier_amounts(sliced: DataFrame, guesses: DataFrame) -> DataFrame:
     """Hand derived entries their origin's amount, for when it was priced in an earlier slice."""
-    awards = moved.where("priced").selectExpr("origin_id", "struct(cents) AS _origin")
-    return (
-        skew_join(sliced, awards, "origin_id")
-        .withColumn(
-            "given_cents", F.expr("IF(priced OR _origin IS NULL, given_cents, _origin.cents)")
-        )
-        .drop("_origin")
-    )
+    known = guesses.dropna(subset="origin_id").selectExpr("origin_id", "struct(cents) AS _known")
+    given = F.expr(f"CAST(IF(priced OR _known IS NULL, given_cents, _known.cents) AS {CENTS})")
+    return skew_join(sliced, known, "origin_id").withColumn("given_cents", given).drop("_known")

@@ -2,8 +2,10 @@
 
 A journal has one row per added ledger row (``outcome`` is ``accrued`` or ``reversed``) and one row
 for every other call (``quoted``, ``retry``, ``no_original``, ``zero_original``, ``rejected``,
-``banned`` or ``ignored``). Where calls are answered, a retry shows the ledger row that it repeats.
-If that row was priced in the same run, its percent stands only on the posting ``origin_id``.
+``banned`` or ``ignored``). Where calls are answered, a retry has one row for each ledger row that
+it repeats. If that was priced in the same run, its percent stands only on the posting
+``origin_id``. On the rows of a refund, ``booked_through`` is the latest of their dates. A call that
+has to be corrected is kept in ``sent`` as it came.
 """
 
 from __future__ import annotations
@@ -11,18 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perkmill.ledger.rows import BOOKED_COLUMNS
+from perkmill.sources.schemas import INPUT_SCHEMAS
 
-JOURNAL_SCHEMA = """
+JOURNAL_SCHEMA = f"""
     request_id bigint, request_ts timestamp_ntz, kind string, outcome string, reject_reason string,
     unknown_partner boolean, origin_id bigint, apt_trn_id string, tran_datetime timestamp_ntz,
     refer string, cli_code string, amount decimal(19,2), cashback_amount decimal(19,2),
     cashback_percent decimal(19,2), channel_type string, is_return smallint, product_name string,
     user_channel string, bonus decimal(19,2), status string, daily_avl decimal(29,2),
-    avl decimal(29,2)"""
+    avl decimal(29,2), booked_through date, sent struct<{INPUT_SCHEMAS["cashback_requests"]}>"""
 
-REJECT_SCHEMA = """
-    request_id bigint, request_ts timestamp_ntz, kind string, refer string, amount decimal(19,2),
-    reason string"""
+REJECT_SCHEMA = f"reason string, {INPUT_SCHEMAS['cashback_requests']}"
 
 IS_BOOKED = "outcome IN ('accrued', 'reversed')"
 
@@ -33,10 +34,9 @@ def booked_rows(journal: DataFrame, *further: str) -> DataFrame:
 
 
 def rejected_calls(journal: DataFrame) -> DataFrame:
-    """The calls that could not be carried out and that somebody has to look at, with the reason."""
-    reason = "coalesce(reject_reason, outcome) AS reason"
+    """The calls that could not be carried out, as they were sent and with the ``reason``."""
     return journal.where("outcome IN ('rejected', 'zero_original')").selectExpr(
-        "request_id", "request_ts", "kind", "refer", "amount", reason
+        "coalesce(reject_reason, outcome) AS reason", "sent.*"
     )
 
 
@@ -51,4 +51,5 @@ def outcomes(journal: DataFrame) -> DataFrame:
         "cashback_percent": has_price,
     }
     values = [f"IF({condition}, {name}, NULL) AS {name}" for name, condition in shown.items()]
-    return journal.selectExpr("request_id", "outcome", *values)
+    rows = journal.selectExpr("request_id", "outcome", *values)
+    return rows.where("outcome != 'retry'").union(rows.where("outcome = 'retry'").distinct())

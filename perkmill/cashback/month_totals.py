@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.cashback import step
-from perkmill.cashback.budget_walk import walk_budgets
+from perkmill.cashback.budget_walk import walk_accounts, walk_in_slices
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.screening import screen
 from perkmill.cashback.terms import TERM_COLUMNS, with_price_terms
-from perkmill.functions.money import total
-from perkmill.operators.keyed import first_per_key
+from perkmill.functions.money import CENTS, total
+from perkmill.operators.keyed import first_per_key, union_all
 from perkmill.plans.lineage import materialize
+from perkmill.plans.skew import split_hot
 
 _PURCHASE = (
     "refer",
@@ -29,14 +30,20 @@ _PURCHASE = (
     "override_percent",
 )
 
+_MONTH = "OVER (PARTITION BY account)"
+_BUDGETS = "struct(budget_cents, extra_cents)"
+_IS_STEADY = f"""
+    min({_BUDGETS}) {_MONTH} = max({_BUDGETS}) {_MONTH}
+    AND min(least({", ".join(step.TERM_CENTS)})) {_MONTH} >= 0"""
+
 
 def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
     """One row per client and month of purchase, starting every month from an empty budget.
 
     A purchase is the first posting of a reference. It is ordinary if it has a positive amount, a
     date and complete terms, and involves neither an eco card nor the capped partner. Bonuses play
-    no part. Running sums cannot price these purchases, because people in different tiers may share
-    one client code and its budget.
+    no part. Two running sums price a month whose budgets never change. People in different tiers
+    may share one client code, though, and such months are walked.
     """
     postings = screen(requests, programme).where("mode = 'post'")
     firsts = first_per_key(postings.selectExpr(*_PURCHASE), ["refer"], ["request_ts", "request_id"])
@@ -50,24 +57,22 @@ def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
             "cli_code",
             "amount",
             "trunc(to_date(tran_date), 'month') AS month_start",
+            "concat(month_start, ' ', cli_code) AS account",
             "card",
             "capped",
             *step.TERM_CENTS,
         )
     )
-    counters = dict.fromkeys([*step.READ_COUNTERS, *step.WRITE_COUNTERS], "CAST(NULL AS int)")
-    counters.update(budget_counter="1", general_counter="1")
-    entries = materialize(purchases, "purchases").selectExpr(
-        "*",
-        "concat(month_start, ' ', cli_code) AS account",
-        "true AS priced",
-        "request_id AS origin_id",
-        "100L AS factor",
-        "0L AS given_cents",
-        *[f"{counter} AS {name}" for name, counter in counters.items()],
-    )
+    cold, hot, hot_rows = split_hot(materialize(purchases, "purchases"), ["account"])
+    months = cold.withColumn("steady", F.expr(_IS_STEADY))
+    priced = [
+        _by_running_sums(months.where("steady")),
+        walk_accounts(_as_entries(months.where("NOT steady")), step.ordinary_award),
+    ]
+    if hot is not None:
+        priced.append(walk_in_slices(_as_entries(hot), hot_rows, step.ordinary_award))
     return (
-        walk_budgets(entries, step.ordinary_award)
+        union_all(priced)
         .groupBy("cli_code", "month_start")
         .agg(
             F.expr("count(*) AS postings"),
@@ -76,3 +81,33 @@ def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
             total("cents * 0.01").alias("cashback"),
         )
     )
+
+
+def _by_running_sums(purchases: DataFrame) -> DataFrame:
+    """The first sum finds where the full rate ends, and the second where the reduced one does."""
+    before = """OVER (PARTITION BY account ORDER BY request_ts, request_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    at_full_rate = f"coalesce(sum(least(full_cents, cap_cents)) {before}, 0) < budget_cents"
+    return (
+        purchases.selectExpr(
+            "*", f"least(IF({at_full_rate}, full_cents, reduced_cents), cap_cents) AS earned"
+        )
+        .selectExpr("*", f"coalesce(sum(earned) {before}, 0) AS used_cents")
+        .selectExpr(
+            "*", "greatest(0, least(earned, budget_cents + extra_cents - used_cents)) AS cents"
+        )
+    )
+
+
+def _as_entries(purchases: DataFrame) -> DataFrame:
+    counters = dict.fromkeys([*step.READ_COUNTERS, *step.WRITE_COUNTERS], "CAST(NULL AS int)")
+    counters.update(budget_counter="1", general_counter="1")
+    return purchases.selectExpr(
+        "*",
+        "true AS priced",
+        "false AS referred",
+        "request_id AS origin_id",
+        "100L AS factor",
+        f"CAST(0 AS {CENTS}) AS given_cents",
+        *[f"{counter} AS {name}" for name, counter in counters.items()],
+    )

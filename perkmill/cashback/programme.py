@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from perkmill.clients.indicators import newest_indicators
 from perkmill.config import CASHBACK, CashbackCodes
 from perkmill.operators.keyed import require_one_value_per_key
+from perkmill.plans.lineage import materialize
 from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
 
@@ -26,15 +28,17 @@ class CappedLimits(NamedTuple):
 class Programme:
     """Dictionaries, customer snapshots and business codes of the cashback programme.
 
-    ``indicators`` is needed only to price purchases. ``bonus`` is an amount on top of the award, as
-    an expression over a call's columns and terms. It is added after the caps, so it escapes this
-    purchase's limits but counts towards later ones. A null bonus makes the whole amount null.
+    ``indicators`` is needed only to price purchases. ``bonus`` is an amount on top of the award:
+    an expression over a call's columns and terms, or a table of ``request_id`` and ``bonus_amount``
+    in which most calls need no row. It is added after the caps, so it escapes this purchase's
+    limits but counts towards later ones. A null bonus makes the whole amount null.
     """
 
     lookups: Lookups
     indicators: DataFrame | None = None
     codes: CashbackCodes = CASHBACK
-    bonus: Column | None = None
+    bonus: Column | DataFrame | None = None
+    stored_people: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Programme:
@@ -49,13 +53,25 @@ class Programme:
             return CappedLimits(None, None)
         return CappedLimits(entry["trn_limit"], entry["month_limit"])
 
+    def people(self) -> DataFrame:
+        """Each person's newest snapshot."""
+        if self.indicators is None:
+            raise ValueError("pricing purchases needs the programme's loyalty indicators")
+        return self.stored_people or newest_indicators(self.indicators)
+
+    def for_many_runs(self) -> Programme:
+        """The same programme with the newest snapshots picked and stored once, now."""
+        return replace(self, stored_people=materialize(self.people(), "people"))
+
     def validate(self) -> None:
-        """Fail on rule keys or snapshots that would make a price ambiguous."""
+        """Fail on rule keys, snapshots or bonuses that would make a price ambiguous."""
         self.lookups.validate()
         if self.indicators is not None:
             require_one_value_per_key(self.indicators, ["iin", "report_date"], "loyalty_indicators")
+        if isinstance(self.bonus, DataFrame):
+            require_one_value_per_key(self.bonus, ["request_id"], "partner_bonuses")
 
 
 def cents_left(limit: Decimal | None, used_cents: str) -> str:
     """SQL for the cents left of ``limit``: negative after an overrun, 0 without a limit."""
-    return "0L" if limit is None else f"({int(limit * 100)}L - {used_cents})"
+    return "0" if limit is None else f"({int(limit * 100)} - {used_cents})"

@@ -15,10 +15,10 @@ from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import quote_purchases
 from perkmill.cashback.responses import journal_responses, quote_responses
 from perkmill.cashback.retries import detect_retries, read_back
+from perkmill.cashback.rule_impact import rule_impact
 from perkmill.cashback.screening import screen
 from perkmill.cashback.terms import TERM_COLUMNS, with_terms
 from perkmill.cashback.usage import cap_breaches, running_usage, usage_on
-from perkmill.functions.money import percent_of
 from perkmill.plans.lineage import materialize
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input, read_inputs
@@ -91,6 +91,26 @@ def cashback_process_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(books.journal.read())
 
 
+def cashback_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calls of the whole log that could not be processed, ready to correct and resend."""
+    requests = read_input(spark, data_dir, "cashback_requests")
+    books = _open_books(spark, data_dir, Programme.read(spark, data_dir))
+    books.process(requests)
+    return books.rejects.read().select("request_id", "reason", *requests.columns[1:])
+
+
+def cashback_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test monthly limits that are 1000 lower and app rates that are half a point higher."""
+    requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
+    programme = Programme.read(spark, data_dir)
+    proposed = programme.lookups.entries.selectExpr(
+        "* EXCEPT (month_limit, app_rate)",
+        "IF(kind = 'tier', month_limit - 1000, month_limit) AS month_limit",
+        "IF(kind = 'partner_rate', app_rate + 0.50, app_rate) AS app_rate",
+    )
+    return rule_impact(requests, ledger, programme, Lookups(proposed))
+
+
 def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every posting, retry and refund with its rows and the balances just after the call."""
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
@@ -100,10 +120,11 @@ def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cashback_partner_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book the purchases with the partner's advertised share paid as a bonus on top of the caps."""
-    requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
-    bonus = percent_of("coalesce(amount, 0)", "coalesce(shown_rate, 0)")
-    programme = replace(Programme.read(spark, data_dir), bonus=bonus)
+    """Book the purchases with the bonuses that partners granted paid on top of the caps."""
+    requests, ledger, bonuses = read_inputs(
+        spark, data_dir, "cashback_requests", "cashback_ledger", "partner_bonuses"
+    )
+    programme = replace(Programme.read(spark, data_dir), bonus=bonuses)
     journal = post_purchases(requests, ledger, programme)
     return booked_rows(journal, "bonus")
 

@@ -37,6 +37,15 @@ _AWARD = """
          ELSE budget_cents - used_cents
     END"""
 
+# A posting differs from a quote in that a spent eco card pays nothing.
+_POSTING_AWARD = """
+    CASE WHEN card IS NULL OR (earned > 0) IS NOT TRUE THEN IF(stopped, 0, coalesce(allowed, 0))
+         WHEN earned <= budget_cents - used_cents THEN least(earned, cap_cents)
+         ELSE budget_cents - used_cents
+    END"""
+
+_WITHOUT_WORKINGS = "* EXCEPT (budget_left, stopped, left_today, earned, allowed)"
+
 _STATUS = """
     CASE WHEN stopped THEN 'daily_limit'
          WHEN allowed IS NOT NULL THEN 'quoted'
@@ -90,26 +99,23 @@ def with_quote_answer(quotes: DataFrame, programme: Programme) -> DataFrame:
     """
     limits = programme.capped_limits
     left_for_life = cents_left(limits.lifetime, "balance_cents")
-    return (
-        quotes.selectExpr(
-            "*",
-            "budget_cents + extra_cents - used_cents AS budget_left",
-            f"capped AND today_cents = {int(programme.codes.daily_stop * 100)} AS stopped",
-            f"{cents_left(limits.daily, 'today_cents')} AS left_today",
-        )
-        .selectExpr("*", f"{_EARNED} AS earned")
-        .selectExpr("*", f"{_ALLOWED} AS allowed")
-        .selectExpr(
-            "* EXCEPT (budget_left, stopped, left_today, earned, allowed)",
-            f"""struct({_AWARD} + bonus_cents AS cents,
-                       {_STATUS} AS status,
-                       IF(budget_left <= 0, 0, IF(capped, left_today, balance_cents)) AS daily_avl,
-                       IF(budget_left <= 0, 0, IF(capped, {left_for_life}, NULL)) AS avl
-                ) AS answer""",
-        )
+    return _with_workings(quotes, programme, cents_left(limits.daily, "today_cents")).selectExpr(
+        _WITHOUT_WORKINGS,
+        f"""struct({_AWARD} + bonus_cents AS cents,
+                   {_STATUS} AS status,
+                   IF(budget_left <= 0, 0, IF(capped, left_today, balance_cents)) AS daily_avl,
+                   IF(budget_left <= 0, 0, IF(capped, {left_for_life}, NULL)) AS avl
+            ) AS answer""",
     )
 
 
+def with_posting_award(postings: DataFrame, programme: Programme, name: str) -> DataFrame:
+    """Add ``name``: the cents that a posting earns after ``used_cents`` and ``today_cents``."""
+    left_today = cents_left(programme.capped_limits.daily, "today_cents")
+    worked = _with_workings(postings, programme, f"IF(budget_left <= 0, 0, {left_today})")
+    return worked.selectExpr(_WITHOUT_WORKINGS, f"{_POSTING_AWARD} AS {name}")
+
+
 def spell_out_answer(rows: DataFrame) -> DataFrame:
     """Turn ``answer`` into ``cashback_amount``, ``status``, ``daily_avl`` and ``avl``."""
     columns = {
@@ -119,3 +125,14 @@ def spell_out_answer(rows: DataFrame) -> DataFrame:
         "avl": from_cents("answer.avl", TOTAL),
     }
     return rows.withColumns(columns).drop("answer")
+
+
+def _with_workings(rows: DataFrame, programme: Programme, left_today: str) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "budget_cents + extra_cents - used_cents AS budget_left",
+        f"capped AND today_cents = {int(programme.codes.daily_stop * 100)} AS stopped",
+        f"{left_today} AS left_today",
+        f"{_EARNED} AS earned",
+        f"{_ALLOWED} AS allowed",
+    )

@@ -60,6 +60,7 @@ def reversal_rows(decided: DataFrame, originals: DataFrame) -> DataFrame:
     left open.
     """
     refunds = decided.where("outcome = 'reversed'").drop("refer")
+    refunds = refunds.withColumnRenamed("row_date", "booked_through")
     purchases = originals.selectExpr(
         "apt_trn_id",
         "refer",

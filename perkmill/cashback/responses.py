@@ -32,14 +32,16 @@ _REASON = """
          WHEN outcome IN ('accrued', 'reversed') THEN 'booked'
          WHEN outcome = 'retry' THEN 'replayed'
     END"""
+_FAILURES = "('rejected', 'no_original', 'zero_original')"
 
 
 def journal_responses(journal: DataFrame, comments: Mapping[str, str] | None = None) -> DataFrame:
-    """Zero or more answers per call of a stored journal.
+    """At least one answer to every quote, posting and refund of a stored journal.
 
     ``reason`` tells why there is an answer: the call was ``priced``, a row was ``booked`` or
-    ``replayed``, or it is refused as ``banned``. A call to an ``unknown_partner`` gets one refusal
-    on top of its other answers. ``comments`` maps statuses to texts for the JSON's ``comment``.
+    ``replayed``, or it is refused as ``banned``. A call that ``failed`` has the status
+    ``rejected``, ``no_original`` or ``zero_original``. A call to an ``unknown_partner`` gets one
+    refusal on top of its other answers. ``comments`` maps statuses to the JSON's ``comment``.
     """
     warnings = journal.where(_WARNED).selectExpr("request_id", "'unknown_partner' AS reason")
     postings = journal.where("outcome = 'accrued'").selectExpr(
@@ -48,7 +50,7 @@ def journal_responses(journal: DataFrame, comments: Mapping[str, str] | None = N
     retries = skew_join(journal.where("outcome = 'retry'"), postings, ["origin_id", "is_return"])
     answers = union_all([journal.where("outcome != 'retry'"), retries]).withColumns(
         {
-            "reason": F.expr(_REASON),
+            "reason": F.expr(f"IF(outcome IN {_FAILURES}, 'failed', {_REASON})"),
             "cashback_percent": F.coalesce("cashback_percent", "posted_percent"),
         }
     )
@@ -62,11 +64,11 @@ def quote_responses(quotes: DataFrame, comments: Mapping[str, str] | None = None
 
 
 def _render(rows: DataFrame, comments: Mapping[str, str] | None) -> DataFrame:
-    refused = "reason IN ('unknown_partner', 'banned')"
+    refused = "reason IN ('unknown_partner', 'banned', 'failed')"
     answers = rows.where("reason IS NOT NULL").selectExpr(
         "request_id",
         "reason",
-        f"IF({refused}, 'forbidden', status) AS status",
+        f"IF(reason = 'failed', outcome, IF({refused}, 'forbidden', status)) AS status",
         f"IF({refused}, NULL, refer) AS refer",
         f"IF({refused}, 0, cashback_amount) AS cashback_amount",
         f"IF({refused}, 0, cashback_percent) AS cashback_percent",

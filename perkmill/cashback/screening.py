@@ -27,7 +27,7 @@ def screen(requests: DataFrame, programme: Programme) -> DataFrame:
     ``mode`` is ``rejected`` for malformed parameters (see ``reject_reason``), ``banned`` for a card
     product or merchant category that earns nothing, and otherwise the call's ``kind``. A partner
     without rates only sets ``unknown_partner``: the caller is warned, yet the call goes ahead.
-    ``param`` is replaced by the values read from it, ``mcc`` and ``override_percent``.
+    ``mcc`` and ``override_percent`` are the values read from ``param``.
     """
     lookups = programme.lookups
     calls = _read_parameters(spread(requests), programme.codes.override_product)
@@ -61,7 +61,7 @@ def _read_parameters(requests: DataFrame, override_product: str) -> DataFrame:
         parsed.withColumn("_override", override)
         .withColumn("override_percent", whole_number("_override"))
         .selectExpr(
-            "* EXCEPT (param, _object, _other, _override)",
+            "* EXCEPT (_object, _other, _override)",
             """CASE WHEN param IS NOT NULL AND _object IS NULL AND _other IS NULL
                     THEN 'malformed_param'
                     WHEN _override IS NOT NULL AND override_percent IS NULL THEN 'bad_override'

@@ -1,37 +1,63 @@
-"""Pricing postings in order: the cashback budgets, expressed as counters of the budget walk."""
+"""Pricing postings in order: by running sums where no budget binds, and else by walking."""
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.budget_walk import counter_totals, walk_budgets
+from perkmill.cashback import counters
+from perkmill.cashback.budget_walk import by_counter, opening_entries, walk_accounts, walk_in_slices
 from perkmill.cashback.programme import Programme
-from perkmill.cashback.quoting import NOMINAL_PERCENT
-from perkmill.cashback.step import Award, posting_award
-from perkmill.cashback.usage import open_usage, with_budgets
-from perkmill.functions.money import from_cents, to_cents
+from perkmill.cashback.quoting import NOMINAL_PERCENT, with_posting_award
+from perkmill.cashback.step import RESULT_COLUMNS, Award, posting_award
+from perkmill.cashback.usage import with_budgets
+from perkmill.functions.money import CENTS, from_cents, to_cents
+from perkmill.operators.keyed import having_key, union_all
+from perkmill.plans.lineage import materialize, materialize_counted
+from perkmill.plans.skew import find_hot
 
-# A counter is the first day of its period, times eight, plus the number of its budget.
-_GENERAL, _ECO_A, _ECO_B, _CAPPED_DAY, _CAPPED_LIFETIME = range(1, 6)
 
-BALANCE_IS_LIFETIME = f"balance_counter = {_CAPPED_LIFETIME}"
-
-
-def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
+def settle(rows: DataFrame, usage: DataFrame, programme: Programme) -> DataFrame:
     """Fill in the amounts that depend on earlier calls, and the usage that each row saw.
 
-    ``rows`` are journal rows of calls that arrive on ``first_day`` or later. A purchase is judged
-    on the day and month it arrives in but counts in those of its own date. Calls of unknown clients
-    count nowhere. The usage columns are those that ``with_quote_answer`` asks for; for a ledger
-    row, ``balance_cents`` is the usage of its channel's budget just after its call.
+    ``rows`` are journal rows, and ``usage`` is the ledger's ``open_usage`` on their first day.
+    Calls of unknown clients count nowhere. The usage columns are those that ``with_quote_answer``
+    asks for; for a ledger row, ``balance_cents`` is the usage of its channel's budget just after
+    its call.
     """
+    entries, opening = _entries(rows, programme), _opening(usage, rows, programme)
+    award = _award(programme)
+    settled = []
+    is_hot, hot_rows = find_hot(entries, ["account"])
+    if hot_rows:
+        opening = materialize(opening, "opening")
+        settled.append(walk_in_slices(entries.where(is_hot), hot_rows, award, opening))
+        entries = entries.where(~is_hot)
+
+    dated = opening_entries(opening.withColumn("request_ts", F.expr(counters.PERIOD_START)))
+    summed, binding = materialize_counted(
+        _by_running_sums(union_all([entries, dated]), programme), "summed", where="binds"
+    )
+    settled.append(summed.where("NOT binds"))
+    if binding:
+        settled.append(walk_accounts(summed.where("binds").drop(*RESULT_COLUMNS), award))
+
+    percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
+    amounts = {
+        "cashback_amount": from_cents("cents"),
+        "cashback_percent": F.expr(percent),
+        "bonus": from_cents("bonus_cents"),
+    }
+    return union_all(settled).where("reports").withColumns(amounts)
+
+
+def _entries(rows: DataFrame, programme: Programme) -> DataFrame:
     # A refund may book several rows, so each is entered twice: to count, and then to read balances.
     reports = "explode(IF(outcome = 'reversed', array(false, true), array(true))) AS reports"
-    entries = (
+    counts = "(outcome = 'accrued' OR NOT reports) AND cli_code IS NOT NULL"
+    return (
         with_budgets(rows.withColumn("known_cents", to_cents("cashback_amount")), programme)
         .selectExpr("*", reports)
         .selectExpr(
@@ -40,71 +66,49 @@ def settle(rows: DataFrame, ledger: DataFrame, programme: Programme, first_day:
             "coalesce('client ' || cli_code, 'call ' || nvl(origin_id, request_id)) AS account",
             "outcome = 'accrued' AS priced",
             "IF(outcome = 'accrued', bonus_cents, nvl2(origin_id, 0, known_cents)) AS given_cents",
-            *_read_counters(),
-            *_write_counters("(outcome = 'accrued' OR NOT reports) AND cli_code IS NOT NULL"),
+            *counters.read_counters(),
+            *counters.write_counters(counts),
         )
     )
-    walked = walk_budgets(entries, _award(programme), _opening(ledger, programme, first_day))
-    percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
-    return walked.where("reports").withColumns(
-        {
-            "cashback_amount": from_cents("cents"),
-            "cashback_percent": F.expr(percent),
-            "bonus": from_cents("bonus_cents"),
-        }
-    )
-
-
-def _award(programme: Programme) -> Award:
-    daily_limit = programme.capped_limits.daily
-    return partial(
-        posting_award,
-        None if daily_limit is None else int(daily_limit * 100),
-        int(programme.codes.daily_stop * 100),
-    )
 
 
-def _opening(ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
+def _opening(usage: DataFrame, rows: DataFrame, programme: Programme) -> DataFrame:
+    """The ``cents`` on each ``counter`` of the accounts that have rows."""
     moves = (
-        with_budgets(open_usage(ledger, programme, first_day), programme)
+        with_budgets(having_key(usage, rows, ["cli_code"]), programme)
         .withColumn("cents", to_cents("cashback_amount"))
-        .selectExpr("'client ' || cli_code AS account", "cents", *_write_counters("true"))
+        .selectExpr("'client ' || cli_code AS account", "cents", *counters.write_counters("true"))
     )
-    return counter_totals(moves, "account")
-
-
-def _write_counters(counts: str) -> list[str]:
-    time = "tran_datetime"
-    return [
-        f"IF({counts} AND in_general, {_monthly(_GENERAL, time)}, NULL) AS general_counter",
-        f"IF({counts}, {_channel_counter(time)}, NULL) AS channel_counter",
-        f"IF({counts} AND in_capped, {_daily(time)}, NULL) AS day_counter",
-    ]
+    return by_counter(moves).groupBy("account", "counter").agg(F.expr("sum(cents) AS cents"))
 
 
-def _read_counters() -> list[str]:
-    time = "request_ts"
-    general = _monthly(_GENERAL, time)
-    by_partner = f"IF(capped, {_CAPPED_LIFETIME}, {general})"
-    by_channel = f"coalesce({_channel_counter(time)}, {general})"
-    return [
-        f"""CASE card WHEN 'eco_a' THEN {_monthly(_ECO_A, time)}
-                      WHEN 'eco_b' THEN {_monthly(_ECO_B, time)}
-                      ELSE {by_partner} END AS budget_counter""",
-        f"{_daily(time)} AS today_counter",
-        f"IF(outcome = 'quoted', {by_partner}, {by_channel}) AS balance_counter",
-    ]
+def _by_running_sums(entries: DataFrame, programme: Programme) -> DataFrame:
+    """Price every posting as if its budgets were unused, then check it at the levels that result.
 
-
-def _channel_counter(time: str) -> str:
-    return f"""CASE WHEN in_eco_a THEN {_monthly(_ECO_A, time)}
-                    WHEN in_eco_b THEN {_monthly(_ECO_B, time)}
-                    WHEN in_capped THEN {_CAPPED_LIFETIME} END"""
-
-
-def _monthly(budget: int, time: str) -> str:
-    return f"unix_date(trunc(to_date({time}), 'month')) * 8 + {budget}"
+    If all postings of an account earn the same both times, then by induction that is what they earn
+    in order. Otherwise the account ``binds``, and its results mean nothing.
+    """
+    unused = entries.selectExpr("*", "0 AS used_cents", "0 AS today_cents")
+    of_origin = "OVER (PARTITION BY account, origin_id)"
+    origin_cents = f"max(IF(priced, free + given_cents, NULL)) {of_origin}"
+    cents = f"IF(origin_id IS NULL, given_cents, round({origin_cents} * factor * 0.01))"
+    guessed = with_posting_award(unused, programme, "free").selectExpr(
+        "*", f"CAST({cents} AS {CENTS}) AS cents", f"count(origin_id) {of_origin} > 1 AS referred"
+    )
+    checked = with_posting_award(counters.with_levels_before(guessed), programme, "checked")
+    is_off = f"(priced AND checked != free OR {counters.WRITES_AHEAD}) IS TRUE"
+    after = {
+        f"{name}_cents": F.expr(f"{name}_cents + nvl({counters.added_to(f'{name}_counter')}, 0)")
+        for name in ("today", "balance")
+    }
+    binds = F.expr(f"bool_or({is_off}) OVER (PARTITION BY account)")
+    return checked.withColumns({**after, "binds": binds}).drop("free", "checked")
 
 
-def _daily(time: str) -> str:
-    return f"unix_date(to_date({time})) * 8 + {_CAPPED_DAY}"
+def _award(programme: Programme) -> Award:
+    daily_limit = programme.capped_limits.daily
+    return partial(
+        posting_award,
+        None if daily_limit is None else int(daily_limit * 100),
+        int(programme.codes.daily_stop * 100),
+    )

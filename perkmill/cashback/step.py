@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 Cents = int | float
@@ -24,6 +25,7 @@ WRITE_COUNTERS = ("general_counter", "channel_counter", "day_counter")
 TERM_CENTS = ("full_cents", "reduced_cents", "cap_cents", "budget_cents", "extra_cents")
 INPUT_COLUMNS = (
     "priced",
+    "referred",
     "card",
     "capped",
     *AMOUNT_COLUMNS,
@@ -77,22 +79,28 @@ def percent_of_cents(cents: Cents, percent: Cents) -> Cents:
 
 
 def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append the result columns to entries that come sorted by ``run``, then by arrival.
+    """Append the results and ``filled`` to entries that come sorted by ``run``, then by arrival.
 
-    Rows stream through. Only the counters and the non-zero awards of the current run are held.
+    ``filled`` is the counter, if any, that an award was cut down to fill exactly. Rows stream
+    through: only the current run's counters and the amounts of its ``referred`` entries are held.
     """
     current_run = None
     for batch in batches:
-        results = []
-        for run, priced, amount, reads, writes, terms in _entries(batch):
+        results, fills = [], []
+        for run, priced, referred, amount, reads, writes, terms in _entries(batch):
             if run != current_run:
                 current_run, used, awards = run, defaultdict(int), {}
             origin_id, factor, cents = amount
             budget, today, balance = reads
-            before = used[budget]
+            before, filled = used[budget], None
             if priced:
-                cents += award(before, used[today], terms)
-                if cents != 0:
+                earned = award(before, used[today], terms)
+                if earned and award(before + 1, used[today], terms) == earned - 1:
+                    filled = budget
+                elif earned and award(before, used[today] + 1, terms) == earned - 1:
+                    filled = today
+                cents += earned
+                if referred:
                     awards[origin_id] = cents
             elif origin_id is not MISSING:
                 cents = percent_of_cents(awards.get(origin_id, cents), factor)
@@ -102,10 +110,11 @@ def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 for counter in filter(None, writes):
                     used[counter] += cents
             results.append((cents, before, used[today], used[balance]))
+            fills.append(filled)
         for name, values in zip(RESULT_COLUMNS, zip(*results)):
-            batch = batch.append_column(name, pa.array(values, pa.int64()))
+            batch = batch.append_column(name, _decimals(values, batch["given_cents"].type))
         if results:
-            yield batch
+            yield batch.append_column("filled", pa.array(fills, pa.int32()))
 
 
 def _entries(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -116,15 +125,31 @@ def _entries(batch: pa.RecordBatch) -> Iterator[tuple]:
         return batch[name].fill_null(0).to_numpy().tolist()
 
     def amounts(name: str) -> list[Cents]:
-        values = batch[name].fill_null(0).to_numpy().astype(object)
+        values = _integers(batch[name].fill_null(0))
         values[batch[name].is_null().to_numpy(zero_copy_only=False)] = MISSING
         return values.tolist()
 
     return zip(
         batch["run"].to_numpy(zero_copy_only=False),
         flags(batch["priced"]),
+        flags(batch["referred"]),
         zip(*map(amounts, AMOUNT_COLUMNS)),
         zip(*map(counters, READ_COUNTERS)),
         zip(*map(counters, WRITE_COUNTERS)),
         zip(flags(batch["card"].is_valid()), flags(batch["capped"]), *map(amounts, TERM_CENTS)),
     )
+
+
+def _integers(column: pa.Array) -> np.ndarray:
+    """Whole decimals as Python integers: all at once, unless one needs more than 64 bits."""
+    try:
+        return column.cast(pa.int64()).to_numpy().astype(object)
+    except pa.ArrowInvalid:
+        return np.array([int(value) for value in column.to_pylist()], object)
+
+
+def _decimals(values: Sequence[int | None], dtype: pa.DataType) -> pa.Array:
+    try:
+        return pa.array(values, pa.int64()).cast(dtype)
+    except OverflowError:
+        return pa.array(values, dtype)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.cashback.programme import Programme
-from perkmill.clients.indicators import newest_indicators
 from perkmill.functions.money import MONEY, percent_of, to_cents
 from perkmill.plans.skew import skew_join
 
@@ -92,13 +91,16 @@ def with_price_terms(calls: DataFrame, programme: Programme) -> DataFrame:
     """Like :func:`with_terms`, plus the ``PRICE_TERMS``: the same in whole cents, for pricing.
 
     ``full_cents`` and ``reduced_cents`` are what the purchase earns at either rate before any cap.
-    Whole numbers are exact too, and several times cheaper than wide decimals to shuffle and
-    compare.
     """
+    bonus = F.lit(0) if programme.bonus is None else programme.bonus
+    if isinstance(bonus, DataFrame):
+        granted = F.expr("struct(max(bonus_amount) AS amount) AS _granted")
+        calls = calls.join(bonus.groupBy("request_id").agg(granted), "request_id", "left")
+        bonus = F.expr("IF(_granted IS NULL, 0, _granted.amount)")
     amounts = {
         "_full": percent_of("amount", "base_rate + partner_rate"),
         "_reduced": percent_of("amount", "reduced_rate"),
-        "_bonus": (F.lit(0) if programme.bonus is None else programme.bonus).cast(MONEY),
+        "_bonus": bonus.cast(MONEY),
     }
     compact = {
         "full_percent": F.expr("base_rate + partner_rate + shown_rate"),
@@ -109,15 +111,14 @@ def with_price_terms(calls: DataFrame, programme: Programme) -> DataFrame:
         "extra_cents": to_cents("reduced_budget"),
         "bonus_cents": to_cents("_bonus"),
     }
-    return with_terms(calls, programme).withColumns(amounts).withColumns(compact).drop(*amounts)
+    priced = with_terms(calls, programme).withColumns(amounts).withColumns(compact)
+    return priced.drop(*amounts, "_granted")
 
 
 def _with_rules(calls: DataFrame, programme: Programme) -> DataFrame:
     """Attach the customer's newest snapshot, and one struct per dictionary entry that applies."""
-    if programme.indicators is None:
-        raise ValueError("pricing purchases needs the programme's loyalty indicators")
     lookups = programme.lookups
-    people = newest_indicators(programme.indicators).selectExpr(
+    people = programme.people().selectExpr(
         "iin",
         "cli_code",
         "loyalty_category",

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(19,2)"
 TOTAL = "decimal(29,2)"
-
-_MAX_CENTS = 4 * 10**18
+CENTS = "decimal(30,0)"
 
 
 def total(value: str, where: str | None = None, dtype: str = TOTAL) -> Column:
@@ -28,9 +27,8 @@ def share_percent(part: str, whole: str) -> Column:
 
 
 def to_cents(amount: str) -> Column:
-    """``amount`` as a whole number of cents, saturating where 64 bits would overflow."""
-    saturated = f"CAST(signum({amount}) AS bigint) * {_MAX_CENTS}"
-    return F.expr(f"coalesce(try_cast(({amount}) * 100 AS bigint), {saturated})")
+    """``amount`` as a whole number of cents. The largest amounts need more than 64 bits."""
+    return F.expr(f"CAST(({amount}) * 100 AS {CENTS})")
 
 
 def from_cents(cents: str, dtype: str = MONEY) -> Column:

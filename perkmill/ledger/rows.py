@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 LIVE = "row_status IS DISTINCT FROM 'D'"
@@ -24,6 +26,18 @@ BOOKED_COLUMNS = (
 )
 
 
+def split_at_month(ledger: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The rows before the month of ``day`` or without a time, and those from that month on.
+
+    Of a ledger that is stored by ``month_key``, each part reads only its own months.
+    """
+    start = day.replace(day=1).isoformat()
+    recent = f"tran_datetime >= timestamp_ntz'{start}'"
+    if "month_key" in ledger.columns:
+        recent = f"month_key BETWEEN '{start[:7]}' AND '9999-12'"
+    return ledger.where(f"({recent}) IS NOT TRUE"), ledger.where(recent)
+
+
 def attributable(ledger: DataFrame) -> DataFrame:
     """Live rows that have a client and a time, with their ``tran_day`` and ``month_start``."""
     rows = ledger.where(f"{LIVE} AND cli_code IS NOT NULL AND tran_datetime IS NOT NULL")

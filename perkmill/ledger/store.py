@@ -10,15 +10,17 @@ from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from perkmill.sources.tables import AppendTable
 
 UNDATED = "undated"
+OPENING = "opening"
 
-_LEDGER_SCHEMA = INPUT_SCHEMAS["cashback_ledger"]
+_LEDGER_SCHEMA = f"{INPUT_SCHEMAS['cashback_ledger']}, booked_through date"
 
 
 class LedgerTable(AppendTable):
     """Ledger rows partitioned by ``month_key``.
 
     Reversals carry their purchase's time and so land in old months. A load adds files beside those
-    already stored; no month is ever rewritten.
+    already stored; no month is ever rewritten. ``booked_through`` comes from the journal, and lets
+    a later retry find all rows of a refund.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,4 +33,4 @@ class LedgerTable(AppendTable):
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the ledger as it was kept so far, unless that has been done."""
-        self.append(rows, "opening")
+        self.append(rows, OPENING)

@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
         request_id bigint, request_ts timestamp_ntz, refer string, iin string,
         tran_date timestamp_ntz, amount decimal(19,2), company_name string, company_product string,
         bank_product string, card_idn string, is_reverse smallint, param string""",
+    "partner_bonuses": "request_id bigint, bonus_amount decimal(19,2)",
     "loyalty_indicators": """
         iin string, report_date date, cli_code string, loyalty_category string,
         guaranteed_percent decimal(7,2), transaction_percent decimal(7,2)""",

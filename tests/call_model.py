@@ -204,7 +204,7 @@ class CallModel:
 
     def post(self, call):
         if replayed := self.replayed(call):
-            return [self.answer(call, replayed, "retry")]
+            return [self.answer(call, row, "retry") for row in replayed]
         terms = self.terms(call)
         row = {
             **self.price(call, terms, posting=True)[0],
@@ -222,7 +222,7 @@ class CallModel:
 
     def reverse(self, call):
         if replayed := self.replayed(call):
-            return [self.answer(call, replayed, "retry")]
+            return [self.answer(call, row, "retry") for row in replayed]
         originals = [
             r for r in self.by_purchase[call["refer"], 0] if r["user_channel"] == "SUPER_APP"
         ]
@@ -230,7 +230,7 @@ class CallModel:
             return [{"outcome": "zero_original" if originals else "no_original"}]
         rows = [self.reversal(call["amount"], original) for original in originals]
         for row in rows:
-            self.store(row)
+            self.store({**row, "booked_together": rows})
         return [self.answer(call, row, "reversed") for row in rows]
 
     def reversal(self, refund, original):
@@ -245,16 +245,11 @@ class CallModel:
     def replayed(self, call):
         since = call["request_ts"].date() - timedelta(days=7)
         rows = self.by_purchase[call["refer"], call["is_reverse"]]
-        recent = [r for r in rows if r["tran_datetime"] and r["tran_datetime"].date() >= since]
-        order = (
-            "tran_datetime",
-            "refer",
-            "cli_code",
-            "amount",
-            "cashback_amount",
-            "cashback_percent",
-        )
-        return max(recent, key=lambda r: [(r[k] is not None, r[k]) for k in order], default=None)
+
+        def is_recent(row):
+            return row["tran_datetime"] and row["tran_datetime"].date() >= since
+
+        return [row for row in rows if any(map(is_recent, row.get("booked_together", [row])))]
 
     def answer(self, call, row, outcome):
         who, posting = (row["cli_code"], call["request_ts"]), row["is_return"] == 0

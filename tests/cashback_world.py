@@ -59,6 +59,9 @@ INDICATORS = [
     ("flo", "2025-08-31", "004", "UNHEARD", None, 1),
 ]
 
+# The answers that are no refusals.
+CARRIED_OUT = "reason IN ('priced', 'booked', 'replayed')"
+
 
 def call(request_id: int, when: str = "2025-09-24 12:00", **values) -> dict:
     """A posting of 1000 at an ordinary partner, which earns 5%, unless ``values`` say otherwise."""

@@ -5,15 +5,16 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import zip_longest
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,8 @@ def crash(*_arguments) -> None:
 
 def data_dir(name: str | None = None) -> str:
     """A data set under ``TEST_DATA_DIR``: the one named, else ``TEST_DATA_SET``, else sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     chosen = name or os.environ.get("TEST_DATA_SET", "sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], chosen)
 
@@ -107,6 +110,19 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that a block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
 def _sort_key(row: tuple) -> list:
     return [
         (value is None, round(value, 6) if isinstance(value, float) else value) for value in row

@@ -1,21 +1,24 @@
 """Booking in parallel gives what booking one call at a time gives."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from perkmill.cashback import queries
+from perkmill.cashback import budget_walk, queries, settlement, step
 from perkmill.cashback.booking import post_purchases, process_log, reverse_purchases
-from perkmill.cashback.journal import booked_rows
+from perkmill.cashback.journal import IS_BOOKED, booked_rows
+from perkmill.cashback.quoting import with_posting_award
 from perkmill.cashback.responses import journal_responses
 from perkmill.ledger.rows import BOOKED_COLUMNS
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.session import changed_settings
 from perkmill.streaming.queries import stream_cashback_ledger
-from tests.call_model import CallModel, percent_of
-from tests.cashback_world import call, modelled, programme, random_log, stored
+from tests.call_model import CallModel
+from tests.cashback_world import CARRIED_OUT, call, modelled, programme, random_log, stored
 from tests.support import assert_same, data_dir, frame, records, tuples
 
 LEDGER_ROW = ("request_id", *BOOKED_COLUMNS)
@@ -36,7 +39,7 @@ def booked(journal):
 def assert_follows_model(journal, expected):
     assert_same(booked_rows(journal), booked(expected))
     assert_same(journal.select("request_id", "outcome"), tuples(expected, "request_id", "outcome"))
-    answers = journal_responses(journal).where("status != 'forbidden'").select(*ANSWER)
+    answers = journal_responses(journal).where(CARRIED_OUT).select(*ANSWER)
     assert_same(answers, tuples([row for row in expected if row["status"]], *ANSWER))
 
 
@@ -60,11 +63,13 @@ def test_slicing_busy_clients_changes_nothing(spark):
 )
 def test_one_kind_of_call_follows_the_model(spark, book, kind):
     requests, ledger = random_log(4)
-    journal, expected = journal_of(spark, book, requests, ledger), modelled(
-        requests, ledger, [kind]
-    )
+    journal = journal_of(spark, book, requests, ledger)
+    expected = modelled(requests, ledger, [kind])
     assert_same(booked_rows(journal), booked(expected))
-    assert_same(journal.select("request_id", "outcome"), tuples(expected, "request_id", "outcome"))
+    # These runs answer nobody, so a retry has one row however many it would repeat.
+    unbooked = [row for row in expected if row["outcome"] not in ("accrued", "reversed")]
+    found = journal.where(f"NOT {IS_BOOKED}").select("request_id", "outcome")
+    assert_same(found, set(tuples(unbooked, "request_id", "outcome")))
 
 
 def test_refund_shares_are_rounded_before_they_are_applied(spark):
@@ -92,6 +97,92 @@ def test_a_bonus_escapes_its_own_caps_but_uses_up_later_ones(spark):
     ]
 
 
+def test_the_largest_amounts_are_reversed_and_added_up_exactly(spark):
+    largest = Decimal("99999999999999999.99")
+    requests = [call(1, amount=3000, is_reverse=1), call(2, refer="R1", is_reverse=1)]
+    ledger = [stored(reference, largest) for reference in ("R1", "X", "Y")]
+    journal = journal_of(spark, process_log, [*requests, call(3)], ledger)
+    assert tuples(journal, "request_id", "cashback_amount", "avl") == [
+        (1, -largest, 2 * largest),
+        (2, -largest, 2 * largest),
+        (3, 0, 2 * largest),
+    ]
+
+
+def test_every_booking_call_is_answered_and_a_retry_repeats_all_rows(spark):
+    ledger = [stored("A", 70), stored("A", 30, "2025-06-01"), stored("Z", 0, amount=0)]
+    refunds = [call(n, refer=refer, amount=3000, is_reverse=1) for n, refer in enumerate("AAZN")]
+    requests = [*refunds, call(4, param="{"), call(5, bank_product="GIFT")]
+    answers = journal_responses(journal_of(spark, process_log, requests, ledger))
+    assert tuples(answers, "request_id", "reason", "status", "cashback_amount") == [
+        (0, "booked", "reversed", -70),
+        (0, "booked", "reversed", -30),
+        (1, "replayed", "reversed", -70),
+        (1, "replayed", "reversed", -30),
+        (2, "failed", "zero_original", 0),
+        (3, "failed", "no_original", 0),
+        (4, "failed", "rejected", 0),
+        (5, "banned", "forbidden", 0),
+    ]
+
+
+def test_the_award_rule_is_the_same_in_sql_and_in_the_walk(spark):
+    usage = product([0, 100, 130, 150, 170], [0, 99_990, 100_000, 100_020])
+    terms = [[None, -5, 0, 20, 500], [None, -1, 30], [None, -2, 0, 25], [None, 100], [None, -9, 50]]
+    combinations = product(usage, [None, "eco_a"], [False, True], *terms)
+    cases = [(*levels, *rest) for levels, *rest in combinations]
+    names = ["used_cents", "today_cents", "card", "capped", *step.TERM_CENTS]
+    types = ["long", "long", "string", "boolean", *["long"] * 5]
+    rows = frame(spark, ", ".join(map(" ".join, zip(names, types))), cases)
+
+    def walked(used, today, card, capped, *cents):
+        amounts = [step.MISSING if amount is None else amount for amount in cents]
+        return step.posting_award(100_000, 100_000, used, today, (bool(card), capped, *amounts))
+
+    expected = [(*case, walked(*case)) for case in cases]
+    assert_same(with_posting_award(rows, programme(spark), "award"), expected)
+
+
+class TestWhatPythonWalks:
+    @pytest.fixture
+    def runs(self, monkeypatch):
+        """The name and length of every run that a task walks."""
+        seen, walk = [], budget_walk.walk_accounts
+
+        def watched(entries, award, run="account"):
+            seen.extend(tuples(entries.dropna(subset="request_id").groupBy(F.expr(run)).count()))
+            return walk(entries, award, run)
+
+        for module in (budget_walk, settlement):
+            monkeypatch.setattr(module, "walk_accounts", watched)
+        return seen
+
+    def test_only_an_account_whose_budget_binds(self, spark, runs):
+        requests = [call(1), call(2, amount=90000), call(3, refer="R1", is_reverse=1)]
+        requests += [call(4, refer=None), call(5, iin="nobody"), call(6, iin="bo")]
+        ledger = [stored("a", 100), stored("b", 3490, cli_code="002")]
+        journal = journal_of(spark, process_log, requests, ledger)
+        assert runs == [("client 002", 1)]
+        assert_follows_model(journal, modelled(requests, ledger))
+
+    @pytest.mark.parametrize("kind", ["back-dated", "bonus", "refunds"])
+    def test_never_more_than_a_slice_of_a_busy_client(self, spark, runs, kind):
+        def varied(number):
+            if kind == "back-dated":
+                return {"tran_date": "2025-08-15"}
+            is_refund = kind == "refunds" and number % 4 == 3
+            return {"refer": f"R{number // 2}", "is_reverse": 1} if is_refund else {}
+
+        start, bonus = datetime(2025, 9, 24), Decimal(kind == "bonus")
+        requests = [call(n, start + timedelta(seconds=n), **varied(n)) for n in range(800)]
+        with changed_settings(spark, {HOT_KEY_ROWS: 50}):
+            journal = journal_of(spark, process_log, requests, bonus=F.lit(bonus))
+        assert_follows_model(journal, modelled(requests, [], bonus=lambda *_: bonus))
+        assert max(length for _, length in runs) <= 70
+        slices, passes = len(dict(runs)), sum(name.startswith("0/") for name, _ in runs)
+        assert passes < slices and (passes <= 5 or kind == "refunds")
+
+
 class TestOnTheDataFolder:
     @pytest.fixture
     def folder(self):
@@ -113,22 +204,30 @@ class TestOnTheDataFolder:
     def test_process_log(self, spark, folder):
         journal = self.expected(folder, "quote", "post", "reverse", "ignored")
         result = queries.cashback_process_log(spark, folder)
-        for row in journal:
-            if row["outcome"] == "retry":
-                row.update(dict.fromkeys(result.columns[2:]))
-        assert_same(result, tuples(journal, *result.columns))
+        retries = {row["request_id"] for row in journal if row["outcome"] == "retry"}
+        others = tuples([row for row in journal if row["outcome"] != "retry"], *result.columns)
+        assert_same(result, others + [(request_id, "retry", *[None] * 5) for request_id in retries])
 
     def test_booking_responses(self, spark, folder):
         answered = [row for row in self.expected(folder, "post", "reverse") if row["status"]]
-        result = queries.cashback_booking_responses(spark, folder).where("status != 'forbidden'")
+        result = queries.cashback_booking_responses(spark, folder).where(CARRIED_OUT)
         assert_same(result.select("refer", *ANSWER), tuples(answered, "refer", *ANSWER))
 
     def test_partner_bonus(self, spark, folder):
-        def advertised(request, terms):
-            return percent_of(request["amount"], terms["shown"]) or 0
+        bonuses = dict(row.values() for row in records(folder, "FROM partner_bonuses"))
+
+        def granted(request, _terms):
+            return bonuses.get(request["request_id"], 0)
 
         result = queries.cashback_partner_bonus(spark, folder).drop("bonus")
-        assert_same(result, booked(self.expected(folder, "post", bonus=advertised)))
+        assert_same(result, booked(self.expected(folder, "post", bonus=granted)))
+
+    def test_rejects(self, spark, folder):
+        journal = self.expected(folder, "quote", "post", "reverse", "ignored")
+        failed = {r["request_id"] for r in journal if r["outcome"] in ("rejected", "zero_original")}
+        sent = [r for r in records(folder, "FROM cashback_requests") if r["request_id"] in failed]
+        result = queries.cashback_rejects(spark, folder).drop("reason")
+        assert_same(result, tuples(sent, *result.columns))
 
     def test_stream(self, spark, folder):
         expected = booked(self.expected(folder, "post", "reverse"))

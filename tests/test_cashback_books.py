@@ -4,8 +4,9 @@ import pytest
 
 from perkmill.cashback.books import CashbackBooks
 from perkmill.ledger.rows import BOOKED_COLUMNS
-from tests.cashback_world import modelled, programme, random_log
-from tests.support import Crash, arrow_table, assert_same, crash, frame, tuples
+from perkmill.session import changed_settings
+from tests.cashback_world import CARRIED_OUT, call, modelled, programme, random_log, stored
+from tests.support import Crash, arrow_table, assert_same, crash, frame, tuples, written_plans
 
 
 def test_a_run_that_crashed_after_its_journal_is_completed_and_not_repeated(spark, tmp_path):
@@ -43,5 +44,35 @@ def test_a_run_that_crashed_after_its_journal_is_completed_and_not_repeated(spar
         ("zero_original",),
     }
     answer = ("request_id", "status", "cashback_amount", "avl")
-    answers = books.responses.read().where("status != 'forbidden'").select(*answer)
+    answers = books.responses.read().where(CARRIED_OUT).select(*answer)
     assert_same(answers, tuples(having("quoted", "accrued", "reversed", "retry"), *answer))
+
+
+def test_later_runs_keep_lifetime_caps_without_reading_old_months(spark, tmp_path):
+    capped = {"company_name": "KAZH", "company_product": "KAZH"}
+    books = CashbackBooks(spark, str(tmp_path), programme(spark).for_many_runs())
+    ledger = [stored("a", 4000, "2025-01-05", channel_type="KAZH")]
+    ledger += [stored("b", 500, None, channel_type="KAZH")]
+    books.start_with(frame(spark, "cashback_ledger", ledger))
+    for number, day in enumerate(["2025-07-20", "2025-08-20", "2025-10-03"]):
+        with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+            with written_plans() as plans:
+                books.post(frame(spark, "cashback_requests", [call(number, day, **capped)]))
+    booked = tuples(books.journal.read(), "request_id", "cashback_amount")
+    assert booked == [(0, 200), (1, 200), (2, 100)]
+
+    lines = [line for plan in plans for line in plan.splitlines()]
+    scans = [line for line in lines if "FileScan" in line and "/ledger/load=000000000." in line]
+    assert len(scans) == 2 and ">= 2025-09" in scans[0] and ">= 2025-10" in scans[1]
+    assert not any("report_date" in line for line in lines)
+
+
+def test_a_retry_in_a_later_run_still_repeats_all_rows_of_its_refund(spark, tmp_path):
+    books = CashbackBooks(spark, str(tmp_path), programme(spark))
+    ledger = [stored("A", 70), stored("A", 30, "2025-01-01")]
+    books.start_with(frame(spark, "cashback_ledger", ledger))
+    for number in (1, 2):
+        refund = call(number, refer="A", amount=3000, is_reverse=1)
+        books.process(frame(spark, "cashback_requests", [refund]))
+    replayed = books.responses.read().where("reason = 'replayed'")
+    assert tuples(replayed, "request_id", "cashback_amount") == [(2, -70), (2, -30)]

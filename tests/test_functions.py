@@ -28,9 +28,9 @@ def test_percentages_round_halves_away_from_zero(spark):
     assert found == [Decimal("0.51"), Decimal("-0.51"), Decimal("50000000000000000.00"), None]
 
 
-def test_cents_keep_nulls_and_saturate(spark):
+def test_cents_keep_nulls_and_the_largest_amount(spark):
     rows = ["-0.01", None, "99999999999999999.99"]
-    assert evaluate(spark, money.to_cents("a"), "a decimal(19,2)", rows) == [-1, None, 4 * 10**18]
+    assert evaluate(spark, money.to_cents("a"), "a decimal(19,2)", rows) == [-1, None, 10**19 - 1]
 
 
 def test_whole_numbers_are_only_digits_and_a_sign(spark):
@@ -72,6 +72,14 @@ def test_dates_must_be_real_and_complete(spark):
     ]
 
 
+def is_valid(document):
+    try:
+        json.loads(document)
+    except ValueError:
+        return False
+    return True
+
+
 def test_strict_parsing_accepts_exactly_valid_json(spark):
     # Most of these are broken on purpose.
     documents = [
@@ -88,18 +96,29 @@ def test_strict_parsing_accepts_exactly_valid_json(spark):
     ]
     documents += ['{"a":1,}', '{"a":', '{"a":01}', "1,2", '{"a":{"b":1,},"c":2}', "[1]]", "nul"]
 
-    def is_valid(document):
-        try:
-            json.loads(document)
-        except ValueError:
-            return False
-        return True
-
     rows = frame(spark, "n int, t string", enumerate(documents))
     parsed = jsontext.with_strict_json(rows, "parsed", F.col("t"), "string")
     assert tuples(parsed, "n", "parsed IS NOT NULL") == list(enumerate(map(is_valid, documents)))
 
 
+@pytest.mark.parametrize(
+    ("dtype", "value"),
+    [
+        ("string", '"x"'),
+        ("array<string>", '[{"uuid":"b"}]'),
+        ("struct<MCC: string>", '{"MCC":"5411"}'),
+        ("struct<data: array<string>>", '{"data":[{"uuid":"b"}]}'),
+    ],
+)
+def test_nothing_appended_to_a_value_gets_past_strict_parsing(spark, dtype, value):
+    pick = random.Random(0)
+    parts = [*"]}[{,: 1", "null", "]}", ",null]}", '],"items":[', '],"damage":null}', f",{value}"]
+    documents = [value + "".join(pick.choices(parts, k=pick.randrange(6))) for _ in range(5000)]
+    rows = frame(spark, "n int, t string", enumerate(documents))
+    parsed = jsontext.with_strict_json(rows, "parsed", F.col("t"), dtype)
+    assert tuples(parsed, "n", "parsed IS NOT NULL") == list(enumerate(map(is_valid, documents)))
+
+
 def test_json_values_are_strings_or_explicit_nulls(spark):
     rendered = jsontext.json_of_strings({"amount": "a", "left": "b"})
     [found] = evaluate(spark, rendered, "a decimal(19,2), b int", [("1.5", None)])

@@ -5,6 +5,7 @@ import re
 from perkmill.cashback import queries as cashback
 from perkmill.ledger import queries as ledger
 from perkmill.marks import queries as marks
+from perkmill.referrals import queries as referrals
 from perkmill.session import changed_settings
 from perkmill.venues import queries as venues
 from tests.support import data_dir, plan_of
@@ -20,9 +21,14 @@ def scans_of(plan, table):
 
 
 def test_a_quote_scans_only_the_ledger_rows_of_open_budgets(spark):
-    [scan] = scans_of(full_plan(spark, cashback.cashback_quote), "cashback_ledger")
-    assert "Or(GreaterThanOrEqual(tran_datetime,2025-09-01T00:00),EqualTo(channel_type" in scan
-    assert "apt_trn_id" not in scan and "product_name" not in scan
+    recent, lifelong = scans_of(full_plan(spark, cashback.cashback_quote), "cashback_ledger")
+    assert "GreaterThanOrEqual(tran_datetime,2025-09-01T00:00)" in recent
+    assert "EqualTo(channel_type,KAZH)" in lifelong
+    assert not re.search("apt_trn_id|product_name", recent + lifelong)
+
+
+def test_the_history_scans_the_referral_records_at_most_five_times(spark):
+    assert len(scans_of(full_plan(spark, referrals.referral_history), "referral_records")) <= 5
 
 
 def test_filters_on_the_mode_do_not_parse_parameters_again(spark):

@@ -22,7 +22,7 @@ from perkmill.streaming import queries as streams
 from perkmill.streaming import sql as streams_sql
 from perkmill.venues import queries as venues
 from perkmill.venues import sql as venues_sql
-from tests.support import assert_same, connect, plan_of
+from tests.support import assert_same, connect, plan_of, written_plans
 
 STATEMENTS = {
     cashback.cashback_screen: cashback_sql.SCREENED_CALLS,
@@ -100,11 +100,13 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, folder, query):
     expected = connect(folder).sql(STATEMENTS[query]).to_arrow_table()
-    result = query(spark, folder)
+    with written_plans() as plans:
+        result = query(spark, folder)
     if "change_date" not in expected.column_names:
         result = result.drop("change_date")
     assert_same(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 # For each query that goes through a key's rows in order, a size that its busiest keys exceed.
