@@ -1,71 +1,84 @@
 """Partners that a client has not tried but that similar clients buy from.
 
-The model is a closed-form linear one (Steck, "Embarrassingly Shallow Autoencoders for Sparse
-Data"): each partner's purchases are regressed on those at all other partners. Learning it takes one
-pass over the clients, and its size depends only on the number of partners in the rate dictionary.
+Two partners are alike by the cosine of their columns in the sparse table of who buys where. A
+client's partners vote for those most like them. All of it is joins and aggregations, so there may
+be any number of partners.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.insights import baskets
 from perkmill.ledger.rows import purchases
+from perkmill.operators.keyed import top_per_key, union_all
 from perkmill.plans.lineage import materialize
+from perkmill.plans.skew import skew_join
 from perkmill.sources.lookups import Lookups
 
-cloudpickle.register_pickle_by_value(baskets)
-
-MAX_PARTNERS = 2_000
-
 
 def recommend_partners(
-    ledger: DataFrame, lookups: Lookups, cutoff: date, places: int = 3, ridge: float = 100.0
+    ledger: DataFrame,
+    lookups: Lookups,
+    cutoff: date,
+    places: int = 3,
+    favourites: int = 30,
+    neighbours: int = 30,
 ) -> DataFrame:
-    """Up to ``places`` new partners per client, best first, from purchases before ``cutoff``."""
-    listed = lookups.of("partner_rate", "code").distinct().take(MAX_PARTNERS + 1)
-    if len(listed) > MAX_PARTNERS:
-        raise ValueError(f"the model holds a square matrix and allows for {MAX_PARTNERS} partners")
-    partners = sorted(row["code"] for row in listed)
-    names = F.lit(partners).cast("array<string>")
+    """Up to ``places`` new partners per client, best first, from purchases before ``cutoff``.
+
+    A client's taste is their ``favourites`` most used partners, and each of those votes for its
+    nearest ``neighbours``. Places that votes do not fill go to the most popular untried partners.
+    """
+    bought = purchases(ledger).where(f"tran_day < date'{cutoff}'")
     history = materialize(
-        purchases(ledger)
-        .where(f"tran_day < date'{cutoff}'")
-        .groupBy("cli_code", "channel_type")
-        .agg(F.expr("log1p(count(*)) AS weight"))
-        .withColumn("item", F.array_position(names, F.col("channel_type")) - 1)
-        .where("item >= 0")
-        .groupBy("cli_code")
-        .agg(F.expr("collect_list(struct(item, weight)) AS basket")),
-        "baskets",
+        lookups.flag(bought, "partner_rate", "channel_type", "is_partner")
+        .where("is_partner")
+        .groupBy("cli_code", F.col("channel_type").alias("partner"))
+        .agg(F.expr("log1p(count(*)) AS weight")),
+        "history",
     )
-    gram = _gram_matrix(history, len(partners))
-    ranker = partial(
-        baskets.best_new_items, _item_weights(gram, ridge), gram.diagonal() > 0, places
+    tastes = top_per_key(history, ["cli_code"], "weight DESC, partner", favourites).drop("place")
+    votes = skew_join(tastes, _nearest(tastes, neighbours), "partner", "inner").selectExpr(
+        "cli_code", "other AS partner", "weight * likeness AS vote"
     )
-    ranked = history.mapInArrow(ranker, "cli_code string, place int, item int")
-    return ranked.select("cli_code", "place", F.get(names, "item").alias("partner"))
+    candidates = (
+        union_all([votes, _popular(history, places), history])
+        .groupBy("cli_code", "partner")
+        .agg(
+            F.expr("round(sum(vote), 9) AS score"),
+            F.expr("min(rank) AS rank"),
+            F.expr("count(weight) AS tried"),
+        )
+        .where("tried = 0")
+    )
+    best = top_per_key(candidates, ["cli_code"], "score DESC, rank NULLS LAST, partner", places)
+    return best.select("cli_code", "place", "partner")
 
 
-def _gram_matrix(history: DataFrame, items: int) -> np.ndarray:
-    cells = (
-        history.select("basket")
-        .mapInArrow(partial(baskets.gram_cells, items), "cell bigint, product double")
-        .groupBy("cell")
-        .agg(F.expr("sum(product) AS product"))
-        .toArrow()
+def _nearest(tastes: DataFrame, neighbours: int) -> DataFrame:
+    """For each ``partner``, the ``likeness`` of the ``other`` partners that are most like it."""
+    norms = tastes.groupBy("partner").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    scaled = skew_join(tastes, norms, "partner").selectExpr("cli_code", "partner", "weight / norm")
+    pairs = scaled.toDF("cli_code", "partner", "x").join(
+        scaled.toDF("cli_code", "other", "y"), "cli_code"
+    )
+    alike = (
+        pairs.where("partner != other")
+        .groupBy("partner", "other")
+        .agg(F.expr("round(sum(x * y), 9) AS likeness"))
     )
-    gram = np.zeros(items * items)
-    gram[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    return gram.reshape(items, items)
+    return top_per_key(alike, ["partner"], "likeness DESC, other", neighbours).drop("place")
 
 
-def _item_weights(gram: np.ndarray, ridge: float) -> np.ndarray:
-    precision = np.linalg.inv(gram + ridge * np.eye(len(gram)))
-    return np.eye(len(gram)) - precision / precision.diagonal()
+def _popular(history: DataFrame, places: int) -> DataFrame:
+    """For each client, so many partners by ``rank`` of popularity that ``places`` must be new."""
+    # This window has no key, but it sees only one row per partner of the dictionary.
+    rank = "row_number() OVER (ORDER BY count DESC, partner) AS rank"
+    ranks = history.groupBy("partner").count().selectExpr("partner", rank)
+    wanted = history.groupBy("cli_code").count().selectExpr(
+        "cli_code", f"explode(sequence(1, count + {places})) AS rank"
+    )
+    return skew_join(wanted, ranks, "rank", "inner")

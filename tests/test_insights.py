@@ -204,6 +204,15 @@ def test_a_client_gets_only_as_many_partners_as_are_left(spark):
     assert tuples(result) == [("1", 1, "B"), ("1", 2, "C")]
 
 
+def test_recommendations_work_for_five_thousand_partners(spark):
+    listed = frame(spark, "lookup_entries", [("partner_rate", f"P{n}", "X") for n in range(5000)])
+    bought = [(f"pair {n // 2}", f"P{n}") for n in range(5000)] + [("new", "P4998")]
+    rows = [stored("r", 1, "2025-08-31", cli_code=c, channel_type=p) for c, p in bought]
+    ledger = frame(spark, "cashback_ledger", rows)
+    found = tuples(recommend_partners(ledger, Lookups(listed), LEDGER_CUTOFF))
+    assert len(found) == 3 * 2501 and ("new", 1, "P4999") in found
+
+
 class TestAccuracy:
     @pytest.fixture
     def folder(self):
