@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from perkmill.functions.times import utc_clock
 from perkmill.plans.sizing import fixed_partitions
+from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder
+from perkmill.sources.schemas import INPUT_SCHEMAS
 
 # RFC 4180: quotes are doubled, and quoted fields may hold line breaks. Padding is data.
 _CSV_FORMAT = {
@@ -20,16 +23,26 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's own pattern stops at milliseconds.
+JSON_LINES_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-def read_csv(spark: SparkSession, path: str, known_columns: str | None = None) -> DataFrame:
+LANDED_FORMATS = ("parquet", "jsonl", "json")
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_csv(
+    spark: SparkSession, path: str, known_columns: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a file, folder or glob of CSV files that start with a header.
 
     Columns named in the schema ``known_columns`` get their declared types and further columns pass
     through as text. Without a schema, all types are inferred in an extra pass. An empty field is
-    null, while a quoted empty field is empty text.
+    null, while a quoted empty field is empty text. Several tasks can share a large file only if no
+    field holds ``line_breaks``.
     """
     # Spark reads any field equal to nullValue as null, so it must be a text that no field has.
-    reader = spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_CSV_FORMAT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
     if known_columns is None:
         return reader.csv(path, inferSchema=True)
     declared = {field.name: field for field in StructType.fromDDL(known_columns)}
@@ -46,12 +59,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_FORMAT).csv(path)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder that holds one feed response per ``.json`` file as rows of ``mark_pages``.
+def read_landed(
+    reader: DataFrameReader | DataStreamReader, folder: str, table: str, file_format: str
+) -> DataFrame:
+    """Read the files anywhere under ``folder`` as rows of an input table, at once or as a stream.
 
-    A page is identified by its file's path and was fetched when the file was last written.
+    ``jsonl`` files hold one row per line. ``json`` is for ``mark_pages`` alone: each ``.json`` file
+    is one raw feed response, identified by its path and fetched when it was last written.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    reader = reader.option("recursiveFileLookup", True)
+    if file_format == "parquet":
+        return reader.schema(INPUT_SCHEMAS[table]).parquet(folder)
+    if file_format == "jsonl":
+        lines = reader.schema(INPUT_SCHEMAS[table]).options(**JSON_LINES_FORMAT)
+        return lines.json(folder, mode="FAILFAST")
+    if (file_format, table) != ("json", "mark_pages"):
+        raise ValueError(f"{table} cannot be read from {file_format} files")
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.json")
     return files.select(
         F.xxhash64("path").alias("page_id"),
         utc_clock("modificationTime").alias("fetched_at"),
@@ -82,3 +106,12 @@ def write_partitioned(
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode=save_mode, partitionBy=column)
     )
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_partitioned` wrote, with the columns in the order of ``schema``."""
+    # Spark would otherwise start one task for listing each subfolder.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": fixed_partitions(spark)}
+    with changed_settings(spark, tasks):
+        stored = spark.read.schema(schema).parquet(path)
+    return stored.selectExpr(*[f"`{name}`" for name in schema.names])

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -149,10 +149,16 @@ class KeyedTable(_Loads):
         if len(self._current_folders()) > self.compact_after:
             self._commit(self.read(), unique_load_name(_SNAPSHOT))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with ``matching`` on the key columns it has."""
+    def read(self, matching: DataFrame | None = None, reached: Column | None = None) -> DataFrame:
+        """The current rows, or those that agree with ``matching`` on the key columns it has.
+
+        ``reached`` is pushed down to the files. It must be a condition that, once it holds for a
+        key, holds for all its later rows too.
+        """
         folders = self._current_folders()
         rows = self._scan(folders)
+        if reached is not None:
+            rows = rows.where(reached)
         if matching is not None:
             rows = having_key(rows, matching, [key for key in self.keys if key in matching.columns])
         if len(folders) > 1:

@@ -31,7 +31,7 @@ class LedgerStream(StreamJob):
         self, spark: SparkSession, inbox: str, folder: str, programme: Programme, ledger: DataFrame
     ):
         super().__init__(spark, inbox, folder)
-        self.books = CashbackBooks(spark, folder, programme)
+        self.books = CashbackBooks(spark, folder, programme.for_many_runs())
         self.books.start_with(ledger)
 
     @classmethod

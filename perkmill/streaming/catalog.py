@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from perkmill.streaming.cashback import LedgerStream, UsageStream
 from perkmill.streaming.job import StreamJob
-from perkmill.streaming.marks import PayoutStream, UniqueEventStream
+from perkmill.streaming.marks import PageReceiptStream, PayoutStream, UniqueEventStream
 from perkmill.streaming.referrals import RewardSyncStream, SettlementStream
 from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
 from perkmill.streaming.weather import VenueWeatherStream
@@ -15,6 +15,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "partner-hours": PartnerHoursStream,
     "request-sessions": SessionStream,
     "marks-rewards": PayoutStream,
+    "marks-receipts": PageReceiptStream,
     "marks-dedup": UniqueEventStream,
     "referral-sync": RewardSyncStream,
     "settlement-match": SettlementStream,

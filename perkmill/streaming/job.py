@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perkmill.plans.sizing import SHUFFLE_PARTITIONS
 from perkmill.session import changed_settings
+from perkmill.sources.files import read_landed
 from perkmill.sources.folders import Folder, scratch_scope
-from perkmill.sources.schemas import INPUT_SCHEMAS
 
 
 class StreamJob(ABC):
-    """Reads the Parquet files that land anywhere under ``inbox`` as rows of one input table.
+    """Reads the files that land anywhere under ``inbox`` as rows of one input table.
+
+    ``file_format`` is one of those that ``read_landed`` knows.
 
     The checkpoint and the job's tables all lie in ``folder`` and belong together. After a failure
     Spark hands the last batch to :meth:`store` again under the same name, and every job stores it
@@ -23,6 +25,7 @@ class StreamJob(ABC):
     """
 
     source_table: str
+    file_format = "parquet"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
@@ -55,17 +58,21 @@ class StreamJob(ABC):
         """What the job has worked out so far."""
 
     def start(
-        self, interval: str | None = None, state_partitions: int | None = None
+        self,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+        files_per_batch: int | None = None,
     ) -> StreamingQuery:
         """Look for files every ``interval``, such as ``"1 minute"``, or just once without it.
 
         The first start fixes the number of ``state_partitions`` for good. It defaults to the
         session's shuffle partitions, which is also the only place that Spark takes it from.
+        ``files_per_batch`` works off a backlog in several batches, oldest files first.
         """
         Folder(self.spark, self.inbox).create()
-        rows = self.spark.readStream.schema(INPUT_SCHEMAS[self.source_table]).parquet(
-            self.inbox, recursiveFileLookup=True
-        )
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.options(**limit)
+        rows = read_landed(reader, self.inbox, self.source_table, self.file_format)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(rows)
@@ -78,9 +85,11 @@ class StreamJob(ABC):
         with changed_settings(self.spark, sized):
             return writer.start()
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        self.start(state_partitions=state_partitions).awaitTermination()
+    def catch_up(
+        self, state_partitions: int | None = None, files_per_batch: int | None = None
+    ) -> None:
+        """Process all files that have landed since the last run, then stop."""
+        self.start(None, state_partitions, files_per_batch).awaitTermination()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from perkmill.config import MARKS, MarkRules
 from perkmill.marks.feed import FEED_ORDER, IS_LATE, first_deliveries, read_events
 from perkmill.marks.loader import PayoutLoader
+from perkmill.marks.receipts import RECEIPT_SCHEMA, page_contents, page_receipts
 from perkmill.marks.rewards import PAYOUT_SCHEMA
 from perkmill.plans.lineage import materialize
-from perkmill.sources.schemas import conform
+from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
 
@@ -35,6 +36,32 @@ class PayoutStream(StreamJob):
         return conform(self.loader.payouts.read(), PAYOUT_SCHEMA)
 
 
+class PageReceiptStream(PayoutStream):
+    """Pays grade rewards from raw pages, and accounts for every page with a receipt.
+
+    Pages must land in the order they were fetched. Unreadable ones are also kept in ``set_aside``.
+    """
+
+    file_format = "jsonl"
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: MarkRules = MARKS):
+        super().__init__(spark, inbox, folder, rules)
+        self.receipts = AppendTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+        self.set_aside = AppendTable(spark, f"{folder}/unreadable", INPUT_SCHEMAS["mark_pages"])
+
+    def store(self, batch: DataFrame, name: str) -> None:
+        super().store(batch, name)
+        pages = materialize(page_contents(batch), "pages")
+        self.set_aside.append(pages.where("NOT readable"), name)
+        cursor = self.receipts.read().agg(F.max("cursor_uuid")).first()[0]
+        payouts = self.loader.payouts.read_around(pages, "page_id")
+        errors = self.loader.errors.read_around(pages, "page_id")
+        self.receipts.append(page_receipts(pages, payouts, errors, cursor), name)
+
+    def result(self) -> DataFrame:
+        return self.receipts.read()
+
+
 class UniqueEventStream(StreamJob):
     """Passes on the first timely delivery of each event, and counts the late ones per day.
 

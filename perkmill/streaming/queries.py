@@ -12,7 +12,7 @@ from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input
 from perkmill.streaming.cashback import LedgerStream, UsageStream
 from perkmill.streaming.job import StreamJob
-from perkmill.streaming.marks import PayoutStream, UniqueEventStream
+from perkmill.streaming.marks import PageReceiptStream, PayoutStream, UniqueEventStream
 from perkmill.streaming.referrals import RewardSyncStream, SettlementStream
 from perkmill.streaming.replay import replay
 from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
@@ -44,6 +44,11 @@ def stream_marks_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, PayoutStream, "fetched_at")
 
 
+def stream_marks_page_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw feed pages as they land, and tell for each what became of its events."""
+    return _replayed(spark, data_dir, PageReceiptStream, "fetched_at")
+
+
 def stream_marks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each feed event once, absorbing repeats and deliveries up to two days late."""
     return _replayed(spark, data_dir, UniqueEventStream, "fetched_at")
@@ -69,9 +74,11 @@ def stream_venue_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, kind: type[
-        StreamJob
-    ], time: str | None = None, **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    kind: type[StreamJob],
+    time: str | None = None,
+    **options: Any,
 ) -> DataFrame:
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
     job = kind.from_data(spark, inbox, folder, data_dir, **options)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.config import REFERRALS, ReferralCodes
-from perkmill.functions.times import utc_instant
 from perkmill.operators.keyed import lacking_key, union_all
+from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize
+from perkmill.plans.skew import skew_join
 from perkmill.referrals.records import IS_PAID, reward_txns, settled_payouts
 from perkmill.referrals.sync import RewardTable, earned_rewards, people_on
 from perkmill.sources.inputs import read_inputs
-from perkmill.sources.schemas import INPUT_SCHEMAS
 from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
 
 _PEOPLE_SCHEMA = "iin string, name string, cli_code string, has_client_row boolean"
-_MATCH_SCHEMA = """
-    trn_id string, invitation_date timestamp_ntz, trn_date timestamp_ntz, settled boolean"""
+_RECORD_SCHEMA = "trn_id string, time timestamp_ntz, is_reward boolean"
+_REWARD_SCHEMA = "trn_id string, invitation_date timestamp_ntz"
+_MATCH_SCHEMA = f"{_REWARD_SCHEMA}, trn_date timestamp_ntz, settled boolean"
+_REWARD_KEY = ["trn_id", "invitation_date"]
 
 
 class RewardSyncStream(StreamJob):
@@ -70,9 +72,9 @@ class RewardSyncStream(StreamJob):
 class SettlementStream(StreamJob):
     """Matches paid rewards with the payouts that settle them within ``days`` days.
 
-    Records must land in order of time, give or take ``lateness``. A match is stored at once. A
-    reward is stored as unsettled when the watermark shows that its time has run out, and its state
-    is then let go.
+    A match is appended to ``decided`` at once. Any other reward is kept in ``waiting`` until a
+    record of either kind shows that its time has run out, and is then appended as unsettled. There
+    is no watermark: a payout that lands however late still adds its match, which overrides that.
     """
 
     source_table = "referral_records"
@@ -83,44 +85,65 @@ class SettlementStream(StreamJob):
         inbox: str,
         folder: str,
         days: int = 7,
-        lateness: str = "1 day",
         codes: ReferralCodes = REFERRALS,
     ):
         super().__init__(spark, inbox, folder)
         self.days = days
-        self.lateness = lateness
         self.codes = codes
         self.decided = AppendTable(spark, f"{folder}/settlements", _MATCH_SCHEMA)
+        self.waiting = AppendTable(spark, f"{folder}/waiting", _REWARD_SCHEMA)
+        self.seen = AppendTable(spark, f"{folder}/seen", _RECORD_SCHEMA)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        rewards = self._once(_paid_rewards(rows), "invitation_date", "rewarded_at")
-        settled = settled_payouts(rows, self.codes).selectExpr("trn_id AS paid_id", "trn_date")
-        payouts = self._once(settled.dropna(), "trn_date", "paid_at")
-        in_time = f"paid_at BETWEEN rewarded_at AND rewarded_at + INTERVAL {self.days * 24} HOURS"
-        return rewards.join(payouts, F.expr(f"paid_id = trn_id AND {in_time}"), "left").selectExpr(
-            "trn_id", "invitation_date", "trn_date", "paid_id IS NOT NULL AS settled"
-        )
+        rewards = reward_txns(rows).where(IS_PAID).selectExpr("trn_id", "invitation_date AS time")
+        payouts = settled_payouts(rows, self.codes).selectExpr("trn_id", "trn_date AS time")
+        both = rewards.selectExpr("*", "true AS is_reward").union(payouts.selectExpr("*", "false"))
+        return both.dropna()
 
     def store(self, batch: DataFrame, name: str) -> None:
-        # The join saves its state only when the batch is computed, so a repeated one is computed
-        # too.
-        self.decided.append(materialize(batch, "matches"), name)
+        done = self.seen.load_names()
+        first, last = batch.agg(F.min("time"), F.max("time")).first()
+        if name in done or first is None:
+            return
+        term = timedelta(days=self.days)
+        known = self.seen.read().where(
+            f"time BETWEEN timestamp_ntz'{first - term}' AND timestamp_ntz'{last + term}'"
+        )
+        new = materialize(batch.distinct().join(known, batch.columns, "left_anti"), "records")
+        matches = materialize(self._new_matches(new, known), "matches")
+        open_rewards = union_all([_rewards(new), *map(self.waiting.read, done[-1:])])
+        unmatched = lacking_key(open_rewards, matches, _REWARD_KEY)
+        overdue = f"invitation_date < timestamp_ntz'{last - term}'"
+        unsettled = unmatched.where(overdue).withColumn("settled", F.lit(False))
+        run_together(
+            self.spark,
+            lambda: self.decided.append(union_all([matches, unsettled]), name),
+            lambda: self.waiting.append(unmatched.where(f"NOT {overdue}"), name),
+        )
+        # Only this completes the batch, so one that is repeated before it comes to the same rows.
+        self.seen.append(new, name)
 
     def result(self) -> DataFrame:
-        """The stored verdicts, and as unsettled also the rewards that are still waiting."""
+        """The stored matches, and as unsettled all other rewards, also those still waiting."""
         decided = self.decided.read()
-        landed = self.spark.read.schema(INPUT_SCHEMAS[self.source_table]).parquet(
-            self.inbox, recursiveFileLookup=True
+        matches = decided.where("settled")
+        waiting = map(self.waiting.read, self.seen.load_names()[-1:])
+        unsettled = union_all([decided.where("NOT settled"), *waiting])
+        others = lacking_key(unsettled, matches, _REWARD_KEY)
+        return matches.unionByName(others.withColumn("settled", F.lit(False)).distinct())
+
+    def _new_matches(self, new: DataFrame, known: DataFrame) -> DataFrame:
+        records = union_all([new.withColumn("is_new", F.lit(True)), known])
+        payouts = records.where("NOT is_reward").selectExpr(
+            "trn_id", "time AS trn_date", "is_new AS is_new_payout"
         )
-        waiting = lacking_key(
-            _paid_rewards(landed).distinct(), decided, ["trn_id", "invitation_date"]
+        deadline = f"invitation_date + INTERVAL {self.days} DAYS"
+        return (
+            skew_join(_rewards(records, "is_new"), payouts, "trn_id", "inner")
+            .where(f"(is_new OR is_new_payout) AND trn_date BETWEEN invitation_date AND {deadline}")
+            .selectExpr(*_REWARD_KEY, "trn_date", "true AS settled")
         )
-        return union_all([decided, waiting.withColumn("settled", F.lit(False))])
-
-    def _once(self, rows: DataFrame, clock: str, instant: str) -> DataFrame:
-        timed = rows.withColumn(instant, utc_instant(clock))
-        return timed.withWatermark(instant, self.lateness).dropDuplicates()
 
 
-def _paid_rewards(records: DataFrame) -> DataFrame:
-    return reward_txns(records).where(IS_PAID).select("trn_id", "invitation_date").dropna()
+def _rewards(records: DataFrame, *further: str) -> DataFrame:
+    return records.where("is_reward").selectExpr("trn_id", "time AS invitation_date", *further)

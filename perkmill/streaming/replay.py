@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.times import epoch_micros
 from perkmill.plans.sizing import estimated_bytes, fixed_partitions
+from perkmill.sources.files import JSON_LINES_FORMAT
 from perkmill.sources.folders import Folder
 from perkmill.streaming.job import StreamJob
 
 _PART = "replay_delivery"
+_WRITERS = {"parquet": "parquet", "jsonl": "json"}
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
@@ -27,7 +29,8 @@ def replay(job: StreamJob, rows: DataFrame, time: str | None = None, deliveries:
     landing = Folder(job.spark, f"{job.inbox}/replay-{uuid.uuid4().hex}")
     landing.create()
     with Folder(job.spark, job.folder).temporary_child("_replay") as staging:
-        numbered.write.parquet(staging, mode="append", partitionBy=_PART)
+        writer = numbered.write.format(_WRITERS[job.file_format]).options(**JSON_LINES_FORMAT)
+        writer.save(staging, mode="append", partitionBy=_PART)
         for number in range(deliveries):
             delivery = Folder(job.spark, f"{staging}/{_PART}={number}")
             if delivery.names():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +29,14 @@ _KINDS = {"quotes": "quote", "postings": "post", "refunds": "reverse"}
 class PartnerHoursStream(StreamJob):
     """Counts calls and purchase volume per partner and hour, including the hour under way.
 
-    An hour's state is let go once calls ``lateness`` newer have been seen.
+    There is no watermark: the state is only hours times partners, so every late call can count.
     """
 
     source_table = "cashback_requests"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, lateness: str = "1 day"):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.lateness = lateness
         self.hours = KeyedTable(
             spark, f"{folder}/hours", _HOURS_SCHEMA, ["hour_start", "company_name"]
         )
@@ -49,8 +50,7 @@ class PartnerHoursStream(StreamJob):
             }
         )
         return (
-            calls.withWatermark("arrived", self.lateness)
-            .groupBy(F.window("arrived", "1 hour"), "company_name")
+            calls.groupBy(F.window("arrived", "1 hour"), "company_name")
             .agg(
                 *_call_totals(),
                 F.expr("count_if(kind = 'ignored') AS other_calls"),
@@ -85,6 +85,9 @@ class SessionStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, name: str) -> None:
+        earliest = batch.agg(F.min("request_ts")).first()[0]
+        if earliest is None:
+            return
         slot = F.floor(epoch_micros("request_ts") / (self.gap_minutes * 60_000_000))
         new = (
             batch.where("iin IS NOT NULL")
@@ -97,7 +100,9 @@ class SessionStream(StreamJob):
                 *_call_totals(),
             )
         )
-        stored = self.sessions.read(matching=batch.select("iin")).where("NOT absorbed")
+        since = earliest - timedelta(minutes=self.gap_minutes)
+        touchable = F.expr(f"last_ts >= timestamp_ntz'{since}'")
+        stored = self.sessions.read(batch.select("iin"), touchable).where("NOT absorbed")
         self.sessions.upsert(self._changed_sessions(union_all([new, stored])), name)
 
     def result(self) -> DataFrame:

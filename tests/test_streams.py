@@ -6,15 +6,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from perkmill.marks.queries import marks_dead_letters, marks_rewards
 from perkmill.session import changed_settings
+from perkmill.sources.inputs import read_input
 from perkmill.streaming.cashback import UsageStream
-from perkmill.streaming.marks import PayoutStream, UniqueEventStream
-from perkmill.streaming.referrals import SettlementStream
+from perkmill.streaming.marks import PageReceiptStream, PayoutStream, UniqueEventStream
+from perkmill.streaming.queries import stream_marks_page_receipts
+from perkmill.streaming.referrals import RewardSyncStream, SettlementStream
 from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
 from perkmill.streaming.weather import VenueWeatherStream
 from tests.cashback_world import call, programme, stored
 from tests.feed_world import event, page
-from tests.support import crash, frame, tuples
+from tests.support import crash, data_dir, frame, tuples
 
 
 @pytest.fixture
@@ -28,9 +31,9 @@ def run(spark, tmp_path):
 
         for rows in deliveries:
             number = next(numbers)
-            frame(spark, kind.source_table, rows).write.parquet(
-                str(tmp_path / "inbox" / str(number))
-            )
+            writer = frame(spark, kind.source_table, rows).write
+            save = writer.json if kind.file_format == "jsonl" else writer.parquet
+            save(str(tmp_path / "inbox" / str(number)))
             if number == 0:
                 doomed = job()
                 doomed.store = lambda *batch: crash(kind.store(doomed, *batch))
@@ -68,6 +71,21 @@ def test_an_hour_continues_across_batches(run):
     ]
 
 
+def test_a_file_three_days_late_is_counted(run):
+    deliveries = [[call(1, at("10:00"))], [call(2, "2025-09-27 10:00")], [call(3, at("10:30"))]]
+    hours = run(PartnerHoursStream, *deliveries).result()
+    assert tuples(hours, "day(hour_start)", "postings") == [(24, 2), (27, 1)]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
+    for number in range(3):
+        rows = frame(spark, "cashback_requests", [call(number)]).coalesce(1)
+        rows.write.parquet(str(tmp_path / "inbox" / str(number)))
+    job = PartnerHoursStream(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    job.catch_up(state_partitions=1, files_per_batch=2)
+    assert (len(job.hours.load_names()), tuples(job.result(), "postings")) == (2, [(3,)])
+
+
 def test_sessions_grow_and_a_late_call_joins_two(run):
     first = [call(1, at("10:00")), call(2, at("10:30")), call(3, at("11:20"))]
     second = [
@@ -88,6 +106,46 @@ def test_an_event_is_paid_once_however_late(run):
     assert tuples(job.loader.errors.read(), "page_id", "event_pos") == [(1, 1), (2, 0)]
 
 
+def test_every_raw_page_gets_one_receipt(run):
+    first = [(0, "2025-09-01", "[]"), (2, "2025-09-11", "[{")]
+    first += [page(1, event("m"), event(None), event("x", actionType="seen"))]
+    second = [page(4, event("M"), event("a", actionType="deleted"), fetched="2025-09-12")]
+    job = run(PageReceiptStream, first, [*second, (3, "2025-09-13", None)])
+    assert tuples(job.result()) == [
+        (0, True, 0, 0, 0, 0, 0, 0, None),
+        (1, True, 3, 1, 1, 1, 100, 0, "m"),
+        (2, False, 0, 0, 0, 0, 0, 0, "m"),
+        (3, False, 0, 0, 0, 0, 0, 0, "m"),
+        (4, True, 2, 1, 1, 0, 0, 100, "m"),
+    ]
+    assert tuples(job.set_aside.read(), "page_id", "body") == [(2, "[{"), (3, None)]
+
+
+def test_receipts_add_up_to_the_batch_load(spark):
+    receipts = stream_marks_page_receipts(spark, data_dir())
+    paid = ("count(*)", "sum(cashback_sum)", "max(mark_uuid)")
+    found = tuples(receipts, "sum(payouts)", "sum(paid + clawed_back)", "max(cursor_uuid)")
+    assert found == tuples(marks_rewards(spark, data_dir()), *paid)
+    pages = read_input(spark, data_dir(), "mark_pages")
+    errors = marks_dead_letters(spark, data_dir())
+    assert tuples(receipts, "count(*)", "sum(errors)") == [(pages.count(), errors.count())]
+
+
+def test_referrals_are_merged_once_across_a_crash(spark, run):
+    client = [(1, 1, "client", "C"), (1, 1, "version", None, "a", "2025-01-01", "2099-12-31", "1")]
+    static = [
+        frame(spark, "app_customers", [(1, "a"), (2, "b")]),
+        frame(spark, "client_records", client),
+        frame(spark, "partner_rewards", [(7, 1, "old", "2025-01-01", "C", None, "event", 5, 2)]),
+        at("12:00"),
+    ]
+    first = [(7, "a", "b", "arbuz_remote", True), (8, "a", "b", "arbuz_remote", None)]
+    second = [first[1], (9, "b", "a", "arbuz_remote", False)]
+    job = run(RewardSyncStream, first, second, static=static)
+    found = tuples(job.result(), "orig_id", "cashback_amount", "loyalty_status")
+    assert found == [(7, 5, 3), (8, 2000, 2), (9, 2000, 0)]
+
+
 def test_late_deliveries_are_counted_and_not_passed_on(run):
     late, just_in_time = "2025-09-07T23:59:59Z", "2025-09-08T00:00:00Z"
     first = [page(1, event("a", when=just_in_time), event("b", when=late), event("c", when=late))]
@@ -96,19 +154,25 @@ def test_late_deliveries_are_counted_and_not_passed_on(run):
     assert tuples(job.dropped.read()) == [(date(2025, 9, 10), 2)]
 
 
-def test_a_reward_is_stored_as_unsettled_once_its_week_is_over(run):
-    def reward(trn_id, day):
-        return {
-            "kind": "txn",
-            "trn_id": trn_id,
-            "invitation_date": f"2025-09-{day}",
-            "loyalty_status": 1,
-        }
-
-    def payout(trn_id, day):
-        settled = {"kind": "settlement", "rrn": "REFERRAL", "status": "11"}
-        return {**settled, "merchant_id": trn_id, "trn_date": f"2025-09-{day}"}
+def reward(trn_id, day):
+    paid = {"kind": "txn", "loyalty_status": 1}
+    return {**paid, "trn_id": trn_id, "invitation_date": f"2025-09-{day}"}
+
+
+def payout(trn_id, day):
+    settled = {"kind": "settlement", "rrn": "REFERRAL", "status": "11"}
+    return {**settled, "merchant_id": trn_id, "trn_date": f"2025-09-{day}"}
+
 
+def test_rewards_fall_overdue_while_no_payout_lands_and_a_very_late_one_still_counts(run):
+    job = run(SettlementStream, [reward("a", "01")], [reward("b", "15")], [reward("c", "30")])
+    assert tuples(job.decided.read(), "trn_id", "settled") == [("a", False), ("b", False)]
+    result = run(SettlementStream, [payout("a", "02"), reward("b", "15")]).result()
+    assert tuples(result, "trn_id", "settled") == [("a", True), ("b", False), ("c", False)]
+    assert not any("/inbox/" in path for path in result.inputFiles())
+
+
+def test_a_reward_is_stored_as_unsettled_once_its_week_is_over(run):
     first = [reward("in time", "01"), reward("in time", "01"), reward("too late", "01")]
     second = [payout("in time", "08"), payout("in time", "08"), payout("too late", "08 00:00:01")]
     job = run(SettlementStream, first, [*second, reward("waiting", "20"), payout("stray", "20")])
