@@ -6,24 +6,26 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 from typing import get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.programme import Programme
+from perkmill.cashback.rule_impact import rule_impact
 from perkmill.catalog import named_queries
 from perkmill.config import GeoSettings
-from perkmill.ledger.exchange import pull_ledger, push_ledger
+from perkmill.ledger.exchange import pull_ledger, push_loads
 from perkmill.ledger.store import LedgerTable
 from perkmill.marks.feed import LOOK_BACK_DAYS
 from perkmill.marks.loader import PayoutLoader
 from perkmill.referrals.queries import referral_sync
 from perkmill.session import STREAM_SETTINGS, build_session, changed_settings
 from perkmill.sources.database import Database
-from perkmill.sources.files import read_page_files
+from perkmill.sources.files import LANDED_FORMATS, read_landed
 from perkmill.sources.inputs import read_as, read_input
 from perkmill.sources.lookups import Lookups
 from perkmill.streaming.catalog import STREAM_JOBS
@@ -58,16 +60,27 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _book(spark: SparkSession, args: Namespace) -> None:
     """Book new cashback calls into a folder of journal, ledger, rejects and responses."""
-    books = CashbackBooks(spark, args.books, Programme.read(spark, args.data))
+    bonuses = read_as(spark, args.bonuses, "partner_bonuses") if args.bonuses else None
+    programme = replace(Programme.read(spark, args.data), bonus=bonuses)
+    books = CashbackBooks(spark, args.books, programme, _json_file(args.comments))
     books.start_with(read_input(spark, args.data, "cashback_ledger"))
     book = {None: books.process, "postings": books.post, "refunds": books.reverse}[args.only]
     book(read_as(spark, args.requests, "cashback_requests"))
 
 
+def _back_test(spark: SparkSession, args: Namespace) -> None:
+    """Work out what proposed rates and limits would have paid on a log of calls."""
+    requests = read_as(spark, args.requests, "cashback_requests")
+    ledger = read_input(spark, args.data, "cashback_ledger")
+    proposed = Lookups(read_as(spark, args.rules, "lookup_entries"))
+    impact = rule_impact(requests, ledger, Programme.read(spark, args.data), proposed)
+    impact.write.parquet(args.output)
+
+
 def _load_marks(spark: SparkSession, args: Namespace) -> None:
     """Pay grade rewards from landed feed pages."""
     loader = PayoutLoader(spark, args.payouts, args.errors)
-    pages = _pages(spark, args.pages, args.format)
+    pages = read_landed(spark.read, args.pages, "mark_pages", args.format)
     if args.take == "range":
         report = loader.load_range(pages, args.run_time, args.look_back_days)
     elif args.take == "students":
@@ -90,7 +103,7 @@ def _sync_referrals(spark: SparkSession, args: Namespace) -> None:
 def _enrich_venues(spark: SparkSession, args: Namespace) -> None:
     """Enrich venues from CSV files with weather, and store them by geohash."""
     lookups = Lookups(read_as(spark, args.lookups, "lookup_entries"))
-    settings = GeoSettings(folder_length=args.folder_length)
+    settings = GeoSettings(folder_length=args.folder_length, csv_line_breaks=not args.single_lines)
     enrich_venue_files(
         spark, args.venues, args.weather, lookups, args.output, args.save_mode, settings
     )
@@ -98,27 +111,25 @@ def _enrich_venues(spark: SparkSession, args: Namespace) -> None:
 
 def _exchange_ledger(spark: SparkSession, args: Namespace) -> None:
     """Pull the ledger from a database into a new ledger table, or push its new rows back."""
-    options = json.loads(args.options.read_text()) if args.options else None
-    database = Database(spark, args.url, options, args.connections)
+    database = Database(spark, args.url, _json_file(args.options), args.connections)
     ledger = LedgerTable(spark, args.ledger)
     if args.direction == "pull":
         ledger.start_with(pull_ledger(database, args.table))
     else:
-        push_ledger(ledger.read(), database, args.table)
+        push_loads(ledger, database, args.table)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job: continuously with --interval, or else until it has caught up."""
     job = STREAM_JOBS[args.name].from_data(spark, args.inbox, args.folder, args.data)
+    job.file_format = args.format or job.file_format
     unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
     with changed_settings(spark, unset):
-        job.start(args.interval).awaitTermination()
+        job.start(args.interval, files_per_batch=args.files_per_batch).awaitTermination()
 
 
-def _pages(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if file_format == "json":
-        return read_page_files(spark, path)
-    return read_as(spark, path, "mark_pages")
+def _json_file(path: Path | None) -> dict[str, str] | None:
+    return json.loads(path.read_text(encoding="utf-8")) if path else None
 
 
 def _parser() -> ArgumentParser:
@@ -152,6 +163,17 @@ def _parser() -> ArgumentParser:
     book.add_argument(
         "--only", choices=["postings", "refunds"], help="book these and answer nobody"
     )
+    book.add_argument("--bonuses", help="Parquet files of request_id and bonus_amount")
+    book.add_argument("--comments", type=Path, help="JSON file that maps statuses to texts")
+
+    command(
+        "back-test",
+        _back_test,
+        data=data,
+        requests="Parquet files of calls",
+        rules="Parquet files of the proposed lookup entries",
+        output="new folder for the result",
+    )
 
     marks = command(
         "load-marks",
@@ -161,7 +183,7 @@ def _parser() -> ArgumentParser:
         errors="error table",
     )
     marks.add_argument("take", choices=["all", "cursor", "range", "students"])
-    marks.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    marks.add_argument("--format", choices=LANDED_FORMATS, default="parquet")
     marks.add_argument("--run-time", **run_time)
     marks.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS)
     marks.add_argument("--students", help="Parquet files with an iin column")
@@ -182,6 +204,9 @@ def _parser() -> ArgumentParser:
         "--save-mode", choices=["errorifexists", "overwrite"], default="errorifexists"
     )
     enrich.add_argument("--folder-length", type=int, help="split by this much of the geohash only")
+    enrich.add_argument(
+        "--single-lines", action="store_true", help="no field holds a line break, so files split"
+    )
 
     exchange = command(
         "exchange-ledger",
@@ -203,4 +228,6 @@ def _parser() -> ArgumentParser:
     )
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--interval", help="time between batches, such as '1 minute'")
+    stream.add_argument("--format", choices=LANDED_FORMATS, help="of the landed files")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     return parser

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.ledger import reports
 from perkmill.ledger.rows import REVERSAL
 from perkmill.ledger.store import LedgerTable
+from perkmill.plans.lineage import materialize
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input, read_inputs
 
@@ -25,7 +26,10 @@ def ledger_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(ledger.where(REVERSAL), "reversals")
     name = f"ledger_by_month_{uuid.uuid4().hex}"
     table.register(name)
-    return reports.month_summary(spark.table(name))
+    try:
+        return materialize(reports.month_summary(spark.table(name)), "summary")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def ledger_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:

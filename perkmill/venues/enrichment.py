@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.config import GEO, GeoSettings
 from perkmill.functions.geo import distance_km, geohash, valid_coordinates
 from perkmill.operators.keyed import first_per_key, last_per_key
+from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize_counted
 from perkmill.plans.skew import skew_join
-from perkmill.sources.files import read_csv, write_partitioned
+from perkmill.sources.files import read_csv, read_partitioned, write_partitioned
 from perkmill.sources.lookups import Lookups
 from perkmill.sources.schemas import INPUT_SCHEMAS
 from perkmill.venues.weather import with_cell
@@ -76,14 +77,13 @@ def enrich_venue_files(
     """Enrich venues from CSV files with weather from Parquet files and store them by geohash.
 
     Nothing is written unless every venue row came through exactly once. With ``save_mode``
-    ``"overwrite"`` a rerun replaces the earlier output entirely. Returns the enriched rows.
+    ``"overwrite"`` a rerun replaces the earlier output entirely. Returns the rows as stored.
     """
-    venues, venue_rows = materialize_counted(
-        read_csv(spark, venue_folder, INPUT_SCHEMAS["restaurants"]), "venues"
-    )
+    venues = read_csv(spark, venue_folder, INPUT_SCHEMAS["restaurants"], settings.csv_line_breaks)
     located = locate_by_city(venues, lookups, settings)
-    enriched, enriched_rows = materialize_counted(
-        attach_weather(located, spark.read.parquet(weather_folder), settings), "enriched"
+    with_weather = attach_weather(located, spark.read.parquet(weather_folder), settings)
+    venue_rows, (enriched, enriched_rows) = run_together(
+        spark, venues.count, lambda: materialize_counted(with_weather, "enriched")
     )
     if enriched_rows != venue_rows:
         raise RowCountChanged(f"{venue_rows} venue rows became {enriched_rows}")
@@ -94,7 +94,7 @@ def enrich_venue_files(
             "*", f"left(geohash, {settings.folder_length}) AS geoprefix"
         )
         write_partitioned(by_region, output_folder, "geoprefix", save_mode)
-    return enriched
+    return read_partitioned(spark, output_folder, enriched.schema)
 
 
 def quality_counts(

@@ -13,8 +13,9 @@ from perkmill.referrals.sql import MERGED_REWARDS
 from perkmill.referrals.sync import RewardTable
 from perkmill.sources.database import Database
 from perkmill.sources.inputs import input_path, read_input
+from perkmill.streaming.marks import PayoutStream
 from perkmill.streaming.traffic import PartnerHoursStream
-from tests.cashback_world import call
+from tests.cashback_world import ENTRIES, INDICATORS, call
 from tests.feed_world import event
 from tests.support import assert_same, connect, data_dir, frame, tuples
 
@@ -135,3 +136,37 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     frame(spark, "cashback_requests", [call(1), call(2)]).write.parquet(inbox)
     run("stream", "partner-hours", data=data_dir(), inbox=inbox, folder=folder)
     assert tuples(PartnerHoursStream(spark, inbox, folder).result(), "postings") == [(2,)]
+
+
+def test_a_stream_reads_raw_json_pages(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    (inbox / "1.json").write_text(json.dumps([event("a")], indent=2))
+    (inbox / "2.json").write_text(json.dumps({"data": [event("b")]}))
+    run("stream", "marks-rewards", data=data_dir(), inbox=inbox, folder=folder, format="json")
+    paid = PayoutStream(spark, str(inbox), str(folder)).result()
+    assert tuples(paid, "mark_uuid") == [("a",), ("b",)]
+
+
+def test_booking_takes_bonuses_and_comments(spark, tmp_path):
+    tables = {
+        "lookup_entries": ENTRIES,
+        "loyalty_indicators": INDICATORS,
+        "cashback_ledger": [],
+        "cashback_requests": [call(1), call(2), call(3)],
+        "partner_bonuses": [(1, 7), (1, 7), (3, None)],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(input_path(str(tmp_path), name))
+    (tmp_path / "comments.json").write_text('{"accrued": "Thank you"}')
+    run(
+        "book",
+        data=tmp_path,
+        requests=input_path(str(tmp_path), "cashback_requests"),
+        bonuses=input_path(str(tmp_path), "partner_bonuses"),
+        comments=tmp_path / "comments.json",
+        books=tmp_path / "books",
+    )
+    answers = spark.read.parquet(str(tmp_path / "books" / "responses"))
+    found = tuples(answers, "request_id", "cashback_amount", "get_json_object(j, '$.comment')")
+    assert found == [(1, 57, "Thank you"), (2, 50, "Thank you"), (3, None, "Thank you")]

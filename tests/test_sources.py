@@ -6,15 +6,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from perkmill.ledger.exchange import pull_ledger, push_ledger
+from perkmill.ledger.exchange import pull_ledger, push_ledger, push_loads
+from perkmill.ledger.queries import ledger_month_store
 from perkmill.ledger.store import LedgerTable
-from perkmill.plans.lineage import materialize
+from perkmill.plans.lineage import LoopState, materialize
 from perkmill.sources.database import Database
 from perkmill.sources.files import read_csv, write_csv, write_partitioned
 from perkmill.sources.folders import Folder, scratch_folder, scratch_scope
 from perkmill.sources.tables import AppendTable, KeyedTable
 from tests.cashback_world import random_log, stored
-from tests.support import assert_same, frame, plan_of, tuples
+from tests.support import Crash, assert_same, crash, data_dir, frame, plan_of, tuples
 
 PAIRS = "key int, value string"
 
@@ -35,6 +36,20 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert (folder.names(), kept.count()) == ([], 3)
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState("counting")
+    first = state.store(spark.range(3))
+    folder = Folder(spark, first.inputFiles()[0].rpartition("/")[0])
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert (folder.names(), tuples(second)) == ([], [(1,), (2,), (3,)])
+
+
+def test_the_month_store_query_leaves_no_catalog_table(spark):
+    before = spark.catalog.listTables()
+    assert ledger_month_store(spark, data_dir("sf0.001")).count() > 0
+    assert spark.catalog.listTables() == before
+
+
 class TestAppendTable:
     def test_a_named_load_is_stored_once(self, spark, tmp_path):
         table = AppendTable(spark, str(tmp_path), PAIRS)
@@ -142,8 +157,29 @@ class TestDatabase:
         assert_same(pulled, ledger.toArrow())
 
     def test_repeated_write_tasks_add_nothing_twice(self, database, ledger, monkeypatch):
-        create = database.create
-        create(ledger.limit(0), "ledger")
-        monkeypatch.setattr(database, "create", lambda rows, table: create(rows.union(rows), table))
+        database.create(ledger.limit(0), "ledger")
+        write = database._write
+        monkeypatch.setattr(database, "_write", lambda rows, *to: write(rows.union(rows), *to))
         database.append(ledger, "ledger")
         assert_same(pull_ledger(database, "ledger"), ledger.toArrow())
+
+    def test_each_load_is_sent_once(self, spark, tmp_path, database, ledger):
+        database.create(ledger, "ledger")
+        table = LedgerTable(spark, str(tmp_path))
+        table.start_with(ledger)
+        table.append(ledger)
+        for _ in range(2):
+            push_loads(table, database, "ledger")
+        assert_same(pull_ledger(database, "ledger"), ledger.union(ledger).toArrow())
+
+    def test_a_failed_write_leaves_no_staging_table(self, spark, database, ledger, monkeypatch):
+        write = database._write
+
+        def failing(rows, table, mode):
+            (crash if mode == "append" else write)(rows, table, mode)
+
+        monkeypatch.setattr(database, "_write", failing)
+        with pytest.raises(Crash):
+            database.append(ledger, "ledger")
+        own = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
+        assert spark.read.jdbc(database.url, own).count() == 0
