@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.llm.frames import with_sums_before
+from perkmill.llm.frames import attach, unused_name, with_sums_before
 from perkmill.llm.runtime import store
 from perkmill.llm.tokenizing import Vocabulary, token_pieces
 
@@ -42,14 +42,21 @@ class _Sequences(NamedTuple):
     number: int
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096) -> DataFrame:
-    """Training sequences of at most ``capacity`` ids. Only longer documents are cut.
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, with_ids: bool = True
+) -> DataFrame:
+    """Place every document in sequences of at most ``capacity`` ids. Only longer ones are cut.
 
-    Returns ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``, which tells where each document
-    lies in the sequence. Every row of ``docs`` is packed, also repeated ones and those with a null
-    id or text. No rows give no sequences.
+    Returns the rows of ``token_pieces`` with ``ids_crc32``, ``sequence_id`` and ``offset``. Without
+    ``with_ids`` it is the layout alone, which is far smaller. Every row of ``docs`` is packed, also
+    repeated ones and those with a null id or text. Other columns are ignored. No rows give none.
     """
-    placed = place_pieces(token_pieces(docs, vocabulary, capacity), capacity)
+    pieces = token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(pieces if with_ids else pieces.drop("ids"), capacity)
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Per ``sequence_id``: its ``n_tokens``, its ``ids``, and where its ``pieces`` lie."""
     parts = "sort_array(collect_list(struct(offset, length, doc_id, piece, ids))) AS parts"
     return (
         placed.groupBy("sequence_id")
@@ -63,12 +70,6 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096
     )
 
 
-def packing_layout(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096) -> DataFrame:
-    """Where :func:`pack_documents` puts each piece, with ``ids_crc32`` in place of its ids."""
-    pieces = token_pieces(docs, vocabulary, capacity)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
@@ -77,33 +78,28 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     one of the two new names. A length that is null or not from 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    stored = store(pieces.drop("sequence_id", "offset"), "pieces")
+    row_id = unused_name()
+    stored = store(pieces.withColumn(row_id, F.monotonically_increasing_id()), "pieces")
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(usable).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    # Row numbers of a stored table are the same on every read. They spread repeated rows.
-    keyed = stored.selectExpr(
-        "struct(*) AS row",
-        "length",
-        "xxhash64(doc_id, piece) AS draw",
-        "monotonically_increasing_id() AS tie",
-    )
-    ranked = with_sums_before(keyed, ["length"], ["draw", "tie"], rank="1")
-
+    keys = stored.selectExpr(row_id, "length", "xxhash64(doc_id, piece) AS draw")
+    ranked = with_sums_before(keys, ["length"], ["draw", row_id], rank="1")
     schema = pa.schema([(name, pa.int64()) for name in Slots._fields])
     planned = [slots._asdict() for slots in plan_slots(histogram, capacity)]
     slots = spark.createDataFrame(pa.Table.from_pylist(planned, schema))
-    return (
+    places = (
         ranked.join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            "row.*",
+            row_id,
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
+    return attach(stored, store(places, "places"), [row_id], "inner").drop(row_id)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:

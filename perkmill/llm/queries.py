@@ -13,7 +13,7 @@ from perkmill.llm.corpus import read_table
 from perkmill.llm.embedding_dedup import embedding_groups
 from perkmill.llm.jaccard_join import JaccardSettings, near_duplicate_groups
 from perkmill.llm.mixing import plan_mixture
-from perkmill.llm.packing import packing_layout
+from perkmill.llm.packing import pack_documents
 from perkmill.llm.quality_rules import BASE_THRESHOLDS, apply_thresholds
 from perkmill.llm.runtime import store
 from perkmill.llm.token_shards import read_token_shards, write_token_shards
@@ -46,7 +46,7 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, data_dir, "documents")
-    return packing_layout(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS)
+    return pack_documents(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS, with_ids=False)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

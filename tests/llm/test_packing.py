@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perkmill.llm import corpus, queries
-from perkmill.llm.packing import pack_documents, packing_layout, place_pieces, plan_slots
+from perkmill.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_slots
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, cluttered, documents
 from tests.support import assert_same, data_dir, tuples
@@ -69,7 +69,8 @@ def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
 
 def test_sequences_hold_every_id_of_odd_rows(spark):
     vocabulary, found, expected = corpus.word_vocabulary(), [], []
-    for sequence in pack_documents(documents(spark, ODD_DOCS), vocabulary, 64).collect():
+    placed = pack_documents(documents(spark, ODD_DOCS), vocabulary, 64)
+    for sequence in assemble_sequences(placed).collect():
         assert len(sequence.ids) == 4 * sequence.n_tokens <= 4 * 64
         for offset, length, doc_id, piece in sequence.pieces:
             found.append((doc_id, piece, bytes(sequence.ids[4 * offset : 4 * (offset + length)])))
@@ -81,7 +82,7 @@ def test_sequences_hold_every_id_of_odd_rows(spark):
 
 
 def test_no_rows_give_no_sequences(spark):
-    assert packing_layout(documents(spark), corpus.word_vocabulary()).count() == 0
+    assert pack_documents(documents(spark), corpus.word_vocabulary()).count() == 0
 
 
 def test_the_query_places_every_piece(spark):
