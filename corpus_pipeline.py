@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.llm import corpus
 from perkmill.llm.jaccard_join import drop_near_duplicates
 from perkmill.llm.mixing import plan_mixture
-from perkmill.llm.packing import packing_layout
+from perkmill.llm.packing import pack_documents
 from perkmill.llm.quality_rules import keep_within_thresholds
 from perkmill.llm.runtime import store
 from perkmill.llm.tokenizing import count_tokens
@@ -45,8 +45,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones too, in sequences. A null text is empty."""
-    return packing_layout(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS)
+    """The token ids of every row, repeated ones too, with their place in a training sequence.
+
+    A null text is empty.
+    """
+    return pack_documents(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS)
 
 
 STAGES = [
