@@ -6,6 +6,7 @@ checkpointed RDD, a written table tells the planner its true size and is read co
 
 from __future__ import annotations
 
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -35,15 +36,19 @@ def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tup
 
 
 class LoopState:
-    """What a loop hands from one pass to the next. Storing a state removes the one before it."""
+    """What a loop hands from one pass to the next. Storing a state removes the one before it.
+
+    The states belong to the scratch scope around the loop, so a pass may have a scope of its own.
+    """
 
     def __init__(self, label: str):
         self._label = label
+        self._scope = copy_context()
         self._folder: ScratchFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. ``rows`` may be the last to read the previous state."""
-        folder = ScratchFolder(rows.sparkSession, self._label)
+        folder = self._scope.run(ScratchFolder, rows.sparkSession, self._label)
         stored = _written(rows, folder.path)
         if self._folder is not None:
             self._folder.remove()

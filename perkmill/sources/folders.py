@@ -82,7 +82,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
-    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 class ScratchFolder(Folder):
@@ -99,7 +99,7 @@ class ScratchFolder(Folder):
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders of a block when it ends, for work whose results are stored."""
-    with Folder(spark, _run_folder(spark)).temporary_child("scope") as path:
+    with Folder(spark, run_folder(spark)).temporary_child("scope") as path:
         token = _scope_folder.set(path)
         try:
             yield
@@ -107,7 +107,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """The application's own folder in the shared one. Only a local session may leave that unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
