@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkmill.llm.mixing import MixTarget
 from perkmill.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble
 from perkmill.llm.tokenizing import Vocabulary
 from perkmill.sources.inputs import input_path
 
 SEQUENCE_TOKENS = 4096
 LEAST_QUALITY_SCORE = 0.3
+MIX_TARGET = MixTarget(entropy=0.999, max_epochs=4)
 
 # The fifth of the documents whose labels no model sees.
 IS_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"

@@ -40,7 +40,7 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mixture as large as the corpus, in which the sources are nearly even."""
     docs = read_table(spark, data_dir, "documents")
     counts = store(count_tokens(docs, corpus.word_vocabulary(), "doc_id", "source"), "counts")
-    return plan_mixture(counts).apply(counts)
+    return plan_mixture(counts, corpus.MIX_TARGET).apply(counts)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import perkmill
 from perkmill.plans.lineage import materialize
 from perkmill.session import changed_settings
-from perkmill.sources.folders import Folder, scratch_folder
+from perkmill.sources.folders import Folder, run_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -33,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in root.rglob("*.py"):
                 archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder = Folder(spark, run_folder(spark))
         context.addPyFile(folder.create_file("perkmill-tasks.zip", content.getvalue()))
     _supplied_applications.add(context.applicationId)
 

@@ -13,14 +13,6 @@ from perkmill.operators.subgraphs import flatten_to_stars
 _SCORES_AT_ONCE = 2**21
 
 
-def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Non-zero vectors of one dimension, scaled to length 1 in double precision."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Squares of very large or very small components would leave the range of a double.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def assign_cells(
     batches: Iterable[pa.RecordBatch], centres: np.ndarray, margin: float
 ) -> Iterator[pa.RecordBatch]:
@@ -36,8 +28,8 @@ def assign_cells(
             visits = np.zeros((len(rows), len(centres)), bool)
             visits[~fits, 0] = True
             if fits.any():
-                vectors = unit_vectors(rows["embedding"].filter(fits))
-                visits[fits] = _visits(vectors, centres, margin)
+                vectors, norms = _vectors_and_norms(rows["embedding"].filter(fits))
+                visits[fits] = _visits(vectors / norms[:, None], centres, margin)
             offsets = offsets_of(visits.sum(axis=1)).astype(np.int32)
             cells = pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
             yield rows.append_column("cells", cells)
@@ -51,8 +43,8 @@ def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    vectors = unit_vectors(tile["embedding"].combine_chunks())
-    is_link = vectors[left] @ vectors[right].T >= threshold
+    vectors, norms = _vectors_and_norms(tile["embedding"].combine_chunks())
+    is_link = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
     if low == high:
         is_link = np.triu(is_link, 1)
     if is_link.any():
@@ -70,6 +62,16 @@ def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node, "reached": reached, "n_links": n_links}).filter(n_links > 0)
 
 
+def _vectors_and_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-zero vectors of one dimension as a matrix of doubles, and their lengths.
+
+    Each is scaled by a power of two, which changes no cosine but keeps its squares in range.
+    """
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix, np.linalg.norm(matrix, axis=1)
+
+
 def _visits(vectors: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
     scores = vectors @ centres.T
     homes, home_of = np.unique(scores.argmax(axis=1), return_inverse=True)

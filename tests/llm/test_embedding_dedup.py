@@ -63,6 +63,12 @@ def test_odd_vectors_have_their_stated_result(spark):
     assert_same(embedding_groups(cluttered(spark, VECTORS, rows)), alone + linked)
 
 
+def test_a_pair_right_at_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], [49.0, -7.0, -7.0, -1.0000001]]
+    rows = cluttered(spark, VECTORS, [(at, vector, 1) for at, vector in enumerate(vectors)])
+    assert tuples(embedding_groups(rows)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert embedding_groups(cluttered(spark, VECTORS)).count() == 0
 
