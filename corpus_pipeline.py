@@ -13,8 +13,9 @@ from perkmill.llm.jaccard_join import drop_near_duplicates
 from perkmill.llm.mixing import plan_mixture
 from perkmill.llm.packing import pack_documents
 from perkmill.llm.quality_rules import keep_within_thresholds
-from perkmill.llm.runtime import store
 from perkmill.llm.tokenizing import count_tokens
+from perkmill.plans.lineage import LoopState
+from perkmill.sources.folders import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat rows of small ones. A null source is one of them."""
-    mixture = plan_mixture(count_tokens(docs, corpus.word_vocabulary(), "doc_id", "source"))
+    counts = count_tokens(docs, corpus.word_vocabulary(), "doc_id", "source")
+    mixture = plan_mixture(counts, corpus.MIX_TARGET)
     return mixture.apply(docs.selectExpr("struct(*) AS row", "doc_id", "source")).select("row.*")
 
 
@@ -62,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each one's result as Parquet."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is stored as Parquet. The stage's scratch and the result before it are then removed.
+    """
+    docs, results = corpus.read_table(spark, sf_dir, "documents"), LoopState("stage")
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
