@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from typing import get_type_hints
 
@@ -21,10 +21,10 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``queries`` module that returns a DataFrame, by name."""
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"perkmill.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == module.__name__ and not name.startswith("_")
