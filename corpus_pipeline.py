@@ -6,15 +6,19 @@ last return rows of ``docs`` unchanged, with whatever columns they have. No rows
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.llm import corpus
 from perkmill.llm.jaccard_join import drop_near_duplicates
 from perkmill.llm.mixing import plan_mixture
-from perkmill.llm.packing import pack_documents
+from perkmill.llm.packing import assemble_sequences, pack_documents
 from perkmill.llm.quality_rules import keep_within_thresholds
 from perkmill.llm.tokenizing import count_tokens
 from perkmill.plans.lineage import LoopState
+from perkmill.session import build_session
 from perkmill.sources.folders import scratch_scope
 
 
@@ -73,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
