@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from perkmill.llm import corpus
+from perkmill.llm.__main__ import main
 from perkmill.plans.lineage import materialize
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, cluttered
@@ -63,7 +64,13 @@ def test_a_stage_returns_only_unchanged_rows_of_odd_input(spark, planted, name,
     assert set(rows) <= set(tuples(docs)) and text in [row[1] for row in rows]
 
 
-def test_an_empty_folder_gives_no_pieces(spark, tmp_path):
+def test_a_query_runs_from_the_command_line(spark, planted, tmp_path):
+    main(["quality_rules", f"--data={planted}", f"--output={tmp_path / 'out'}"])
+    assert spark.read.parquet(str(tmp_path / "out")).where("NOT kept").count() == 20
+
+
+def test_an_empty_folder_gives_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("doc_id long, quality int", []), tmp_path / "labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main([f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 0
