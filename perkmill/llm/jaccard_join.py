@@ -110,13 +110,13 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Each row's key and ``size``, and the key of the ``leader`` of its group."""
     ship_package(docs.sparkSession)
     width = settings.shingle_words
-    survey = store(
+    census = store(
         _keyed(docs, "text").mapInArrow(
-            lambda batches: shingles.survey(batches, width), shingles.SURVEY_SCHEMA
+            lambda batches: shingles.census(batches, width), shingles.CENSUS_SCHEMA
         ),
-        "survey",
+        "census",
     )
-    sets = _signed_sets(docs, survey, settings)
+    sets = _signed_sets(docs, census, settings)
     holders = sets.selectExpr(
         "node", "size", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
     )
@@ -128,20 +128,20 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     if not more_links.isEmpty():
         components = connected_components(more_links.union(components))
 
-    rows = attach(survey.where("size IS NOT NULL"), components, ["node"]).selectExpr(
+    rows = attach(census.where("size IS NOT NULL"), components, ["node"]).selectExpr(
         *_ROW_KEY, "size", "coalesce(component, node, xxhash64(doc_id, text_key)) AS component"
     )
     leader = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS leader")
     return skew_join(rows, rows.groupBy("component").agg(leader), "component")
 
 
-def _signed_sets(docs: DataFrame, survey: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _signed_sets(docs: DataFrame, census: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The nodes that may have a link, with their shared shingles and their signatures."""
     spark = docs.sparkSession
-    total = survey.agg(F.sum("size")).first()[0] or 0
+    total = census.agg(F.sum("size")).first()[0] or 0
     buckets = max(fixed_partitions(spark), math.ceil(total / settings.bucket_shingles))
     heavy = (
-        survey.where("shingle IS NOT NULL")
+        census.where("shingle IS NOT NULL")
         .groupBy("shingle")
         .agg(F.sum("frequency").alias("frequency"))
         .where(F.col("frequency") > max(settings.cold_frequency, total * _HOT_SHARE))
@@ -161,7 +161,7 @@ def _signed_sets(docs: DataFrame, survey: DataFrame, settings: JaccardSettings)
         lambda rows: shingles.shared_by_node(rows, hot.value, buckets), shingles.SHARED_SCHEMA
     )
     sizes = (
-        survey.where("node IS NOT NULL")
+        census.where("node IS NOT NULL")
         .selectExpr(f"pmod(node, {buckets}) AS bucket", "node", "size")
         .distinct()
     )

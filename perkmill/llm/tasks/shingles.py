@@ -1,8 +1,8 @@
 """Shingle sets of texts, and their exchange between tasks in packed rows.
 
 A shingle is a 64-bit hash of consecutive words. A *node* is a distinct set of shingles, named by a
-64-bit hash of its members. A packed row holds one bucket's share of many nodes, so that Spark
-shuffles little more than the eight bytes of each shingle.
+64-bit hash of its members. A packed row holds one bucket's share of many nodes, which spares Spark
+a row per shingle.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from perkmill.llm.tasks.arrays import (
     to_binaries,
 )
 
-SURVEY_SCHEMA = "doc_id long, text_key long, node long, size long, shingle long, frequency long"
+CENSUS_SCHEMA = "doc_id long, text_key long, node long, size long, shingle long, frequency long"
 POSTINGS_SCHEMA = "bucket long, nodes binary, counts binary, shingles binary"
 SHARED_SCHEMA = f"{POSTINGS_SCHEMA}, frequencies binary"
 
@@ -87,17 +87,17 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(shingles, np.diff(bounds), np.diff(offsets_of(shingles)[bounds]))
 
 
-def survey(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def census(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document with its node and size, and one per shingle frequent in its batch."""
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
         nodes = pa.array(sets.nodes, mask=sets.sizes == 0)
-        yield _survey_rows(
+        yield _census_rows(
             doc_id=batch["doc_id"], text_key=batch["text_key"], node=nodes, size=sets.sizes
         )
         shingles, frequencies = np.unique(sets.postings()[0], return_counts=True)
         is_notable = frequencies >= _NOTABLE
-        yield _survey_rows(shingle=shingles[is_notable], frequency=frequencies[is_notable])
+        yield _census_rows(shingle=shingles[is_notable], frequency=frequencies[is_notable])
 
 
 def post_by_shingle(
@@ -178,7 +178,7 @@ def _run_lengths(ordered: np.ndarray) -> np.ndarray:
     return np.repeat(lengths, lengths)
 
 
-def _survey_rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+def _census_rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     absent = pa.nulls(len(next(iter(columns.values()))), pa.int64())
-    names = [field.split()[0] for field in SURVEY_SCHEMA.split(", ")]
+    names = [field.split()[0] for field in CENSUS_SCHEMA.split(", ")]
     return pa.record_batch({name: columns.get(name, absent) for name in names})
