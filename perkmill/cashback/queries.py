@@ -15,7 +15,6 @@ from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import quote_purchases
 from perkmill.cashback.responses import journal_responses, quote_responses
 from perkmill.cashback.retries import detect_retries, read_back
-from perkmill.cashback.rule_impact import rule_impact
 from perkmill.cashback.screening import screen
 from perkmill.cashback.terms import TERM_COLUMNS, with_terms
 from perkmill.cashback.usage import cap_breaches, running_usage, usage_on
@@ -99,18 +98,6 @@ def cashback_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.rejects.read().select("request_id", "reason", *requests.columns[1:])
 
 
-def cashback_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-test monthly limits that are 1000 lower and app rates that are half a point higher."""
-    requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")
-    programme = Programme.read(spark, data_dir)
-    proposed = programme.lookups.entries.selectExpr(
-        "* EXCEPT (month_limit, app_rate)",
-        "IF(kind = 'tier', month_limit - 1000, month_limit) AS month_limit",
-        "IF(kind = 'partner_rate', app_rate + 0.50, app_rate) AS app_rate",
-    )
-    return rule_impact(requests, ledger, programme, Lookups(proposed))
-
-
 def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every posting, retry and refund with its rows and the balances just after the call."""
     requests, ledger = read_inputs(spark, data_dir, "cashback_requests", "cashback_ledger")

@@ -14,6 +14,7 @@ from perkmill.functions.text import ALL_LABEL, labelled
 from perkmill.functions.times import month_key
 from perkmill.ledger.rows import ACCRUAL, LIVE, purchases
 from perkmill.plans.lineage import materialize
+from perkmill.plans.sizing import fixed_partitions
 from perkmill.plans.skew import skew_join
 from perkmill.sources.lookups import Lookups
 
@@ -63,6 +64,7 @@ def partner_overlap(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     pairs = (
         sketches.selectExpr("sort_array(collect_list(channel_type)) AS partners")
         .selectExpr("partners", "posexplode(partners) AS (position, partner_a)")
+        .repartition(fixed_partitions(ledger.sparkSession), "partner_a")
         .selectExpr(
             "partner_a", "explode(slice(partners, position + 2, size(partners))) AS partner_b"
         )

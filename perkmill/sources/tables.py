@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _LOAD_NAME = re.compile(r"[\w-]+")
 _LOAD_FOLDER = re.compile(rf"load=\d+\.({_LOAD_NAME.pattern})")
 _SNAPSHOT = "snapshot"
 
+LOADS_PER_COPY = 64
+
 
 def unique_load_name(label: str) -> str:
     """A load name that starts with ``label`` and has never been used."""
@@ -78,22 +81,31 @@ class _Loads:
 
 
 class AppendTable(_Loads):
-    """A table that only grows. Its folder is an ordinary partitioned Parquet dataset."""
+    """A table that only grows. Its folder is an ordinary partitioned Parquet dataset.
+
+    After the first load, which is usually the bulk, every ``LOADS_PER_COPY`` loads are copied into
+    one hidden load of few files. :meth:`read` takes the copies, so frequent runs do not slow it.
+    """
 
     def append(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ``rows`` as one load and return its name. A name used before adds nothing."""
+        self._copy_small_loads()
         return self._commit(rows, name)
 
     @contextmanager
     def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write ``rows`` and hand them to a block. They join the table only if that succeeds."""
+        self._copy_small_loads()
         with self._staged(rows, unique_load_name("load")) as path:
             yield self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows stored at the time of this call, or only those of the load ``name``."""
-        folders = self._load_folders()
-        return self._scan([folders[name]] if name else list(folders.values())).drop("load")
+        if name:
+            return self._scan([self._load_folders()[name]]).drop("load")
+        copies, others = self._copies_and_other_folders()
+        rows = self._scan(others)
+        return (rows.union(self._copies._scan(copies)) if copies else rows).drop("load")
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows whose ``column`` lies in the range that it spans in ``rows``.
@@ -117,6 +129,23 @@ class AppendTable(_Loads):
             )
         catalog.recoverPartitions(table_name)
 
+    @cached_property
+    def _copies(self) -> _Loads:
+        path = f"{self.folder.path}/_copies"
+        return _Loads(self.spark, path, self.schema.toDDL(), self.partition_by)
+
+    def _copies_and_other_folders(self) -> tuple[list[str], list[str]]:
+        """A copy is named for the number of the first load after it."""
+        copies = self._copies._load_folders()
+        folders = list(self._load_folders().values())
+        return list(copies.values()), folders[:1] + folders[max(map(int, copies), default=1) :]
+
+    def _copy_small_loads(self) -> None:
+        recent = self._copies_and_other_folders()[1][1:]
+        if len(recent) >= LOADS_PER_COPY:
+            rows = self._scan(recent).hint("rebalance", *self.partition_by)
+            self._copies._commit(rows, str(len(self.load_names())))
+
 
 class KeyedTable(_Loads):
     """A table with one row per key, in which a later load replaces rows of earlier ones.

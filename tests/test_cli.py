@@ -15,7 +15,7 @@ from perkmill.sources.database import Database
 from perkmill.sources.inputs import input_path, read_input
 from perkmill.streaming.marks import PayoutStream
 from perkmill.streaming.traffic import PartnerHoursStream
-from tests.cashback_world import ENTRIES, INDICATORS, call
+from tests.cashback_world import ENTRIES, INDICATORS, call, stored
 from tests.feed_world import event
 from tests.support import assert_same, connect, data_dir, frame, tuples
 
@@ -148,16 +148,32 @@ def test_a_stream_reads_raw_json_pages(spark, tmp_path):
     assert tuples(paid, "mark_uuid") == [("a",), ("b",)]
 
 
+def write_programme(spark, folder, **tables):
+    rules = {"lookup_entries": ENTRIES, "loyalty_indicators": INDICATORS, "cashback_ledger": []}
+    for name, rows in {**rules, **tables}.items():
+        frame(spark, name, rows).write.parquet(input_path(str(folder), name))
+
+
+def test_each_side_of_a_back_test_has_its_own_caps_and_refunds(spark, tmp_path):
+    # Ann has used 1500: within the present 2000, but beyond the proposed 1000 and 300.
+    calls = [call(1), call(2, iin="bo"), call(3, refer="R2", amount=500, is_reverse=1)]
+    calls += [call(4, iin="nobody", company_name=None)]
+    write_programme(spark, tmp_path, cashback_requests=calls, cashback_ledger=[stored("old", 1500)])
+    proposed = [{**tier, "month_limit": 1000} for tier in ENTRIES[:2]]
+    proposed += [("partner_rate", "SHOP", "GOODS", None, 3, 1.5)]
+    frame(spark, "lookup_entries", proposed).write.parquet(str(tmp_path / "draft"))
+    folders = {"data": tmp_path, "rules": tmp_path / "draft", "output": tmp_path / "impact"}
+    run("back-test", requests=input_path(str(tmp_path), "cashback_requests"), **folders)
+    assert tuples(spark.read.parquet(str(tmp_path / "impact"))) == [
+        ("(none)", "(none)", 1, 0, 0, 0, 0),
+        ("001", "SHOP", 1, 1, 50, 0, -50),
+        ("002", "SHOP", 2, 2, 27.5, 30, 2.5),
+    ]
+
+
 def test_booking_takes_bonuses_and_comments(spark, tmp_path):
-    tables = {
-        "lookup_entries": ENTRIES,
-        "loyalty_indicators": INDICATORS,
-        "cashback_ledger": [],
-        "cashback_requests": [call(1), call(2), call(3)],
-        "partner_bonuses": [(1, 7), (1, 7), (3, None)],
-    }
-    for name, rows in tables.items():
-        frame(spark, name, rows).write.parquet(input_path(str(tmp_path), name))
+    calls, bonuses = [call(1), call(2), call(3)], [(1, 7), (1, 7), (3, None)]
+    write_programme(spark, tmp_path, cashback_requests=calls, partner_bonuses=bonuses)
     (tmp_path / "comments.json").write_text('{"accrued": "Thank you"}')
     run(
         "book",
