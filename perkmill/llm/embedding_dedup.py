@@ -34,10 +34,10 @@ _CELL = ["label", "dimension", "cell"]
 class CellSettings:
     """How vectors are laid out in cells.
 
-    There is a centre for every ``cell_rows`` distinct vectors, but no more than their square root,
-    where assigning costs as much as comparing. The centres are fitted on at most ``fit_rows``
-    vectors, with at least eight for each. Every vector is assigned, and a task compares two blocks
-    of about ``block_rows``.
+    There is a centre for every ``cell_rows`` distinct vectors of a typical label, but no more than
+    their square root, where assigning costs as much as comparing. The centres are fitted on at most
+    ``fit_rows`` vectors, with at least eight for each. Every vector is assigned, and a task
+    compares two blocks of about ``block_rows``.
 
     A pair is only missed if it points across a border more than ``deviations`` times as steeply as
     a random direction typically does. With ``math.inf`` none is.
@@ -117,9 +117,16 @@ def _with_cells(distinct: DataFrame, threshold: float, settings: CellSettings) -
 
 def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
     """Unit centres for the commonest dimension. A single one makes one cell for everything."""
-    commonest = distinct.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
-    dimension, count = commonest or (1, 0)
-    cells = min(count // settings.cell_rows, math.isqrt(count), settings.fit_rows // 8)
+    commonest = (
+        distinct.groupBy("dimension", "label")
+        .count()
+        .groupBy("dimension")
+        .agg(F.expr("bigint(sum(pow(count, 2)) / sum(count))"), F.expr("sum(count) AS vectors"))
+        .orderBy(F.desc("vectors"), "dimension")
+        .first()
+    )
+    dimension, per_label, _ = commonest or (1, 0, 0)
+    cells = min(per_label // settings.cell_rows, math.isqrt(per_label), settings.fit_rows // 8)
     if cells < 2:
         return np.eye(1, dimension)
     sample = (
