@@ -9,11 +9,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import perkmill
+from perkmill.llm.tasks.arrays import TEXT_BYTES_AT_ONCE
 from perkmill.plans.lineage import materialize
 from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder, run_folder
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Whole documents fill Spark's usual batches with tens of megabytes, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": TEXT_BYTES_AT_ONCE,
+}
 
 _supplied_applications: set[str] = set()
 
@@ -40,10 +45,16 @@ def ship_package(spark: SparkSession) -> None:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, release the shuffles behind them and read them back."""
-    with changed_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with changed_settings(rows.sparkSession, _WRITE_SETTINGS):
         return materialize(rows, label)
 
 
+def commit_manifest(files: DataFrame, path: str) -> None:
+    """Run the tasks that write a folder's files, and list what their successful attempts wrote."""
+    with changed_settings(files.sparkSession, _WRITE_SETTINGS):
+        files.write.parquet(f"{path}/manifest")
+
+
 def new_output_folder(spark: SparkSession, path: str) -> str:
     """Create a folder for files that tasks write, and return its full URI. It must hold nothing."""
     folder = Folder(spark, path)

@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of ``text``. No row is split."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``. No row is split."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for first, end in spans(sizes, TEXT_BYTES_AT_ONCE):
+        for first, end in spans(sizes, limit):
             yield batch.slice(first, end - first)
 
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from perkmill.llm.tasks.arrays import byte_view, offsets_of
 
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 48 * 2**20
+_CACHE_BATCHES = 1024
 _WORDS_PER_CALL = 256
 
 # Bytes that can begin a white-space character in UTF-8.
@@ -36,11 +37,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._cache = self._tokenize(pa.array([], pa.string()))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         words, _ = _cut(pa.array([_PROBE]), into_words=True)
-        self._by_word = self._tokenize(words).flatten().to_pylist() == whole
+        self._by_word = pc.list_flatten(self._tokenize(words)["ids"]).to_pylist() == whole
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the offsets of the texts in them."""
@@ -48,24 +49,24 @@ class Encoder:
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         offsets = ids.offsets.to_numpy()[first_words]
-        closed = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
-        return closed.astype("<u4", copy=False), offsets + np.arange(len(offsets))
+        closed = np.insert(ids.values.to_numpy().astype("<u4"), offsets[1:], end_id)
+        return closed, offsets + np.arange(len(offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        found = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._tokenize(words.take(new))])
-        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        """The ids of distinct words. The cache is scanned for them, so it needs no hash table."""
+        found = pc.index_in(self._cache["word"], words)
+        met = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        added = self._tokenize(words.take(new))
+        ids = self._cache["ids"].filter(found.is_valid()).chunks + added["ids"].chunks
+        self._cache = pa.concat_tables([self._cache, added])
         # Frequent words are met early, so the newer half is the one to forget.
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        return ids.take(places)
+        while self._cache.nbytes > CACHE_BYTES or self._cache["word"].num_chunks > _CACHE_BATCHES:
+            batches = self._cache.to_batches()
+            self._cache = pa.Table.from_batches(batches[: len(batches) // 2], added.schema)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([met, new])))
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    def _tokenize(self, words: pa.Array) -> pa.Table:
         texts = words.to_numpy(zero_copy_only=False).tolist()
         ids, counts = [], np.zeros(len(texts), np.int64)
         for first in range(0, len(texts), _WORDS_PER_CALL):
@@ -73,7 +74,8 @@ class Encoder:
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             np.add.at(counts, first + np.array(encoded.word_ids, np.int64), 1)
-        return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
+        lists = pa.ListArray.from_arrays(offsets_of(counts), np.array(ids, self._id_type))
+        return pa.table({"word": words, "ids": lists})
 
 
 @lru_cache(maxsize=1)
@@ -94,5 +96,5 @@ def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).cast(pa.string())
     return parts, np.searchsorted(cuts, offsets)

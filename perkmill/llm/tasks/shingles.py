@@ -32,6 +32,9 @@ SHARED_SCHEMA = f"{POSTINGS_SCHEMA}, frequencies binary"
 # A shingle is worth reporting as possibly hot if this many sets of one batch hold it.
 _NOTABLE = 4
 
+# Shingling takes about twenty times the memory of its texts.
+_TEXT_BYTES = 2 * 2**20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,12 +59,13 @@ class HotShingles(NamedTuple):
     shingles: np.ndarray
     frequencies: np.ndarray
 
-    def frequency_of(self, shingles: np.ndarray) -> np.ndarray:
-        """The frequency of each given shingle that is hot, and 0 for the others."""
-        if not len(self.shingles):
-            return np.zeros(len(shingles), np.int64)
-        places = np.searchsorted(self.shingles[:-1], shingles)
-        return np.where(self.shingles[places] == shingles, self.frequencies[places], 0)
+    def include(self, shingles: np.ndarray) -> np.ndarray:
+        """Which of the given shingles are hot."""
+        return pc.is_in(shingles, pa.array(self.shingles)).to_numpy(zero_copy_only=False)
+
+    def frequency_of(self, hot_shingles: np.ndarray) -> np.ndarray:
+        """The frequencies of shingles that are all hot."""
+        return self.frequencies[np.searchsorted(self.shingles, hot_shingles)]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -89,7 +93,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 def census(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document with its node and size, and one per shingle frequent in its batch."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _TEXT_BYTES):
         sets = shingle_sets(batch["text"], width)
         nodes = pa.array(sets.nodes, mask=sets.sizes == 0)
         yield _census_rows(
@@ -104,29 +108,29 @@ def post_by_shingle(
     batches: Iterable[pa.RecordBatch], width: int, hot: HotShingles, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Packed rows that bring all holders of a shingle together, unless the shingle is hot."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _TEXT_BYTES):
         shingles, nodes = shingle_sets(batch["text"], width).postings()
-        salted = np.where(hot.frequency_of(shingles) > 0, shingles + nodes, shingles)
+        salted = np.where(hot.include(shingles), shingles + nodes, shingles)
         yield _pack(salted, buckets, nodes, shingles=shingles)
 
 
 def shared_by_node(postings: pa.Table, hot: HotShingles, buckets: int) -> pa.Table:
     """One bucket's shingles that several nodes hold, with their frequencies, packed by node."""
     shingles = from_binaries(postings["shingles"], np.int64)
-    order = np.argsort(shingles)
-    shingles = shingles[order]
-    may_be_shared = (_run_lengths(shingles) > 1) | (hot.frequency_of(shingles) > 0)
-    shingles, nodes = shingles[may_be_shared], unpack_nodes(postings)[order[may_be_shared]]
+    may_be_shared = _is_repeated(shingles) | hot.include(shingles)
+    shingles = shingles[may_be_shared]
+    nodes = unpack_nodes(postings)[may_be_shared]
 
     order = np.lexsort((nodes, shingles))
     order = order[starts_run(shingles[order], nodes[order])]
     shingles, nodes = shingles[order], nodes[order]
-    known = hot.frequency_of(shingles)
-    frequencies = np.where(known > 0, known, _run_lengths(shingles)).clip(max=2**31 - 1)
+    holders = np.diff(run_bounds(shingles)).astype(np.int32)
+    frequencies, is_hot = np.repeat(holders, holders), hot.include(shingles)
+    frequencies[is_hot] = hot.frequency_of(shingles[is_hot]).clip(max=2**31 - 1)
 
     order = np.flatnonzero(frequencies > 1)
     order = order[np.argsort(nodes[order])]
-    columns = {"shingles": shingles[order], "frequencies": frequencies[order].astype(np.int32)}
+    columns = {"shingles": shingles[order], "frequencies": frequencies[order]}
     return pa.table(_pack(nodes[order], buckets, nodes[order], **columns))
 
 
@@ -173,9 +177,10 @@ def _mix(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _run_lengths(ordered: np.ndarray) -> np.ndarray:
-    lengths = np.diff(run_bounds(ordered)).astype(np.int32)
-    return np.repeat(lengths, lengths)
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    repeats = pa.array(ordered[~starts_run(ordered)]).unique()
+    return pc.is_in(values, repeats).to_numpy(zero_copy_only=False)
 
 
 def _census_rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmill.llm.runtime import new_output_folder, ship_package
+from perkmill.llm.runtime import commit_manifest, new_output_folder, ship_package
 from perkmill.llm.tasks.arrays import text_slices
 from perkmill.llm.tasks.shard_file import ShardReader, ShardWriter
 from perkmill.llm.tasks.storage import create_file, open_file, unique_name
@@ -61,8 +61,7 @@ def write_token_shards(
         .repartitionByRange("doc_id", "tie", "origin")
         .sortWithinPartitions("doc_id", "tie")
     )
-    manifest = ordered.select("doc_id", "text").mapInArrow(write, _MANIFEST_SCHEMA)
-    manifest.write.parquet(f"{path}/manifest")
+    commit_manifest(ordered.select("doc_id", "text").mapInArrow(write, _MANIFEST_SCHEMA), path)
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:

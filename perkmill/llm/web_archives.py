@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from perkmill.llm.frames import attach
-from perkmill.llm.runtime import new_output_folder, ship_package, store
+from perkmill.llm.runtime import commit_manifest, new_output_folder, ship_package, store
 from perkmill.llm.tasks import warc
 from perkmill.llm.tasks.arrays import run_bounds
 from perkmill.llm.tasks.storage import create_file, open_file, unique_name
@@ -85,7 +85,7 @@ def write_archives(
                 warc.write_package(file, chain([first], remaining), captured, archive_bytes)
             yield pa.record_batch({"file": [name]})
 
-    planned.mapInArrow(write, "file string").write.parquet(f"{path}/manifest")
+    commit_manifest(planned.mapInArrow(write, "file string"), path)
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
