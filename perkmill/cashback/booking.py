@@ -29,7 +29,7 @@ from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
 from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL, split_at_month
 from perkmill.operators.keyed import having_key, union_all
-from perkmill.plans.lineage import materialize, materialize_observed
+from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 
@@ -38,11 +38,12 @@ _ASKED = ("refer", "apt_trn_id", "is_return", "amount")
 
 
 class _Batch(NamedTuple):
-    """Screened calls, the stored rows that share a reference with them, and their first day."""
+    """Screened calls, the stored rows that share their references, their first day and number."""
 
     calls: DataFrame
     stored: DataFrame
     first_day: date
+    size: int
 
 
 def post_purchases(
@@ -56,7 +57,7 @@ def post_purchases(
     batch = _stage(_as_purchases(postings, programme), ledger, programme.codes)
     retries = _decide_postings(batch, programme.codes).where("outcome = 'retry'")
     usage = open_usage(ledger, programme, batch.first_day, capped_months)
-    accruals = settle(_to_price(batch, retries), usage, programme)
+    accruals = settle(_to_price(batch, retries), batch.size, usage, programme)
     return _journal(accruals, _unbooked(retries), _refused(batch))
 
 
@@ -92,9 +93,10 @@ def process_log(
         *_CALL, *BOOKED_COLUMNS, "outcome", "capped", "origin_id", "factor", "booked_through"
     )
 
-    rows = union_all([_to_price(batch, retries), materialize(follow_ups, "follow-ups")])
+    follow_ups, more_rows = materialize_counted(follow_ups, "follow-ups")
+    rows = union_all([_to_price(batch, retries), follow_ups])
     usage = open_usage(ledger, programme, batch.first_day, capped_months)
-    answered = _with_answers(settle(rows, usage, programme), programme)
+    answered = _with_answers(settle(rows, batch.size + more_rows, usage, programme), programme)
     failed = _unbooked(refunds.where("outcome != 'retry'"), "sent")
     return _journal(answered, failed, _refused(batch))
 
@@ -129,7 +131,11 @@ def _stage(calls: DataFrame, ledger: DataFrame, codes: CashbackCodes) -> _Batch:
     Postings only need the months of the look-back. Older ones are read just for refunds.
     """
     calls, seen = materialize_observed(
-        calls, "calls", first_day="to_date(min(request_ts))", refunds="count_if(mode = 'reverse')"
+        calls,
+        "calls",
+        size="count(*)",
+        first_day="to_date(min(request_ts))",
+        refunds="count_if(mode = 'reverse')",
     )
     first_day = seen["first_day"] or date.max
     earlier, recent = split_at_month(ledger, first_day - timedelta(days=codes.retry_days))
@@ -141,7 +147,8 @@ def _stage(calls: DataFrame, ledger: DataFrame, codes: CashbackCodes) -> _Batch:
     stored = materialize(
         referenced.selectExpr(*BOOKED_COLUMNS, f"{through} AS booked_through"), "referenced"
     )
-    return _Batch(calls, stored.withColumn("arrival", F.expr(BEFORE_ALL_CALLS)), first_day)
+    arrival = F.expr(BEFORE_ALL_CALLS)
+    return _Batch(calls, stored.withColumn("arrival", arrival), first_day, seen["size"])
 
 
 def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:

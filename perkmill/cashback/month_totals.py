@@ -14,7 +14,7 @@ from perkmill.cashback.screening import screen
 from perkmill.cashback.terms import TERM_COLUMNS, with_price_terms
 from perkmill.functions.money import CENTS, total
 from perkmill.operators.keyed import first_per_key, union_all
-from perkmill.plans.lineage import materialize
+from perkmill.plans.lineage import materialize_counted
 from perkmill.plans.skew import split_hot
 
 _PURCHASE = (
@@ -63,7 +63,8 @@ def month_totals(requests: DataFrame, programme: Programme) -> DataFrame:
             *step.TERM_CENTS,
         )
     )
-    cold, hot, hot_rows = split_hot(materialize(purchases, "purchases"), ["account"])
+    stored, row_count = materialize_counted(purchases, "purchases")
+    cold, hot, hot_rows = split_hot(stored, ["account"], row_count)
     months = cold.withColumn("steady", F.expr(_IS_STEADY))
     priced = [
         _by_running_sums(months.where("steady")),

@@ -19,18 +19,18 @@ from perkmill.plans.lineage import materialize, materialize_counted
 from perkmill.plans.skew import find_hot
 
 
-def settle(rows: DataFrame, usage: DataFrame, programme: Programme) -> DataFrame:
+def settle(rows: DataFrame, at_most: int, usage: DataFrame, programme: Programme) -> DataFrame:
     """Fill in the amounts that depend on earlier calls, and the usage that each row saw.
 
-    ``rows`` are journal rows, and ``usage`` is the ledger's ``open_usage`` on their first day.
-    Calls of unknown clients count nowhere. The usage columns are those that ``with_quote_answer``
-    asks for; for a ledger row, ``balance_cents`` is the usage of its channel's budget just after
-    its call.
+    ``rows`` are ``at_most`` so many journal rows, and ``usage`` is the ledger's ``open_usage`` on
+    their first day. Calls of unknown clients count nowhere. The usage columns are those that
+    ``with_quote_answer`` asks for; for a ledger row, ``balance_cents`` is the usage of its
+    channel's budget just after its call.
     """
     entries, opening = _entries(rows, programme), _opening(usage, rows, programme)
     award = _award(programme)
     settled = []
-    is_hot, hot_rows = find_hot(entries, ["account"])
+    is_hot, hot_rows = find_hot(entries, ["account"], 2 * at_most)
     if hot_rows:
         opening = materialize(opening, "opening")
         settled.append(walk_in_slices(entries.where(is_hot), hot_rows, award, opening))

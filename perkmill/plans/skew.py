@@ -51,21 +51,24 @@ def skew_join(
     )
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
+def split_hot(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotSplit:
     """Separate the rows of the keys that :func:`find_hot` finds."""
-    is_hot, hot_rows = find_hot(rows, keys)
+    is_hot, hot_rows = find_hot(rows, keys, at_most)
     if not hot_rows:
         return HotSplit(rows, None, 0)
     return HotSplit(rows.where(~is_hot), rows.where(is_hot), hot_rows)
 
 
-def find_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+def find_hot(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> tuple[Column, int]:
     """A condition on ``keys`` that holds for the hot ones, and the number of their rows.
 
     A hot key has more than ``spark.perkmill.hotKeyRows`` rows, and more than a quarter of what such
-    keys put in an average shuffle partition. So there are fewer than four per partition.
+    keys put in an average shuffle partition. So there are fewer than four per partition. A caller
+    that knows there are ``at_most`` so many rows may spare the count.
     """
     spark = rows.sparkSession
+    if at_most <= hot_key_rows(spark):
+        return F.lit(False), 0
     key_hash = F.xxhash64(*keys)
     heavy = rows.groupBy(key_hash.alias("key_hash")).count().where(f"count > {hot_key_rows(spark)}")
     with_share = heavy.selectExpr("*", "count / sum(count) OVER () AS share")

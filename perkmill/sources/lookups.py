@@ -13,6 +13,9 @@ from perkmill.sources.inputs import read_input
 
 MAX_BROADCAST_ROWS = 200_000
 
+# So many codes are cheaper to test as a constant than to join to.
+_LISTED_CODES = 500
+
 
 class Lookups:
     """Joins to the dictionaries: by broadcast while they are small, by shuffle beyond that."""
@@ -42,6 +45,9 @@ class Lookups:
 
     def flag(self, rows: DataFrame, kind: str, column: str, flag: str) -> DataFrame:
         """Add the boolean column ``flag``: whether ``column`` is a code of the dictionary."""
+        listed = sorted({code for of_kind, code in self._first_keys if of_kind == kind})
+        if self._fits_broadcast and len(listed) <= _LISTED_CODES:
+            return rows.withColumn(flag, F.col(column).isin(listed).eqNullSafe(True))
         codes = self.of(kind, f"code AS {column}", f"true AS {flag}").distinct()
         return self.attach(rows, codes, column).withColumn(flag, F.isnotnull(flag))
 
@@ -55,6 +61,11 @@ class Lookups:
         )
         require_one_value_per_key(keyed, keyed.columns[:-1], "lookup_entries")
 
-    @cached_property
+    @property
     def _fits_broadcast(self) -> bool:
-        return self.entries.count() <= self.max_broadcast_rows
+        return len(self._first_keys) <= self.max_broadcast_rows
+
+    @cached_property
+    def _first_keys(self) -> list[Row]:
+        """The kind and code of all entries, or of one more than may be broadcast."""
+        return self.entries.select("kind", "code").dropna().take(self.max_broadcast_rows + 1)
