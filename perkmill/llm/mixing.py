@@ -80,7 +80,9 @@ def plan_mixture(
         ),
         "sizes",
     )
-    totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    blocks = F.expr(f"ceil(sum(greatest(n_tokens, 1)) / {block_tokens}) AS blocks")
+    totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), blocks)
+    totals = totals.where("tokens > 0")
     # However many sources there are, n tokens allow fewer than sqrt(2n) different totals.
     histogram = dict(totals.groupBy("tokens").count().collect())
     budget = _budget(histogram, target)
@@ -90,8 +92,7 @@ def plan_mixture(
     sources = store(
         totals.withColumn("weight", F.try_divide(share, F.lit(scale)))
         .withColumn("quota", F.floor(share * (budget / (scale or 1))))
-        .withColumn("full_epochs", F.expr("quota DIV tokens"))
-        .withColumn("blocks", F.ceil(F.col("tokens") / block_tokens)),
+        .withColumn("full_epochs", F.expr("quota DIV tokens")),
         "sources",
     )
     cuts = _last_epoch_cuts(attach(sizes, sources, ["source"], "inner"), seed)
