@@ -26,7 +26,8 @@ from perkmill.llm.frames import attach
 from perkmill.llm.runtime import ship_package, store
 from perkmill.llm.tasks import shingles, signatures
 from perkmill.operators.components import connected_components
-from perkmill.plans.sizing import fixed_partitions
+from perkmill.operators.subgraphs import flatten_to_stars
+from perkmill.plans.sizing import estimated_bytes, fixed_partitions
 from perkmill.plans.skew import skew_join
 
 # A shingle is hot above this share of all postings, so there are at most 2**20 to broadcast.
@@ -35,6 +36,7 @@ _HOT_SHARE = 2**-20
 # What a set adds to a block besides its shingles. It bounds the number of sets in a block.
 _SET_WEIGHT = 256
 
+_LINK_BYTES_PER_TASK = 8 * 2**20
 _ROW_KEY = ["doc_id", "text_key"]
 
 
@@ -120,13 +122,13 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     holders = sets.selectExpr(
         "node", "size", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
     )
-    components = connected_components(_links_to_pivots(holders, sets, settings.exact_threshold))
+    components = _components(_links_to_pivots(holders, sets, settings.exact_threshold))
     labelled = attach(holders, components, ["node"]).withColumn(
         "component", F.coalesce("component", "node")
     )
     more_links = _links_between_components(labelled, sets, settings)
     if not more_links.isEmpty():
-        components = connected_components(more_links.union(components))
+        components = _components(more_links.union(components))
 
     rows = attach(census.where("size IS NOT NULL"), components, ["node"]).selectExpr(
         *_ROW_KEY, "size", "coalesce(component, node, xxhash64(doc_id, text_key)) AS component"
@@ -135,6 +137,12 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     return skew_join(rows, rows.groupBy("component").agg(leader), "component")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Tasks first contract as many of the stored links as they can hold, which saves passes."""
+    tasks = 1 + estimated_bytes(links) // _LINK_BYTES_PER_TASK
+    return connected_components(links.coalesce(tasks).mapInArrow(flatten_to_stars, links.schema))
+
+
 def _signed_sets(docs: DataFrame, census: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The nodes that may have a link, with their shared shingles and their signatures."""
     spark = docs.sparkSession
