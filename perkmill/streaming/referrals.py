@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,15 +105,15 @@ class SettlementStream(StreamJob):
         first, last = batch.agg(F.min("time"), F.max("time")).first()
         if name in done or first is None:
             return
-        term = timedelta(days=self.days)
+        term = f"INTERVAL {self.days} DAYS"
         known = self.seen.read().where(
-            f"time BETWEEN timestamp_ntz'{first - term}' AND timestamp_ntz'{last + term}'"
+            f"time BETWEEN timestamp_ntz'{first}' - {term} AND timestamp_ntz'{last}' + {term}"
         )
         new = materialize(batch.distinct().join(known, batch.columns, "left_anti"), "records")
         matches = materialize(self._new_matches(new, known), "matches")
         open_rewards = union_all([_rewards(new), *map(self.waiting.read, done[-1:])])
         unmatched = lacking_key(open_rewards, matches, _REWARD_KEY)
-        overdue = f"invitation_date < timestamp_ntz'{last - term}'"
+        overdue = f"invitation_date < timestamp_ntz'{last}' - {term}"
         unsettled = unmatched.where(overdue).withColumn("settled", F.lit(False))
         run_together(
             self.spark,
