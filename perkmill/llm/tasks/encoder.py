@@ -20,7 +20,7 @@ _WORDS_PER_CALL = 256
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # Made-up text with the places where tokenizers look across a word boundary.
-_PROBE = "One of the  two,\nand in the\n\nend.\n \nIt 's 12 345 \t(x) ; ́é  b \n"
+_PROBE = "One of the  two,\nand in the\n\nend.\n \nIt 's 12 345 \t(x) ; \u0301é  b \n"
 
 
 class Encoder:

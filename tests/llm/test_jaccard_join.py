@@ -1,13 +1,14 @@
 """The Jaccard join finds exactly the groups that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perkmill.llm import queries
+from perkmill.llm import jaccard_join, queries
 from perkmill.llm.jaccard_join import JaccardSettings, drop_near_duplicates, near_duplicate_groups
 from perkmill.llm.tasks.signatures import signatures
 from tests.llm import plain
@@ -90,6 +91,27 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_same(kept.select("doc_id", "text"), [(1, None), (2, None), (7, "b"), (7, text)])
 
 
+def test_texts_without_words_stand_alone(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, None)])
+    assert tuples(near_duplicate_groups(docs)) == [(doc_id, 0, doc_id) for doc_id in range(1, 5)]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_comparing_its_pairs(spark, monkeypatch):
+    stored, store = Counter(), jaccard_join.store
+
+    def counted(rows, label):
+        rows = store(rows, label)
+        stored[label] += rows.count()
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "store", counted)
+    words = plain.prose(random.Random(0), 150)
+    texts = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(3000)]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    assert tuples(found.select("component_id").distinct()) == [(0,)]
+    assert stored["links"] < 10 * len(texts) and stored["unsettled"] == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark)).count() == 0
 

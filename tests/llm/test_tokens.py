@@ -43,6 +43,14 @@ def test_a_cache_of_words_changes_no_id_even_when_it_overflows(vocabulary, monke
     assert_encodes_like_the_tokenizer(vocabulary())
 
 
+@pytest.mark.parametrize("vocabulary", [corpus.byte_vocabulary, corpus.word_vocabulary])
+def test_a_batch_without_any_word_is_encoded(vocabulary):
+    cached = encoder.Encoder(Path(vocabulary().path).read_text(encoding="utf-8"))
+    for texts in ([None], ["", None], [" "], ["word"], [""]):
+        ids, _ = cached.encode(pa.array(texts, pa.string()), vocabulary().end_id)
+        assert ids.tolist() == sum((plain.token_ids(vocabulary(), text) for text in texts), [])
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(corpus.byte_vocabulary().path)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
