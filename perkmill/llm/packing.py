@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.llm.frames import attach, unused_name, with_sums_before
+from perkmill.llm.frames import unused_name, with_sums_before
 from perkmill.llm.runtime import store
 from perkmill.llm.tokenizing import Vocabulary, token_pieces
 
@@ -99,7 +99,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
-    return attach(stored, store(places, "places"), [row_id], "inner").drop(row_id)
+    return stored.drop("sequence_id", "offset").join(places, row_id).drop(row_id)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
