@@ -50,13 +50,17 @@ def opening_entries(levels: DataFrame) -> DataFrame:
     )
 
 
-def walk_accounts(entries: DataFrame, award: step.Award, run: str = "account") -> DataFrame:
-    """Work out every entry's amount and levels. One task walks all with the same ``run``."""
-    ordered = (
-        entries.withColumn("run", F.expr(run))
-        .repartition("run")
-        .sortWithinPartitions("run", *map(F.expr, ENTRY_ORDER))
-    )
+def walk_accounts(entries: DataFrame, award: step.Award, slices: int | None = None) -> DataFrame:
+    """Work out every entry's amount and levels, walking each account in one run.
+
+    Given a number of ``slices``, each ``slice`` is walked by itself and in a task of its own.
+    """
+    if slices is None:
+        placed = entries.selectExpr("*", "account AS run").repartition("run")
+    else:
+        runs = entries.selectExpr("*", "slice || '/' || account AS run")
+        placed = runs.repartitionById(slices, F.col("slice"))
+    ordered = placed.sortWithinPartitions("run", *map(F.expr, ENTRY_ORDER))
     cents = ordered.schema["given_cents"].dataType
     results = [StructField(name, cents) for name in step.RESULT_COLUMNS]
     schema = StructType([*ordered.schema, *results]).add("filled", "integer")
@@ -66,7 +70,7 @@ def walk_accounts(entries: DataFrame, award: step.Award, run: str = "account") -
 def walk_in_slices(
     entries: DataFrame, row_count: int, award: step.Award, opening: DataFrame | None = None
 ) -> DataFrame:
-    """Walk accounts that are too busy for one task. No run is ever longer than one time slice.
+    """Walk accounts that are too busy for one task. No task gets more than one time slice.
 
     ``opening`` holds the ``cents`` that each ``account`` has on each ``counter`` to begin with.
 
@@ -83,6 +87,7 @@ def walk_in_slices(
             F.expr("min(slice) AS first_slice"), F.expr("max(slice) AS last_slice")
         )
     )
+    slices = spans.agg(F.max("last_slice")).first()[0] + 1
     if opening is None:
         opening = spans.selectExpr("account", "0 AS counter", "0 AS cents").limit(0)
     start = materialize(having_key(opening, spans, ["account"]), "opening").selectExpr(
@@ -92,7 +97,7 @@ def walk_in_slices(
     def walk_from(guesses: DataFrame, rows: DataFrame) -> DataFrame:
         levels = guesses.where("counter IS NOT NULL").drop("origin_id")
         seeded = union_all([_with_earlier_amounts(rows, guesses), opening_entries(levels)])
-        return walk_accounts(seeded, award, "slice || '/' || account")
+        return walk_accounts(seeded, award, slices)
 
     bare = sliced.select("account", "slice", "request_ts", "request_id", *step.INPUT_COLUMNS)
     outcome = ["account", "slice", "request_id", "cents", "filled", *step.WRITE_COUNTERS]

@@ -146,12 +146,14 @@ def test_the_award_rule_is_the_same_in_sql_and_in_the_walk(spark):
 class TestWhatPythonWalks:
     @pytest.fixture
     def runs(self, monkeypatch):
-        """The name and length of every run that a task walks."""
+        """For every walk, how many entries each of its tasks gets and their first account."""
         seen, walk = [], budget_walk.walk_accounts
 
-        def watched(entries, award, run="account"):
-            seen.extend(tuples(entries.dropna(subset="request_id").groupBy(F.expr(run)).count()))
-            return walk(entries, award, run)
+        def watched(*arguments):
+            walked = walk(*arguments)
+            by_task = walked.dropna(subset="request_id").groupBy(F.spark_partition_id())
+            seen.append([row[1:] for row in tuples(by_task.agg(F.count("*"), F.min("account")))])
+            return walked
 
         for module in (budget_walk, settlement):
             monkeypatch.setattr(module, "walk_accounts", watched)
@@ -162,7 +164,7 @@ class TestWhatPythonWalks:
         requests += [call(4, refer=None), call(5, iin="nobody"), call(6, iin="bo")]
         ledger = [stored("a", 100), stored("b", 3490, cli_code="002")]
         journal = journal_of(spark, process_log, requests, ledger)
-        assert runs == [("client 002", 1)]
+        assert runs == [[(1, "client 002")]]
         assert_follows_model(journal, modelled(requests, ledger))
 
     @pytest.mark.parametrize("kind", ["back-dated", "bonus", "refunds"])
@@ -178,8 +180,8 @@ class TestWhatPythonWalks:
         with changed_settings(spark, {HOT_KEY_ROWS: 50}):
             journal = journal_of(spark, process_log, requests, bonus=F.lit(bonus))
         assert_follows_model(journal, modelled(requests, [], bonus=lambda *_: bonus))
-        assert max(length for _, length in runs) <= 70
-        slices, passes = len(dict(runs)), sum(name.startswith("0/") for name, _ in runs)
+        assert max(entries for tasks in runs for entries, _ in tasks) <= 70
+        slices, passes = len(runs[0]), len(runs)
         assert passes < slices and (passes <= 5 or kind == "refunds")
 
 
