@@ -17,6 +17,7 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. No row is split."""
     for batch in batches:
+        _return_freed_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in spans(sizes, limit):
             yield batch.slice(first, end - first)
@@ -64,3 +65,9 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, content = column.buffers()
     offsets = np.frombuffer(bounds, np.int64, len(column) + 1, 8 * column.offset)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _return_freed_memory() -> None:
+    """Workers share their executor's limit. Arrow and numpy hoard less with one allocator."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())

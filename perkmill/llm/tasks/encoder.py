@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from perkmill.llm.tasks.arrays import byte_view, offsets_of
 
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 32 * 2**20
 _CACHE_BATCHES = 1024
 _WORDS_PER_CALL = 256
 
