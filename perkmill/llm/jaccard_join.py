@@ -1,4 +1,4 @@
-"""Groups of near-duplicate texts, by an exact Jaccard join of their word shingles.
+"""Pairs and groups of near-duplicate texts, by an exact Jaccard join of their word shingles.
 
 1. One scan names each text's set (its *node*), so copies are one node from then on.
 2. A second scan counts every shingle. Those that no other node holds are dropped, and with them
@@ -10,6 +10,7 @@
 5. Where a signature's holders still lie in several components, these are compared in bounded
    blocks, so no link between components is missed.
 
+Listing the links themselves skips step 4: every node is then a component of its own in step 5.
 Texts are never shuffled. The only inexactness is that shingles and sets go by 64-bit hashes.
 """
 
@@ -19,8 +20,9 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from perkmill.llm.frames import attach
 from perkmill.llm.runtime import ship_package, store
@@ -67,6 +69,52 @@ class JaccardSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+@dataclass(frozen=True)
+class SimilarTexts:
+    """Every link of a corpus. Rows with equal shingle sets appear as one in its pairs.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``set_id``, which is null without
+    words. ``pairs`` has each two linked sets once, with their ``similarity``. The one is given by
+    ``set_id``, its least ``doc_id`` and its number of ``copies``, the other by the same names after
+    ``other_``. The lesser ``doc_id`` comes first, and a null one last.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: the other rows that each links with directly, copies too.
+
+        Pairs are counted in the task that finds them, so they are neither stored nor shuffled.
+        """
+        near = self.pairs.selectExpr(
+            "stack(2, set_id, other_copies, other_set_id, copies) AS (set_id, alike)"
+        )
+        equal = self.members.where("set_id IS NOT NULL").selectExpr("set_id", "1L AS alike")
+        counts = near.union(equal).groupBy("set_id").agg(F.expr("sum(alike) - 1 AS n_links"))
+        return skew_join(self.members, counts, "set_id").selectExpr(
+            *self.members.columns, "coalesce(n_links, 0) AS n_links"
+        )
+
+
+def similar_texts(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> SimilarTexts:
+    """Join the texts with each other. Words and odd rows are as in :func:`near_duplicate_groups`.
+
+    Different texts that all resemble each other have quadratically many links. Where only their
+    group matters, :func:`near_duplicate_groups` finds it without visiting them all.
+    """
+    census = _census(docs, settings.shingle_words)
+    rows = census.where("size IS NOT NULL")
+    named = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = _signed_sets(docs, census, settings)
+    holders = _holders(sets).withColumn("component", F.col("node"))
+    threshold = settings.exact_threshold
+    pairs = _tiles(holders, sets.join(named, "node"), settings.block_shingles).applyInArrow(
+        lambda tile: signatures.pair_blocks(tile, threshold), from_arrow_schema(signatures.PAIRS)
+    )
+    return SimilarTexts(rows.selectExpr("doc_id", "size AS n_shingles", "node AS set_id"), pairs)
+
+
 def near_duplicate_groups(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
@@ -110,18 +158,9 @@ def _keyed(docs: DataFrame, payload: str) -> DataFrame:
 
 def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Each row's key and ``size``, and the key of the ``leader`` of its group."""
-    ship_package(docs.sparkSession)
-    width = settings.shingle_words
-    census = store(
-        _keyed(docs, "text").mapInArrow(
-            lambda batches: shingles.census(batches, width), shingles.CENSUS_SCHEMA
-        ),
-        "census",
-    )
+    census = _census(docs, settings.shingle_words)
     sets = _signed_sets(docs, census, settings)
-    holders = sets.selectExpr(
-        "node", "size", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
-    )
+    holders = _holders(sets)
     components = _components(_links_to_pivots(holders, sets, settings.exact_threshold))
     labelled = attach(holders, components, ["node"]).withColumn(
         "component", F.coalesce("component", "node")
@@ -137,6 +176,21 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     return skew_join(rows, rows.groupBy("component").agg(leader), "component")
 
 
+def _census(docs: DataFrame, width: int) -> DataFrame:
+    """Each row's key, ``node`` and ``size``, and further rows for the shingles that may be hot."""
+    ship_package(docs.sparkSession)
+    counted = _keyed(docs, "text").mapInArrow(
+        lambda batches: shingles.census(batches, width), shingles.CENSUS_SCHEMA
+    )
+    return store(counted, "census")
+
+
+def _holders(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr(
+        "node", "size", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
+    )
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Tasks first contract as many of the stored links as they can hold, which saves passes."""
     tasks = 1 + estimated_bytes(links) // _LINK_BYTES_PER_TASK
@@ -210,7 +264,16 @@ def _links_between_components(
     holders: DataFrame, sets: DataFrame, settings: JaccardSettings
 ) -> DataFrame:
     """Edges between all components that have linked members."""
-    placed = _placed_in_blocks(holders, settings.block_shingles)
+    threshold = settings.exact_threshold
+    links = _tiles(holders, sets, settings.block_shingles).applyInArrow(
+        lambda tile: signatures.link_blocks(tile, threshold), "source long, target long"
+    )
+    return store(links, "links")
+
+
+def _tiles(holders: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedData:
+    """The sets by pairs of blocks. Two that link across components meet in exactly one group."""
+    placed = _placed_in_blocks(holders, block_shingles)
     present = placed.groupBy("signature", F.col("block").alias("other_block")).agg(
         F.expr("min(component) AS first_component"),
         F.expr("max(component) AS last_component"),
@@ -230,15 +293,8 @@ def _links_between_components(
         )
         .distinct()
     )
-    threshold = settings.exact_threshold
-    links = (
-        skew_join(wanted, sets.select("node", "size", "shingles"), "node", "inner")
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: signatures.link_blocks(tile, threshold), "source long, target long"
-        )
-    )
-    return store(links, "links")
+    filled = skew_join(wanted, sets.drop("signatures", "reaches"), "node", "inner")
+    return filled.groupBy("low", "high")
 
 
 def _placed_in_blocks(holders: DataFrame, block_shingles: int) -> DataFrame:

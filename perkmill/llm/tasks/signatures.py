@@ -26,6 +26,18 @@ from perkmill.operators.subgraphs import flatten_to_stars
 SETS_SCHEMA = """
     node long, size long, shingles array<long>, signatures array<long>, reaches array<long>"""
 
+PAIRS = pa.schema(
+    {
+        "set_id": "int64",
+        "doc_id": "int64",
+        "copies": "int64",
+        "other_set_id": "int64",
+        "other_doc_id": "int64",
+        "other_copies": "int64",
+        "similarity": "double",
+    }
+)
+
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -92,14 +104,32 @@ def signatures(
 
 def link_blocks(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Compare the sets of two blocks exactly, and join linked components by few edges."""
+    ones, others, _ = _linked_rows(tile, threshold)
+    component = tile["component"].to_numpy()
+    edges = pa.record_batch({"source": component[ones], "target": component[others]})
+    return pa.Table.from_batches(flatten_to_stars([edges]))
+
+
+def pair_blocks(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Compare the sets of two blocks exactly, and list every linked pair, the lesser id first."""
+    tile = tile.sort_by([("doc_id", "ascending"), ("node", "ascending")])
+    ones, others, similarity = _linked_rows(tile, threshold)
+    named = tile.select(["node", "doc_id", "copies"])
+    first, second = named.take(np.minimum(ones, others)), named.take(np.maximum(ones, others))
+    return pa.table([*first.columns, *second.columns, similarity], schema=PAIRS)
+
+
+def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two rows and the similarity of each link between different components, once each."""
     block, size, component = (tile[name].to_numpy() for name in ("block", "size", "component"))
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     overlaps = _overlaps(tile["shingles"].combine_chunks(), left, right)
+    unions = size[left, None] + size[right] - overlaps
     part, whole = threshold.as_integer_ratio()
-    is_link = overlaps * (part + whole) >= (size[left, None] + size[right]) * part
-    ones, others = np.nonzero(is_link & (component[left, None] != component[right]))
-    edges = pa.record_batch({"source": component[left[ones]], "target": component[right[others]]})
-    return pa.Table.from_batches(flatten_to_stars([edges]))
+    is_link = (overlaps * whole >= unions * part) & (component[left, None] != component[right])
+    ones, others = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
+    return left[ones], right[others], overlaps[ones, others] / unions[ones, others]
 
 
 @cache

@@ -1,15 +1,21 @@
-"""The Jaccard join finds exactly the groups that comparing all pairs finds."""
+"""The Jaccard join finds exactly the links and groups that comparing all pairs finds."""
 
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perkmill.llm import jaccard_join, queries
-from perkmill.llm.jaccard_join import JaccardSettings, drop_near_duplicates, near_duplicate_groups
+from perkmill.llm.jaccard_join import (
+    JaccardSettings,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_texts,
+)
 from perkmill.llm.tasks.signatures import signatures
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, documents
@@ -53,6 +59,33 @@ def test_groups_equal_brute_force(spark, width, percent, tuning):
     assert_same(found, plain.jaccard_groups(docs, width, percent))
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark):
+    docs = crowded_corpus(7) + ODD_DOCS
+    sets = [(doc_id, plain.shingles(text, 4)) for doc_id, text in docs]
+    copies = Counter(members for _, members in sets if members)
+    least_id = {}
+    for doc_id, members in sorted(sets, key=lambda row: (row[0] is None, row[0])):
+        least_id.setdefault(members, doc_id)
+
+    def is_link(one, other):
+        return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
+
+    pairs = [
+        (one_id, copies[one], other_id, copies[other], len(one & other) / len(one | other))
+        for (one, one_id), (other, other_id) in combinations(least_id.items(), 2)
+        if is_link(one, other)
+    ]
+    counts = [
+        (doc_id, len(one), sum(n for other, n in copies.items() if is_link(one, other)) - bool(one))
+        for doc_id, one in sets
+    ]
+    small_blocks = JaccardSettings(4, 0.8, class_limits=(2, 8), block_shingles=3000)
+    found = similar_texts(documents(spark, docs), small_blocks)
+    assert len(pairs) > 500
+    assert_same(found.pairs.drop("set_id", "other_set_id"), pairs)
+    assert_same(found.link_counts().drop("set_id"), counts)
+
+
 def test_a_pair_right_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(40)]
     docs = [(1, words[:20]), (2, words[:17]), (3, words[20:]), (4, words[20:36])]
@@ -114,6 +147,7 @@ def test_a_crowd_of_near_copies_is_connected_without_comparing_its_pairs(spark,
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark)).count() == 0
+    assert similar_texts(documents(spark)).link_counts().collect() == []
 
 
 def test_an_impossible_threshold_is_refused():
