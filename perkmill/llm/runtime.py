@@ -20,6 +20,13 @@ _WRITE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": TEXT_BYTES_AT_ONCE,
 }
 
+_TEXT_READ_SETTINGS = {
+    # Spark's usual 4,096 rows may be gigabytes of long documents.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Each thread of a vectored read keeps a buffer as large as the column chunk outside the heap.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 _supplied_applications: set[str] = set()
 
 
@@ -43,6 +50,21 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def text_read_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for scanning documents in little memory, but for those that the user has set."""
+    return {
+        key: value
+        for key, value in _TEXT_READ_SETTINGS.items()
+        if not (spark.conf.get(key, None) or spark.conf.get(f"spark.hadoop.{key}", None))
+    }
+
+
+def tune_text_reads(spark: SparkSession) -> None:
+    """Apply :func:`text_read_settings` for good, so that they reach plans which run later."""
+    for key, value in text_read_settings(spark).items():
+        spark.conf.set(key, value)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, release the shuffles behind them and read them back."""
     with changed_settings(rows.sparkSession, _WRITE_SETTINGS):
