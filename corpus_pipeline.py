@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the
 last return rows of ``docs`` unchanged, with whatever columns they have. No rows give no rows.
+
+A stage's result is computed when its caller writes it, so a stage leaves the session tuned for
+reading long texts. :func:`run` restores the settings when it ends.
 """
 
 from __future__ import annotations
@@ -16,14 +19,16 @@ from perkmill.llm.jaccard_join import drop_near_duplicates
 from perkmill.llm.mixing import plan_mixture
 from perkmill.llm.packing import assemble_sequences, pack_documents
 from perkmill.llm.quality_rules import keep_within_thresholds
+from perkmill.llm.runtime import text_read_settings, tune_text_reads
 from perkmill.llm.tokenizing import count_tokens
 from perkmill.plans.lineage import LoopState
-from perkmill.session import build_session
+from perkmill.session import build_session, changed_settings
 from perkmill.sources.folders import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents within the thresholds for prose. Null and empty texts go."""
+    tune_text_reads(spark)
     return keep_within_thresholds(docs)
 
 
@@ -32,6 +37,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The model learns from the folder's labelled documents, which still include the bad ones.
     """
+    tune_text_reads(spark)
     return corpus.quality_model(spark, sf_dir).keep(docs, corpus.LEAST_QUALITY_SCORE)
 
 
@@ -40,11 +46,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts resemble nothing, so they stay.
     """
+    tune_text_reads(spark)
     return drop_near_duplicates(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat rows of small ones. A null source is one of them."""
+    tune_text_reads(spark)
     counts = count_tokens(docs, corpus.word_vocabulary(), "doc_id", "source")
     mixture = plan_mixture(counts, corpus.MIX_TARGET)
     return mixture.apply(docs.selectExpr("struct(*) AS row", "doc_id", "source")).select("row.*")
@@ -55,6 +63,7 @@ def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is empty.
     """
+    tune_text_reads(spark)
     return pack_documents(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS)
 
 
@@ -73,9 +82,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is stored as Parquet. The stage's scratch and the result before it are then removed.
     """
     docs, results = corpus.read_table(spark, sf_dir, "documents"), LoopState("stage")
-    for _, stage in STAGES:
-        with scratch_scope(spark):
-            docs = results.store(stage(spark, docs, sf_dir))
+    with changed_settings(spark, text_read_settings(spark)):
+        for _, stage in STAGES:
+            with scratch_scope(spark):
+                docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
