@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from perkmill.llm import corpus
 from perkmill.llm.__main__ import main
+from perkmill.llm.runtime import text_read_settings
 from perkmill.plans.lineage import materialize
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, cluttered
@@ -37,6 +38,15 @@ def planted(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def untuned_session(spark):
+    """Take back what a stage that is called on its own leaves set."""
+    open_keys = list(text_read_settings(spark))
+    yield
+    for key in open_keys:
+        spark.conf.unset(key)
+
+
 def test_every_stage_does_its_part(spark, planted):
     docs, kept = corpus.read_table(spark, planted, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -64,13 +74,22 @@ def test_a_stage_returns_only_unchanged_rows_of_odd_input(spark, planted, name,
     assert set(rows) <= set(tuples(docs)) and text in [row[1] for row in rows]
 
 
+def test_a_stage_tunes_only_the_read_settings_that_the_user_left_open(spark, planted):
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1000")
+    corpus_pipeline.quality_rules(spark, cluttered(spark, DOCUMENTS), planted)
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "1000"
+    assert spark.conf.get("parquet.hadoop.vectored.io.enabled") == "false"
+
+
 def test_a_query_runs_from_the_command_line(spark, planted, tmp_path):
     main(["quality_rules", f"--data={planted}", f"--output={tmp_path / 'out'}"])
     assert spark.read.parquet(str(tmp_path / "out")).where("NOT kept").count() == 20
 
 
-def test_an_empty_folder_gives_no_sequences(spark, tmp_path):
+def test_an_empty_folder_gives_no_sequences_and_leaves_the_settings(spark, tmp_path):
+    open_before = text_read_settings(spark)
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("doc_id long, quality int", []), tmp_path / "labels.parquet")
     corpus_pipeline.main([f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 0
+    assert open_before and text_read_settings(spark) == open_before
