@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from perkmill.llm.frames import attach
 from perkmill.llm.runtime import store
+from perkmill.operators.keyed import union_all
 from perkmill.plans.sizing import broadcast_if_small, fixed_partitions
+from perkmill.plans.skew import skew_join
 
 _RULES_SCHEMA = "items array<string>, anchor string, support long, confidence double"
 
+# FP-growth lists every subset of what is frequent, so longer baskets are mined level by level.
+_SHORT_BASKET_TOKENS = 12
+
 
 class ListEntry(NamedTuple):
     """``allow`` or ``block`` the paths that start with ``path``, on a host and its subdomains."""
@@ -37,16 +42,13 @@ class MiningSettings:
     """Which combinations of at most ``max_items`` tokens become blocking rules.
 
     A rule must hold for ``min_support`` of the blocked examples and for ``min_count`` of them, and
-    ``min_confidence`` of the examples it holds for must be blocked. FP-growth lists every subset of
-    what is frequent, so it sees of each example the ``mined_tokens`` most telling tokens. Support
-    and confidence are then counted on all tokens.
+    ``min_confidence`` of the examples it holds for must be blocked.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.9
     max_items: int = 3
-    mined_tokens: int = 12
 
 
 def apply_list(pages: DataFrame, entries: Sequence[ListEntry]) -> DataFrame:
@@ -86,17 +88,19 @@ def mine_rules(examples: DataFrame, settings: MiningSettings = MiningSettings())
     # At most 1 / min_support times as many tokens can be frequent as an average URL has.
     by_confidence = frequent.where(F.col("support") >= least).orderBy(F.desc("confidence"), "token")
     known = by_confidence.collect()
-    telling = F.array_intersect(_text_array([row.token for row in known]), "tokens")
-    itemsets = FPGrowth(minSupport=(least - 0.5) / n_blocked, numPartitions=fixed_partitions(spark))
-    found = itemsets.fit(
-        baskets.where("blocked").select(F.slice(telling, 1, settings.mined_tokens).alias("items"))
-    ).freqItemsets.where(F.size("items") <= settings.max_items)
+    # A token that is a rule alone is part of no other rule.
+    alone = [row.token for row in known if row.confidence >= settings.min_confidence]
+    harmless = [row.token for row in known if row.confidence < settings.min_confidence]
+    singles = spark.range(1).select(F.explode(_text_array(alone)).alias("token"))
+    parts = [singles.selectExpr("array(token) AS items")]
+    parts += _combinations(_keeping(baskets, harmless), n_blocked, least, settings)
+    found = union_all(parts).where(F.size("items") <= settings.max_items)
 
     rarest_first = [row.token for row in sorted(known, key=lambda r: r.support / r.confidence)]
     candidates = found.select(
         F.sort_array("items").alias("items"),
         F.array_intersect(_text_array(rarest_first), "items")[0].alias("anchor"),
-    )
+    ).distinct()
     counted = _measured(_matches(baskets, store(candidates, "candidates")), "items", "anchor")
     confident = store(counted.where(F.col("confidence") >= settings.min_confidence), "confident")
     implied = _matches(confident.selectExpr("items AS tokens"), confident).where("tokens != items")
@@ -123,6 +127,75 @@ def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame)
     )
 
 
+def _combinations(
+    baskets: DataFrame, n_blocked: int, least: int, settings: MiningSettings
+) -> Iterator[DataFrame]:
+    """Tables of ``items``, among which are all rules that the baskets' tokens can form.
+
+    A rule with a token that no long blocked basket holds has all its support in the short ones,
+    where FP-growth finds it. Any other rule is found level by level, in baskets of every length.
+    """
+    blocked, is_long = baskets.where("blocked"), f"size(tokens) > {_SHORT_BASKET_TOKENS}"
+    partitions = fixed_partitions(baskets.sparkSession)
+    growth = FPGrowth(minSupport=(least - 0.5) / n_blocked, numPartitions=partitions)
+    yield growth.fit(
+        blocked.selectExpr(f"IF({is_long}, array(), tokens) AS items")
+    ).freqItemsets.select("items")
+
+    in_long = blocked.where(is_long).select(F.explode("tokens").alias("token")).distinct().collect()
+    if in_long:
+        yield from _by_level(_keeping(baskets, [row.token for row in in_long]), least, settings)
+
+
+def _by_level(baskets: DataFrame, least: int, settings: MiningSettings) -> Iterator[DataFrame]:
+    """For each size, frequent and confident ``items``, among them all with no rule as a part.
+
+    A set is a ``stem`` and a ``last`` token. Two frequent sets of one stem that are no rules yet
+    join into a longer one. That is dropped if it holds for as many allowed examples as one of the
+    two: whatever is added to both, the shorter set stays at least as frequent and as confident.
+    """
+    keys = ["stem", "last"]
+    is_rule = F.expr("support / (support + misses)") >= settings.min_confidence
+    distinct = baskets.groupBy("tokens").agg(
+        F.expr("count_if(blocked) AS blocked"), F.expr("count_if(NOT blocked) AS allowed")
+    )
+    numbered = store(distinct.withColumn("basket", F.monotonically_increasing_id()), "distinct")
+    basket = ["basket", "blocked", "allowed"]
+    held = numbered.selectExpr(
+        *basket,
+        "CAST(array() AS array<string>) AS stem",
+        "explode(tokens) AS last",
+        "CAST(NULL AS long) AS part_misses",
+    )
+    for size in range(1, settings.max_items + 1):
+        counted = held.groupBy(*keys).agg(
+            F.expr("sum(blocked) AS support"),
+            F.expr("sum(allowed) AS misses"),
+            F.expr("coalesce(sum(allowed) < min(part_misses), true) AS narrower"),
+        )
+        level = store(counted.where(f"support >= {least} AND narrower"), "level")
+        yield level.where(is_rule).selectExpr("array_append(stem, last) AS items")
+
+        growing = level.where(~is_rule).select(*keys, "misses")
+        if size == settings.max_items or growing.isEmpty():
+            return
+        kept = store(skew_join(held.drop("part_misses"), growing, keys, "inner"), "growing")
+        # These rows compress too well for their files to tell whether a broadcast would fit.
+        kept = kept.repartition(fixed_partitions(kept.sparkSession), "basket", "stem").hint("merge")
+        others = kept.selectExpr("basket", "stem", "last AS other", "misses AS other_misses")
+        pairs = kept.join(others, ["basket", "stem"]).where("last < other")
+        held = pairs.selectExpr(
+            *basket,
+            "array_append(stem, last) AS stem",
+            "other AS last",
+            "least(misses, other_misses) AS part_misses",
+        )
+
+
+def _keeping(baskets: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    return baskets.withColumn("tokens", F.array_intersect(_text_array(tokens), "tokens"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose items are all among their ``tokens``.
 
@@ -158,4 +231,4 @@ def _tokens() -> Column:
 
 def _text_array(tokens: Sequence[str]) -> Column:
     """One constant, however many tokens there are. No token holds a space."""
-    return F.split(F.lit(" ".join(tokens)), " ")
+    return F.array_remove(F.split(F.lit(" ".join(tokens)), " "), "")

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from perkmill.llm import queries
 from perkmill.llm.url_filter import MiningSettings, apply_list, judge_urls, mine_rules
 from tests.llm import plain
@@ -24,6 +26,35 @@ def examples(seed, count):
         yield url, host == "casino" or (host, folder) == ("free", "pills")
 
 
+def counted_rules(rows, settings):
+    """The rules that counting every combination of every URL's tokens gives."""
+    seen, blocked = Counter(), Counter()
+    for url, label in rows:
+        host, path = re.match(r"https://([^/]*)([^?]*)", url).groups()
+        tokens = [f"host:{word}" for word in host.split(".")]
+        tokens = sorted(tokens + [f"path:{word}" for word in path[1:].split("/")])
+        for size in range(1, settings.max_items + 1):
+            for items in combinations(tokens, size):
+                seen[items] += 1
+                blocked[items] += label
+    least = max(settings.min_count, settings.min_support * sum(label for _, label in rows))
+    good = {
+        items
+        for items in seen
+        if blocked[items] >= least and blocked[items] / seen[items] >= settings.min_confidence
+    }
+    return [
+        (" ".join(items), blocked[items], blocked[items] / seen[items])
+        for items in good
+        if all(good.isdisjoint(combinations(items, size)) for size in range(len(items)))
+    ]
+
+
+def mined_rules(spark, rows, settings):
+    rules = mine_rules(cluttered(spark, EXAMPLES, rows), settings)
+    return rules.selectExpr("array_join(items, ' ')", "support", "confidence")
+
+
 def test_hosts_paths_and_the_longest_entry(spark):
     cases = [
         ("HTTP://A.Example.ORG/es/X?q#f", "a.example.org", "/es/X", "example.org/es/", "block"),
@@ -46,26 +77,48 @@ def test_hosts_paths_and_the_longest_entry(spark):
 def test_mined_rules_equal_counting_all_combinations(spark):
     pick = random.Random(1)
     rows = [(url, blocked != (pick.random() < 0.1)) for url, blocked in examples(0, 600)]
-    seen, blocked = Counter(), Counter()
-    for url, label in rows:
-        host, path = re.match(r"https://([^/]*)([^?]*)", url).groups()
-        tokens = [f"host:{word}" for word in host.split(".")]
-        tokens = sorted(tokens + [f"path:{word}" for word in path[1:].split("/")])
-        for items in (items for size in (1, 2, 3) for items in combinations(tokens, size)):
-            seen[items] += 1
-            blocked[items] += label
-    good = [items for items in seen if blocked[items] >= 10 and blocked[items] >= 0.8 * seen[items]]
-    expected = [
-        (" ".join(items), blocked[items], blocked[items] / seen[items])
-        for items in good
-        if not any(set(part) < set(items) for part in good)
-    ]
     settings = MiningSettings(min_count=10, min_confidence=0.8)
-    rules = mine_rules(cluttered(spark, EXAMPLES, rows), settings)
-    assert_same(rules.selectExpr("array_join(items, ' ')", "support", "confidence"), expected)
+    expected = counted_rules(rows, settings)
+    assert_same(mined_rules(spark, rows, settings), expected)
     assert {row[0] for row in expected} == {"host:casino", "host:free path:pills"}
 
 
+def test_a_rule_of_the_least_telling_tokens_of_long_urls_is_mined(spark):
+    slug = "/".join(f"w{number}" for number in range(14))
+    rows = [(f"https://free.example/pills/{slug}", True)] * 10
+    rows += [(f"https://news.example/books/{slug}", False)] * 3
+    rows += [("https://free.example/books", False), ("https://news.example/pills", False)] * 20
+    rules = mine_rules(cluttered(spark, EXAMPLES, rows))
+    found = rules.selectExpr("array_join(items, ' ')", "support", "confidence")
+    assert_same(found, counted_rules(rows, MiningSettings()))
+    judged = judge_urls(cluttered(spark, "url string", [("https://free.test/pills",)]), [], rules)
+    assert tuples(judged, "verdict", "mined_rule") == [("block", "host:free path:pills")]
+
+
+@pytest.mark.parametrize("max_items", [2, 3, 4])
+def test_rules_of_long_and_short_urls_equal_counting_all_combinations(spark, max_items):
+    pick = random.Random(2)
+    rows = list(examples(0, 200))
+    for _ in range(150):
+        words = pick.sample("abcdefghijklmnopqrstuvwx", pick.randint(4, 20))
+        blocked = {"a", "b"} <= set(words) or {"v", "w", "x"} <= set(words)
+        rows += [("https://wiki.example/" + "/".join(words), blocked)] * pick.randint(1, 2)
+    settings = MiningSettings(min_count=8, max_items=max_items)
+    expected = counted_rules(rows, settings)
+    assert_same(mined_rules(spark, rows, settings), expected)
+    assert {len(row[0].split()) for row in expected} == set(range(1, max_items + 1))
+    assert {"host:free path:pills", "path:a path:b"} <= {row[0] for row in expected}
+
+
+def test_a_thousand_harmless_tokens_of_one_url_are_all_combined(spark):
+    words = [f"t{number}" for number in range(1000)]
+    slug = "/".join(words)
+    rows = [(f"https://free.example/{slug}", True), (f"https://news.example/{slug}", False)] * 3
+    rows += [("https://free.example/books", False)] * 3
+    expected = [(f"host:free path:{word}", 3, 1.0) for word in words]
+    assert_same(mined_rules(spark, rows, MiningSettings()), expected)
+
+
 def test_unseen_addresses_are_judged_right_despite_odd_examples(spark):
     very_long = "http://long.example/" + "/".join(f"t{number}" for number in range(2000))
     odd = [(None, True), ("", True), ("http://wiki.example/", None), *[(very_long, True)] * 9]
