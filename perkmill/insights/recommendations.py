@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 from perkmill.ledger.rows import purchases
 from perkmill.operators.keyed import top_per_key, union_all
 from perkmill.plans.lineage import materialize
+from perkmill.plans.sizing import fixed_partitions
 from perkmill.plans.skew import skew_join
 from perkmill.sources.lookups import Lookups
 
+# A client with more partners than this is cut into blocks of about this size.
+_BLOCK_PARTNERS = 256
+
 
 def recommend_partners(
-    ledger: DataFrame,
-    lookups: Lookups,
-    cutoff: date,
-    places: int = 3,
-    favourites: int = 30,
-    neighbours: int = 30,
+    ledger: DataFrame, lookups: Lookups, cutoff: date, places: int = 3
 ) -> DataFrame:
     """Up to ``places`` new partners per client, best first, from purchases before ``cutoff``.
 
-    A client's taste is their ``favourites`` most used partners, and each of those votes for its
-    nearest ``neighbours``. Places that votes do not fill go to the most popular untried partners.
+    Each of a client's partners votes for every partner that it shares a client with, by how alike
+    the two are. Places that votes do not fill go to the most popular untried partners.
     """
     bought = purchases(ledger).where(f"tran_day < date'{cutoff}'")
     history = materialize(
@@ -40,8 +39,9 @@ def recommend_partners(
         .agg(F.expr("log1p(count(*)) AS weight")),
         "history",
     )
-    tastes = top_per_key(history, ["cli_code"], "weight DESC, partner", favourites).drop("place")
-    votes = skew_join(tastes, _nearest(tastes, neighbours), "partner", "inner").selectExpr(
+    tastes = materialize(_in_blocks(history), "tastes")
+    alike = materialize(_likeness(tastes), "likeness")
+    votes = skew_join(tastes, alike, "partner", "inner").selectExpr(
         "cli_code", "other AS partner", "weight * likeness AS vote"
     )
     candidates = (
@@ -58,19 +58,40 @@ def recommend_partners(
     return best.select("cli_code", "place", "partner")
 
 
-def _nearest(tastes: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``partner``, the ``likeness`` of the ``other`` partners that are most like it."""
+def _in_blocks(history: DataFrame) -> DataFrame:
+    """Add each row's ``block`` and its client's number of ``blocks``.
+
+    The rows of a block lie together, so that their votes can be summed before they are shuffled.
+    """
+    sizes = history.groupBy("cli_code").agg(F.expr(f"ceil(count(*) / {_BLOCK_PARTNERS}) AS blocks"))
+    return (
+        skew_join(history, sizes, "cli_code")
+        .withColumn("block", F.expr("pmod(xxhash64(partner), blocks)"))
+        .repartition(fixed_partitions(history.sparkSession), "cli_code", "block")
+    )
+
+
+def _likeness(tastes: DataFrame) -> DataFrame:
+    """For each ``partner``, the ``likeness`` of every ``other`` that it shares a client with.
+
+    Each pair of a client's blocks has a join key of its own, so many tasks share a heavy client.
+    """
     norms = tastes.groupBy("partner").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    scaled = skew_join(tastes, norms, "partner").selectExpr("cli_code", "partner", "weight / norm")
-    pairs = scaled.toDF("cli_code", "partner", "x").join(
-        scaled.toDF("cli_code", "other", "y"), "cli_code"
+    scaled = skew_join(tastes, norms, "partner").selectExpr(
+        "cli_code", "block", "explode(sequence(0, blocks - 1))", "partner", "weight / norm"
+    )
+    keys, partitions = ["cli_code", "block", "other_block"], fixed_partitions(tastes.sparkSession)
+    left = scaled.toDF("cli_code", "block", "other_block", "partner", "x")
+    right = scaled.toDF("cli_code", "other_block", "block", "other", "y")
+    # Few rows make many pairs, so Spark must neither merge these partitions nor broadcast a side.
+    pairs = left.repartition(partitions, *keys).join(
+        right.repartition(partitions, *keys).hint("merge"), keys
     )
-    alike = (
+    return (
         pairs.where("partner != other")
         .groupBy("partner", "other")
         .agg(F.expr("round(sum(x * y), 9) AS likeness"))
     )
-    return top_per_key(alike, ["partner"], "likeness DESC, other", neighbours).drop("place")
 
 
 def _popular(history: DataFrame, places: int) -> DataFrame:

@@ -213,6 +213,32 @@ def test_recommendations_work_for_five_thousand_partners(spark):
     assert len(found) == 3 * 2501 and ("new", 1, "P4999") in found
 
 
+@pytest.mark.parametrize("n_partners, most_tried", [(60, 25), (60, 55), (700, 600)])
+def test_recommendations_equal_the_cosine_votes_of_the_whole_history(spark, n_partners, most_tried):
+    pick = np.random.default_rng(0)
+    codes = [f"P{n:03}" for n in range(n_partners)]
+    counts = np.zeros((40, n_partners), int)
+    for client, tried in enumerate([most_tried, most_tried // 2, *pick.integers(1, 25, 38)]):
+        counts[client, pick.choice(n_partners, tried, replace=False)] = pick.integers(1, 4, tried)
+
+    weights, buyers = np.log1p(counts), np.count_nonzero(counts, axis=0)
+    scaled = weights / np.where(buyers, np.linalg.norm(weights, axis=0), 1)
+    scores = (weights @ (scaled.T @ scaled).round(9)).round(9)
+    expected = []
+    for client, score in enumerate(scores):
+        untried = [n for n in np.lexsort((-buyers, -score)) if buyers[n] and not counts[client, n]]
+        expected += [(str(client), place, codes[n]) for place, n in enumerate(untried[:3], 1)]
+
+    listed = frame(spark, "lookup_entries", [("partner_rate", code, "X") for code in codes])
+    rows = [
+        stored("r", 1, "2025-08-31", cli_code=str(client), channel_type=codes[n])
+        for (client, n), count in np.ndenumerate(counts)
+        for _ in range(count)
+    ]
+    ledger = frame(spark, "cashback_ledger", rows)
+    assert_same(recommend_partners(ledger, Lookups(listed), LEDGER_CUTOFF), expected)
+
+
 class TestAccuracy:
     @pytest.fixture
     def folder(self):
