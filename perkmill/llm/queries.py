@@ -12,6 +12,7 @@ from perkmill.llm.chats import format_chats
 from perkmill.llm.corpus import read_table
 from perkmill.llm.embedding_dedup import embedding_groups
 from perkmill.llm.jaccard_join import JaccardSettings, near_duplicate_groups
+from perkmill.llm.language_id import fit_language_model
 from perkmill.llm.mixing import plan_mixture
 from perkmill.llm.packing import pack_documents
 from perkmill.llm.quality_rules import BASE_THRESHOLDS, apply_thresholds
@@ -107,3 +108,11 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group of near copies within its label, at a cosine of 0.98."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its runs of words, learned without the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = "(crc32(string(doc_id)) % 3 = 1) IS TRUE"
+    labelled = fit_language_model(docs.where(f"NOT ({held_out})")).identify(docs)
+    return labelled.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")
