@@ -1,7 +1,9 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means.
 
-After Abbas et al., "SemDeDup". A vector near a border also joins the cell beyond it, so that pairs
-are not cut apart. Exact copies are compared once. A large cell is split into blocks, and each task
+After Abbas et al., "SemDeDup". Every vector lives in the cell of its nearest centre, and visits the
+cells whose border is within half a link's length. Of two linked vectors that a border separates,
+one must be that near to it, so comparing each cell's residents with its residents and visitors
+finds every link. Exact copies are compared once. A large cell is split into blocks, and each task
 multiplies two of them and returns a row per linked vector, never a row per pair.
 """
 
@@ -21,6 +23,7 @@ from perkmill.llm.frames import attach
 from perkmill.llm.runtime import ship_package, store
 from perkmill.llm.tasks import cosines
 from perkmill.operators.components import connected_components
+from perkmill.plans.barriers import with_column_once
 from perkmill.plans.sizing import fixed_partitions, spread
 from perkmill.plans.skew import skew_join
 
@@ -34,19 +37,16 @@ _CELL = ["label", "dimension", "cell"]
 class CellSettings:
     """How vectors are laid out in cells.
 
-    There is a centre for every ``cell_rows`` distinct vectors of a typical label, but no more than
-    their square root, where assigning costs as much as comparing. The centres are fitted on at most
-    ``fit_rows`` vectors, with at least eight for each. Every vector is assigned, and a task
-    compares two blocks of about ``block_rows``.
-
-    A pair is only missed if it points across a border more than ``deviations`` times as steeply as
-    a random direction typically does. With ``math.inf`` none is.
+    There is a centre for every ``cell_rows`` distinct vectors of a typical label: at least
+    ``least_cells``, but no more than their square root, where assigning costs as much as comparing.
+    The centres are fitted on at most ``fit_rows`` vectors. Every vector is assigned, and a task
+    compares two blocks of about ``block_rows``. None of this changes the result.
     """
 
     cell_rows: int = 256
+    least_cells: int = 8
     fit_rows: int = 2**17
     block_rows: int = 1024
-    deviations: float = 4.0
     seed: int = 0
 
 
@@ -102,21 +102,18 @@ def embedding_groups(
 
 
 def _with_cells(distinct: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    link_distance = math.sqrt(2 - 2 * threshold)
-    centres = _thinned(_fit_centres(distinct, settings), 2 * link_distance)
-    # One vector of a pair that a border separates lies within half their distance of it.
-    margin = link_distance / 2 * min(1.0, settings.deviations / math.sqrt(centres.shape[1]))
+    centres, margin = _fit_centres(distinct, settings), math.sqrt(2 - 2 * threshold) / 2
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
     rows = spread(distinct.select("node", "copies", "label", "dimension", "embedding"))
     assigned = rows.mapInArrow(
         lambda batches: cosines.assign_cells(batches, shared.value, margin),
-        StructType(list(rows.schema)).add("cells", ArrayType(IntegerType())),
+        StructType(list(rows.schema)).add("home", "integer").add("cells", ArrayType(IntegerType())),
     )
     return store(assigned, "cells")
 
 
 def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
-    """Unit centres for the commonest dimension. A single one makes one cell for everything."""
+    """Unit centres for the commonest dimension."""
     commonest = (
         distinct.groupBy("dimension", "label")
         .count()
@@ -125,45 +122,39 @@ def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
         .orderBy(F.desc("vectors"), "dimension")
         .first()
     )
-    dimension, per_label, _ = commonest or (1, 0, 0)
-    cells = min(per_label // settings.cell_rows, math.isqrt(per_label), settings.fit_rows // 8)
-    if cells < 2:
-        return np.eye(1, dimension)
+    if commonest is None:
+        return np.eye(1)
+    dimension, per_label, _ = commonest
+    useful = min(per_label // settings.cell_rows, math.isqrt(per_label), settings.fit_rows // 8)
+    cells = max(useful, settings.least_cells)
     sample = (
         distinct.where(F.col("dimension") == dimension)
         .orderBy("copy_key")
         .limit(min(settings.fit_rows, 64 * cells))
-        .withColumn("peak", F.expr("double(greatest(array_max(embedding), -array_min(embedding)))"))
-        .select(array_to_vector(F.expr("transform(embedding, x -> x / peak)")).alias("features"))
     )
+    peak = F.expr("double(greatest(array_max(embedding), -array_min(embedding)))")
+    scaled = array_to_vector(F.expr("transform(embedding, x -> x / peak)"))
+    features = with_column_once(sample, "peak", peak).select(scaled.alias("features"))
     means = KMeans(
         k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=settings.seed
     )
-    return np.array(means.fit(spread(store(sample, "sample"))).clusterCenters())
-
-
-def _thinned(centres: np.ndarray, distance: float) -> np.ndarray:
-    """Keep one of centres within ``distance``. Their borders would cut through near copies."""
-    kept = np.ones(len(centres), bool)
-    for index, centre in enumerate(centres):
-        if kept[index]:
-            kept[index + 1 :] &= 2 - 2 * (centres[index + 1 :] @ centre) > distance**2
-    return centres[kept]
+    return np.array(means.fit(spread(store(features, "sample"))).clusterCenters())
 
 
 def _link_within_cells(assigned: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
+    """A cell's first blocks hold its residents. They meet all blocks; visitors meet only them."""
     members = assigned.withColumn("cell", F.explode("cells"))
-    sizes = (
-        members.groupBy(*_CELL)
-        .count()
-        .where("count > 1")
-        .selectExpr(*_CELL, f"ceil(count / {settings.block_rows}) AS blocks")
+    sizes = members.groupBy(*_CELL).agg(
+        F.expr(f"ceil(count_if(cell = home) / {settings.block_rows}) AS resident"),
+        F.expr(f"ceil(count_if(cell != home) / {settings.block_rows}) AS visiting"),
     )
+    block = "IF(cell = home, pmod(hash(node), resident), resident + pmod(hash(node), visiting))"
+    others = "sequence(0, resident + IF(cell = home, visiting, 0) - 1)"
     tile = [*_CELL, "low", "high"]
     return (
-        attach(members, store(sizes, "sizes"), _CELL, "inner")
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        attach(members, store(sizes.where("resident > 0"), "sizes"), _CELL, "inner")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.explode(F.expr(others)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(fixed_partitions(assigned.sparkSession), *tile)
         .groupBy(*tile)

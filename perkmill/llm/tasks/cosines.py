@@ -11,12 +11,13 @@ from perkmill.llm.tasks.arrays import offsets_of
 from perkmill.operators.subgraphs import flatten_to_stars
 
 _SCORES_AT_ONCE = 2**21
+_ROUNDING = 1e-7
 
 
 def assign_cells(
     batches: Iterable[pa.RecordBatch], centres: np.ndarray, margin: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``cells``: that of the nearest centre, and those whose border is within ``margin``.
+    """Add ``home``, the nearest centre, and ``cells``: it and those with a border in ``margin``.
 
     Vectors of another dimension than the centres all go to cell 0.
     """
@@ -27,18 +28,19 @@ def assign_cells(
             fits = rows["dimension"].to_numpy() == centres.shape[1]
             visits = np.zeros((len(rows), len(centres)), bool)
             visits[~fits, 0] = True
+            homes = np.zeros(len(rows), np.int32)
             if fits.any():
                 vectors, norms = _vectors_and_norms(rows["embedding"].filter(fits))
-                visits[fits] = _visits(vectors / norms[:, None], centres, margin)
+                homes[fits], visits[fits] = _visits(vectors / norms[:, None], centres, margin)
             offsets = offsets_of(visits.sum(axis=1)).astype(np.int32)
             cells = pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
-            yield rows.append_column("cells", cells)
+            yield rows.append_column("home", pa.array(homes)).append_column("cells", cells)
 
 
 def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked ``node`` of a tile, its ``n_links`` there, and the root that it has ``reached``.
 
-    A pair that shares several cells counts only in the first of them.
+    Two vectors that visit each other count only in the first of their homes.
     """
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -48,8 +50,9 @@ def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     if low == high:
         is_link = np.triu(is_link, 1)
     if is_link.any():
-        earlier = _earlier_cells(tile["cells"].combine_chunks(), tile["cell"][0].as_py())
-        is_link &= earlier[left] @ earlier[right].T == 0
+        homes = tile["home"].to_numpy()[right]
+        returned = _visits_to(tile["cells"].combine_chunks().take(left), homes)
+        is_link &= ~(returned & (homes < tile["cell"][0].as_py()))
 
     ones, others = np.nonzero(is_link)
     ones, others = left[ones], right[others]
@@ -72,18 +75,20 @@ def _vectors_and_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _visits(vectors: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
+def _visits(
+    vectors: np.ndarray, centres: np.ndarray, margin: float
+) -> tuple[np.ndarray, np.ndarray]:
     scores = vectors @ centres.T
     homes, home_of = np.unique(scores.argmax(axis=1), return_inverse=True)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres[homes] @ centres.T))
     # The gap between two scores, over the distance of their centres, is the distance to the border.
-    return scores.max(axis=1, keepdims=True) - scores <= margin * apart[home_of] + 1e-12
+    gaps = scores.max(axis=1, keepdims=True) - scores
+    return homes[home_of], gaps <= margin * apart[home_of] + _ROUNDING
 
 
-def _earlier_cells(cells: pa.ListArray, cell: int) -> np.ndarray:
-    """A 0/1 matrix of which rows also lie in which cells before ``cell``."""
+def _visits_to(cells: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """A matrix of which rows have which of ``homes`` among their ``cells``."""
     visited = cells.flatten().to_numpy()
-    distinct, columns = np.unique(visited[visited < cell], return_inverse=True)
-    matrix = np.zeros((len(cells), len(distinct)), np.float32)
-    matrix[cells.value_parent_indices().to_numpy()[visited < cell], columns] = 1
-    return matrix
+    matrix = np.zeros((len(cells), max(visited.max(), homes.max()) + 1), bool)
+    matrix[cells.value_parent_indices().to_numpy(), visited] = True
+    return matrix[:, homes]

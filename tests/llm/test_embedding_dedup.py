@@ -1,14 +1,16 @@
-"""Links found within cells are true ones, and hardly any true one is missed."""
+"""Comparing within cells finds exactly the links that comparing all pairs finds."""
 
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
-from perkmill.llm import queries
+from perkmill.llm import embedding_dedup, queries
 from perkmill.llm.embedding_dedup import CellSettings, embedding_groups
 from tests.llm import plain
 from tests.llm.rows import cluttered
-from tests.support import assert_same, data_dir, tuples
+from tests.support import arrow_table, assert_same, tuples
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -35,21 +37,37 @@ def crowded_vectors(dimension):
     return list(zip(pick.permutation(900).tolist(), vectors.tolist(), labels.tolist()))
 
 
-def test_with_the_full_margin_cells_and_blocks_lose_and_double_no_link(spark):
-    rows = crowded_vectors(8)
-    settings = CellSettings(cell_rows=30, block_rows=40, deviations=math.inf)
+@pytest.fixture
+def homes(monkeypatch):
+    """The cells in which vectors came to live."""
+    seen, link = set(), embedding_dedup._link_within_cells
+
+    def watched(assigned, *arguments):
+        seen.update(tuples(assigned, "home"))
+        return link(assigned, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_link_within_cells", watched)
+    return seen
+
+
+@pytest.mark.parametrize(("dimension", "cell_rows"), [(8, 30), (64, 10)])
+def test_cells_and_blocks_lose_and_double_no_link(spark, dimension, cell_rows):
+    rows = crowded_vectors(dimension)
+    settings = CellSettings(cell_rows=cell_rows, block_rows=40)
     found = embedding_groups(cluttered(spark, VECTORS, rows), 0.98, settings)
     assert_same(found, brute_force(rows))
 
 
-def test_the_default_margin_keeps_recall_high(spark):
-    rows = crowded_vectors(64)
-    found = embedding_groups(cluttered(spark, VECTORS, rows), 0.98, CellSettings(cell_rows=10))
-    counts = np.array([[a[1], b[1]] for a, b in zip(tuples(found), tuples(brute_force(rows)))])
-    assert (counts[:, 0] <= counts[:, 1]).all()
-    outside_the_crowd = counts[counts[:, 1] < 10].sum(axis=0)
-    assert outside_the_crowd[0] >= 0.99 * outside_the_crowd[1] > 300
-    assert counts[:, 0].sum() >= 0.99 * counts[:, 1].sum()
+@pytest.mark.parametrize(("dimension", "rank", "lean"), [(384, 5, 0), (768, 8, 0), (768, 12, 7)])
+def test_low_ranks_and_narrow_cones_keep_links_and_cells(spark, homes, dimension, rank, lean):
+    pick = np.random.default_rng(0)
+    axes = np.linalg.qr(pick.normal(size=(dimension, rank)))[0].T
+    vectors = pick.normal(size=(2500, rank)) @ axes + lean * axes[0]
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors.tolist())]
+    expected = brute_force(rows)
+    assert sum(row[1] for row in expected) > 5
+    assert_same(embedding_groups(cluttered(spark, VECTORS, rows)), expected)
+    assert len(homes) == 9
 
 
 def test_odd_vectors_have_their_stated_result(spark):
@@ -73,6 +91,12 @@ def test_no_rows_give_no_rows(spark):
     assert embedding_groups(cluttered(spark, VECTORS)).count() == 0
 
 
-def test_the_query_equals_brute_force(spark):
+def test_the_query_finds_planted_links_through_several_cells(spark, tmp_path, homes):
     rows = [tuple(row.values()) for row in plain.table("embeddings", "sf0.1")]
-    assert_same(queries.embedding_near_duplicates(spark, data_dir("sf0.1")), brute_force(rows))
+    noise = np.random.default_rng(0).normal(scale=0.025, size=(300, len(rows[0][1])))
+    rows += [(-1 - at, (vector + noise[at]).tolist(), label) for at, vector, label in rows[:300]]
+    pq.write_table(arrow_table(VECTORS, rows), tmp_path / "embeddings.parquet")
+    expected = brute_force(rows)
+    assert 100 < sum(not row[3] for row in expected) < 290
+    assert_same(queries.embedding_near_duplicates(spark, str(tmp_path)), expected)
+    assert len(homes) == 8
