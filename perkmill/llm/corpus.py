@@ -13,7 +13,7 @@ from perkmill.sources.inputs import input_path
 
 SEQUENCE_TOKENS = 4096
 LEAST_QUALITY_SCORE = 0.3
-MIX_TARGET = MixTarget(entropy=0.999, max_epochs=4)
+MIX_TARGET = MixTarget(entropy=0.9999, max_epochs=4)
 
 # The fifth of the documents whose labels no model sees.
 IS_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"

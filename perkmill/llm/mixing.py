@@ -10,6 +10,7 @@ document's id, so texts are not shuffled as long as the plan is small enough to
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from perkmill.llm.frames import attach, unused_name, with_sums_before
 from perkmill.llm.runtime import store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -28,7 +31,8 @@ class MixTarget:
 
     ``budget``: its size in tokens; that of the corpus if None.
     ``entropy``: the entropy that the weights should reach, as a share of that of equal weights.
-    ``max_epochs``: how often any source may be repeated. It wins over ``entropy``.
+    ``max_epochs``: how often any source may be repeated. It wins over ``entropy``, with a warning.
+    The smallest source decides that, so fold stray tiny sources into others first.
     """
 
     budget: int | None = None
@@ -38,9 +42,13 @@ class MixTarget:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mixture. ``sources`` has each one's ``tokens``, ``weight`` and ``quota``."""
+    """A planned mixture, and the ``entropy`` that its weights reach.
+
+    ``sources`` has each one's ``tokens``, ``weight`` and ``quota``.
+    """
 
     exponent: float
+    entropy: float
     sources: DataFrame
     seed: int
 
@@ -70,9 +78,10 @@ def plan_mixture(
 ) -> Mixture:
     """Plan a mixture of the documents in ``counts``: ``doc_id``, ``source`` and ``n_tokens``.
 
-    No source exceeds its quota, and none falls short of it by more than one document. Rows that
-    share an id, null too, are taken or left together. A null source is a source of its own. A null
-    or negative count is 0, and a source without tokens is left out. No rows give an empty mixture.
+    No source exceeds its quota, and none falls short of it by more than one document, so a document
+    larger than the quota is never taken. Rows that share an id, null too, are taken or left
+    together. A null source is a source of its own. A null or negative count is 0, and a source
+    without tokens is left out. No rows give an empty mixture.
     """
     sizes = store(
         counts.select(
@@ -87,6 +96,15 @@ def plan_mixture(
     histogram = dict(totals.groupBy("tokens").count().collect())
     budget = _budget(histogram, target)
     exponent = choose_exponent(histogram, target)
+    entropy = _entropy(histogram, exponent)
+    if entropy < target.entropy - 1e-9:
+        logger.warning(
+            "the weights reach an entropy of only %.4f, or a source of %d tokens would repeat more "
+            "than %g times",
+            entropy,
+            min(histogram),
+            target.max_epochs,
+        )
     scale = math.fsum(tokens**exponent * sources for tokens, sources in histogram.items())
     share = F.pow("tokens", F.lit(exponent))
     sources = store(
@@ -96,7 +114,7 @@ def plan_mixture(
         "sources",
     )
     cuts = _last_epoch_cuts(attach(sizes, sources, ["source"], "inner"), seed)
-    return Mixture(exponent, store(attach(sources, cuts, ["source"]), "mixture"), seed)
+    return Mixture(exponent, entropy, store(attach(sources, cuts, ["source"]), "mixture"), seed)
 
 
 def choose_exponent(histogram: Mapping[int, int], target: MixTarget) -> float:
@@ -111,19 +129,25 @@ def choose_exponent(histogram: Mapping[int, int], target: MixTarget) -> float:
     if budget > target.max_epochs * (tokens @ sources):
         raise ValueError(f"{target.max_epochs} epochs of the corpus cannot fill {budget} tokens")
 
-    def weights(exponent: float) -> np.ndarray:
-        return tokens**exponent / (tokens**exponent @ sources)
-
     def is_even_enough(exponent: float) -> bool:
-        entropy = -(weights(exponent) * np.log(weights(exponent))) @ sources
-        return entropy >= target.entropy * math.log(sources.sum()) - 1e-12
+        return _entropy(histogram, exponent) >= target.entropy - 1e-12
 
     def repeats_little(exponent: float) -> bool:
-        return (budget * weights(exponent) / tokens).max() <= target.max_epochs
+        weights = tokens**exponent / (tokens**exponent @ sources)
+        return (budget * weights / tokens).max() <= target.max_epochs
 
     return max(_bisect(is_even_enough, 0.0, 1.0), _bisect(repeats_little, 1.0, 0.0))
 
 
+def _entropy(histogram: Mapping[int, int], exponent: float) -> float:
+    """The entropy of the weights, as a share of that of equal ones."""
+    if sum(histogram.values()) < 2:
+        return 1.0
+    tokens, sources = np.array(sorted(histogram.items()), float).T
+    weights = tokens**exponent / (tokens**exponent @ sources)
+    return float(-(weights * np.log(weights)) @ sources / math.log(sources.sum()))
+
+
 def _bisect(holds: Callable[[float], bool], safe: float, wanted: float) -> float:
     """The point nearest to ``wanted`` where a condition that holds at ``safe`` still holds."""
     if holds(wanted):

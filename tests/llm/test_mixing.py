@@ -2,11 +2,14 @@
 
 import math
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+import xxhash
 
-from perkmill.llm import queries
+from perkmill.llm import corpus, queries
 from perkmill.llm.mixing import MixTarget, choose_exponent, plan_mixture
 from tests.llm import plain
 from tests.llm.rows import cluttered
@@ -80,8 +83,49 @@ def test_no_rows_give_an_empty_mixture(spark):
     assert plan_mixture(counts).apply(counts).count() == 0
 
 
-def test_the_query_draws_from_every_source(spark):
-    docs = plain.table("documents")
-    mixed = tuples(queries.temperature_mix(spark, data_dir()), "doc_id", "source")
-    assert set(mixed) <= set(tuples(docs, "doc_id", "source"))
-    assert {source for _, source in mixed} == {row["source"] for row in docs}
+def test_an_entropy_that_a_stray_source_puts_out_of_reach_is_reported(spark, caplog):
+    counts = cluttered(spark, COUNTS, [(1, "web", 9000), (2, "books", 900), (3, "stray", 1)])
+    assert plan_mixture(counts).entropy < 0.5
+    assert "a source of 1 tokens would repeat more than 4 times" in caplog.text
+
+
+def test_a_document_larger_than_its_quota_is_left_out(spark):
+    counts = cluttered(spark, COUNTS, [(1, "a", 90), (2, "b", 25)])
+    mixed = plan_mixture(counts, MixTarget(budget=110, entropy=1)).apply(counts)
+    assert tuples(mixed, "doc_id", "epoch") == [(2, 0), (2, 1)]
+
+
+def seeded_hash(*values):
+    """Spark's ``xxhash64`` of the seed 0 and some texts or long integers."""
+    state = xxhash.xxh64_intdigest(bytes(4), 42)
+    for value in (value for value in values if value is not None):
+        raw = value.encode() if isinstance(value, str) else struct.pack("<q", value)
+        state = xxhash.xxh64_intdigest(raw, state)
+    return state - (state >> 63 << 64)
+
+
+def drawn_one_by_one(source, sizes, quota):
+    blocks = math.ceil(sum(sizes.values()) / 2**16)
+    for epoch in count():
+        turns = {at: seeded_hash(source, epoch, seeded_hash(at) % blocks) for at in sizes}
+        for _, _, doc_id in sorted((turn, seeded_hash(at), at) for at, turn in turns.items()):
+            quota -= sizes[doc_id]
+            if quota < 0:
+                return
+            yield doc_id, epoch
+
+
+def test_the_query_draws_what_walking_through_the_blocks_draws(spark):
+    sources = defaultdict(dict)
+    for row in plain.table("documents"):
+        ids = plain.token_ids(corpus.word_vocabulary(), row["text"])
+        sources[row["source"]][row["doc_id"]] = len(ids)
+    totals = [sum(sizes.values()) for sizes in sources.values()]
+    exponent = choose_exponent(Counter(totals), corpus.MIX_TARGET)
+    expected = [
+        draw
+        for (source, sizes), weight in zip(sources.items(), weights(exponent, totals))
+        for draw in drawn_one_by_one(source, sizes, int(weight * sum(totals)))
+    ]
+    assert 0 < exponent < 1 and {epoch for _, epoch in expected} == {0, 1}
+    assert tuples(queries.temperature_mix(spark, data_dir()), "doc_id", "epoch") == sorted(expected)
