@@ -43,16 +43,21 @@ class _Sequences(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, with_ids: bool = True
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = 4096,
+    with_ids: bool = True,
+    copies_apart: int = 1,
 ) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` ids. Only longer ones are cut.
 
     Returns the rows of ``token_pieces`` with ``ids_crc32``, ``sequence_id`` and ``offset``. Without
     ``with_ids`` it is the layout alone, which is far smaller. Every row of ``docs`` is packed, also
     repeated ones and those with a null id or text. Other columns are ignored. No rows give none.
+    Up to ``copies_apart`` copies of a row never put the same piece into one sequence.
     """
     pieces = token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(pieces if with_ids else pieces.drop("ids"), capacity)
+    return place_pieces(pieces if with_ids else pieces.drop("ids"), capacity, copies_apart)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -70,12 +75,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, copies_apart: int = 1) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
     Pieces of one length are ranked by a hash of id and piece, so the outcome is repeatable and
     neighbours in the input do not end up together. Other columns pass through, unless they have
     one of the two new names. A length that is null or not from 1 to ``capacity`` is an error.
+
+    Copies of a piece get consecutive ranks. Ranks are dealt in turn to ``copies_apart`` stretches
+    of the length's slots, and the plan lets no sequence reach from one stretch's turn to the next.
     """
     spark = pieces.sparkSession
     row_id = unused_name()
@@ -87,11 +95,17 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     keys = stored.selectExpr(row_id, "length", "xxhash64(doc_id, piece) AS draw")
     ranked = with_sums_before(keys, ["length"], ["draw", row_id], rank="1")
-    schema = pa.schema([(name, pa.int64()) for name in Slots._fields])
-    planned = [slots._asdict() for slots in plan_slots(histogram, capacity)]
+    schema = pa.schema([(name, pa.int64()) for name in (*Slots._fields, "pieces")])
+    planned = [
+        {**slots._asdict(), "pieces": histogram[slots.length]}
+        for slots in plan_slots(histogram, capacity, copies_apart)
+    ]
     slots = spark.createDataFrame(pa.Table.from_pylist(planned, schema))
+    stretch = f"rank % {copies_apart}"
+    before = f"{stretch} * (pieces DIV {copies_apart}) + least({stretch}, pieces % {copies_apart})"
     places = (
         ranked.join(F.broadcast(slots), "length")
+        .withColumn("rank", F.expr(f"{before} + rank DIV {copies_apart}"))
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             row_id,
@@ -102,29 +116,33 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return stored.drop("sequence_id", "offset").join(places, row_id).drop(row_id)
 
 
-def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
+def plan_slots(histogram: Mapping[int, int], capacity: int, copies_apart: int = 1) -> list[Slots]:
     """Best-fit decreasing over the number of pieces of each length.
 
     A sequence that is the best fit for a piece stays so until no such piece fits any more, so whole
     groups of sequences are filled at once. Each length starts or splits at most two groups, and a
     group takes fewer than ``sqrt(2 * capacity)`` different lengths. That bounds the plan's size.
+    To keep copies apart, a sequence takes one piece of a length or less than that share of them.
     """
     plan: list[Slots] = []
     by_room: list[_Sequences] = []
     opened = 0
     for length in sorted(histogram, reverse=True):
-        rank = 0
+        rank, served = 0, []
+        most = capacity if copies_apart == 1 else max(1, histogram[length] // copies_apart - 1)
         while waiting := histogram[length] - rank:
             best = bisect_left(by_room, (length,))
             is_new = best == len(by_room)
             room, first, number = (capacity, opened, waiting) if is_new else by_room.pop(best)
-            each = min(room // length, waiting)
+            each = min(room // length, waiting, most)
             used = min(number, waiting // each)
             plan.append(Slots(length, rank, rank + used * each, first, each, capacity - room))
             rank += used * each
-            insort(by_room, _Sequences(room - each * length, first, used))
+            served.append(_Sequences(room - each * length, first, used))
             if is_new:
                 opened += used
             elif used < number:
                 insort(by_room, _Sequences(room, first + used, number - used))
+        for sequences in served:
+            insort(by_room, sequences)
     return plan

@@ -61,6 +61,20 @@ def test_a_length_that_spans_partitions_is_ranked_without_gaps(spark):
     assert_best_fit(tuples(placed, "sequence_id", "offset", "length"), 30)
 
 
+def test_copies_of_a_piece_share_no_sequence_and_cost_hardly_any_room(spark):
+    pick = random.Random(0)
+    lengths = [pick.choice([3, 8, pick.randint(1, 40), pick.randint(1, 400)]) for _ in range(1500)]
+    rows = [(at, 0, length) for at, length in enumerate(lengths) for _ in range(1 + at % 4)]
+    pieces = cluttered(spark, "doc_id long, piece int, length long", rows)
+    placed = tuples(place_pieces(pieces, 512, 4), "sequence_id", "offset", "length", "doc_id")
+    assert len({(row[0], row[3]) for row in placed}) == len(placed) == len(rows)
+    filled = defaultdict(int)
+    for sequence, offset, length, _ in placed:
+        assert offset == filled[sequence] <= 512 - length
+        filled[sequence] += length
+    assert len(filled) <= 1.01 * len(best_fit_decreasing([row[2] for row in rows], 512))
+
+
 @pytest.mark.parametrize("length", [None, 31])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="no length"):
