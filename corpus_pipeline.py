@@ -9,6 +9,7 @@ reading long texts. :func:`run` restores the settings when it ends.
 
 from __future__ import annotations
 
+import math
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -61,10 +62,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeated ones too, with their place in a training sequence.
 
-    A null text is empty.
+    The copies that mixing made go to different sequences. A null text is empty.
     """
     tune_text_reads(spark)
-    return pack_documents(docs, corpus.word_vocabulary(), corpus.SEQUENCE_TOKENS)
+    vocabulary, epochs = corpus.word_vocabulary(), math.ceil(corpus.MIX_TARGET.max_epochs)
+    return pack_documents(docs, vocabulary, corpus.SEQUENCE_TOKENS, copies_apart=epochs)
 
 
 STAGES = [
