@@ -9,6 +9,8 @@ conversation in one place, and only the texts of the survivors are grouped for r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,14 @@ def format_chats(
     Conversations are compared by their roles and texts in order, not by their turn numbers.
     Repeated rows count once. Different rows with one number are all kept, ordered by a hash of
     their content, and a null number comes first. A null role is ``unknown`` and a null text is
-    empty. Rows with a null id form one conversation. Other columns are ignored.
+    empty. Rows with a null id form one conversation. Other columns are ignored, and no rows give no
+    rows.
+
+    Texts are never altered. So a turn that spells the template's opening or closing marker would
+    read as several turns: its row has ``spells_markers`` set, and should not be trained on.
     """
+    markers = filter(None, (template.before_role.strip(), template.after_text.strip()))
+    spelled = [F.concat_ws(" ", "role", "text").contains(marker) for marker in markers]
     role = F.coalesce("role", F.lit("unknown"))
     rendered = turns.select(
         "conv_id",
@@ -57,6 +65,7 @@ def format_chats(
         F.concat(F.lit(template.before_role), role, F.lit(template.after_role)).alias("head"),
         F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text)).alias("body"),
         (role == template.trained_role).alias("is_trained"),
+        reduce(or_, spelled, F.lit(False)).alias("is_forged"),
     ).withColumn("digest", F.expr("unhex(md5(concat_ws(' ', length(head), head, body)))"))
 
     outline = rendered.selectExpr(*_TURN_KEY, "length(head) + length(body) AS chars").distinct()
@@ -64,12 +73,12 @@ def format_chats(
     placed = store(placed, "turns")
     kept = attach(placed, store(_maximal(placed), "maximal"), ["conv_id"], "inner")
 
-    ordered = "sort_array(collect_set(struct(position, at, chars, head, body, is_trained)))"
+    turn = "struct(position, at, chars, head, body, is_trained, is_forged)"
     span = "struct(t.at - start + length(t.head) AS start, t.at - start + t.chars AS end)"
     return (
         attach(rendered, store(kept, "kept"), _TURN_KEY, "inner")
         .groupBy("conv_id", "n_copies", F.expr(f"at DIV {part_chars}"))
-        .agg(F.min("at").alias("start"), F.expr(ordered).alias("turns"))
+        .agg(F.min("at").alias("start"), F.expr(f"sort_array(collect_set({turn})) AS turns"))
         .selectExpr(
             "conv_id",
             "start",
@@ -77,6 +86,7 @@ def format_chats(
             "size(turns) AS n_turns",
             "array_join(transform(turns, t -> t.head || t.body), '') AS text",
             f"transform(filter(turns, t -> t.is_trained), t -> {span}) AS trained_spans",
+            "array_max(turns.is_forged) AS spells_markers",
         )
     )
 
