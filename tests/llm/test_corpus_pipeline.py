@@ -61,7 +61,9 @@ def test_every_stage_does_its_part(spark, planted):
     assert max(times.values()) > 1 and len(times) < 90
 
     expected = plain.pieces(corpus.word_vocabulary(), tuples(docs, "doc_id", "text"), 4096)
-    assert_same(corpus_pipeline.run(spark, planted).select(*PIECE), expected)
+    packed = corpus_pipeline.run(spark, planted)
+    assert_same(packed.select(*PIECE), expected)
+    assert len(set(tuples(packed, "sequence_id", "doc_id"))) == len(expected)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
@@ -74,6 +76,23 @@ def test_a_stage_returns_only_unchanged_rows_of_odd_input(spark, planted, name,
     assert set(rows) <= set(tuples(docs)) and text in [row[1] for row in rows]
 
 
+def test_odd_rows_meet_exactly_their_stated_fate(spark, planted):
+    prose = (50, " ".join(plain.prose(random.Random(1), 100)))
+    rows, vocabulary = [*ODD_DOCS, prose], corpus.word_vocabulary()
+    docs = cluttered(spark, DOCUMENTS, rows)
+
+    def kept_by(stage):
+        return tuples(stage(spark, docs, planted), "doc_id", "text")
+
+    assert kept_by(corpus_pipeline.quality_rules) == [prose]
+    scored = tuples(corpus.quality_model(spark, planted).score(docs), "doc_id", "text", "score")
+    accepted = [row[:2] for row in scored if row[2] >= corpus.LEAST_QUALITY_SCORE]
+    assert kept_by(corpus_pipeline.quality_classifier) == accepted
+    assert kept_by(corpus_pipeline.source_mixing) == tuples(rows)
+    packed = corpus_pipeline.best_fit_packing(spark, docs, planted)
+    assert_same(packed.select(*PIECE), plain.pieces(vocabulary, rows, 4096))
+
+
 def test_a_stage_tunes_only_the_read_settings_that_the_user_left_open(spark, planted):
     spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1000")
     corpus_pipeline.quality_rules(spark, cluttered(spark, DOCUMENTS), planted)

@@ -1,13 +1,16 @@
 """Quality rules count exactly, and the rule ensemble is right on documents that it has not seen."""
 
+import math
 import random
+import unicodedata
 import zlib
 
 import pytest
 
-from perkmill.llm import queries
+from perkmill.llm import corpus, queries
 from perkmill.llm.quality_classifier import Condition, fit_rule_ensemble, tree_rules
 from perkmill.llm.quality_rules import Threshold, apply_thresholds, keep_within_thresholds
+from perkmill.llm.text_statistics import STOP_WORDS
 from perkmill.plans.lineage import materialize
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, cluttered, documents
@@ -102,16 +105,16 @@ def test_the_ensemble_learns_a_conjunction_from_a_bounded_sample(spark):
         truth[doc_id] = int(not (is_short and is_loud))
     odd_labels = [(None, 1), (0, None), (1, 7), (2, 0), (2, 1), (3, 1), (5000, 0)]
     known = [label for label in truth.items() if label[0] < 700]
-    corpus = documents(spark, docs + docs[:20] + ODD_DOCS)
+    table = documents(spark, docs + docs[:20] + ODD_DOCS)
     labels = cluttered(spark, LABELS, known + known[:20] + odd_labels)
-    model = fit_rule_ensemble(corpus, labels, max_examples=400)
+    model = fit_rule_ensemble(table, labels, max_examples=400)
 
-    scores = tuples(model.score(corpus), "doc_id", "score")
-    assert len(scores) == corpus.count() and all(0 <= score <= 1 for _, score in scores)
+    scores = tuples(model.score(table), "doc_id", "score")
+    assert len(scores) == table.count() and all(0 <= score <= 1 for _, score in scores)
     unseen = [(score > 0.5) == truth[key] for key, score in scores if key and key >= 700]
     assert sum(unseen) >= 0.98 * len(unseen)
     assert any(len(rule) > 1 for rule in model.weights) and len(model.weights) < 40
-    assert "Python" not in plan_of(model.score(corpus))
+    assert "Python" not in plan_of(model.score(table))
 
 
 @pytest.mark.parametrize(
@@ -133,3 +136,34 @@ def test_the_score_query_is_accurate_on_held_out_documents(spark):
         assert row.predicted == (row.score >= 0.3)
     unseen = [row for row in scored if row.held_out and quality.get(row.doc_id) is not None]
     assert sum(row.predicted == quality[row.doc_id] for row in unseen) >= 0.95 * len(unseen)
+
+
+def statistics_of(text):
+    words = plain.words(text)
+    lines = [line for line in text.split("\n") if plain.words(line)]
+    n_words, word_chars, n_symbols, n_dup_lines, _ = plain.base_counts(text)
+    fractions = {
+        "n_words": (n_words, 1),
+        "mean_word_length": (word_chars, n_words),
+        "words_per_line": (n_words, len(lines)),
+        "symbol_ratio": (n_symbols, n_words),
+        "stop_word_ratio": (sum(word.lower() in STOP_WORDS for word in words), n_words),
+        "distinct_word_ratio": (len(set(words)), n_words),
+        "capital_ratio": (sum(unicodedata.category(char) == "Lu" for char in text), word_chars),
+        "digit_ratio": (sum(char in "0123456789" for char in text), word_chars),
+        "dup_line_ratio": (n_dup_lines, len(lines)),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in fractions.items()}
+
+
+def test_the_score_query_equals_its_rules_evaluated_in_python(spark):
+    model, expected = corpus.quality_model(spark, data_dir()), []
+    for row in plain.table("documents"):
+        values = statistics_of(row["text"] or "")
+        log_odds = model.intercept + sum(
+            weight
+            for rule, weight in model.weights.items()
+            if all((values[name] > bound) == (sign == ">") for name, sign, bound in rule)
+        )
+        expected.append((row["doc_id"], 1 / (1 + math.exp(-log_odds))))
+    assert_same(queries.quality_scores(spark, data_dir()).select("doc_id", "score"), expected)

@@ -142,3 +142,30 @@ def test_the_query_judges_every_page_and_carries_the_list_over_to_other_hosts(sp
     unlisted = [row for row in judged if row.rule is None]
     assert {row.verdict for row in unlisted if row.path.startswith("/es/")} == {"block"}
     assert {row.verdict for row in unlisted if row.path.startswith("/fr/")} == {"allow"}
+
+
+def test_the_query_equals_brute_force(spark):
+    pages, seen, blocked = [], Counter(), Counter()
+    for page in plain.table("pages", "sf0.1"):
+        host, path = re.match("([^/?#]*)([^?#]*)", (page["url"] or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        fitting = [
+            (site + folder, verdict)
+            for verdict, site, folder in queries.URL_LIST
+            if f".{host}".endswith(f".{site}") and path.startswith(folder)
+        ]
+        rule, verdict = max(fitting, key=lambda entry: len(entry[0]), default=(None, None))
+        words = [re.findall(r"[^\W_]+", part.lower()) for part in (host, path)]
+        tokens = sorted({(part, word) for part in (0, 1) for word in words[part]})
+        subsets = [items for size in (1, 2, 3) for items in combinations(tokens, size)]
+        seen.update(subsets if rule else [])
+        blocked.update(subsets if verdict == "block" else [])
+        pages.append((page["page_id"], host, path, rule, verdict, subsets))
+    least = max(3, 0.01 * sum(page[4] == "block" for page in pages))
+    rules = {items for items in blocked if blocked[items] >= max(least, 0.9 * seen[items])}
+    expected = [
+        (*page, verdict or ("allow" if rules.isdisjoint(subsets) else "block"))
+        for *page, verdict, subsets in pages
+    ]
+    judged = queries.url_verdicts(spark, data_dir("sf0.1"))
+    assert_same(judged.select("page_id", "host", "path", "rule", "verdict"), expected)
