@@ -21,11 +21,11 @@ class CurrentIndicators(KeyedTable):
     """A stored table of each person's newest snapshot."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, INPUT_SCHEMAS["loyalty_indicators"], ["iin"])
+        super().__init__(spark, path, INPUT_SCHEMAS["loyalty_indicators"], ["iin"], bucket_by="iin")
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in snapshots of any dates. An older one never replaces a newer one."""
-        self.upsert(newer_rows(snapshots, self.read(), ["iin"], ["report_date"]))
+        self.upsert(newer_rows(snapshots, self.read(matching=snapshots), ["iin"], ["report_date"]))
 
 
 def newest_indicators(indicators: DataFrame) -> DataFrame:

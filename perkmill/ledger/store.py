@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.times import month_key
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
-from perkmill.sources.tables import AppendTable
+from perkmill.sources.tables import OPENING, AppendTable
 
 UNDATED = "undated"
-OPENING = "opening"
 
 _LEDGER_SCHEMA = f"{INPUT_SCHEMAS['cashback_ledger']}, booked_through date"
 
@@ -19,8 +18,8 @@ class LedgerTable(AppendTable):
     """Ledger rows partitioned by ``month_key``.
 
     Reversals carry their purchase's time and so land in old months. A load adds files beside those
-    already stored; no month is ever rewritten. ``booked_through`` comes from the journal, and lets
-    a later retry find all rows of a refund.
+    already stored. ``booked_through`` comes from the journal, and lets a later retry find all rows
+    of a refund.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -27,8 +27,12 @@ class GradeBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.last_changes = KeyedTable(spark, f"{folder}/grades", _GRADE_SCHEMA, GRADE_KEY)
-        self.applied = AppendTable(spark, f"{folder}/applied", "mark_uuid string")
+        self.last_changes = KeyedTable(
+            spark, f"{folder}/grades", _GRADE_SCHEMA, GRADE_KEY, bucket_by="entityid"
+        )
+        self.applied = AppendTable(
+            spark, f"{folder}/applied", "mark_uuid string", bucket_by="mark_uuid"
+        )
 
     def merge(self, events: DataFrame) -> None:
         """Apply inserts, updates and deletes. Repeating a load, also a crashed one, is harmless."""
@@ -36,7 +40,8 @@ class GradeBook:
             events, "datatypechanged", "studentiin", "subjectid", "new_score AS score"
         )
         with scratch_scope(self.applied.spark):
-            unseen = materialize(changes.join(self.applied.read(), "mark_uuid", "left_anti"))
+            changes = materialize(changes, "changes")
+            unseen = changes.join(self.applied.read_around(changes), "mark_uuid", "left_anti")
             held = self.last_changes.read(matching=unseen)
             self.last_changes.upsert(newer_rows(unseen, held, GRADE_KEY, CHANGE_ORDER))
             self.applied.append(unseen)

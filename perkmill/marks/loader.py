@@ -20,7 +20,7 @@ from perkmill.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-_ORIGIN = "page_id bigint, event_pos int, run_no int"
+_STORED_SCHEMA = f"{rewards.PAYOUT_SCHEMA}, page_id bigint, event_pos int, run_no int"
 
 
 class LoadReport(NamedTuple):
@@ -35,23 +35,25 @@ class PayoutLoader:
 
     Rows of both tables remember the page and position they came from, so pages can be loaded any
     number of times, in any overlap, without a payout or an error being stored twice. Errors are
-    stored before payouts: the cursor, which is read from the payouts, then never moves past events
-    whose errors a crash has lost.
+    stored before payouts: the cursor, which is committed with the payouts, then never moves past
+    events whose errors a crash has lost. A load opens only the buckets of its own uuids and pages.
     """
 
     def __init__(
         self, spark: SparkSession, payout_path: str, error_path: str, rules: MarkRules = MARKS
     ):
         self.spark = spark
-        self.payouts = AppendTable(spark, payout_path, f"{rewards.PAYOUT_SCHEMA}, {_ORIGIN}")
+        self.payouts = AppendTable(spark, payout_path, _STORED_SCHEMA, bucket_by="mark_uuid")
         self.errors = AppendTable(
-            spark, error_path, f"error_message string, {rewards.PAYOUT_SCHEMA}, {_ORIGIN}"
+            spark, error_path, f"error_message string, {_STORED_SCHEMA}", bucket_by="page_id"
         )
         self.rules = rules
 
-    def load_all(self, pages: DataFrame, run_time: datetime | None = None) -> LoadReport:
-        """Pay every event of ``pages`` that has not been paid yet."""
-        return self._load(pages, F.lit(True), run_time)
+    def load_all(
+        self, pages: DataFrame, run_time: datetime | None = None, name: str | None = None
+    ) -> LoadReport:
+        """Pay every event of ``pages`` that has not been paid yet, in loads called ``name``."""
+        return self._load(pages, F.lit(True), run_time, name=name)
 
     def load_after_cursor(self, pages: DataFrame, run_time: datetime | None = None) -> LoadReport:
         """Take the events above the highest stored uuid, or all of them into an empty table.
@@ -59,7 +61,7 @@ class PayoutLoader:
         An event that is delivered late falls below the cursor and is skipped; ``load_range``
         picks those up.
         """
-        cursor = self.payouts.read().agg(F.max("mark_uuid")).first()[0]
+        cursor = self.payouts.high_water_mark()
         if cursor is None:
             return self.load_all(pages, run_time)
         return self._load(pages, F.col("mark_uuid") > cursor, run_time)
@@ -84,6 +86,7 @@ class PayoutLoader:
         take: Column,
         run_time: datetime | None,
         students: DataFrame | None = None,
+        name: str | None = None,
     ) -> LoadReport:
         run_no = len(self.payouts.load_names()) + 1
         seen = Observation()
@@ -96,18 +99,18 @@ class PayoutLoader:
                     priced, students.selectExpr("iin AS studentiin"), ["studentiin"]
                 )
             records = rewards.as_payout_records(priced, run_time or datetime.now(timezone.utc))
-            self._store(records.withColumn("run_no", F.lit(run_no)))
+            self._store(records.withColumn("run_no", F.lit(run_no)), name)
         report = LoadReport(run_no, seen.get["unreadable"])
         logger.info("grade load %d skipped %d unreadable pages", *report)
         return report
 
-    def _store(self, records: DataFrame) -> None:
-        paid = self.payouts.read_around(records, "mark_uuid")
-        refused = self.errors.read_around(records, "page_id")
+    def _store(self, records: DataFrame, name: str | None) -> None:
+        paid = self.payouts.read_around(records)
+        refused = self.errors.read_around(records)
         unpaid = rewards.payouts(records).join(paid, "mark_uuid", "left_anti")
-        with self.payouts.appending(unpaid) as new:
+        with self.payouts.appending(unpaid, name) as new:
             handled = union_all(rows.select(*rewards.DELIVERY_KEY) for rows in (paid, refused, new))
-            self.errors.append(rewards.dead_letters(records, handled))
+            self.errors.append(rewards.dead_letters(records, handled), name)
 
 
 def _utc_midnight(day: date) -> datetime:

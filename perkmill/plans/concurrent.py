@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,10 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, whose jobs share the cluster instead of queueing for it.
 
-    The jobs stay in the caller's job group. If one fails, the others finish before it is raised.
+    They stay in the caller's job group and scratch scope. If one fails, the others finish before it
+    is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inherited]
         return [action.result() for action in running]

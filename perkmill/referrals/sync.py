@@ -31,13 +31,14 @@ class RewardTable(KeyedTable):
     """The stored partner rewards. A row is identified by its ``trn_id``, which never changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, INPUT_SCHEMAS["partner_rewards"], ["orig_id", "trn_id"])
+        schema = INPUT_SCHEMAS["partner_rewards"]
+        super().__init__(spark, path, schema, ["orig_id", "trn_id"], bucket_by="orig_id")
 
     def merge(self, earned: DataFrame, run_time: datetime, within: DataFrame | None = None) -> None:
         """Apply the result of :func:`earned_rewards` as one load. A second run changes nothing.
 
-        A small merge can name its referrals as ``orig_id`` in ``within``, so that only their stored
-        rows are shuffled.
+        A small merge can name its referrals as ``orig_id`` in ``within``, so that only their
+        buckets are read.
         """
         self.upsert(reward_changes(earned, self.read(matching=within), run_time))
 
@@ -116,11 +117,8 @@ def unrewarded_sides(
     referrals: DataFrame, people: DataFrame, codes: ReferralCodes = REFERRALS
 ) -> DataFrame:
     """The sides of referrals that earn nothing for lack of data, with the reason."""
-    sides = flag_key(
-        _sides(referrals, codes), people.selectExpr("iin AS other_iin"), [
-            "other_iin"
-        ], "other_known"
-    )
+    others = people.selectExpr("iin AS other_iin")
+    sides = flag_key(_sides(referrals, codes), others, ["other_iin"], "other_known")
     return (
         skew_join(sides, people.selectExpr("iin", "has_client_row", "true AS known"), "iin")
         .selectExpr(

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def full_path(self) -> str:
+        """The folder's path with its scheme, which no working directory or default changes."""
+        return self._files.makeQualified(self._location).toString()
+
     def uri(self) -> str:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
@@ -48,6 +52,14 @@ class Folder:
             stream.close()
         return f"{self.uri()}/{name}"
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop_path(f"{self.path}/{name}"))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create_temporary_child(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name, to be removed when the application ends."""
         path = self._create_child(prefix)
@@ -70,6 +82,7 @@ class Folder:
             raise FileExistsError(path)
         if not self._files.rename(self._location, target):
             raise OSError(f"could not move {self.path} to {path}")
+        self.path, self._location = path, target
 
     def _create_child(self, prefix: str) -> str:
         path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
@@ -85,17 +98,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder(Folder):
-    """A new scratch folder that its maker may remove early."""
+class OwnFolder(Folder):
+    """A folder with a new, unique name, which its maker may remove again."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, scratch_folder(spark, label))
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         """Delete the folder and what was written to it."""
         self._files.delete(self._location, True)
 
 
+class ScratchFolder(OwnFolder):
+    """A new scratch folder that its maker may remove early."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, _scope_folder.get() or run_folder(spark), label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders of a block when it ends, for work whose results are stored."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkmill.sources.folders import Folder
 from perkmill.sources.schemas import INPUT_SCHEMAS
 
 
@@ -12,6 +13,11 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def parquet_relation(spark: SparkSession, path: str) -> str:
+    """What to write after ``FROM`` to read the Parquet files that are at ``path`` at that time."""
+    return f"parquet.`{Folder(spark, path).full_path().replace('`', '``')}`"
+
+
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet files with an input table's declared schema, sparing a pass to infer it."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)

@@ -1,158 +1,83 @@
-"""Parquet tables that change in whole loads or not at all.
-
-A load is written to a hidden folder and then renamed to ``load=<number>.<name>``. Readers never see
-half a load, a crashed run changes nothing, and stored files are never rewritten or removed. This
-needs what Structured Streaming checkpoints need: a file system that renames folders atomically,
-and one writer per table at a time.
-"""
+"""The two kinds of stored table: one that only grows, and one with a row per key."""
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from perkmill.operators.keyed import having_key, last_per_key
-from perkmill.sources.folders import Folder
-
-_LOAD_NAME = re.compile(r"[\w-]+")
-_LOAD_FOLDER = re.compile(rf"load=\d+\.({_LOAD_NAME.pattern})")
-_SNAPSHOT = "snapshot"
-
-LOADS_PER_COPY = 64
+from perkmill.sources.inputs import parquet_relation
+from perkmill.sources.loads import MAX_FOLDERS, LoadedTable, unique_load_name
 
+OPENING = "opening"
 
-def unique_load_name(label: str) -> str:
-    """A load name that starts with ``label`` and has never been used."""
-    return f"{label}-{uuid.uuid4().hex}"
+# Rows in a merged folder carry the name of their load. For other rows the folder tells it.
+_LOAD_NAME = "coalesce(load_name, substring_index(load, '.', -1))"
 
 
-class _Loads:
-    """The numbered loads in a table's folder."""
+class AppendTable(LoadedTable):
+    """A table that only grows.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = list(partition_by)
-
-    def load_names(self) -> list[str]:
-        """The names of the finished loads, oldest first."""
-        return list(self._load_folders())
-
-    def _load_folders(self) -> dict[str, str]:
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names()))
-        return {match[1]: f"{self.folder.path}/{match[0]}" for match in matches}
-
-    def _commit(self, rows: DataFrame, name: str | None) -> str:
-        name = name or unique_load_name("load")
-        if not _LOAD_NAME.fullmatch(name):
-            raise ValueError(f"a load name holds only letters, digits, '_' and '-': {name!r}")
-        if name not in self.load_names():
-            with self._staged(rows, name):
-                pass
-        return name
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, name: str) -> Iterator[str]:
-        """Write a load to a hidden path, and publish it when the block ends without an error."""
-        shaped = rows.selectExpr(*self.schema.names).to(self.schema)
-        with self.folder.temporary_child("_staging") as staging:
-            hidden = Folder(self.spark, f"{staging}/rows")
-            shaped.write.parquet(hidden.path, partitionBy=self.partition_by or None)
-            yield hidden.path
-            hidden.move_to(f"{self.folder.path}/load={len(self.load_names()):09d}.{name}")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        fields = [*self.schema, StructField("load", StringType())]
-        if not folders:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType(fields)).option("basePath", self.folder.path)
-        return reader.parquet(*folders)
-
-
-class AppendTable(_Loads):
-    """A table that only grows. Its folder is an ordinary partitioned Parquet dataset.
-
-    After the first load, which is usually the bulk, every ``LOADS_PER_COPY`` loads are copied into
-    one hidden load of few files. :meth:`read` takes the copies, so frequent runs do not slow it.
+    While no folder is ``superseded``, it is also an ordinary partitioned Parquet dataset.
     """
 
     def append(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ``rows`` as one load and return its name. A name used before adds nothing."""
-        self._copy_small_loads()
         return self._commit(rows, name)
 
     @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write ``rows`` and hand them to a block. They join the table only if that succeeds."""
-        self._copy_small_loads()
-        with self._staged(rows, unique_load_name("load")) as path:
-            yield self.spark.read.schema(self.schema).parquet(path)
+    def appending(self, rows: DataFrame, name: str | None = None) -> Iterator[DataFrame]:
+        """Write ``rows`` and hand them to a block. They join the table only if that succeeds.
+
+        For a name used before, the block gets the rows that were stored under it.
+        """
+        if name in self.load_names():
+            yield self.read(name)
+        else:
+            with self._staged(rows, name or unique_load_name("load")) as path:
+                yield self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows stored at the time of this call, or only those of the load ``name``."""
-        if name:
-            return self._scan([self._load_folders()[name]]).drop("load")
-        copies, others = self._copies_and_other_folders()
-        rows = self._scan(others)
-        return (rows.union(self._copies._scan(copies)) if copies else rows).drop("load")
-
-    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose ``column`` lies in the range that it spans in ``rows``.
-
-        Where the column rises over time, Parquet statistics then let Spark skip most old loads.
-        """
-        if not self.load_names():
-            return self.read()
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(low, high))
+        if name is None:
+            return self._scan(self._paths()).drop("load")
+        [load] = [load for load in self._loads() if name in load.names]
+        if len(load.names) == 1:
+            return self._scan([load.path]).drop("load")
+        merged = self._scan([load.path], "load_name")
+        return merged.where(F.col("load_name") == name).drop("load", "load_name")
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those buckets that may hold a ``bucket_by`` of ``rows``."""
+        return self._scan(self._paths(rows)).drop("load")
 
     def register(self, table_name: str) -> None:
-        """Make all finished loads readable from SQL, as the external table ``table_name``."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(table_name):
+        """Make the loads stored so far readable from SQL, as the external table ``table_name``."""
+        if self.superseded():
+            raise FileExistsError(f"first remove the superseded folders of {self.folder.path}")
+        named = {"name": table_name}
+        if not self.spark.catalog.tableExists(table_name):
             self.spark.sql(
                 f"""CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}, load string)
                     USING parquet PARTITIONED BY ({", ".join(["load", *self.partition_by])})
                     LOCATION :location""",
-                args={"name": table_name, "location": self.folder.path},
+                args={**named, "location": self.folder.path},
             )
-        catalog.recoverPartitions(table_name)
-
-    @cached_property
-    def _copies(self) -> _Loads:
-        path = f"{self.folder.path}/_copies"
-        return _Loads(self.spark, path, self.schema.toDDL(), self.partition_by)
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args=named)
 
-    def _copies_and_other_folders(self) -> tuple[list[str], list[str]]:
-        """A copy is named for the number of the first load after it."""
-        copies = self._copies._load_folders()
-        folders = list(self._load_folders().values())
-        return list(copies.values()), folders[:1] + folders[max(map(int, copies), default=1) :]
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        rows = self._scan(paths, "load_name")
+        return rows.selectExpr(*self.schema.names, f"{_LOAD_NAME} AS load_name")
 
-    def _copy_small_loads(self) -> None:
-        recent = self._copies_and_other_folders()[1][1:]
-        if len(recent) >= LOADS_PER_COPY:
-            rows = self._scan(recent).hint("rebalance", *self.partition_by)
-            self._copies._commit(rows, str(len(self.load_names())))
 
-
-class KeyedTable(_Loads):
+class KeyedTable(LoadedTable):
     """A table with one row per key, in which a later load replaces rows of earlier ones.
 
-    An upsert writes only the changed rows, and :meth:`read` picks the latest row of each key. After
-    ``compact_after`` upserts the current rows are written as a snapshot that readers start from.
-    Keys must not be null.
+    An upsert writes only the changed rows, and :meth:`read` picks the latest row of each key. Keys
+    must not be null. ``bucket_by`` is the key column that rows are looked up by.
     """
 
     def __init__(
@@ -161,43 +86,42 @@ class KeyedTable(_Loads):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 24,
+        bucket_by: str | None = None,
+        compact_after: int = MAX_FOLDERS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, (), bucket_by, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it has been started."""
         if not self.load_names():
-            self._commit(rows, f"{_SNAPSHOT}-opening")
+            self._commit(rows, OPENING)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. A name used before does nothing."""
         self._commit(rows, name)
-        if len(self._current_folders()) > self.compact_after:
-            self._commit(self.read(), unique_load_name(_SNAPSHOT))
 
     def read(self, matching: DataFrame | None = None, reached: Column | None = None) -> DataFrame:
         """The current rows, or those that agree with ``matching`` on the key columns it has.
 
-        ``reached`` is pushed down to the files. It must be a condition that, once it holds for a
-        key, holds for all its later rows too.
+        Only the buckets that may hold these are opened. ``reached`` is pushed down to the files. It
+        must be a condition that, once it holds for a key, holds for all its later rows too.
         """
-        folders = self._current_folders()
-        rows = self._scan(folders)
+        rows = self._scan(self._paths(matching))
         if reached is not None:
             rows = rows.where(reached)
         if matching is not None:
             rows = having_key(rows, matching, [key for key in self.keys if key in matching.columns])
-        if len(folders) > 1:
-            rows = last_per_key(rows, self.keys, ["load"])
-        return rows.selectExpr(*self.schema.names)
-
-    def _current_folders(self) -> list[str]:
-        current: list[str] = []
-        for name, folder in self._load_folders().items():
-            if name.startswith(_SNAPSHOT):
-                current.clear()
-            current.append(folder)
-        return current
+        return self._latest(rows) if len(self._loads()) > 1 else rows.select(*self.schema.names)
+
+    def as_sql(self) -> str:
+        """A query for the current rows of a started table. A view over it follows later loads."""
+        latest = f"max_by(struct({', '.join(self.schema.names)}), load) AS latest"
+        stored, keys = parquet_relation(self.spark, self.folder.path), ", ".join(self.keys)
+        return f"SELECT latest.* FROM (SELECT {latest} FROM {stored} GROUP BY {keys})"
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        return self._latest(self._scan(paths))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, ["load"]).selectExpr(*self.schema.names)

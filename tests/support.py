@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import zip_longest
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +80,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple] = ()
     return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
+def land(file: Path, table: str, rows: Iterable[Mapping | tuple], days_old: float = 0) -> None:
+    """Write rows of an input table as Parquet or JSON lines, in a file that seems so old."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    content = arrow_table(table, rows)
+    if file.suffix == ".jsonl":
+        lines = [json.dumps(row, default=datetime.isoformat) for row in content.to_pylist()]
+        file.write_text("\n".join(lines))
+    else:
+        pq.write_table(content, file)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable, *columns: str) -> list[tuple]:
     """Rows as sorted tuples, with instants as naive UTC times."""
     if isinstance(rows, DataFrame):
@@ -123,6 +140,24 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def rows_opened(prefix: str) -> Iterator[Callable[[], int]]:
+    """Tell how many rows are in the files under ``prefix`` that a block's jobs have been given."""
+    files, write, collect = set(), DataFrameWriter.parquet, ClassicDataFrame.collect
+
+    def writing(writer, *arguments, **options):
+        files.update(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    def collecting(rows):
+        files.update(rows.inputFiles())
+        return collect(rows)
+
+    with patch.object(DataFrameWriter, "parquet", writing):
+        with patch.object(ClassicDataFrame, "collect", collecting):
+            yield lambda: sum(pq.read_metadata(file).num_rows for file in files if prefix in file)
+
+
 def _sort_key(row: tuple) -> list:
     return [
         (value is None, round(value, 6) if isinstance(value, float) else value) for value in row

@@ -52,13 +52,13 @@ def test_the_month_store_query_leaves_no_catalog_table(spark):
 
 
 class TestAppendTable:
-    def test_many_loads_are_read_from_few_copies(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr("perkmill.sources.tables.LOADS_PER_COPY", 3)
-        table, rows = AppendTable(spark, str(tmp_path), PAIRS), [(key, "v") for key in range(8)]
+    def test_many_loads_are_read_from_few_files(self, spark, tmp_path):
+        table = AppendTable(spark, str(tmp_path), PAIRS, compact_after=4)
+        rows = [(key, "v") for key in range(8)]
         for row in rows:
             table.append(frame(spark, PAIRS, [row]).coalesce(1))
         assert tuples(table.read()) == rows and len(table.read().inputFiles()) == 4
-        assert tuples(spark.read.parquet(str(tmp_path)).drop("load")) == rows
+        assert tuples(spark.read.parquet(str(tmp_path)), "key", "value") == rows
 
     def test_a_named_load_is_stored_once(self, spark, tmp_path):
         table = AppendTable(spark, str(tmp_path), PAIRS)
