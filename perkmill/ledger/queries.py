@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.ledger import reports
-from perkmill.ledger.rows import REVERSAL
+from perkmill.ledger.directory import ReferenceDirectory
+from perkmill.ledger.rows import ACCRUAL, REVERSAL
 from perkmill.ledger.store import LedgerTable
 from perkmill.plans.lineage import materialize
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input, read_inputs
 
+SECOND_LOAD_FROM = date(2025, 9, 1)
+
 
 def ledger_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger by month, append its reversals late, and summarise the stored table.
@@ -32,6 +36,22 @@ def ledger_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def ledger_reference_directory(
+    spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Keep a directory of the months that hold each reference, while the ledger is loaded.
+
+    The older accruals come first. The load of all other rows is then run twice, as after a crash.
+    """
+    ledger, folder = read_input(spark, data_dir, "cashback_ledger"), scratch_folder(spark, "books")
+    directory = ReferenceDirectory(LedgerTable(spark, f"{folder}/ledger"), f"{folder}/references")
+    is_early = f"({ACCRUAL} AND tran_datetime < timestamp_ntz'{second_load_from}') IS TRUE"
+    directory.load(ledger.where(is_early), "early")
+    for _ in range(2):
+        directory.load(ledger.where(f"NOT ({is_early})"), "later")
+    return directory.entries.read()
+
+
 def ledger_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce every client's monthly statement with a running balance."""
     return reports.monthly_statements(read_input(spark, data_dir, "cashback_ledger"))

@@ -79,3 +79,11 @@ SELECT * FROM (
     FROM cashback_ledger WHERE row_status IS DISTINCT FROM 'D' GROUP BY apt_trn_id
 ) WHERE double_accrual OR orphan_reversal OR over_refunded OR overdrawn
 """
+
+REFERENCE_MONTHS = """
+SELECT apt_trn_id, coalesce(strftime(tran_datetime, '%Y-%m'), 'undated') AS month_key,
+       count(*) AS stored_rows,
+       count(*) FILTER (is_return = 0 AND user_channel = 'SUPER_APP') AS originals,
+       count(*) FILTER (is_return = 1) AS reversals
+FROM cashback_ledger GROUP BY ALL
+"""
