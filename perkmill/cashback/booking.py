@@ -22,13 +22,15 @@ from perkmill.cashback.quoting import spell_out_answer, with_quote_answer
 from perkmill.cashback.refunds import decide_refunds, reversal_rows
 from perkmill.cashback.retries import ARRIVAL, BEFORE_ALL_CALLS, blocks_call, with_replayed_call
 from perkmill.cashback.screening import screen
-from perkmill.cashback.settlement import settle
+from perkmill.cashback.settlement import opening_levels, settle
 from perkmill.cashback.terms import PRICE_TERMS, with_price_terms
 from perkmill.cashback.usage import open_usage
 from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
+from perkmill.ledger.directory import ReferenceDirectory
 from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL, split_at_month
 from perkmill.operators.keyed import having_key, union_all
+from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
@@ -37,6 +39,13 @@ _CALL = ("request_id", "request_ts", "kind", "unknown_partner")
 _ASKED = ("refer", "apt_trn_id", "is_return", "amount")
 
 
+class LedgerSummaries(NamedTuple):
+    """What a caller may keep beside the ledger, so that a run need not scan its older months."""
+
+    capped_months: DataFrame | None = None
+    directory: ReferenceDirectory | None = None
+
+
 class _Batch(NamedTuple):
     """Screened calls, the stored rows that share their references, their first day and number."""
 
@@ -50,21 +59,30 @@ def post_purchases(
     requests: DataFrame,
     ledger: DataFrame,
     programme: Programme,
-    capped_months: DataFrame | None = None,
+    summaries: LedgerSummaries = LedgerSummaries(),
 ) -> DataFrame:
     """The journal of the postings among ``requests``, without answers."""
     postings = screen(requests, programme).where("kind = 'post'")
-    batch = _stage(_as_purchases(postings, programme), ledger, programme.codes)
-    retries = _decide_postings(batch, programme.codes).where("outcome = 'retry'")
-    usage = open_usage(ledger, programme, batch.first_day, capped_months)
-    accruals = settle(_to_price(batch, retries), batch.size, usage, programme)
+    batch = _stage(_as_purchases(postings, programme), ledger, programme.codes, summaries)
+    decided, opening = run_together(
+        requests.sparkSession,
+        lambda: _decide_postings(batch, programme.codes),
+        lambda: _opening(batch, ledger, programme, summaries),
+    )
+    retries = decided.where("outcome = 'retry'")
+    accruals = settle(_to_price(batch, retries), batch.size, opening, programme)
     return _journal(accruals, _unbooked(retries), _refused(batch))
 
 
-def reverse_purchases(requests: DataFrame, ledger: DataFrame, programme: Programme) -> DataFrame:
+def reverse_purchases(
+    requests: DataFrame,
+    ledger: DataFrame,
+    programme: Programme,
+    summaries: LedgerSummaries = LedgerSummaries(),
+) -> DataFrame:
     """The journal of the refunds among ``requests``, without answers. It needs no pricing."""
     asked = screen(requests, programme).where("kind = 'reverse'")
-    batch = _stage(_as_calls(asked), ledger, programme.codes)
+    batch = _stage(_as_calls(asked), ledger, programme.codes, summaries)
     originals = _stored_originals(batch, programme.codes)
     refunds = _decide_refunds(batch, originals, programme.codes)
     return _journal(reversal_rows(refunds, originals), _unbooked(refunds, "sent"), _refused(batch))
@@ -74,14 +92,22 @@ def process_log(
     requests: DataFrame,
     ledger: DataFrame,
     programme: Programme,
-    capped_months: DataFrame | None = None,
+    summaries: LedgerSummaries = LedgerSummaries(),
 ) -> DataFrame:
-    """The journal of a mixed log, with the ``status`` and balances that answer each call.
+    """The journal of a mixed log, with the ``status`` and balances that answer each call."""
+    calls = _as_purchases(screen(requests, programme), programme)
+    batch = _stage(calls, ledger, programme.codes, summaries)
+    (rows, at_most, failed), opening = run_together(
+        requests.sparkSession,
+        lambda: _decide_all(batch, programme.codes),
+        lambda: _opening(batch, ledger, programme, summaries),
+    )
+    answered = _with_answers(settle(rows, at_most, opening, programme), programme)
+    return _journal(answered, failed, _refused(batch))
 
-    ``capped_months`` are the ledger's ``capped_month_totals``, where the caller keeps them.
-    """
-    codes = programme.codes
-    batch = _stage(_as_purchases(screen(requests, programme), programme), ledger, codes)
+
+def _decide_all(batch: _Batch, codes: CashbackCodes) -> tuple[DataFrame, int, DataFrame]:
+    """The journal rows to settle, a bound on their number, and the refunds that failed."""
     postings = _decide_postings(batch, codes)
     accruals = postings.where("outcome = 'accrued'")
     originals = union_all([_stored_originals(batch, codes), accruals])
@@ -92,13 +118,17 @@ def process_log(
     follow_ups = union_all([reversals, replays]).selectExpr(
         *_CALL, *BOOKED_COLUMNS, "outcome", "capped", "origin_id", "factor", "booked_through"
     )
-
     follow_ups, more_rows = materialize_counted(follow_ups, "follow-ups")
-    rows = union_all([_to_price(batch, retries), follow_ups])
-    usage = open_usage(ledger, programme, batch.first_day, capped_months)
-    answered = _with_answers(settle(rows, batch.size + more_rows, usage, programme), programme)
     failed = _unbooked(refunds.where("outcome != 'retry'"), "sent")
-    return _journal(answered, failed, _refused(batch))
+    return union_all([_to_price(batch, retries), follow_ups]), batch.size + more_rows, failed
+
+
+def _opening(
+    batch: _Batch, ledger: DataFrame, programme: Programme, summaries: LedgerSummaries
+) -> DataFrame:
+    usage = open_usage(ledger, programme, batch.first_day, summaries.capped_months)
+    clients = batch.calls.select("cli_code").union(batch.stored.select("cli_code"))
+    return opening_levels(usage, clients, programme)
 
 
 def _as_calls(screened: DataFrame, *further: str) -> DataFrame:
@@ -125,10 +155,13 @@ def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def _stage(calls: DataFrame, ledger: DataFrame, codes: CashbackCodes) -> _Batch:
+def _stage(
+    calls: DataFrame, ledger: DataFrame, codes: CashbackCodes, summaries: LedgerSummaries
+) -> _Batch:
     """Store the calls and their ledger rows, so that later steps never go back to the inputs.
 
-    Postings only need the months of the look-back. Older ones are read just for refunds.
+    Postings only need the months of the look-back. Older ones are read just for refunds, and with
+    a directory just those that hold their originals.
     """
     calls, seen = materialize_observed(
         calls,
@@ -141,8 +174,10 @@ def _stage(calls: DataFrame, ledger: DataFrame, codes: CashbackCodes) -> _Batch:
     earlier, recent = split_at_month(ledger, first_day - timedelta(days=codes.retry_days))
     referenced = having_key(recent, calls.where("mode IN ('post', 'reverse')"), ["apt_trn_id"])
     if seen["refunds"]:
-        refunded = having_key(earlier, calls.where("mode = 'reverse'"), ["apt_trn_id"])
-        referenced = referenced.unionByName(refunded)
+        refunds = calls.where("mode = 'reverse'")
+        if summaries.directory is not None:
+            earlier = earlier.where(summaries.directory.months_of(refunds))
+        referenced = referenced.unionByName(having_key(earlier, refunds, ["apt_trn_id"]))
     through = "booked_through" if "booked_through" in ledger.columns else "date(NULL)"
     stored = materialize(
         referenced.selectExpr(*BOOKED_COLUMNS, f"{through} AS booked_through"), "referenced"

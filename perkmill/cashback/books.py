@@ -7,16 +7,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.booking import post_purchases, process_log, reverse_purchases
+from perkmill.cashback.booking import (
+    LedgerSummaries,
+    post_purchases,
+    process_log,
+    reverse_purchases,
+)
 from perkmill.cashback.journal import JOURNAL_SCHEMA, REJECT_SCHEMA, booked_rows, rejected_calls
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.responses import RESPONSE_SCHEMA, journal_responses
 from perkmill.cashback.usage import CAPPED_MONTHS_SCHEMA, capped_month_totals
+from perkmill.ledger.directory import ReferenceDirectory
 from perkmill.ledger.store import LedgerTable
 from perkmill.operators.keyed import lacking_key, union_all
 from perkmill.plans.concurrent import run_together
 from perkmill.sources.folders import scratch_scope
-from perkmill.sources.tables import AppendTable, KeyedTable, unique_load_name
+from perkmill.sources.loads import unique_load_name
+from perkmill.sources.tables import AppendTable, KeyedTable
 
 _ANSWERED = "log"
 
@@ -29,8 +36,9 @@ class CashbackBooks:
     before the next one reads the ledger. Requests that the journal already has are skipped.
     ``comments`` maps statuses to the texts that callers are shown.
 
-    From the second run on, the capped partner's cashback is also kept added up by client and month,
-    so that lifetime caps do not make every run read the whole ledger.
+    Runs also keep the capped partner's cashback added up by client and month, and a ``directory``
+    of references, so that neither lifetime caps nor refunds make them read the whole ledger. Only a
+    first run, which may stay the only one, just scans it, unless :meth:`summarise` was called.
     """
 
     def __init__(
@@ -44,25 +52,34 @@ class CashbackBooks:
         self.spark = spark
         self.programme = programme
         self.comments = comments
-        self.journal = AppendTable(spark, f"{folder}/journal", JOURNAL_SCHEMA)
+        self.journal = AppendTable(
+            spark, f"{folder}/journal", JOURNAL_SCHEMA, bucket_by="request_id"
+        )
         self.ledger = LedgerTable(spark, f"{folder}/ledger")
         self.rejects = AppendTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
         self.responses = AppendTable(spark, f"{folder}/responses", RESPONSE_SCHEMA)
+        self.directory = ReferenceDirectory(self.ledger, f"{folder}/references", programme.codes)
+        by_month = ["cli_code", "month_key"]
         self._capped_months = KeyedTable(
-            spark, f"{folder}/capped_months", CAPPED_MONTHS_SCHEMA, ["cli_code", "month_key"]
+            spark, f"{folder}/capped_months", CAPPED_MONTHS_SCHEMA, by_month, bucket_by="cli_code"
         )
 
     def start_with(self, ledger: DataFrame) -> None:
         """Copy the ledger that was kept so far into the books, unless that has been done."""
         self.ledger.start_with(ledger)
 
+    def summarise(self) -> LedgerSummaries:
+        """Bring the capped partner's totals and the directory up to date with the ledger."""
+        totals, _ = run_together(self.spark, self._totals, self.directory.catch_up)
+        return LedgerSummaries(totals, self.directory)
+
     def process(self, requests: DataFrame) -> None:
         """Carry out and answer all new calls: quotes, postings, retries and refunds."""
-        self._book(requests, lambda *inputs: process_log(*inputs, self._totals()), _ANSWERED)
+        self._book(requests, process_log, _ANSWERED)
 
     def post(self, requests: DataFrame) -> None:
         """Book only the new postings, as a back-office run that answers nobody."""
-        self._book(requests, lambda *inputs: post_purchases(*inputs, self._totals()), "postings")
+        self._book(requests, post_purchases, "postings")
 
     def reverse(self, requests: DataFrame) -> None:
         """Book only the new refunds, as a back-office run that answers nobody."""
@@ -71,22 +88,21 @@ class CashbackBooks:
     def _book(
         self,
         requests: DataFrame,
-        journal_of: Callable[[DataFrame, DataFrame, Programme], DataFrame],
+        journal_of: Callable[[DataFrame, DataFrame, Programme, LedgerSummaries], DataFrame],
         label: str,
     ) -> None:
+        summaries = LedgerSummaries()
         if self.journal.load_names():
             self._publish()
-            done = self.journal.read_around(requests, "request_id")
-            requests = lacking_key(requests, done, ["request_id"])
+            requests = lacking_key(requests, self.journal.read_around(requests), ["request_id"])
+        if self.journal.load_names() or self.directory.entries.load_names():
+            summaries = self.summarise()
         with scratch_scope(self.spark):
-            journal = journal_of(requests, self.ledger.read(), self.programme)
+            journal = journal_of(requests, self.ledger.read(), self.programme, summaries)
             self.journal.append(journal, unique_load_name(label))
         self._publish()
 
-    def _totals(self) -> DataFrame | None:
-        """The capped partner's totals, brought up to date with the ledger's new loads."""
-        if not self.journal.load_names():
-            return None
+    def _totals(self) -> DataFrame:
         added = set(self._capped_months.load_names())
         for name in self.ledger.load_names():
             if name not in added:

@@ -50,6 +50,17 @@ def opening_entries(levels: DataFrame) -> DataFrame:
     )
 
 
+def correct_guesses(entries: DataFrame, award: step.Award) -> DataFrame:
+    """The ``account``, ``origin_id`` and ``corrected`` cents of each posting guessed wrongly.
+
+    ``entries`` are those in doubt, together and in order for each account. They come with the
+    ``guess`` of their award, and with the ``cents`` and the levels before them that result if all
+    guesses are right.
+    """
+    schema = f"account string, origin_id long, corrected {CENTS}"
+    return entries.select(*step.GUESS_COLUMNS).mapInArrow(partial(step.correct, award), schema)
+
+
 def walk_accounts(entries: DataFrame, award: step.Award, slices: int | None = None) -> DataFrame:
     """Work out every entry's amount and levels, walking each account in one run.
 
@@ -64,7 +75,7 @@ def walk_accounts(entries: DataFrame, award: step.Award, slices: int | None = No
     cents = ordered.schema["given_cents"].dataType
     results = [StructField(name, cents) for name in step.RESULT_COLUMNS]
     schema = StructType([*ordered.schema, *results]).add("filled", "integer")
-    return ordered.mapInArrow(partial(step.walk, award), schema).drop("run")
+    return ordered.mapInArrow(partial(step.walk, award, slices is not None), schema).drop("run")
 
 
 def walk_in_slices(

@@ -20,7 +20,15 @@ BALANCE_IS_LIFETIME = f"balance_counter = {_CAPPED_LIFETIME}"
 PERIOD_START = f"""IF(counter = {_CAPPED_LIFETIME}, NULL,
     CAST(date_from_unix_date(shiftright(counter, 3)) AS timestamp_ntz))"""
 
-WRITES_AHEAD = "(day_counter > today_counter OR date(tran_datetime) > last_day(date(request_ts)))"
+# Every window cuts this one order at another point, so a single sort serves them all.
+_ORDER = ("account", "_month", "_day", "request_ts", "request_id", "_only_reads")
+_LIFETIME, _MONTH, _DAY = (
+    f"PARTITION BY {', '.join(_ORDER[:cut])} ORDER BY {', '.join(_ORDER[cut:])}"
+    for cut in (1, 2, 3)
+)
+
+# Sets of budgets are bits, by the budgets' numbers. Bit 0 stands for any posting at all.
+_CAPPED_BITS = 1 << _CAPPED_DAY | 1 << _CAPPED_LIFETIME
 
 
 def write_counters(counts: str) -> list[str]:
@@ -48,23 +56,38 @@ def read_counters() -> list[str]:
     ]
 
 
+def with_deferred_writes(entries: DataFrame) -> DataFrame:
+    """For each counter of a later period that an entry writes to, add an entry at its start."""
+    later = ", ".join(f"IF({_lies_ahead(counter)}, {counter}, NULL)" for counter in WRITE_COUNTERS)
+    deferred = {
+        "request_ts": PERIOD_START,
+        "request_id": "NULL",
+        "priced": "false",
+        "reports": "false",
+        **dict(zip(WRITE_COUNTERS, ("counter", "NULL", "NULL"))),
+    }
+    copies = entries.selectExpr("*", f"explode(array_distinct(array(NULL, {later}))) AS counter")
+    return copies.selectExpr(
+        f"* EXCEPT (counter, {', '.join(deferred)})",
+        *[f"IF(counter IS NULL, {name}, {value}) AS {name}" for name, value in deferred.items()],
+    )
+
+
 def with_levels_before(entries: DataFrame) -> DataFrame:
     """Set ``used_cents``, ``today_cents`` and ``balance_cents`` to the levels before each entry.
 
     These are running sums of ``cents`` within the period of arrival. What is written to an earlier
-    period is never read again, so they are exact unless an entry ``WRITES_AHEAD``.
+    period is never read again, and what is written to a later one must have been deferred.
     """
-    month = _monthly(0, "request_ts")
     counters_and_periods = {
-        _GENERAL: (f"_month + {_GENERAL}", "account, _month"),
-        _ECO_A: (f"_month + {_ECO_A}", "account, _month"),
-        _ECO_B: (f"_month + {_ECO_B}", "account, _month"),
-        _CAPPED_DAY: ("_day", "account, _day"),
-        _CAPPED_LIFETIME: (str(_CAPPED_LIFETIME), "account"),
+        _GENERAL: (f"_month + {_GENERAL}", _MONTH),
+        _ECO_A: (f"_month + {_ECO_A}", _MONTH),
+        _ECO_B: (f"_month + {_ECO_B}", _MONTH),
+        _CAPPED_DAY: ("_day", _DAY),
+        _CAPPED_LIFETIME: (str(_CAPPED_LIFETIME), _LIFETIME),
     }
-    earlier = f"ORDER BY {', '.join(ENTRY_ORDER)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sums = ", ".join(
-        f"sum({added_to(counter)}) OVER (PARTITION BY {period} {earlier})"
+        f"sum({added_to(counter)}) OVER ({period} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         for counter, period in counters_and_periods.values()
     )
     read = {"used_cents": "budget", "today_cents": "today", "balance_cents": "balance"}
@@ -72,11 +95,52 @@ def with_levels_before(entries: DataFrame) -> DataFrame:
         name: F.expr(f"coalesce(element_at(_levels, {counter}_counter & 7), 0)")
         for name, counter in read.items()
     }
+    placed = entries.selectExpr(
+        "*",
+        f"{_monthly(0, 'request_ts')} AS _month",
+        f"{_daily('request_ts')} AS _day",
+        f"{ENTRY_ORDER[-1]} AS _only_reads",
+    )
+    return placed.withColumn("_levels", F.expr(f"array({sums})")).withColumns(levels)
+
+
+def with_levels_after(entries: DataFrame) -> DataFrame:
+    """Move ``today_cents`` and ``balance_cents`` from before each entry to just after it."""
+    after = {
+        f"{name}_cents": F.expr(f"{name}_cents + nvl({added_to(f'{name}_counter')}, 0)")
+        for name in ("today", "balance")
+    }
+    return entries.withColumns(after)
+
+
+def in_doubt(entries: DataFrame, is_wrong: str) -> DataFrame:
+    """Of entries with their levels, those whose amount may depend on one that ``is_wrong``.
+
+    A wrong amount spoils the budgets that it is written to: monthly ones for the rest of the month,
+    and the capped partner's for good. A posting is in doubt if it reads a spoilt budget. If such a
+    posting writes to a further budget or a later period, all the account's postings after it are.
+    So is every amount that is derived from a posting, once any is wrong. The result is in order.
+    """
+    so_far = "ROWS UNBOUNDED PRECEDING"
+    written = " | ".join(f"shiftleft(1, nvl({counter}, 0) & 7)" for counter in WRITE_COUNTERS)
+    read = f"shiftleft(1, budget_counter & 7) | IF(capped, {_CAPPED_BITS}, 0)"
+    ahead = " OR ".join(map(_lies_ahead, WRITE_COUNTERS))
     return (
-        entries.selectExpr("*", f"{month} AS _month", f"{_daily('request_ts')} AS _day")
-        .withColumn("_levels", F.expr(f"array({sums})"))
-        .withColumns(levels)
-        .drop("_month", "_day", "_levels")
+        entries.where("cents IS NOT NULL AND request_id IS NOT NULL AND origin_id IS NOT NULL")
+        .selectExpr("*", f"IF({is_wrong}, 1 | {written}, 0) AS _spoils")
+        .selectExpr(
+            "*",
+            f"""bit_or(_spoils) OVER ({_MONTH} {so_far})
+                | (bit_or(_spoils) OVER ({_LIFETIME} {so_far}) & {1 | _CAPPED_BITS}) AS _spoilt""",
+        )
+        .selectExpr("*", f"priced AND (_spoils != 0 OR (({read}) & _spoilt) != 0) AS _doubted")
+        .selectExpr(
+            "*",
+            f"""bool_or(_doubted AND ((({written}) & ~_spoilt) != 0 OR {ahead}))
+                OVER ({_LIFETIME} {so_far}) AS _spread""",
+        )
+        .where("IF(priced, _doubted OR _spread, _spoilt != 0)")
+        .sortWithinPartitions(*_ORDER)
     )
 
 
@@ -85,6 +149,11 @@ def added_to(counter: str) -> str:
     return f"IF({counter} IN ({', '.join(WRITE_COUNTERS)}), cents, NULL)"
 
 
+def _lies_ahead(counter: str) -> str:
+    begins_later = f"shiftright({counter}, 3) > unix_date(to_date(request_ts))"
+    return f"{counter} != {_CAPPED_LIFETIME} AND {begins_later}"
+
+
 def _channel_counter(time: str) -> str:
     return f"""CASE WHEN in_eco_a THEN {_monthly(_ECO_A, time)}
                     WHEN in_eco_b THEN {_monthly(_ECO_B, time)}

@@ -33,6 +33,15 @@ def booked_rows(journal: DataFrame, *further: str) -> DataFrame:
     return journal.where(IS_BOOKED).selectExpr("request_id", *BOOKED_COLUMNS, *further)
 
 
+def priced_rows(journal: DataFrame) -> DataFrame:
+    """The rows booked and the prices quoted, each with the ``bonus`` that its amount includes."""
+    quotes = journal.where("outcome = 'quoted'").select(
+        "request_id", "cli_code", "cashback_amount", "cashback_percent", "bonus"
+    )
+    booked = booked_rows(journal, "IF(outcome = 'reversed', 0, bonus) AS bonus")
+    return booked.unionByName(quotes, allowMissingColumns=True)
+
+
 def rejected_calls(journal: DataFrame) -> DataFrame:
     """The calls that could not be carried out, as they were sent and with the ``reason``."""
     return journal.where("outcome IN ('rejected', 'zero_original')").selectExpr(

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.cashback.booking import post_purchases, process_log
+from perkmill.cashback.booking import process_log
 from perkmill.cashback.books import CashbackBooks
-from perkmill.cashback.journal import booked_rows, outcomes
+from perkmill.cashback.journal import booked_rows, outcomes, priced_rows
 from perkmill.cashback.month_totals import month_totals
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import quote_purchases
@@ -107,13 +107,11 @@ def cashback_booking_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cashback_partner_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book the purchases with the bonuses that partners granted paid on top of the caps."""
-    requests, ledger, bonuses = read_inputs(
-        spark, data_dir, "cashback_requests", "cashback_ledger", "partner_bonuses"
-    )
-    programme = replace(Programme.read(spark, data_dir), bonus=bonuses)
-    journal = post_purchases(requests, ledger, programme)
-    return booked_rows(journal, "bonus")
+    """Run the whole log with partners' bonuses on top of the caps; return its rows and quotes."""
+    requests, bonuses = read_inputs(spark, data_dir, "cashback_requests", "partner_bonuses")
+    books = _open_books(spark, data_dir, replace(Programme.read(spark, data_dir), bonus=bonuses))
+    books.process(requests)
+    return priced_rows(books.journal.read())
 
 
 def cashback_retry_detect(spark: SparkSession, data_dir: str) -> DataFrame:

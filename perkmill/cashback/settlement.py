@@ -1,4 +1,11 @@
-"""Pricing postings in order: by running sums where no budget binds, and else by walking."""
+"""Pricing postings in order: by running sums until a budget binds, and by walking from there.
+
+1. Every posting is priced as if its budgets were unused.
+2. Running sums of these guesses give the levels at which it is priced again. Up to the first
+   posting for which that differs, all guesses are right by induction.
+3. From there to the end of the budget's period, its postings are walked, and return corrections.
+4. Running sums of the corrected amounts give the balances that quotes and answers need.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +15,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.cashback import counters
-from perkmill.cashback.budget_walk import by_counter, opening_entries, walk_accounts, walk_in_slices
+from perkmill.cashback.budget_walk import (
+    by_counter,
+    correct_guesses,
+    opening_entries,
+    walk_in_slices,
+)
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import NOMINAL_PERCENT, with_posting_award
-from perkmill.cashback.step import RESULT_COLUMNS, Award, posting_award
+from perkmill.cashback.step import Award, posting_award
 from perkmill.cashback.usage import with_budgets
 from perkmill.functions.money import CENTS, from_cents, to_cents
 from perkmill.operators.keyed import having_key, union_all
-from perkmill.plans.lineage import materialize, materialize_counted
+from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import find_hot
 
 
-def settle(rows: DataFrame, at_most: int, usage: DataFrame, programme: Programme) -> DataFrame:
+def opening_levels(usage: DataFrame, clients: DataFrame, programme: Programme) -> DataFrame:
+    """Store the ``cents`` that a ledger's ``open_usage`` puts on each counter of ``clients``."""
+    moves = (
+        with_budgets(having_key(usage, clients, ["cli_code"]), programme)
+        .withColumn("cents", to_cents("cashback_amount"))
+        .selectExpr("'client ' || cli_code AS account", "cents", *counters.write_counters("true"))
+    )
+    levels = by_counter(moves).groupBy("account", "counter").agg(F.expr("sum(cents) AS cents"))
+    return materialize(levels, "opening")
+
+
+def settle(rows: DataFrame, at_most: int, opening: DataFrame, programme: Programme) -> DataFrame:
     """Fill in the amounts that depend on earlier calls, and the usage that each row saw.
 
-    ``rows`` are ``at_most`` so many journal rows, and ``usage`` is the ledger's ``open_usage`` on
+    ``rows`` are ``at_most`` so many journal rows, and ``opening`` has the :func:`opening_levels` on
     their first day. Calls of unknown clients count nowhere. The usage columns are those that
     ``with_quote_answer`` asks for; for a ledger row, ``balance_cents`` is the usage of its
     channel's budget just after its call.
     """
-    entries, opening = _entries(rows, programme), _opening(usage, rows, programme)
-    award = _award(programme)
-    settled = []
+    entries, award, settled = _entries(rows, programme), _award(programme), []
     is_hot, hot_rows = find_hot(entries, ["account"], 2 * at_most)
     if hot_rows:
-        opening = materialize(opening, "opening")
         settled.append(walk_in_slices(entries.where(is_hot), hot_rows, award, opening))
         entries = entries.where(~is_hot)
 
+    unused = counters.with_deferred_writes(entries).selectExpr("*", "0 used_cents", "0 today_cents")
     dated = opening_entries(opening.withColumn("request_ts", F.expr(counters.PERIOD_START)))
-    summed, binding = materialize_counted(
-        _by_running_sums(union_all([entries, dated]), programme), "summed", where="binds"
-    )
-    settled.append(summed.where("NOT binds"))
-    if binding:
-        settled.append(walk_accounts(summed.where("binds").drop(*RESULT_COLUMNS), award))
+    guessed = union_all([with_posting_award(unused, programme, "guess"), dated])
+
+    counting = guessed.where("priced OR reports IS NOT TRUE")
+    checked = with_posting_award(_summed(counting), programme, "due")
+    in_doubt = counters.in_doubt(checked, "priced AND due != guess")
+    corrections = materialize(correct_guesses(in_doubt, award), "corrections")
+    settled.append(counters.with_levels_after(_summed(union_all([guessed, corrections]))))
 
     percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
     amounts = {
@@ -72,37 +94,15 @@ def _entries(rows: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def _opening(usage: DataFrame, rows: DataFrame, programme: Programme) -> DataFrame:
-    """The ``cents`` on each ``counter`` of the accounts that have rows."""
-    moves = (
-        with_budgets(having_key(usage, rows, ["cli_code"]), programme)
-        .withColumn("cents", to_cents("cashback_amount"))
-        .selectExpr("'client ' || cli_code AS account", "cents", *counters.write_counters("true"))
-    )
-    return by_counter(moves).groupBy("account", "counter").agg(F.expr("sum(cents) AS cents"))
-
-
-def _by_running_sums(entries: DataFrame, programme: Programme) -> DataFrame:
-    """Price every posting as if its budgets were unused, then check it at the levels that result.
-
-    If all postings of an account earn the same both times, then by induction that is what they earn
-    in order. Otherwise the account ``binds``, and its results mean nothing.
-    """
-    unused = entries.selectExpr("*", "0 AS used_cents", "0 AS today_cents")
+def _summed(entries: DataFrame) -> DataFrame:
+    """Add each entry's ``cents`` and the levels before it, with one shuffle for all windows."""
     of_origin = "OVER (PARTITION BY account, origin_id)"
-    origin_cents = f"max(IF(priced, free + given_cents, NULL)) {of_origin}"
+    origin_cents = f"max(IF(priced, guess + given_cents, NULL)) {of_origin}"
+    if "corrected" in entries.columns:
+        origin_cents = f"coalesce(max(corrected) {of_origin}, {origin_cents})"
     cents = f"IF(origin_id IS NULL, given_cents, round({origin_cents} * factor * 0.01))"
-    guessed = with_posting_award(unused, programme, "free").selectExpr(
-        "*", f"CAST({cents} AS {CENTS}) AS cents", f"count(origin_id) {of_origin} > 1 AS referred"
-    )
-    checked = with_posting_award(counters.with_levels_before(guessed), programme, "checked")
-    is_off = f"(priced AND checked != free OR {counters.WRITES_AHEAD}) IS TRUE"
-    after = {
-        f"{name}_cents": F.expr(f"{name}_cents + nvl({counters.added_to(f'{name}_counter')}, 0)")
-        for name in ("today", "balance")
-    }
-    binds = F.expr(f"bool_or({is_off}) OVER (PARTITION BY account)")
-    return checked.withColumns({**after, "binds": binds}).drop("free", "checked")
+    amounts = entries.repartition("account").selectExpr("*", f"CAST({cents} AS {CENTS}) AS cents")
+    return counters.with_levels_before(amounts)
 
 
 def _award(programme: Programme) -> Award:

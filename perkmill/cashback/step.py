@@ -23,6 +23,7 @@ AMOUNT_COLUMNS = ("origin_id", "factor", "given_cents")
 READ_COUNTERS = ("budget_counter", "today_counter", "balance_counter")
 WRITE_COUNTERS = ("general_counter", "channel_counter", "day_counter")
 TERM_CENTS = ("full_cents", "reduced_cents", "cap_cents", "budget_cents", "extra_cents")
+_GUESSED = ("origin_id", "factor", "guess", "cents", "used_cents", "today_cents")
 INPUT_COLUMNS = (
     "priced",
     "referred",
@@ -33,6 +34,16 @@ INPUT_COLUMNS = (
     *READ_COUNTERS,
     *WRITE_COUNTERS,
 )
+GUESS_COLUMNS = (
+    "account",
+    "priced",
+    "card",
+    "capped",
+    *_GUESSED,
+    *TERM_CENTS,
+    *READ_COUNTERS[:2],
+    *WRITE_COUNTERS,
+)
 RESULT_COLUMNS = ("cents", "used_cents", "today_cents", "balance_cents")
 
 
@@ -78,11 +89,48 @@ def percent_of_cents(cents: Cents, percent: Cents) -> Cents:
     return (scaled + 50) // 100 if scaled >= 0 else -((50 - scaled) // 100)
 
 
-def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def correct(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Price postings again, following only how far each counter has drifted from its guessed level.
+
+    Entries whose amounts are certain make no drift, and so need not be here at all.
+    """
+    current_account = None
+    for batch in batches:
+        is_wrong, amounts = [], []
+        for account, priced, guessed, reads, writes, terms in zip(
+            batch["account"].to_pylist(),
+            _flags(batch["priced"]),
+            _amounts(batch, _GUESSED),
+            _counters(batch, READ_COUNTERS[:2]),
+            _counters(batch, WRITE_COUNTERS),
+            _terms(batch),
+        ):
+            if account != current_account:
+                current_account, drift, corrected = account, defaultdict(int), {}
+            origin_id, factor, guess, cents, used, used_today = guessed
+            change = 0
+            if priced:
+                budget, today = reads
+                change = award(used + drift[budget], used_today + drift[today], terms) - guess
+                if change:
+                    corrected[origin_id] = cents + change
+                    amounts.append(cents + change)
+            elif origin_id in corrected:
+                change = percent_of_cents(corrected[origin_id], factor) - cents
+            for counter in filter(None, writes):
+                drift[counter] += change
+            is_wrong.append(priced and change != 0)
+        wrong = batch.select(["account", "origin_id"]).filter(pa.array(is_wrong, pa.bool_()))
+        yield wrong.append_column("corrected", _decimals(amounts, batch["cents"].type))
+
+
+def walk(
+    award: Award, tells_fills: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Append the results and ``filled`` to entries that come sorted by ``run``, then by arrival.
 
-    ``filled`` is the counter, if any, that an award was cut down to fill exactly. Rows stream
-    through: only the current run's counters and the amounts of its ``referred`` entries are held.
+    With ``tells_fills``, that is the counter which an award was cut down to fill exactly. Rows
+    stream through: only the current run's counters and its ``referred`` entries' amounts are held.
     """
     current_run = None
     for batch in batches:
@@ -95,10 +143,11 @@ def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             before, filled = used[budget], None
             if priced:
                 earned = award(before, used[today], terms)
-                if earned and award(before + 1, used[today], terms) == earned - 1:
-                    filled = budget
-                elif earned and award(before, used[today] + 1, terms) == earned - 1:
-                    filled = today
+                if tells_fills and earned:
+                    if award(before + 1, used[today], terms) == earned - 1:
+                        filled = budget
+                    elif award(before, used[today] + 1, terms) == earned - 1:
+                        filled = today
                 cents += earned
                 if referred:
                     awards[origin_id] = cents
@@ -118,28 +167,40 @@ def walk(award: Award, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _entries(batch: pa.RecordBatch) -> Iterator[tuple]:
-    def flags(column: pa.BooleanArray) -> list[bool]:
-        return column.fill_null(False).to_numpy(zero_copy_only=False).tolist()
-
-    def counters(name: str) -> list[int]:
-        return batch[name].fill_null(0).to_numpy().tolist()
-
-    def amounts(name: str) -> list[Cents]:
-        values = _integers(batch[name].fill_null(0))
-        values[batch[name].is_null().to_numpy(zero_copy_only=False)] = MISSING
-        return values.tolist()
-
     return zip(
         batch["run"].to_numpy(zero_copy_only=False),
-        flags(batch["priced"]),
-        flags(batch["referred"]),
-        zip(*map(amounts, AMOUNT_COLUMNS)),
-        zip(*map(counters, READ_COUNTERS)),
-        zip(*map(counters, WRITE_COUNTERS)),
-        zip(flags(batch["card"].is_valid()), flags(batch["capped"]), *map(amounts, TERM_CENTS)),
+        _flags(batch["priced"]),
+        _flags(batch["referred"]),
+        _amounts(batch, AMOUNT_COLUMNS),
+        _counters(batch, READ_COUNTERS),
+        _counters(batch, WRITE_COUNTERS),
+        _terms(batch),
     )
 
 
+def _terms(batch: pa.RecordBatch) -> Iterator[Terms]:
+    cents = (_cents(batch[name]) for name in TERM_CENTS)
+    return zip(_flags(batch["card"].is_valid()), _flags(batch["capped"]), *cents)
+
+
+def _flags(column: pa.BooleanArray) -> list[bool]:
+    return column.fill_null(False).to_numpy(zero_copy_only=False).tolist()
+
+
+def _counters(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[int, ...]]:
+    return zip(*(batch[name].fill_null(0).to_numpy().tolist() for name in names))
+
+
+def _amounts(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[Cents, ...]]:
+    return zip(*(_cents(batch[name]) for name in names))
+
+
+def _cents(column: pa.Array) -> list[Cents]:
+    values = _integers(column.fill_null(0))
+    values[column.is_null().to_numpy(zero_copy_only=False)] = MISSING
+    return values.tolist()
+
+
 def _integers(column: pa.Array) -> np.ndarray:
     """Whole decimals as Python integers: all at once, unless one needs more than 64 bits."""
     try:

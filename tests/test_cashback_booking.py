@@ -1,5 +1,6 @@
 """Booking in parallel gives what booking one call at a time gives."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import product
@@ -18,13 +19,26 @@ from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.session import changed_settings
 from perkmill.streaming.queries import stream_cashback_ledger
 from tests.call_model import CallModel
-from tests.cashback_world import CARRIED_OUT, call, modelled, programme, random_log, stored
-from tests.support import assert_same, data_dir, frame, records, tuples
+from tests.cashback_world import CARRIED_OUT, ENTRIES, call, modelled, programme, random_log, stored
+from tests.support import arrow_table, assert_same, data_dir, frame, records, tuples
 
 LEDGER_ROW = ("request_id", *BOOKED_COLUMNS)
 ANSWER = ("request_id", "status", "cashback_amount", "cashback_percent", "daily_avl", "avl")
 
 
+@pytest.fixture
+def doubted(monkeypatch):
+    """The requests whose entries are handed to Python to have their guesses corrected."""
+    seen, correct = [], settlement.correct_guesses
+
+    def watched(entries, award):
+        seen.extend(request_id for (request_id,) in tuples(entries, "request_id"))
+        return correct(entries, award)
+
+    monkeypatch.setattr(settlement, "correct_guesses", watched)
+    return seen
+
+
 def journal_of(spark, book, requests, ledger=(), **options):
     inputs = frame(spark, "cashback_requests", requests), frame(spark, "cashback_ledger", ledger)
     return materialize(book(*inputs, programme(spark, **options)))
@@ -51,6 +65,20 @@ def test_a_dirty_log_follows_the_model(spark, seed):
     assert_follows_model(journal_of(spark, process_log, requests, ledger), expected)
 
 
+def test_many_clients_who_each_just_reach_some_budget_follow_the_model(spark):
+    requests, ledger = random_log(5, calls=12_000)
+    indicators = [(f"{n}", "2025-08-31", f"{n:03}", "BASIC", 1, n % 9) for n in range(200)]
+    for row in requests:
+        row["iin"] = f"{row['request_id'] % 200}"
+    tables = [("cashback_ledger", ledger), ("loyalty_indicators", indicators)]
+    tables += [("lookup_entries", ENTRIES), ("cashback_requests", requests)]
+    *state, calls = (arrow_table(*table).to_pylist() for table in tables)
+    rules = replace(programme(spark), indicators=frame(spark, *tables[1]))
+    journal = materialize(process_log(frame(spark, *tables[3]), frame(spark, *tables[0]), rules))
+    kinds = ("quote", "post", "reverse", "ignored")
+    assert_follows_model(journal, CallModel(*state).run(calls, kinds))
+
+
 def test_slicing_busy_clients_changes_nothing(spark):
     requests, ledger = random_log(3)
     with changed_settings(spark, {HOT_KEY_ROWS: 200}):
@@ -155,18 +183,25 @@ class TestWhatPythonWalks:
             seen.append([row[1:] for row in tuples(by_task.agg(F.count("*"), F.min("account")))])
             return walked
 
-        for module in (budget_walk, settlement):
-            monkeypatch.setattr(module, "walk_accounts", watched)
+        monkeypatch.setattr(budget_walk, "walk_accounts", watched)
         return seen
 
-    def test_only_an_account_whose_budget_binds(self, spark, runs):
+    def test_only_an_account_whose_budget_binds(self, spark, runs, doubted):
         requests = [call(1), call(2, amount=90000), call(3, refer="R1", is_reverse=1)]
         requests += [call(4, refer=None), call(5, iin="nobody"), call(6, iin="bo")]
         ledger = [stored("a", 100), stored("b", 3490, cli_code="002")]
         journal = journal_of(spark, process_log, requests, ledger)
-        assert runs == [[(1, "client 002")]]
+        assert (runs, doubted) == ([], [6])
         assert_follows_model(journal, modelled(requests, ledger))
 
+    def test_only_a_budget_from_its_first_binding_call_to_its_end(self, spark, doubted):
+        requests = [call(number, amount=10000) for number in range(7)]
+        requests += [call(7, refer=None), call(8, bank_product="LEAF"), call(9, refer="R5")]
+        requests += [call(10, refer="R4", is_reverse=1), call(11), call(12, "2025-10-01")]
+        journal = journal_of(spark, process_log, requests)
+        assert doubted == [4, 5, 6, 10, 11]
+        assert_follows_model(journal, modelled(requests, []))
+
     @pytest.mark.parametrize("kind", ["back-dated", "bonus", "refunds"])
     def test_never_more_than_a_slice_of_a_busy_client(self, spark, runs, kind):
         def varied(number):
@@ -221,8 +256,14 @@ class TestOnTheDataFolder:
         def granted(request, _terms):
             return bonuses.get(request["request_id"], 0)
 
-        result = queries.cashback_partner_bonus(spark, folder).drop("bonus")
-        assert_same(result, booked(self.expected(folder, "post", bonus=granted)))
+        journal = self.expected(folder, "quote", "post", "reverse", bonus=granted)
+        result = queries.cashback_partner_bonus(spark, folder)
+        assert_same(result.where("refer IS NOT NULL").drop("bonus"), booked(journal))
+        price = ("request_id", "cli_code", "cashback_amount", "cashback_percent")
+        quoted = [row for row in journal if row["outcome"] == "quoted"]
+        assert_same(result.where("refer IS NULL").select(*price), tuples(quoted, *price))
+        for request_id, is_return, bonus in tuples(result, "request_id", "is_return", "bonus"):
+            assert bonus == (0 if is_return else bonuses.get(request_id, 0))
 
     def test_rejects(self, spark, folder):
         journal = self.expected(folder, "quote", "post", "reverse", "ignored")
