@@ -64,6 +64,33 @@ def with_previous(
     )
 
 
+def with_maximum_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the key's earlier rows, null if there are none.
+
+    ``order`` must not tie within a key.
+    """
+
+    def earlier(of: str, scope: Sequence[str], by: Sequence[str]) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"max({of}) OVER ({_window(scope, by)} {frame})"
+
+    cold, hot, hot_rows = split_hot(rows, keys)
+    result = cold.withColumn(name, F.expr(earlier(value, keys, order)))
+    if hot is None:
+        return result
+    sliced = ordered_slices(hot, [*keys, *order], hot_rows)
+    before_slice = earlier(f"max({value})", keys, ["slice"])
+    carried = sliced.groupBy(*keys, "slice").agg(F.expr(f"{before_slice} AS _carried"))
+    within_slice = earlier(value, [*keys, "slice"], order)
+    return result.unionByName(
+        sliced.join(carried, [*keys, "slice"])
+        .withColumn(name, F.expr(f"greatest({within_slice}, _carried)"))
+        .drop("slice", "_carried")
+    )
+
+
 def _totals_by_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
 ) -> DataFrame:

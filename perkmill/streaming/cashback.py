@@ -12,13 +12,14 @@ from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
 from perkmill.sources.tables import KeyedTable
 from perkmill.streaming.job import StreamJob
+from perkmill.streaming.ordered import OrderedStreamJob
 
 _USAGE_SCHEMA = """
     cli_code string, month_start date, ledger_rows bigint, used_general decimal(29,2),
     used_eco_a decimal(29,2), used_eco_b decimal(29,2), used_capped decimal(29,2)"""
 
 
-class LedgerStream(StreamJob):
+class LedgerStream(OrderedStreamJob):
     """Books calls as their files land, in arrival order.
 
     Lifetime caps never expire and a refund may name a purchase of any age, so the state is the
@@ -26,6 +27,7 @@ class LedgerStream(StreamJob):
     """
 
     source_table = "cashback_requests"
+    order = ("request_ts", "request_id")
 
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, programme: Programme, ledger: DataFrame

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from perkmill.streaming.call_order import CallOrderStream
 from perkmill.streaming.cashback import LedgerStream, UsageStream
 from perkmill.streaming.job import StreamJob
 from perkmill.streaming.marks import PageReceiptStream, PayoutStream, UniqueEventStream
@@ -10,6 +11,7 @@ from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
 from perkmill.streaming.weather import VenueWeatherStream
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "call-order": CallOrderStream,
     "cashback-ledger": LedgerStream,
     "usage-totals": UsageStream,
     "partner-hours": PartnerHoursStream,

@@ -5,19 +5,23 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from perkmill.plans.sizing import SHUFFLE_PARTITIONS
 from perkmill.session import changed_settings
 from perkmill.sources.files import read_landed
 from perkmill.sources.folders import Folder, scratch_scope
 
+# Spark passes over files that are a week older than the newest, such as restored or moved ones.
+_NO_AGE_LIMIT = {"maxFileAge": "1000000d"}
+
 
 class StreamJob(ABC):
     """Reads the files that land anywhere under ``inbox`` as rows of one input table.
 
-    ``file_format`` is one of those that ``read_landed`` knows.
+    ``file_format`` is one of those that ``read_landed`` knows. A file is taken however old it is.
+    The price is that the driver remembers the name of every file taken, in some 300 bytes each.
 
     The checkpoint and the job's tables all lie in ``folder`` and belong together. After a failure
     Spark hands the last batch to :meth:`store` again under the same name, and every job stores it
@@ -45,10 +49,18 @@ class StreamJob(ABC):
         """The arguments that the constructor takes after ``folder``, read from a data folder."""
         return []
 
+    def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The rows of the landed files, at once or as a stream."""
+        return read_landed(reader, self.inbox, self.source_table, self.file_format)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps. By default there is none."""
         return rows
 
+    def process(self, batch: DataFrame, name: str) -> None:
+        """Handle a micro-batch as Spark has cut it. By default all of it is stored."""
+        self.store(batch, name)
+
     @abstractmethod
     def store(self, batch: DataFrame, name: str) -> None:
         """Write one micro-batch of the transformed stream."""
@@ -67,12 +79,11 @@ class StreamJob(ABC):
 
         The first start fixes the number of ``state_partitions`` for good. It defaults to the
         session's shuffle partitions, which is also the only place that Spark takes it from.
-        ``files_per_batch`` works off a backlog in several batches, oldest files first.
+        ``files_per_batch`` works off a backlog in several batches, which changes no result.
         """
         Folder(self.spark, self.inbox).create()
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.options(**limit)
-        rows = read_landed(reader, self.inbox, self.source_table, self.file_format)
+        rows = self.read(self.spark.readStream.options(**_NO_AGE_LIMIT, **limit))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(rows)
@@ -93,4 +104,4 @@ class StreamJob(ABC):
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
-            self.store(batch, f"batch-{number}")
+            self.process(batch, f"batch-{number}")

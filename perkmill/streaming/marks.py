@@ -13,24 +13,27 @@ from perkmill.marks.rewards import PAYOUT_SCHEMA
 from perkmill.plans.lineage import materialize
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from perkmill.sources.tables import AppendTable
-from perkmill.streaming.job import StreamJob
+from perkmill.streaming.ordered import OrderedStreamJob
+
+_PAGE_ORDER = ("fetched_at", "page_id")
 
 _EVENTS_SCHEMA = """
     mark_uuid string, page_id bigint, dateaction timestamp, datatypechanged string,
     entitytype string, actiontype string, entityid string, studentiin string"""
 
 
-class PayoutStream(StreamJob):
+class PayoutStream(OrderedStreamJob):
     """Pays grade rewards as pages land. An event is paid once, however late or often it comes."""
 
     source_table = "mark_pages"
+    order = _PAGE_ORDER
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: MarkRules = MARKS):
         super().__init__(spark, inbox, folder)
         self.loader = PayoutLoader(spark, f"{folder}/payouts", f"{folder}/errors", rules)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.loader.load_all(batch)
+        self.loader.load_all(batch, name=name)
 
     def result(self) -> DataFrame:
         return conform(self.loader.payouts.read(), PAYOUT_SCHEMA)
@@ -39,30 +42,31 @@ class PayoutStream(StreamJob):
 class PageReceiptStream(PayoutStream):
     """Pays grade rewards from raw pages, and accounts for every page with a receipt.
 
-    Pages must land in the order they were fetched. Unreadable ones are also kept in ``set_aside``.
+    Unreadable pages are also kept in ``set_aside``.
     """
 
     file_format = "jsonl"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, rules: MarkRules = MARKS):
         super().__init__(spark, inbox, folder, rules)
-        self.receipts = AppendTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+        self.receipts = AppendTable(
+            spark, f"{folder}/receipts", RECEIPT_SCHEMA, bucket_by="cursor_uuid"
+        )
         self.set_aside = AppendTable(spark, f"{folder}/unreadable", INPUT_SCHEMAS["mark_pages"])
 
     def store(self, batch: DataFrame, name: str) -> None:
         super().store(batch, name)
         pages = materialize(page_contents(batch), "pages")
         self.set_aside.append(pages.where("NOT readable"), name)
-        cursor = self.receipts.read().agg(F.max("cursor_uuid")).first()[0]
-        payouts = self.loader.payouts.read_around(pages, "page_id")
-        errors = self.loader.errors.read_around(pages, "page_id")
+        cursor = self.receipts.high_water_mark()
+        payouts, errors = self.loader.payouts.read(name), self.loader.errors.read(name)
         self.receipts.append(page_receipts(pages, payouts, errors, cursor), name)
 
     def result(self) -> DataFrame:
         return self.receipts.read()
 
 
-class UniqueEventStream(StreamJob):
+class UniqueEventStream(OrderedStreamJob):
     """Passes on the first timely delivery of each event, and counts the late ones per day.
 
     Lateness is measured against the page's own fetch time and repeats against the stored events.
@@ -70,10 +74,11 @@ class UniqueEventStream(StreamJob):
     """
 
     source_table = "mark_pages"
+    order = _PAGE_ORDER
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.events = AppendTable(spark, f"{folder}/events", _EVENTS_SCHEMA)
+        self.events = AppendTable(spark, f"{folder}/events", _EVENTS_SCHEMA, bucket_by="mark_uuid")
         self.dropped = AppendTable(spark, f"{folder}/dropped", "fetch_date date, too_late bigint")
 
     def store(self, batch: DataFrame, name: str) -> None:
@@ -87,7 +92,7 @@ class UniqueEventStream(StreamJob):
         per_day = deliveries.where("late").groupBy(F.expr("to_date(fetched_at) AS fetch_date"))
         self.dropped.append(per_day.agg(F.expr("count(*) AS too_late")), name)
         firsts = first_deliveries(deliveries.where("NOT late"), "page_id", *values)
-        passed = self.events.read_around(deliveries, "mark_uuid")
+        passed = self.events.read_around(deliveries)
         self.events.append(firsts.join(passed, "mark_uuid", "left_anti"), name)
 
     def result(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.referrals.queries import SYNC_RUN_TIME
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input
+from perkmill.streaming.call_order import CallOrderStream
 from perkmill.streaming.cashback import LedgerStream, UsageStream
 from perkmill.streaming.job import StreamJob
 from perkmill.streaming.marks import PageReceiptStream, PayoutStream, UniqueEventStream
@@ -24,6 +25,11 @@ def stream_cashback_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, LedgerStream, "request_ts")
 
 
+def stream_call_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each person's calls back in order, and report those over two minutes out of it."""
+    return _replayed(spark, data_dir, CallOrderStream, "request_id")
+
+
 def stream_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's monthly budget usage current from the stream of ledger rows."""
     return _replayed(spark, data_dir, UsageStream)

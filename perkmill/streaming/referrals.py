@@ -112,7 +112,7 @@ class SettlementStream(StreamJob):
         new = materialize(batch.distinct().join(known, batch.columns, "left_anti"), "records")
         matches = materialize(self._new_matches(new, known), "matches")
         open_rewards = union_all([_rewards(new), *map(self.waiting.read, done[-1:])])
-        unmatched = lacking_key(open_rewards, matches, _REWARD_KEY)
+        unmatched = materialize(lacking_key(open_rewards, matches, _REWARD_KEY), "unmatched")
         overdue = f"invitation_date < timestamp_ntz'{last}' - {term}"
         unsettled = unmatched.where(overdue).withColumn("settled", F.lit(False))
         run_together(

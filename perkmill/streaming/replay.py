@@ -21,9 +21,9 @@ _BYTES_PER_STATE_PARTITION = 2 * 2**20
 def replay(job: StreamJob, rows: DataFrame, time: str | None = None, deliveries: int = 3) -> None:
     """Land all ``rows`` in the job's inbox in several deliveries, running the job after each.
 
-    With the SQL expression ``time``, deliveries cover consecutive periods and undated rows come
-    first; without it rows are dealt out evenly. The job stops after every delivery and resumes from
-    its checkpoint for the next.
+    With the SQL expression ``time``, a time or a rising number, deliveries cover consecutive ranges
+    of it and rows without one come first. Otherwise rows are dealt out evenly. The job stops after
+    every delivery and resumes from its checkpoint for the next.
     """
     numbered = rows.withColumn(_PART, _delivery_number(rows, time, deliveries))
     landing = Folder(job.spark, f"{job.inbox}/replay-{uuid.uuid4().hex}")
@@ -47,9 +47,10 @@ def _state_partitions(rows: DataFrame) -> int:
 def _delivery_number(rows: DataFrame, time: str | None, deliveries: int) -> Column:
     if time is None:
         return F.expr(f"pmod(xxhash64(*), {deliveries})")
-    micros = epoch_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
+    is_number = rows.selectExpr(time).dtypes[0][1] == "bigint"
+    position = (F.expr(time) if is_number else epoch_micros(time)).cast("double")
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    if first == last:
         return F.lit(0)
-    period = (last - first) // deliveries + 1
-    return F.coalesce(F.floor((micros - first) / period), F.lit(0))
+    share = F.zeroifnull((position - first) / (last - first))
+    return F.least(F.floor(share * deliveries), F.lit(deliveries - 1))

@@ -72,3 +72,14 @@ WITH latest AS (
 SELECT * FROM (SELECT DISTINCT id, lat, lng, geohash FROM ({PLACED_VENUES}))
 LEFT JOIN latest USING (geohash)
 """
+
+CALL_PLACES = """
+WITH judged AS (
+    SELECT request_id, iin, request_ts,
+           max(request_ts) OVER (PARTITION BY iin ORDER BY request_id)
+               > request_ts + INTERVAL 2 MINUTES AS too_late
+    FROM cashback_requests WHERE iin IS NOT NULL)
+SELECT *, CASE WHEN NOT too_late THEN row_number() OVER (
+              PARTITION BY iin, too_late ORDER BY request_ts, request_id) END AS place
+FROM judged
+"""

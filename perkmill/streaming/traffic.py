@@ -81,7 +81,7 @@ class SessionStream(StreamJob):
         super().__init__(spark, inbox, folder)
         self.gap_minutes = gap_minutes
         self.sessions = KeyedTable(
-            spark, f"{folder}/sessions", _SESSIONS_SCHEMA, ["iin", "first_ts"]
+            spark, f"{folder}/sessions", _SESSIONS_SCHEMA, ["iin", "first_ts"], bucket_by="iin"
         )
 
     def store(self, batch: DataFrame, name: str) -> None:

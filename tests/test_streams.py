@@ -17,12 +17,15 @@ from perkmill.streaming.traffic import PartnerHoursStream, SessionStream
 from perkmill.streaming.weather import VenueWeatherStream
 from tests.cashback_world import call, programme, stored
 from tests.feed_world import event, page
-from tests.support import crash, data_dir, frame, tuples
+from tests.support import crash, data_dir, frame, land, tuples
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Feed deliveries to a job, which crashes once on the first and is built anew for every run."""
+    """Feed deliveries to a job, which crashes once on the first and is built anew for every run.
+
+    Each delivery's files seem a month older than those before, as if restored from a backup.
+    """
     numbers = itertools.count()
 
     def feed(kind, *deliveries, static=()):
@@ -31,9 +34,9 @@ def run(spark, tmp_path):
 
         for rows in deliveries:
             number = next(numbers)
-            writer = frame(spark, kind.source_table, rows).write
-            save = writer.json if kind.file_format == "jsonl" else writer.parquet
-            save(str(tmp_path / "inbox" / str(number)))
+            for part, row in enumerate(rows):
+                file = tmp_path / "inbox" / str(number) / f"{part}.{kind.file_format}"
+                land(file, kind.source_table, [row], days_old=30 * number)
             if number == 0:
                 doomed = job()
                 doomed.store = lambda *batch: crash(kind.store(doomed, *batch))
