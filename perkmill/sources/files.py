@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
 from perkmill.functions.times import utc_clock
+from perkmill.plans.barriers import with_column_once
 from perkmill.plans.sizing import fixed_partitions
 from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder
@@ -23,6 +24,11 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+FAULT = "_fault"
+
+# Spark's cast would also take Java's spellings, such as 48d and 0x1p3.
+_FRACTION = r"(?i)\A *[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|inf|infinity|nan) *\z"
+
 # Spark's own pattern stops at milliseconds.
 JSON_LINES_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -40,18 +46,53 @@ def read_csv(
     through as text. Without a schema, all types are inferred in an extra pass. An empty field is
     null, while a quoted empty field is empty text. Several tasks can share a large file only if no
     field holds ``line_breaks``.
+
+    A malformed record fails the job that reads it. :func:`judge_csv` lets it be set aside instead.
     """
-    # Spark reads any field equal to nullValue as null, so it must be a text that no field has.
-    reader = spark.read.options(**_CSV_FORMAT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
     if known_columns is None:
-        return reader.csv(path, inferSchema=True)
-    declared = {field.name: field for field in StructType.fromDDL(known_columns)}
+        return _csv_reader(spark, line_breaks).csv(path, inferSchema=True, mode="FAILFAST")
+    complaint = F.raise_error(F.concat(F.lit("malformed CSV record: "), F.to_json(FAULT)))
+    judged = judge_csv(spark, path, known_columns, line_breaks)
+    return judged.where(F.when(F.isnull(FAULT), True).otherwise(complaint)).drop(FAULT)
+
+
+def judge_csv(
+    spark: SparkSession, path: str, known_columns: str, line_breaks: bool = True
+) -> DataFrame:
+    """Like :func:`read_csv`, with the struct ``FAULT``, which is null for a well-formed record.
+
+    Its ``verdict`` is ``bad_shape`` if the record has another number of fields than the header, and
+    all columns are then null. Otherwise it is ``bad_<column>`` for the first known column whose
+    field is not of its type, or is empty though declared ``NOT NULL``. Such columns are null. The
+    struct also has that field's ``bad_value``, the ``record`` as CSV text, and its ``file``.
+    """
+    reader, declared = _csv_reader(spark, line_breaks), StructType.fromDDL(known_columns)
     header = reader.csv(path).schema
-    missing = sorted(declared.keys() - set(header.names))
-    if missing:
+    if missing := sorted(set(declared.names) - set(header.names)):
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    schema = StructType([declared.get(field.name, field) for field in header])
-    return reader.csv(path, schema=schema, enforceSchema=False)
+    fields = {name: F.col(f"`{name}`") for name in header.names}
+    # Every field is read as text, so only a wrong shape makes Spark call a record corrupt.
+    schema = StructType(list(header)).add("_misshapen", "string")
+    records = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misshapen")
+
+    values = {**fields, **{column.name: _typed(fields[column.name], column) for column in declared}}
+    finding = F.when(F.isnotnull("_misshapen"), F.array(F.lit("bad_shape"), F.lit(None)))
+    for column in declared:
+        text = F.nullif(fields[column.name], F.lit(""))
+        is_bad = F.isnull(values[column.name]) & (F.isnotnull(text) | F.lit(not column.nullable))
+        finding = finding.when(is_bad, F.array(F.lit(f"bad_{column.name}"), text))
+    rewritten = F.to_csv(F.struct(*fields.values()), _CSV_FORMAT)
+    fault = F.struct(
+        F.col(FAULT)[0].alias("verdict"),
+        F.col(FAULT)[1].alias("bad_value"),
+        F.coalesce(F.btrim("_misshapen", F.lit("\r\n")), rewritten).alias("record"),
+        F.col("_file").alias("file"),
+    )
+    located = records.select("*", F.col("_metadata.file_path").alias("_file"))
+    return with_column_once(located, FAULT, finding).select(
+        *[F.when(F.isnull("_misshapen"), value).alias(name) for name, value in values.items()],
+        F.when(F.isnotnull(FAULT), fault).alias(FAULT),
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -115,3 +156,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     with changed_settings(spark, tasks):
         stored = spark.read.schema(schema).parquet(path)
     return stored.selectExpr(*[f"`{name}`" for name in schema.names])
+
+
+def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    # Spark reads any field equal to nullValue as null, so it must be a text that no field has.
+    return spark.read.options(**_CSV_FORMAT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
+
+
+def _typed(text: Column, column: StructField) -> Column:
+    """A field as a value of the column's type, or null if it spells none."""
+    value = text.try_cast(column.dataType)
+    is_fraction = isinstance(column.dataType, FractionalType)
+    return F.when(text.rlike(_FRACTION), value) if is_fraction else value

@@ -76,8 +76,9 @@ def enrich_venue_files(
 ) -> DataFrame:
     """Enrich venues from CSV files with weather from Parquet files and store them by geohash.
 
-    Nothing is written unless every venue row came through exactly once. With ``save_mode``
-    ``"overwrite"`` a rerun replaces the earlier output entirely. Returns the rows as stored.
+    Nothing is written unless every record is well formed and came through exactly once. With
+    ``save_mode`` ``"overwrite"`` a rerun replaces the earlier output entirely. Returns the rows as
+    stored.
     """
     venues = read_csv(spark, venue_folder, INPUT_SCHEMAS["restaurants"], settings.csv_line_breaks)
     located = locate_by_city(venues, lookups, settings)
