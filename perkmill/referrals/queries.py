@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.referrals import network, reports, sync
 from perkmill.referrals.history import publish_history, reward_history
+from perkmill.referrals.statements import HistoryView
 from perkmill.sources.folders import scratch_folder
 from perkmill.sources.inputs import read_input, read_inputs
 from perkmill.sources.lookups import Lookups
@@ -55,6 +57,24 @@ def referral_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def referral_statements(
+    spark: SparkSession, data_dir: str, run_time: datetime = SYNC_RUN_TIME
+) -> DataFrame:
+    """Draw customer statements from the history view before a merge, and in a new session after.
+
+    The view's reward table is a scratch one, so the view is dropped again at the end.
+    """
+    name = f"referral_history_{uuid.uuid4().hex}"
+    view = HistoryView(spark, data_dir, scratch_folder(spark, "rewards"), name)
+    view.publish()
+    try:
+        before = view.statements().selectExpr("'before' AS phase", "*")
+        view.merge(run_time)
+        return before.union(view.statements(spark.newSession()).selectExpr("'after'", "*"))
+    finally:
+        spark.sql(f"DROP VIEW {name}")
+
+
 def referral_amounts_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the referral rewards still owed to each customer."""
     return reports.amounts_due(*_rewards(spark, data_dir), Lookups.read(spark, data_dir))

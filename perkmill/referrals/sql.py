@@ -107,6 +107,19 @@ SELECT r.customer_id, r.customer_id, r.loyalty_status::TEXT, change_date, cashba
 FROM partner_rewards r LEFT JOIN payouts p ON p.merchant_id = r.trn_id
 """
 
+STATEMENTS_AROUND_MERGE = f"""
+WITH shown AS (
+    SELECT 'before' AS phase, * FROM ({REWARD_HISTORY})
+    UNION ALL
+    SELECT 'after', * FROM ({REWARD_HISTORY.replace("partner_rewards", f"({MERGED_REWARDS})")}))
+SELECT phase, customer_id_hi, ref_type, count(*) AS entries,
+       coalesce(sum(referral_cashback) FILTER (loyalty_status = 1), 0)::DECIMAL(32,3) AS paid,
+       coalesce(sum(referral_cashback) FILTER (loyalty_status = 2), 0)::DECIMAL(32,3) AS waiting,
+       coalesce(sum(referral_cashback) FILTER (loyalty_status = 3), 0)::DECIMAL(32,3) AS payable,
+       max(created_at) AS latest
+FROM shown WHERE customer_id_hi IS NOT NULL GROUP BY ALL
+"""
+
 AMOUNTS_DUE = f"""
 WITH {_RECORDS}, owed AS (
     SELECT inviter AS customer_id, 'friends_invitation' AS sort, NULL AS amount, created_at
