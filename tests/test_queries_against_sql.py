@@ -36,6 +36,7 @@ STATEMENTS = {
     cashback.ledger_running_usage: cashback_sql.RUNNING_USAGE,
     cashback.ledger_cap_breaches: cashback_sql.CAP_BREACHES,
     ledger.ledger_month_store: ledger_sql.MONTH_SUMMARY,
+    ledger.ledger_reference_directory: ledger_sql.REFERENCE_MONTHS,
     ledger.ledger_monthly_statements: ledger_sql.MONTHLY_STATEMENTS,
     ledger.ledger_partner_rollup: ledger_sql.PARTNER_ROLLUP,
     ledger.ledger_cap_savings: ledger_sql.CAP_SAVINGS,
@@ -66,6 +67,7 @@ STATEMENTS = {
     referrals.referral_sync_changes: referrals_sql.PENDING_CHANGES,
     referrals.referral_unrewarded: referrals_sql.UNREWARDED_SIDES,
     referrals.referral_history: referrals_sql.REWARD_HISTORY,
+    referrals.referral_statements: referrals_sql.STATEMENTS_AROUND_MERGE,
     referrals.referral_amounts_due: referrals_sql.AMOUNTS_DUE,
     referrals.referral_reconciliation: referrals_sql.RECONCILIATION,
     referrals.referral_funnel: referrals_sql.WEEKLY_FUNNEL,
@@ -86,6 +88,7 @@ STATEMENTS = {
     insights.approx_heavy_clients: insights_sql.HEAVY_CLIENTS,
     insights.quote_conversion: insights_sql.QUOTE_CONVERSION,
     insights.rewards_per_person: insights_sql.EARNINGS_PER_PERSON,
+    streams.stream_call_ordering: streams_sql.CALL_PLACES,
     streams.stream_usage_totals: streams_sql.MONTHLY_USAGE,
     streams.stream_partner_hours: streams_sql.PARTNER_HOURS,
     streams.stream_request_sessions: streams_sql.SESSIONS,
