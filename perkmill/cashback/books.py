@@ -34,7 +34,8 @@ class CashbackBooks:
     A run takes effect at one moment: when its journal is appended. The other three tables are
     filled from the journal load by load, and whatever a crashed run left unfilled is completed
     before the next one reads the ledger. Requests that the journal already has are skipped.
-    ``comments`` maps statuses to the texts that callers are shown.
+    ``comments`` maps statuses to the texts that callers are shown. New books may be given the
+    ``opening`` ledger as it was kept so far, which their first run then copies while it works.
 
     Runs also keep the capped partner's cashback added up by client and month, and a ``directory``
     of references, so that neither lifetime caps nor refunds make them read the whole ledger. Only a
@@ -47,11 +48,13 @@ class CashbackBooks:
         folder: str,
         programme: Programme,
         comments: Mapping[str, str] | None = None,
+        opening: DataFrame | None = None,
     ):
         programme.validate()
         self.spark = spark
         self.programme = programme
         self.comments = comments
+        self.opening = opening
         self.journal = AppendTable(
             spark, f"{folder}/journal", JOURNAL_SCHEMA, bucket_by="request_id"
         )
@@ -85,23 +88,23 @@ class CashbackBooks:
         """Book only the new refunds, as a back-office run that answers nobody."""
         self._book(requests, reverse_purchases, "refunds")
 
-    def _book(
-        self,
-        requests: DataFrame,
-        journal_of: Callable[[DataFrame, DataFrame, Programme, LedgerSummaries], DataFrame],
-        label: str,
-    ) -> None:
-        summaries = LedgerSummaries()
+    def _book(self, requests: DataFrame, journal_of: Callable[..., DataFrame], label: str) -> None:
         if self.journal.load_names():
             self._publish()
             requests = lacking_key(requests, self.journal.read_around(requests), ["request_id"])
-        if self.journal.load_names() or self.directory.entries.load_names():
-            summaries = self.summarise()
         with scratch_scope(self.spark):
-            journal = journal_of(requests, self.ledger.read(), self.programme, summaries)
+            journal = self._with_ledger(partial(journal_of, requests))
             self.journal.append(journal, unique_load_name(label))
         self._publish()
 
+    def _with_ledger(self, book: Callable[..., DataFrame]) -> DataFrame:
+        if self.opening is not None and not self.ledger.load_names():
+            booking = partial(book, self.opening, self.programme)
+            return run_together(self.spark, booking, partial(self.start_with, self.opening))[0]
+        if self.journal.load_names() or self.directory.entries.load_names():
+            return book(self.ledger.read(), self.programme, self.summarise())
+        return book(self.ledger.read(), self.programme)
+
     def _totals(self) -> DataFrame:
         added = set(self._capped_months.load_names())
         for name in self.ledger.load_names():

@@ -147,6 +147,5 @@ def _quotes(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
 
 
 def _open_books(spark: SparkSession, data_dir: str, programme: Programme) -> CashbackBooks:
-    books = CashbackBooks(spark, scratch_folder(spark, "books"), programme)
-    books.start_with(read_input(spark, data_dir, "cashback_ledger"))
-    return books
+    ledger = read_input(spark, data_dir, "cashback_ledger")
+    return CashbackBooks(spark, scratch_folder(spark, "books"), programme, opening=ledger)

@@ -62,8 +62,8 @@ def _book(spark: SparkSession, args: Namespace) -> None:
     """Book new cashback calls into a folder of journal, ledger, rejects and responses."""
     bonuses = read_as(spark, args.bonuses, "partner_bonuses") if args.bonuses else None
     programme = replace(Programme.read(spark, args.data), bonus=bonuses)
-    books = CashbackBooks(spark, args.books, programme, _json_file(args.comments))
-    books.start_with(read_input(spark, args.data, "cashback_ledger"))
+    ledger = read_input(spark, args.data, "cashback_ledger")
+    books = CashbackBooks(spark, args.books, programme, _json_file(args.comments), ledger)
     book = {None: books.process, "postings": books.post, "refunds": books.reverse}[args.only]
     book(read_as(spark, args.requests, "cashback_requests"))
 
