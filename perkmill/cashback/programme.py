@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from perkmill.clients.indicators import newest_indicators
 from perkmill.config import CASHBACK, CashbackCodes
 from perkmill.operators.keyed import require_one_value_per_key
+from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize
 from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
@@ -65,11 +66,13 @@ class Programme:
 
     def validate(self) -> None:
         """Fail on rule keys, snapshots or bonuses that would make a price ambiguous."""
-        self.lookups.validate()
-        if self.indicators is not None:
-            require_one_value_per_key(self.indicators, ["iin", "report_date"], "loyalty_indicators")
-        if isinstance(self.bonus, DataFrame):
-            require_one_value_per_key(self.bonus, ["request_id"], "partner_bonuses")
+        keyed = [
+            (self.indicators, ["iin", "report_date"], "loyalty_indicators"),
+            (self.bonus, ["request_id"], "partner_bonuses"),
+        ]
+        given = [table for table in keyed if isinstance(table[0], DataFrame)]
+        checks = [partial(require_one_value_per_key, *table) for table in given]
+        run_together(self.lookups.entries.sparkSession, self.lookups.validate, *checks)
 
 
 def cents_left(limit: Decimal | None, used_cents: str) -> str:

@@ -1,6 +1,6 @@
 """Pricing postings in order: by running sums until a budget binds, and by walking from there.
 
-1. Every posting is priced as if its budgets were unused.
+1. Every posting is priced at the levels that its budgets had before the run.
 2. Running sums of these guesses give the levels at which it is priced again. Up to the first
    posting for which that differs, all guesses are right by induction.
 3. From there to the end of the budget's period, its postings are walked, and return corrections.
@@ -28,6 +28,7 @@ from perkmill.cashback.usage import with_budgets
 from perkmill.functions.money import CENTS, from_cents, to_cents
 from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.lineage import materialize
+from perkmill.plans.sizing import fixed_partitions
 from perkmill.plans.skew import find_hot
 
 
@@ -56,15 +57,16 @@ def settle(rows: DataFrame, at_most: int, opening: DataFrame, programme: Program
         settled.append(walk_in_slices(entries.where(is_hot), hot_rows, award, opening))
         entries = entries.where(~is_hot)
 
-    unused = counters.with_deferred_writes(entries).selectExpr("*", "0 used_cents", "0 today_cents")
-    dated = opening_entries(opening.withColumn("request_ts", F.expr(counters.PERIOD_START)))
-    guessed = union_all([with_posting_award(unused, programme, "guess"), dated])
-
-    counting = guessed.where("priced OR reports IS NOT TRUE")
-    checked = with_posting_award(_summed(counting), programme, "due")
+    dated = opening_entries(
+        opening.selectExpr("*", f"{counters.PERIOD_START} AS request_ts", "(counter, cents) opens")
+    )
+    entries = union_all([counters.with_deferred_writes(entries), dated])
+    guessed = _summed(entries.where("priced OR reports IS NOT TRUE"), programme)
+    checked = with_posting_award(guessed, programme, "due")
     in_doubt = counters.in_doubt(checked, "priced AND due != guess")
     corrections = materialize(correct_guesses(in_doubt, award), "corrections")
-    settled.append(counters.with_levels_after(_summed(union_all([guessed, corrections]))))
+    corrected = _summed(union_all([entries, corrections]), programme)
+    settled.append(counters.with_levels_after(corrected))
 
     percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
     amounts = {
@@ -94,15 +96,23 @@ def _entries(rows: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def _summed(entries: DataFrame) -> DataFrame:
-    """Add each entry's ``cents`` and the levels before it, with one shuffle for all windows."""
+def _summed(entries: DataFrame, programme: Programme) -> DataFrame:
+    """Add each entry's ``guess``, ``cents`` and levels before it, with one shuffle in all."""
+    by_account = entries.repartition(fixed_partitions(entries.sparkSession), "account").selectExpr(
+        "*", "map_from_entries(collect_list(opens) OVER (PARTITION BY account)) AS _opening"
+    )
+    at_opening = by_account.selectExpr(
+        "* EXCEPT (opens, _opening)",
+        "nvl(_opening[budget_counter], 0) AS used_cents",
+        "nvl(_opening[today_counter], 0) AS today_cents",
+    )
     of_origin = "OVER (PARTITION BY account, origin_id)"
     origin_cents = f"max(IF(priced, guess + given_cents, NULL)) {of_origin}"
     if "corrected" in entries.columns:
         origin_cents = f"coalesce(max(corrected) {of_origin}, {origin_cents})"
     cents = f"IF(origin_id IS NULL, given_cents, round({origin_cents} * factor * 0.01))"
-    amounts = entries.repartition("account").selectExpr("*", f"CAST({cents} AS {CENTS}) AS cents")
-    return counters.with_levels_before(amounts)
+    guessed = with_posting_award(at_opening, programme, "guess")
+    return counters.with_levels_before(guessed.selectExpr("*", f"CAST({cents} AS {CENTS}) cents"))
 
 
 def _award(programme: Programme) -> Award:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from perkmill.cashback import budget_walk, queries, settlement, step
 from perkmill.cashback.booking import post_purchases, process_log, reverse_purchases
 from perkmill.cashback.journal import IS_BOOKED, booked_rows
+from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import with_posting_award
 from perkmill.cashback.responses import journal_responses
 from perkmill.ledger.rows import BOOKED_COLUMNS
 from perkmill.plans.lineage import materialize
 from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.session import changed_settings
+from perkmill.sources.inputs import read_inputs
 from perkmill.streaming.queries import stream_cashback_ledger
 from tests.call_model import CallModel
 from tests.cashback_world import CARRIED_OUT, ENTRIES, call, modelled, programme, random_log, stored
@@ -186,12 +188,14 @@ class TestWhatPythonWalks:
         monkeypatch.setattr(budget_walk, "walk_accounts", watched)
         return seen
 
-    def test_only_an_account_whose_budget_binds(self, spark, runs, doubted):
+    def test_only_an_account_whose_budget_runs_out_in_the_run(self, spark, runs, doubted):
         requests = [call(1), call(2, amount=90000), call(3, refer="R1", is_reverse=1)]
         requests += [call(4, refer=None), call(5, iin="nobody"), call(6, iin="bo")]
+        requests += [call(7, iin="bo"), call(8, iin="flo"), call(9, iin="di"), call(10, iin="di")]
         ledger = [stored("a", 100), stored("b", 3490, cli_code="002")]
+        ledger += [stored("spent", 9000, cli_code="003")]
         journal = journal_of(spark, process_log, requests, ledger)
-        assert (runs, doubted) == ([], [6])
+        assert (runs, doubted) == ([], [7])
         assert_follows_model(journal, modelled(requests, ledger))
 
     def test_only_a_budget_from_its_first_binding_call_to_its_end(self, spark, doubted):
@@ -202,6 +206,12 @@ class TestWhatPythonWalks:
         assert doubted == [4, 5, 6, 10, 11]
         assert_follows_model(journal, modelled(requests, []))
 
+    def test_less_than_a_tenth_of_a_real_log(self, spark, doubted):
+        folder = data_dir("sf0.1")
+        requests, ledger = read_inputs(spark, folder, "cashback_requests", "cashback_ledger")
+        process_log(requests, ledger, Programme.read(spark, folder))
+        assert 0 < len(doubted) < requests.count() / 10
+
     @pytest.mark.parametrize("kind", ["back-dated", "bonus", "refunds"])
     def test_never_more_than_a_slice_of_a_busy_client(self, spark, runs, kind):
         def varied(number):
