@@ -25,6 +25,7 @@ from perkmill.cashback.screening import screen
 from perkmill.cashback.settlement import opening_levels, settle
 from perkmill.cashback.terms import PRICE_TERMS, with_price_terms
 from perkmill.cashback.usage import open_usage
+from perkmill.cashback.usage_totals import UsageTotals
 from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
 from perkmill.ledger.directory import ReferenceDirectory
@@ -40,10 +41,10 @@ _ASKED = ("refer", "apt_trn_id", "is_return", "amount")
 
 
 class LedgerSummaries(NamedTuple):
-    """What a caller may keep beside the ledger, so that a run need not scan its older months."""
+    """What a caller may keep beside the ledger, so that a run need not scan it."""
 
-    capped_months: DataFrame | None = None
-    directory: ReferenceDirectory | None = None
+    usage: UsageTotals
+    directory: ReferenceDirectory
 
 
 class _Batch(NamedTuple):
@@ -59,7 +60,7 @@ def post_purchases(
     requests: DataFrame,
     ledger: DataFrame,
     programme: Programme,
-    summaries: LedgerSummaries = LedgerSummaries(),
+    summaries: LedgerSummaries | None = None,
 ) -> DataFrame:
     """The journal of the postings among ``requests``, without answers."""
     postings = screen(requests, programme).where("kind = 'post'")
@@ -78,7 +79,7 @@ def reverse_purchases(
     requests: DataFrame,
     ledger: DataFrame,
     programme: Programme,
-    summaries: LedgerSummaries = LedgerSummaries(),
+    summaries: LedgerSummaries | None = None,
 ) -> DataFrame:
     """The journal of the refunds among ``requests``, without answers. It needs no pricing."""
     asked = screen(requests, programme).where("kind = 'reverse'")
@@ -92,7 +93,7 @@ def process_log(
     requests: DataFrame,
     ledger: DataFrame,
     programme: Programme,
-    summaries: LedgerSummaries = LedgerSummaries(),
+    summaries: LedgerSummaries | None = None,
 ) -> DataFrame:
     """The journal of a mixed log, with the ``status`` and balances that answer each call."""
     calls = _as_purchases(screen(requests, programme), programme)
@@ -124,11 +125,11 @@ def _decide_all(batch: _Batch, codes: CashbackCodes) -> tuple[DataFrame, int, Da
 
 
 def _opening(
-    batch: _Batch, ledger: DataFrame, programme: Programme, summaries: LedgerSummaries
+    batch: _Batch, ledger: DataFrame, programme: Programme, summaries: LedgerSummaries | None
 ) -> DataFrame:
-    usage = open_usage(ledger, programme, batch.first_day, summaries.capped_months)
     clients = batch.calls.select("cli_code").union(batch.stored.select("cli_code"))
-    return opening_levels(usage, clients, programme)
+    counted = summaries.usage.as_ledger(clients) if summaries else ledger
+    return opening_levels(open_usage(counted, programme, batch.first_day), clients, programme)
 
 
 def _as_calls(screened: DataFrame, *further: str) -> DataFrame:
@@ -156,12 +157,11 @@ def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
 
 
 def _stage(
-    calls: DataFrame, ledger: DataFrame, codes: CashbackCodes, summaries: LedgerSummaries
+    calls: DataFrame, ledger: DataFrame, codes: CashbackCodes, summaries: LedgerSummaries | None
 ) -> _Batch:
     """Store the calls and their ledger rows, so that later steps never go back to the inputs.
 
-    Postings only need the months of the look-back. Older ones are read just for refunds, and with
-    a directory just those that hold their originals.
+    Postings only need the months of the look-back. Older ones are read just for refunds.
     """
     calls, seen = materialize_observed(
         calls,
@@ -171,13 +171,15 @@ def _stage(
         refunds="count_if(mode = 'reverse')",
     )
     first_day = seen["first_day"] or date.max
-    earlier, recent = split_at_month(ledger, first_day - timedelta(days=codes.retry_days))
-    referenced = having_key(recent, calls.where("mode IN ('post', 'reverse')"), ["apt_trn_id"])
+    look_back = first_day - timedelta(days=codes.retry_days)
+    bookings = calls.where("mode IN ('post', 'reverse')")
+    if summaries:
+        ledger = summaries.directory.rows_around(bookings, look_back)
+    earlier, recent = split_at_month(ledger, look_back)
+    referenced = having_key(recent, bookings, ["apt_trn_id"])
     if seen["refunds"]:
-        refunds = calls.where("mode = 'reverse'")
-        if summaries.directory is not None:
-            earlier = earlier.where(summaries.directory.months_of(refunds))
-        referenced = referenced.unionByName(having_key(earlier, refunds, ["apt_trn_id"]))
+        refunded = having_key(earlier, calls.where("mode = 'reverse'"), ["apt_trn_id"])
+        referenced = referenced.unionByName(refunded)
     through = "booked_through" if "booked_through" in ledger.columns else "date(NULL)"
     stored = materialize(
         referenced.selectExpr(*BOOKED_COLUMNS, f"{through} AS booked_through"), "referenced"

@@ -16,14 +16,14 @@ from perkmill.cashback.booking import (
 from perkmill.cashback.journal import JOURNAL_SCHEMA, REJECT_SCHEMA, booked_rows, rejected_calls
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.responses import RESPONSE_SCHEMA, journal_responses
-from perkmill.cashback.usage import CAPPED_MONTHS_SCHEMA, capped_month_totals
+from perkmill.cashback.usage_totals import UsageTotals
 from perkmill.ledger.directory import ReferenceDirectory
 from perkmill.ledger.store import LedgerTable
-from perkmill.operators.keyed import lacking_key, union_all
+from perkmill.operators.keyed import lacking_key
 from perkmill.plans.concurrent import run_together
 from perkmill.sources.folders import scratch_scope
 from perkmill.sources.loads import unique_load_name
-from perkmill.sources.tables import AppendTable, KeyedTable
+from perkmill.sources.tables import AppendTable
 
 _ANSWERED = "log"
 
@@ -37,9 +37,9 @@ class CashbackBooks:
     ``comments`` maps statuses to the texts that callers are shown. New books may be given the
     ``opening`` ledger as it was kept so far, which their first run then copies while it works.
 
-    Runs also keep the capped partner's cashback added up by client and month, and a ``directory``
-    of references, so that neither lifetime caps nor refunds make them read the whole ledger. Only a
-    first run, which may stay the only one, just scans it, unless :meth:`summarise` was called.
+    Runs also keep each client's ``usage`` added up, and a ``directory`` of references. So what they
+    read follows their calls and not the ledger's size. Only a first run, which may stay the only
+    one, just scans the ledger, unless :meth:`summarise` was called.
     """
 
     def __init__(
@@ -62,19 +62,16 @@ class CashbackBooks:
         self.rejects = AppendTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
         self.responses = AppendTable(spark, f"{folder}/responses", RESPONSE_SCHEMA)
         self.directory = ReferenceDirectory(self.ledger, f"{folder}/references", programme.codes)
-        by_month = ["cli_code", "month_key"]
-        self._capped_months = KeyedTable(
-            spark, f"{folder}/capped_months", CAPPED_MONTHS_SCHEMA, by_month, bucket_by="cli_code"
-        )
+        self.usage = UsageTotals(self.ledger, f"{folder}/usage", programme.codes)
 
     def start_with(self, ledger: DataFrame) -> None:
         """Copy the ledger that was kept so far into the books, unless that has been done."""
         self.ledger.start_with(ledger)
 
     def summarise(self) -> LedgerSummaries:
-        """Bring the capped partner's totals and the directory up to date with the ledger."""
-        totals, _ = run_together(self.spark, self._totals, self.directory.catch_up)
-        return LedgerSummaries(totals, self.directory)
+        """Bring the usage totals and the directory up to date with the ledger."""
+        run_together(self.spark, self.usage.catch_up, self.directory.catch_up)
+        return LedgerSummaries(self.usage, self.directory)
 
     def process(self, requests: DataFrame) -> None:
         """Carry out and answer all new calls: quotes, postings, retries and refunds."""
@@ -105,16 +102,6 @@ class CashbackBooks:
             return book(self.ledger.read(), self.programme, self.summarise())
         return book(self.ledger.read(), self.programme)
 
-    def _totals(self) -> DataFrame:
-        added = set(self._capped_months.load_names())
-        for name in self.ledger.load_names():
-            if name not in added:
-                rows = self.ledger.read(name)
-                so_far = self._capped_months.read(matching=rows)
-                totals = capped_month_totals(union_all([so_far, rows]), self.programme)
-                self._capped_months.upsert(totals, name)
-        return self._capped_months.read()
-
     def _publish(self) -> None:
         answer = partial(journal_responses, comments=self.comments)
         loads = self.journal.load_names()

@@ -16,12 +16,6 @@ from perkmill.ledger.rows import LIVE, attributable, split_at_month
 from perkmill.operators.keyed import union_all
 from perkmill.operators.sequences import Running, with_totals_before
 
-CAPPED_MONTHS_SCHEMA = f"""
-    cli_code string, month_key string, channel_type string, tran_datetime timestamp_ntz,
-    cashback_amount {TOTAL}"""
-
-_COUNTS = f"{LIVE} AND cli_code IS NOT NULL"
-
 
 def with_budgets(rows: DataFrame, programme: Programme) -> DataFrame:
     """Flag by ``channel_type`` the budgets that a row uses up. One row may count in several.
@@ -45,34 +39,16 @@ def with_budgets(rows: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def open_usage(
-    ledger: DataFrame, programme: Programme, first_day: date, capped_months: DataFrame | None = None
-) -> DataFrame:
+def open_usage(ledger: DataFrame, programme: Programme, first_day: date) -> DataFrame:
     """What counts in a budget which is still open on ``first_day`` or later.
 
-    Of earlier months that is only the capped partner's cashback. If the totals by
-    :func:`capped_month_totals` are at hand, those months of the ledger are not read at all.
+    Of earlier months that is only the capped partner's cashback.
     """
-    earlier, recent = split_at_month(ledger.where(_COUNTS), first_day)
-    if capped_months is not None:
-        earlier, _ = split_at_month(capped_months, first_day)
+    earlier, recent = split_at_month(ledger.where(f"{LIVE} AND cli_code IS NOT NULL"), first_day)
     lifelong = earlier.where(F.col("channel_type") == programme.codes.capped_partner)
     return union_all([recent, lifelong])
 
 
-def capped_month_totals(stored: DataFrame, programme: Programme) -> DataFrame:
-    """The capped partner's rows of a stored ledger, added up to one per client and month."""
-    return (
-        stored.where(_COUNTS)
-        .where(F.col("channel_type") == programme.codes.capped_partner)
-        .groupBy("cli_code", "month_key", "channel_type")
-        .agg(
-            F.expr("min(tran_datetime) AS tran_datetime"),
-            total("cashback_amount").alias("cashback_amount"),
-        )
-    )
-
-
 def usage_on(ledger: DataFrame, programme: Programme, today: date) -> DataFrame:
     """Per client, what is used of each budget on ``today`` and what the capped one has left.
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.config import CASHBACK, CashbackCodes
-from perkmill.ledger.rows import ACCRUAL, REVERSAL
+from perkmill.ledger.rows import ACCRUAL, REVERSAL, from_month_of
 from perkmill.ledger.store import LedgerTable
+from perkmill.ledger.summary import LedgerSummary
 from perkmill.operators.keyed import having_key
+from perkmill.plans.lineage import materialize_observed
 from perkmill.sources.tables import KeyedTable
 
 _KEY = ("apt_trn_id", "month_key")
@@ -17,20 +21,17 @@ _SCHEMA = """
     apt_trn_id string, month_key string, stored_rows bigint, originals bigint, reversals bigint"""
 
 
-class ReferenceDirectory:
+class ReferenceDirectory(LedgerSummary):
     """For each reference and month: its ledger rows, and the originals and reversals among them.
 
     A refund may name a purchase of any age. With the directory it opens only the months that hold
-    its originals, which are the app's accruals. ``entries`` is stored by ranges of references, so a
-    lookup does not read all of that either.
-
-    Each ledger load is counted in one load of the same name. Whatever a crash left uncounted is
-    made up before the next lookup, and nothing is counted twice.
+    its originals, which are the app's accruals, and there only its reference's bucket. A reference
+    that has never occurred opens nothing. The directory itself is stored by ranges of references.
     """
 
     def __init__(self, ledger: LedgerTable, path: str, codes: CashbackCodes = CASHBACK):
-        self.ledger = ledger
-        self.entries = KeyedTable(ledger.spark, path, _SCHEMA, _KEY, bucket_by="apt_trn_id")
+        entries = KeyedTable(ledger.spark, path, _SCHEMA, _KEY, bucket_by="apt_trn_id")
+        super().__init__(ledger, entries)
         self._is_original = F.expr(ACCRUAL) & (F.col("user_channel") == codes.app_channel)
 
     def load(self, rows: DataFrame, name: str) -> None:
@@ -38,27 +39,28 @@ class ReferenceDirectory:
         self.ledger.append(rows, name)
         self.catch_up()
 
-    def catch_up(self) -> None:
-        """Count the ledger's loads that have not been counted yet."""
-        counted = set(self.entries.load_names())
-        for name in self.ledger.load_names():
-            if name not in counted:
-                self.entries.upsert(self._entries_after(self.ledger.read(name)), name)
-
-    def months_of(self, references: DataFrame) -> Column:
-        """A condition on ``month_key`` for the months with an original of an ``apt_trn_id``."""
-        self.catch_up()
-        found = self.entries.read(references.select("apt_trn_id"), F.expr("originals > 0"))
-        months = found.select("month_key").distinct().collect()
-        return F.col("month_key").isin([row.month_key for row in months])
-
     def originals(self, references: DataFrame) -> DataFrame:
         """The ledger rows that a refund of any ``apt_trn_id`` in ``references`` would undo."""
-        candidates = self.ledger.read().where(self.months_of(references) & self._is_original)
+        candidates = self.rows_around(references).where(self._is_original)
         return having_key(candidates, references, ["apt_trn_id"])
 
-    def _entries_after(self, rows: DataFrame) -> DataFrame:
+    def rows_around(self, references: DataFrame, all_since: date | None = None) -> DataFrame:
+        """A part of the ledger that holds the originals of every ``apt_trn_id`` in ``references``.
+
+        From the month of ``all_since`` on, it holds their rows of every kind.
+        """
+        self.catch_up()
+        is_recent = from_month_of(all_since) if all_since else "false"
+        wanted = F.expr(f"originals > 0 OR {is_recent}")
+        found, seen = materialize_observed(
+            self.entries.read(references.select("apt_trn_id"), wanted).select(*_KEY),
+            "references",
+            months="collect_set(month_key)",
+        )
+        return self.ledger.read_around(found).where(F.col("month_key").isin(seen["months"]))
+
+    def _added_up(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
         kinds = (F.lit(True), self._is_original, F.expr(REVERSAL))
         ones = [F.when(kind, 1).otherwise(0).alias(name) for kind, name in zip(kinds, _COUNTS)]
-        counts = rows.select(*_KEY, *ones).unionByName(self.entries.read(matching=rows))
+        counts = rows.select(*_KEY, *ones).unionByName(entries)
         return counts.groupBy(*_KEY).agg(*[F.sum(name).alias(name) for name in _COUNTS])

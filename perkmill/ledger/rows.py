@@ -26,15 +26,19 @@ BOOKED_COLUMNS = (
 )
 
 
+def from_month_of(day: date) -> str:
+    """SQL for: ``month_key`` is the month of ``day`` or a later one."""
+    return f"month_key BETWEEN '{day.isoformat()[:7]}' AND '9999-12'"
+
+
 def split_at_month(ledger: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows before the month of ``day`` or without a time, and those from that month on.
 
     Of a ledger that is stored by ``month_key``, each part reads only its own months.
     """
-    start = day.replace(day=1).isoformat()
-    recent = f"tran_datetime >= timestamp_ntz'{start}'"
+    recent = f"tran_datetime >= timestamp_ntz'{day.replace(day=1)}'"
     if "month_key" in ledger.columns:
-        recent = f"month_key BETWEEN '{start[:7]}' AND '9999-12'"
+        recent = from_month_of(day)
     return ledger.where(f"({recent}) IS NOT TRUE"), ledger.where(recent)
 
 

@@ -15,7 +15,7 @@ _LEDGER_SCHEMA = f"{INPUT_SCHEMAS['cashback_ledger']}, booked_through date"
 
 
 class LedgerTable(AppendTable):
-    """Ledger rows partitioned by ``month_key``.
+    """Ledger rows partitioned by ``month_key``, in files that each hold a range of references.
 
     Reversals carry their purchase's time and so land in old months. A load adds files beside those
     already stored. ``booked_through`` comes from the journal, and lets a later retry find all rows
@@ -23,7 +23,8 @@ class LedgerTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_LEDGER_SCHEMA}, month_key string", ["month_key"])
+        schema = f"{_LEDGER_SCHEMA}, month_key string"
+        super().__init__(spark, path, schema, ["month_key"], bucket_by="apt_trn_id")
 
     def append(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ledger rows as one load. Rows without a ``row_status`` column are stored as live."""

@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from operator import le, lt
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,20 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(max(1, math.ceil(rows / size)), MAX_BUCKETS)
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, count: int) -> list[Bucket]:
-    """Write ``count`` even ranges of a text or integer ``key``; return them by their file names.
+def write_buckets(
+    rows: DataFrame, path: str, key: str, count: int, partition_by: Sequence[str] = ()
+) -> list[Bucket]:
+    """Write about ``count`` even ranges of a text or integer ``key``, and list them from ``path``.
 
     A very frequent key spans several buckets. Rows with a null key are stored but never looked up.
     """
     ranged = rows.withColumn("_row", F.monotonically_increasing_id())
-    ranged = ranged.repartitionByRange(count, key, "_row").drop("_row")
-    ranged.sortWithinPartitions(key).write.parquet(path)
-    files = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.isnotnull(key))
-    ranges = files.select("_metadata.file_name", key).groupBy("file_name")
-    return [Bucket(*row) for row in ranges.agg(F.min(key), F.max(key)).collect()]
+    ranged = ranged.repartitionByRange(count, *partition_by, key, "_row").drop("_row")
+    ranged.sortWithinPartitions(*partition_by, key).write.partitionBy(*partition_by).parquet(path)
+    file = f"substring_index(_metadata.file_path, '/', -{len(partition_by) + 1}) AS _file"
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.isnotnull(key))
+    ranges = stored.selectExpr(file, key).groupBy("_file").agg(F.min(key), F.max(key))
+    return [Bucket(unquote(file), low, high) for file, low, high in ranges.collect()]
 
 
 def buckets_holding(buckets: Sequence[Bucket], rows: DataFrame, key: str) -> list[Bucket]:

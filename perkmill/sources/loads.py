@@ -44,6 +44,11 @@ def unique_load_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+def superseded_folders(table: Folder) -> list[str]:
+    """The folders whose rows are in a merged load too, and which may be removed."""
+    return [path for path, is_current in _load_folders(table).items() if not is_current]
+
+
 class Load(NamedTuple):
     """A folder, the names of the loads in it, their number of rows, and their key ranges."""
 
@@ -56,8 +61,8 @@ class Load(NamedTuple):
 class LoadedTable(ABC):
     """The loads of a table, which are read from at most ``compact_after`` folders.
 
-    A table may have folders by ``partition_by``, or else files by ranges of ``bucket_by``, a text
-    or integer column. What is read from a table must be used before its next load.
+    A table may have folders by ``partition_by``, and files by ranges of ``bucket_by``, a text or
+    integer column. What is read from a table must be used before its next load.
     """
 
     def __init__(
@@ -86,8 +91,8 @@ class LoadedTable(ABC):
         return max((bucket.high for load in self._loads() for bucket in load.buckets), default=None)
 
     def superseded(self) -> list[str]:
-        """The folders whose rows are in a merged load too, and which may be removed."""
-        return [path for path, is_current in self._folders().items() if not is_current]
+        """The table's :func:`superseded_folders`."""
+        return superseded_folders(self.folder)
 
     @abstractmethod
     def _merged(self, paths: Sequence[str]) -> DataFrame:
@@ -134,7 +139,7 @@ class LoadedTable(ABC):
             return written, count, [Bucket("", low, high)]
         stored = self.spark.read.schema(rows.schema).parquet(written.path)
         ranged = OwnFolder(self.spark, staging, "buckets")
-        return ranged, count, write_buckets(stored, ranged.path, key, buckets)
+        return ranged, count, write_buckets(stored, ranged.path, key, buckets, self.partition_by)
 
     def _merge_newest(self, loads: list[Load]) -> None:
         """An older load is rewritten only once those after it have half its rows."""
@@ -170,7 +175,7 @@ class LoadedTable(ABC):
         return reader.parquet(*paths)
 
     def _loads(self) -> list[Load]:
-        current = [path for path, is_current in self._folders().items() if is_current]
+        current = [path for path, is_current in _load_folders(self.folder).items() if is_current]
         self._receipts = {path: self._receipts.get(path) or self._receipt(path) for path in current}
         return list(self._receipts.values())
 
@@ -179,12 +184,13 @@ class LoadedTable(ABC):
         buckets = [Bucket(f"{path}/{file}", low, high) for file, low, high in receipt["buckets"]]
         return Load(path, receipt["names"], receipt["rows"], buckets)
 
-    def _folders(self) -> dict[str, bool]:
-        """The paths of all load folders, oldest first, and whether no other replaces them."""
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names()))
-        spans = [(int(m["last"]), int(m["first"] or m["last"]), m[0]) for m in matches]
-        found, covered_from = {}, math.inf
-        for last, first, name in sorted(spans, key=lambda span: (-span[0], span[1])):
-            found[f"{self.folder.path}/{name}"] = last < covered_from
-            covered_from = min(covered_from, first)
-        return dict(reversed(found.items()))
+
+def _load_folders(table: Folder) -> dict[str, bool]:
+    """The paths of a table's load folders, oldest first, and whether no other replaces them."""
+    matches = filter(None, map(_LOAD_FOLDER.fullmatch, table.names()))
+    spans = [(int(m["last"]), int(m["first"] or m["last"]), m[0]) for m in matches]
+    found, covered_from = {}, math.inf
+    for last, first, name in sorted(spans, key=lambda span: (-span[0], span[1])):
+        found[f"{table.path}/{name}"] = last < covered_from
+        covered_from = min(covered_from, first)
+    return dict(reversed(found.items()))

@@ -141,8 +141,8 @@ def written_plans() -> Iterator[list[str]]:
 
 
 @contextmanager
-def rows_opened(prefix: str) -> Iterator[Callable[[], int]]:
-    """Tell how many rows are in the files under ``prefix`` that a block's jobs have been given."""
+def rows_opened(place: str) -> Iterator[Callable[[], int]]:
+    """Count the rows in the files that a block's jobs are given, if their path holds ``place``."""
     files, write, collect = set(), DataFrameWriter.parquet, ClassicDataFrame.collect
 
     def writing(writer, *arguments, **options):
@@ -155,7 +155,7 @@ def rows_opened(prefix: str) -> Iterator[Callable[[], int]]:
 
     with patch.object(DataFrameWriter, "parquet", writing):
         with patch.object(ClassicDataFrame, "collect", collecting):
-            yield lambda: sum(pq.read_metadata(file).num_rows for file in files if prefix in file)
+            yield lambda: sum(pq.read_metadata(file).num_rows for file in files if place in file)
 
 
 def _sort_key(row: tuple) -> list:

@@ -5,8 +5,18 @@ import pytest
 from perkmill.cashback.books import CashbackBooks
 from perkmill.ledger.rows import BOOKED_COLUMNS
 from perkmill.session import changed_settings
+from perkmill.sources.buckets import BUCKET_ROWS
 from tests.cashback_world import CARRIED_OUT, call, modelled, programme, random_log, stored
-from tests.support import Crash, arrow_table, assert_same, crash, frame, tuples, written_plans
+from tests.support import (
+    Crash,
+    arrow_table,
+    assert_same,
+    crash,
+    frame,
+    rows_opened,
+    tuples,
+    written_plans,
+)
 
 
 def test_a_run_that_crashed_after_its_journal_is_completed_and_not_repeated(spark, tmp_path):
@@ -48,7 +58,7 @@ def test_a_run_that_crashed_after_its_journal_is_completed_and_not_repeated(spar
     assert_same(answers, tuples(having("quoted", "accrued", "reversed", "retry"), *answer))
 
 
-def test_later_runs_keep_lifetime_caps_without_reading_old_months(spark, tmp_path):
+def test_later_runs_keep_lifetime_caps_without_reading_the_ledger(spark, tmp_path):
     capped = {"company_name": "KAZH", "company_product": "KAZH"}
     books = CashbackBooks(spark, str(tmp_path), programme(spark).for_many_runs())
     ledger = [stored("a", 4000, "2025-01-05", channel_type="KAZH")]
@@ -62,9 +72,25 @@ def test_later_runs_keep_lifetime_caps_without_reading_old_months(spark, tmp_pat
     assert booked == [(0, 200), (1, 200), (2, 100)]
 
     lines = [line for plan in plans for line in plan.splitlines()]
-    scans = [line for line in lines if "FileScan" in line and "/ledger/load=000000000." in line]
-    assert len(scans) == 2 and ">= 2025-09" in scans[0] and ">= 2025-10" in scans[1]
-    assert not any("report_date" in line for line in lines)
+    assert not any("/ledger/load=000000000." in line or "report_date" in line for line in lines)
+
+
+@pytest.mark.parametrize("history", [500, 5000])
+def test_what_a_run_reads_does_not_grow_with_the_ledger(spark, tmp_path, history):
+    ledger = [
+        stored(f"S{n:04}", 900, f"2025-0{8 + n % 2}-20", cli_code=f"{n // 5:03}")
+        for n in range(history)
+    ]
+    requests = [call(1, refer="S0007"), call(2, refer="S0008", is_reverse=1), call(3, amount=9000)]
+    books = CashbackBooks(spark, str(tmp_path), programme(spark))
+    with changed_settings(spark, {BUCKET_ROWS: 100}):
+        books.start_with(frame(spark, "cashback_ledger", ledger))
+        books.summarise()
+    with rows_opened(".opening/") as opened:
+        books.process(frame(spark, "cashback_requests", requests))
+    assert 0 < opened() <= 450
+    answer = ("request_id", "cashback_amount", "avl")
+    assert tuples(books.responses.read(), *answer) == tuples(modelled(requests, ledger), *answer)
 
 
 def test_a_retry_in_a_later_run_still_repeats_all_rows_of_its_refund(spark, tmp_path):
