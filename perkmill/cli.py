@@ -7,7 +7,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import get_type_hints
 
@@ -18,18 +18,24 @@ from perkmill.cashback.programme import Programme
 from perkmill.cashback.rule_impact import rule_impact
 from perkmill.catalog import named_queries
 from perkmill.config import GeoSettings
+from perkmill.ledger.directory import ReferenceDirectory
 from perkmill.ledger.exchange import pull_ledger, push_loads
 from perkmill.ledger.store import LedgerTable
 from perkmill.marks.feed import LOOK_BACK_DAYS
 from perkmill.marks.loader import PayoutLoader
 from perkmill.referrals.queries import referral_sync
+from perkmill.referrals.statements import HistoryView
 from perkmill.session import STREAM_SETTINGS, build_session, changed_settings
 from perkmill.sources.database import Database
 from perkmill.sources.files import LANDED_FORMATS, read_landed
+from perkmill.sources.folders import Folder
 from perkmill.sources.inputs import read_as, read_input
+from perkmill.sources.loads import superseded_folders
 from perkmill.sources.lookups import Lookups
 from perkmill.streaming.catalog import STREAM_JOBS
+from perkmill.streaming.ordered import OrderedStreamJob
 from perkmill.venues.enrichment import enrich_venue_files
+from perkmill.venues.intake import VenueIntake
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,6 +74,13 @@ def _book(spark: SparkSession, args: Namespace) -> None:
     book(read_as(spark, args.requests, "cashback_requests"))
 
 
+def _find_originals(spark: SparkSession, args: Namespace) -> None:
+    """Look up in the books the purchases that refunds of some references would undo."""
+    ledger = LedgerTable(spark, f"{args.books}/ledger")
+    directory = ReferenceDirectory(ledger, f"{args.books}/references")
+    directory.originals(spark.read.parquet(args.references)).write.parquet(args.output)
+
+
 def _back_test(spark: SparkSession, args: Namespace) -> None:
     """Work out what proposed rates and limits would have paid on a log of calls."""
     requests = read_as(spark, args.requests, "cashback_requests")
@@ -97,7 +110,19 @@ def _load_marks(spark: SparkSession, args: Namespace) -> None:
 
 def _sync_referrals(spark: SparkSession, args: Namespace) -> None:
     """Merge the rewards of partner referrals into the reward table."""
-    referral_sync(spark, args.data, args.run_time, args.target)
+    if args.view is None:
+        referral_sync(spark, args.data, args.run_time, args.target)
+        return
+    view = HistoryView(spark, args.data, args.target, args.view)
+    view.publish()
+    view.merge(args.run_time)
+
+
+def _load_venues(spark: SparkSession, args: Namespace) -> None:
+    """Load a CSV export of venues into a table, and its malformed records into another."""
+    settings = GeoSettings(csv_line_breaks=not args.single_lines)
+    counts = VenueIntake(spark, args.venues, args.rejects, settings).load(args.export, args.name)
+    print(f"loaded {counts.loaded} records and rejected {counts.rejected}")
 
 
 def _enrich_venues(spark: SparkSession, args: Namespace) -> None:
@@ -121,11 +146,25 @@ def _exchange_ledger(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job: continuously with --interval, or else until it has caught up."""
-    job = STREAM_JOBS[args.name].from_data(spark, args.inbox, args.folder, args.data)
+    options = {} if args.delay is None else {"delay": timedelta(seconds=args.delay)}
+    if options and args.name != "call-order":
+        raise SystemExit("only call-order takes --delay")
+    if args.reconcile and not issubclass(STREAM_JOBS[args.name], OrderedStreamJob):
+        raise SystemExit(f"{args.name} keeps no list of its files")
+    job = STREAM_JOBS[args.name].from_data(spark, args.inbox, args.folder, args.data, **options)
     job.file_format = args.format or job.file_format
     unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
     with changed_settings(spark, unset):
         job.start(args.interval, files_per_batch=args.files_per_batch).awaitTermination()
+    if args.reconcile:
+        for file, landed, processed in job.unprocessed_files().collect():
+            print(f"{file}: {processed} of {landed} rows processed")
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that it no longer reads, and that may be removed."""
+    for path in superseded_folders(Folder(spark, args.table)):
+        print(path)
 
 
 def _json_file(path: Path | None) -> dict[str, str] | None:
@@ -150,6 +189,7 @@ def _parser() -> ArgumentParser:
         "default": datetime.now(timezone.utc),
         "help": "time of the run, in UTC unless it has an offset (default: now)",
     }
+    single_lines = {"action": "store_true", "help": "no field holds a line break, so files split"}
 
     query = command("query", _query, data=data)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see: perkmill list")
@@ -166,6 +206,14 @@ def _parser() -> ArgumentParser:
     book.add_argument("--bonuses", help="Parquet files of request_id and bonus_amount")
     book.add_argument("--comments", type=Path, help="JSON file that maps statuses to texts")
 
+    command(
+        "find-originals",
+        _find_originals,
+        books="folder of the books",
+        references="Parquet files with an apt_trn_id column",
+        output="new folder for the result",
+    )
+
     command(
         "back-test",
         _back_test,
@@ -191,6 +239,17 @@ def _parser() -> ArgumentParser:
 
     sync = command("sync-referrals", _sync_referrals, data=data, target="reward table")
     sync.add_argument("--run-time", **run_time)
+    sync.add_argument("--view", help="also publish the reward history as this catalog view")
+
+    intake = command(
+        "load-venues",
+        _load_venues,
+        export="CSV files with a header",
+        name="name of this load; a name used before adds nothing",
+        venues="venue table",
+        rejects="table of malformed records",
+    )
+    intake.add_argument("--single-lines", **single_lines)
 
     enrich = command(
         "enrich-venues",
@@ -204,9 +263,7 @@ def _parser() -> ArgumentParser:
         "--save-mode", choices=["errorifexists", "overwrite"], default="errorifexists"
     )
     enrich.add_argument("--folder-length", type=int, help="split by this much of the geohash only")
-    enrich.add_argument(
-        "--single-lines", action="store_true", help="no field holds a line break, so files split"
-    )
+    enrich.add_argument("--single-lines", **single_lines)
 
     exchange = command(
         "exchange-ledger",
@@ -230,4 +287,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="time between batches, such as '1 minute'")
     stream.add_argument("--format", choices=LANDED_FORMATS, help="of the landed files")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+    stream.add_argument("--delay", type=float, help="seconds that a call may be out of order")
+    stream.add_argument("--reconcile", action="store_true", help="then list unprocessed files")
+
+    command("superseded", _superseded, table="folder of a stored table")
     return parser

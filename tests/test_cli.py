@@ -9,15 +9,17 @@ import pytest
 from perkmill.catalog import named_queries
 from perkmill.cli import main
 from perkmill.ledger.exchange import pull_ledger
+from perkmill.ledger.store import LedgerTable
 from perkmill.referrals.sql import MERGED_REWARDS
 from perkmill.referrals.sync import RewardTable
 from perkmill.sources.database import Database
 from perkmill.sources.inputs import input_path, read_input
+from perkmill.streaming.call_order import CallOrderStream
 from perkmill.streaming.marks import PayoutStream
 from perkmill.streaming.traffic import PartnerHoursStream
 from tests.cashback_world import ENTRIES, INDICATORS, call, stored
 from tests.feed_world import event
-from tests.support import assert_same, connect, data_dir, frame, tuples
+from tests.support import assert_same, connect, data_dir, frame, land, tuples
 
 
 def run(*arguments, **options):
@@ -186,3 +188,41 @@ def test_booking_takes_bonuses_and_comments(spark, tmp_path):
     answers = spark.read.parquet(str(tmp_path / "books" / "responses"))
     found = tuples(answers, "request_id", "cashback_amount", "get_json_object(j, '$.comment')")
     assert found == [(1, 57, "Thank you"), (2, 50, "Thank you"), (3, None, "Thank you")]
+
+
+def test_originals_are_found_in_the_books(spark, tmp_path):
+    ledger = frame(spark, "cashback_ledger", [stored("A", 5, "2020-01-01"), stored("B", 7)])
+    LedgerTable(spark, f"{tmp_path}/ledger").start_with(ledger)
+    land(tmp_path / "asked", "apt_trn_id string", [("A",)])
+    run("find-originals", books=tmp_path, references=tmp_path / "asked", output=tmp_path / "out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "cashback_amount") == [(5,)]
+
+
+def test_sync_referrals_publishes_a_view(spark, tmp_path):
+    run("sync-referrals", data=data_dir("sf0.001"), target=tmp_path, view="default.synced_history")
+    assert spark.newSession().table("synced_history").count() > 0
+
+
+def test_loading_venues_prints_both_counts(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("lng,lat,id,city,franchise_name\n1,2,3,X,A\n1,?,4,X,A\n")
+    tables = {"venues": tmp_path / "venues", "rejects": tmp_path / "rejects"}
+    run("load-venues", export=tmp_path / "a.csv", name="monday", **tables)
+    assert "loaded 1 records and rejected 1" in capsys.readouterr().out
+
+
+def test_call_order_takes_its_delay_and_reconciles_its_files(spark, tmp_path, capsys):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    rows = [call(1, "2025-09-24 12:00:30"), call(2, "2025-09-24 12:00:20"), call(3)]
+    for landed in (rows, rows[:1]):
+        land(inbox / "a.parquet", "cashback_requests", landed)
+        run("stream", "call-order", "--reconcile", data="", inbox=inbox, folder=folder, delay=10)
+    result = CallOrderStream(spark, str(inbox), str(folder)).result()
+    assert tuples(result, "request_id", "place") == [(1, 2), (2, 1), (3, None)]
+    assert capsys.readouterr().out.endswith("a.parquet: 3 of 1 rows processed\n")
+
+
+def test_superseded_folders_are_listed(spark, tmp_path, capsys):
+    for name in ("0.first", "1.second", "2.third", "2.from.1"):
+        (tmp_path / f"load={name}").mkdir()
+    run("superseded", table=tmp_path)
+    assert re.findall(r"load=(.*)", capsys.readouterr().out) == ["1.second", "2.third"]
