@@ -149,13 +149,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     options = {} if args.delay is None else {"delay": timedelta(seconds=args.delay)}
     if options and args.name != "call-order":
         raise SystemExit("only call-order takes --delay")
-    if args.reconcile and not issubclass(STREAM_JOBS[args.name], OrderedStreamJob):
-        raise SystemExit(f"{args.name} keeps no list of its files")
+    is_ordered = issubclass(STREAM_JOBS[args.name], OrderedStreamJob)
+    if (args.hold_back or args.flush or args.reconcile) and not is_ordered:
+        raise SystemExit(f"{args.name} takes its rows in any order and keeps no list of its files")
     job = STREAM_JOBS[args.name].from_data(spark, args.inbox, args.folder, args.data, **options)
     job.file_format = args.format or job.file_format
+    if args.hold_back:
+        job.hold_back = timedelta(seconds=args.hold_back)
     unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
     with changed_settings(spark, unset):
         job.start(args.interval, files_per_batch=args.files_per_batch).awaitTermination()
+        if args.flush:
+            job.flush()
     if args.reconcile:
         for file, landed, processed in job.unprocessed_files().collect():
             print(f"{file}: {processed} of {landed} rows processed")
@@ -288,6 +293,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--format", choices=LANDED_FORMATS, help="of the landed files")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     stream.add_argument("--delay", type=float, help="seconds that a call may be out of order")
+    stream.add_argument("--hold-back", type=float, help="seconds of newest rows to keep waiting")
+    stream.add_argument("--flush", action="store_true", help="then handle the rows held back")
     stream.add_argument("--reconcile", action="store_true", help="then list unprocessed files")
 
     command("superseded", _superseded, table="folder of a stored table")

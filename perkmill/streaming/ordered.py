@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from perkmill.plans.sizing import broadcast_if_small
+from perkmill.sources.folders import scratch_scope
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from perkmill.sources.tables import AppendTable
 from perkmill.streaming.job import StreamJob
@@ -31,14 +33,17 @@ logger = logging.getLogger(__name__)
 
 _RELEASE_SCHEMA = """
     file string, file_rows bigint, first_turn string, last_turn string, late_before string,
-    after string, through string"""
+    is_new boolean, after string, through string"""
+
+_FLUSH = "flush-"
 
 
 class Release(NamedTuple):
     """A batch releases the rows of ``file`` whose turn is beyond ``after``, up to ``through``.
 
     A turn is a text that sorts as the job's order does, and the empty one comes before all others.
-    ``late_before`` is the turn that the job had reached when it took the file.
+    ``late_before`` is the turn that the job had reached when it took the file, which ``is_new`` in
+    that batch alone.
     """
 
     file: str
@@ -46,8 +51,9 @@ class Release(NamedTuple):
     first_turn: str
     last_turn: str
     late_before: str
-    after: str
-    through: str
+    is_new: bool = True
+    after: str = ""
+    through: str = ""
 
 
 class OrderedStreamJob(StreamJob):
@@ -55,9 +61,13 @@ class OrderedStreamJob(StreamJob):
 
     A row that lands only after later ones were handled cannot be put in its place. It is handled at
     the next chance, and is also listed in ``late``. A file must stay until all its rows are out.
+
+    Where files land a little out of order, a job that is ordered by time can ``hold_back`` the rows
+    of so long before the newest one. They wait for newer rows, or for :meth:`flush`.
     """
 
     order: tuple[str, ...]
+    hold_back: timedelta | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
@@ -70,6 +80,8 @@ class OrderedStreamJob(StreamJob):
         """The landed rows, each with its ``file`` and its ``turn``."""
         rows = super().read(reader)
         types = dict(rows.dtypes)
+        if self.hold_back is not None and types[self.order[0]] == "bigint":
+            raise ValueError("only a job that is ordered by time can hold rows back")
         parts = [_sortable(name) if types[name] == "bigint" else name for name in self.order]
         return rows.selectExpr(
             "*",
@@ -77,45 +89,71 @@ class OrderedStreamJob(StreamJob):
             f"concat_ws(' ', '@', {', '.join(parts)}) AS turn",
         )
 
+    def start(
+        self,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+        files_per_batch: int | None = None,
+    ) -> StreamingQuery:
+        # Spark repeats a batch that crashed, but knows nothing of a flush.
+        if any(name.startswith(_FLUSH) for name in self.releases.load_names()[-1:]):
+            self._release_all(self.releases.load_names()[-1])
+        return super().start(interval, state_partitions, files_per_batch)
+
+    def flush(self) -> None:
+        """Catch up, then handle the rows that are held back, as when nothing more will land."""
+        self.catch_up()
+        self._release_all(f"{_FLUSH}{len(self.releases.load_names())}")
+
     def process(self, batch: DataFrame, name: str) -> None:
         if name in self.releases.load_names():
             plan = self._stored_plan(name)
         else:
-            plan = self._new_plan(batch)
-            schema = to_arrow_schema(self.releases.schema)
-            listed = pa.Table.from_pylist([release._asdict() for release in plan], schema)
-            self.releases.append(self.spark.createDataFrame(listed).coalesce(1), name)
+            plan = self._new_plan(batch, None if name.startswith(_FLUSH) else self.hold_back)
+            self._store_plan(plan, name)
         self._taken.update(release.file for release in plan)
         due = [release for release in plan if release.after < release.through]
         if any(release.first_turn < release.late_before for release in due):
             logger.warning("%s has rows that landed too late; see %s", name, self.late.folder.path)
             self.late.append(self._released(due, name).where("turn < late_before"), name)
         if due:
-            is_whole = all(not r.after and r.through == r.last_turn for r in plan)
+            is_whole = all(r.is_new and r.through == r.last_turn for r in plan)
             rows = batch if is_whole else self._released(due, name)
             self.store(conform(rows, INPUT_SCHEMAS[self.source_table]), name)
 
     def unprocessed_files(self) -> DataFrame:
-        """Each ``file`` whose ``landed_rows`` are not the ``processed_rows`` that the job recorded.
+        """Each ``file`` that is not fully processed, with ``landed_rows`` and ``processed_rows``.
 
-        Those are files that are still to come or to be finished, and any that were changed later.
+        Those are files still to come or to be finished, and any whose extent has changed since.
         """
-        landed = self.read(self.spark.read).groupBy("file").agg(F.expr("count(*) AS landed_rows"))
-        finished = self.releases.read().where("through = last_turn").select("file", "file_rows")
+        landed = _extents(self.read(self.spark.read))
+        extent = f"struct({', '.join(landed.columns)})"
+        finished = self.releases.read().where("through = last_turn")
         return (
-            landed.join(finished, "file", "left")
-            .selectExpr("file", "landed_rows", "coalesce(file_rows, 0) AS processed_rows")
-            .where("landed_rows != processed_rows")
+            landed.selectExpr("file", f"{extent} AS landed")
+            .join(finished.selectExpr("file", f"{extent} AS done"), "file", "left")
+            .where("landed IS DISTINCT FROM done")
+            .selectExpr(
+                "file", "landed.file_rows AS landed_rows", "nvl(done.file_rows, 0) processed_rows"
+            )
         )
 
-    def _new_plan(self, batch: DataFrame) -> list[Release]:
+    def _release_all(self, name: str) -> None:
+        with scratch_scope(self.spark):
+            self.process(self._rows_of([]), name)
+        self._store_plan([], f"after-{name}")
+
+    def _new_plan(self, batch: DataFrame, hold_back: timedelta | None) -> list[Release]:
         previous = [r for name in self.releases.load_names()[-1:] for r in self._stored_plan(name)]
+        held = [r for r in previous if r.through < r.last_turn]
         reached = self.releases.high_water_mark() or ""
-        extents = batch.groupBy("file").agg(F.count("*"), F.min("turn"), F.max("turn")).collect()
-        files = [Release(*extent, reached, "", "") for extent in extents]
-        files += [r._replace(after=r.through) for r in previous if r.through < r.last_turn]
+        files = [Release(*extent, late_before=reached) for extent in _extents(batch).collect()]
+        files += [release._replace(is_new=False, after=release.through) for release in held]
 
-        barrier = self._first_turn_to_come({release.file for release in files})
+        barriers = [self._first_turn_to_come({release.file for release in files})]
+        if files and hold_back is not None:
+            barriers.append(_earlier_by(hold_back, max(release.last_turn for release in files)))
+        barrier = min(filter(None, barriers), default=None)
         ends = {r.file: r.last_turn for r in files if barrier is None or r.last_turn < barrier}
         if cut := [r.file for r in files if r.file not in ends and r.first_turn < barrier]:
             before = self._rows_of(cut).where(F.col("turn") < barrier)
@@ -141,6 +179,11 @@ class OrderedStreamJob(StreamJob):
         """Spark applies this filter to its list of files, and opens no others."""
         return self.read(self.spark.read).where(F.col("file").isin(list(files)))
 
+    def _store_plan(self, plan: list[Release], name: str) -> None:
+        schema = to_arrow_schema(self.releases.schema)
+        listed = pa.Table.from_pylist([release._asdict() for release in plan], schema)
+        self.releases.append(self.spark.createDataFrame(listed).coalesce(1), name)
+
     def _stored_plan(self, name: str) -> list[Release]:
         return [Release(*row) for row in self.releases.read(name).collect()]
 
@@ -150,6 +193,21 @@ class OrderedStreamJob(StreamJob):
         return {row.file for row in self.releases.read().select("file").distinct().collect()}
 
 
+def _extents(rows: DataFrame) -> DataFrame:
+    extent = ("count(*) AS file_rows", "min(turn) AS first_turn", "max(turn) AS last_turn")
+    return rows.groupBy("file").agg(*map(F.expr, extent))
+
+
+def _earlier_by(span: timedelta, turn: str) -> str | None:
+    """The first turn of the time ``span`` before that of ``turn``; None if that has no time."""
+    time = turn.removeprefix("@").rpartition(" ")[0].strip()
+    if not time:
+        return None
+    earlier = datetime.fromisoformat(time) - span
+    # Spark writes a time without the trailing zeros of its fraction.
+    return f"@ {earlier.isoformat(' ', 'microseconds').rstrip('0').rstrip('.')}"
+
+
 def _sortable(number: str) -> str:
     """SQL for a 64-bit integer as 16 digits that sort as it does."""
     return f"lpad(hex({number} ^ shiftleft(1L, 63)), 16, '0')"

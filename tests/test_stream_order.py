@@ -16,7 +16,7 @@ from perkmill.streaming.marks import PageReceiptStream, UniqueEventStream
 from perkmill.streaming.ordered import OrderedStreamJob
 from tests.cashback_world import call, modelled, programme
 from tests.feed_world import event, page
-from tests.support import crash, frame, land, tuples
+from tests.support import Crash, crash, frame, land, tuples
 
 LIMITS = pytest.mark.parametrize("files_per_batch", [1, 2, None])
 
@@ -88,6 +88,27 @@ def test_a_repeated_batch_keeps_its_rows_and_what_lands_too_late_is_reported(job
     assert tuples(recorder.unprocessed_files(), "landed_rows", "processed_rows") == [(3, 2)]
 
 
+def test_rows_held_back_let_a_straggler_in_and_survive_a_crashed_flush(job, inbox):
+    def recorder():
+        patient = job(Recorder)
+        patient.hold_back = timedelta(seconds=20)
+        return patient
+
+    for seconds, handled in (((9, 10, 30), [9]), ((20, 40), [9, 10])):
+        rows = [call(second, f"2025-09-24 12:00:{second:02}") for second in seconds]
+        land(inbox / f"{seconds[0]}.parquet", "cashback_requests", rows)
+        recorder().catch_up()
+        assert recorder().result() == handled
+    doomed = recorder()
+    doomed.store = crash
+    with pytest.raises(Crash):
+        doomed.flush()
+    land(inbox / "last.parquet", "cashback_requests", [call(50, "2025-09-24 12:00:50")])
+    recorder().flush()
+    assert recorder().result() == [9, 10, 20, 30, 40, 50]
+    assert recorder().late.read().count() == recorder().unprocessed_files().count() == 0
+
+
 @LIMITS
 def test_a_refund_in_an_older_file_still_finds_its_purchase(spark, job, inbox, files_per_batch):
     rows = [call(number, amount=10000) for number in range(6)]
