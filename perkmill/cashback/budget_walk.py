@@ -110,7 +110,8 @@ def walk_in_slices(
         seeded = union_all([_with_earlier_amounts(rows, guesses), opening_entries(levels)])
         return walk_accounts(seeded, award, slices)
 
-    bare = sliced.select("account", "slice", "request_ts", "request_id", *step.INPUT_COLUMNS)
+    counting = sliced.where(f"priced OR NOT ({ENTRY_ORDER[-1]})")
+    bare = counting.select("account", "slice", "request_ts", "request_id", *step.INPUT_COLUMNS)
     outcome = ["account", "slice", "request_id", "cents", "filled", *step.WRITE_COUNTERS]
     walks, states = LoopState("walked"), [LoopState("guesses"), LoopState("guesses")]
     guesses = _slice_openings(start, spans).withColumn("origin_id", F.lit(None).cast("long"))
