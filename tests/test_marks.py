@@ -88,7 +88,7 @@ def test_a_crashed_load_is_repeated_without_loss_or_doubles(spark, loader, monke
     landed = pages(spark, first, page(2, event("B")), (3, "2025-09-10", "cut off"))
     store_errors = loader.errors.append
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(loader.errors, "append", lambda rows: crash(store_errors(rows)))
+        patch.setattr(loader.errors, "append", lambda *load: crash(store_errors(*load)))
         loader.load_after_cursor(landed)
     assert (loader.errors.read().count(), loader.payouts.read().count()) == (3, 0)
     assert loader.load_after_cursor(landed) == (1, 1)
