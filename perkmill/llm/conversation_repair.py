@@ -24,6 +24,7 @@ from perkmill.llm.runtime import ship_package, store
 from perkmill.llm.tasks import edit_search
 from perkmill.llm.tasks.edit_search import FINISHED, SILENT, Crossing, EditCosts
 from perkmill.llm.tasks.repair_report import COUNTS, report_conversations
+from perkmill.plans.sizing import fixed_partitions
 
 # The search recurses once per edit, within Python's limit.
 MAX_PART_ROWS = 256
@@ -160,7 +161,9 @@ def _routes(parts: DataFrame, costs: EditCosts) -> DataFrame:
         )
 
     ways = _per_row(partial(edit_search.crossings, costs=costs), _CROSSINGS)
-    outlines = parts.drop("rows").repartition("conv_id", "part")
+    # Outlines are tiny but costly, so adaptive execution must not merge them into one task.
+    tasks = fixed_partitions(parts.sparkSession)
+    outlines = parts.drop("rows").repartition(tasks, "conv_id", "part")
     return (
         outlines.select("conv_id", "part", ways("initials", "faults", "is_last").alias("ways"))
         .groupBy("conv_id")
