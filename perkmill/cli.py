@@ -181,7 +181,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
-    def command(name: str, run: Callable, **locations: str) -> ArgumentParser:
+    def command(name: str, run: Callable, /, **locations: str) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for option, meaning in locations.items():

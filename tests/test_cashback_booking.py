@@ -264,7 +264,7 @@ class TestOnTheDataFolder:
         bonuses = dict(row.values() for row in records(folder, "FROM partner_bonuses"))
 
         def granted(request, _terms):
-            return bonuses.get(request["request_id"], 0)
+            return bonuses.get(request["request_id"], Decimal(0))
 
         journal = self.expected(folder, "quote", "post", "reverse", bonus=granted)
         result = queries.cashback_partner_bonus(spark, folder)
