@@ -32,6 +32,9 @@ SHARED_SCHEMA = f"{POSTINGS_SCHEMA}, frequencies binary"
 # A shingle is worth reporting as possibly hot if this many sets of one batch hold it.
 _NOTABLE = 4
 
+# Rarer ones may still be hot in a large corpus. One of so many of their postings stands for all.
+_POSTINGS_PER_SAMPLE = 256
+
 # Shingling takes about twenty times the memory of its texts.
 _TEXT_BYTES = 2 * 2**20
 
@@ -92,16 +95,23 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 
 def census(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row per document with its node and size, and one per shingle frequent in its batch."""
+    """A row per document with its node and size, and rows that add up to shingles' frequencies.
+
+    Those are estimates. They decide what is salted and in which order, but never a link.
+    """
     for batch in text_slices(batches, _TEXT_BYTES):
         sets = shingle_sets(batch["text"], width)
         nodes = pa.array(sets.nodes, mask=sets.sizes == 0)
         yield _census_rows(
             doc_id=batch["doc_id"], text_key=batch["text_key"], node=nodes, size=sets.sizes
         )
-        shingles, frequencies = np.unique(sets.postings()[0], return_counts=True)
+        posted, holders = sets.postings()
+        shingles, frequencies = np.unique(posted, return_counts=True)
         is_notable = frequencies >= _NOTABLE
         yield _census_rows(shingle=shingles[is_notable], frequency=frequencies[is_notable])
+        sampled = posted[(posted + holders) % _POSTINGS_PER_SAMPLE == 0]
+        sampled = sampled[~is_notable[np.searchsorted(shingles, sampled)]]
+        yield _census_rows(shingle=sampled, frequency=np.full(len(sampled), _POSTINGS_PER_SAMPLE))
 
 
 def post_by_shingle(

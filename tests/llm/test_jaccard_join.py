@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from perkmill.llm.jaccard_join import (
     near_duplicate_groups,
     similar_texts,
 )
+from perkmill.llm.tasks import shingles
 from perkmill.llm.tasks.signatures import signatures
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, documents
@@ -158,3 +160,14 @@ def test_an_impossible_threshold_is_refused():
 def test_the_query_equals_brute_force(spark):
     docs = [(row["doc_id"], row["text"]) for row in plain.table("documents")]
     assert_same(queries.ngram_jaccard_join(spark, data_dir()), plain.jaccard_groups(docs, 4, 85))
+
+
+def test_boilerplate_that_is_rare_in_every_batch_is_still_counted():
+    boilerplate, estimates = " ".join(f"word{number}" for number in range(200)), Counter()
+    for batch in range(500):
+        texts = [f"{boilerplate} own{batch}.{number}" for number in range(3)]
+        rows = pa.record_batch({"doc_id": [0, 1, 2], "text_key": [0, 1, 2], "text": texts})
+        for row in pa.Table.from_batches(shingles.census([rows], 1)).to_pylist():
+            estimates[row["shingle"]] += row["frequency"] or 0
+    shared = shingles.shingle_sets(pa.array([boilerplate]), 1).shingles.tolist()
+    assert sum(estimates[shingle] for shingle in shared) / 200 == pytest.approx(1500, rel=0.2)
