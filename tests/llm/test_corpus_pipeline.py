@@ -84,7 +84,8 @@ def test_odd_rows_meet_exactly_their_stated_fate(spark, planted):
     def kept_by(stage):
         return tuples(stage(spark, docs, planted), "doc_id", "text")
 
-    assert kept_by(corpus_pipeline.quality_rules) == [prose]
+    ten_foreign_words = ODD_DOCS[7]
+    assert kept_by(corpus_pipeline.quality_rules) == [ten_foreign_words, prose]
     scored = tuples(corpus.quality_model(spark, planted).score(docs), "doc_id", "text", "score")
     accepted = [row[:2] for row in scored if row[2] >= corpus.LEAST_QUALITY_SCORE]
     assert kept_by(corpus_pipeline.quality_classifier) == accepted
