@@ -141,14 +141,17 @@ class OrderedStreamJob(StreamJob):
     def _release_all(self, name: str) -> None:
         with scratch_scope(self.spark):
             self.process(self._rows_of([]), name)
-        self._store_plan([], f"after-{name}")
+        self._store_plan(self._held(), f"after-{name}")
+
+    def _held(self) -> list[Release]:
+        """The files that the last plan left unfinished, with nothing further released."""
+        last = [r for name in self.releases.load_names()[-1:] for r in self._stored_plan(name)]
+        return [r._replace(is_new=False, after=r.through) for r in last if r.through < r.last_turn]
 
     def _new_plan(self, batch: DataFrame, hold_back: timedelta | None) -> list[Release]:
-        previous = [r for name in self.releases.load_names()[-1:] for r in self._stored_plan(name)]
-        held = [r for r in previous if r.through < r.last_turn]
         reached = self.releases.high_water_mark() or ""
         files = [Release(*extent, late_before=reached) for extent in _extents(batch).collect()]
-        files += [release._replace(is_new=False, after=release.through) for release in held]
+        files += self._held()
 
         barriers = [self._first_turn_to_come({release.file for release in files})]
         if files and hold_back is not None:

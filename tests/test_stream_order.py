@@ -109,6 +109,18 @@ def test_rows_held_back_let_a_straggler_in_and_survive_a_crashed_flush(job, inbo
     assert recorder().late.read().count() == recorder().unprocessed_files().count() == 0
 
 
+def test_rows_behind_a_file_that_lands_during_a_flush_keep_waiting(job, inbox):
+    land(inbox / "a.parquet", "cashback_requests", calls(1, 3))
+    recorder = job(Recorder)
+    recorder.hold_back = timedelta(minutes=1)
+    recorder.catch_up()
+    recorder.catch_up = lambda: land(inbox / "b.parquet", "cashback_requests", calls(2))
+    recorder.flush()
+    assert recorder.result() == [1]
+    job(Recorder).catch_up()
+    assert recorder.result() == [1, 2, 3]
+
+
 @LIMITS
 def test_a_refund_in_an_older_file_still_finds_its_purchase(spark, job, inbox, files_per_batch):
     rows = [call(number, amount=10000) for number in range(6)]
