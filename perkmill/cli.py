@@ -120,7 +120,7 @@ def _sync_referrals(spark: SparkSession, args: Namespace) -> None:
 
 def _load_venues(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export of venues into a table, and its malformed records into another."""
-    settings = GeoSettings(csv_line_breaks=not args.single_lines)
+    settings = GeoSettings(csv_line_breaks=args.line_breaks)
     counts = VenueIntake(spark, args.venues, args.rejects, settings).load(args.export, args.name)
     print(f"loaded {counts.loaded} records and rejected {counts.rejected}")
 
@@ -128,7 +128,7 @@ def _load_venues(spark: SparkSession, args: Namespace) -> None:
 def _enrich_venues(spark: SparkSession, args: Namespace) -> None:
     """Enrich venues from CSV files with weather, and store them by geohash."""
     lookups = Lookups(read_as(spark, args.lookups, "lookup_entries"))
-    settings = GeoSettings(folder_length=args.folder_length, csv_line_breaks=not args.single_lines)
+    settings = GeoSettings(folder_length=args.folder_length, csv_line_breaks=args.line_breaks)
     enrich_venue_files(
         spark, args.venues, args.weather, lookups, args.output, args.save_mode, settings
     )
@@ -194,7 +194,12 @@ def _parser() -> ArgumentParser:
         "default": datetime.now(timezone.utc),
         "help": "time of the run, in UTC unless it has an offset (default: now)",
     }
-    single_lines = {"action": "store_true", "help": "no field holds a line break, so files split"}
+    single_lines = {
+        "action": "store_const",
+        "const": False,
+        "dest": "line_breaks",
+        "help": "no field holds a line break, so large files are split without being inspected",
+    }
 
     query = command("query", _query, data=data)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see: perkmill list")

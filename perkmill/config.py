@@ -83,13 +83,13 @@ class GeoSettings:
     """Geohash length of a weather cell, and the location used when nothing better is known.
 
     With ``folder_length``, enriched venues are stored by that many leading characters of their
-    cell, which makes fewer and larger files than a folder per cell. Without ``csv_line_breaks`` in
-    its fields, a large export can be read by several tasks.
+    cell, which makes fewer and larger files than a folder per cell. Saying whether an export has
+    ``csv_line_breaks`` in its fields spares the pass over its large files that finds it out.
     """
 
     cell_length: int = 4
     folder_length: int | None = None
-    csv_line_breaks: bool = True
+    csv_line_breaks: bool | None = None
     default_latitude: float = 40.7306
     default_longitude: float = -73.9352
 

@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes that one task reads of a file that can be split."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small, and else leave it to a shuffle."""
     return F.broadcast(stored) if estimated_bytes(stored) < _SMALL_BYTES else stored

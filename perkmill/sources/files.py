@@ -11,7 +11,7 @@ from pyspark.sql.types import FractionalType, StructField, StructType
 
 from perkmill.functions.times import utc_clock
 from perkmill.plans.barriers import with_column_once
-from perkmill.plans.sizing import fixed_partitions
+from perkmill.plans.sizing import estimated_bytes, fixed_partitions, split_bytes
 from perkmill.session import changed_settings
 from perkmill.sources.folders import Folder
 from perkmill.sources.schemas import INPUT_SCHEMAS
@@ -26,6 +26,13 @@ _CSV_FORMAT = {
 
 FAULT = "_fault"
 
+# Spark spells a local path differently when it filters its list of files and when it reads one.
+FILE_PATH = "replace(_metadata.file_path, ':///', ':/')"
+
+# A line in which every quoted field ends. Reading by lines would pass over one of only blanks.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\r?\z"
+
 # Spark's cast would also take Java's spellings, such as 48d and 0x1p3.
 _FRACTION = r"(?i)\A *[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|inf|infinity|nan) *\z"
 
@@ -38,26 +45,32 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 
 def read_csv(
-    spark: SparkSession, path: str, known_columns: str | None = None, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    known_columns: str | None = None,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a file, folder or glob of CSV files that start with a header.
 
     Columns named in the schema ``known_columns`` get their declared types and further columns pass
     through as text. Without a schema, all types are inferred in an extra pass. An empty field is
-    null, while a quoted empty field is empty text. Several tasks can share a large file only if no
-    field holds ``line_breaks``.
+    null, while a quoted empty field is empty text.
+
+    Several tasks can share a large file only if no field holds ``line_breaks``. Given a schema but
+    not that answer, :func:`splittable_files` finds it for each file.
 
     A malformed record fails the job that reads it. :func:`judge_csv` lets it be set aside instead.
     """
     if known_columns is None:
-        return _csv_reader(spark, line_breaks).csv(path, inferSchema=True, mode="FAILFAST")
+        reader = _csv_reader(spark, line_breaks is not False)
+        return reader.csv(path, inferSchema=True, mode="FAILFAST")
     complaint = F.raise_error(F.concat(F.lit("malformed CSV record: "), F.to_json(FAULT)))
     judged = judge_csv(spark, path, known_columns, line_breaks)
     return judged.where(F.when(F.isnull(FAULT), True).otherwise(complaint)).drop(FAULT)
 
 
 def judge_csv(
-    spark: SparkSession, path: str, known_columns: str, line_breaks: bool = True
+    spark: SparkSession, path: str, known_columns: str, line_breaks: bool | None = None
 ) -> DataFrame:
     """Like :func:`read_csv`, with the struct ``FAULT``, which is null for a well-formed record.
 
@@ -66,14 +79,12 @@ def judge_csv(
     field is not of its type, or is empty though declared ``NOT NULL``. Such columns are null. The
     struct also has that field's ``bad_value``, the ``record`` as CSV text, and its ``file``.
     """
-    reader, declared = _csv_reader(spark, line_breaks), StructType.fromDDL(known_columns)
-    header = reader.csv(path).schema
+    header = _csv_reader(spark, line_breaks is not False).csv(path).schema
+    declared = StructType.fromDDL(known_columns)
     if missing := sorted(set(declared.names) - set(header.names)):
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     fields = {name: F.col(f"`{name}`") for name in header.names}
-    # Every field is read as text, so only a wrong shape makes Spark call a record corrupt.
-    schema = StructType(list(header)).add("_misshapen", "string")
-    records = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misshapen")
+    records = _text_records(spark, path, header, line_breaks)
 
     values = {**fields, **{column.name: _typed(fields[column.name], column) for column in declared}}
     finding = F.when(F.isnotnull("_misshapen"), F.array(F.lit("bad_shape"), F.lit(None)))
@@ -88,13 +99,28 @@ def judge_csv(
         F.coalesce(F.btrim("_misshapen", F.lit("\r\n")), rewritten).alias("record"),
         F.col("_file").alias("file"),
     )
-    located = records.select("*", F.col("_metadata.file_path").alias("_file"))
-    return with_column_once(located, FAULT, finding).select(
+    return with_column_once(records, FAULT, finding).select(
         *[F.when(F.isnull("_misshapen"), value).alias(name) for name, value in values.items()],
         F.when(F.isnotnull(FAULT), fault).alias(FAULT),
     )
 
 
+def splittable_files(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files that are too large for one task and have exactly one record per line.
+
+    This takes a parallel pass over the large files, and opens no others. A file with any doubtful
+    line, or with two kinds of line ends, is not listed, so that splitting never changes a record.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    if estimated_bytes(lines) <= split_bytes(spark):
+        return []
+    is_record, has_return = F.col("value").rlike(_WHOLE_RECORD), F.col("value").endswith("\r")
+    is_plain = F.bool_and(is_record) & (F.min(has_return) == F.max(has_return))
+    large = lines.where(F.col("_metadata.file_size") > split_bytes(spark))
+    files = large.groupBy(F.expr(f"{FILE_PATH} AS file")).agg(is_plain.alias("is_plain"))
+    return [row.file for row in files.where("is_plain").collect()]
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export ``rows`` to a new folder in the format that :func:`read_csv` reads."""
     rows.write.options(**_CSV_FORMAT).csv(path)
@@ -158,6 +184,24 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return stored.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
+def _text_records(
+    spark: SparkSession, path: str, header: StructType, line_breaks: bool | None
+) -> DataFrame:
+    """Each record's fields and ``_file``, and its text in ``_misshapen`` if they don't fit."""
+    if line_breaks is None:
+        whole = _text_records(spark, path, header, line_breaks=True)
+        if not (splittable := splittable_files(spark, path)):
+            return whole
+        by_line = _text_records(spark, path, header, line_breaks=False)
+        is_split = F.col("_file").isin(splittable)
+        return whole.where(~is_split).union(by_line.where(is_split))
+    # Every field is read as text, so only a wrong shape makes Spark call a record corrupt.
+    schema = StructType(list(header)).add("_misshapen", "string")
+    reader = _csv_reader(spark, line_breaks)
+    records = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misshapen")
+    return records.selectExpr("*", f"{FILE_PATH} AS _file")
+
+
 def _csv_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
     # Spark reads any field equal to nullValue as null, so it must be a text that no field has.
     return spark.read.options(**_CSV_FORMAT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)

@@ -3,11 +3,11 @@
 import pytest
 
 from perkmill.session import changed_settings
-from perkmill.sources.files import read_csv, write_csv
+from perkmill.sources.files import judge_csv, read_csv, splittable_files, write_csv
 from perkmill.sources.inputs import input_path, read_input
 from perkmill.sources.lookups import Lookups
 from perkmill.venues import enrichment
-from tests.support import assert_same, data_dir
+from tests.support import assert_same, data_dir, tuples
 
 
 def test_the_result_is_the_stored_folder_and_a_faulty_run_leaves_it(spark, tmp_path, monkeypatch):
@@ -30,3 +30,25 @@ def test_only_a_file_without_line_breaks_in_fields_is_split(spark, tmp_path, lin
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         rows = read_csv(spark, str(tmp_path), "id int", line_breaks)
         assert (rows.count(), rows.rdd.getNumPartitions() == 1) == (2000, line_breaks)
+
+
+def test_large_files_are_split_only_where_that_changes_no_record(spark, tmp_path):
+    # The damaged and misleading records are made up for the test.
+    plain = ["id,name", *[f'{n},"a, ""b"""' for n in range(900)], 'x7,5" pipe', "1,2,3", "8,"]
+    exports = {
+        "plain file": "\n".join([*plain, "", '9,"' + 'long ""' * 5000 + '"']),
+        "windows": "\r\n".join([*plain, ""]),
+        "small": "\n".join(plain[:5]),
+        "broken line": "\n".join([*plain, '9,"two\n10,lines"']),
+        "even quotes": "\n".join([*plain, '9","two\nlines",5"']),
+        "mixed ends": "\n".join([*plain, "9,x\r", ""]),
+        "blanks": "\n".join([*plain, "  ", ""]),
+    }
+    for name, text in exports.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        found = splittable_files(spark, str(tmp_path))
+        assert {file.rpartition("/")[2] for file in found} == {"plain%20file.csv", "windows.csv"}
+        split, whole = (judge_csv(spark, str(tmp_path), "id int", told) for told in (None, True))
+        assert tuples(split, "id", "name", "_fault.*") == tuples(whole, "id", "name", "_fault.*")
+        assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == len(exports)
