@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from perkmill.plans.sizing import broadcast_if_small
+from perkmill.sources.files import FILE_PATH
 from perkmill.sources.folders import scratch_scope
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 from perkmill.sources.tables import AppendTable
@@ -75,6 +76,7 @@ class OrderedStreamJob(StreamJob):
         self.late = AppendTable(spark, f"{folder}/late", late_schema)
         self.releases = AppendTable(spark, f"{folder}/files", _RELEASE_SCHEMA, bucket_by="through")
         self._first_turns: dict[str, str | None] = {}
+        self._listing: DataFrame | None = None
 
     def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The landed rows, each with its ``file`` and its ``turn``."""
@@ -85,7 +87,7 @@ class OrderedStreamJob(StreamJob):
         parts = [_sortable(name) if types[name] == "bigint" else name for name in self.order]
         return rows.selectExpr(
             "*",
-            "replace(_metadata.file_path, ':///', ':/') AS file",
+            f"{FILE_PATH} AS file",
             f"concat_ws(' ', '@', {', '.join(parts)}) AS turn",
         )
 
@@ -106,6 +108,7 @@ class OrderedStreamJob(StreamJob):
         self._release_all(f"{_FLUSH}{len(self.releases.load_names())}")
 
     def process(self, batch: DataFrame, name: str) -> None:
+        self._listing = None
         if name in self.releases.load_names():
             plan = self._stored_plan(name)
         else:
@@ -165,7 +168,7 @@ class OrderedStreamJob(StreamJob):
 
     def _first_turn_to_come(self, at_hand: set[str]) -> str | None:
         """The earliest turn in the landed files that are not taken yet. Each is scanned once."""
-        landed = {path.replace(":///", ":/") for path in self.read(self.spark.read).inputFiles()}
+        landed = {path.replace(":///", ":/") for path in self._landed().inputFiles()}
         to_come = landed - self._taken - at_hand
         if unknown := to_come - self._first_turns.keys():
             firsts = self._rows_of(unknown).groupBy("file").agg(F.min("turn"))
@@ -180,7 +183,13 @@ class OrderedStreamJob(StreamJob):
 
     def _rows_of(self, files: Collection[str]) -> DataFrame:
         """Spark applies this filter to its list of files, and opens no others."""
-        return self.read(self.spark.read).where(F.col("file").isin(list(files)))
+        return self._landed().where(F.col("file").isin(list(files)))
+
+    def _landed(self) -> DataFrame:
+        """The rows of the inbox, which is listed once per batch."""
+        if self._listing is None:
+            self._listing = self.read(self.spark.read)
+        return self._listing
 
     def _store_plan(self, plan: list[Release], name: str) -> None:
         schema = to_arrow_schema(self.releases.schema)

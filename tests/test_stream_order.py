@@ -2,9 +2,11 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from perkmill.plans.skew import HOT_KEY_ROWS
 from perkmill.session import changed_settings
@@ -88,6 +90,16 @@ def test_a_repeated_batch_keeps_its_rows_and_what_lands_too_late_is_reported(job
     assert tuples(recorder.unprocessed_files(), "landed_rows", "processed_rows") == [(3, 2)]
 
 
+def test_a_batch_lists_the_inbox_once(job, inbox):
+    land(inbox / "a.parquet", "cashback_requests", calls(1, 3), days_old=2)
+    land(inbox / "b.parquet", "cashback_requests", calls(2, 4), days_old=1)
+    recorder = job(Recorder)
+    with patch.object(recorder, "read", wraps=recorder.read) as read:
+        recorder.catch_up(files_per_batch=1)
+    assert sum(isinstance(use.args[0], DataFrameReader) for use in read.call_args_list) == 2
+    assert recorder.result() == [1, 2, 3, 4]
+
+
 def test_rows_held_back_let_a_straggler_in_and_survive_a_crashed_flush(job, inbox):
     def recorder():
         patient = job(Recorder)
