@@ -1,4 +1,4 @@
-"""The two kinds of stored table: one that only grows, and one with a row per key."""
+"""Stored tables: one that only grows, one of whole snapshots, and one with a row per key."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from perkmill.sources.loads import MAX_FOLDERS, LoadedTable, unique_load_name
 
 OPENING = "opening"
 
+MAX_SNAPSHOT_FOLDERS = 6
+
 # Rows in a merged folder carry the name of their load. For other rows the folder tells it.
 _LOAD_NAME = "coalesce(load_name, substring_index(load, '.', -1))"
 
@@ -73,6 +75,31 @@ class AppendTable(LoadedTable):
         return rows.selectExpr(*self.schema.names, f"{_LOAD_NAME} AS load_name")
 
 
+class SnapshotTable(AppendTable):
+    """A table in which each load is a whole state, so that only the newest two are worth keeping.
+
+    The older of them is what a batch starts from when it is repeated after a crash. The rows of
+    other loads are dropped when folders are merged, and their names are still refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, compact_after=MAX_SNAPSHOT_FOLDERS)
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """The snapshot ``name``, which must be one of those kept, or else the newest."""
+        kept = self._kept()
+        if name is not None and name not in kept:
+            raise LookupError(f"{self.folder.path} keeps no snapshot {name}")
+        return super().read(name or next(reversed(kept), None))
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
+        kept = self._kept()
+        return super()._merged(paths[-len(kept) :]).where(F.col("load_name").isin(kept))
+
+    def _kept(self) -> list[str]:
+        return self.load_names()[-2:]
+
+
 class KeyedTable(LoadedTable):
     """A table with one row per key, in which a later load replaces rows of earlier ones.
 

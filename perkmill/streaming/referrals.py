@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.config import REFERRALS, ReferralCodes
-from perkmill.operators.keyed import lacking_key, union_all
+from perkmill.operators.keyed import having_key, lacking_key, union_all
 from perkmill.plans.concurrent import run_together
-from perkmill.plans.lineage import materialize
+from perkmill.plans.lineage import materialize, materialize_observed
 from perkmill.plans.skew import skew_join
 from perkmill.referrals.records import IS_PAID, reward_txns, settled_payouts
 from perkmill.referrals.sync import RewardTable, earned_rewards, people_on
 from perkmill.sources.inputs import read_inputs
-from perkmill.sources.tables import AppendTable
+from perkmill.sources.loads import unique_load_name
+from perkmill.sources.tables import AppendTable, SnapshotTable
 from perkmill.streaming.job import StreamJob
 
 _PEOPLE_SCHEMA = "iin string, name string, cli_code string, has_client_row boolean"
-_RECORD_SCHEMA = "trn_id string, time timestamp_ntz, is_reward boolean"
+_RECORD_SCHEMA = "trn_id string, time timestamp_ntz, is_reward boolean, day int"
 _REWARD_SCHEMA = "trn_id string, invitation_date timestamp_ntz"
 _MATCH_SCHEMA = f"{_REWARD_SCHEMA}, trn_date timestamp_ntz, settled boolean"
 _REWARD_KEY = ["trn_id", "invitation_date"]
@@ -52,7 +53,7 @@ class RewardSyncStream(StreamJob):
         self.codes = codes
         self.rewards = RewardTable(spark, f"{folder}/rewards")
         self.rewards.start_with(rewards)
-        self.people = AppendTable(spark, f"{folder}/people", _PEOPLE_SCHEMA)
+        self.people = SnapshotTable(spark, f"{folder}/people", _PEOPLE_SCHEMA)
 
     @classmethod
     def static_inputs(cls, spark: SparkSession, data_dir: str) -> list:
@@ -60,14 +61,18 @@ class RewardSyncStream(StreamJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         now = self.run_time or datetime.now(timezone.utc)
-        today = people_on(self.customers, self.client_records, now.date())
-        people = self.people.read(self.people.append(today, name=str(now.date())))
-        earned = earned_rewards(batch, self.customers, people, self.codes)
+        earned = earned_rewards(batch, self.customers, self._people_on(now.date()), self.codes)
         self.rewards.merge(earned, now, within=batch.selectExpr("id AS orig_id"))
 
     def result(self) -> DataFrame:
         return self.rewards.read()
 
+    def _people_on(self, day: date) -> DataFrame:
+        if not any(name.startswith(str(day)) for name in self.people.load_names()[-1:]):
+            people = people_on(self.customers, self.client_records, day)
+            self.people.append(people, unique_load_name(str(day)))
+        return self.people.read()
+
 
 class SettlementStream(StreamJob):
     """Matches paid rewards with the payouts that settle them within ``days`` days.
@@ -75,6 +80,9 @@ class SettlementStream(StreamJob):
     A match is appended to ``decided`` at once. Any other reward is kept in ``waiting`` until a
     record of either kind shows that its time has run out, and is then appended as unsettled. There
     is no watermark: a payout that lands however late still adds its match, which overrides that.
+
+    The records ``seen`` are stored by ranges of days. A batch opens those within ``days`` of each
+    of its records, so a late one costs its own weeks and not all the time since.
     """
 
     source_table = "referral_records"
@@ -91,29 +99,27 @@ class SettlementStream(StreamJob):
         self.days = days
         self.codes = codes
         self.decided = AppendTable(spark, f"{folder}/settlements", _MATCH_SCHEMA)
-        self.waiting = AppendTable(spark, f"{folder}/waiting", _REWARD_SCHEMA)
-        self.seen = AppendTable(spark, f"{folder}/seen", _RECORD_SCHEMA)
+        self.waiting = SnapshotTable(spark, f"{folder}/waiting", _REWARD_SCHEMA)
+        self.seen = AppendTable(spark, f"{folder}/seen", _RECORD_SCHEMA, bucket_by="day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         rewards = reward_txns(rows).where(IS_PAID).selectExpr("trn_id", "invitation_date AS time")
         payouts = settled_payouts(rows, self.codes).selectExpr("trn_id", "trn_date AS time")
         both = rewards.selectExpr("*", "true AS is_reward").union(payouts.selectExpr("*", "false"))
-        return both.dropna()
+        return both.dropna().selectExpr("*", "unix_date(to_date(time)) AS day")
 
     def store(self, batch: DataFrame, name: str) -> None:
         done = self.seen.load_names()
-        first, last = batch.agg(F.min("time"), F.max("time")).first()
-        if name in done or first is None:
+        records, extent = materialize_observed(batch, "records", last="string(max(time))")
+        if name in done or extent["last"] is None:
             return
-        term = f"INTERVAL {self.days} DAYS"
-        known = self.seen.read().where(
-            f"time BETWEEN timestamp_ntz'{first}' - {term} AND timestamp_ntz'{last}' + {term}"
-        )
-        new = materialize(batch.distinct().join(known, batch.columns, "left_anti"), "records")
+        near = records.selectExpr(f"explode(sequence(day - {self.days}, day + {self.days})) AS day")
+        known = having_key(self.seen.read_around(near), records, ["trn_id"])
+        new = materialize(records.distinct().join(known, records.columns, "left_anti"), "new")
         matches = materialize(self._new_matches(new, known), "matches")
         open_rewards = union_all([_rewards(new), *map(self.waiting.read, done[-1:])])
         unmatched = materialize(lacking_key(open_rewards, matches, _REWARD_KEY), "unmatched")
-        overdue = f"invitation_date < timestamp_ntz'{last}' - {term}"
+        overdue = f"invitation_date < timestamp_ntz'{extent['last']}' - INTERVAL {self.days} DAYS"
         unsettled = unmatched.where(overdue).withColumn("settled", F.lit(False))
         run_together(
             self.spark,
