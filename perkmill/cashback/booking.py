@@ -8,6 +8,7 @@ client, and a reference that several clients share needs no special treatment.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -34,6 +35,7 @@ from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
+from perkmill.sources.lookups import Lookups
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
 
 _CALL = ("request_id", "request_ts", "kind", "unknown_partner")
@@ -107,6 +109,35 @@ def process_log(
     return _journal(answered, failed, _refused(batch))
 
 
+def book_at_two_prices(
+    requests: DataFrame, ledger: DataFrame, programme: Programme, other: Lookups
+) -> list[DataFrame]:
+    """The journal rows that a log books under ``programme``, and those under ``other`` rules.
+
+    ``programme`` must route like ``other``. Retries and refunds then come out the same under both,
+    so they are decided once, and the ledger is read once. Only the amounts are settled twice.
+    """
+    spark, changed = requests.sparkSession, replace(programme, lookups=other)
+    screened = screen(requests, programme)
+    other_terms = F.struct(*PRICE_TERMS).alias("other_terms")
+    offered = with_price_terms(screened, changed).select(*screened.columns, other_terms)
+    batch = _stage(_as_purchases(offered, programme, "other_terms"), ledger, programme.codes, None)
+    (rows, at_most, _), opening = run_together(
+        spark,
+        lambda: _decide_all(batch, programme.codes),
+        lambda: _opening(batch, ledger, programme, None),
+    )
+
+    def settled(priced: DataFrame, rules: Programme) -> DataFrame:
+        booked = priced.where(IS_BOOKED).drop("other_terms")
+        return _journal(settle(booked, at_most, opening, rules))
+
+    terms = {name: F.expr(f"nvl2(other_terms, other_terms.{name}, {name})") for name in PRICE_TERMS}
+    return run_together(
+        spark, lambda: settled(rows, programme), lambda: settled(rows.withColumns(terms), changed)
+    )
+
+
 def _decide_all(batch: _Batch, codes: CashbackCodes) -> tuple[DataFrame, int, DataFrame]:
     """The journal rows to settle, a bound on their number, and the refunds that failed."""
     postings = _decide_postings(batch, codes)
@@ -140,7 +171,7 @@ def _as_calls(screened: DataFrame, *further: str) -> DataFrame:
     return screened.selectExpr(*_CALL, "mode", "reject_reason", sent, *asked, *further)
 
 
-def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
+def _as_purchases(screened: DataFrame, programme: Programme, *further: str) -> DataFrame:
     """Calls with their price terms and the accrual they would book, its price still open."""
     app = F.lit(programme.codes.app_channel)
     return _as_calls(
@@ -153,6 +184,7 @@ def _as_purchases(screened: DataFrame, programme: Programme) -> DataFrame:
         "company_product AS product_name",
         f"CAST(NULL AS {MONEY}) AS cashback_amount",
         f"CAST(NULL AS {MONEY}) AS cashback_percent",
+        *further,
     )
 
 

@@ -17,6 +17,9 @@ from perkmill.plans.lineage import materialize
 from perkmill.sources.inputs import read_input
 from perkmill.sources.lookups import Lookups
 
+# These dictionaries decide whether a call is booked, to which channel, and in which budgets.
+_ROUTING = ("banned_product", "banned_mcc", "eco_a", "eco_b", "excluded_channel")
+
 
 class CappedLimits(NamedTuple):
     """What one client may earn from the capped partner in a day and ever; ``None`` if not set."""
@@ -64,6 +67,10 @@ class Programme:
         """The same programme with the newest snapshots picked and stored once, now."""
         return replace(self, stored_people=materialize(self.people(), "people"))
 
+    def routes_like(self, other: Lookups) -> bool:
+        """Whether ``other`` would change only what calls earn, and not where they are booked."""
+        return self.lookups.has_codes_of(other, *_ROUTING)
+
     def validate(self) -> None:
         """Fail on rule keys, snapshots or bonuses that would make a price ambiguous."""
         keyed = [

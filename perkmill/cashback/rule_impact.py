@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.cashback.booking import process_log
+from perkmill.cashback.booking import book_at_two_prices, process_log
 from perkmill.cashback.journal import booked_rows
 from perkmill.cashback.programme import Programme
 from perkmill.functions.money import total
@@ -26,19 +26,18 @@ def rule_impact(
 
     Both runs start from the same ledger. In each, the awards use up its own caps and refunds undo
     its own awards. ``changed_calls`` counts the calls whose total in the group differs.
+
+    A proposal that changes only rates and limits shares all work but the pricing with the present
+    rules. One that changes bans, eco cards or excluded channels takes a whole run of its own.
     """
-    changed = replace(present, lookups=proposed)
     present.validate()
     proposed.validate()
-
-    def booked(programme: Programme, side: str) -> DataFrame:
-        rows = booked_rows(process_log(requests.where("refer IS NOT NULL"), ledger, programme))
-        groups = [labelled(name).alias(name) for name in _GROUP]
-        return rows.select(*groups, "request_id", F.col("cashback_amount").alias(side))
-
-    sides = run_together(
-        requests.sparkSession, lambda: booked(present, "before"), lambda: booked(changed, "after")
-    )
+    journals = _journals(requests.where("refer IS NOT NULL"), ledger, present, proposed)
+    groups = [labelled(name).alias(name) for name in _GROUP]
+    sides = [
+        booked_rows(journal).select(*groups, "request_id", F.col("cashback_amount").alias(side))
+        for side, journal in zip(("before", "after"), journals)
+    ]
     return (
         union_all(sides)
         .groupBy(*_GROUP, "request_id")
@@ -52,3 +51,15 @@ def rule_impact(
             total("after - before").alias("difference"),
         )
     )
+
+
+def _journals(
+    bookings: DataFrame, ledger: DataFrame, present: Programme, proposed: Lookups
+) -> list[DataFrame]:
+    if present.routes_like(proposed):
+        return book_at_two_prices(bookings, ledger, present, proposed)
+    return run_together(
+        bookings.sparkSession,
+        lambda: process_log(bookings, ledger, present),
+        lambda: process_log(bookings, ledger, replace(present, lookups=proposed)),
+    )

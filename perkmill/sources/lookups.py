@@ -51,6 +51,14 @@ class Lookups:
         codes = self.of(kind, f"code AS {column}", f"true AS {flag}").distinct()
         return self.attach(rows, codes, column).withColumn(flag, F.isnotnull(flag))
 
+    def has_codes_of(self, other: Lookups, *kinds: str) -> bool:
+        """Whether these dictionaries list the same codes in both, whatever they say about them."""
+        ours, theirs = (
+            side.entries.where(F.col("kind").isin(*kinds)).select("kind", "code")
+            for side in (self, other)
+        )
+        return ours.exceptAll(theirs).union(theirs.exceptAll(ours)).isEmpty()
+
     def validate(self) -> None:
         """Fail if a rule dictionary holds a key twice, since joining to it would multiply rows."""
         keyed = self.entries.where("kind != 'city'").selectExpr(
