@@ -9,13 +9,14 @@ Distributed Training of Conditional Maximum Entropy Models").
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.llm.frames import attach
@@ -25,9 +26,12 @@ from perkmill.llm.tasks.chain_field import ChainField, label_texts
 from perkmill.llm.tasks.words import Lexicon, split_words, word_keys
 from perkmill.operators.keyed import top_per_key
 from perkmill.plans.sizing import spread
+from perkmill.sources.folders import Folder
 
 MAX_LANGUAGES = 256
 
+_MODEL_FILE = "languages.npz"
+
 # Labelling holds several numbers per word and language, so more languages take smaller batches.
 _TEXT_BYTES_TIMES_LANGUAGES = 2**23
 
@@ -61,6 +65,21 @@ class LanguageModel:
     languages: tuple[str, ...]
     field: ChainField
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved in the folder ``path``."""
+        with np.load(io.BytesIO(Folder(spark, path).read_file(_MODEL_FILE))) as saved:
+            lexicon = Lexicon(saved["keys"], saved["tags"])
+            field = ChainField(saved["parameters"], lexicon, int(saved["bits"]))
+            return cls(tuple(saved["languages"].tolist()), field)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in the folder ``path``, which must hold none yet."""
+        content, field = io.BytesIO(), self.field
+        arrays = {"parameters": field.parameters, "bits": field.bits, **field.lexicon._asdict()}
+        np.savez_compressed(content, languages=np.array(self.languages, str), **arrays)
+        Folder(spark, path).create_file(_MODEL_FILE, content.getvalue())
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Label all words of each row's ``text`` by forward-backward. The result is stored.
 

@@ -14,6 +14,9 @@ from perkmill.llm.tasks.words import Lexicon, Words, ranges, split_words, word_f
 UNDETERMINED = "und"
 
 _SPELLING_BYTES_AT_ONCE = 2**18
+_SEGMENT_WORDS = 512
+# Summing up a segment costs the cube of the labels per word, which soon outweighs the steps saved.
+_MOST_LABELS_FOR_SEGMENTS = 16
 _PASSAGES_PER_STEP = 96
 _PASSAGES_PER_CHAIN = 3
 _LEARNING_RATE = 0.15
@@ -45,7 +48,10 @@ class ChainField:
         for first, end in spans(sizes, _SPELLING_BYTES_AT_ONCE):
             features = word_features(words.spellings[first:end], self.lexicon, self.bits)
             scores[first:end] = self._scores(*features)
-        return forward_backward(scores[words.spelling], words.offsets, self.transitions)[0]
+        chains = scores[words.spelling], words.offsets
+        if len(self.parameters) <= _MOST_LABELS_FOR_SEGMENTS:
+            chains = cut_chains(*chains, self.transitions, _SEGMENT_WORDS)
+        return forward_backward(*chains, self.transitions)[0]
 
     def gradient(
         self, spellings: pa.Array, labels: np.ndarray, offsets: np.ndarray
@@ -128,6 +134,38 @@ def forward_backward(
     return beliefs[packed], flows * moves
 
 
+def cut_chains(
+    scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and offsets of chains of at most ``size`` words, with the same label probabilities.
+
+    Forward-backward takes a step per word of its longest chain. So long chains are cut into
+    segments, and the two passes first hop from cut to cut. What they bring from the words before
+    and behind a segment is added to the scores of its first and its last word.
+    """
+    cuts_per_chain = np.maximum(np.diff(offsets) - 1, 0) // size
+    numbers = ranges(np.ones_like(cuts_per_chain), cuts_per_chain)
+    cuts = np.repeat(offsets[:-1], cuts_per_chain) + size * numbers
+    bounds, firsts = np.union1d(offsets, cuts), np.union1d(cuts - size, cuts)
+    ends = bounds[np.searchsorted(bounds, firsts, "right")]
+
+    moves = np.exp(transitions - transitions.max(), dtype=np.float64)
+    through = _segment_weights(scores, firsts, ends - firsts, moves)
+    before, behind = np.ones((2, len(firsts), len(moves)))
+    continuing = np.searchsorted(firsts, cuts).tolist()
+    for segment in continuing:
+        message = before[segment - 1] @ through[segment - 1] @ moves
+        before[segment] = message / message.sum()
+    for segment in reversed(continuing):
+        message = moves @ (through[segment] @ behind[segment])
+        behind[segment - 1] = message / message.sum()
+
+    informed = scores.copy()
+    informed[firsts] += np.log(before)
+    informed[ends - 1] += np.log(behind)
+    return informed, bounds
+
+
 def label_texts(
     texts: pa.Array, field: ChainField, languages: Sequence[str]
 ) -> dict[str, pa.Array]:
@@ -152,3 +190,19 @@ def label_texts(
         "n_words": pa.array(counts),
         "spans": pa.ListArray.from_arrays(by_text, passages),
     }
+
+
+def _segment_weights(
+    scores: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, moves: np.ndarray
+) -> np.ndarray:
+    """The relative weight of each segment's labellings, by their first label and their last."""
+    labels = len(moves)
+    through = np.tile(np.eye(labels), (len(firsts), 1, 1))
+    for step in range(sizes.max(initial=0)):
+        going = np.flatnonzero(sizes > step)
+        here, longer = scores[firsts[going] + step], through[going]
+        if step:
+            longer = (longer.reshape(-1, labels) @ moves).reshape(longer.shape)
+        longer *= np.exp(here - here.max(axis=1, keepdims=True))[:, None]
+        through[going] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    return through

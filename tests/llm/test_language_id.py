@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perkmill.llm import corpus, queries
-from perkmill.llm.language_id import TrainingSettings, fit_language_model
-from perkmill.llm.tasks.chain_field import ChainField, forward_backward
+from perkmill.llm.language_id import LanguageModel, TrainingSettings, fit_language_model
+from perkmill.llm.tasks.chain_field import ChainField, cut_chains, forward_backward
 from perkmill.llm.tasks.words import Lexicon, split_words, word_features, word_keys
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCS, cluttered, documents
@@ -52,6 +52,17 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 40), min_size=1), st.integers(1, 12), st.sampled_from([0.1, 3, 900]))
+def test_cutting_chains_changes_no_probability(lengths, size, spread):
+    pick, offsets = np.random.default_rng(size), np.cumsum([0, *lengths])
+    scores, transitions = spread * pick.normal(size=(offsets[-1], 3)), 4 * pick.normal(size=(3, 3))
+    cut = cut_chains(scores, offsets, transitions, size)
+    assert np.diff(cut[1]).max(initial=0) <= size
+    whole = forward_backward(scores, offsets, transitions)[0]
+    assert np.allclose(forward_backward(*cut, transitions)[0], whole)
+
+
 def test_the_gradient_is_the_slope_of_the_log_likelihood():
     words, labels = split_words(pa.array(["the cat der", "hund the"])), np.array([0, 0, 1, 1, 0])
     spellings = words.spellings.take(words.spelling)
@@ -121,6 +132,13 @@ def test_odd_rows_have_their_stated_result(spark, model):
     assert (91, 80_000, "de", pytest.approx(0.75, abs=0.01)) in found
 
 
+def test_a_saved_model_labels_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    docs = corpus.read_table(spark, data_dir("sf0.001"), "documents")
+    assert tuples(loaded.identify(docs)) == tuples(model.identify(docs))
+
+
 def test_training_ignores_unusable_rows_and_how_rows_are_partitioned(spark):
     rows = [("aaa aab", "a")] * 50 + [("жук жар", "ru"), ("...", "x"), (None, "y"), ("b", None)]
     quick, table = TrainingSettings(steps=20), cluttered(spark, LABELLED, rows)
