@@ -19,7 +19,7 @@ from perkmill.llm.quality_rules import BASE_THRESHOLDS, apply_thresholds
 from perkmill.llm.runtime import store
 from perkmill.llm.token_shards import read_token_shards, write_token_shards
 from perkmill.llm.tokenizing import count_tokens
-from perkmill.llm.url_filter import ListEntry, apply_list, judge_urls, mine_rules
+from perkmill.llm.url_filter import ListEntry, MiningSettings, apply_list, judge_urls, mine_rules
 from perkmill.sources.folders import scratch_folder
 
 URL_LIST = (
@@ -72,7 +72,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict. The list labels the URLs it covers, and mined rules judge the others."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     examples = apply_list(pages, URL_LIST).selectExpr("url", "verdict = 'block' AS blocked")
-    rules = mine_rules(examples)
+    rules = mine_rules(examples, MiningSettings(min_hosts=3))
     return judge_urls(pages, URL_LIST, rules).drop("url")
 
 

@@ -42,13 +42,15 @@ class MiningSettings:
     """Which combinations of at most ``max_items`` tokens become blocking rules.
 
     A rule must hold for ``min_support`` of the blocked examples and for ``min_count`` of them, and
-    ``min_confidence`` of the examples it holds for must be blocked.
+    ``min_confidence`` of the examples it holds for must be blocked. Those must come from
+    ``min_hosts`` different hosts, so that what is wrong with one site does not condemn others.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.9
     max_items: int = 3
+    min_hosts: int = 1
 
 
 def apply_list(pages: DataFrame, entries: Sequence[ListEntry]) -> DataFrame:
@@ -78,7 +80,7 @@ def mine_rules(examples: DataFrame, settings: MiningSettings = MiningSettings())
     """
     spark = examples.sparkSession
     labelled = _with_host_and_path(examples.select("url", "blocked").dropna(subset="blocked"))
-    baskets = store(labelled.select(_tokens().alias("tokens"), "blocked"), "baskets")
+    baskets = store(labelled.select(_tokens().alias("tokens"), "blocked", "host"), "baskets")
     n_blocked = baskets.where("blocked").count()
     least = max(1, settings.min_count, math.ceil(settings.min_support * n_blocked))
     if n_blocked < least:
@@ -105,7 +107,7 @@ def mine_rules(examples: DataFrame, settings: MiningSettings = MiningSettings())
     confident = store(counted.where(F.col("confidence") >= settings.min_confidence), "confident")
     implied = _matches(confident.selectExpr("items AS tokens"), confident).where("tokens != items")
     minimal = confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti")
-    return store(minimal, "rules")
+    return _widespread(store(minimal, "rules"), baskets, settings.min_hosts)
 
 
 def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) -> DataFrame:
@@ -192,6 +194,15 @@ def _by_level(baskets: DataFrame, least: int, settings: MiningSettings) -> Itera
         )
 
 
+def _widespread(rules: DataFrame, baskets: DataFrame, min_hosts: int) -> DataFrame:
+    """The rules with blocked examples on enough hosts. No longer rule can replace one without."""
+    if min_hosts <= 1:
+        return rules
+    hosts = _matches(baskets.where("blocked"), rules).select("items", "host").distinct()
+    enough = hosts.groupBy("items").count().where(f"count >= {min_hosts}")
+    return store(rules.join(enough, "items", "left_semi"), "widespread")
+
+
 def _keeping(baskets: DataFrame, tokens: Sequence[str]) -> DataFrame:
     return baskets.withColumn("tokens", F.array_intersect(_text_array(tokens), "tokens"))
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -129,6 +129,15 @@ def test_unseen_addresses_are_judged_right_despite_odd_examples(spark):
     assert_same(judged.selectExpr("url", "verdict = 'block'"), unseen)
 
 
+def test_a_rule_needs_blocked_examples_from_several_hosts(spark):
+    rows = [("https://lone.example/es", True)] * 50
+    rows += [(f"https://{host}.example/pills", True) for host in ("a", "b", "c")]
+    rows += [(f"https://{host}.example/es", False) for host in ("d", "e")]
+    rows += [(f"https://{host}.example/books", False) for host in ("a", "b", "lone")] * 20
+    assert_same(mined_rules(spark, rows, MiningSettings(min_hosts=3)), [("path:pills", 3, 1.0)])
+    assert ("path:es", 50, 50 / 52) in tuples(mined_rules(spark, rows, MiningSettings()))
+
+
 def test_without_examples_only_the_list_blocks(spark):
     rules = mine_rules(cluttered(spark, EXAMPLES))
     pages = cluttered(spark, "url string", [("http://a.net/",), ("http://a.com/de/",)])
@@ -145,7 +154,7 @@ def test_the_query_judges_every_page_and_carries_the_list_over_to_other_hosts(sp
 
 
 def test_the_query_equals_brute_force(spark):
-    pages, seen, blocked = [], Counter(), Counter()
+    pages, seen, blocked, hosts = [], Counter(), Counter(), defaultdict(set)
     for page in plain.table("pages", "sf0.1"):
         host, path = re.match("([^/?#]*)([^?#]*)", (page["url"] or "").partition("://")[2]).groups()
         host = host.encode().lower().decode()
@@ -159,10 +168,13 @@ def test_the_query_equals_brute_force(spark):
         tokens = sorted({(part, word) for part in (0, 1) for word in words[part]})
         subsets = [items for size in (1, 2, 3) for items in combinations(tokens, size)]
         seen.update(subsets if rule else [])
-        blocked.update(subsets if verdict == "block" else [])
+        for items in subsets if verdict == "block" else []:
+            blocked[items] += 1
+            hosts[items].add(host)
         pages.append((page["page_id"], host, path, rule, verdict, subsets))
     least = max(3, 0.01 * sum(page[4] == "block" for page in pages))
     rules = {items for items in blocked if blocked[items] >= max(least, 0.9 * seen[items])}
+    rules = {items for items in rules if len(hosts[items]) >= 3}
     expected = [
         (*page, verdict or ("allow" if rules.isdisjoint(subsets) else "block"))
         for *page, verdict, subsets in pages
