@@ -85,6 +85,22 @@ def repair_conversations(
     )
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turns are numbered from 0 without gaps, across the parts of a conversation of any length, so
+    the rows can take the place of the damaged ones. An emptied conversation has no rows.
+    """
+    stored = store(parts.select("conv_id", "part", "is_whole", "turns"), "repaired")
+    whole, cut = stored.where("is_whole"), stored.where("NOT is_whole")
+    placed = with_sums_before(cut, ["conv_id"], ["part"], first_turn="size(turns)")
+    return (
+        placed.unionByName(whole.withColumn("first_turn", F.lit(0)))
+        .selectExpr("conv_id", "first_turn", "posexplode(turns) AS (place, said)")
+        .selectExpr("conv_id", "first_turn + place AS turn", "said.role", "said.text")
+    )
+
+
 def repair_report(parts: DataFrame) -> DataFrame:
     """One row per ``conv_id`` of the result of :func:`repair_conversations`; none for no rows.
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perkmill.llm.conversation_repair import repair_conversations, repair_report
+from perkmill.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from perkmill.llm.tasks import edit_search
 from perkmill.llm.tasks.edit_search import FINISHED, SILENT, EditCosts
 from tests.llm.rows import cluttered
@@ -127,8 +127,25 @@ def test_odd_rows_and_a_conversation_with_a_third_of_all_rows(spark, part_rows):
     assert_same(repair_report(parts), brute_force(rows))
 
 
+def test_repaired_turns_are_numbered_across_the_parts_of_a_conversation(spark):
+    pick = random.Random(1)
+    conversations = {
+        None: [(pick.choice(SPEAKERS), f"Turn {pick.randrange(12)}.") for _ in range(40)],
+        1: [("assistant", "Hello."), ("user", "Hi.")],
+        2: [("user", "")],
+    }
+    rows, expected = [], []
+    for conv_id, turns in conversations.items():
+        repaired = best_of_all_repairs(turns, faults_of(turns))[2]
+        rows += [(conv_id, 3 * number, *turn) for number, turn in enumerate(turns)]
+        expected += [(conv_id, number, *turn) for number, turn in enumerate(repaired)]
+    parts = repair_conversations(cluttered(spark, TURNS, rows), part_rows=4)
+    assert_same(repaired_turns(parts), expected)
+
+
 def test_no_rows_give_no_rows(spark):
-    assert repair_report(repair_conversations(cluttered(spark, TURNS))).count() == 0
+    parts = repair_conversations(cluttered(spark, TURNS))
+    assert repair_report(parts).count() == repaired_turns(parts).count() == 0
 
 
 def test_free_edits_are_refused(spark):
