@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from perkmill.llm.runtime import store
 from perkmill.plans.sizing import broadcast_if_small, fixed_partitions
 
+_BLOCK_VALUES = 2**21
+
 
 def unused_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"
 
 
+def vector_blocks(count: str, block_rows: int) -> str:
+    """SQL for the blocks that ``count`` vectors of a ``dimension`` fill. Long ones need more."""
+    return f"ceil({count} / least({block_rows}, ceil({_BLOCK_VALUES} / greatest(dimension, 1))))"
+
+
 def attach(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored table with one row per key to ``rows``; its columns replace their namesakes.
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import perkmill
 from perkmill.llm.tasks.arrays import TEXT_BYTES_AT_ONCE
-from perkmill.plans.lineage import materialize
+from perkmill.plans.lineage import LoopState, materialize
 from perkmill.session import changed_settings
-from perkmill.sources.folders import Folder, run_folder
+from perkmill.sources.folders import Folder, run_folder, scratch_folder
 
 _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -71,6 +72,26 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_next(rows: DataFrame, state: LoopState) -> DataFrame:
+    """Like :func:`store`, and remove the table that ``state`` held before."""
+    with changed_settings(rows.sparkSession, _WRITE_SETTINGS):
+        return state.store(rows)
+
+
+def store_in_waves(
+    spark: SparkSession, wave: Callable[[int], DataFrame], waves: int, label: str
+) -> DataFrame:
+    """Like :func:`store`, for a table that is computed in one or more numbered parts.
+
+    They run one after another, so the disks hold the shuffles of only one of them at a time.
+    """
+    path = scratch_folder(spark, label)
+    with changed_settings(spark, _WRITE_SETTINGS):
+        for rows in map(wave, range(waves)):
+            rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def commit_manifest(files: DataFrame, path: str) -> None:
     """Run the tasks that write a folder's files, and list what their successful attempts wrote."""
     with changed_settings(files.sparkSession, _WRITE_SETTINGS):
