@@ -4,7 +4,8 @@ After Abbas et al., "SemDeDup". Every vector lives in the cell of its nearest ce
 cells whose border is within half a link's length. Of two linked vectors that a border separates,
 one must be that near to it, so comparing each cell's residents with its residents and visitors
 finds every link. Exact copies are compared once. A large cell is split into blocks, and each task
-multiplies two of them and returns a row per linked vector, never a row per pair.
+multiplies two of them and returns a row per linked vector, never a row per pair. The tasks run in
+waves, so that the disk needed does not grow with the number of cells that a vector visits.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from perkmill.llm.frames import attach
-from perkmill.llm.runtime import ship_package, store
+from perkmill.llm.frames import attach, vector_blocks
+from perkmill.llm.runtime import ship_package, store, store_in_waves, store_next
 from perkmill.llm.tasks import cosines
 from perkmill.operators.components import connected_components
 from perkmill.plans.barriers import with_column_once
+from perkmill.plans.lineage import LoopState
 from perkmill.plans.sizing import fixed_partitions, spread
 from perkmill.plans.skew import skew_join
 
@@ -40,14 +42,16 @@ class CellSettings:
     There is a centre for every ``cell_rows`` distinct vectors of a typical label: at least
     ``least_cells``, but no more than their square root, where assigning costs as much as comparing.
     The centres are fitted on at most ``fit_rows`` vectors. Every vector is assigned, and a task
-    compares two blocks of about ``block_rows``. None of this changes the result.
+    compares two blocks of about ``block_rows``, or fewer of long vectors. A wave of tasks shuffles
+    each vector about ``copies_per_wave`` times. None of this changes the result.
     """
 
     cell_rows: int = 256
     least_cells: int = 8
     fit_rows: int = 2**17
-    block_rows: int = 1024
+    block_rows: int = 8192
     seed: int = 0
+    copies_per_wave: float = 2.0
 
 
 def embedding_groups(
@@ -67,18 +71,19 @@ def embedding_groups(
     rows = vectors.selectExpr(
         "vec_id", "label", "embedding", f"IF({_IS_COMPARABLE}, {_COPY_KEY}, NULL) AS copy_key"
     )
-    distinct = store(
+    stored_vectors = LoopState("vectors")
+    distinct = store_next(
         rows.where("copy_key IS NOT NULL")
         .groupBy("copy_key", "label", "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumns({"dimension": F.size("embedding"), "node": F.monotonically_increasing_id()}),
-        "vectors",
+        stored_vectors,
     )
-    assigned = _with_cells(distinct, threshold, settings)
-    linked = store(_link_within_cells(assigned, threshold, settings), "links")
+    assigned = store_next(_with_cells(distinct, threshold, settings), stored_vectors)
+    linked = _link_within_cells(assigned.drop("copy_key", "least_id"), threshold, settings)
     components = connected_components(linked.selectExpr("node AS source", "reached AS target"))
     nodes = (
-        distinct.join(linked.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
+        assigned.join(linked.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
         .join(components, "node", "left")
         .selectExpr(
             "copy_key",
@@ -104,12 +109,11 @@ def embedding_groups(
 def _with_cells(distinct: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
     centres, margin = _fit_centres(distinct, settings), math.sqrt(2 - 2 * threshold) / 2
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
-    rows = spread(distinct.select("node", "copies", "label", "dimension", "embedding"))
-    assigned = rows.mapInArrow(
+    rows = spread(distinct)
+    return rows.mapInArrow(
         lambda batches: cosines.assign_cells(batches, shared.value, margin),
         StructType(list(rows.schema)).add("home", "integer").add("cells", ArrayType(IntegerType())),
     )
-    return store(assigned, "cells")
 
 
 def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
@@ -142,24 +146,48 @@ def _fit_centres(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
 
 
 def _link_within_cells(assigned: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    """A cell's first blocks hold its residents. They meet all blocks; visitors meet only them."""
-    members = assigned.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy(*_CELL).agg(
-        F.expr(f"ceil(count_if(cell = home) / {settings.block_rows}) AS resident"),
-        F.expr(f"ceil(count_if(cell != home) / {settings.block_rows}) AS visiting"),
+    """A cell's first blocks hold its residents. They meet all others; visitors meet only them.
+
+    A block of residents is compared with itself where it meets the first, maybe empty, of visitors.
+    """
+    spark, members = assigned.sparkSession, assigned.withColumn("cell", F.explode("cells"))
+    counts = members.groupBy(*_CELL).agg(
+        F.expr("count_if(cell = home) AS residents"), F.expr("count_if(cell != home) AS visitors")
+    )
+    sizes = counts.where("residents > 0").selectExpr(
+        "*",
+        f"{vector_blocks('residents', settings.block_rows)} AS home_blocks",
+        f"home_blocks + {vector_blocks('greatest(visitors, 1)', settings.block_rows)} AS blocks",
     )
-    block = "IF(cell = home, pmod(hash(node), resident), resident + pmod(hash(node), visiting))"
-    others = "sequence(0, resident + IF(cell = home, visiting, 0) - 1)"
+    sizes = store(sizes, "sizes")
+    copies = "sum(residents * (blocks - 1) + visitors * home_blocks) / sum(residents)"
+    waves = math.ceil((sizes.selectExpr(copies).first()[0] or 1) / settings.copies_per_wave)
+
+    block = """IF(cell = home, pmod(hash(node), home_blocks),
+                  home_blocks + pmod(hash(node), blocks - home_blocks))"""
+    others = "array_remove(sequence(0, IF(cell = home, blocks, home_blocks) - 1), block)"
     tile = [*_CELL, "low", "high"]
-    return (
-        attach(members, store(sizes.where("resident > 0"), "sizes"), _CELL, "inner")
+    placed = (
+        attach(members, sizes, _CELL, "inner")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.explode(F.expr(others)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(fixed_partitions(assigned.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(
-            lambda rows: cosines.link_blocks(rows, threshold),
-            "node long, reached long, n_links long",
+        .selectExpr(
+            "* EXCEPT (residents, visitors, home_blocks, blocks, block, other)",
+            "block = high AS is_high",
+            "high = home_blocks AS meets_itself",
         )
     )
+
+    def wave(number: int) -> DataFrame:
+        return (
+            placed.where(F.pmod(F.xxhash64(*tile), F.lit(waves)) == number)
+            .repartition(fixed_partitions(spark), *tile)
+            .groupBy(*tile)
+            .applyInArrow(
+                lambda rows: cosines.link_blocks(rows, threshold),
+                "node long, reached long, n_links long",
+            )
+        )
+
+    return store_in_waves(spark, wave, waves, "links")

@@ -40,29 +40,39 @@ def assign_cells(
 def link_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked ``node`` of a tile, its ``n_links`` there, and the root that it has ``reached``.
 
-    Two vectors that visit each other count only in the first of their homes.
+    The lower block is compared with the one that ``is_high``, and within if it ``meets_itself``.
     """
-    node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    tile = tile.sort_by("is_high")
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right, is_link in _linked_stripes(tile, threshold):
+        n_links[left] += is_link @ copies[right]
+        n_links[right] += copies[left] @ is_link
+        ones, others = np.nonzero(is_link & (root[left, None] != root[right]))
+        joining = pa.record_batch({"row": root[left][ones], "root": root[right][others]})
+        for stars in flatten_to_stars([joining]):
+            root[stars["row"].to_numpy()] = stars["root"].to_numpy()
+        root = root[root]
+    return pa.table({"node": node, "reached": node[root], "n_links": n_links}).filter(n_links > 0)
+
+
+def _linked_stripes(tile: pa.Table, threshold: float) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """A few rows of the lower block at a time, the rows that they meet, and which pairs link.
+
+    Two vectors that visit each other link only in the first of their homes.
+    """
+    cell, meets_itself = tile["cell"][0].as_py(), tile["meets_itself"][0].as_py()
+    homes, cells = tile["home"].to_numpy(), tile["cells"].combine_chunks()
     vectors, norms = _vectors_and_norms(tile["embedding"].combine_chunks())
-    is_link = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-    if low == high:
-        is_link = np.triu(is_link, 1)
-    if is_link.any():
-        homes = tile["home"].to_numpy()[right]
-        returned = _visits_to(tile["cells"].combine_chunks().take(left), homes)
-        is_link &= ~(returned & (homes < tile["cell"][0].as_py()))
-
-    ones, others = np.nonzero(is_link)
-    ones, others = left[ones], right[others]
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, ones, copies[others])
-    np.add.at(n_links, others, copies[ones])
-    reached = node.copy()
-    for stars in flatten_to_stars([pa.record_batch({"row": ones, "root": others})]):
-        reached[stars["row"].to_numpy()] = node[stars["root"].to_numpy()]
-    return pa.table({"node": node, "reached": reached, "n_links": n_links}).filter(n_links > 0)
+    lower, step = np.sum(~tile["is_high"].to_numpy()), max(1, _SCORES_AT_ONCE // len(tile))
+    for first in range(0, lower, step):
+        left = slice(first, min(first + step, lower))
+        right = slice(first if meets_itself else lower, None)
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        is_link = np.triu(cosines >= threshold, 1) if meets_itself else cosines >= threshold
+        if is_link.any():
+            linked_earlier = _visits_to(cells[left], homes[right]) & (homes[right] < cell)
+            yield left, right, is_link & ~linked_earlier
 
 
 def _vectors_and_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

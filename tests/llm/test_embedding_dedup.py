@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from perkmill.llm import embedding_dedup, queries
 from perkmill.llm.embedding_dedup import CellSettings, embedding_groups
+from perkmill.llm.tasks import cosines
 from tests.llm import plain
 from tests.llm.rows import cluttered
 from tests.support import arrow_table, assert_same, tuples
@@ -70,6 +72,35 @@ def test_low_ranks_and_narrow_cones_keep_links_and_cells(spark, homes, dimension
     assert len(homes) == 9
 
 
+@pytest.mark.parametrize("copies_per_wave", [0.5, 100])
+def test_the_number_of_waves_changes_nothing(spark, copies_per_wave):
+    rows, settings = crowded_vectors(8), CellSettings(copies_per_wave=copies_per_wave)
+    found = embedding_groups(cluttered(spark, VECTORS, rows), 0.98, settings)
+    assert_same(found, brute_force(rows))
+
+
+@pytest.mark.parametrize("meets_itself", [False, True])
+def test_a_tile_in_thin_stripes_links_as_a_whole_one_does(monkeypatch, meets_itself):
+    pick = np.random.default_rng(0)
+    is_high = pick.random(900) < 0.5
+    tile = pa.table(
+        {
+            "node": np.arange(900),
+            "copies": pick.integers(1, 4, 900),
+            "embedding": [row[1] for row in crowded_vectors(8)],
+            "home": np.where(is_high, pick.choice([0, 2], 900), 1),
+            "cells": [[1, other] for other in pick.choice([0, 2], 900)],
+            "cell": [1] * 900,
+            "is_high": is_high,
+            "meets_itself": [meets_itself] * 900,
+        }
+    )
+    whole = cosines.link_blocks(tile, 0.98)
+    monkeypatch.setattr(cosines, "_SCORES_AT_ONCE", 7 * 900)
+    assert len(whole) > 300
+    assert cosines.link_blocks(tile, 0.98) == whole
+
+
 def test_odd_vectors_have_their_stated_result(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
