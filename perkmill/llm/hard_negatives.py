@@ -3,8 +3,8 @@
 After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (BOND). A task holds
 one block of vectors as columns and reads them in the order of an anchor's largest components. The
 least and the most that the unread columns can add rule out ever more rows, until the scores of the
-last few are exact. Every block of anchors meets every block of rows, but only the best few rows of
-each meeting are shuffled on.
+last few are exact. In each wave one block of anchors meets every block of rows, and only the best
+few rows of each meeting are shuffled on. So more anchors take more time, but no more disk.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from perkmill.llm.frames import attach
-from perkmill.llm.runtime import ship_package, store
+from perkmill.llm.frames import attach, vector_blocks
+from perkmill.llm.runtime import ship_package, store, store_in_waves
 from perkmill.llm.tasks.vertical_scan import search_tile
 from perkmill.operators.keyed import top_per_key
 from perkmill.plans.sizing import fixed_partitions
@@ -31,7 +31,7 @@ class MiningSettings:
     A negative scores from ``least_percent`` to ``most_percent`` of its positive: below that it
     teaches little, and above it is probably mislabelled. Components are multiplied by ``scale`` and
     rounded down, so that scores are whole numbers. A task meets about ``block_rows`` anchors with
-    as many rows, which changes no result.
+    as many rows, or fewer of long vectors, which changes no result.
     """
 
     positives: int = 5
@@ -108,29 +108,30 @@ def _search(
 
     Candidates agree with the anchor in the columns ``same``, and differ from it in ``other_than``.
     """
+    spark, tile = rows.sparkSession, [*same, "block"]
     sizes = rows.groupBy(*same).agg(
-        F.expr(f"ceil(count(*) / {settings.block_rows}) AS row_blocks"),
-        F.expr(f"ceil(count_if(is_anchor) / {settings.block_rows}) AS anchor_blocks"),
+        F.expr(f"{vector_blocks('count(*)', settings.block_rows)} AS blocks"),
+        F.expr(f"{vector_blocks('count_if(is_anchor)', settings.block_rows)} AS waves"),
     )
-    sizes = store(sizes.where("anchor_blocks > 0"), "sizes")
-    tile = [*same, "anchor_block", "row_block"]
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = attach(side, sizes, same, "inner").selectExpr(
-            *side.columns,
-            f"pmod(xxhash64(row), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
-        )
-        # Both sides may come from one table, and Spark can only tell new columns apart.
-        return placed.toDF(*placed.columns).repartition(fixed_partitions(rows.sparkSession), *tile)
-
+    sizes = store(sizes.where("waves > 0"), "sizes")
     found = anchors.selectExpr(
         "row", "vec_id", "windows[0] AS window", "vec_id AS found_id", "bigint(NULL) AS score"
     ).schema
-    best_of_tiles = (
-        tiled(anchors, "anchor", "row")
-        .groupBy(*tile)
-        .cogroup(tiled(rows, "row", "anchor").groupBy(*tile))
-        .applyInArrow(lambda some, block: search_tile(some, block, places, other_than), found)
-    )
-    return top_per_key(best_of_tiles, ["row", "window"], "score DESC, found_id", places)
+
+    def tiled(side: DataFrame, takes_part: str, block: str) -> GroupedData:
+        sized = attach(side, sizes, same, "inner").where(takes_part)
+        placed = sized.selectExpr(*side.columns, f"{block} AS block")
+        # Both sides may come from one table, and Spark can only tell new columns apart.
+        renamed = placed.toDF(*placed.columns)
+        return renamed.repartition(fixed_partitions(spark), *tile).groupBy(*tile)
+
+    def wave(number: int) -> DataFrame:
+        every_block = "explode(sequence(0, blocks - 1))"
+        best_of_tiles = (
+            tiled(anchors, f"pmod(xxhash64(row), waves) = {number}", every_block)
+            .cogroup(tiled(rows, f"waves > {number}", "pmod(xxhash64(row), blocks)"))
+            .applyInArrow(lambda some, block: search_tile(some, block, places, other_than), found)
+        )
+        return top_per_key(best_of_tiles, ["row", "window"], "score DESC, found_id", places)
+
+    return store_in_waves(spark, wave, sizes.agg(F.max("waves")).first()[0] or 1, "found")

@@ -101,11 +101,14 @@ def _still_possible(
 ) -> np.ndarray:
     """The live rows that may yet end in some window, and not behind ``places`` that surely will."""
     possible = np.zeros(len(sums), bool)
+    lowest, highest = int(sums.min(initial=0)), int(sums.max(initial=0))
     for low, high in windows:
         if high - low >= most_left - least_left:
             sure = sums[alive & (sums >= low - least_left) & (sums <= high - most_left)]
             if len(sure) >= places:
                 low = int(np.partition(sure, -places)[-places]) + least_left
+        if low - most_left <= lowest and highest <= high - least_left:
+            return alive
         possible |= (sums >= low - most_left) & (sums <= high - least_left)
     return alive & possible
 
