@@ -4,8 +4,9 @@ Spark finds each row's fault. The cheapest edits are then searched by iterative-
 "Depth-first iterative-deepening"), which sees only two characters per row and never a text.
 
 No task gathers more than a part of a conversation. The parts of a long one are searched side by
-side, for every state in which they could be entered and left. Those few costs per part then give
-the states on the best route, and with them the same repair as a search of the whole.
+side, for every state in which they could be entered and left. Those few costs per part are joined
+in a tree of bounded sections. That gives the states on the best route, and with them the same
+repair as a search of the whole.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from perkmill.llm.frames import attach, with_sums_before
 from perkmill.llm.runtime import ship_package, store
 from perkmill.llm.tasks import edit_search
-from perkmill.llm.tasks.edit_search import FINISHED, SILENT, Crossing, EditCosts
+from perkmill.llm.tasks.edit_search import FINISHED, SILENT, Crossing, EditCosts, Route
 from perkmill.llm.tasks.repair_report import COUNTS, report_conversations
 from perkmill.plans.sizing import fixed_partitions
 
 # The search recurses once per edit, within Python's limit.
 MAX_PART_ROWS = 256
 
+# How many parts of a conversation one task joins into a longer one.
+_SECTION_PARTS = 1024
+
 _WHITESPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
 
@@ -64,7 +68,7 @@ def repair_conversations(
     parts = _whole_conversations(attach(rows, sizes.drop("count"), ["conv_id"], "left_anti"))
     if not sizes.isEmpty():
         cut = store(_cut_conversations(attach(rows, sizes, ["conv_id"], "inner"), part_rows), "cut")
-        routed = attach(cut, store(_routes(cut, costs), "routes"), ["conv_id", "part"], "inner")
+        routed = attach(cut, _routes(_crossings(cut, costs)), ["conv_id", "part"], "inner")
         parts = parts.unionByName(routed.drop("is_last").withColumn("is_whole", F.lit(False)))
 
     search = _per_row(partial(edit_search.repair, costs=costs), _REPAIR)
@@ -163,30 +167,55 @@ def _gathered(placed: DataFrame, *further: str) -> DataFrame:
     )
 
 
-def _routes(parts: DataFrame, costs: EditCosts) -> DataFrame:
-    """The ``start`` and ``goal`` of each part on its conversation's best repair."""
-
-    def route(conversation: pa.Table) -> pa.Table:
-        ordered = conversation.sort_by("part")
-        stretches = (ordered["ways"][at].as_py() for at in reversed(range(len(ordered))))
-        states = edit_search.best_route([Crossing(**way) for way in ways] for ways in stretches)
-        return (
-            ordered.drop_columns("ways")
-            .append_column("start", pa.array(states[:-1], pa.int32()))
-            .append_column("goal", pa.array(states[1:], pa.int32()))
-        )
-
+def _crossings(parts: DataFrame, costs: EditCosts) -> DataFrame:
+    """The ``ways`` through each ``part`` of each ``conv_id``."""
     ways = _per_row(partial(edit_search.crossings, costs=costs), _CROSSINGS)
     # Outlines are tiny but costly, so adaptive execution must not merge them into one task.
     tasks = fixed_partitions(parts.sparkSession)
     outlines = parts.drop("rows").repartition(tasks, "conv_id", "part")
+    return outlines.select("conv_id", "part", ways("initials", "faults", "is_last").alias("ways"))
+
+
+def _routes(crossings: DataFrame) -> DataFrame:
+    """Store the ``start`` and ``goal`` of each part on its conversation's best repair.
+
+    Sections of parts are joined into longer parts, whose routes give each section's two ends.
+    """
+    key, stored = ["conv_id", "section"], store(crossings, "crossings")
+    parts = stored.selectExpr("*", f"part DIV {_SECTION_PARTS} AS section")
+    if parts.where("section > 0").isEmpty():
+        with_ends = parts.selectExpr("*", f"{SILENT} AS start", f"{FINISHED} AS goal")
+    else:
+        ends = _routes(parts.groupBy(*key).applyInArrow(_join_section, stored.schema))
+        with_ends = attach(parts, ends.withColumnRenamed("part", "section"), key, "inner")
+    schema = StructType([*stored.drop("ways").schema, *StructType.fromDDL("start int, goal int")])
+    return store(with_ends.groupBy(*key).applyInArrow(_route_section, schema), "routes")
+
+
+def _join_section(section: pa.Table) -> pa.Table:
+    ways = [Crossing(*route.ends, route.cost) for route in _routes_through(section)]
+    joined = pa.array([ways], section["ways"].type)
+    return pa.table(
+        {"conv_id": section["conv_id"][:1], "part": section["section"][:1], "ways": joined}
+    )
+
+
+def _route_section(section: pa.Table) -> pa.Table:
+    ends = section["start"][0].as_py(), section["goal"][0].as_py()
+    [states] = [list(route.states) for route in _routes_through(section) if route.ends == ends]
     return (
-        outlines.select("conv_id", "part", ways("initials", "faults", "is_last").alias("ways"))
-        .groupBy("conv_id")
-        .applyInArrow(route, parts.selectExpr("conv_id", "part", "0 AS start", "0 AS goal").schema)
+        section.select(["conv_id", "part"])
+        .sort_by("part")
+        .append_column("start", pa.array(states[:-1], pa.int32()))
+        .append_column("goal", pa.array(states[1:], pa.int32()))
     )
 
 
+def _routes_through(section: pa.Table) -> list[Route]:
+    stretches = section.sort_by("part")["ways"].to_pylist()
+    return edit_search.best_routes([Crossing(**way) for way in ways] for ways in stretches)
+
+
 def _per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """``function`` as a column function whose arguments travel in Arrow batches."""
     spark_type = DataType.fromDDL(result_type)

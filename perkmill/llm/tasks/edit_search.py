@@ -9,7 +9,7 @@ is a row and what has been said so far; it alone decides which role is inserted
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -48,6 +48,18 @@ class Crossing(NamedTuple):
     cost: int
 
 
+class Route(NamedTuple):
+    """A way through several stretches: the ``states`` in which it enters each and ends."""
+
+    states: bytes
+    cost: int
+
+    @property
+    def ends(self) -> tuple[int, int]:
+        """Its start and its goal."""
+        return self.states[0], self.states[-1]
+
+
 class EditSearch:
     """Searches one stretch for one goal, from any state. What has failed is remembered."""
 
@@ -151,24 +163,26 @@ def crossings(initials: str, faults: str, is_last: bool, costs: EditCosts) -> li
     return [crossing for _, crossing in sorted(found)]
 
 
-def best_route(stretches_from_the_end: Iterable[Iterable[Crossing]]) -> list[int]:
-    """The states in which the best repair of a whole conversation enters each stretch, and ends.
+def best_routes(stretches: Iterable[Sequence[Crossing]]) -> list[Route]:
+    """The best route from each start to each goal; those of one start in their repairs' order.
 
     No repair of a stretch begins with another, so of two routes that cost the same, the first
-    stretch in which they differ decides which is alphabetically first.
+    stretch in which they differ decides which is alphabetically first. The routes can therefore
+    stand as the crossings of one longer stretch.
     """
-    remaining, goals = {FINISHED: 0}, bytearray()
-    for stretch in stretches_from_the_end:
-        best = dict.fromkeys(STATES, (math.inf, FINISHED))
-        for start, goal, cost in stretch:
-            if cost + remaining[goal] < best[start][0]:
-                best[start] = cost + remaining[goal], goal
-        remaining = {start: cost for start, (cost, _) in best.items()}
-        goals.extend(goal for _, goal in best.values())
-    route = [SILENT]
-    for first in reversed(range(0, len(goals), len(STATES))):
-        route.append(goals[first + route[-1]])
-    return route
+    routes = [Route(bytes([state]), 0) for state in STATES]
+    for stretch in stretches:
+        longer = [
+            Route(route.states + bytes([goal]), route.cost + cost)
+            for route in routes
+            for start, goal, cost in stretch
+            if start == route.states[-1]
+        ]
+        best: dict[tuple[int, int], Route] = {}
+        for route in sorted(longer, key=lambda route: route.cost):
+            best.setdefault(route.ends, route)
+        routes = [route for route in longer if best[route.ends] is route]
+    return routes
 
 
 def _next_turn(state: int) -> tuple[str, int]:

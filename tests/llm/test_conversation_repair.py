@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from perkmill.llm import conversation_repair
 from perkmill.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from perkmill.llm.tasks import edit_search
-from perkmill.llm.tasks.edit_search import FINISHED, SILENT, EditCosts
+from perkmill.llm.tasks.edit_search import FINISHED, SILENT, Crossing, EditCosts
 from tests.llm.rows import cluttered
 from tests.support import assert_same, tuples
 
@@ -86,11 +87,17 @@ def test_whole_and_cut_searches_find_the_best_of_all_repairs(rows, costs, size):
     assert edit_search.repair(initials, faults, SILENT, FINISHED, costs)[:2] == expected
 
     parts = [(initials[at : at + size], faults[at : at + size]) for at in range(0, len(rows), size)]
-    ways = [edit_search.crossings(*part, at == 0, costs) for at, part in enumerate(parts[::-1])]
-    route = pairwise(edit_search.best_route(ways))
+    last = len(parts) - 1
+    ways = [edit_search.crossings(*part, at == last, costs) for at, part in enumerate(parts)]
+    [best] = [found for found in edit_search.best_routes(ways) if found.ends == (SILENT, FINISHED)]
+    route = pairwise(best.states)
     repairs = [edit_search.repair(*part, *ends, costs) for part, ends in zip(parts, route)]
     assert (sum(r.cost for r in repairs), "".join(r.audit for r in repairs)) == expected
 
+    joined = [Crossing(*found.ends, found.cost) for found in edit_search.best_routes(ways)]
+    whole = edit_search.crossings(initials, faults, True, costs)
+    assert joined == sorted(whole, key=lambda crossing: crossing.start)
+
 
 def test_a_worked_example(spark):
     said = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!")]
@@ -107,8 +114,11 @@ def test_a_worked_example(spark):
     assert tuples(report) == [(7, 2, 1, 1, 0, 4, 14, "KKDIKDR")]
 
 
-@pytest.mark.parametrize("part_rows", [3, 64])
-def test_odd_rows_and_a_conversation_with_a_third_of_all_rows(spark, part_rows):
+@pytest.mark.parametrize(("part_rows", "section_parts"), [(3, 1024), (64, 1024), (3, 5)])
+def test_odd_rows_and_a_conversation_with_a_third_of_all_rows(
+    spark, monkeypatch, part_rows, section_parts
+):
+    monkeypatch.setattr(conversation_repair, "_SECTION_PARTS", section_parts)
     pick = random.Random(0)
     roles = [*SPEAKERS * 6, "system", "tool", "admin", "", None]
     odd = [None, "", " \t\v", "Same.", "cut", "é😀?\r\n", "\u00a0", "long " * 20_000 + "."]
