@@ -31,7 +31,7 @@ from perkmill.config import CashbackCodes
 from perkmill.functions.money import MONEY
 from perkmill.ledger.directory import ReferenceDirectory
 from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL, split_at_month
-from perkmill.operators.keyed import having_key, union_all
+from perkmill.operators.keyed import having_rare_key, union_all
 from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
 from perkmill.plans.skew import skew_join
@@ -208,9 +208,9 @@ def _stage(
     if summaries:
         ledger = summaries.directory.rows_around(bookings, look_back)
     earlier, recent = split_at_month(ledger, look_back)
-    referenced = having_key(recent, bookings, ["apt_trn_id"])
+    referenced = having_rare_key(recent, bookings, ["apt_trn_id"])
     if seen["refunds"]:
-        refunded = having_key(earlier, calls.where("mode = 'reverse'"), ["apt_trn_id"])
+        refunded = having_rare_key(earlier, calls.where("mode = 'reverse'"), ["apt_trn_id"])
         referenced = referenced.unionByName(refunded)
     through = "booked_through" if "booked_through" in ledger.columns else "date(NULL)"
     stored = materialize(

@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.plans.skew import find_hot, skew_join
+from perkmill.plans.skew import find_hot, hash_as_in, skew_join
+
+# So many 64-bit words let through 1 in 80 other rows for two million keys, 1 in 5 for ten million.
+_FILTER_WORDS = 2**19
 
 
 class ConflictingKeys(ValueError):
@@ -39,6 +42,20 @@ def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def having_rare_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`having_key`, where few rows match: most of the rest are dropped unshuffled.
+
+    They are tested against a broadcast Bloom filter, whose size is bounded however many ``others``
+    there are. The exact join follows, so ``others`` is read twice.
+    """
+    key_hash = hash_as_in(rows, keys)
+    word = f"pmod({key_hash}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (32, 40))
+    present = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_match = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+    return having_key(rows.join(F.broadcast(present), may_match, "left_semi"), others, keys)
+
+
 def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A null key occurs nowhere."""
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -42,8 +42,7 @@ def skew_join(
     Only ``left`` may hold hot keys, except in an inner join, where both sides may.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    types = dict(left.dtypes)
-    key_hash = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
+    key_hash = F.expr(hash_as_in(left, keys))
     return (
         left.withColumn("_key_hash", key_hash)
         .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
@@ -51,6 +50,12 @@ def skew_join(
     )
 
 
+def hash_as_in(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of ``keys`` that agrees with that of ``rows``, also from other types."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotSplit:
     """Separate the rows of the keys that :func:`find_hot` finds."""
     is_hot, hot_rows = find_hot(rows, keys, at_most)

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmill.operators.keyed import having_key, last_per_key
+from perkmill.operators.keyed import having_key, having_rare_key, last_per_key
+from perkmill.sources.buckets import bucket_count
 from perkmill.sources.inputs import parquet_relation
 from perkmill.sources.loads import MAX_FOLDERS, LoadedTable, unique_load_name
 
@@ -138,7 +139,9 @@ class KeyedTable(LoadedTable):
         if reached is not None:
             rows = rows.where(reached)
         if matching is not None:
-            rows = having_key(rows, matching, [key for key in self.keys if key in matching.columns])
+            is_large = bucket_count(self.spark, sum(load.rows for load in self._loads())) > 1
+            having = having_rare_key if is_large else having_key
+            rows = having(rows, matching, [key for key in self.keys if key in matching.columns])
         return self._latest(rows) if len(self._loads()) > 1 else rows.select(*self.schema.names)
 
     def as_sql(self) -> str:

@@ -7,6 +7,8 @@ import json
 import math
 import os
 import time
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -158,6 +160,23 @@ def rows_opened(place: str) -> Iterator[Callable[[], int]]:
             yield lambda: sum(pq.read_metadata(file).num_rows for file in files if place in file)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that a block's jobs have ``shuffled`` and ``written`` when it ends."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def _sort_key(row: tuple) -> list:
     return [
         (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
