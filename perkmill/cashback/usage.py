@@ -99,8 +99,8 @@ def running_usage(ledger: DataFrame, programme: Programme) -> DataFrame:
         "capped_day_before": Running("IF(in_capped, cashback_amount, NULL)", "tran_day"),
         "capped_life_before": Running("IF(in_capped, cashback_amount, NULL)"),
     }
-    rows = with_budgets(attributable(ledger), programme)
-    return with_totals_before(rows, ["cli_code"], ["tran_datetime"], totals).selectExpr(
+    rows, calendar = with_budgets(attributable(ledger), programme), ["month_start", "tran_day"]
+    return with_totals_before(rows, ["cli_code"], ["tran_datetime"], totals, calendar).selectExpr(
         "cli_code",
         "tran_datetime",
         "apt_trn_id",

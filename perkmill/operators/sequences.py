@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.plans.sizing import partitions_for
 from perkmill.plans.skew import ordered_slices, skew_join, split_hot
 
 
@@ -24,17 +25,23 @@ class Running(NamedTuple):
 
 
 def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Running],
+    calendar: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per total: its sum over the key's strictly earlier rows, 0 if there are none.
 
-    Rows that tie in ``order`` do not see each other.
+    Rows that tie in ``order`` do not see each other. ``calendar`` names periods that rise with
+    ``order`` and lie within one another, the longest first. Their totals then share one sort.
     """
     cold, hot, hot_rows = split_hot(rows, keys)
-    result = _totals_by_window(cold, keys, order, totals)
+    by_key = cold.repartition(partitions_for(rows.sparkSession, cold.count()), *keys)
+    result = _totals_by_window(by_key, keys, order, totals, calendar)
     if hot is None:
         return result
-    per_step = _totals_by_slices(hot, keys, order, totals, hot_rows)
+    per_step = _totals_by_slices(hot, keys, order, totals, calendar, hot_rows)
     return result.unionByName(skew_join(hot, per_step, [*keys, *order]))
 
 
@@ -92,15 +99,23 @@ def with_maximum_before(
 
 
 def _totals_by_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Running],
+    calendar: Sequence[str] = (),
 ) -> DataFrame:
     columns = {}
     for name, (value, period) in totals.items():
-        window = _window(_scope(keys, period), order)
+        if period is None or period in calendar:
+            cut = [None, *calendar].index(period)
+            window = _window([*keys, *calendar[:cut]], [*calendar[cut:], *order])
+        else:
+            window = _window([*keys, period], order)
         through_ties = f"sum({value}) OVER ({window} RANGE UNBOUNDED PRECEDING)"
         ties = f"sum({value}) OVER ({window} RANGE CURRENT ROW)"
         columns[name] = F.expr(f"coalesce({through_ties}, 0) - coalesce({ties}, 0)")
-    return rows.repartition(*keys).withColumns(columns)
+    return rows.withColumns(columns)
 
 
 def _totals_by_slices(
@@ -108,16 +123,18 @@ def _totals_by_slices(
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Running],
+    calendar: Sequence[str],
     row_count: int,
 ) -> DataFrame:
     """The totals before each distinct key and order. Tied rows are added up first."""
     periods = list(dict.fromkeys(running.period for running in totals.values()))
-    steps = rows.groupBy(*keys, *order, *filter(None, periods)).agg(
+    steps = rows.groupBy(*keys, *order, *filter(None, dict.fromkeys([*calendar, *periods]))).agg(
         *[F.expr(f"sum({running.value}) AS _step_{name}") for name, running in totals.items()]
     )
     sliced = ordered_slices(steps, [*keys, *order], row_count)
     local = {name: Running(f"_step_{name}", running.period) for name, running in totals.items()}
-    result = _totals_by_window(sliced, [*keys, "slice"], order, local)
+    by_slice = sliced.repartitionById(partitions_for(rows.sparkSession, row_count), F.col("slice"))
+    result = _totals_by_window(by_slice, [*keys, "slice"], order, local, calendar)
     for period in periods:
         scope = _scope(keys, period)
         names = [name for name, running in totals.items() if running.period == period]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from perkmill.session import is_local
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+TASK_ROWS = "spark.perkmill.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 _SMALL_BYTES = 16 * 2**20
 
 
@@ -46,3 +51,13 @@ def fixed_partitions(spark: SparkSession) -> int:
     if is_local(spark):
         return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return shuffle_partitions(spark)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions give a task about ``spark.perkmill.taskRows`` rows to sort, or fewer.
+
+    Adaptive execution never splits the partitions of a window, and merges them by their compressed
+    size, which is a fraction of what their rows take in memory.
+    """
+    per_task = int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+    return max(fixed_partitions(spark), math.ceil(rows / per_task))

@@ -1,13 +1,16 @@
 """Booking moves no more rows than it needs to, and no task's share grows with the tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from perkmill.cashback.books import CashbackBooks
+from perkmill.cashback.usage import running_usage
 from perkmill.operators.keyed import having_rare_key
+from perkmill.plans.sizing import TASK_ROWS
 from perkmill.session import changed_settings
 from perkmill.sources.buckets import BUCKET_ROWS
 from tests.cashback_world import call, modelled, programme, stored
-from tests.support import frame, rows_moved, tuples
+from tests.support import frame, plan_of, rows_moved, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -23,6 +26,10 @@ def history(rows):
     ]
 
 
+def largest_task(rows):
+    return max(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count()))
+
+
 def test_a_batch_that_touches_every_bucket_shuffles_neither_ledger_nor_summaries(spark, tmp_path):
     ledger = history(20_000)
     refunds = [call(n, refer=f"S{n * 999:05}", is_reverse=1) for n in range(20)]
@@ -41,3 +48,10 @@ def test_rare_keys_are_matched_exactly_whatever_their_width_repeats_and_nulls(sp
     others = spark.range(0, 3_000_000, 3).selectExpr("nullif(id, 3) AS key")
     found = having_rare_key(rows, others, ["key"])
     assert tuples(found, "count(*)", "count_if(key % 3 = 0 AND key > 3)") == [(199_996, 199_996)]
+
+
+def test_running_usage_sorts_once_and_in_tasks_of_bounded_size(spark):
+    with changed_settings(spark, {TASK_ROWS: 500}):
+        usage = running_usage(frame(spark, "cashback_ledger", history(12_000)), programme(spark))
+    assert plan_of(usage).count("- Sort [") == 1
+    assert largest_task(usage) < 750
