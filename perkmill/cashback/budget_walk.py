@@ -58,7 +58,8 @@ def correct_guesses(entries: DataFrame, award: step.Award) -> DataFrame:
     guesses are right.
     """
     schema = f"account string, origin_id long, corrected {CENTS}"
-    return entries.select(*step.GUESS_COLUMNS).mapInArrow(partial(step.correct, award), schema)
+    guesses = entries.select(*step.GUESS_COLUMNS).withColumn("cents", F.col("cents").cast(CENTS))
+    return guesses.mapInArrow(partial(step.correct, award), schema)
 
 
 def walk_accounts(entries: DataFrame, award: step.Award, slices: int | None = None) -> DataFrame:

@@ -5,11 +5,14 @@
    posting for which that differs, all guesses are right by induction.
 3. From there to the end of the budget's period, its postings are walked, and return corrections.
 4. Running sums of the corrected amounts give the balances that quotes and answers need.
+
+The sums are taken in 64-bit integers where they provably fit, and in slower decimals otherwise.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +26,41 @@ from perkmill.cashback.budget_walk import (
 )
 from perkmill.cashback.programme import Programme
 from perkmill.cashback.quoting import NOMINAL_PERCENT, with_posting_award
-from perkmill.cashback.step import Award, posting_award
+from perkmill.cashback.step import TERM_CENTS, Award, posting_award
 from perkmill.cashback.usage import with_budgets
 from perkmill.functions.money import CENTS, from_cents, to_cents
 from perkmill.operators.keyed import having_key, union_all
-from perkmill.plans.lineage import materialize
+from perkmill.plans.lineage import materialize, materialize_observed
 from perkmill.plans.sizing import fixed_partitions
 from perkmill.plans.skew import find_hot
 
+# The code comes first, because Spark sorts fastest by texts that differ in their first bytes.
+_CLIENT_ACCOUNT = "cli_code || ' client'"
+
+_AMOUNTS = (*TERM_CENTS, "bonus_cents", "given_cents")
+
+
+class _Extent(NamedTuple):
+    """Bounds that hold for every account.
+
+    ``weight`` is its number of entries, where one that multiplies an amount counts so many times.
+    ``volume`` is that times its largest amount, limit or opening level.
+    """
+
+    weight: float
+    volume: float
+
+    def cents_type(self, largest_correction: float = 0) -> str:
+        """A guess adds up at most four amounts, so no level or balance reaches 16 volumes."""
+        return "bigint" if 16 * (self.volume + self.weight * largest_correction) < 2**63 else CENTS
+
 
 def opening_levels(usage: DataFrame, clients: DataFrame, programme: Programme) -> DataFrame:
     """Store the ``cents`` that a ledger's ``open_usage`` puts on each counter of ``clients``."""
     moves = (
         with_budgets(having_key(usage, clients, ["cli_code"]), programme)
         .withColumn("cents", to_cents("cashback_amount"))
-        .selectExpr("'client ' || cli_code AS account", "cents", *counters.write_counters("true"))
+        .selectExpr(f"{_CLIENT_ACCOUNT} AS account", "cents", *counters.write_counters("true"))
     )
     levels = by_counter(moves).groupBy("account", "counter").agg(F.expr("sum(cents) AS cents"))
     return materialize(levels, "opening")
@@ -55,17 +78,22 @@ def settle(rows: DataFrame, at_most: int, opening: DataFrame, programme: Program
     is_hot, hot_rows = find_hot(entries, ["account"], 2 * at_most)
     if hot_rows:
         settled.append(walk_in_slices(entries.where(is_hot), hot_rows, award, opening))
-        entries = entries.where(~is_hot)
+        entries, opening = entries.where(~is_hot), opening.where(~is_hot)
 
     dated = opening_entries(
-        opening.selectExpr("*", f"{counters.PERIOD_START} AS request_ts", "(counter, cents) opens")
+        opening.selectExpr("*", f"{counters.PERIOD_START} AS request_ts", "true AS opens")
     )
+    extent = _extent(union_all([entries, dated]), programme)
     entries = union_all([counters.with_deferred_writes(entries), dated])
-    guessed = _summed(entries.where("priced OR reports IS NOT TRUE"), programme)
+    counting = entries.where("priced OR reports IS NOT TRUE")
+    guessed = _summed(counting, programme, extent.cents_type())
     checked = with_posting_award(guessed, programme, "due")
     in_doubt = counters.in_doubt(checked, "priced AND due != guess")
-    corrections = materialize(correct_guesses(in_doubt, award), "corrections")
-    corrected = _summed(union_all([entries, corrections]), programme)
+    corrections, seen = materialize_observed(
+        correct_guesses(in_doubt, award), "corrections", largest="max(abs(double(corrected)))"
+    )
+    cents_type = extent.cents_type(seen["largest"] or 0)
+    corrected = _summed(union_all([entries, corrections]), programme, cents_type)
     settled.append(counters.with_levels_after(corrected))
 
     percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
@@ -87,7 +115,7 @@ def _entries(rows: DataFrame, programme: Programme) -> DataFrame:
         .selectExpr(
             *rows.drop("cashback_amount").columns,
             "reports",
-            "coalesce('client ' || cli_code, 'call ' || nvl(origin_id, request_id)) AS account",
+            f"coalesce({_CLIENT_ACCOUNT}, nvl(origin_id, request_id) || ' call') AS account",
             "outcome = 'accrued' AS priced",
             "IF(outcome = 'accrued', bonus_cents, nvl2(origin_id, 0, known_cents)) AS given_cents",
             *counters.read_counters(),
@@ -96,10 +124,27 @@ def _entries(rows: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def _summed(entries: DataFrame, programme: Programme) -> DataFrame:
+def _extent(entries: DataFrame, programme: Programme) -> _Extent:
+    """Accounts are measured in groups, which only loosens the bounds and shuffles few rows."""
+    limits = [str(int(limit * 100)) for limit in programme.capped_limits if limit is not None]
+    sizes = ", ".join(f"abs(double({amount}))" for amount in (*_AMOUNTS, *limits))
+    groups = entries.groupBy(F.expr("pmod(xxhash64(account), 4096)")).agg(
+        F.expr("sum(greatest(abs(factor / 100), 1)) AS weight"),
+        F.expr(f"max(greatest({sizes})) AS largest"),
+    )
+    bounds = groups.selectExpr("max(weight)", "max(weight * largest)").first()
+    return _Extent(*(bound or 0 for bound in bounds))
+
+
+def _summed(entries: DataFrame, programme: Programme, cents_type: str) -> DataFrame:
     """Add each entry's ``guess``, ``cents`` and levels before it, with one shuffle in all."""
-    by_account = entries.repartition(fixed_partitions(entries.sparkSession), "account").selectExpr(
-        "*", "map_from_entries(collect_list(opens) OVER (PARTITION BY account)) AS _opening"
+    amounts = [name for name in (*_AMOUNTS, "corrected") if name in entries.columns]
+    levels = "collect_list(IF(opens, (general_counter, given_cents), NULL))"
+    by_account = (
+        entries.withColumns({name: F.col(name).cast(cents_type) for name in amounts})
+        .repartition(fixed_partitions(entries.sparkSession), "account")
+        .sortWithinPartitions("account", "origin_id")
+        .selectExpr("*", f"map_from_entries({levels} OVER (PARTITION BY account)) AS _opening")
     )
     at_opening = by_account.selectExpr(
         "* EXCEPT (opens, _opening)",
@@ -110,9 +155,12 @@ def _summed(entries: DataFrame, programme: Programme) -> DataFrame:
     origin_cents = f"max(IF(priced, guess + given_cents, NULL)) {of_origin}"
     if "corrected" in entries.columns:
         origin_cents = f"coalesce(max(corrected) {of_origin}, {origin_cents})"
-    cents = f"IF(origin_id IS NULL, given_cents, round({origin_cents} * factor * 0.01))"
+    share = f"round(CAST({origin_cents} AS {CENTS}) * factor * 0.01)"
+    cents = f"""CASE WHEN origin_id IS NULL THEN given_cents
+                     WHEN factor = 100 THEN CAST({origin_cents} AS {cents_type})
+                     ELSE CAST({share} AS {cents_type}) END"""
     guessed = with_posting_award(at_opening, programme, "guess")
-    return counters.with_levels_before(guessed.selectExpr("*", f"CAST({cents} AS {CENTS}) cents"))
+    return counters.with_levels_before(guessed.selectExpr("*", f"{cents} AS cents"))
 
 
 def _award(programme: Programme) -> Award:

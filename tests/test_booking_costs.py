@@ -1,8 +1,13 @@
 """Booking moves no more rows than it needs to, and no task's share grows with the tables."""
 
+import re
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from perkmill.cashback import counters
+from perkmill.cashback.booking import process_log
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.usage import running_usage
 from perkmill.operators.keyed import having_rare_key
@@ -55,3 +60,31 @@ def test_running_usage_sorts_once_and_in_tasks_of_bounded_size(spark):
         usage = running_usage(frame(spark, "cashback_ledger", history(12_000)), programme(spark))
     assert plan_of(usage).count("- Sort [") == 1
     assert largest_task(usage) < 750
+
+
+@pytest.mark.parametrize(
+    ("cashback", "refunded", "summed_as"),
+    [
+        (150, 1000, "bigint"),
+        (Decimal("4e15"), 3000, "decimal(30,0)"),
+        (Decimal("4e9"), Decimal("-3e9"), "decimal(30,0)"),
+    ],
+)
+def test_cents_are_summed_in_64_bits_unless_they_could_overflow(
+    spark, monkeypatch, cashback, refunded, summed_as
+):
+    types, summed = set(), counters.with_levels_before
+
+    def watched(entries):
+        types.add(dict(entries.dtypes)["cents"])
+        return summed(entries)
+
+    monkeypatch.setattr(counters, "with_levels_before", watched)
+    ledger = [stored("A", cashback, "2025-09-01")]
+    requests = [*(call(n, refer="A", amount=refunded, is_reverse=1) for n in range(30)), call(30)]
+    inputs = frame(spark, "cashback_requests", requests), frame(spark, "cashback_ledger", ledger)
+    journal = process_log(*inputs, programme(spark))
+    assert types == {summed_as}
+    assert len(re.findall(r"Sort \[account", plan_of(journal))) == 2
+    answer = ("request_id", "cashback_amount", "avl")
+    assert tuples(journal, *answer) == tuples(modelled(requests, ledger), *answer)
