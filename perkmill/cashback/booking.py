@@ -34,6 +34,7 @@ from perkmill.ledger.rows import ACCRUAL, BOOKED_COLUMNS, REVERSAL, split_at_mon
 from perkmill.operators.keyed import having_rare_key, union_all
 from perkmill.plans.concurrent import run_together
 from perkmill.plans.lineage import materialize, materialize_counted, materialize_observed
+from perkmill.plans.sizing import broadcast_if_few
 from perkmill.plans.skew import skew_join
 from perkmill.sources.lookups import Lookups
 from perkmill.sources.schemas import INPUT_SCHEMAS, conform
@@ -254,7 +255,7 @@ def _to_price(batch: _Batch, retries: DataFrame) -> DataFrame:
     """The quotes, and the postings that are no retries."""
     return (
         batch.calls.where("mode IN ('quote', 'post')")
-        .join(retries.select("request_id"), "request_id", "left_anti")
+        .join(broadcast_if_few(retries.select("request_id")), "request_id", "left_anti")
         .selectExpr(
             "* EXCEPT (mode, reject_reason, sent)",
             "IF(mode = 'post', 'accrued', 'quoted') AS outcome",

@@ -31,7 +31,7 @@ from perkmill.cashback.usage import with_budgets
 from perkmill.functions.money import CENTS, from_cents, to_cents
 from perkmill.operators.keyed import having_key, union_all
 from perkmill.plans.lineage import materialize, materialize_observed
-from perkmill.plans.sizing import fixed_partitions
+from perkmill.plans.sizing import partitions_for
 from perkmill.plans.skew import find_hot
 
 # The code comes first, because Spark sorts fastest by texts that differ in their first bytes.
@@ -41,12 +41,13 @@ _AMOUNTS = (*TERM_CENTS, "bonus_cents", "given_cents")
 
 
 class _Extent(NamedTuple):
-    """Bounds that hold for every account.
+    """The number of ``entries``, and bounds that hold for every account.
 
     ``weight`` is its number of entries, where one that multiplies an amount counts so many times.
     ``volume`` is that times its largest amount, limit or opening level.
     """
 
+    entries: int
     weight: float
     volume: float
 
@@ -85,15 +86,16 @@ def settle(rows: DataFrame, at_most: int, opening: DataFrame, programme: Program
     )
     extent = _extent(union_all([entries, dated]), programme)
     entries = union_all([counters.with_deferred_writes(entries), dated])
+    tasks = partitions_for(rows.sparkSession, extent.entries)
     counting = entries.where("priced OR reports IS NOT TRUE")
-    guessed = _summed(counting, programme, extent.cents_type())
+    guessed = _summed(counting, programme, extent.cents_type(), tasks)
     checked = with_posting_award(guessed, programme, "due")
     in_doubt = counters.in_doubt(checked, "priced AND due != guess")
     corrections, seen = materialize_observed(
         correct_guesses(in_doubt, award), "corrections", largest="max(abs(double(corrected)))"
     )
     cents_type = extent.cents_type(seen["largest"] or 0)
-    corrected = _summed(union_all([entries, corrections]), programme, cents_type)
+    corrected = _summed(union_all([entries, corrections]), programme, cents_type, tasks)
     settled.append(counters.with_levels_after(corrected))
 
     percent = f"IF(priced OR outcome = 'quoted', {NOMINAL_PERCENT}, cashback_percent)"
@@ -129,20 +131,21 @@ def _extent(entries: DataFrame, programme: Programme) -> _Extent:
     limits = [str(int(limit * 100)) for limit in programme.capped_limits if limit is not None]
     sizes = ", ".join(f"abs(double({amount}))" for amount in (*_AMOUNTS, *limits))
     groups = entries.groupBy(F.expr("pmod(xxhash64(account), 4096)")).agg(
+        F.expr("count(*) AS entries"),
         F.expr("sum(greatest(abs(factor / 100), 1)) AS weight"),
         F.expr(f"max(greatest({sizes})) AS largest"),
     )
-    bounds = groups.selectExpr("max(weight)", "max(weight * largest)").first()
+    bounds = groups.selectExpr("sum(entries)", "max(weight)", "max(weight * largest)").first()
     return _Extent(*(bound or 0 for bound in bounds))
 
 
-def _summed(entries: DataFrame, programme: Programme, cents_type: str) -> DataFrame:
+def _summed(entries: DataFrame, programme: Programme, cents_type: str, tasks: int) -> DataFrame:
     """Add each entry's ``guess``, ``cents`` and levels before it, with one shuffle in all."""
     amounts = [name for name in (*_AMOUNTS, "corrected") if name in entries.columns]
     levels = "collect_list(IF(opens, (general_counter, given_cents), NULL))"
     by_account = (
         entries.withColumns({name: F.col(name).cast(cents_type) for name in amounts})
-        .repartition(fixed_partitions(entries.sparkSession), "account")
+        .repartition(tasks, "account")
         .sortWithinPartitions("account", "origin_id")
         .selectExpr("*", f"map_from_entries({levels} OVER (PARTITION BY account)) AS _opening")
     )

@@ -15,6 +15,7 @@ TASK_ROWS = "spark.perkmill.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 _SMALL_BYTES = 16 * 2**20
+_FEW_IDS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,6 +33,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if estimated_bytes(stored) < _SMALL_BYTES else stored
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count a stored column of numbers, and mark it for broadcast if they are few."""
+    return F.broadcast(ids) if ids.count() <= _FEW_IDS else ids
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input, ahead of costly work per row.
 

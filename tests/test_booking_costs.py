@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.cashback import counters
-from perkmill.cashback.booking import process_log
+from perkmill.cashback.booking import post_purchases, process_log
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.usage import running_usage
 from perkmill.operators.keyed import having_rare_key
@@ -88,3 +88,15 @@ def test_cents_are_summed_in_64_bits_unless_they_could_overflow(
     assert len(re.findall(r"Sort \[account", plan_of(journal))) == 2
     answer = ("request_id", "cashback_amount", "avl")
     assert tuples(journal, *answer) == tuples(modelled(requests, ledger), *answer)
+
+
+def test_calls_are_priced_with_one_shuffle_and_in_tasks_of_bounded_size(spark):
+    requests = [call(n, iin="nobody", refer=f"R{n % 7990}") for n in range(8000)]
+    rules = programme(spark, bonus=frame(spark, "partner_bonuses", [(1, 5), (7999, 7)]))
+    inputs = frame(spark, "cashback_requests", requests), frame(spark, "cashback_ledger")
+    with changed_settings(spark, {TASK_ROWS: 400}):
+        accruals = post_purchases(*inputs, rules).where("outcome = 'accrued'")
+    with rows_moved(spark) as moved:
+        assert sum(amount for (amount,) in tuples(accruals, "cashback_amount")) == 5
+    assert moved["shuffled"] == 7990
+    assert largest_task(accruals) < 600
