@@ -28,9 +28,18 @@ class LedgerTable(AppendTable):
 
     def append(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ledger rows as one load. Rows without a ``row_status`` column are stored as live."""
-        month = F.coalesce(month_key("tran_datetime"), F.lit(UNDATED))
-        return super().append(conform(rows, _LEDGER_SCHEMA).withColumn("month_key", month), name)
+        return super().append(_with_month(rows), name)
 
     def start_with(self, rows: DataFrame) -> None:
-        """Store the ledger as it was kept so far, unless that has been done."""
-        self.append(rows, OPENING)
+        """Store the ledger as it was kept so far, unless that has been done.
+
+        Files can be read again, so their rows are counted first and go straight to their buckets.
+        Any other source, such as a database, is read only once.
+        """
+        if OPENING not in self.load_names():
+            self._commit(_with_month(rows), OPENING, rows.count() if rows.inputFiles() else None)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    month = F.coalesce(month_key("tran_datetime"), F.lit(UNDATED))
+    return conform(rows, _LEDGER_SCHEMA).withColumn("month_key", month)

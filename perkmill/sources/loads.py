@@ -98,48 +98,56 @@ class LoadedTable(ABC):
     def _merged(self, paths: Sequence[str]) -> DataFrame:
         """What a load must hold to replace those at ``paths``."""
 
-    def _commit(self, rows: DataFrame, name: str | None) -> str:
+    def _commit(self, rows: DataFrame, name: str | None, count: int | None = None) -> str:
         name = name or unique_load_name("load")
         if name not in self.load_names():
-            with self._staged(rows, name):
+            with self._staged(rows, name, count):
                 pass
         return name
 
     @contextmanager
-    def _staged(self, rows: DataFrame, name: str) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, name: str, count: int | None = None) -> Iterator[str]:
         """Write a load to a hidden path, and publish it when the block ends without an error."""
         if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {name!r}")
         shaped = rows.selectExpr(*self.schema.names).to(self.schema)
-        with self._publishing(shaped, f"{len(self.load_names()):09d}.{name}", [name]) as path:
+        label = f"{len(self.load_names()):09d}.{name}"
+        with self._publishing(shaped, label, [name], count) as path:
             yield path
         if len(loads := self._loads()) > self.compact_after:
             self._merge_newest(loads)
 
     @contextmanager
-    def _publishing(self, rows: DataFrame, label: str, names: list[str]) -> Iterator[str]:
+    def _publishing(
+        self, rows: DataFrame, label: str, names: list[str], count: int | None = None
+    ) -> Iterator[str]:
         with self.folder.temporary_child("_staging") as staging:
-            hidden, count, buckets = self._write(rows, staging)
+            hidden, count, buckets = self._write(rows, staging, count)
             receipt = {"names": names, "rows": count, "buckets": buckets}
             hidden.create_file(_RECEIPT, json.dumps(receipt).encode())
             yield hidden.path
             hidden.move_to(f"{self.folder.path}/load={label}")
         _written_in_this_run[hidden.path] = hidden
 
-    def _write(self, rows: DataFrame, staging: str) -> tuple[OwnFolder, int, list[Bucket]]:
-        """Compute ``rows`` once. They are one bucket, unless they prove too many and are sorted."""
-        written, seen, key = OwnFolder(self.spark, staging, "rows"), Observation(), self.bucket_by
+    def _write(
+        self, rows: DataFrame, staging: str, count: int | None
+    ) -> tuple[OwnFolder, int, list[Bucket]]:
+        """Without a ``count``, rows are computed once, and written again if they prove too many."""
+        key = self.bucket_by
+        if key and count and (buckets := bucket_count(self.spark, count)) > 1:
+            ranged = OwnFolder(self.spark, staging, "buckets")
+            return ranged, count, write_buckets(rows, ranged.path, key, buckets, self.partition_by)
+        written, seen = OwnFolder(self.spark, staging, "rows"), Observation()
         bounds = [F.min(key).alias("low"), F.max(key).alias("high")] if key else []
         counted = rows.observe(seen, F.expr("count(*) AS rows"), *bounds)
         counted.write.parquet(written.path, partitionBy=self.partition_by or None)
         count, low, high = map(seen.get.get, ("rows", "low", "high"))
         if low is None:
             return written, count, []
-        if (buckets := bucket_count(self.spark, count)) == 1:
+        if bucket_count(self.spark, count) == 1:
             return written, count, [Bucket("", low, high)]
         stored = self.spark.read.schema(rows.schema).parquet(written.path)
-        ranged = OwnFolder(self.spark, staging, "buckets")
-        return ranged, count, write_buckets(stored, ranged.path, key, buckets, self.partition_by)
+        return self._write(stored, staging, count)
 
     def _merge_newest(self, loads: list[Load]) -> None:
         """An older load is rewritten only once those after it have half its rows."""

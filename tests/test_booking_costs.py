@@ -10,7 +10,9 @@ from perkmill.cashback import counters
 from perkmill.cashback.booking import post_purchases, process_log
 from perkmill.cashback.books import CashbackBooks
 from perkmill.cashback.usage import running_usage
+from perkmill.ledger.store import LedgerTable
 from perkmill.operators.keyed import having_rare_key
+from perkmill.plans.lineage import materialize
 from perkmill.plans.sizing import TASK_ROWS
 from perkmill.session import changed_settings
 from perkmill.sources.buckets import BUCKET_ROWS
@@ -100,3 +102,15 @@ def test_calls_are_priced_with_one_shuffle_and_in_tasks_of_bounded_size(spark):
         assert sum(amount for (amount,) in tuples(accruals, "cashback_amount")) == 5
     assert moved["shuffled"] == 7990
     assert largest_task(accruals) < 600
+
+
+def test_an_opening_ledger_in_files_is_written_once_and_in_buckets(spark, tmp_path):
+    opening = materialize(frame(spark, "cashback_ledger", history(20_000)))
+    table = LedgerTable(spark, str(tmp_path))
+    with rows_moved(spark) as moved:
+        for _ in range(2):
+            table.start_with(opening)
+    assert moved["written"] == 20_000
+    assert tuples(table.read(), *opening.columns) == tuples(opening)
+    around = tuples(table.read_around(opening.where("refer = 'S05000'")), "refer")
+    assert ("S05000",) in around and len(around) <= 16_000
