@@ -224,8 +224,8 @@ def _stage(
 def _decide_postings(batch: _Batch, codes: CashbackCodes) -> DataFrame:
     """The ``outcome`` of the postings whose reference occurs again. All others are booked."""
     mentions = union_all([batch.calls.where("mode IN ('post', 'reverse')"), batch.stored])
-    shared = mentions.groupBy("apt_trn_id").count().where("count > 1")
-    postings = skew_join(batch.calls.where("mode = 'post'"), shared, "apt_trn_id", "left_semi")
+    shared = materialize(mentions.groupBy("apt_trn_id").count().where("count > 1"), "shared")
+    postings = having_rare_key(batch.calls.where("mode = 'post'"), shared, ["apt_trn_id"])
     dated = postings.selectExpr("*", f"{ARRIVAL} AS arrival", "to_date(tran_datetime) AS row_date")
     decided = with_replayed_call(dated, batch.stored.where(ACCRUAL), codes).selectExpr(
         *_CALL,

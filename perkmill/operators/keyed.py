@@ -98,8 +98,10 @@ def newer_rows(
 
 def require_one_value_per_key(rows: DataFrame, keys: Sequence[str], table: str) -> None:
     """Raise :class:`ConflictingKeys` if rows share a key without being copies of each other."""
+    # The hash skips nulls, so it is told where they are.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     conflicts = (
-        rows.withColumn("_content", F.expr("xxhash64(to_json(struct(*)))"))
+        rows.withColumn("_content", content)
         .groupBy(*keys)
         .agg(F.expr("min(_content) != max(_content) AS _conflict"))
         .where("_conflict")

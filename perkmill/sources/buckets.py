@@ -47,10 +47,11 @@ def write_buckets(
     """Write about ``count`` even ranges of a text or integer ``key``, and list them from ``path``.
 
     A very frequent key spans several buckets. Rows with a null key are stored but never looked up.
+    A bucket is always read whole, so its rows are left unsorted.
     """
     ranged = rows.withColumn("_row", F.monotonically_increasing_id())
     ranged = ranged.repartitionByRange(count, *partition_by, key, "_row").drop("_row")
-    ranged.sortWithinPartitions(*partition_by, key).write.partitionBy(*partition_by).parquet(path)
+    ranged.write.partitionBy(*partition_by).parquet(path)
     file = f"substring_index(_metadata.file_path, '/', -{len(partition_by) + 1}) AS _file"
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.isnotnull(key))
     ranges = stored.selectExpr(file, key).groupBy("_file").agg(F.min(key), F.max(key))

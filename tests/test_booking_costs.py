@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from perkmill.cashback import counters
+from perkmill.cashback import booking, counters
 from perkmill.cashback.booking import post_purchases, process_log
 from perkmill.cashback.books import CashbackBooks
+from perkmill.cashback.screening import screen
 from perkmill.cashback.usage import running_usage
 from perkmill.ledger.store import LedgerTable
 from perkmill.operators.keyed import having_rare_key
@@ -17,7 +18,7 @@ from perkmill.plans.sizing import TASK_ROWS
 from perkmill.session import changed_settings
 from perkmill.sources.buckets import BUCKET_ROWS
 from tests.cashback_world import call, modelled, programme, stored
-from tests.support import frame, plan_of, rows_moved, tuples
+from tests.support import frame, plan_of, rows_moved, tuples, written_plans
 
 
 @pytest.fixture(autouse=True)
@@ -114,3 +115,22 @@ def test_an_opening_ledger_in_files_is_written_once_and_in_buckets(spark, tmp_pa
     assert tuples(table.read(), *opening.columns) == tuples(opening)
     around = tuples(table.read_around(opening.where("refer = 'S05000'")), "refer")
     assert ("S05000",) in around and len(around) <= 16_000
+
+
+def test_rows_are_not_sorted_by_key_within_their_bucket(spark, tmp_path):
+    with written_plans() as plans:
+        LedgerTable(spark, str(tmp_path)).append(frame(spark, "cashback_ledger", history(6000)))
+    assert "rangepartitioning" in plans[-1] and not re.search(r"Sort \[.*apt_trn_id", plans[-1])
+
+
+def test_postings_with_a_reference_of_their_own_are_not_shuffled_to_find_retries(spark):
+    requests = [call(n, refer=f"R{n % 3990}") for n in range(4000)]
+    rules = programme(spark)
+    calls = booking._as_purchases(screen(frame(spark, "cashback_requests", requests), rules), rules)
+    batch = booking._stage(calls, frame(spark, "cashback_ledger"), rules.codes, None)
+    with rows_moved(spark) as moved:
+        decided = booking._decide_postings(batch, rules.codes)
+    retries = tuples(decided.where("outcome = 'retry'"), "request_id")
+    assert retries == [(n,) for n in range(3990, 4000)]
+    # Only the references are shuffled, once, to be counted.
+    assert moved["shuffled"] < 1.1 * len(requests)
